@@ -1,0 +1,60 @@
+"""Flood indexes that weigh a stream's flow against a cell's position above it.
+
+Both rest on Manning's formula for open channels, v = R**(2/3) * sqrt(S) / n. They read the
+terrain layers of one stream network, are null where a cell's path meets no stream, and grow with
+the cell's proneness to flooding.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Manning's n of a natural channel with vegetated banks.
+ROUGHNESS = 0.05
+
+# Floors that keep the indexes finite on the stream itself and on level reaches.
+MIN_HEIGHT = 0.1
+MIN_SLOPE = 1e-4
+
+METRES_PER_INCH = 0.0254
+STORM_SECONDS = 24 * 3600
+
+
+def _floored(name: str, floor: Column | float) -> Column:
+    return F.when(F.col(name) < floor, floor).otherwise(F.col(name))
+
+
+def _stream_area(network: str) -> Column:
+    """The square metres that drain through the cell's stream cell."""
+    return F.expr(f"(accumulation + finalcontribarea_{network}) * cell_size * cell_size")
+
+
+def _stream_slope(network: str) -> Column:
+    """The slope at the stream cell; where the stream ends in a sink it counts as level."""
+    return F.greatest(f"streamslope_{network}", F.lit(MIN_SLOPE))
+
+
+def geomorphic_flood_index(network: str, roughness: float = ROUGHNESS) -> Column:
+    """ln(contributing area / discharge that the valley carries before water reaches the cell).
+
+    The valley is taken as a V whose bank passes through the cell. So exp(-index) is the rate of
+    runoff, in metres per second, at which the cell starts to flood.
+    """
+    height = _floored(f"finalelevationstream_{network}", MIN_HEIGHT)
+    half_width = _floored(f"distancestream_{network}", F.col("cell_size") / 2)
+    section = height * half_width
+    radius = section / (F.hypot(height, half_width) * 2)
+    velocity = F.pow(radius, 2 / 3) * F.sqrt(_stream_slope(network)) / roughness
+    return F.log(_stream_area(network) / (velocity * section))
+
+
+def riverine_flood_index(network: str, runoff: Column, roughness: float = ROUGHNESS) -> Column:
+    """ln(depth of the stream / height of the cell above it), after Samela et al. (2017).
+
+    The stream is one cell wide and carries ``runoff`` inches from its contributing area in a day.
+    Above 0 the cell lies under that flow's water level. Without runoff the index is null.
+    """
+    discharge = F.when(runoff > 0, runoff) * _stream_area(network) * METRES_PER_INCH / STORM_SECONDS
+    depth = F.pow(discharge * roughness / (F.col("cell_size") * F.sqrt(_stream_slope(network))), 0.6)
+    return F.log(depth / _floored(f"finalelevationstream_{network}", MIN_HEIGHT))

@@ -1,0 +1,196 @@
+"""Building arrays: cells into tiles, tiles into other tiles, and tiles into whole raster rows.
+
+Every group here is one output row, a tile or a raster row, and never a basin.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from basingrid.functions.arrays import TILE_CELLS, cell_values
+from basingrid.functions.values import present, quoted
+from basingrid.layers import TILE_KEY, TILE_SIDE
+from basingrid.operators.grid import basin_layout, place_tiles
+
+FILLS_GRID = "n_rows = span_rows and n_cols = span_cols and n_cells = n_rows * n_cols"
+
+
+def tile_dims(n_rows: str, n_cols: str, shape: tuple[int, int]) -> Column:
+    """The ``dims`` of tile (idx_0, idx_1) in a grid of this size: ``shape``, less at the far edges."""
+    height, width = shape
+    return F.expr(
+        f"array(int(least({height}, {n_rows} - idx_0 * {height}L)),"
+        f" int(least({width}, {n_cols} - idx_1 * {width}L))) as dims"
+    )
+
+
+def newest_cells(cells: DataFrame, layers: Sequence[str]) -> DataFrame:
+    """One row per cell: each layer's greatest present value in the cell's highest version."""
+    place = ("huc", "n_rows", "n_cols", "pos")
+    per_version = (
+        cells.select(*place, "since_version", *map(present, layers))
+        .groupBy(*place, "since_version")
+        .agg(*(F.max(layer).alias(layer) for layer in layers))
+    )
+    return per_version.groupBy(*place).agg(
+        *(F.max_by(layer, "since_version").alias(layer) for layer in layers)
+    )
+
+
+def pack_tiles(
+    cells: DataFrame, layers: Sequence[str], shape: tuple[int, int] = (TILE_SIDE, TILE_SIDE)
+) -> DataFrame:
+    """Cells, one row per ``huc`` and ``pos``, as tiles with null entries where there is no cell."""
+    height, width = shape
+    located = cells.selectExpr(
+        "*",
+        f"int(pos div n_cols div {height}) as idx_0",
+        f"int(pos % n_cols div {width}) as idx_1",
+    ).select("*", tile_dims("n_rows", "n_cols", shape))
+    offset = F.expr(f"int(pos div n_cols % {height} * dims[1] + pos % n_cols % {width}) as _offset")
+    gaps = f"array_except(sequence(0, {TILE_CELLS} - 1), cells._offset)"
+    blank = ", ".join(f"null as {quoted(layer)}" for layer in layers)
+    return (
+        located.groupBy(*TILE_KEY, "dims")
+        .agg(F.collect_list(F.struct(offset, *layers)).alias("cells"))
+        .selectExpr(
+            *TILE_KEY,
+            "dims",
+            "bigint(size(cells)) as n_cells",
+            f"sort_array(cells || transform({gaps}, gap -> struct(gap as _offset, {blank}))) as cells",
+        )
+        .select(*TILE_KEY, "dims", "n_cells", *(f"cells.{quoted(layer)}" for layer in layers))
+    )
+
+
+def _strips(tiles: DataFrame, layers: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Cut placed tiles into their rows, from column ``first_col`` for ``length`` cells."""
+    start = "int(r * dims[1] + first_col - col0 + 1)"
+    slices = ", ".join(f"slice({name}, {start}, length) as {name}" for name in map(quoted, layers))
+    return tiles.selectExpr(
+        *keep,
+        "first_col",
+        "length",
+        f"inline(transform(sequence(0, dims[0] - 1), r -> struct(row0 + r as cell_row, {slices})))",
+    )
+
+
+def _stitch(strips: DataFrame, keys: Sequence[str], layers: Sequence[str], size: str) -> DataFrame:
+    """Join each key's strips, which lie at ``offset``, into arrays of ``size`` with null gaps."""
+    gaps = (
+        "transform(strips, (strip, i) ->"
+        " int(strip.offset - coalesce(get(strips, i - 1).offset + get(strips, i - 1).length, 0)))"
+    )
+    rest = f"int({size} - element_at(strips, -1).offset - element_at(strips, -1).length)"
+    return (
+        strips.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("offset", "length", *layers))).alias("strips"))
+        .selectExpr("*", f"{gaps} as gaps", f"{rest} as rest")
+        .selectExpr(
+            *keys,
+            *(
+                f"flatten(zip_with(gaps, strips, (gap, strip) -> array_repeat(null, gap)"
+                f" || strip.{name})) || array_repeat(null, rest) as {name}"
+                for name in map(quoted, layers)
+            ),
+        )
+    )
+
+
+def _row_strips(tiles: DataFrame, layout: DataFrame, layers: Sequence[str]) -> DataFrame:
+    whole = place_tiles(tiles, layout, "span_cols").selectExpr(
+        "*", "col0 as first_col", "dims[1] as length"
+    )
+    return _strips(whole, layers, ["huc", "span_cols"]).withColumnRenamed("first_col", "offset")
+
+
+def _raster_rows(strips: DataFrame, layers: Sequence[str]) -> DataFrame:
+    return _stitch(strips, ["huc", "cell_row", "span_cols"], layers, "span_cols").drop("span_cols")
+
+
+def layer_matrix(tiles: DataFrame, layer: str) -> DataFrame:
+    """One layer as a matrix of doubles, row by row, for the basins whose tiles fill their grid."""
+    values = tiles.select(*TILE_KEY, "dims", cell_values(layer).alias(layer))
+    strips = _row_strips(values, basin_layout(tiles).where(FILLS_GRID), [layer])
+    return _raster_rows(strips, [layer]).withColumn(layer, F.col(layer).cast("array<double>"))
+
+
+def ragged_basins(tiles: DataFrame) -> DataFrame:
+    """The basins that ``layer_matrix`` cannot reshape, with the reason."""
+    return (
+        basin_layout(tiles)
+        .where(f"({FILLS_GRID}) is not true")
+        .selectExpr("huc", "if(stride_rows is null, 'no_origin', 'absent_tiles') as reason")
+    )
+
+
+def mosaic(tiles: DataFrame, layout: DataFrame, layers: Sequence[str]) -> DataFrame:
+    """Tiles with one entry per cell as whole raster rows, null where a tile is absent.
+
+    Every row up to a basin's last is there, even if no tile covers it.
+    """
+    # An empty strip at the end of each row brings the row into being. They are made tile row by
+    # tile row, so that a long basin is spread over many tasks.
+    row_ends = (
+        layout.where("stride_rows is not null")
+        .selectExpr(
+            "huc",
+            "span_cols",
+            "span_rows",
+            "stride_rows",
+            "explode(sequence(0, span_rows - 1, stride_rows)) as row0",
+        )
+        .repartition("huc", "row0")
+        .selectExpr(
+            "huc",
+            "span_cols",
+            "span_cols as offset",
+            "0 as length",
+            "explode(sequence(row0, least(row0 + stride_rows, span_rows) - 1)) as cell_row",
+            *(f"array() as {quoted(layer)}" for layer in layers),
+        )
+    )
+    return _raster_rows(_row_strips(tiles, layout, layers).unionByName(row_ends), layers)
+
+
+def retile(
+    tiles: DataFrame, layers: Sequence[str], shape: tuple[int, int] = (TILE_SIDE, TILE_SIDE)
+) -> DataFrame:
+    """Cut basins into tiles of another shape; every value keeps its place on the map.
+
+    Values move in strips of one tile row, not cell by cell.
+    """
+    height, width = shape
+    basin = ("span_rows", "span_cols", "west", "east", "south", "north")
+    parts = (
+        place_tiles(tiles, basin_layout(tiles), *basin)
+        .withColumns({layer: cell_values(layer) for layer in layers})
+        .withColumn(
+            "idx_1",
+            F.expr(f"explode(sequence(int(col0 div {width}), int((col0 + dims[1] - 1) div {width})))"),
+        )
+        .selectExpr(
+            "*",
+            f"greatest(col0, idx_1 * {width}L) as first_col",
+            f"int(least(col0 + dims[1], (idx_1 + 1L) * {width}) - first_col) as length",
+        )
+    )
+    strips = (
+        _strips(parts, layers, ["huc", "idx_1", "crs", *basin])
+        .withColumn("idx_0", F.expr(f"int(cell_row div {height})"))
+        .select("*", tile_dims("span_rows", "span_cols", shape))
+        .withColumn("offset", F.expr(f"cell_row % {height} * dims[1] + first_col % {width}"))
+    )
+    return _stitch(strips, [*TILE_KEY, "dims", "crs", *basin], layers, TILE_CELLS).selectExpr(
+        *TILE_KEY,
+        "dims",
+        f"transform(array(idx_0 * {height}L + dims[0], idx_0 * {height}L),"
+        " r -> north - (north - south) * r / span_rows) as lat",
+        f"transform(array(idx_1 * {width}L, idx_1 * {width}L + dims[1]),"
+        " c -> west + (east - west) * c / span_cols) as lon",
+        "crs",
+        *map(quoted, layers),
+    )
