@@ -12,39 +12,14 @@ from basingrid.functions.values import quoted, sql_is_finite
 TILE_CELLS = "(dims[0] * dims[1])"
 
 
-def _own_entries(layer: str) -> str:
-    return f"slice(coalesce({quoted(layer)}, array()), 1, {TILE_CELLS})"
-
-
 def cell_values(layer: str) -> Column:
     """A tile's layer with exactly one entry per cell, and null where the value is missing."""
-    cleaned = f"transform({_own_entries(layer)}, v -> if({sql_is_finite('v')}, v, null))"
+    entries = f"slice(coalesce({quoted(layer)}, array()), 1, {TILE_CELLS})"
+    cleaned = f"transform({entries}, v -> if({sql_is_finite('v')}, v, null))"
     shortfall = f"{TILE_CELLS} - coalesce(array_size({quoted(layer)}), 0)"
     return F.expr(f"concat({cleaned}, array_repeat(null, {shortfall}))")
 
 
-def layer_mean(layer: str) -> Column:
-    """The mean of a tile's present values in one layer, null if there are none."""
-    values = f"filter({_own_entries(layer)}, v -> {sql_is_finite('v')})"
-    return F.expr(f"try_divide(aggregate({values}, 0D, (total, v) -> total + v), size({values}))")
-
-
-def _count_cells(layers: Sequence[str], connective: str) -> Column:
-    cells = f"arrays_zip({', '.join(map(_own_entries, layers))})"
-    test = f" {connective} ".join(sql_is_finite(f"cell['{i}']") for i in range(len(layers)))
-    return F.expr(f"aggregate({cells}, 0L, (n, cell) -> if({test}, n + 1, n))")
-
-
-def count_data_cells(layers: Sequence[str]) -> Column:
-    """How many of a tile's cells have a present value in any of the layers."""
-    return _count_cells(layers, "or")
-
-
-def count_complete_cells(layers: Sequence[str]) -> Column:
-    """How many of a tile's cells have a present value in all of the layers."""
-    return _count_cells(layers, "and")
-
-
 def count_null_arrays(layers: Sequence[str]) -> Column:
     """How many of a tile's layers are null as a whole."""
     return F.expr(" + ".join(f"int({quoted(layer)} is null)" for layer in layers))

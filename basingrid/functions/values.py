@@ -41,7 +41,8 @@ def present(name: str) -> Column:
 
 def all_present(names: Sequence[str]) -> Column:
     """Whether none of the columns is missing. Never null."""
-    return F.expr(f"({' and '.join(sql_is_finite(quoted(name)) for name in names)}) is true")
+    columns = map(quoted, names)
+    return F.expr(" and ".join(f"{c} is not null and {sql_is_finite(c)}" for c in columns))
 
 
 def any_present(names: Sequence[str]) -> Column:

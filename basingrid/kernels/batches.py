@@ -16,6 +16,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
 
 
+def tile_sizes(tiles: pa.RecordBatch) -> np.ndarray:
+    """The number of cells in each tile."""
+    return tiles["dims"].flatten().to_numpy().reshape(-1, 2).prod(axis=1)
+
+
 def flatten_layer(layer: pa.ListArray, sizes: np.ndarray) -> np.ndarray:
     """The cells of several tiles in one array, cut or padded with NaN to each tile's size."""
     lengths = layer.value_lengths().fill_null(0).to_numpy()

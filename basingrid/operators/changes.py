@@ -6,6 +6,8 @@ highest ``change_id``. Arrival order and repeated rows therefore never matter.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,11 +26,11 @@ def as_version_zero(tiles: DataFrame) -> DataFrame:
     return tiles.selectExpr("bigint(null) as change_id", "0L as version", "'put' as op", "*")
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
+def latest_changes(changes: DataFrame, by: Sequence[str] = TILE_KEY) -> DataFrame:
     """The deciding change of each tile."""
-    others = [column for column in changes.columns if column not in TILE_KEY]
+    others = [column for column in changes.columns if column not in by]
     latest = F.max_by(F.struct(*others), _recency()).alias("latest")
-    return changes.groupBy(*TILE_KEY).agg(latest).select(*TILE_KEY, "latest.*")
+    return changes.groupBy(*by).agg(latest).select(*by, "latest.*")
 
 
 def newer_changes(changes: DataFrame, state: DataFrame) -> DataFrame:
@@ -69,6 +71,19 @@ def snapshot(tiles: DataFrame, changes: DataFrame, version: int) -> DataFrame:
     return live_tiles(apply_changes(state, latest_changes(until_then)))
 
 
+def snapshots(states: DataFrame, versions: Mapping[str, int]) -> DataFrame:
+    """Several snapshots from one pass over short rows: version 0 together with all changes.
+
+    Each row names its snapshot in ``wanted`` and ``resolved_version``.
+    """
+    named = [
+        F.struct(F.lit(name).alias("wanted"), F.lit(number).cast("bigint").alias("resolved_version"))
+        for name, number in versions.items()
+    ]
+    visible = states.select("*", F.inline(F.array(*named))).where("version <= resolved_version")
+    return live_tiles(latest_changes(visible, ("wanted", "resolved_version", *TILE_KEY)))
+
+
 def history(tiles: DataFrame, changes: DataFrame) -> DataFrame:
     """Per version, how many tiles it inserted, replaced, deleted and missed, and the size after."""
     events = (

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from basingrid.operators.joins import join_facts
-from basingrid.operators.running import running_totals
+from basingrid.operators.ranking import rank_scores
 from basingrid.workspace import materialize
 
 COUNTS = ("tp", "fp", "tn", "fn")
@@ -31,6 +31,9 @@ RATES = {
 BIN_WIDTH = 1 / 128
 LOG_ODDS_LIMIT = 50
 
+_PAIRS = "double(sum(wet)) * sum(dry)"
+_BINNED_ROC = f"try_divide(sum(dry * (hits - wet / 2)), {_PAIRS})"
+
 
 def rates(*names: str) -> list[Column]:
     """The named entries of ``RATES`` as columns, for a table that has the ``COUNTS``."""
@@ -56,27 +59,8 @@ def _score_bin() -> Column:
     return F.expr(f"floor(({log_odds}) / {BIN_WIDTH}D) as score")
 
 
-def _areas(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Sum up one row per score, which knows how many ``hits`` and ``alarms`` lie at or above it."""
-    wet, dry = "(tp + fn)", "(fp + tn)"
-    precision = "hits / alarms"
-    previous = f"coalesce(try_divide(hits - {wet}, alarms - {wet} - {dry}), {precision})"
-    both_classes = f"sum({wet}) > 0 and sum({dry}) > 0"
-    roc = f"sum({dry} * (hits - {wet} / 2)) / sum({wet}) / sum({dry})"
-    pr = f"sum({wet} * ({precision} + {previous}) / 2) / sum({wet})"
-    return (
-        ranked.groupBy(*by)
-        .agg(
-            F.expr(f"if({both_classes}, {roc}, null) as roc_auc"),
-            F.expr(f"if({both_classes}, {pr}, null) as pr_auc"),
-            *(F.sum(name).alias(name) for name in COUNTS),
-        )
-        .select(*by, *COUNTS, *rates(*RATES), "roc_auc", "pr_auc")
-    )
-
-
-def _ranking() -> dict[str, Column]:
-    return {"hits": F.expr("tp + fn"), "alarms": F.expr("tp + fn + fp + tn")}
+def _with_rates(areas: DataFrame, by: Sequence[str]) -> DataFrame:
+    return areas.select(*by, *COUNTS, *rates(*RATES), "roc_auc", "pr_auc")
 
 
 def exact_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -85,14 +69,12 @@ def exact_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     The areas use every distinct probability, and are null unless both classes occur. The
     precision-recall curve starts at recall 0 with the precision of the highest score.
     """
-    per_score = confusion(scored, [*by, "probability"])
-    return _areas(running_totals(per_score, by, F.desc("probability"), _ranking()), by)
+    return _with_rates(rank_scores(scored, by), by)
 
 
-def _ranked_bins(per_bin: DataFrame, by: Sequence[str]) -> DataFrame:
-    # The window sees at most 2 * LOG_ODDS_LIMIT / BIN_WIDTH rows of a group.
-    from_top = Window.partitionBy(*by).orderBy(F.desc("score"))
-    return per_bin.withColumns({name: F.sum(n).over(from_top) for name, n in _ranking().items()})
+def _from_top_bin(by: Sequence[str]) -> WindowSpec:
+    """A window over a group's bins, of which there are at most 2 * LOG_ODDS_LIMIT / BIN_WIDTH."""
+    return Window.partitionBy(*by).orderBy(F.desc("score"))
 
 
 def binned_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -100,7 +82,21 @@ def binned_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
     The counts stay exact, and only a histogram is shuffled instead of every score.
     """
-    return _areas(_ranked_bins(confusion(scored, [*by, _score_bin()]), by), by)
+    previous = "coalesce(try_divide(hits - wet, alarms - wet - dry), hits / alarms)"
+    trapezoids = f"sum(wet * (hits / alarms + {previous}) / 2)"
+    areas = (
+        confusion(scored, [*by, _score_bin()])
+        .selectExpr("*", "tp + fn as wet", "fp + tn as dry")
+        .withColumn("hits", F.sum("wet").over(_from_top_bin(by)))
+        .withColumn("alarms", F.sum(F.expr("wet + dry")).over(_from_top_bin(by)))
+        .groupBy(*by)
+        .agg(
+            F.expr(f"{_BINNED_ROC} as roc_auc"),
+            F.expr(f"if(sum(dry) > 0, try_divide({trapezoids}, sum(wet)), null) as pr_auc"),
+            *(F.sum(name).alias(name) for name in COUNTS),
+        )
+    )
+    return _with_rates(areas, by)
 
 
 def estimate_roc_auc(scored: DataFrame, by: Sequence[str], tolerance: float) -> DataFrame:
@@ -114,16 +110,14 @@ def estimate_roc_auc(scored: DataFrame, by: Sequence[str], tolerance: float) ->
         F.expr("count(1) - sum(label) as dry"),
         F.expr("min(probability) < max(probability) as mixed"),
     )
-    from_top = Window.partitionBy(*by).orderBy(F.desc("score"))
-    pairs = "double(sum(wet)) * sum(dry)"
     estimates = materialize(
-        bins.withColumn("hits", F.sum("wet").over(from_top))
+        bins.withColumn("hits", F.sum("wet").over(_from_top_bin(by)))
         .groupBy(*by)
         .agg(
             F.expr("sum(wet) as n_flooded"),
             F.expr("sum(dry) as n_dry"),
-            F.expr(f"try_divide(sum(dry * (hits - wet / 2)), {pairs}) as roc_auc"),
-            F.expr(f"try_divide(sum(if(mixed, wet / 2 * dry, 0)), {pairs}) as error_bound"),
+            F.expr(f"{_BINNED_ROC} as roc_auc"),
+            F.expr(f"try_divide(sum(if(mixed, wet / 2 * dry, 0)), {_PAIRS}) as error_bound"),
         )
     )
     is_unsure = F.zeroifnull("error_bound") > tolerance

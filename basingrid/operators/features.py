@@ -167,19 +167,30 @@ def standardize(cells: DataFrame, scaler: DataFrame) -> DataFrame:
 
 def correlations(cells: DataFrame, features: Sequence[str]) -> DataFrame:
     """The Pearson correlation of every two features, from one pass; null if one is constant."""
+    # Plain sums are several times faster than running covariances, and as accurate when the values
+    # are measured from one of the rows.
+    origin = cells.select(*features).first() or [0] * len(features)
+    shifted = cells.selectExpr(
+        *(f"{quoted(f)} - {sql_double(at)} as {quoted(f)}" for f, at in zip(features, origin))
+    )
+
+    def comoment(a: str, b: str) -> str:
+        a, b = quoted(a), quoted(b)
+        return f"(sum({a} * {b}) - try_divide(sum({a}) * sum({b}), count(1)))"
+
     pairs = [
         F.struct(
             F.lit(a).alias("feature_a"),
             F.lit(b).alias("feature_b"),
             F.expr("count(1) as n_records"),
             F.expr(
-                f"try_divide(covar_samp({quoted(a)}, {quoted(b)}),"
-                f" stddev_samp({quoted(a)}) * stddev_samp({quoted(b)})) as correlation"
+                f"try_divide({comoment(a, b)}, sqrt({comoment(a, a)} * {comoment(b, b)}))"
+                " as correlation"
             ),
         )
         for a, b in combinations(features, 2)
     ]
-    return cells.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+    return shifted.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
 
 
 def f_scores(cells: DataFrame, features: Sequence[str]) -> DataFrame:

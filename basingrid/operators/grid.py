@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from basingrid.functions.arrays import TILE_CELLS
 from basingrid.functions.coordinates import to_latitude, to_longitude
-from basingrid.functions.values import present, quoted
+from basingrid.functions.values import all_present, present, quoted
 from basingrid.layers import TILE_KEY
 from basingrid.operators.joins import join_facts
+from basingrid.workspace import spread
 
 IS_ORIGIN = "idx_0 = 0 and idx_1 = 0"
 
@@ -87,28 +88,39 @@ def tile_origins(tiles: DataFrame) -> DataFrame:
     return place_tiles(tiles, basin_layout(tiles), "n_rows", "n_cols", how="left")
 
 
-def explode_tiles(
-    tiles: DataFrame, layers: Sequence[str], keep: Sequence[str] = TILE_KEY
-) -> DataFrame:
-    """One row per cell: the ``keep`` columns, the offset ``local_pos``, and the layers.
-
-    Every tile gives exactly ``dims[0] * dims[1]`` rows. Missing values, and those that a null or
-    short array lacks, are null; surplus entries belong to no cell.
-    """
+def _raw_cells(tiles: DataFrame, layers: Sequence[str], keep: Sequence[str]) -> DataFrame:
     names = [quoted(layer) for layer in layers]
     kept = [quoted(column) for column in keep]
     return (
-        tiles.selectExpr(
+        spread(tiles, *TILE_KEY)
+        .selectExpr(
             *kept,
             f"sequence(0, {TILE_CELLS} - 1) as local_pos",
             *(f"coalesce({name}, array()) as {name}" for name in names),
         )
         .selectExpr(*kept, f"inline(arrays_zip({', '.join(['local_pos', *names])}))")
         .where("local_pos is not null")
-        .select(*keep, "local_pos", *map(present, layers))
     )
 
 
+def explode_tiles(
+    tiles: DataFrame, layers: Sequence[str], keep: Sequence[str] = TILE_KEY
+) -> DataFrame:
+    """One row per cell: the ``keep`` columns, the offset ``local_pos``, and the layers.
+
+    Every tile gives exactly ``dims[0] * dims[1]`` rows. Missing values, and those that a null or
+    short array lacks, are null; surplus entries belong to no cell.
+    """
+    return _raw_cells(tiles, layers, keep).select(*keep, "local_pos", *map(present, layers))
+
+
+def complete_cells(
+    tiles: DataFrame, layers: Sequence[str], keep: Sequence[str] = TILE_KEY
+) -> DataFrame:
+    """The rows of ``explode_tiles`` in which all layers are present."""
+    return _raw_cells(tiles, layers, keep).where(all_present(layers))
+
+
 def expand_tiles(tiles: DataFrame, layers: Sequence[str]) -> DataFrame:
     """One row per placed cell, with its row, column and row-major ``pos`` in its basin."""
     placed = place_tiles(tiles, basin_layout(tiles), "n_rows", "n_cols")

@@ -56,6 +56,6 @@ def join_facts(
     ``left_semi`` or ``left_anti``.
     """
     facts = materialize(facts)
-    if facts.count() <= BROADCAST_ROWS:
+    if facts.select().offset(BROADCAST_ROWS).isEmpty():
         return rows.join(F.broadcast(facts), list(on), how)
     return salted_join(rows, facts, on, how, spread_by=spread_by)

@@ -2,18 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basingrid.functions.values import quoted, region
+from basingrid.kernels.batches import flatten_layer, tile_sizes
 from basingrid.operators.grid import explode_tiles
 from basingrid.operators.joins import join_facts
 from basingrid.workspace import materialize
 
-# The size of a KLL sketch. At this size its rank error is below 0.0004 in 99 of 100 cases.
-SKETCH_SIZE = 8192
+# The size of a KLL sketch. At this size its rank error is below 0.0007 in 99 of 100 cases.
+SKETCH_SIZE = 4096
+
+
+def summarize_tiles(tiles: DataFrame, keep: Sequence[str], layers: Sequence[str]) -> DataFrame:
+    """One short row per tile, without a shuffle.
+
+    Besides the ``keep`` columns it gives the cells with a value in any of the layers (``n_data``)
+    and in all of them (``n_complete``), and ``<layer>_mean`` for the first layer.
+    """
+    added = ["n_data", "n_complete", f"{layers[0]}_mean"]
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = tile_sizes(batch)
+            values = [flatten_layer(batch[layer], sizes) for layer in layers]
+            finite = np.array([np.isfinite(layer) for layer in values])
+            per_tile = partial(np.add.reduceat, indices=np.cumsum(sizes) - sizes)
+            n_data, n_complete, n_first = (
+                per_tile(cells, dtype=np.int64) for cells in (finite.any(0), finite.all(0), finite[0])
+            )
+            total = per_tile(np.where(finite[0], values[0], 0), dtype=np.float64)
+            mean = pa.array(total / np.maximum(n_first, 1), mask=n_first == 0)
+            yield pa.record_batch([*batch.select(keep).columns, n_data, n_complete, mean], [*keep, *added])
+
+    kept = tiles.select(*keep).schema.toNullable().toDDL()
+    return tiles.select(*dict.fromkeys([*keep, "dims", *layers])).mapInArrow(
+        summarize, f"{kept}, n_data bigint, n_complete bigint, {quoted(added[-1])} double"
+    )
 
 
 def _per_layer(tiles: DataFrame, by: str, layers: Sequence[str], statistics: str) -> DataFrame:

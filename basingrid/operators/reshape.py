@@ -27,40 +27,46 @@ def tile_dims(n_rows: str, n_cols: str, shape: tuple[int, int]) -> Column:
     )
 
 
-def newest_cells(cells: DataFrame, layers: Sequence[str]) -> DataFrame:
-    """One row per cell: each layer's greatest present value in the cell's highest version."""
-    place = ("huc", "n_rows", "n_cols", "pos")
-    per_version = (
-        cells.select(*place, "since_version", *map(present, layers))
-        .groupBy(*place, "since_version")
-        .agg(*(F.max(layer).alias(layer) for layer in layers))
-    )
-    return per_version.groupBy(*place).agg(
-        *(F.max_by(layer, "since_version").alias(layer) for layer in layers)
-    )
-
-
 def pack_tiles(
-    cells: DataFrame, layers: Sequence[str], shape: tuple[int, int] = (TILE_SIDE, TILE_SIDE)
+    cells: DataFrame,
+    layers: Sequence[str],
+    shape: tuple[int, int] = (TILE_SIDE, TILE_SIDE),
+    version: str | None = None,
 ) -> DataFrame:
-    """Cells, one row per ``huc`` and ``pos``, as tiles with null entries where there is no cell."""
+    """Cells (``huc``, ``n_rows``, ``n_cols``, ``pos``) as tiles, null where there is no value.
+
+    Of several rows for one cell, only those with the highest ``version`` count, and each layer
+    takes their greatest present value. ``n_cells`` counts a tile's distinct cells.
+    """
     height, width = shape
-    located = cells.selectExpr(
-        "*",
-        f"int(pos div n_cols div {height}) as idx_0",
-        f"int(pos % n_cols div {width}) as idx_1",
-    ).select("*", tile_dims("n_rows", "n_cols", shape))
-    offset = F.expr(f"int(pos div n_cols % {height} * dims[1] + pos % n_cols % {width}) as _offset")
-    gaps = f"array_except(sequence(0, {TILE_CELLS} - 1), cells._offset)"
+    cell = [*TILE_KEY, "slot"]
+    grid_size = [F.max(side).alias(side) for side in ("n_rows", "n_cols")]
+    slots = (
+        f"flatten(transform(sequence(0, dims[0] - 1), r -> sequence(r * {width}, r * {width} + dims[1] - 1)))"
+    )
     blank = ", ".join(f"null as {quoted(layer)}" for layer in layers)
+    gaps = f"transform(array_except({slots}, cells.slot), slot -> struct(slot, {blank}))"
     return (
-        located.groupBy(*TILE_KEY, "dims")
-        .agg(F.collect_list(F.struct(offset, *layers)).alias("cells"))
+        cells.select(
+            "huc",
+            "n_rows",
+            "n_cols",
+            F.expr(f"int(pos div n_cols div {height}) as idx_0"),
+            F.expr(f"int(pos % n_cols div {width}) as idx_1"),
+            F.expr(f"int(pos div n_cols % {height} * {width} + pos % n_cols % {width}) as slot"),
+            (F.col(version) if version else F.lit(0)).alias("version"),
+            *map(present, layers),
+        )
+        .groupBy(*cell, "version")
+        .agg(*grid_size, *(F.max(layer).alias(layer) for layer in layers))
+        .repartition(*TILE_KEY)
+        .groupBy(*cell)
+        .agg(*grid_size, *(F.max_by(layer, "version").alias(layer) for layer in layers))
+        .groupBy(*TILE_KEY)
+        .agg(*grid_size, F.collect_list(F.struct("slot", *layers)).alias("cells"))
+        .select(*TILE_KEY, tile_dims("n_rows", "n_cols", shape), "cells")
         .selectExpr(
-            *TILE_KEY,
-            "dims",
-            "bigint(size(cells)) as n_cells",
-            f"sort_array(cells || transform({gaps}, gap -> struct(gap as _offset, {blank}))) as cells",
+            *TILE_KEY, "dims", "bigint(size(cells)) as n_cells", f"sort_array(cells || {gaps}) as cells"
         )
         .select(*TILE_KEY, "dims", "n_cells", *(f"cells.{quoted(layer)}" for layer in layers))
     )

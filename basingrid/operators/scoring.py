@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from basingrid.functions.predictions import prediction, probability
 from basingrid.functions.values import all_present
-from basingrid.kernels.batches import flatten_layer, ranges, split_layer
+from basingrid.kernels.batches import flatten_layer, ranges, split_layer, tile_sizes
 from basingrid.kernels.logistic import probabilities
 from basingrid.layers import FLASH_LAYERS, TILE_KEY
 from basingrid.models import FloodModel
+from basingrid.workspace import spread
 
 _ARRAY_TYPES = {"probability": "array<double>", "prediction": "array<int>"}
 
@@ -38,7 +39,7 @@ def _complete_cells(
     tiles: pa.RecordBatch, layers: Sequence[str]
 ) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
     """Each tile's size, whether each cell has all layers present, and those cells' values."""
-    sizes = tiles["dims"].flatten().to_numpy().reshape(-1, 2).prod(axis=1)
+    sizes = tile_sizes(tiles)
     values = {layer: flatten_layer(tiles[layer], sizes) for layer in layers}
     complete = np.logical_and.reduce([np.isfinite(layer) for layer in values.values()])
     return sizes, complete, {name: layer[complete] for name, layer in values.items()}
@@ -115,7 +116,7 @@ def score_tiles(
             for level in models.keys() & set(wanted.unique().to_pylist()):
                 yield from score(batch.take(owners.filter(pc.equal(wanted, level))), [level])
 
-    inputs = tiles.select(*_once(*keep, "dims", *narrowed, *layers))
+    inputs = spread(tiles, *TILE_KEY).select(*_once(*keep, "dims", *narrowed, *layers))
     return inputs.mapInArrow(run, _schema(tiles, keep, added))
 
 
@@ -146,7 +147,7 @@ def score_tile_cells(
             ]
             yield pa.record_batch(columns, [*keep, *added])
 
-    inputs = tiles.select(*_once(*keep, "dims", *carry, *layers))
+    inputs = spread(tiles, *TILE_KEY).select(*_once(*keep, "dims", *carry, *layers))
     return inputs.mapInArrow(run, _schema(tiles, keep, added))
 
 

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from basingrid.models import Factors, FloodModel, term_name
-from basingrid.operators.training import Fit, Settings, TermTable
+from basingrid.operators.training import Fit, Settings, TrainingSet
 from basingrid.workspace import small_frame
 
 # The penalties of the first pass.
@@ -38,9 +38,9 @@ class Selection:
     passes: tuple[list[Step], ...]
 
 
-def fit_path(table: TermTable, penalties: Sequence[float] = PENALTIES) -> list[Step]:
+def fit_path(rows: TrainingSet, penalties: Sequence[float] = PENALTIES) -> list[Step]:
     """One model for each penalty."""
-    models = table.fit_all([Fit(Settings(reg_param=penalty)) for penalty in penalties])
+    models = rows.fit_all([Fit(Settings(rows.degree, penalty)) for penalty in penalties])
     return [Step(penalty, model) for penalty, model in zip(penalties, models)]
 
 
@@ -86,8 +86,8 @@ def search_penalty(fit: Callable[[Sequence[float]], list[Step]], wanted: int) ->
 
 def select_terms(train: DataFrame, terms: Sequence[Factors], wanted: int) -> Selection:
     """Select about ``wanted`` of the terms on labelled rows, warning if the number is missed."""
-    with TermTable(train, terms) as table:
-        selection = search_penalty(lambda penalties: fit_path(table, penalties), wanted)
+    with TrainingSet(train, terms) as rows:
+        selection = search_penalty(lambda penalties: fit_path(rows, penalties), wanted)
     if selection.chosen.n_nonzero != wanted:
         warnings.warn(
             f"No penalty leaves exactly {wanted} terms; selected {selection.chosen.n_nonzero}",

@@ -1,40 +1,50 @@
-"""Fitting flood classifiers with MLlib's elastic-net logistic regression."""
+"""Fitting flood classifiers: elastic-net logistic regressions on standardized polynomial terms.
+
+Every job here fits a family of models on the same rows: one per penalty, runoff level or fold.
+MLlib would scan the rows some hundred times for each of them. Instead, one scan sums the gradient
+and curvature of all fits at once, and about ten such scans bring them all to their optimum. Only
+those sums leave the tasks, and their size depends on the number of terms, not of rows.
+"""
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple, Self
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basingrid.functions.predictions import prediction
-from basingrid.functions.values import sql_product
+from basingrid.kernels.newton import Descent, log_loss_sums
 from basingrid.models import Factors, FloodModel, Term, monomials
 from basingrid.operators.evaluation import RATES, confusion
 from basingrid.operators.scoring import score_cells
+from basingrid.operators.sums import sum_vectors
+
+log = logging.getLogger(__name__)
 
-# Fits that run side by side. Each keeps its own scaled copy of the training rows while it runs.
-CONCURRENT_FITS = 6
+# The curvature has one entry per pair of terms, which limits their number.
+MAX_TERMS = 1_000
 
-# Every iteration of a fit is a job, so a small table is better served by few, fuller tasks.
-MIN_VALUES_PER_TASK = 2_000_000
-MAX_VALUES_PER_TASK = 32_000_000
+# Every step of a fit is a job, so a small table is better served by few, fuller tasks.
+MIN_VALUES_PER_TASK = 500_000
+
+_ROWS_PER_BLOCK = 2_500
 
 
 @dataclass(frozen=True)
 class Settings:
     """Hyperparameters of one fit.
 
-    The fit minimises mean log-loss + reg_param * (elastic_net * L1 + (1 - elastic_net) * L2² / 2),
-    with the norms taken over the standardized coefficients if ``standardize`` is set.
+    The fit minimises mean log-loss + reg_param * (elastic_net * L1 + (1 - elastic_net) * L2² / 2)
+    over the terms up to ``degree``, with the norms taken over the standardized coefficients if
+    ``standardize`` is set. It stops when a step promises less than ``tolerance`` of that objective.
     """
 
     degree: int = 1
@@ -43,116 +53,205 @@ class Settings:
     standardize: bool = True
     threshold: float = 0.5
     tolerance: float = 1e-6
-    aggregation_depth: int = 2
     max_iterations: int = 100
 
+    def __post_init__(self) -> None:
+        if self.reg_param < 0 or not 0 <= self.elastic_net <= 1 or not 0 <= self.threshold <= 1:
+            raise ValueError(f"Penalty, mixing or threshold is out of range in {self}")
+
 
 class Fit(NamedTuple):
-    """One model to fit: its settings, and optionally its own label and a filter on the rows."""
+    """One model to fit: its settings, its label column, and the value of ``fold`` to leave out."""
 
     settings: Settings
-    label: Column | None = None
-    rows: Column | None = None
+    label: str = "label"
+    held_out_fold: int = -1
+
+
+class _Layout(NamedTuple):
+    """How a block of cached rows is laid out: one stretch of values per column."""
+
+    columns: list[str]
+    dtype: str
+    terms: list[Factors]
+
+    def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.array([column.to_numpy() for column in batch.columns], self.dtype)
+            starts = range(0, batch.num_rows, _ROWS_PER_BLOCK)
+            blocks = [values[:, start : start + _ROWS_PER_BLOCK].tobytes() for start in starts]
+            yield pa.record_batch({"block": pa.array(blocks, pa.binary())})
 
+    def unpack(self, batch: pa.RecordBatch) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray]]:
+        """Each block's columns, and its terms with a row of ones before them."""
+        for block in batch["block"].to_pylist():
+            values = np.frombuffer(block, self.dtype).reshape(len(self.columns), -1)
+            columns = dict(zip(self.columns, values.astype(np.float64)))
+            products = (reduce(np.multiply, map(columns.get, factors)) for factors in self.terms)
+            yield columns, np.array([np.ones(values.shape[1]), *products])
 
-class TermTable:
-    """Training rows with their terms worked out and cached, for as many fits as need them.
 
-    Use it as a context manager, which releases the cache. ``keep`` names the columns that labels
-    and row filters may use.
+class TrainingSet:
+    """Complete, labelled rows, cached for as many fits as need them.
+
+    Only the raw features are cached; the terms are multiplied out on each scan. Use it as a context
+    manager, which releases the cache. ``keep`` names the label columns, and ``fold`` if fits use it.
     """
 
     def __init__(
         self, cells: DataFrame, terms: Sequence[Factors], keep: Sequence[str] = ("label",)
     ) -> None:
-        self.terms = list(terms)
-        n_values = cells.count() * len(self.terms)
-        cores = cells.sparkSession.sparkContext.defaultParallelism
-        if n_values <= cores * MAX_VALUES_PER_TASK:
-            cells = cells.repartition(min(n_values // MIN_VALUES_PER_TASK + 1, cores))
-        products = F.expr(f"array({', '.join(map(sql_product, self.terms))})")
-        self._rows = cells.select(*keep, array_to_vector(products).alias("features")).persist()
+        if len(terms) > MAX_TERMS:
+            raise ValueError(f"Cannot fit {len(terms)} terms; select at most {MAX_TERMS} first")
+        features = list(dict.fromkeys(feature for factors in terms for feature in factors))
+        is_single = all(dict(cells.dtypes)[feature] == "float" for feature in features)
+        self._layout = layout = _Layout([*keep, *features], "f4" if is_single else "f8", list(terms))
+        self._cached: list[DataFrame] = []
+        self._cache(cells.select(*layout.columns).mapInArrow(layout.pack, "block binary"))
+
+        def moments(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+            for _, products in layout.unpack(batch):
+                yield np.concatenate([products.sum(axis=1), np.square(products).sum(axis=1)])
+
+        totals = self._sum(moments)
+        totals = np.zeros((2, len(terms) + 1)) if totals is None else totals.reshape(2, -1)
+        self._n_rows = int(totals[0, 0])
+        mean, mean_square = totals[:, 1:] / max(self._n_rows, 1)
+        self._varies = mean_square - mean**2 > 1e-12 * mean_square
+        self._center = np.append(0, mean)
+        self._spread = np.append(1, np.sqrt(np.where(self._varies, mean_square - mean**2, 1)))
 
-        self._scales = [(0.0, 1.0)] * len(self.terms)
-        if n_values:
-            moments = Summarizer.metrics("mean", "std").summary(F.col("features"))
-            means, deviations = self._rows.select(moments).first()[0]
-            self._scales = [(float(m), float(d) or 1.0) for m, d in zip(means, deviations)]
+        cores = cells.sparkSession.sparkContext.defaultParallelism
+        tasks = min(self._n_rows * len(terms) // MIN_VALUES_PER_TASK, cores)
+        if tasks > 1 and self._n_partitions <= cores:
+            self._cache(self._cached[-1].repartition(tasks))
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._rows.unpersist()
+        for blocks in reversed(self._cached):
+            blocks.unpersist()
 
-    def fit(self, fit: Fit) -> FloodModel:
-        """A model that scores raw layers.
+    @property
+    def degree(self) -> int:
+        """The highest degree among the terms."""
+        return max(map(len, self._layout.terms), default=1)
 
-        If the rows have one class only it predicts that class, and if there are none it is dry.
-        """
-        settings = fit.settings
-        rows = self._rows if fit.rows is None else self._rows.where(fit.rows)
-        rows = rows if fit.label is None else rows.withColumn("label", fit.label)
-        offset, slopes = -math.inf, [0.0] * len(self.terms)
-        if not rows.isEmpty():
-            fitted = LogisticRegression(
-                family="binomial",
-                regParam=settings.reg_param,
-                elasticNetParam=settings.elastic_net,
-                standardization=settings.standardize,
-                tol=settings.tolerance,
-                maxIter=settings.max_iterations,
-                aggregationDepth=settings.aggregation_depth,
-            ).fit(rows)
-            offset, slopes = fitted.intercept, fitted.coefficients.toArray().tolist()
-        terms = tuple(
-            Term(factors, center, spread, slope * spread)
-            for factors, (center, spread), slope in zip(self.terms, self._scales, slopes)
-        )
-        intercept = offset + sum(term.slope * term.center for term in terms)
-        return FloodModel(intercept, terms, settings.threshold)
+    def _cache(self, blocks: DataFrame) -> None:
+        self._cached.append(blocks.persist())
+        self._n_partitions = blocks.rdd.getNumPartitions()
+
+    def _sum(self, summands) -> np.ndarray | None:
+        return sum_vectors(self._cached[-1], self._n_partitions, summands)
+
+    def _class_sizes(self, fits: Sequence[Fit]) -> np.ndarray:
+        """The numbers of flooded and of dry rows that each fit sees."""
+        layout = self._layout
+
+        def sizes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+            for columns, _ in layout._replace(terms=[]).unpack(batch):
+                labels, used = _targets(columns, fits)
+                yield np.concatenate([(labels * used).sum(axis=1), ((1 - labels) * used).sum(axis=1)])
+
+        return self._sum(sizes).reshape(2, -1).T if self._n_rows else np.zeros((len(fits), 2))
+
+    def _start(self, settings: Settings, n_flooded: float, n_dry: float) -> Descent:
+        start = np.zeros_like(self._center)
+        start[0] = -math.inf if not n_flooded else math.log(n_flooded / n_dry) if n_dry else math.inf
+        unit = np.ones_like(start) if settings.standardize else 1 / self._spread
+        unit[0] = 0
+        l1 = settings.reg_param * settings.elastic_net * unit
+        l2 = settings.reg_param * (1 - settings.elastic_net) * unit**2
+        in_degree = np.array([len(factors) for factors in self._layout.terms]) <= settings.degree
+        return Descent(start, l1, l2, np.append(True, self._varies & in_degree), settings.tolerance)
+
+    def _scan(self, fits: Sequence[Fit], descents: Sequence[Descent]) -> list[np.ndarray]:
+        """The sums that each descent asks for, from one pass over the rows."""
+        layout, center, scale = self._layout, self._center[:, None], 1 / self._spread[:, None]
+        coefficients = np.array([descent.coefficients for descent in descents])
+        watched = [descent.watched for descent in descents]
+
+        def sums(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+            for columns, terms in layout.unpack(batch):
+                terms -= center
+                terms *= scale
+                yield log_loss_sums(terms, *_targets(columns, fits), coefficients, watched)
+
+        return np.split(self._sum(sums), np.cumsum([descent.n_sums for descent in descents[:-1]]))
 
     def fit_all(self, fits: Sequence[Fit]) -> list[FloodModel]:
-        """Several fits side by side, so that the cluster works while each plans its next step."""
-        fit = inheritable_thread_target(self._rows.sparkSession)(self.fit)
-        with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-            return list(pool.map(fit, fits))
+        """One model per fit, each scoring raw layers.
+
+        If a fit's rows have one class only it predicts that class, and without rows it is dry.
+        """
+        sizes = self._class_sizes(fits)
+        descents = [self._start(fit.settings, *size) for fit, size in zip(fits, sizes)]
+        for iteration in range(max(fit.settings.max_iterations for fit in fits)):
+            going = [
+                place
+                for place, fit in enumerate(fits)
+                if not descents[place].done and iteration < fit.settings.max_iterations
+            ]
+            if not going:
+                break
+            scanned = self._scan([fits[i] for i in going], [descents[i] for i in going])
+            for place, sums in zip(going, scanned):
+                descents[place].advance(sums / sizes[place].sum())
+
+        models = []
+        scales = (self._center[1:].tolist(), self._spread[1:].tolist())
+        for fit, descent in zip(fits, descents):
+            if not descent.done:
+                log.warning("Stopped at the iteration limit: %s", fit)
+            intercept, *weights = descent.best.tolist()
+            terms = tuple(map(Term, self._layout.terms, *scales, weights))
+            models.append(FloodModel(intercept, terms, fit.settings.threshold))
+        return models
+
+    def fit(self, settings: Settings) -> FloodModel:
+        """One model of ``label`` on all rows."""
+        return self.fit_all([Fit(settings)])[0]
+
+
+def _targets(columns: dict[str, np.ndarray], fits: Sequence[Fit]) -> tuple[np.ndarray, np.ndarray]:
+    """For each fit, the labels of a block's rows and whether the fit uses them."""
+    labels = np.array([columns[fit.label] for fit in fits])
+    folds = columns.get("fold", np.zeros(labels.shape[1]))
+    return labels, np.array([folds != fit.held_out_fold for fit in fits])
 
 
 def train_classifier(
     cells: DataFrame, features: Sequence[str], settings: Settings = Settings()
 ) -> FloodModel:
     """Fit ``label`` on all products of the features up to the settings' degree."""
-    with TermTable(cells, monomials(features, settings.degree)) as table:
-        return table.fit(Fit(settings))
+    with TrainingSet(cells, monomials(features, settings.degree)) as rows:
+        return rows.fit(settings)
 
 
-def fit_folds(table: TermTable, grid: Sequence[Settings], folds: int) -> list[list[FloodModel]]:
-    """For each setting, one model per value of the column ``fold``, fitted without that fold."""
-    models = table.fit_all(
-        [Fit(settings, rows=F.col("fold") != fold) for settings in grid for fold in range(folds)]
-    )
-    return [models[start : start + folds] for start in range(0, len(models), folds)]
-
+def cross_validate(
+    cells: DataFrame, terms: Sequence[Factors], grid: Sequence[Settings], folds: int
+) -> list[tuple[float, FloodModel]]:
+    """For each setting, its mean F1 over the values of ``fold``, and its model from all rows.
 
-def cross_validated_f1(cells: DataFrame, candidates: Sequence[Sequence[FloodModel]]) -> list[float]:
-    """For each result of ``fit_folds``, the mean F1 of the flooded class over the held-out folds.
-
-    All candidates are judged in one pass. A fold whose F1 is undefined counts as 0.
+    All fits share their scans, and one more judges them. An undefined F1 counts as 0.
     """
-    names = [[f"model_{i}_{k}" for k in range(len(folds))] for i, folds in enumerate(candidates)]
-    models = {name: model for pair in zip(names, candidates) for name, model in zip(*pair)}
-    held_out = [
-        F.array(*(prediction(models[name].threshold, name) for name in folds))[F.col("fold")]
-        for folds in names
-    ]
+    fits = [Fit(settings, "label", fold) for settings in grid for fold in range(-1, folds)]
+    with TrainingSet(cells, terms, ["label", "fold"]) as rows:
+        fitted = dict(zip(fits, rows.fit_all(fits)))
+
+    models, held_out = {}, []
+    for number, settings in enumerate(grid):
+        own = {f"model_{number}_{k}": fitted[Fit(settings, "label", k)] for k in range(folds)}
+        held_out.append(F.array(*(prediction(settings.threshold, name) for name in own))[F.col("fold")])
+        models |= own
     predictions = score_cells(cells, models, keep=["label", "fold"]).select(
-        "label", "fold", F.posexplode(F.array(*held_out)).alias("candidate", "prediction")
+        "label", "fold", F.posexplode(F.array(*held_out)).alias("setting", "prediction")
     )
     totals = dict(
-        confusion(predictions, ["candidate", "fold"])
-        .groupBy("candidate")
+        confusion(predictions, ["setting", "fold"])
+        .groupBy("setting")
         .agg(F.expr(f"coalesce(sum({RATES['f1']}), 0)"))
         .collect()
     )
-    return [totals.get(i, 0.0) / len(folds) for i, folds in enumerate(candidates)]
+    return [(totals.get(n, 0.0) / folds, fitted[Fit(settings)]) for n, settings in enumerate(grid)]

@@ -11,8 +11,8 @@ from basingrid.functions.values import all_present, region, sql_double
 from basingrid.layers import DEFAULT_LEVEL, FLASH_LAYERS, THRESHOLD_RUNOFF, TILE_KEY
 from basingrid.models import FloodModel
 from basingrid.operators import evaluation, explanations, scoring
-from basingrid.operators.features import label_by_runoff, labelled_cells
-from basingrid.operators.grid import explode_tiles
+from basingrid.operators.features import label_by_runoff
+from basingrid.operators.grid import complete_cells
 from basingrid.operators.registry import load_level_model, load_level_models, load_model_versions
 from basingrid.plans.features import read_labelled
 from basingrid.plans.training import score_levels
@@ -39,7 +39,8 @@ def _model_table(spark: SparkSession, models: Mapping[int, FloodModel]) -> DataF
 
 def _labelled_tile_cells(spark: SparkSession, data_dir: str, level: int) -> DataFrame:
     tiles = read_table(spark, data_dir, "terrain_tiles")
-    return labelled_cells(explode_tiles(tiles, (*FLASH_LAYERS, THRESHOLD_RUNOFF)), "flash", level)
+    cells = complete_cells(tiles, (*FLASH_LAYERS, THRESHOLD_RUNOFF))
+    return cells.withColumn("label", label_by_runoff(level))
 
 
 def _complete_flash_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basingrid.functions.arrays import count_complete_cells, count_data_cells, layer_mean
 from basingrid.layers import FLASH_LAYERS, TILE_KEY, TILE_LAYERS
 from basingrid.operators import changes as change_log
 from basingrid.operators.features import is_usable
 from basingrid.operators.joins import join_facts
+from basingrid.operators.profiles import summarize_tiles
 from basingrid.operators.validation import is_accepted, judge_tiles
 from basingrid.sources.datasets import DATASET_NAMES, DatasetCatalog
 from basingrid.sources.tables import SCHEMAS, read_as_stored, read_table, require_types
-from basingrid.sources.tile_store import TileStore
+from basingrid.sources.tile_store import TileStore, cluster_by_basin
 from basingrid.sources.versions import LATEST, VersionedTable
 from basingrid.workspace import materialize, output_folder, small_frame, union_all
 
@@ -54,67 +54,54 @@ def publish_tile_table(spark: SparkSession, data_dir: str, output: str | None =
         judged.where("status != 'published'")
     )
     published = TileStore(spark, f"{output}/tiles").upsert(
-        judged.where("status = 'published'").drop("status")
+        cluster_by_basin(judged.where("status = 'published'").drop("status"))
     )
     stored = published.withColumn("status", F.lit("published")).select(*rejected.columns)
-    return stored.unionByName(rejected).select(
-        *TILE_KEY,
-        "status",
-        "dims",
-        "crs",
-        count_data_cells(TILE_LAYERS).alias("n_data"),
-        layer_mean("twi").alias("twi_mean"),
-    )
+    described = (*TILE_KEY, "status", "dims", "crs")
+    return summarize_tiles(stored.unionByName(rejected), described, TILE_LAYERS).drop("n_complete")
+
+
+def tile_versions(spark: SparkSession, data_dir: str, output: str) -> VersionedTable:
+    """The versioned tile table that ``merge_tile_changes`` keeps under its output folder.
+
+    Version 0 is the input table itself, read in place.
+    """
+    tiles = change_log.as_version_zero(read_table(spark, data_dir, "terrain_tiles"))
+    return VersionedTable(spark, f"{output}/tiles", version_zero=tiles)
 
 
 def merge_tile_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the change log to the versioned table in ``tiles``, and summarize its latest version.
 
-    The first run stores the tile table as version 0. Changes that the store has not seen make one
-    new version, so a restart or a repeat applies nothing twice. Deleted tiles stay in the store
-    with ``op`` delete and no layers.
+    Changes that the table has not seen make one new version, so a restart or a repeat applies
+    nothing twice. Deleted tiles stay in the table with ``op`` delete and no layers.
     """
-    table = VersionedTable(spark, f"{output_folder(spark, output, 'merge_tile_changes')}/tiles")
-    tiles = read_table(spark, data_dir, "terrain_tiles")
-    state = table.write_once(lambda: change_log.as_version_zero(tiles))
+    table = tile_versions(spark, data_dir, output_folder(spark, output, "merge_tile_changes"))
+    state, current = table.snapshot()
     changes = read_table(spark, data_dir, "tile_changes").select(*state.columns)
     unseen = materialize(change_log.newer_changes(changes, state))
     if newest := change_log.latest_version(unseen):
-        version = max(newest, table.versions()[-1] + 1)
-        state = table.write(change_log.apply_changes(state, unseen), version)
-    return change_log.live_tiles(state).select(
-        *TILE_KEY,
-        "version",
-        "change_id",
-        "dims",
-        "crs",
-        count_complete_cells(FLASH_LAYERS).alias("n_complete"),
-        layer_mean("twi").alias("twi_mean"),
-    )
+        state = table.write(change_log.apply_changes(state, unseen), max(newest, current + 1))
+    described = (*TILE_KEY, "version", "change_id", "dims", "crs")
+    return summarize_tiles(change_log.live_tiles(state), described, FLASH_LAYERS).drop("n_data")
 
 
 def tile_snapshot_as_of(
     spark: SparkSession, data_dir: str, *, versions: Sequence[str] = ("6", LATEST)
 ) -> DataFrame:
     """The tile table at each wanted version, with the version read and each tile's mean twi."""
-    mean = layer_mean("twi").alias("twi_mean")
-    tiles = read_table(spark, data_dir, "terrain_tiles").select(*TILE_KEY, mean)
-    changes = read_table(spark, data_dir, "tile_changes").select(
-        "change_id", "version", "op", *TILE_KEY, mean
+    changes = read_table(spark, data_dir, "tile_changes")
+    tiles = change_log.as_version_zero(read_table(spark, data_dir, "terrain_tiles"))
+    resolved = {
+        str(wanted): change_log.latest_version(changes) if wanted == LATEST else int(wanted)
+        for wanted in versions
+    }
+    states = tiles.unionByName(changes.select(*tiles.columns))
+    summaries = summarize_tiles(states, (*TILE_KEY, "version", "change_id", "op"), ["twi"])
+    return change_log.snapshots(summaries, resolved).selectExpr(
+        "wanted", *TILE_KEY, "resolved_version", "version as tile_version", "twi_mean"
     )
 
-    def read(wanted: str) -> DataFrame:
-        resolved = change_log.latest_version(changes) if wanted == LATEST else int(wanted)
-        return change_log.snapshot(tiles, changes, resolved).select(
-            F.lit(str(wanted)).alias("wanted"),
-            *TILE_KEY,
-            F.lit(resolved).cast("bigint").alias("resolved_version"),
-            F.col("version").alias("tile_version"),
-            "twi_mean",
-        )
-
-    return union_all(map(read, versions))
-
 
 def tile_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each version of the tile table inserted, replaced and deleted."""

@@ -12,8 +12,8 @@ from basingrid.functions.values import entry_value
 from basingrid.layers import FLASH_LAYERS, THRESHOLD_RUNOFF, TILE_KEY
 from basingrid.operators import changes as change_log
 from basingrid.operators import registry as registries
-from basingrid.operators.features import is_usable, label_by_runoff, split_name
-from basingrid.operators.grid import explode_tiles
+from basingrid.operators.features import label_by_runoff, split_name
+from basingrid.operators.grid import complete_cells
 from basingrid.operators.registry import MODEL_PREFIX, SELECTION_METRIC, model_name
 from basingrid.operators.training import Settings
 from basingrid.plans.training import LEVELS, fit_levels, level_runs
@@ -85,9 +85,9 @@ def _training_cells(spark: SparkSession, data_dir: str, output: str, seed: int)
         tiles = read_table(spark, data_dir, "terrain_tiles").select(*TILE_KEY, "dims", *layers)
         changes = read_table(spark, data_dir, "tile_changes")
         version = change_log.latest_version(changes)
-        cells = explode_tiles(change_log.snapshot(tiles, changes, version), layers)
+        cells = complete_cells(change_log.snapshot(tiles, changes, version), layers)
         tags = {"split": split_name(seed, (*TILE_KEY, "local_pos")), "tile_version": F.lit(version)}
-        table.write(cells.where(is_usable("flash")).withColumns(tags), version)
+        table.write(cells.withColumns(tags), version)
     return table.snapshot()
 
 

@@ -8,7 +8,7 @@ from basingrid.layers import FLASH_LAYERS
 from basingrid.models import monomials, term_name
 from basingrid.operators.features import feature_names, split_name
 from basingrid.operators.selection import fit_path, path_table, select_terms
-from basingrid.operators.training import TermTable
+from basingrid.operators.training import TrainingSet
 from basingrid.plans.features import read_labelled
 from basingrid.sources.experiments import ExperimentStore
 from basingrid.workspace import output_folder, small_frame
@@ -60,8 +60,8 @@ def run_selection(
 
 def regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each flash feature's standardized coefficient shrinks as the penalty grows."""
-    with TermTable(read_labelled(spark, data_dir, "flash"), monomials(FLASH_LAYERS, 1)) as table:
-        return path_table(spark, fit_path(table))
+    with TrainingSet(read_labelled(spark, data_dir, "flash"), monomials(FLASH_LAYERS, 1)) as rows:
+        return path_table(spark, fit_path(rows))
 
 
 def select_features(

@@ -101,8 +101,8 @@ def layer_matrix_rows(
 
 def pack_cells_to_tiles(spark: SparkSession, data_dir: str, *, side: int = TILE_SIDE) -> DataFrame:
     """The flash training cells as tiles. Where a cell has several rows, its newest values count."""
-    cells = reshape.newest_cells(read_table(spark, data_dir, "flash_cells"), FLASH_LAYERS)
-    return reshape.pack_tiles(cells, FLASH_LAYERS, (side, side))
+    cells = read_table(spark, data_dir, "flash_cells")
+    return reshape.pack_tiles(cells, FLASH_LAYERS, (side, side), version="since_version")
 
 
 def retile_basins(

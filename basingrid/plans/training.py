@@ -6,7 +6,7 @@ Under ``output`` they keep an ``ExperimentStore``: ``models``, ``runs`` and ``se
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
+from dataclasses import replace
 from datetime import UTC, datetime
 from itertools import product
 
@@ -19,7 +19,7 @@ from basingrid.operators.evaluation import binned_metrics
 from basingrid.operators.features import fold_number, label_by_runoff, split_name
 from basingrid.operators.registry import MODEL_PREFIX, model_name
 from basingrid.operators.scoring import apply_model, by_level, level_columns, score_cells
-from basingrid.operators.training import Fit, Settings, TermTable, cross_validated_f1, fit_folds
+from basingrid.operators.training import Fit, Settings, TrainingSet, cross_validate
 from basingrid.plans.features import read_labelled
 from basingrid.plans.selection import run_selection, selection_name
 from basingrid.sources.experiments import ExperimentStore, Run, StoredSelection
@@ -38,11 +38,11 @@ RIVERINE_EXPERIMENT = f"{MODEL_PREFIX}_Riverine"
 
 
 def fit_levels(cells: DataFrame, levels: Sequence[int], settings: Settings) -> dict[int, FloodModel]:
-    """One model per runoff level, all from one cached table of the training split's terms."""
-    terms = monomials(FLASH_LAYERS, settings.degree)
-    with TermTable(cells.where("split = 'train'"), terms, [THRESHOLD_RUNOFF]) as table:
-        models = table.fit_all([Fit(settings, label_by_runoff(level)) for level in levels])
-    return dict(zip(levels, models))
+    """One model per runoff level, all from the same scans of the training split."""
+    labels = {f"label_{level}": label_by_runoff(level) for level in levels}
+    train = cells.where("split = 'train'").withColumns(labels)
+    with TrainingSet(train, monomials(FLASH_LAYERS, settings.degree), list(labels)) as rows:
+        return dict(zip(levels, rows.fit_all([Fit(settings, label) for label in labels])))
 
 
 def score_levels(cells: DataFrame, models: Mapping[int, FloodModel], *keep: str) -> DataFrame:
@@ -80,7 +80,7 @@ def _save_and_log(
     model = store.load_models()[run.experiment]
     scored = apply_model(cells, model, [*model.layers, "label"])
     metrics = {row.split: row for row in binned_metrics(scored, ["split"]).collect()}
-    store.log_runs([Run(run.experiment, run.settings, metrics, run.started_at, run.tags)])
+    store.log_runs([replace(run, metrics=metrics)])
     return scored
 
 
@@ -106,7 +106,6 @@ def train_runoff_models(
     standardize: bool = True,
     threshold: float = 0.5,
     tolerance: float = 1e-6,
-    aggregation_depth: int = 2,
     seed: int = 1,
 ) -> DataFrame:
     """Train, save and log one flash-flood classifier per runoff level.
@@ -114,9 +113,7 @@ def train_runoff_models(
     Returns the held-out cells as each level's reloaded model scores them.
     """
     started_at = datetime.now(UTC)
-    settings = Settings(
-        degree, reg_param, elastic_net, standardize, threshold, tolerance, aggregation_depth
-    )
+    settings = Settings(degree, reg_param, elastic_net, standardize, threshold, tolerance)
     cells = read_labelled(spark, data_dir, "flash").withColumn("split", split_name(seed))
     store = ExperimentStore(spark, output_folder(spark, output, "train_runoff_models"))
     fitted = fit_levels(cells, levels, settings)
@@ -141,9 +138,9 @@ def train_riverine_model(
     output = output_folder(spark, output, "train_riverine_model")
     terms, seed = _riverine_selection(spark, data_dir, output, 1, count, seed)
     cells = read_labelled(spark, data_dir, "riverine").withColumn("split", split_name(seed))
-    settings = Settings(tolerance=1e-9)
-    with TermTable(cells.where("split = 'train'"), terms) as table:
-        model = table.fit(Fit(settings))
+    settings = Settings()
+    with TrainingSet(cells.where("split = 'train'"), terms) as rows:
+        model = rows.fit(settings)
 
     run = Run(RIVERINE_EXPERIMENT, settings, {}, started_at, {"seed": seed})
     scored = _save_and_log(ExperimentStore(spark, output), cells, model, run)
@@ -174,10 +171,8 @@ def train_on_selected_terms(
     cells = read_labelled(spark, data_dir, "riverine").withColumn("split", split_name(seed))
     train = cells.where("split = 'train'").withColumn("fold", fold_number(folds, seed))
     grid = [Settings(degree, reg_param) for reg_param in reg_params]
-    with TermTable(train, terms, ["label", "fold"]) as table:
-        scores = cross_validated_f1(train, fit_folds(table, grid, folds))
-        best = grid[scores.index(max(scores))]
-        model = table.fit(Fit(best))
+    scores, models = zip(*cross_validate(train, terms, grid, folds))
+    _, best, model = max(zip(scores, grid, models), key=lambda candidate: candidate[0])
 
     tags = {"seed": seed, "selected_terms": len(terms)}
     run = Run(f"{RIVERINE_EXPERIMENT}_terms", best, {}, started_at, tags)
@@ -206,21 +201,13 @@ def tune_classifier(
     started_at = datetime.now(UTC)
     cells = read_labelled(spark, data_dir, "flash", level).withColumn("split", split_name(seed))
     train = cells.where("split = 'train'").withColumn("fold", fold_number(folds, seed))
-    grid, candidates, tables = [], [], {}
-    with ExitStack() as cached:
-        for degree in degrees:
-            table = TermTable(train, monomials(FLASH_LAYERS, degree), ["label", "fold"])
-            tables[degree] = cached.enter_context(table)
-            settings = [Settings(degree, *penalty) for penalty in product(reg_params, elastic_nets)]
-            grid += settings
-            candidates += fit_folds(table, settings, folds)
-        scores = cross_validated_f1(train, candidates)
-        best = scores.index(max(scores))
-        model = tables[grid[best].degree].fit(Fit(grid[best]))
+    grid = [Settings(*values) for values in product(degrees, reg_params, elastic_nets)]
+    scores, models = zip(*cross_validate(train, monomials(FLASH_LAYERS, max(degrees)), grid, folds))
+    best = scores.index(max(scores))
 
     store = ExperimentStore(spark, output_folder(spark, output, "tune_classifier"))
     run = Run(model_name(level), grid[best], {}, started_at, {"runoff": float(level), "seed": seed})
-    _save_and_log(store, cells, model, run)
+    _save_and_log(store, cells, models[best], run)
     rows = [
         {"setting": number, **vars(settings), "mean_f1": score, "is_best": number == best}
         for number, (settings, score) in enumerate(zip(grid, scores))

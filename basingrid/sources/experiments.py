@@ -26,7 +26,6 @@ PARAMETERS = {
     "Standardization": "standardize",
     "Threshold": "threshold",
     "Tol": "tolerance",
-    "AggregationDepth": "aggregation_depth",
 }
 
 # The names under which metrics are logged, with the split and the column that each comes from.

@@ -47,6 +47,18 @@ class Folder:
             stream.close()
 
 
+def count_row_groups(spark: SparkSession, path: str) -> tuple[int, int]:
+    """A Parquet file's number of row groups, each of which only one task can read, and its bytes."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(path))
+    file = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    reader = parquet.ParquetFileReader.open(file)
+    try:
+        return reader.getRowGroups().size(), file.getLength()
+    finally:
+        reader.close()
+
+
 def list_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """The files directly in a folder whose last extension is exactly this one, such as ``.tif``.
 

@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 from basingrid.layers import TILE_KEY
 from basingrid.sources.versions import UpsertTable
 
-# A basin is written in zones of this many tiles a side, so that a large one takes many tasks.
+# A basin is clustered in zones of this many tiles a side, so that a large one takes many tasks.
 ZONE_SIDE = 8
 
 
+def cluster_by_basin(tiles: DataFrame) -> DataFrame:
+    """Bring each basin's tiles together, so that they are stored in as few files as possible."""
+    return tiles.repartition("huc", *(F.expr(f"{i} div {ZONE_SIDE}") for i in ("idx_0", "idx_1")))
+
+
 def in_instalments(rows: DataFrame, count: int) -> Iterator[DataFrame]:
     """Split rows into parts of whole basins, for a long job to commit one after another."""
     if count < 1:
@@ -42,14 +47,10 @@ class TileStore(UpsertTable):
     def _write_folder(
         self, rows: DataFrame, version: int | None, partition_by: Sequence[str], suffix: str = ""
     ) -> DataFrame:
-        zone = [F.expr(f"{index} div {ZONE_SIDE}") for index in ("idx_0", "idx_1")]
         folders = [*partition_by, *self._folders]
-        clustered = (
-            rows.withColumn("unit", F.substring("huc", 1, self._unit_digits))
-            .repartition(*self.keys, *zone)
-            .sortWithinPartitions(*folders, *TILE_KEY)
-        )
-        return super()._write_folder(clustered, version, folders, suffix)
+        filed = rows.withColumn("unit", F.substring("huc", 1, self._unit_digits))
+        in_order = filed.sortWithinPartitions(*folders, *TILE_KEY)
+        return super()._write_folder(in_order, version, folders, suffix)
 
     def read_basin(self, huc: str) -> DataFrame:
         """The current tiles of one basin."""

@@ -30,6 +30,16 @@ _VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]+(-upsert)?")
 _SCHEMA_FILE = "_schema.json"
 
 
+def _write_options(rows: DataFrame) -> dict[str, str]:
+    """Ask for the marker, and spare raster layers the dictionaries and statistics they cannot use."""
+    layers = [name for name, kind in rows.dtypes if kind in ("array<float>", "array<double>")]
+    extras = ("enable.dictionary", "column.statistics.enabled", "size.statistics.enabled")
+    return {
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+        **{f"parquet.{extra}#{name}.list.element": "false" for name in layers for extra in extras},
+    }
+
+
 class Snapshot(NamedTuple):
     """The rows of a table and the version that they were read at."""
 
@@ -38,12 +48,22 @@ class Snapshot(NamedTuple):
 
 
 class VersionedTable:
-    """A table whose every version holds all of its rows."""
+    """A table whose every version holds all of its rows.
+
+    ``version_zero`` lets existing data serve as the first version without being copied.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        version_zero: DataFrame | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.file_format = file_format
+        self._version_zero = version_zero
         self._folder = Folder(spark, self.path)
 
     def _finished(self) -> dict[int, str]:
@@ -60,11 +80,11 @@ class VersionedTable:
         self, rows: DataFrame, version: int | None, partition_by: Sequence[str], suffix: str = ""
     ) -> DataFrame:
         if version is None:
-            version = max(self._finished(), default=-1) + 1
+            version = max(self._finished(), default=-1 if self._version_zero is None else 0) + 1
         name = f"v{version:08d}-{uuid.uuid4().hex[:12]}{suffix}"
         # The stored schema keeps leading zeros in partition values, and empty tables readable.
         self._folder.create_text(f"{name}/{_SCHEMA_FILE}", rows.schema.json())
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(
+        rows.write.options(**_write_options(rows)).save(
             f"{self.path}/{name}", self.file_format, "append", list(partition_by) or None
         )
         return self.spark.read.load(f"{self.path}/{name}", self.file_format, rows.schema)
@@ -86,6 +106,10 @@ class VersionedTable:
 
     def snapshot(self, version: int | str = LATEST) -> Snapshot:
         """The table at a version or at the latest, with the version that was resolved."""
+        if self._version_zero is not None and (
+            not self._finished() if version == LATEST else int(version) == 0
+        ):
+            return Snapshot(self._version_zero, 0)
         number, name = self._resolve(version)
         return Snapshot(self._read_folder(name), number)
 

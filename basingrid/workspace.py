@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from basingrid.sources.files import count_row_groups
+
+MIN_BYTES_PER_TASK = 2_000_000
+MAX_FILES_TO_INSPECT = 16
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -41,6 +46,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a table that is stored in too few row groups to occupy them.
+
+    This pays before work that costs far more than a shuffle. Large tables and tiny ones are left
+    as they are.
+    """
+    spark = frame.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = [] if frame.isStreaming else frame.inputFiles()
+    if not 0 < len(files) <= min(cores // 4, MAX_FILES_TO_INSPECT):
+        return frame
+    parts = [count_row_groups(spark, file) for file in files if file.endswith(".parquet")]
+    n_groups, n_bytes = sum(groups for groups, _ in parts), sum(size for _, size in parts)
+    tasks = min(cores, n_bytes // MIN_BYTES_PER_TASK)
+    return frame.repartition(tasks, *keys) if tasks >= 4 * n_groups > 0 else frame
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect metadata, failing instead of running out of memory if there is too much of it."""
     rows = frame.take(limit + 1)
