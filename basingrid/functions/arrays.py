@@ -37,7 +37,7 @@ def mask_layer(layer: str, mask: str) -> Column:
     Any other mask entry, null included, lets the value through. Arrays of unequal length fail
     the job.
     """
-    kept = f"if(flag = 0 or not {sql_is_finite('v')}, null, v)"
+    kept = f"if(flag = 0 or not {sql_is_finite('double(v)')}, null, v)"
     return F.when(
         F.array_size(layer) != F.array_size(mask),
         F.raise_error(f"Layer {layer} and its mask {mask} differ in length"),

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 ROWS_PER_BATCH = 65_536
+VALUES_PER_BATCH = 4_000_000
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -21,6 +22,14 @@ def tile_sizes(tiles: pa.RecordBatch) -> np.ndarray:
     return tiles["dims"].flatten().to_numpy().reshape(-1, 2).prod(axis=1)
 
 
+def split_by_cells(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose rows will each grow to ``sizes`` values, small enough to hold."""
+    _, starts, counts = np.unique(
+        np.cumsum(sizes) // VALUES_PER_BATCH, return_index=True, return_counts=True
+    )
+    return (batch.slice(start, count) for start, count in zip(starts, counts))
+
+
 def flatten_layer(layer: pa.ListArray, sizes: np.ndarray) -> np.ndarray:
     """The cells of several tiles in one array, cut or padded with NaN to each tile's size."""
     lengths = layer.value_lengths().fill_null(0).to_numpy()

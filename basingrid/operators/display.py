@@ -124,7 +124,7 @@ def _paint(values: DataFrame, column: str, ramp: Ramp, opacity: float) -> DataFr
         f"try_divide({quoted(column)} - _low, _high - _low) as shade",
         f"if(shade = 1, {len(ramp) - 1}, int(shade * {len(ramp)})) as colour_index",
         *(
-            f"coalesce(array({', '.join(f'{v:d}' for v in levels)})[colour_index], 0) as {channel}"
+            f"coalesce(get(array({', '.join(f'{v:d}' for v in levels)}), colour_index), 0) as {channel}"
             for channel, levels in zip(CHANNELS, zip(*faded))
         ),
     )

@@ -57,9 +57,13 @@ def _add_products(cells: DataFrame, products: Sequence[tuple[str, Sequence[str]]
     clashes = sorted({name for name, _ in products if names.count(name) > 1})
     if clashes:
         raise ValueError(f"Derived columns would clash with others: {', '.join(clashes)}")
-    return cells.selectExpr(
-        "*", *(f"float({sql_product(factors)}) as {quoted(name)}" for name, factors in products)
-    )
+    # Two floats give the same float whether or not they are widened first.
+    floats = {name for name, kind in cells.dtypes if kind == "float"}
+    values = [
+        " * ".join(map(quoted, pair)) if floats.issuperset(pair) else f"float({sql_product(pair)})"
+        for _, pair in products
+    ]
+    return cells.selectExpr("*", *(f"{v} as {quoted(name)}" for v, (name, _) in zip(values, products)))
 
 
 def add_interactions(cells: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -22,14 +22,24 @@ from basingrid.workspace import spread
 
 IS_ORIGIN = "idx_0 = 0 and idx_1 = 0"
 
+EXTENT = {
+    "west": "min(lon[0])",
+    "east": "max(lon[1])",
+    "south": "min(lat[0])",
+    "north": "max(lat[1])",
+    "crs": "min(crs)",
+}
 
-def basin_layout(tiles: DataFrame) -> DataFrame:
+
+def basin_layout(tiles: DataFrame, with_extent: bool = False) -> DataFrame:
     """One row per basin that describes its grid. No layer is read.
 
     ``stride_rows`` and ``stride_cols`` are the dims of tile (0,0), null without it. ``n_rows`` and
     ``n_cols`` add up the first tile column and row as far as they exist, while ``span_rows`` and
-    ``span_cols`` reach to the last cell of any tile. The outer edges are in units of ``crs``.
+    ``span_cols`` reach to the last cell of any tile. ``with_extent`` adds the ``EXTENT``: the
+    outer edges, in units of ``crs``.
     """
+    extent = [F.expr(value).alias(name) for name, value in EXTENT.items() if with_extent]
     return (
         tiles.groupBy("huc")
         .agg(
@@ -42,11 +52,7 @@ def basin_layout(tiles: DataFrame) -> DataFrame:
             F.expr("max(idx_1) as last_idx_1"),
             F.expr("max_by(dims[0], idx_0) as last_height"),
             F.expr("max_by(dims[1], idx_1) as last_width"),
-            F.expr("min(lon[0]) as west"),
-            F.expr("max(lon[1]) as east"),
-            F.expr("min(lat[0]) as south"),
-            F.expr("max(lat[1]) as north"),
-            F.expr("min(crs) as crs"),
+            *extent,
         )
         .selectExpr(
             "* except (last_idx_0, last_idx_1, last_height, last_width)",

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basingrid.functions.values import quoted
 from basingrid.workspace import materialize
 
 # Narrow tables of up to this many rows, some tens of megabytes, are broadcast.
@@ -19,6 +20,11 @@ MAX_SALTS = 4096
 MAX_HOT_KEYS = 4096
 
 
+def fits_broadcast(narrow: DataFrame) -> bool:
+    """Whether a materialized table of short rows has at most ``BROADCAST_ROWS`` of them."""
+    return narrow.select().offset(BROADCAST_ROWS).isEmpty()
+
+
 def salted_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, *, spread_by: Sequence[str]
 ) -> DataFrame:
@@ -37,8 +43,10 @@ def salted_join(
         .select(*on, F.expr(f"least(ceil(count / {ROWS_PER_SALT}), {MAX_SALTS}) as _salts"))
     )
     salts = F.expr("coalesce(_salts, 1)")
+    # A null key matches nothing, so its rows may take any salt.
+    is_null = F.expr(" or ".join(f"{quoted(key)} is null" for key in on))
     spread = rows.join(hot_keys, on, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*spread_by), salts)
+        "_salt", F.pmod(F.xxhash64(*spread_by), F.when(is_null, MAX_SALTS).otherwise(salts))
     )
     copied = other.join(hot_keys, on, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
@@ -56,6 +64,6 @@ def join_facts(
     ``left_semi`` or ``left_anti``.
     """
     facts = materialize(facts)
-    if facts.select().offset(BROADCAST_ROWS).isEmpty():
+    if fits_broadcast(facts):
         return rows.join(F.broadcast(facts), list(on), how)
     return salted_join(rows, facts, on, how, spread_by=spread_by)

@@ -26,15 +26,13 @@ def _wanted_crs() -> Column:
 
 
 def point_orders(orders: DataFrame, *columns: str) -> DataFrame:
-    """Each order that gives a point, once: ``order_id``, ``lon``, ``lat`` and the named columns."""
-    return orders.where(IS_POINT_ORDER).select("order_id", "lon", "lat", *columns).distinct()
+    """The orders that give a point: ``order_id``, ``lon``, ``lat`` and the named columns."""
+    return orders.where(IS_POINT_ORDER).select("order_id", "lon", "lat", *columns)
 
 
 def locate_points(orders: DataFrame, index: BasinIndex, *columns: str) -> DataFrame:
     """Each point order with its ``huc`` and a ``status``: found, outside or bad_point."""
-    points = point_orders(orders, *columns)
-    found = index.locate(points, "order_id").select("order_id", "huc")
-    return points.join(found, "order_id", "left").selectExpr(
+    return index.locate(point_orders(orders, *columns)).selectExpr(
         "order_id",
         f"case when huc is not null then 'found' when {IS_POSSIBLE_POINT} then 'outside'"
         " else 'bad_point' end as status",
@@ -112,6 +110,7 @@ def project_sites(orders: DataFrame) -> DataFrame:
     """
     sites = (
         point_orders(orders, "srid")
+        .distinct()
         .withColumn("srid", _wanted_srid())
         .selectExpr(
             "*",

@@ -14,12 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from basingrid.kernels.batches import basin_batches, flatten_layer
 from basingrid.kernels.patches import ROW_STRIDE, Patch, cut_block
 from basingrid.layers import TILE_KEY, TILE_SIDE, VOID_ELEVATION
+from basingrid.schemas import as_arrow
 from basingrid.workspace import materialize
 
 # Called with a patch and its table row; yields columns of equal length.
@@ -45,7 +44,7 @@ class Patches:
         A cell is ground if its elevation is present, is not the void value, and is not masked by a
         quality of 0. Copies of a block are merged before the shuffle.
         """
-        schema = to_arrow_schema(StructType.fromDDL(_PIECES))
+        schema = as_arrow(_PIECES)
         placement = ["huc", "cell_size", "row_off", "col_off", "height", "width"]
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,8 +89,8 @@ class Patches:
 
     def map(self, compute: PatchFunction, columns: str) -> DataFrame:
         """The rows that ``compute`` yields for all patches: ``huc``, then ``columns``."""
-        schema = StructType.fromDDL(f"huc string, {columns}")
-        arrow_schema, side = to_arrow_schema(schema), self.side
+        schema = f"huc string, {columns}"
+        arrow_schema, side = as_arrow(schema), self.side
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = (

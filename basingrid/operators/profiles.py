@@ -14,6 +14,7 @@ from basingrid.functions.values import quoted, region
 from basingrid.kernels.batches import flatten_layer, tile_sizes
 from basingrid.operators.grid import explode_tiles
 from basingrid.operators.joins import join_facts
+from basingrid.schemas import schema_of
 from basingrid.workspace import materialize
 
 # The size of a KLL sketch. At this size its rank error is below 0.0007 in 99 of 100 cases.
@@ -26,7 +27,7 @@ def summarize_tiles(tiles: DataFrame, keep: Sequence[str], layers: Sequence[str]
     Besides the ``keep`` columns it gives the cells with a value in any of the layers (``n_data``)
     and in all of them (``n_complete``), and ``<layer>_mean`` for the first layer.
     """
-    added = ["n_data", "n_complete", f"{layers[0]}_mean"]
+    added = {"n_data": "bigint", "n_complete": "bigint", f"{layers[0]}_mean": "double"}
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -41,10 +42,8 @@ def summarize_tiles(tiles: DataFrame, keep: Sequence[str], layers: Sequence[str]
             mean = pa.array(total / np.maximum(n_first, 1), mask=n_first == 0)
             yield pa.record_batch([*batch.select(keep).columns, n_data, n_complete, mean], [*keep, *added])
 
-    kept = tiles.select(*keep).schema.toNullable().toDDL()
-    return tiles.select(*dict.fromkeys([*keep, "dims", *layers])).mapInArrow(
-        summarize, f"{kept}, n_data bigint, n_complete bigint, {quoted(added[-1])} double"
-    )
+    inputs = tiles.select(*dict.fromkeys([*keep, "dims", *layers]))
+    return inputs.mapInArrow(summarize, schema_of(tiles, keep, **added))
 
 
 def _per_layer(tiles: DataFrame, by: str, layers: Sequence[str], statistics: str) -> DataFrame:

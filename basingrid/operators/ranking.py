@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basingrid.operators.joins import salted_join
+from basingrid.schemas import schema_of
 from basingrid.workspace import materialize
 
 # The mean number of tallied scores in a range, which one task sorts.
@@ -82,7 +83,7 @@ def _sum_range(pieces):
 def rank_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, ``tp``, ``fp``, ``tn`` and ``fn``, and the areas ``roc_auc`` and ``pr_auc``."""
     by = list(by)
-    keys = scored.select(*by).schema.toNullable().toDDL()
+    keys = schema_of(scored, by)
     tallies = materialize(
         scored.select(*by, "probability", "label", "prediction").mapInArrow(
             _tally, f"{keys}, tally binary, cuts array<double>, tp bigint, fp bigint"

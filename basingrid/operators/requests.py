@@ -54,7 +54,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
             _number("column", _INTEGER, "int").alias("idx_1"),
         )
     )
-    well_formed = all_present(["runoff", "idx_0", "idx_1"]) & F.col("huc").isNotNull()
+    well_formed = all_present(["runoff"]) & F.expr(" and ".join(f"{k} is not null" for k in TILE_KEY))
     kind = F.expr(
         "case when huc = '' then 'basins' when idx_0 < 0 then 'rows' when idx_1 < 0 then 'columns'"
         " else 'score' end"

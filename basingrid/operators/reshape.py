@@ -5,18 +5,26 @@ Every group here is one output row, a tile or a raster row, and never a basin.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basingrid.functions.arrays import TILE_CELLS, cell_values
+from basingrid.functions.arrays import cell_values
 from basingrid.functions.values import present, quoted
-from basingrid.layers import TILE_KEY, TILE_SIDE
-from basingrid.operators.grid import basin_layout, place_tiles
+from basingrid.kernels.batches import flatten_layer, split_by_cells, split_layer, tile_sizes
+from basingrid.layers import TILE_FRAME, TILE_KEY, TILE_SIDE
+from basingrid.operators.grid import EXTENT, basin_layout, place_tiles
+from basingrid.schemas import as_arrow, columns_of_type, schema_of
 
 FILLS_GRID = "n_rows = span_rows and n_cols = span_cols and n_cells = n_rows * n_cols"
 
+_GRID = ("span_rows", "span_cols", *EXTENT)
+_PIECE = "idx_0 int, idx_1 int, piece struct<top: int, left: int, width: int, values: binary>"
+
 
 def tile_dims(n_rows: str, n_cols: str, shape: tuple[int, int]) -> Column:
     """The ``dims`` of tile (idx_0, idx_1) in a grid of this size: ``shape``, less at the far edges."""
@@ -27,6 +35,24 @@ def tile_dims(n_rows: str, n_cols: str, shape: tuple[int, int]) -> Column:
     )
 
 
+def lay_out_tiles(
+    rows: DataFrame, keep: Sequence[str], layers: Sequence[str], draw: Callable[[Mapping], np.ndarray]
+) -> DataFrame:
+    """One tile per row: its ``keep`` columns, and the float layers that ``draw`` stacks for it.
+
+    Values that are not finite become null.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in split_by_cells(batch, tile_sizes(batch) * len(layers)):
+                cells = np.hstack([draw(row).reshape(len(layers), -1) for row in part.to_pylist()])
+                arrays = [split_layer(v, tile_sizes(part), ~np.isfinite(v)) for v in cells]
+                yield pa.record_batch(part.select(keep).columns + arrays, [*keep, *layers])
+
+    return rows.mapInArrow(run, f"{schema_of(rows, keep)}, {columns_of_type(layers, 'array<float>')}")
+
+
 def pack_tiles(
     cells: DataFrame,
     layers: Sequence[str],
@@ -72,56 +98,32 @@ def pack_tiles(
     )
 
 
-def _strips(tiles: DataFrame, layers: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Cut placed tiles into their rows, from column ``first_col`` for ``length`` cells."""
-    start = "int(r * dims[1] + first_col - col0 + 1)"
-    slices = ", ".join(f"slice({name}, {start}, length) as {name}" for name in map(quoted, layers))
-    return tiles.selectExpr(
-        *keep,
-        "first_col",
-        "length",
-        f"inline(transform(sequence(0, dims[0] - 1), r -> struct(row0 + r as cell_row, {slices})))",
+def _row_strips(tiles: DataFrame, layout: DataFrame, layer: str) -> DataFrame:
+    """Cut tiles with one entry per cell into their rows, each starting at column ``col0``."""
+    strip = f"struct(row0 + r as cell_row, slice({quoted(layer)}, r * dims[1] + 1, dims[1]) as cells)"
+    return place_tiles(tiles, layout, "span_cols").selectExpr(
+        "huc", "span_cols", "col0", f"inline(transform(sequence(0, dims[0] - 1), r -> {strip}))"
     )
 
 
-def _stitch(strips: DataFrame, keys: Sequence[str], layers: Sequence[str], size: str) -> DataFrame:
-    """Join each key's strips, which lie at ``offset``, into arrays of ``size`` with null gaps."""
-    gaps = (
-        "transform(strips, (strip, i) ->"
-        " int(strip.offset - coalesce(get(strips, i - 1).offset + get(strips, i - 1).length, 0)))"
-    )
-    rest = f"int({size} - element_at(strips, -1).offset - element_at(strips, -1).length)"
+def _raster_rows(strips: DataFrame, layer: str) -> DataFrame:
+    """Join the strips of each raster row from west to east, with null in the gaps."""
+    gap = "int(strip.col0 - coalesce(get(strips, i - 1).col1, 0))"
+    joined = f"flatten(transform(strips, (strip, i) -> array_repeat(null, {gap}) || strip.cells))"
+    rest = "array_repeat(null, int(span_cols - element_at(strips, -1).col1))"
+    strip = F.struct("col0", F.expr("col0 + size(cells) as col1"), "cells")
     return (
-        strips.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "length", *layers))).alias("strips"))
-        .selectExpr("*", f"{gaps} as gaps", f"{rest} as rest")
-        .selectExpr(
-            *keys,
-            *(
-                f"flatten(zip_with(gaps, strips, (gap, strip) -> array_repeat(null, gap)"
-                f" || strip.{name})) || array_repeat(null, rest) as {name}"
-                for name in map(quoted, layers)
-            ),
-        )
+        strips.groupBy("huc", "cell_row", "span_cols")
+        .agg(F.sort_array(F.collect_list(strip)).alias("strips"))
+        .selectExpr("huc", "cell_row", f"{joined} || {rest} as {quoted(layer)}")
     )
 
 
-def _row_strips(tiles: DataFrame, layout: DataFrame, layers: Sequence[str]) -> DataFrame:
-    whole = place_tiles(tiles, layout, "span_cols").selectExpr(
-        "*", "col0 as first_col", "dims[1] as length"
-    )
-    return _strips(whole, layers, ["huc", "span_cols"]).withColumnRenamed("first_col", "offset")
-
-
-def _raster_rows(strips: DataFrame, layers: Sequence[str]) -> DataFrame:
-    return _stitch(strips, ["huc", "cell_row", "span_cols"], layers, "span_cols").drop("span_cols")
-
-
 def layer_matrix(tiles: DataFrame, layer: str) -> DataFrame:
     """One layer as a matrix of doubles, row by row, for the basins whose tiles fill their grid."""
     values = tiles.select(*TILE_KEY, "dims", cell_values(layer).alias(layer))
-    strips = _row_strips(values, basin_layout(tiles).where(FILLS_GRID), [layer])
-    return _raster_rows(strips, [layer]).withColumn(layer, F.col(layer).cast("array<double>"))
+    strips = _row_strips(values, basin_layout(tiles).where(FILLS_GRID), layer)
+    return _raster_rows(strips, layer).withColumn(layer, F.col(layer).cast("array<double>"))
 
 
 def ragged_basins(tiles: DataFrame) -> DataFrame:
@@ -133,7 +135,7 @@ def ragged_basins(tiles: DataFrame) -> DataFrame:
     )
 
 
-def mosaic(tiles: DataFrame, layout: DataFrame, layers: Sequence[str]) -> DataFrame:
+def mosaic(tiles: DataFrame, layout: DataFrame, layer: str) -> DataFrame:
     """Tiles with one entry per cell as whole raster rows, null where a tile is absent.
 
     Every row up to a basin's last is there, even if no tile covers it.
@@ -153,13 +155,46 @@ def mosaic(tiles: DataFrame, layout: DataFrame, layers: Sequence[str]) -> DataFr
         .selectExpr(
             "huc",
             "span_cols",
-            "span_cols as offset",
-            "0 as length",
+            "span_cols as col0",
             "explode(sequence(row0, least(row0 + stride_rows, span_rows) - 1)) as cell_row",
-            *(f"array() as {quoted(layer)}" for layer in layers),
+            "array() as cells",
         )
     )
-    return _raster_rows(_row_strips(tiles, layout, layers).unionByName(row_ends), layers)
+    return _raster_rows(_row_strips(tiles, layout, layer).unionByName(row_ends), layer)
+
+
+def _cut_into_pieces(placed: DataFrame, layers: Sequence[str], shape: tuple[int, int]) -> DataFrame:
+    """The rectangle that each placed tile gives to each new tile, with all layers in one blob."""
+    arrow_schema = as_arrow(_PIECE)
+    carried = ["huc", *_GRID]
+
+    def parts(start: int, size: int, side: int) -> Iterator[tuple[int, int, slice]]:
+        for index in range(start // side, (start + size - 1) // side + 1):
+            first = max(start, index * side)
+            yield index, first - index * side, slice(first - start, (index + 1) * side - start)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = tile_sizes(batch)
+            cells = np.array([flatten_layer(batch[layer], sizes) for layer in layers], np.float32)
+            owners, pieces = [], []
+            places = batch.select(["row0", "col0", "dims"]).to_pylist()
+            for owner, (tile, values) in enumerate(zip(places, np.hsplit(cells, np.cumsum(sizes)))):
+                height, width = tile["dims"]
+                for (idx_0, top, rows), (idx_1, left, columns) in product(
+                    parts(tile["row0"], height, shape[0]), parts(tile["col0"], width, shape[1])
+                ):
+                    part = values.reshape(-1, height, width)[:, rows, columns]
+                    piece = dict(top=top, left=left, width=part.shape[2], values=part.tobytes())
+                    pieces.append(dict(idx_0=idx_0, idx_1=idx_1, piece=piece))
+                    owners.append(owner)
+            columns = batch.select(carried).take(owners).columns
+            columns += pa.RecordBatch.from_pylist(pieces, arrow_schema).columns
+            yield pa.record_batch(columns, carried + arrow_schema.names)
+
+    return placed.select(*carried, "row0", "col0", "dims", *layers).mapInArrow(
+        cut, f"{schema_of(placed, carried)}, {_PIECE}"
+    )
 
 
 def retile(
@@ -167,36 +202,30 @@ def retile(
 ) -> DataFrame:
     """Cut basins into tiles of another shape; every value keeps its place on the map.
 
-    Values move in strips of one tile row, not cell by cell.
+    Values move in one shuffle, as packed rectangles and not cell by cell.
     """
     height, width = shape
-    basin = ("span_rows", "span_cols", "west", "east", "south", "north")
-    parts = (
-        place_tiles(tiles, basin_layout(tiles), *basin)
-        .withColumns({layer: cell_values(layer) for layer in layers})
-        .withColumn(
-            "idx_1",
-            F.expr(f"explode(sequence(int(col0 div {width}), int((col0 + dims[1] - 1) div {width})))"),
-        )
+    described = [*TILE_KEY, *TILE_FRAME]
+
+    def paste(tile: Mapping) -> np.ndarray:
+        cells = np.full((len(layers), *tile["dims"]), np.nan, np.float32)
+        for piece in tile["pieces"]:
+            part = np.frombuffer(piece["values"], np.float32).reshape(len(layers), -1, piece["width"])
+            cells[:, piece["top"] :, piece["left"] :][:, : part.shape[1], : part.shape[2]] = part
+        return cells
+
+    placed = place_tiles(tiles.drop("crs"), basin_layout(tiles, with_extent=True), *_GRID)
+    gathered = (
+        _cut_into_pieces(placed, layers, shape)
+        .groupBy(*TILE_KEY, *_GRID)
+        .agg(F.collect_list("piece").alias("pieces"))
+        .select("*", tile_dims("span_rows", "span_cols", shape))
         .selectExpr(
             "*",
-            f"greatest(col0, idx_1 * {width}L) as first_col",
-            f"int(least(col0 + dims[1], (idx_1 + 1L) * {width}) - first_col) as length",
+            f"transform(array(idx_0 * {height}L + dims[0], idx_0 * {height}L),"
+            " r -> north - (north - south) * r / span_rows) as lat",
+            f"transform(array(idx_1 * {width}L, idx_1 * {width}L + dims[1]),"
+            " c -> west + (east - west) * c / span_cols) as lon",
         )
     )
-    strips = (
-        _strips(parts, layers, ["huc", "idx_1", "crs", *basin])
-        .withColumn("idx_0", F.expr(f"int(cell_row div {height})"))
-        .select("*", tile_dims("span_rows", "span_cols", shape))
-        .withColumn("offset", F.expr(f"cell_row % {height} * dims[1] + first_col % {width}"))
-    )
-    return _stitch(strips, [*TILE_KEY, "dims", "crs", *basin], layers, TILE_CELLS).selectExpr(
-        *TILE_KEY,
-        "dims",
-        f"transform(array(idx_0 * {height}L + dims[0], idx_0 * {height}L),"
-        " r -> north - (north - south) * r / span_rows) as lat",
-        f"transform(array(idx_1 * {width}L, idx_1 * {width}L + dims[1]),"
-        " c -> west + (east - west) * c / span_cols) as lon",
-        "crs",
-        *map(quoted, layers),
-    )
+    return lay_out_tiles(gathered, described, layers, paste)

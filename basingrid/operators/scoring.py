@@ -21,16 +21,12 @@ from basingrid.kernels.batches import flatten_layer, ranges, split_layer, tile_s
 from basingrid.kernels.logistic import probabilities
 from basingrid.layers import FLASH_LAYERS, TILE_KEY
 from basingrid.models import FloodModel
+from basingrid.schemas import schema_of
 from basingrid.workspace import spread
 
 _ARRAY_TYPES = {"probability": "array<double>", "prediction": "array<int>"}
 
 
-def _schema(rows: DataFrame, keep: Sequence[str], added: Mapping[str, str]) -> str:
-    types = {**dict(rows.dtypes), **added}
-    return ", ".join(f"`{name}` {types[name]}" for name in (*keep, *added))
-
-
 def _once(*names: str) -> list[str]:
     return list(dict.fromkeys(names))
 
@@ -117,7 +113,7 @@ def score_tiles(
                 yield from score(batch.take(owners.filter(pc.equal(wanted, level))), [level])
 
     inputs = spread(tiles, *TILE_KEY).select(*_once(*keep, "dims", *narrowed, *layers))
-    return inputs.mapInArrow(run, _schema(tiles, keep, added))
+    return inputs.mapInArrow(run, schema_of(tiles, keep, **added))
 
 
 def score_tile_cells(
@@ -148,7 +144,7 @@ def score_tile_cells(
             yield pa.record_batch(columns, [*keep, *added])
 
     inputs = spread(tiles, *TILE_KEY).select(*_once(*keep, "dims", *carry, *layers))
-    return inputs.mapInArrow(run, _schema(tiles, keep, added))
+    return inputs.mapInArrow(run, schema_of(tiles, keep, **added))
 
 
 def score_cells(
@@ -163,7 +159,7 @@ def score_cells(
             chances = probabilities(list(models.values()), values)
             yield pa.record_batch([*batch.select(keep).columns, *chances], [*keep, *models])
 
-    schema = _schema(cells, keep, dict.fromkeys(models, "double"))
+    schema = schema_of(cells, keep, **dict.fromkeys(models, "double"))
     return cells.select(*_once(*keep, *layers)).mapInArrow(run, schema)
 
 

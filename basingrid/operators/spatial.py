@@ -11,8 +11,7 @@ from basingrid.functions.coordinates import from_latitude, from_longitude, to_la
 from basingrid.functions.polygons import crossings, is_inside, ring_edges
 from basingrid.functions.values import quoted
 from basingrid.layers import TILE_KEY
-from basingrid.operators.grid import lookup_tiles
-from basingrid.operators.joins import join_facts, salted_join
+from basingrid.operators.joins import fits_broadcast, join_facts, salted_join
 from basingrid.workspace import materialize
 
 IS_POSSIBLE_POINT = "(abs(lon) <= 180 and abs(lat) <= 90) is true"
@@ -22,6 +21,9 @@ IS_POSSIBLE_POINT = "(abs(lon) <= 180 and abs(lat) <= 90) is true"
 EDGES_PER_CELL = 8
 MIN_SCALE, MAX_SCALE = -4, 12
 
+# An index of up to this many edges, about 50 MB, is broadcast.
+BROADCAST_EDGES = 1_000_000
+
 
 def transform_coordinates(
     points: DataFrame, x: str, y: str, source: Column, target: Column
@@ -81,25 +83,31 @@ class BasinIndex:
             "huc as basin",
             "edges",
         )
-        self._scales = bands.agg(F.collect_set("scale")).first()[0]
+        self._scales, n_edges = self._cells.agg(F.collect_set("scale"), F.sum(F.size("edges"))).first()
+        self._is_small = (n_edges or 0) <= BROADCAST_EDGES
 
-    def locate(self, points: DataFrame, key: str) -> DataFrame:
-        """``key`` and ``huc`` of each point (``lon``, ``lat``) that some basin contains.
+    def locate(self, points: DataFrame) -> DataFrame:
+        """Each distinct row of ``points`` with the ``huc`` that contains its ``lon`` and ``lat``.
 
-        Where basins overlap, the lowest code wins.
+        That is the lowest code where basins overlap, and null where there is none.
         """
+        columns, cell = points.columns, ["scale", "band", "grid_column"]
+        scales = F.when(F.expr(IS_POSSIBLE_POINT), F.lit(self._scales).cast("array<int>"))
         probes = (
-            points.where(IS_POSSIBLE_POINT)
-            .select(key, "lon", "lat")
-            .withColumn("scale", F.explode(F.lit(self._scales).cast("array<int>")))
+            (points if self._is_small else points.distinct())
+            .withColumn("scale", F.explode_outer(scales))
             .selectExpr("*", f"{_grid_line('lat')} as band", f"{_grid_line('lon')} as grid_column")
         )
-        cell = ["scale", "band", "grid_column"]
+        if self._is_small:
+            candidates = probes.join(F.broadcast(self._cells), cell, "left")
+        else:
+            cells = self._cells.hint("shuffle_hash")
+            candidates = salted_join(probes, cells, cell, "left", spread_by=columns)
+        inside = is_inside(crossings("edges", F.col("lat")), F.col("lon"))
         return (
-            salted_join(probes, self._cells.hint("shuffle_hash"), cell, "inner", spread_by=[key])
-            .where(is_inside(crossings("edges", F.col("lat")), F.col("lon")))
-            .groupBy(key)
-            .agg(F.min("basin").alias("huc"), F.min("lon").alias("lon"), F.min("lat").alias("lat"))
+            candidates.select(*columns, F.when(inside, F.col("basin")).alias("basin"))
+            .groupBy(*columns)
+            .agg(F.min("basin").alias("huc"))
         )
 
 
@@ -137,19 +145,22 @@ def sample_tiles(sites: DataFrame, tiles: DataFrame, layers: Sequence[str], key:
         .withColumn("idx_1", near("first_idx_1", "(x - west) / x_step"))
         .select(key, *TILE_KEY, "x", "y")
     )
-    wanted = lookup_tiles(tiles, guesses).select(*TILE_KEY, "dims", "lat", "lon", *layers)
+    if fits_broadcast(guesses):
+        pairs = tiles.join(F.broadcast(guesses), list(TILE_KEY))
+    else:
+        pairs = salted_join(guesses, tiles, TILE_KEY, "inner", spread_by=[key])
     row = "least(int((lat[1] - y) / (lat[1] - lat[0]) * dims[0]), dims[0] - 1)"
     column = "least(int((x - lon[0]) / (lon[1] - lon[0]) * dims[1]), dims[1] - 1)"
     holds_site = "lon[0] <= x and x < lon[1] and lat[0] < y and y <= lat[1]"
     values = ", ".join(f"get({name}, local_pos) as {name}" for name in map(quoted, layers))
     return (
-        salted_join(guesses, wanted, TILE_KEY, "left", spread_by=[key])
-        .withColumn("local_pos", F.expr(f"if({holds_site}, {row} * dims[1] + {column}, null)"))
+        pairs.withColumn("local_pos", F.expr(f"if({holds_site}, {row} * dims[1] + {column}, null)"))
         .selectExpr(
             key,
             "huc",
             f"if(local_pos is null, null, struct(idx_0, idx_1, local_pos, {values})) as cell",
         )
+        .unionByName(guesses.select(key, "huc"), allowMissingColumns=True)
         .groupBy(key, "huc")
         .agg(F.max("cell").alias("cell"))
         .select(key, "huc", "cell.*")

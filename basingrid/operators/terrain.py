@@ -15,19 +15,17 @@ from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basingrid.functions.coordinates import MERCATOR
-from basingrid.kernels.batches import split_layer
 from basingrid.kernels.patches import ROW_STRIDE, Patch
 from basingrid.layers import TILE_FRAME, TILE_KEY, TILE_SIDE
 from basingrid.operators.joins import join_facts
 from basingrid.operators.networks import NOWHERE, path_ends, spill_levels, upstream_totals
 from basingrid.operators.patches import Patches
-from basingrid.operators.reshape import tile_dims
-from basingrid.sources.tables import columns_of_type
+from basingrid.operators.reshape import lay_out_tiles, tile_dims
+from basingrid.schemas import columns_of_type
 
 # The accumulation, in cells, at which a stream of each network begins.
 STREAM_THRESHOLDS = {"local": 25, "nonlocal": 250}
@@ -38,7 +36,6 @@ STREAM_MEASURES = ("finalelevationstream", "distancestream", "finalcontribarea")
 
 _POSITION = "cell_row bigint, cell_col bigint"
 _LINK = "node bigint, next bigint, length double"
-_TILES_PER_BATCH = 32
 
 
 def stream_layer_names(networks: Mapping[str, int] = STREAM_THRESHOLDS) -> list[str]:
@@ -228,29 +225,18 @@ def terrain_tiles(
     columns that are equal in all blocks of a basin and pass on to its tiles.
     """
     layers = ["twi", *stream_layer_names(networks)]
-    frames = _tile_frames(blocks, side, keep)
-    described = [*TILE_KEY, *TILE_FRAME, *keep]
 
-    def lay_out(row: Mapping) -> np.ndarray:
+    def draw(row: Mapping) -> np.ndarray:
         tile = np.full((len(layers), *row["dims"]), np.nan, np.float32)
         if row["pieces"]:
             patch = Patch(row, side)
             values, (rows, cols) = _layers(patch, row, networks), patch.position(patch.own)
             tile[:, rows % side, cols % side] = [values[layer][patch.own] for layer in layers]
-        return tile.reshape(len(layers), -1)
-
-    def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _TILES_PER_BATCH):
-                part = batch.slice(start, _TILES_PER_BATCH)
-                laid_out = [lay_out(row) for row in part.to_pylist()]
-                sizes = np.array([tile.shape[1] for tile in laid_out])
-                arrays = [split_layer(v, sizes, np.isnan(v)) for v in np.hstack(laid_out)]
-                yield pa.record_batch(part.select(described).columns + arrays, described + layers)
-
-    schema = f"{frames.schema.toNullable().toDDL()}, {columns_of_type(layers, 'array<float>')}"
+        return tile
+
     patches = _with_streams(blocks, networks, side).rows
-    return frames.join(patches.hint("merge"), list(TILE_KEY), "left").mapInArrow(tiles, schema)
+    framed = _tile_frames(blocks, side, keep).join(patches.hint("merge"), list(TILE_KEY), "left")
+    return lay_out_tiles(framed, [*TILE_KEY, *TILE_FRAME, *keep], layers, draw)
 
 
 def catchments(blocks: DataFrame, side: int = TILE_SIDE) -> DataFrame:

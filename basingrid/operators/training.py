@@ -205,8 +205,9 @@ class TrainingSet:
             if not descent.done:
                 log.warning("Stopped at the iteration limit: %s", fit)
             intercept, *weights = descent.best.tolist()
-            terms = tuple(map(Term, self._layout.terms, *scales, weights))
-            models.append(FloodModel(intercept, terms, fit.settings.threshold))
+            terms = map(Term, self._layout.terms, *scales, weights)
+            in_degree = tuple(term for term in terms if len(term.factors) <= fit.settings.degree)
+            models.append(FloodModel(intercept, in_degree, fit.settings.threshold))
         return models
 
     def fit(self, settings: Settings) -> FloodModel:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basingrid.functions.extremes import CERTAINTY_GAP, GevCurve
@@ -105,11 +105,11 @@ def mosaic_flood_raster(
     tiles = read_table(spark, data_dir, "terrain_tiles")
     output = output_folder(spark, output, "mosaic_flood_raster")
     layout = VersionedTable(spark, f"{output}/rasters").write(
-        basin_layout(tiles).where("stride_rows is not null").drop("n_rows", "n_cols")
+        basin_layout(tiles, with_extent=True).where("stride_rows is not null").drop("n_rows", "n_cols")
     )
     scored = scoring.score_tiles(tiles, {level: model}, (*TILE_KEY, "dims"))
     flooded = F.size(F.filter("probability", lambda chance: chance > model.threshold))
-    rows = reshape.mosaic(scored, layout, ["probability"])
+    rows = reshape.mosaic(scored, layout, "probability")
     return VersionedTable(spark, f"{output}/raster_rows").write(
         rows.withColumn("n_flooded", flooded.cast("bigint")).sortWithinPartitions("huc", "cell_row")
     )
@@ -179,26 +179,25 @@ def design_flood_maps(
 ) -> DataFrame:
     """Each tile's flood at each return period, from its basin's curve and that depth's model."""
     models = load_level_models(read_table(spark, data_dir, "model_registry"))
-    designs = (
-        basin_curves(read_table(spark, data_dir, "basins"))
-        .withColumn("depth", F.transform(F.lit(list(periods)), GevCurve.of_basin().design_depth))
-        .select(
-            "huc",
-            F.lit(list(periods)).alias("return_period"),
-            "depth",
-            F.transform("depth", lambda depth: scoring.served_level(depth, models)).alias("levels"),
-        )
+
+    def design(years: Column) -> Column:
+        depth = GevCurve.of_basin().design_depth(years)
+        level = scoring.served_level(depth, models)
+        return F.struct(years.alias("return_period"), depth.alias("depth"), level.alias("level"))
+
+    designs = basin_curves(read_table(spark, data_dir, "basins")).select(
+        "huc", F.transform(F.lit(list(periods)), design).alias("designs")
     )
+    designs = designs.withColumn("levels", F.array_distinct(F.array_compact("designs.level")))
     tiles = read_table(spark, data_dir, "terrain_tiles")
-    wanted = (
-        join_facts(tiles, designs, ["huc"], "inner", spread_by=TILE_KEY)
-        .select(*TILE_KEY, "dims", *FLASH_LAYERS, F.inline(F.arrays_zip(*designs.columns[1:])))
-        .withColumn("levels", F.array_compact(F.array("levels")))
-    )
-    keys = (*TILE_KEY, "return_period", "depth")
-    scored = scoring.score_tiles(wanted.where("size(levels) > 0"), models, keys)
-    return scored.select(*keys, "level", "probability", "n_flooded").unionByName(
-        wanted.where("size(levels) = 0").select(*keys), allowMissingColumns=True
+    tiles = join_facts(tiles, designs, ["huc"], "inner", spread_by=TILE_KEY)
+    # Each tile is scored once per level it needs, and has one unscored row for the other periods.
+    return (
+        scoring.score_tiles(tiles.where("size(levels) > 0"), models, (*TILE_KEY, "designs"))
+        .unionByName(tiles.select(*TILE_KEY, "designs"), allowMissingColumns=True)
+        .selectExpr(
+            *TILE_KEY, "inline(filter(designs, d -> d.level <=> level))", "probability", "n_flooded"
+        )
     )
 
 

@@ -83,7 +83,7 @@ def answer_score_requests(
     output = output_folder(spark, output, "answer_score_requests")
     VersionedTable(spark, f"{output}/malformed_requests").write(requests.malformed_requests(parsed))
     basins = VersionedTable(spark, f"{output}/basin_list", "json").write(list_basins(tile_table))
-    answers = requests.answer_requests(parsed, tile_table, models, basins.count())
+    answers = materialize(requests.answer_requests(parsed, tile_table, models, basins.count()))
     VersionedTable(spark, f"{output}/responses", "json").write(answers)
     return answers
 

@@ -44,7 +44,8 @@ def site_flood_probability(
     """
     model = load_level_model(read_table(spark, data_dir, "model_registry"), level)
     index = BasinIndex(read_table(spark, data_dir, "basins"))
-    sites = index.locate(orders.point_orders(read_table(spark, data_dir, "build_orders")), "order_id")
+    points = orders.point_orders(read_table(spark, data_dir, "build_orders"))
+    sites = index.locate(points).where("huc is not null")
     tiles = read_table(spark, data_dir, "terrain_tiles")
     return apply_model(sample_tiles(sites, tiles, FLASH_LAYERS, "order_id"), model).selectExpr(
         "order_id",

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 class Folder:
     """A folder on the session's Hadoop file system. It offers no way to remove anything."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
-        self._root = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._root = _java(spark, "org.apache.hadoop.fs.Path")(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -49,10 +52,11 @@ class Folder:
 
 def count_row_groups(spark: SparkSession, path: str) -> tuple[int, int]:
     """A Parquet file's number of row groups, each of which only one task can read, and its bytes."""
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(path))
-    file = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
-    reader = parquet.ParquetFileReader.open(file)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(path))
+    file = _java(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(
+        location, spark._jsc.hadoopConfiguration()
+    )
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
     try:
         return reader.getRowGroups().size(), file.getLength()
     finally:

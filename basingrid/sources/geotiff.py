@@ -12,18 +12,17 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from basingrid.kernels.batches import ROWS_PER_BATCH, split_layer
+from basingrid.kernels.batches import ROWS_PER_BATCH, split_by_cells, split_layer
 from basingrid.kernels.tiff import decode_chunk, list_chunks
 from basingrid.operators.joins import join_facts
+from basingrid.schemas import as_arrow
 from basingrid.sources.files import list_files
 from basingrid.workspace import materialize
 
-# The cells that one task decodes, and that it holds in memory at a time.
+# The cells that one task decodes, and the stretch of a file that it reads in one go.
 CELLS_PER_TASK = 32_000_000
-CELLS_PER_BATCH = 2_000_000
+BYTES_PER_STRETCH = 4_000_000
 
 _CHUNKS = (
     "huc string, path string, offset bigint, size bigint, west double, north double, height int, "
@@ -50,7 +49,7 @@ def _open(path: str) -> pa.NativeFile:
 
 
 def _chunks(files: DataFrame) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(_CHUNKS))
+    schema = as_arrow(_CHUNKS)
 
     def of_file(huc: str, path: str) -> Iterator[dict]:
         try:
@@ -79,7 +78,7 @@ def read_rasters(
     corners = chunks.groupBy("huc").agg(F.min("west").alias("x0"), F.max("north").alias("y0"))
     n_cells = chunks.agg(F.expr("sum(bigint(height) * width)")).first()[0] or 0
     tasks = max(n_cells // CELLS_PER_TASK, spark.sparkContext.defaultParallelism)
-    described = StructType.fromDDL(_BLOCK).names
+    described = as_arrow(_BLOCK).names
 
     def decode(chunk_rows: pa.RecordBatch) -> pa.RecordBatch:
         blocks = []
@@ -93,8 +92,7 @@ def read_rasters(
     def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch["height"].to_numpy().astype(np.int64) * batch["width"].to_numpy()
-            parts = np.cumsum(sizes) // CELLS_PER_BATCH
-            yield from (decode(batch.filter(parts == part)) for part in np.unique(parts))
+            yield from map(decode, split_by_cells(batch, sizes))
 
     return (
         join_facts(chunks, corners, ["huc"], "inner", spread_by=["path", "offset"])
@@ -103,7 +101,7 @@ def read_rasters(
             "int(rint((y0 - north) / cell_height)) as row_off",
             "int(rint((west - x0) / cell_size)) as col_off",
         )
-        .repartition(tasks, "path", F.expr(f"offset div {CELLS_PER_BATCH}"))
+        .repartition(tasks, "path", F.expr(f"offset div {BYTES_PER_STRETCH}"))
         .sortWithinPartitions("path", "offset")
         .mapInArrow(read_blocks, f"{_BLOCK}, {layer} array<float>")
     )

@@ -6,18 +6,11 @@ basin codes text, with their leading zeros, and spare every read a look at the f
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from basingrid.layers import FLASH_LAYERS, RIVERINE_FEATURES, THRESHOLD_RUNOFF, TILE_LAYERS
-
-
-def columns_of_type(names: Sequence[str], data_type: str) -> str:
-    """Schema text for columns that share one type."""
-    return ", ".join(f"{name} {data_type}" for name in names)
-
+from basingrid.schemas import columns_of_type
 
 _TILE = (
     "huc string, idx_0 int, idx_1 int, dims array<int>, lat array<double>, lon array<double>, "

@@ -10,9 +10,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from basingrid.schemas import as_arrow
 from basingrid.sources.files import count_row_groups
 
 MIN_BYTES_PER_TASK = 2_000_000
@@ -73,9 +72,7 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
 
 def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few rows of metadata as one partition, which needs no Python worker to be read."""
-    struct = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist(list(rows), to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct).coalesce(1)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), as_arrow(schema))).coalesce(1)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

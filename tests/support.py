@@ -8,17 +8,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from basingrid.layers import TILE_LAYERS
+from basingrid.schemas import as_arrow
 from basingrid.sources.tables import SCHEMAS, table_path
 from basingrid.statements import statement
 
 
 def arrow_table(rows, schema):
     """Rows, as tuples or as dicts that may leave columns out, under a schema or a table's name."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    arrow_schema = as_arrow(SCHEMAS.get(schema, schema))
     dicts = [row if isinstance(row, dict) else dict(zip(arrow_schema.names, row)) for row in rows]
     return pa.Table.from_pylist(dicts, arrow_schema)
 
@@ -67,6 +66,39 @@ def tile(huc, idx_0=0, idx_1=0, dims=(2, 2), fill=1.0, stride=None, **columns):
     }
 
 
+def registered(name, version=1, **columns):
+    """A registry row for a model whose margin is the cell's twi."""
+    terms = [{"factors": ["twi"], "center": 0, "spread": 1, "weight": 1}]
+    return dict(name=name, version=version, intercept=0, threshold=0.5, terms=terms, **columns)
+
+
+def _standardized_terms(model, cells):
+    products = [cells[list(term.factors)].to_numpy(float).prod(axis=1) for term in model.terms]
+    return np.array([(p - term.center) / term.spread for p, term in zip(products, model.terms)])
+
+
+def chances(model, cells):
+    """A model's probabilities for a pandas frame, straight from the definition."""
+    margins = model.intercept + [term.weight for term in model.terms] @ _standardized_terms(model, cells)
+    return np.exp(-np.logaddexp(0, -margins))
+
+
+def assert_is_optimal(model, cells, reg_param, elastic_net=0.8):
+    """No coefficient can move in a direction that lowers the penalised log-loss."""
+    errors = chances(model, cells) - cells.label.to_numpy()
+    weights = np.array([term.weight for term in model.terms])
+    slopes = _standardized_terms(model, cells) @ errors / len(cells)
+    slopes += reg_param * ((1 - elastic_net) * weights + elastic_net * np.sign(weights))
+    assert abs(errors.mean()) < 1e-5
+    assert np.all(np.abs(slopes) < 1e-5 + reg_param * elastic_net * (weights == 0))
+
+
+def roc_area(scores, labels):
+    """The share of pairs of a flooded and a dry cell that are in order, ties counting half."""
+    scores, labels = np.asarray(scores), np.asarray(labels, bool)
+    return (np.sign(scores[labels, None] - scores[~labels]).mean() + 1) / 2
+
+
 def query_tables(sql, data_dir):
     """Run DuckDB SQL over a data folder's tables."""
     with duckdb.connect() as database:
