@@ -13,6 +13,9 @@ import numpy as np
 # Keeps the curvature invertible when terms are collinear; it does not move the optimum.
 _DAMPING = 1e-11
 
+# Objectives that differ by less than this share are taken as equal.
+_SUM_ERROR = 1e-9
+
 # A zero coefficient is watched, and may enter, once its gradient reaches this share of the penalty.
 _WATCH_SHARE = 0.8
 
@@ -65,25 +68,45 @@ class Descent:
     """One fit under way. It asks for the sums at ``coefficients`` until it is ``done``."""
 
     def __init__(
-        self, start: np.ndarray, l1: np.ndarray, l2: np.ndarray, allowed: np.ndarray, tolerance: float
+        self,
+        n_flooded: float,
+        n_dry: float,
+        l1: np.ndarray,
+        l2: np.ndarray,
+        allowed: np.ndarray,
+        tolerance: float,
     ) -> None:
-        self._l1, self._l2, self._allowed, self._tolerance = l1, l2, allowed, tolerance
-        self._objective = np.inf
-        self.coefficients = self.best = start
+        """Start from the best constant model, which is final unless both classes occur."""
+        self._n_rows, self._tolerance = n_flooded + n_dry, tolerance
+        self._l1, self._l2, self._allowed = l1, l2, allowed
+        self.coefficients = self.best = np.zeros(allowed.size)
         self.watched = np.flatnonzero(allowed)
-        self.done = not np.isfinite(start[0])
+        self.n_steps = 0
+        self.done = not (n_flooded and n_dry)
+        if self.done:
+            self.best[0] = np.inf if n_flooded else -np.inf
+        else:
+            self.best[0] = np.log(n_flooded / n_dry)
+            shares = np.array([n_flooded, n_dry]) / self._n_rows
+            self._objective = -shares @ np.log(shares)
+
+    def try_first(self, guess: np.ndarray) -> None:
+        """Make a guess the first step. If it is worse than no model, it is halved like any other."""
+        if np.isfinite(guess).all():
+            self.coefficients = guess * self._allowed
 
     @property
     def n_sums(self) -> int:
         """How many of the ``log_loss_sums`` belong to this fit."""
         return 1 + self.coefficients.size + self.watched.size**2
 
-    def advance(self, means: np.ndarray) -> None:
-        """Take a Newton step from the mean sums, or halve the last step if it overshot."""
+    def advance(self, sums: np.ndarray) -> None:
+        """Take a Newton step from the sums, or halve the last step if it overshot."""
+        self.n_steps += 1
         point, l1, l2, watched = self.coefficients, self._l1, self._l2, self.watched
-        loss, gradient, curvature = np.split(means, [1, 1 + point.size])
+        loss, gradient, curvature = np.split(sums / self._n_rows, [1, 1 + point.size])
         objective = loss[0] + l1 @ np.abs(point) + l2 @ point**2 / 2
-        if not objective <= self._objective:
+        if not objective <= self._objective * (1 + _SUM_ERROR):
             self.coefficients = (point + self.best) / 2
             return
 

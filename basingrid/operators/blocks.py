@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basingrid.functions.arrays import mask_layer
@@ -107,16 +107,26 @@ def clip_to_boundary(blocks: DataFrame, basins: DataFrame) -> DataFrame:
 
 def land_cover_shares(blocks: DataFrame) -> DataFrame:
     """Per basin and land cover class, the count, area, share and mean elevation of its ground."""
+    # Copies of a block are counted along and divided out, so that no array has to be shuffled.
+    cover_class = f"if({_sql_is_ground('elevation', 'quality')}, coalesce(land_cover, 0), null)"
+    counted = F.sum("n_cells").over(Window.partitionBy(*BLOCK_KEY))
     classes = (
-        distinct_blocks(blocks, "cell_size", "elevation", "quality", "land_cover")
-        .withColumn("land_cover", F.coalesce("land_cover", F.array()))
-        .selectExpr("huc", "cell_size", "inline(arrays_zip(elevation, quality, land_cover))")
-        .where(_sql_is_ground("elevation", "quality"))
-        .groupBy("huc", F.expr("coalesce(land_cover, 0) as cover_class"))
+        blocks.withColumn("land_cover", F.coalesce("land_cover", F.array()))
+        .selectExpr(
+            *BLOCK_KEY,
+            "cell_size",
+            "height * width as block_cells",
+            "inline(arrays_zip(elevation, quality, land_cover))",
+        )
+        .groupBy(*BLOCK_KEY, "cell_size", "block_cells", F.expr(cover_class).alias("cover_class"))
+        .agg(F.count("*").alias("n_cells"), F.sum("elevation").alias("total"))
+        .withColumn("copies", counted / F.col("block_cells"))
+        .where("cover_class is not null")
+        .groupBy("huc", "cover_class")
         .agg(
-            F.expr("count(1) as n_cells"),
-            F.expr("count(1) * pow(min(cell_size), 2) as map_area"),
-            F.expr("avg(elevation) as mean_elevation"),
+            F.expr("bigint(sum(n_cells / copies)) as n_cells"),
+            F.expr("sum(n_cells / copies) * pow(min(cell_size), 2) as map_area"),
+            F.expr("sum(total / copies) / sum(n_cells / copies) as mean_elevation"),
         )
     )
     # The window sees one row per class, however large the basin is.

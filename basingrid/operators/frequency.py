@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from basingrid.functions.extremes import GevCurve
 from basingrid.functions.values import all_present
 from basingrid.kernels.curves import HIGH, LOW, START, Points, fit_curves
 from basingrid.operators.joins import join_facts
-from basingrid.workspace import collect_bounded, materialize, small_frame
+from basingrid.operators.sums import sum_vectors
+from basingrid.workspace import collect_bounded, materialize, parallelism, small_frame
 
 # A basin with up to this many points is fitted within one task.
 TASK_POINTS = 1_000
@@ -45,6 +48,12 @@ def is_measured() -> Column:
     return all_present(["runoff"]) & (F.col("runoff") >= 0)
 
 
+def from_wide_table(depths: DataFrame) -> DataFrame:
+    """Frequencies from a table with ``return_period`` and one column of depths per basin code."""
+    numbers = depths.select(*(F.col(name).cast("double") for name in depths.columns))
+    return numbers.unpivot("return_period", None, "huc", "depth")
+
+
 def frequency_points(frequencies: DataFrame) -> DataFrame:
     """The distinct rows whose return period and depth are both present and above 0."""
     usable = all_present(["return_period", "depth"]) & F.expr("return_period > 0 and depth > 0")
@@ -124,24 +133,21 @@ def _fit_in_tasks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _fit_across_tasks(points: DataFrame, basins: Sequence) -> DataFrame:
     """The same search for basins too large for a task; each step is a sum over their points."""
-    chunk = F.expr(f"pmod(xxhash64(return_period), ceil(n_points / {TASK_POINTS})) as chunk")
-    chunks = materialize(_as_lists(points, chunk))
+    salt = F.expr(f"pmod(xxhash64(return_period), ceil(n_points / {TASK_POINTS})) as salt")
+    chunks = materialize(_as_lists(points, salt))
+    n_partitions = chunks.rdd.getNumPartitions()
     numbers = {basin.huc: number for number, basin in enumerate(basins)}
 
     def moments(basin: np.ndarray, curves: np.ndarray, with_slopes: bool) -> np.ndarray:
-        def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for place, huc in enumerate(batch["huc"]):
-                    own = np.flatnonzero(basin == numbers[huc])
-                    chunk_points = _points_of(batch.iloc[[place]])
-                    sums = chunk_points.moments(np.zeros_like(own), curves[own], with_slopes)
-                    slots = own[:, None] * side * side + np.arange(side * side)
-                    yield pd.DataFrame({"slot": slots.ravel(), "value": sums.ravel()})
-
-        side = 4 if with_slopes else 1
-        parts = chunks.mapInPandas(partial_sums, "slot bigint, value double")
-        totals = parts.groupBy("slot").agg(F.expr("sum(coalesce(value, double('nan')))")).collect()
-        return np.array([total for _, total in sorted(totals)]).reshape(-1, side, side)
+        shape = (len(curves), 4, 4) if with_slopes else (len(curves), 1, 1)
+
+        def of_chunks(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+            for _, chunk in batch.to_pandas().groupby(level=0):
+                own, sums = basin == numbers[chunk["huc"].item()], np.zeros(shape)
+                sums[own] = _points_of(chunk).moments(basin[own] * 0, curves[own], with_slopes)
+                yield sums.ravel()
+
+        return sum_vectors(chunks, n_partitions, of_chunks, math.prod(shape)).reshape(shape)
 
     fitted = pd.DataFrame(fit_curves(moments, np.array([basin.weighted_depth for basin in basins])))
     results = fitted.replace({np.nan: None}).to_dict("records")
@@ -164,10 +170,8 @@ def fit_frequency_curves(points: DataFrame, basins: DataFrame, min_points: int =
     points = join_facts(points, facts, ["huc"], "inner", spread_by=["return_period"])
     is_large = F.col("n_points") > TASK_POINTS
     # The fit costs far more than its few bytes suggest, so it gets every core.
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    fitted = _as_lists(points.where(~is_large).repartition(cores, "huc")).mapInPandas(
-        _fit_in_tasks, _FIT
-    )
+    small = points.where(~is_large).repartition(parallelism(points.sparkSession), "huc")
+    fitted = _as_lists(small).mapInPandas(_fit_in_tasks, _FIT)
     large = collect_bounded(facts.where(is_large), MAX_LARGE_BASINS, "basins with so many points")
     return fitted.unionByName(_fit_across_tasks(points.where(is_large), large)) if large else fitted
 

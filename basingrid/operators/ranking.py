@@ -20,8 +20,11 @@ from basingrid.operators.joins import salted_join
 from basingrid.schemas import schema_of
 from basingrid.workspace import materialize
 
-# The mean number of tallied scores in a range, which one task sorts.
+# The mean number of tallied scores in a range, which one task sorts. Rather than have more than
+# PREFERRED_RANGES, ranges grow, up to MAX_GROWTH times or a quarter of a gigabyte.
 SCORES_PER_RANGE = 250_000
+PREFERRED_RANGES = 50_000
+MAX_GROWTH = 64
 
 _BATCHES_PER_TALLY = 100
 _TALLY = np.dtype([("score", "f8"), ("wet", "i4"), ("dry", "i4")])
@@ -89,8 +92,11 @@ def rank_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
             _tally, f"{keys}, tally binary, cuts array<double>, tp bigint, fp bigint"
         )
     )
+    n_cuts = tallies.agg(F.sum(F.size("cuts"))).first()[0] or 0
+    growth = min(n_cuts // PREFERRED_RANGES + 1, MAX_GROWTH)
+    kept_cuts = f"filter(cuts, cut -> pmod(xxhash64(cut), {growth}) = 0)"
     groups = tallies.groupBy(*by).agg(
-        F.expr("sort_array(flatten(collect_list(cuts))) as cuts"),
+        F.expr(f"sort_array(flatten(collect_list({kept_cuts}))) as cuts"),
         F.expr("sum(tp) as tp"),
         F.expr("sum(fp) as fp"),
     )

@@ -37,7 +37,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     """Add the request's ``kind`` and its typed ``runoff``, ``huc``, ``idx_0`` and ``idx_1``.
 
     The kind is the first that applies of malformed, basins, rows, columns and score. The four
-    fields are null for a malformed body, and no body can fail the job.
+    fields are null for a malformed request, which alone keeps its body. No body can fail the job.
     """
     # The parser would ignore text after the body's value; inside a list it has to read on.
     listed = F.concat(F.lit("["), "body", F.lit(", null]"))
@@ -60,18 +60,16 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         " else 'score' end"
     )
     return typed.select(
-        *requests.columns,
+        *requests.drop("body").columns,
+        F.when(~well_formed, F.col("body")).alias("body"),
         F.when(well_formed, kind).otherwise("malformed").alias("kind"),
         *(F.when(well_formed, F.col(field)).alias(field) for field in _FIELDS),
     )
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Parsed requests, each once however often it was sent. Only malformed ones keep their body."""
-    parsed = parse_requests(requests)
-    return parsed.withColumn("body", F.expr("if(kind = 'malformed', body, null)")).dropDuplicates(
-        ["request_id"] if requests.isStreaming else None
-    )
+    """Parsed requests, each once however often it was sent."""
+    return parse_requests(requests).distinct()
 
 
 def malformed_requests(parsed: DataFrame) -> DataFrame:

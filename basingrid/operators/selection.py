@@ -5,6 +5,7 @@ from __future__ import annotations
 import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -38,9 +39,11 @@ class Selection:
     passes: tuple[list[Step], ...]
 
 
-def fit_path(rows: TrainingSet, penalties: Sequence[float] = PENALTIES) -> list[Step]:
+def fit_path(
+    rows: TrainingSet, penalties: Sequence[float] = PENALTIES, guess: FloodModel | None = None
+) -> list[Step]:
     """One model for each penalty."""
-    models = rows.fit_all([Fit(Settings(rows.degree, penalty)) for penalty in penalties])
+    models = rows.fit_all([Fit(Settings(rows.degree, value), guess=guess) for value in penalties])
     return [Step(penalty, model) for penalty, model in zip(penalties, models)]
 
 
@@ -62,7 +65,7 @@ def path_table(spark: SparkSession, path: Sequence[Step]) -> DataFrame:
     return small_frame(spark, rows, f"{schema}, n_nonzero int")
 
 
-def search_penalty(fit: Callable[[Sequence[float]], list[Step]], wanted: int) -> Selection:
+def search_penalty(fit: Callable[..., list[Step]], wanted: int) -> Selection:
     """Find the strongest penalty that leaves exactly ``wanted`` terms, or else the nearest count.
 
     If no coarse penalty hits the number, the gap after the last one that leaves more is searched
@@ -77,7 +80,7 @@ def search_penalty(fit: Callable[[Sequence[float]], list[Step]], wanted: int) ->
             return Selection(coarse[-1 if leaving_more else 0], (coarse,))
         weak, strong = coarse[leaving_more[-1] : leaving_more[-1] + 2]
         between = np.linspace(weak.penalty, strong.penalty, len(coarse))[1:-1].tolist()
-        passes.append([weak, *fit(between), strong])
+        passes.append([weak, *fit(between, guess=strong.model), strong])
 
     exact = [step for step in passes[-1] if step.n_nonzero == wanted]
     nearest = min(passes[-1], key=lambda step: abs(step.n_nonzero - wanted))
@@ -87,7 +90,7 @@ def search_penalty(fit: Callable[[Sequence[float]], list[Step]], wanted: int) ->
 def select_terms(train: DataFrame, terms: Sequence[Factors], wanted: int) -> Selection:
     """Select about ``wanted`` of the terms on labelled rows, warning if the number is missed."""
     with TrainingSet(train, terms) as rows:
-        selection = search_penalty(lambda penalties: fit_path(rows, penalties), wanted)
+        selection = search_penalty(partial(fit_path, rows), wanted)
     if selection.chosen.n_nonzero != wanted:
         warnings.warn(
             f"No penalty leaves exactly {wanted} terms; selected {selection.chosen.n_nonzero}",

@@ -24,8 +24,8 @@ def _sum_per_partition(rows: DataFrame, summands: Summands) -> DataFrame:
     return rows.mapInArrow(add_up, "total binary")
 
 
-def sum_vectors(rows: DataFrame, n_partitions: int, summands: Summands) -> np.ndarray | None:
-    """The sum of the equally long vectors that ``summands`` gives for each batch; None if none.
+def sum_vectors(rows: DataFrame, n_partitions: int, summands: Summands, size: int) -> np.ndarray:
+    """The sum of all vectors, each of this size, that ``summands`` gives for the table's batches.
 
     Partial sums are combined in a tree whose depth suits the table's ``n_partitions``.
     """
@@ -35,5 +35,4 @@ def sum_vectors(rows: DataFrame, n_partitions: int, summands: Summands) -> np.nd
         partial = _sum_per_partition(
             partial.repartition(n_partitions), lambda sums: map(np.frombuffer, sums[0].to_pylist())
         )
-    totals = [np.frombuffer(row.total) for row in partial.collect()]
-    return sum(totals) if totals else None
+    return sum((np.frombuffer(row.total) for row in partial.collect()), np.zeros(size))

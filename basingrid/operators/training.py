@@ -9,8 +9,7 @@ those sums leave the tasks, and their size depends on the number of terms, not o
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple, Self
@@ -25,7 +24,7 @@ from basingrid.kernels.newton import Descent, log_loss_sums
 from basingrid.models import Factors, FloodModel, Term, monomials
 from basingrid.operators.evaluation import RATES, confusion
 from basingrid.operators.scoring import score_cells
-from basingrid.operators.sums import sum_vectors
+from basingrid.operators.sums import Summands, sum_vectors
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +34,10 @@ MAX_TERMS = 1_000
 # Every step of a fit is a job, so a small table is better served by few, fuller tasks.
 MIN_VALUES_PER_TASK = 500_000
 
+# Fits on ten times this many rows or more take their first guess from a draw of this size. They
+# still run to the optimum of all rows, but need only three or four scans of them.
+PILOT_ROWS = 200_000
+
 _ROWS_PER_BLOCK = 2_500
 
 
@@ -61,15 +64,16 @@ class Settings:
 
 
 class Fit(NamedTuple):
-    """One model to fit: its settings, its label column, and the value of ``fold`` to leave out."""
+    """One model to fit: its settings, label column, ``fold`` to leave out, and a first guess."""
 
     settings: Settings
     label: str = "label"
-    held_out_fold: int = -1
+    held_out_fold: int | None = None
+    guess: FloodModel | None = None
 
 
-class _Layout(NamedTuple):
-    """How a block of cached rows is laid out: one stretch of values per column."""
+class _Blocks(NamedTuple):
+    """The layout of the cached rows: blocks with one stretch of values per column."""
 
     columns: list[str]
     dtype: str
@@ -82,7 +86,7 @@ class _Layout(NamedTuple):
             blocks = [values[:, start : start + _ROWS_PER_BLOCK].tobytes() for start in starts]
             yield pa.record_batch({"block": pa.array(blocks, pa.binary())})
 
-    def unpack(self, batch: pa.RecordBatch) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray]]:
+    def unpack(self, batch: pa.RecordBatch) -> Iterator[tuple[Mapping, np.ndarray]]:
         """Each block's columns, and its terms with a row of ones before them."""
         for block in batch["block"].to_pylist():
             values = np.frombuffer(block, self.dtype).reshape(len(self.columns), -1)
@@ -92,39 +96,38 @@ class _Layout(NamedTuple):
 
 
 class TrainingSet:
-    """Complete, labelled rows, cached for as many fits as need them.
+    """Complete rows with ``labels`` of 0 and 1, cached for as many fits as need them.
 
-    Only the raw features are cached; the terms are multiplied out on each scan. Use it as a context
-    manager, which releases the cache. ``keep`` names the label columns, and ``fold`` if fits use it.
+    Only the raw features are cached; the terms are multiplied out on each scan. With several
+    ``folds``, the column ``fold`` numbers them from 0. Leaving the context releases the cache.
     """
 
     def __init__(
-        self, cells: DataFrame, terms: Sequence[Factors], keep: Sequence[str] = ("label",)
+        self,
+        cells: DataFrame,
+        terms: Sequence[Factors],
+        labels: Sequence[str] = ("label",),
+        folds: int = 1,
     ) -> None:
         if len(terms) > MAX_TERMS:
             raise ValueError(f"Cannot fit {len(terms)} terms; select at most {MAX_TERMS} first")
         features = list(dict.fromkeys(feature for factors in terms for feature in factors))
-        is_single = all(dict(cells.dtypes)[feature] == "float" for feature in features)
-        self._layout = layout = _Layout([*keep, *features], "f4" if is_single else "f8", list(terms))
+        dtype = "f4" if all(dict(cells.dtypes)[name] == "float" for name in features) else "f8"
+        self.degree = max(map(len, terms), default=1)
+        self._blocks = _Blocks(["fold", *labels, *features], dtype, list(terms))
         self._cached: list[DataFrame] = []
-        self._cache(cells.select(*layout.columns).mapInArrow(layout.pack, "block binary"))
-
-        def moments(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-            for _, products in layout.unpack(batch):
-                yield np.concatenate([products.sum(axis=1), np.square(products).sum(axis=1)])
-
-        totals = self._sum(moments)
-        totals = np.zeros((2, len(terms) + 1)) if totals is None else totals.reshape(2, -1)
-        self._n_rows = int(totals[0, 0])
-        mean, mean_square = totals[:, 1:] / max(self._n_rows, 1)
-        self._varies = mean_square - mean**2 > 1e-12 * mean_square
-        self._center = np.append(0, mean)
-        self._spread = np.append(1, np.sqrt(np.where(self._varies, mean_square - mean**2, 1)))
+        if folds == 1:
+            cells = cells.withColumn("fold", F.lit(0))
+        self._cache(cells.select(self._blocks.columns).mapInArrow(self._blocks.pack, "block binary"))
+        n_rows = self._measure(labels, folds)
 
         cores = cells.sparkSession.sparkContext.defaultParallelism
-        tasks = min(self._n_rows * len(terms) // MIN_VALUES_PER_TASK, cores)
+        tasks = min(n_rows * len(terms) // MIN_VALUES_PER_TASK, cores)
         if tasks > 1 and self._n_partitions <= cores:
             self._cache(self._cached[-1].repartition(tasks))
+        self._pilot = None
+        if n_rows >= 10 * PILOT_ROWS:
+            self._pilot = TrainingSet(cells.sample(PILOT_ROWS / n_rows, 0), terms, labels, folds)
 
     def __enter__(self) -> Self:
         return self
@@ -132,96 +135,99 @@ class TrainingSet:
     def __exit__(self, *_: object) -> None:
         for blocks in reversed(self._cached):
             blocks.unpersist()
-
-    @property
-    def degree(self) -> int:
-        """The highest degree among the terms."""
-        return max(map(len, self._layout.terms), default=1)
+        if self._pilot:
+            self._pilot.__exit__()
 
     def _cache(self, blocks: DataFrame) -> None:
         self._cached.append(blocks.persist())
         self._n_partitions = blocks.rdd.getNumPartitions()
 
-    def _sum(self, summands) -> np.ndarray | None:
-        return sum_vectors(self._cached[-1], self._n_partitions, summands)
-
-    def _class_sizes(self, fits: Sequence[Fit]) -> np.ndarray:
-        """The numbers of flooded and of dry rows that each fit sees."""
-        layout = self._layout
+    def _sum(self, summands: Summands, size: int) -> np.ndarray:
+        return sum_vectors(self._cached[-1], self._n_partitions, summands, size)
 
-        def sizes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-            for columns, _ in layout._replace(terms=[]).unpack(batch):
-                labels, used = _targets(columns, fits)
-                yield np.concatenate([(labels * used).sum(axis=1), ((1 - labels) * used).sum(axis=1)])
+    def _measure(self, labels: Sequence[str], folds: int) -> int:
+        """Find each term's mean and deviation and each fold's class sizes, and count the rows."""
+        blocks, width = self._blocks, len(self._blocks.terms) + 1
 
-        return self._sum(sizes).reshape(2, -1).T if self._n_rows else np.zeros((len(fits), 2))
-
-    def _start(self, settings: Settings, n_flooded: float, n_dry: float) -> Descent:
-        start = np.zeros_like(self._center)
-        start[0] = -math.inf if not n_flooded else math.log(n_flooded / n_dry) if n_dry else math.inf
-        unit = np.ones_like(start) if settings.standardize else 1 / self._spread
-        unit[0] = 0
+        def moments(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+            for columns, terms in blocks.unpack(batch):
+                classes = ((columns["fold"] * 2 + columns[label]).astype(int) for label in labels)
+                sizes = (np.bincount(numbers, minlength=2 * folds) for numbers in classes)
+                yield np.concatenate([terms.sum(axis=1), np.square(terms).sum(axis=1), *sizes])
+
+        totals = self._sum(moments, 2 * width + 2 * folds * len(labels))
+        mean, mean_square = totals[: 2 * width].reshape(2, -1) / max(totals[0], 1)
+        variance = mean_square - mean**2
+        self._varies = variance > 1e-12 * mean_square
+        self._center = np.append(0, mean[1:])
+        self._spread = np.sqrt(np.where(self._varies, variance * totals[0] / max(totals[0] - 1, 1), 1))
+        self._class_sizes = dict(zip(labels, totals[2 * width :].reshape(-1, folds, 2)))
+        return int(totals[0])
+
+    def _descent(self, fit: Fit) -> Descent:
+        settings, sizes = fit.settings, self._class_sizes[fit.label]
+        n_dry, n_flooded = sizes[np.arange(len(sizes)) != fit.held_out_fold].sum(axis=0)
+        unit = np.append(0, self._spread[1:] ** (0 if settings.standardize else -1))
         l1 = settings.reg_param * settings.elastic_net * unit
         l2 = settings.reg_param * (1 - settings.elastic_net) * unit**2
-        in_degree = np.array([len(factors) for factors in self._layout.terms]) <= settings.degree
-        return Descent(start, l1, l2, np.append(True, self._varies & in_degree), settings.tolerance)
-
-    def _scan(self, fits: Sequence[Fit], descents: Sequence[Descent]) -> list[np.ndarray]:
-        """The sums that each descent asks for, from one pass over the rows."""
-        layout, center, scale = self._layout, self._center[:, None], 1 / self._spread[:, None]
-        coefficients = np.array([descent.coefficients for descent in descents])
-        watched = [descent.watched for descent in descents]
+        in_degree = np.array([len(factors) for factors in self._blocks.terms]) <= settings.degree
+        allowed = np.append(True, self._varies[1:] & in_degree)
+        descent = Descent(n_flooded, n_dry, l1, l2, allowed, settings.tolerance)
+        if fit.guess:
+            known = {term.factors: term.slope for term in fit.guess.terms}
+            slopes = np.array([0, *(known.get(factors, 0) for factors in self._blocks.terms)])
+            intercept = fit.guess.offset + slopes @ self._center
+            descent.try_first(np.append(intercept, (slopes * self._spread)[1:]))
+        return descent
+
+    def _advance(self, going: Sequence[tuple[Fit, Descent]]) -> None:
+        """Move each descent one step on, from one pass over the rows."""
+        blocks, center, scale = self._blocks, self._center[:, None], 1 / self._spread[:, None]
+        targets = [(fit.label, fit.held_out_fold) for fit, _ in going]
+        coefficients = np.array([descent.coefficients for _, descent in going])
+        watched = [descent.watched for _, descent in going]
 
         def sums(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-            for columns, terms in layout.unpack(batch):
+            for columns, terms in blocks.unpack(batch):
                 terms -= center
                 terms *= scale
-                yield log_loss_sums(terms, *_targets(columns, fits), coefficients, watched)
-
-        return np.split(self._sum(sums), np.cumsum([descent.n_sums for descent in descents[:-1]]))
+                labels = np.array([columns[label] for label, _ in targets])
+                used = columns["fold"] != np.array([[fold] for _, fold in targets], float)
+                yield log_loss_sums(terms, labels, used, coefficients, watched)
+
+        ends = np.cumsum([descent.n_sums for _, descent in going])
+        for (_, descent), totals in zip(going, np.split(self._sum(sums, ends[-1]), ends)):
+            descent.advance(totals)
+
+    def _model(self, settings: Settings, descent: Descent) -> FloodModel:
+        if not descent.done:
+            log.warning("A fit stopped at its iteration limit: %s", settings)
+        numbers = (values[1:].tolist() for values in (self._center, self._spread, descent.best))
+        terms = map(Term, self._blocks.terms, *numbers)
+        in_degree = tuple(term for term in terms if len(term.factors) <= settings.degree)
+        return FloodModel(float(descent.best[0]), in_degree, settings.threshold)
 
     def fit_all(self, fits: Sequence[Fit]) -> list[FloodModel]:
         """One model per fit, each scoring raw layers.
 
         If a fit's rows have one class only it predicts that class, and without rows it is dry.
         """
-        sizes = self._class_sizes(fits)
-        descents = [self._start(fit.settings, *size) for fit, size in zip(fits, sizes)]
-        for iteration in range(max(fit.settings.max_iterations for fit in fits)):
-            going = [
-                place
-                for place, fit in enumerate(fits)
-                if not descents[place].done and iteration < fit.settings.max_iterations
-            ]
-            if not going:
-                break
-            scanned = self._scan([fits[i] for i in going], [descents[i] for i in going])
-            for place, sums in zip(going, scanned):
-                descents[place].advance(sums / sizes[place].sum())
-
-        models = []
-        scales = (self._center[1:].tolist(), self._spread[1:].tolist())
-        for fit, descent in zip(fits, descents):
-            if not descent.done:
-                log.warning("Stopped at the iteration limit: %s", fit)
-            intercept, *weights = descent.best.tolist()
-            terms = map(Term, self._layout.terms, *scales, weights)
-            in_degree = tuple(term for term in terms if len(term.factors) <= fit.settings.degree)
-            models.append(FloodModel(intercept, in_degree, fit.settings.threshold))
-        return models
+        if self._pilot and not any(fit.guess for fit in fits):
+            fits = [fit._replace(guess=guess) for fit, guess in zip(fits, self._pilot.fit_all(fits))]
+        pairs = [(fit, self._descent(fit)) for fit in fits]
+        while going := [
+            (fit, descent)
+            for fit, descent in pairs
+            if not descent.done and descent.n_steps < fit.settings.max_iterations
+        ]:
+            self._advance(going)
+        return [self._model(fit.settings, descent) for fit, descent in pairs]
 
     def fit(self, settings: Settings) -> FloodModel:
         """One model of ``label`` on all rows."""
         return self.fit_all([Fit(settings)])[0]
 
 
-def _targets(columns: dict[str, np.ndarray], fits: Sequence[Fit]) -> tuple[np.ndarray, np.ndarray]:
-    """For each fit, the labels of a block's rows and whether the fit uses them."""
-    labels = np.array([columns[fit.label] for fit in fits])
-    folds = columns.get("fold", np.zeros(labels.shape[1]))
-    return labels, np.array([folds != fit.held_out_fold for fit in fits])
-
-
 def train_classifier(
     cells: DataFrame, features: Sequence[str], settings: Settings = Settings()
 ) -> FloodModel:
@@ -237,14 +243,15 @@ def cross_validate(
 
     All fits share their scans, and one more judges them. An undefined F1 counts as 0.
     """
-    fits = [Fit(settings, "label", fold) for settings in grid for fold in range(-1, folds)]
-    with TrainingSet(cells, terms, ["label", "fold"]) as rows:
+    fits = [Fit(settings, "label", fold) for settings in grid for fold in (None, *range(folds))]
+    with TrainingSet(cells, terms, folds=folds) as rows:
         fitted = dict(zip(fits, rows.fit_all(fits)))
 
     models, held_out = {}, []
     for number, settings in enumerate(grid):
         own = {f"model_{number}_{k}": fitted[Fit(settings, "label", k)] for k in range(folds)}
-        held_out.append(F.array(*(prediction(settings.threshold, name) for name in own))[F.col("fold")])
+        by_fold = F.array(*(prediction(settings.threshold, name) for name in own))
+        held_out.append(F.get(by_fold, "fold"))
         models |= own
     predictions = score_cells(cells, models, keep=["label", "fold"]).select(
         "label", "fold", F.posexplode(F.array(*held_out)).alias("setting", "prediction")

@@ -57,7 +57,7 @@ def _chosen_orders(
 
 def _not_yet_stored(wanted: DataFrame, store: TileStore) -> DataFrame:
     """The wanted basins that the store lacks, or built before their last order to overwrite."""
-    if not store.versions():
+    if not store.exists():
         return wanted
     built = store.read().groupBy("huc").agg(F.expr("struct(max(overwrite_ordered_at)) as served"))
     return (
@@ -108,7 +108,7 @@ def make_basin_dataset(
     wanted = plan.where(is_wanted).select("huc", "overwrite_ordered_at")
     unbuilt = wanted if overwrite else _not_yet_stored(wanted, store)
     for basins in in_instalments(unbuilt, instalments):
-        if not (store.versions() and basins.isEmpty()):
+        if not (store.exists() and basins.isEmpty()):
             elevation = join_facts(blocks, basins, ["huc"], "inner", spread_by=BLOCK_KEY)
             store.upsert(terrain_tiles(elevation, keep=["overwrite_ordered_at"]))
 

@@ -79,7 +79,7 @@ def score_all_basins(
     output = output_folder(spark, output, "score_all_basins")
     store = TileStore(spark, f"{output}/flood_maps", variants=["level"])
     tiles = read_table(spark, data_dir, "terrain_tiles")
-    resuming = bool(store.versions()) and not overwrite
+    resuming = store.exists() and not overwrite
     if resuming:
         tiles = _still_to_score(tiles, store.read(), versions)
 

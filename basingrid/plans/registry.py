@@ -66,7 +66,7 @@ def register_best_runs(
     """
     output = output_folder(spark, output, "register_best_runs")
     stored = VersionedTable(spark, f"{output}/registry")
-    is_new = not stored.versions()
+    is_new = not stored.exists()
     registry = read_table(spark, data_dir, "model_registry") if is_new else stored.read()
     runs = read_table(spark, data_dir, "training_runs")
     best = registries.best_runs(runs.where(F.col("experiment").contains(name_contains)), metric)
@@ -80,7 +80,7 @@ def register_best_runs(
 def _training_cells(spark: SparkSession, data_dir: str, output: str, seed: int) -> Snapshot:
     """The usable cells of the latest tiles, stored under the number of the tile version read."""
     table = VersionedTable(spark, f"{output}/training_cells")
-    if not table.versions():
+    if not table.exists():
         layers = (*FLASH_LAYERS, THRESHOLD_RUNOFF)
         tiles = read_table(spark, data_dir, "terrain_tiles").select(*TILE_KEY, "dims", *layers)
         changes = read_table(spark, data_dir, "tile_changes")
@@ -123,7 +123,7 @@ def retrain_and_register(
     names = {level: model_name(level) for level in levels}
 
     cells, tile_version = _training_cells(spark, data_dir, output, seed)
-    if not store.models.versions():
+    if not store.models.exists():
         fitted = fit_levels(cells, levels, settings)
         store.save_models({names[level]: model for level, model in fitted.items()})
 

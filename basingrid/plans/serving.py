@@ -31,7 +31,7 @@ def read_tiles(spark: SparkSession, data_dir: str, location: str | None) -> Data
     if location is None:
         return read_table(spark, data_dir, "terrain_tiles")
     store = TileStore(spark, location)
-    if store.versions():
+    if store.exists():
         return store.read()
     return spark.read.schema(SCHEMAS["terrain_tiles"]).parquet(location)
 

@@ -49,7 +49,7 @@ class DatasetCatalog:
 
     def entries(self) -> list[Row]:
         """The catalog's rows, by name and version."""
-        if not self._catalog.versions():
+        if not self._catalog.exists():
             return []
         rows = collect_bounded(self._catalog.read(), MAX_VERSIONS, "dataset versions")
         return sorted(rows, key=lambda row: (row.name, row.version))

@@ -109,7 +109,7 @@ class ExperimentStore:
 
     def has_selection(self, name: str) -> bool:
         """Whether a selection of this name has been stored."""
-        return bool(self._selection(name, "choice").versions())
+        return self._selection(name, "choice").exists()
 
     def load_selection(self, name: str) -> StoredSelection:
         """The latest stored selection of this name."""
@@ -128,6 +128,6 @@ class ExperimentStore:
 
     def log_runs(self, runs: Sequence[Run]) -> DataFrame:
         """Append runs to the log, numbered after all that it holds, and return their rows."""
-        last_id = self.runs.read().agg(F.max("run_id")).first()[0] if self.runs.versions() else None
+        last_id = self.runs.read().agg(F.max("run_id")).first()[0] if self.runs.exists() else None
         rows = [run.as_log_row(run_id) for run_id, run in enumerate(runs, (last_id or 0) + 1)]
         return self.runs.write(small_frame(self._spark, rows, SCHEMAS["training_runs"]))

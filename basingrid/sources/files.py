@@ -16,6 +16,7 @@ class Folder:
     """A folder on the session's Hadoop file system. It offers no way to remove anything."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._root = _java(spark, "org.apache.hadoop.fs.Path")(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -23,11 +24,12 @@ class Folder:
         """The folder's full location, as Spark spells it."""
         return self._files.makeQualified(self._root).toString().rstrip("/")
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries, in order; none if it does not exist."""
+    def names(self, pattern: str) -> list[str]:
+        """The folder's entries whose names match a glob pattern; none if it does not exist."""
         if not self._files.exists(self._root):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
+        matching = _java(self._spark, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._root, matching)]
 
     def has(self, name: str) -> bool:
         """Whether something exists at this relative path."""

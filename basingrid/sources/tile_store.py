@@ -44,18 +44,18 @@ class TileStore(UpsertTable):
         self._folders = [*variants, "unit"]
         self._unit_digits = unit_digits
 
-    def _write_folder(
-        self, rows: DataFrame, version: int | None, partition_by: Sequence[str], suffix: str = ""
+    def _save(
+        self, rows: DataFrame, version: int | None, partition_by: Sequence[str], is_whole: bool
     ) -> DataFrame:
         folders = [*partition_by, *self._folders]
         filed = rows.withColumn("unit", F.substring("huc", 1, self._unit_digits))
         in_order = filed.sortWithinPartitions(*folders, *TILE_KEY)
-        return super()._write_folder(in_order, version, folders, suffix)
+        return super()._save(in_order, version, folders, is_whole)
 
     def read_basin(self, huc: str) -> DataFrame:
         """The current tiles of one basin."""
         in_unit = F.lit(huc).startswith(F.coalesce("unit", F.lit("")))
-        return self.read().where(in_unit & (F.col("huc") == huc))
+        return self.read_keys(in_unit & (F.col("huc") == huc))
 
     def read_tile(self, huc: str, row: int, column: int) -> DataFrame:
         """One current tile."""

@@ -2,19 +2,21 @@
 
 Each write goes to a new subfolder ``v<version>-<id>`` of the table's path, and counts only once
 Spark has left its ``_SUCCESS`` marker there. So a stopped job exposes nothing, earlier versions
-stay readable, and no file is ever renamed or removed, which suits object stores.
+stay readable, and no finished file is ever renamed or removed, which suits object stores. A table
+takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import math
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,12 +28,25 @@ log = logging.getLogger(__name__)
 
 LATEST = "latest"
 
-_VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]+(-upsert)?")
+_FOLDER_NAME = re.compile(r"v(\d+)-[0-9a-f]+(-upsert)?")
 _SCHEMA_FILE = "_schema.json"
 
 
+class Snapshot(NamedTuple):
+    """The rows of a table and the version that they were read at."""
+
+    rows: DataFrame
+    version: int
+
+
+class _Write(NamedTuple):
+    version: int
+    is_whole: bool
+    folder: str
+
+
 def _write_options(rows: DataFrame) -> dict[str, str]:
-    """Ask for the marker, and spare raster layers the dictionaries and statistics they cannot use."""
+    """Ask for the marker, and spare raster layers the dictionaries and statistics of Parquet."""
     layers = [name for name, kind in rows.dtypes if kind in ("array<float>", "array<double>")]
     extras = ("enable.dictionary", "column.statistics.enabled", "size.statistics.enabled")
     return {
@@ -40,13 +55,6 @@ def _write_options(rows: DataFrame) -> dict[str, str]:
     }
 
 
-class Snapshot(NamedTuple):
-    """The rows of a table and the version that they were read at."""
-
-    rows: DataFrame
-    version: int
-
-
 class VersionedTable:
     """A table whose every version holds all of its rows.
 
@@ -62,56 +70,68 @@ class VersionedTable:
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self.file_format = file_format
+        self._format = file_format
         self._version_zero = version_zero
-        self._folder = Folder(spark, self.path)
-
-    def _finished(self) -> dict[int, str]:
-        """The folder of each finished version. Of several copies one counts, a whole one if any."""
-        matches = filter(None, map(_VERSION_FOLDER.fullmatch, self._folder.names()))
-        whole_last = sorted(matches, key=lambda match: match[2] is None)
-        return {int(m[1]): m[0] for m in whole_last if self._folder.has(f"{m[0]}/_SUCCESS")}
+        self._root = Folder(spark, self.path)
+
+    def _finished(self, up_to: float = math.inf) -> Iterator[_Write]:
+        """One finished write per version, newest first, and a whole one if there is a choice."""
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._root.names("v*")))
+        writes = sorted((_Write(int(m[1]), m[2] is None, m[0]) for m in matches), reverse=True)
+        for write in writes:
+            if write.version <= up_to and self._root.has(f"{write.folder}/_SUCCESS"):
+                up_to = write.version - 1
+                yield write
+
+    def _resolve(self, version: int | str) -> _Write:
+        wanted = math.inf if version == LATEST else int(version)
+        write = next(self._finished(wanted), None)
+        if write is None or wanted not in (math.inf, write.version):
+            raise LookupError(f"{self.path} has no finished version {version!r}")
+        return write
 
-    def _read_folder(self, name: str) -> DataFrame:
-        schema = StructType.fromJson(json.loads(self._folder.read_text(f"{name}/{_SCHEMA_FILE}")))
-        return self.spark.read.load(f"{self.path}/{name}", self.file_format, schema)
+    def _load(self, *writes: _Write) -> DataFrame:
+        schema = json.loads(self._root.read_text(f"{writes[0].folder}/{_SCHEMA_FILE}"))
+        folders = [f"{self.path}/{write.folder}" for write in writes]
+        return self.spark.read.load(folders, self._format, StructType.fromJson(schema))
 
-    def _write_folder(
-        self, rows: DataFrame, version: int | None, partition_by: Sequence[str], suffix: str = ""
+    def _save(
+        self, rows: DataFrame, version: int | None, partition_by: Sequence[str], is_whole: bool
     ) -> DataFrame:
         if version is None:
-            version = max(self._finished(), default=-1 if self._version_zero is None else 0) + 1
-        name = f"v{version:08d}-{uuid.uuid4().hex[:12]}{suffix}"
+            first = 0 if self._version_zero is None else 1
+            version = next((write.version + 1 for write in self._finished()), first)
+        folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}{'' if is_whole else '-upsert'}"
         # The stored schema keeps leading zeros in partition values, and empty tables readable.
-        self._folder.create_text(f"{name}/{_SCHEMA_FILE}", rows.schema.json())
+        self._root.create_text(f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
         rows.write.options(**_write_options(rows)).save(
-            f"{self.path}/{name}", self.file_format, "append", list(partition_by) or None
+            f"{self.path}/{folder}", self._format, "append", list(partition_by) or None
         )
-        return self.spark.read.load(f"{self.path}/{name}", self.file_format, rows.schema)
+        return self.spark.read.load(f"{self.path}/{folder}", self._format, rows.schema)
 
-    def versions(self) -> list[int]:
-        """The finished versions, oldest first."""
-        return sorted(self._finished())
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return any(self._finished())
 
-    def _resolve(self, version: int | str) -> tuple[int, str]:
-        finished = self._finished()
-        number = max(finished, default=None) if version == LATEST else int(version)
-        if number not in finished:
-            raise LookupError(f"{self.path} has no finished version {version!r}")
-        return number, finished[number]
+    def versions(self) -> list[int]:
+        """The versions that have been written, oldest first."""
+        return sorted(write.version for write in self._finished())
 
     def location(self, version: int | str = LATEST) -> str:
         """The folder with a version's files, for readers that do not use this library."""
-        return f"{self.path}/{self._resolve(version)[1]}"
+        return f"{self.path}/{self._resolve(version).folder}"
 
     def snapshot(self, version: int | str = LATEST) -> Snapshot:
         """The table at a version or at the latest, with the version that was resolved."""
         if self._version_zero is not None and (
-            not self._finished() if version == LATEST else int(version) == 0
+            not self.exists() if version == LATEST else int(version) == 0
         ):
             return Snapshot(self._version_zero, 0)
-        number, name = self._resolve(version)
-        return Snapshot(self._read_folder(name), number)
+        write = self._resolve(version)
+        return Snapshot(self._rows_at(write), write.version)
+
+    def _rows_at(self, write: _Write) -> DataFrame:
+        return self._load(write)
 
     def read(self, version: int | str = LATEST) -> DataFrame:
         """The rows of ``snapshot``."""
@@ -120,8 +140,11 @@ class VersionedTable:
     def write(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Store rows as the given version, or as the next, and return them as read back."""
-        return self._write_folder(rows, version, partition_by)
+        """Store rows as the given version, or as the next, and return them as read back.
+
+        Repeating a write under the same version changes nothing.
+        """
+        return self._save(rows, version, partition_by, is_whole=True)
 
     def write_once(
         self,
@@ -130,12 +153,23 @@ class VersionedTable:
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """The stored table, which is built first if there is none or ``overwrite`` is set."""
-        if not overwrite and self._finished():
+        if not overwrite and self.exists():
             log.info("%s already exists and is kept", self.path)
             return self.read()
         return self.write(build(), partition_by=partition_by)
 
 
+class AppendTable(VersionedTable):
+    """A table whose versions add up, such as the output of a stream, one batch per version."""
+
+    def _rows_at(self, write: _Write) -> DataFrame:
+        return self._load(*self._finished(write.version))
+
+    def added(self, version: int) -> DataFrame:
+        """Only the rows that one version added."""
+        return self._load(self._resolve(version))
+
+
 class UpsertTable(VersionedTable):
     """A table whose versions may hold only the keys that changed.
 
@@ -152,58 +186,42 @@ class UpsertTable(VersionedTable):
     ) -> None:
         super().__init__(spark, path)
         self.keys = list(keys)
-        self.row_id = list(row_id or keys)
+        self._row_id = list(row_id or keys)
 
-    def _folders_in_force(self, version: float) -> list[str]:
+    def _in_force(self, up_to: float) -> list[_Write]:
         """The last whole table up to a version, then the upserts that followed it."""
-        names = [name for number, name in sorted(self._finished().items()) if number <= version]
-        whole = [place for place, name in enumerate(names) if not name.endswith("-upsert")]
-        return names[max(whole, default=0) :]
-
-    def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
-        """Each key's rows from the last frame that has it; the first frame is not aggregated."""
+        writes = []
+        for write in self._finished(up_to):
+            writes.insert(0, write)
+            if write.is_whole:
+                break
+        return writes
+
+    def _rows_at(self, write: _Write, of_keys: Column | str = "true") -> DataFrame:
+        layers = [self._load(part).where(of_keys) for part in self._in_force(write.version)]
         if len(layers) == 1:
             return layers[0]
+        # Only the keys of the later layers are aggregated, as the first is usually far larger.
         aged = [rows.withColumn("_layer", F.lit(place)) for place, rows in enumerate(layers)]
         newest = union_all(aged[1:]).groupBy(*self.keys).agg(F.max("_layer").alias("_newest"))
-        rows = join_facts(union_all(aged), newest, self.keys, "left", spread_by=self.row_id)
+        rows = join_facts(union_all(aged), newest, self.keys, "left", spread_by=self._row_id)
         return rows.where("_layer = coalesce(_newest, 0)").select(*layers[0].columns)
 
-    def snapshot(self, version: int | str = LATEST) -> Snapshot:
-        number, _ = self._resolve(version)
-        layers = [self._read_folder(name) for name in self._folders_in_force(number)]
-        return Snapshot(self._overlay(layers), number)
+    def read_keys(self, condition: Column) -> DataFrame:
+        """The current rows of the keys that meet a condition, without looking at the others."""
+        return self._rows_at(self._resolve(LATEST), condition)
 
     def read_before(self, version: int) -> DataFrame | None:
         """The table as it stood before a version, so that a repeated step ignores its own work."""
-        earlier = [number for number in self.versions() if number < version]
-        return self.read(earlier[-1]) if earlier else None
+        return next(map(self._rows_at, self._finished(version - 1)), None)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Replace or add the keys in ``rows``, and return those rows as read back.
-
-        Repeating an upsert under the same version changes nothing.
-        """
-        earlier = [number for number in self.versions() if version is None or number < version]
-        if earlier and len(self._folders_in_force(earlier[-1])) > self.MAX_UPSERTS:
-            self.compact(earlier[-1])
-        return self._write_folder(rows, version, (), "-upsert")
+        """Replace or add the keys in ``rows``, and return those rows as read back."""
+        earlier = self._in_force(math.inf if version is None else version - 1)
+        if len(earlier) > self.MAX_UPSERTS:
+            self.compact(earlier[-1].version)
+        return self._save(rows, version, (), is_whole=False)
 
     def compact(self, version: int | str = LATEST) -> None:
         """Store a version once more as a whole table, so that readers skip what came before."""
-        rows, number = self.snapshot(version)
-        self.write(rows, number)
-
-
-class AppendTable(VersionedTable):
-    """A table whose versions add up, such as the output of a stream, one batch per version."""
-
-    def added(self, version: int) -> DataFrame:
-        """Only the rows that one version added."""
-        return super().snapshot(version).rows
-
-    def snapshot(self, version: int | str = LATEST) -> Snapshot:
-        number, name = self._resolve(version)
-        folders = [f"{self.path}/{f}" for v, f in self._finished().items() if v <= number]
-        rows = self.spark.read.load(folders, self.file_format, self._read_folder(name).schema)
-        return Snapshot(rows, number)
+        self.write(*self.snapshot(version))

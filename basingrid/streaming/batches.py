@@ -2,41 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from basingrid.sources.versions import UpsertTable, VersionedTable
 from basingrid.workspace import materialize
 
 
-def each_batch(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], object]
-) -> DataStreamWriter:
-    """A writer that hands each micro-batch, computed once, to ``handle`` with its version.
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each key's row the first time it arrives, however late or often it comes again.
 
-    Versions count from 1. Spark repeats an unfinished batch with the same rows and version, and a
-    write under the same version takes effect once, so together they deliver exactly once.
+    A stream's ``dropDuplicates`` shuffles every copy of a key to one task, so copies that lie close
+    together are dropped before it.
     """
-    return (
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates([key])
+
+
+def run_batches(
+    stream: DataFrame, output: str, handle: Callable[[DataFrame, int], object], keep_running: bool
+) -> None:
+    """Hand each micro-batch, computed once, to ``handle`` with its version, counted from 1.
+
+    Spark repeats an unfinished batch with the same rows and version, and a write under the same
+    version takes effect once, so together they deliver exactly once.
+    """
+    writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", f"{output}/checkpoint")
         .foreachBatch(lambda rows, batch_id: handle(materialize(rows), batch_id + 1))
     )
-
-
-def run_streams(*writers: DataStreamWriter, keep_running: bool = False) -> None:
-    """Run writers side by side until all are done. If one fails, the others are stopped."""
-    queries = []
+    query = (writer if keep_running else writer.trigger(availableNow=True)).start()
     try:
-        for writer in writers:
-            queries.append((writer if keep_running else writer.trigger(availableNow=True)).start())
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 def add_to_tally(table: UpsertTable, rows: DataFrame, version: int, **merged: Column) -> None:
@@ -58,4 +65,4 @@ def add_to_tally(table: UpsertTable, rows: DataFrame, version: int, **merged: Co
 def current_rows(table: VersionedTable, schema: str) -> DataFrame:
     """The named columns of a stream's table, which has no rows before the first batch."""
     empty = table.spark.createDataFrame([], schema)
-    return table.read().select(*empty.columns) if table.versions() else empty
+    return table.read().select(*empty.columns) if table.exists() else empty

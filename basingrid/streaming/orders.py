@@ -10,7 +10,7 @@ from basingrid.operators.orders import resolve_orders, unresolved_orders
 from basingrid.operators.spatial import BasinIndex
 from basingrid.sources.tables import read_table, stream_table
 from basingrid.sources.versions import AppendTable, UpsertTable
-from basingrid.streaming.batches import add_to_tally, current_rows, each_batch, run_streams
+from basingrid.streaming.batches import add_to_tally, current_rows, first_arrivals, run_batches
 from basingrid.workspace import materialize, output_folder
 
 __all__ = ["stream_build_queue"]
@@ -58,6 +58,5 @@ def stream_build_queue(
         )
 
     arriving = stream_table(spark, data_dir, "build_orders", files_per_batch)
-    writer = each_batch(arriving.dropDuplicates(["order_id"]), f"{output}/checkpoint", enqueue)
-    run_streams(writer, keep_running=keep_running)
+    run_batches(first_arrivals(arriving, "order_id"), output, enqueue, keep_running)
     return current_rows(queue, _QUEUE)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from basingrid.functions.values import utc_hour
 from basingrid.operators.registry import MODEL_PREFIX, load_level_models
-from basingrid.operators.requests import answer_tiles, distinct_requests, malformed_requests
+from basingrid.operators.requests import answer_tiles, malformed_requests, parse_requests
 from basingrid.sources.tables import read_table, stream_table
 from basingrid.sources.versions import AppendTable, UpsertTable
-from basingrid.streaming.batches import current_rows, each_batch, run_streams
+from basingrid.streaming.batches import current_rows, first_arrivals, run_batches
 from basingrid.workspace import output_folder
 
 __all__ = ["stream_request_traffic", "stream_score_requests"]
@@ -21,6 +21,11 @@ _RESPONSES = (
 _TRAFFIC = "hour_start timestamp, kind string, n_requests bigint, max_runoff double"
 
 
+def _new_requests(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    arriving = stream_table(spark, data_dir, "score_requests", files_per_batch)
+    return first_arrivals(parse_requests(arriving), "request_id")
+
+
 def stream_score_requests(
     spark: SparkSession,
     data_dir: str,
@@ -41,8 +46,8 @@ def stream_score_requests(
         quarantine.write(malformed_requests(requests), version)
         responses.write(answer_tiles(requests, tiles, models, ["probability"]), version)
 
-    arriving = distinct_requests(stream_table(spark, data_dir, "score_requests", files_per_batch))
-    run_streams(each_batch(arriving, f"{output}/checkpoint", answer), keep_running=keep_running)
+    arriving = _new_requests(spark, data_dir, files_per_batch)
+    run_batches(arriving, output, answer, keep_running)
     return current_rows(responses, _RESPONSES)
 
 
@@ -58,9 +63,9 @@ def stream_request_traffic(
     output = output_folder(spark, output, "stream_request_traffic")
     table = UpsertTable(spark, f"{output}/hourly_traffic", ["hour_start", "kind"])
     counts = (
-        distinct_requests(stream_table(spark, data_dir, "score_requests", files_per_batch))
+        _new_requests(spark, data_dir, files_per_batch)
         .groupBy(utc_hour("received_at").alias("hour_start"), "kind")
         .agg(F.count("*").alias("n_requests"), F.max("runoff").alias("max_runoff"))
     )
-    run_streams(each_batch(counts, f"{output}/checkpoint", table.upsert), keep_running=keep_running)
+    run_batches(counts, output, table.upsert, keep_running)
     return current_rows(table, _TRAFFIC)

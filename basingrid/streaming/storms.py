@@ -11,7 +11,7 @@ from basingrid.operators.frequency import basin_curves, is_measured
 from basingrid.operators.joins import join_facts
 from basingrid.sources.tables import read_table, stream_table
 from basingrid.sources.versions import AppendTable, UpsertTable
-from basingrid.streaming.batches import add_to_tally, current_rows, each_batch, run_streams
+from basingrid.streaming.batches import add_to_tally, current_rows, first_arrivals, run_batches
 from basingrid.workspace import output_folder
 
 __all__ = ["stream_storm_alerts"]
@@ -63,6 +63,5 @@ def stream_storm_alerts(
         )
 
     arriving = stream_table(spark, data_dir, "storm_runoffs", files_per_batch).where(is_measured())
-    writer = each_batch(arriving.dropDuplicates(["storm_id"]), f"{output}/checkpoint", watch)
-    run_streams(writer, keep_running=keep_running)
+    run_batches(first_arrivals(arriving, "storm_id"), output, watch, keep_running)
     return current_rows(years, _YEARS)

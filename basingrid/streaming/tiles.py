@@ -12,7 +12,7 @@ from basingrid.operators.scoring import score_tiles
 from basingrid.operators.validation import is_accepted, judge_tiles
 from basingrid.sources.tables import read_table, stream_table
 from basingrid.sources.versions import AppendTable, UpsertTable
-from basingrid.streaming.batches import current_rows, each_batch, run_streams
+from basingrid.streaming.batches import current_rows, first_arrivals, run_batches
 from basingrid.workspace import output_folder
 
 __all__ = ["stream_tile_rescoring", "stream_tile_validation"]
@@ -46,8 +46,7 @@ def stream_tile_validation(
         accepted.write(sorted_out.where("verdict is null").drop("verdict"), version)
 
     arriving = stream_table(spark, data_dir, "tile_changes", files_per_batch)
-    writer = each_batch(arriving.dropDuplicates(["change_id"]), f"{output}/checkpoint", validate)
-    run_streams(writer, keep_running=keep_running)
+    run_batches(first_arrivals(arriving, "change_id"), output, validate, keep_running)
     return current_rows(verdicts, _VERDICTS)
 
 
@@ -77,8 +76,7 @@ def stream_tile_rescoring(
         flood_map.upsert(score_tiles(deciding, models, kept), version)
 
     arriving = stream_table(spark, data_dir, "tile_changes", files_per_batch)
-    writer = each_batch(arriving.select(*kept, *FLASH_LAYERS), f"{output}/checkpoint", rescore)
-    run_streams(writer, keep_running=keep_running)
+    run_batches(arriving.select(*kept, *FLASH_LAYERS), output, rescore, keep_running)
     return live_tiles(flood_map.read()).selectExpr(
         *TILE_KEY,
         "version",

@@ -45,6 +45,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """A number of tasks that occupies the cluster, for work that is heavy for its size in bytes."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a table that is stored in too few row groups to occupy them.
 

@@ -121,6 +121,12 @@ def test_the_normal_distribution_is_accurate_far_into_its_tails(spark):
         assert mass == pytest.approx(math.erfc(-at / math.sqrt(2)) / 2, rel=1e-11, abs=0)
 
 
+def test_a_wide_table_gives_one_point_per_basin_and_period(spark):
+    wide = frame(spark, [(2, 1.5, None), (5, 2.5, 3)], "return_period int, `007` double, `008` int")
+    points = frequency.frequency_points(frequency.from_wide_table(wide))
+    assert rows_of(points) == [("007", 2, 1.5), ("007", 5, 2.5), ("008", 5, 3)]
+
+
 def test_weights_link_points_that_lie_close_together_and_far_apart(spark):
     periods = np.array([2, 2.001, 2.002, 7, 7.001, 100])
     points = frame(spark, [("a", t, d + 1.0) for d, t in enumerate(periods)], "depth_frequencies")

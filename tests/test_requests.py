@@ -23,7 +23,7 @@ def as_requests(bodies):
 
 def parsed(spark, bodies):
     requests = parse_requests(frame(spark, as_requests(bodies), "score_requests"))
-    return {row.body: row[4:] for row in requests.collect()}
+    return {text: row[4:] for text, row in zip(bodies, rows_of(requests), strict=True)}
 
 
 def test_each_kind_of_request_is_recognized(spark):

@@ -25,15 +25,15 @@ STREAMS = {
 
 def fail_after_writing(monkeypatch, name, failing_version):
     """Stop a stream at the worst moment: its batch is written, but not yet marked as done."""
-    write = VersionedTable._write_folder
+    write = VersionedTable._save
 
-    def write_then_fail(table, rows, version, *layout):
-        written = write(table, rows, version, *layout)
+    def write_then_fail(table, rows, version, *layout, **kind):
+        written = write(table, rows, version, *layout, **kind)
         if (Path(table.path).name, version) == (name, failing_version):
             raise InterruptedError
         return written
 
-    monkeypatch.setattr(VersionedTable, "_write_folder", write_then_fail)
+    monkeypatch.setattr(VersionedTable, "_save", write_then_fail)
 
 
 def ids_in(spark, output, name):

@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import PolynomialExpansion, StandardScaler, VectorAssembler
 
 from basingrid.models import FloodModel, Term, monomials
-from basingrid.operators import sums
+from basingrid.operators import sums, training
 from basingrid.operators.scoring import apply_model
 from basingrid.operators.selection import PENALTIES, Step, search_penalty, select_terms
 from basingrid.operators.training import Fit, Settings, TrainingSet, cross_validate, train_classifier
@@ -53,6 +53,15 @@ def test_every_fit_of_a_family_reaches_its_own_optimum(cells):
     assert not models[-1].active_terms
 
 
+def test_a_first_guess_does_not_change_the_optimum(cells, monkeypatch):
+    monkeypatch.setattr(training, "PILOT_ROWS", 100)
+    absurd = FloodModel(40, (Term(("b",), 0, 1, -3),))
+    with TrainingSet(cells, monomials("abc", 2)) as rows:
+        models = [rows.fit(Settings(2, 0.002)), *rows.fit_all([Fit(Settings(2, 0.002), guess=absurd)])]
+    for model in models:
+        assert_is_optimal(model, cells.toPandas(), 0.002)
+
+
 @pytest.mark.parametrize("settings", [Settings(2, 0.01), Settings(1, 0.01, standardize=False)])
 def test_a_fit_agrees_with_mllib(cells, settings):
     ours, theirs = train_classifier(cells, "abc", settings), from_mllib(mllib_fit(cells, settings))
@@ -97,9 +106,8 @@ def test_cross_validation_judges_each_fold_by_a_fit_without_it(cells):
 
 def test_partial_sums_are_combined_through_several_tiers(spark, monkeypatch):
     monkeypatch.setattr(sums, "FAN_IN", 3)
-    total = sums.sum_vectors(
-        spark.range(0, 1000, 1, 12), 12, lambda batch: [np.array([batch.num_rows, sum(batch[0].tolist())])]
-    )
+    numbers = spark.range(0, 1000, 1, 12)
+    total = sums.sum_vectors(numbers, 12, lambda b: (np.array([1, n]) for n in b[0].tolist()), 2)
     assert total.tolist() == [1000, 499_500]
 
 
@@ -107,7 +115,7 @@ def scripted_search(wanted, coarse, between=()):
     """A search whose fits leave the given numbers of terms."""
     passes = iter([coarse, between])
 
-    def fit(penalties):
+    def fit(penalties, guess=None):
         counts = zip(penalties, next(passes), strict=True)
         return [Step(penalty, FloodModel(0, (Term(("a",), 0, 1, 1),) * n)) for penalty, n in counts]
 
