@@ -46,10 +46,11 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(jobs().items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of the input tables")
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
+        command.add_argument("--save", metavar="PATH", help="a new Parquet folder for the result")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if option := _OPTIONS.get(parameter.annotation.removesuffix(" | None")):
                 flag = "--" + parameter.name.replace("_", "-")

@@ -92,7 +92,8 @@ class GevCurve:
     def return_period(self, depth: Column) -> Column:
         """The mean number of years between such depths; null at pmp, where it has a pole."""
         gap = F.expm1(self._log_cdf(depth))
-        return F.when(F.abs(gap) > CERTAINTY_GAP, F.try_divide(F.lit(1), (self.atom_prob - 1) * gap))
+        years = F.try_divide(F.lit(1), (self.atom_prob - 1) * gap)
+        return F.when(F.abs(gap) > CERTAINTY_GAP, years)
 
     def design_depth(self, years: Column) -> Column:
         """The depth with this return period; null if runoff as such is rarer than that."""

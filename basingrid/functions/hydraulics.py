@@ -56,5 +56,6 @@ def riverine_flood_index(network: str, runoff: Column, roughness: float = ROUGHN
     Above 0 the cell lies under that flow's water level. Without runoff the index is null.
     """
     discharge = F.when(runoff > 0, runoff) * _stream_area(network) * METRES_PER_INCH / STORM_SECONDS
-    depth = F.pow(discharge * roughness / (F.col("cell_size") * F.sqrt(_stream_slope(network))), 0.6)
+    per_metre = discharge / F.col("cell_size")
+    depth = F.pow(per_metre * roughness / F.sqrt(_stream_slope(network)), 3 / 5)
     return F.log(depth / _floored(f"finalelevationstream_{network}", MIN_HEIGHT))

@@ -19,7 +19,8 @@ def ring_edges(rings: str) -> Column:
         " struct(b.x as x0, b.y as y0, a.x as x1, a.y as y1))"
     )
     of_ring = f"zip_with(ring, slice(ring, 2, size(ring)), (a, b) -> {edge})"
-    return F.expr(f"filter(flatten(transform({quoted(rings)}, ring -> {of_ring})), e -> e.y0 < e.y1)")
+    edges = f"flatten(transform({quoted(rings)}, ring -> {of_ring}))"
+    return F.expr(f"filter({edges}, e -> e.y0 < e.y1)")
 
 
 def crossings(edges: Column | str, y: Column) -> Column:

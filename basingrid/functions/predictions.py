@@ -41,7 +41,9 @@ def _term_share(term: Term, layer: str, means: Mapping[str, float]) -> str:
     for size in range(len(powers)):
         for joined in combinations(others, size):
             weight = term.slope / (len(powers) * math.comb(len(others), size))
-            weight *= math.prod(means[name] ** powers[name] for name in others if name not in joined)
+            weight *= math.prod(
+                means[name] for name in term.factors if name not in (layer, *joined)
+            )
             factors = [name for name in term.factors if name in joined]
             coalitions.append(sql_double(weight) + (f" * {sql_product(factors)}" if joined else ""))
     at_mean = sql_double(math.prod([means[layer]] * powers[layer]))

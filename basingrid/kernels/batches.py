@@ -38,7 +38,8 @@ def flatten_layer(layer: pa.ListArray, sizes: np.ndarray) -> np.ndarray:
         return values
     used = np.minimum(lengths, sizes)
     cells = np.full(sizes.sum(), np.nan, np.result_type(values.dtype, np.float32))
-    cells[ranges(np.cumsum(sizes) - sizes, used)] = values[ranges(np.cumsum(lengths) - lengths, used)]
+    stored = ranges(np.cumsum(lengths) - lengths, used)
+    cells[ranges(np.cumsum(sizes) - sizes, used)] = values[stored]
     return cells
 
 

@@ -105,7 +105,8 @@ def fit_curves(moments: Moments, weighted_depth: np.ndarray) -> dict[str, np.nda
         curves[i[better]], sums[i[better]] = trial[better], tried[better]
         damping[i] = np.maximum(damping[i] * np.where(better, 0.25, 4), 1e-12)
 
-    best = _loss(sums).reshape(len(units), -1).argmin(axis=1) + np.arange(len(units)) * starts.shape[1]
+    first_of_basin = np.arange(len(units)) * starts.shape[1]
+    best = first_of_basin + _loss(sums).reshape(len(units), -1).argmin(axis=1)
     fitted = np.isfinite(_loss(sums[best]))
     mu, sigma, shape, loss = np.where(fitted, [*curves[best].T, sums[best, 0, 0]], np.nan)
     return dict(mu=mu, sigma=sigma, shape=shape, loss=loss, converged=fitted & ~searching[best])

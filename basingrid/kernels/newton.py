@@ -45,7 +45,9 @@ def log_loss_sums(
     return np.concatenate(sums)
 
 
-def solve_lasso(curvature: np.ndarray, linear: np.ndarray, l1: np.ndarray, b: np.ndarray) -> np.ndarray:
+def solve_lasso(
+    curvature: np.ndarray, linear: np.ndarray, l1: np.ndarray, b: np.ndarray
+) -> np.ndarray:
     """Minimise b'Cb/2 + linear·b + l1·|b| exactly from a start, by feature-sign search."""
     sign, free = np.sign(b), (b != 0) | (l1 == 0)
     for _ in range(20 * b.size):
@@ -91,7 +93,7 @@ class Descent:
             self._objective = -shares @ np.log(shares)
 
     def try_first(self, guess: np.ndarray) -> None:
-        """Make a guess the first step. If it is worse than no model, it is halved like any other."""
+        """Make a guess the first step. If it is worse than the start, it gets halved."""
         if np.isfinite(guess).all():
             self.coefficients = guess * self._allowed
 

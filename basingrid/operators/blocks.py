@@ -19,7 +19,8 @@ CLIP_BAND = 1 / 256
 
 
 def _sql_is_ground(elevation: str, quality: str) -> str:
-    return f"{sql_is_finite(elevation)} and {elevation} != {VOID_ELEVATION}F and not {quality} <=> 0"
+    is_measured = f"{sql_is_finite(elevation)} and {elevation} != {VOID_ELEVATION}F"
+    return f"{is_measured} and not {quality} <=> 0"
 
 
 def distinct_blocks(blocks: DataFrame, *columns: str) -> DataFrame:
@@ -48,7 +49,7 @@ def _edges_beside(blocks: DataFrame, basins: DataFrame) -> DataFrame:
     """Per block, the ``edges`` of its basin's boundary that reach the latitudes of its rows."""
 
     def bands(south: str, north: str) -> Column:
-        return F.expr(f"explode(sequence(floor({south} / {CLIP_BAND}D), floor({north} / {CLIP_BAND}D)))")
+        return F.explode(F.sequence(*(F.floor(F.col(end) / CLIP_BAND) for end in (south, north))))
 
     reach = (
         distinct_blocks(blocks, "north", "cell_size", "height")

@@ -77,7 +77,9 @@ def snapshots(states: DataFrame, versions: Mapping[str, int]) -> DataFrame:
     Each row names its snapshot in ``wanted`` and ``resolved_version``.
     """
     named = [
-        F.struct(F.lit(name).alias("wanted"), F.lit(number).cast("bigint").alias("resolved_version"))
+        F.struct(
+            F.lit(name).alias("wanted"), F.lit(number).cast("bigint").alias("resolved_version")
+        )
         for name, number in versions.items()
     ]
     visible = states.select("*", F.inline(F.array(*named))).where("version <= resolved_version")

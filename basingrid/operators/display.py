@@ -74,8 +74,8 @@ def _thin(tiles: DataFrame, step: int) -> DataFrame:
     )
     return join_facts(tiles, corners, ["huc"], "inner", spread_by=TILE_KEY).withColumns(
         {
-            "pixel_cols": F.expr(f"filter(pixel_cols, c -> (c.pixel - west_pixel) % {step:d} = 0)"),
-            "pixel_rows": F.expr(f"filter(pixel_rows, r -> (north_pixel - r.pixel) % {step:d} = 0)"),
+            "pixel_cols": F.expr(f"filter(pixel_cols, c -> (c.pixel - west_pixel) % {step} = 0)"),
+            "pixel_rows": F.expr(f"filter(pixel_rows, r -> (north_pixel - r.pixel) % {step} = 0)"),
         }
     )
 
@@ -98,7 +98,9 @@ def warp_to_lonlat(
     of_pixel = ", ".join(f"get({name}, c.cell) as {name}" for name in names)
     return (
         tiles.selectExpr(
-            "huc", "pixel_cols", f"inline(transform(pixel_rows, r -> struct(r.pixel as gy, {of_row})))"
+            "huc",
+            "pixel_cols",
+            f"inline(transform(pixel_rows, r -> struct(r.pixel as gy, {of_row})))",
         )
         .selectExpr(
             "huc", "gy", f"inline(transform(pixel_cols, c -> struct(c.pixel as gx, {of_pixel})))"
@@ -124,7 +126,7 @@ def _paint(values: DataFrame, column: str, ramp: Ramp, opacity: float) -> DataFr
         f"try_divide({quoted(column)} - _low, _high - _low) as shade",
         f"if(shade = 1, {len(ramp) - 1}, int(shade * {len(ramp)})) as colour_index",
         *(
-            f"coalesce(get(array({', '.join(f'{v:d}' for v in levels)}), colour_index), 0) as {channel}"
+            f"coalesce(get(array({', '.join(map(str, levels))}), colour_index), 0) as {channel}"
             for channel, levels in zip(CHANNELS, zip(*faded))
         ),
     )

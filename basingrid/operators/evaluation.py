@@ -141,7 +141,9 @@ def threshold_sweep(scored: DataFrame, groups: DataFrame) -> DataFrame:
     # The highest whole percent that the probability is strictly above.
     cleared = "int(rint(probability * 100)) - int(probability <= rint(probability * 100) / 100)"
     histogram = scored.selectExpr(*by, f"{cleared} as percent", "label as wet", "1 - label as dry")
-    all_percents = groups.selectExpr("*", "explode(sequence(1, 99)) as percent", "0 as wet", "0 as dry")
+    all_percents = groups.selectExpr(
+        "*", "explode(sequence(1, 99)) as percent", "0 as wet", "0 as dry"
+    )
     # The windows see at most 101 rows of a group.
     whole = Window.partitionBy(*by)
     above = whole.orderBy(F.desc("percent"))

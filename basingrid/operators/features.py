@@ -63,7 +63,8 @@ def _add_products(cells: DataFrame, products: Sequence[tuple[str, Sequence[str]]
         " * ".join(map(quoted, pair)) if floats.issuperset(pair) else f"float({sql_product(pair)})"
         for _, pair in products
     ]
-    return cells.selectExpr("*", *(f"{v} as {quoted(name)}" for v, (name, _) in zip(values, products)))
+    derived = (f"{value} as {quoted(name)}" for value, (name, _) in zip(values, products))
+    return cells.selectExpr("*", *derived)
 
 
 def add_interactions(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -164,7 +165,7 @@ def standardize(cells: DataFrame, scaler: DataFrame) -> DataFrame:
         f"({quoted(row.feature)} - {sql_double(row.mean)}) / {sql_double(row.deviation)}"
         if row.deviation
         else "0D"
-        for row in sorted(collect_bounded(scaler, MAX_FEATURES, "features"), key=lambda r: r.ordinal)
+        for row in collect_bounded(scaler.orderBy("ordinal"), MAX_FEATURES, "features")
     ]
     return cells.withColumn("features", F.expr(f"array({', '.join(scaled)})"))
 
@@ -206,7 +207,9 @@ def f_scores(cells: DataFrame, features: Sequence[str]) -> DataFrame:
 
     rows = [
         F.struct(
-            F.lit(name).alias("feature"), moments(name, 1).alias("wet"), moments(name, 0).alias("dry")
+            F.lit(name).alias("feature"),
+            moments(name, 1).alias("wet"),
+            moments(name, 0).alias("dry"),
         )
         for name in features
     ]

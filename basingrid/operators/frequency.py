@@ -24,13 +24,14 @@ MAX_LARGE_BASINS = 10_000
 
 _POINTS_PER_CALL = 4_096
 _FIT = (
-    "huc string, n_points int, mu double, sigma double, shape double, loss double, converged boolean"
+    "huc string, n_points int, mu double, sigma double, shape double, loss double, "
+    "converged boolean"
 )
 
 
 def has_limits() -> Column:
     """Whether a basin has a usable probable maximum precipitation and chance of no runoff."""
-    return all_present(["pmp", "atom_prob"]) & F.expr("pmp > 0 and atom_prob >= 0 and atom_prob < 1")
+    return all_present(["pmp"]) & F.expr("(pmp > 0 and atom_prob >= 0 and atom_prob < 1) is true")
 
 
 def has_curve() -> Column:
@@ -70,7 +71,8 @@ def start_values(points: DataFrame) -> DataFrame:
     within_band = Window.partitionBy("huc", "band").orderBy("return_period")
     across_bands = Window.partitionBy("huc").orderBy("band")
     return (
-        points.selectExpr("*", "floor(log2(return_period) * 64) as band", "1 / return_period as chance")
+        points.withColumn("band", F.expr("floor(log2(return_period) * 64)"))
+        .withColumn("chance", 1 / F.col("return_period"))
         .withColumn("weight", F.col("chance") - F.lead("chance", 1, 0.0).over(within_band))
         .groupBy("huc", "band")
         .agg(
@@ -119,7 +121,9 @@ def _as_lists(points: DataFrame, *keys: str | Column) -> DataFrame:
     return (
         points.groupBy("huc", "n_points", "weighted_depth", "pmp", "atom_prob", *keys)
         .agg(F.expr("sort_array(collect_list(struct(return_period, depth))) as points"))
-        .selectExpr("* except (points)", "points.return_period as periods", "points.depth as depths")
+        .selectExpr(
+            "* except (points)", "points.return_period as periods", "points.depth as depths"
+        )
     )
 
 
@@ -178,16 +182,17 @@ def fit_frequency_curves(points: DataFrame, basins: DataFrame, min_points: int =
 
 def design_depths(curves: DataFrame, periods: Sequence[int]) -> DataFrame:
     """Each basin's ``depth`` for each ``return_period``."""
-    return curves.withColumn("return_period", F.explode(F.lit(list(periods)))).select(
-        "huc", "return_period", GevCurve.of_basin().design_depth(F.col("return_period")).alias("depth")
-    )
+    depth = GevCurve.of_basin().design_depth(F.col("return_period"))
+    wanted = curves.withColumn("return_period", F.explode(F.lit(list(periods))))
+    return wanted.select("huc", "return_period", depth.alias("depth"))
 
 
 def curve_points(curves: DataFrame, count: int = 1000) -> DataFrame:
     """Density and return period at even steps from quantile 1e-100 to quantile 0.999."""
     curve, depth = GevCurve.of_basin(), F.col("depth")
     return (
-        curves.withColumns({"low": curve.quantile(F.lit(1e-100)), "high": curve.quantile(F.lit(0.999))})
+        curves.withColumn("low", curve.quantile(F.lit(1e-100)))
+        .withColumn("high", curve.quantile(F.lit(0.999)))
         .withColumn("point", F.expr(f"explode(sequence(0, {count - 1:d}))"))
         .withColumn("depth", F.expr(f"low + point * (high - low) / {count - 1}"))
         .select(

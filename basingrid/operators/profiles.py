@@ -36,11 +36,13 @@ def summarize_tiles(tiles: DataFrame, keep: Sequence[str], layers: Sequence[str]
             finite = np.array([np.isfinite(layer) for layer in values])
             per_tile = partial(np.add.reduceat, indices=np.cumsum(sizes) - sizes)
             n_data, n_complete, n_first = (
-                per_tile(cells, dtype=np.int64) for cells in (finite.any(0), finite.all(0), finite[0])
+                per_tile(cells, dtype=np.int64)
+                for cells in (finite.any(0), finite.all(0), finite[0])
             )
             total = per_tile(np.where(finite[0], values[0], 0), dtype=np.float64)
             mean = pa.array(total / np.maximum(n_first, 1), mask=n_first == 0)
-            yield pa.record_batch([*batch.select(keep).columns, n_data, n_complete, mean], [*keep, *added])
+            columns = [*batch.select(keep).columns, n_data, n_complete, mean]
+            yield pa.record_batch(columns, [*keep, *added])
 
     inputs = tiles.select(*dict.fromkeys([*keep, "dims", *layers]))
     return inputs.mapInArrow(summarize, schema_of(tiles, keep, **added))

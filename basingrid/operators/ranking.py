@@ -41,12 +41,16 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             scores, n_cells = np.unique(score, return_counts=True)
             tally = np.empty(scores.size, _TALLY)
             tally["score"] = scores
-            tally["wet"] = np.bincount(scores.searchsorted(score[label == 1]), minlength=scores.size)
+            tally["wet"] = np.bincount(
+                scores.searchsorted(score[label == 1]), minlength=scores.size
+            )
             tally["dry"] = n_cells - tally["wet"]
             cuts = scores[np.random.default_rng().random(scores.size) * SCORES_PER_RANGE < 1]
             tp = int(np.count_nonzero(said & label))
             columns = [[tally.tobytes()], [cuts], [tp], [int(said.sum()) - tp]]
-            yield pa.record_batch(group.select(by).columns + columns, [*by, "tally", "cuts", "tp", "fp"])
+            yield pa.record_batch(
+                group.select(by).columns + columns, [*by, "tally", "cuts", "tp", "fp"]
+            )
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +62,9 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             places = cuts.values.to_numpy().searchsorted(tally["score"])
             ranges, starts = np.unique(places, return_index=True)
             pieces = [piece.tobytes() for piece in np.split(tally, starts[1:])]
-            sizes = [np.add.reduceat(tally[side], starts, dtype=np.int64) for side in ("wet", "dry")]
+            sizes = [
+                np.add.reduceat(tally[side], starts, dtype=np.int64) for side in ("wet", "dry")
+            ]
             columns = [*keys.take(np.full(ranges.size, row)).columns, ranges, pieces, *sizes]
             yield pa.record_batch(columns, [*keys.schema.names, "range", "tally", "wet", "dry"])
 
@@ -80,7 +86,9 @@ def _sum_range(pieces):
         "roc": dry @ (hits[1:] + hits[:-1]) / 2,
         "pr": wet @ (precision[1:] + precision[:-1]) / 2,
     }
-    return pa.table([*keys.columns, *([value] for value in sums.values())], [*keys.column_names, *sums])
+    return pa.table(
+        [*keys.columns, *([value] for value in sums.values())], [*keys.column_names, *sums]
+    )
 
 
 def rank_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:

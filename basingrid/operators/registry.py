@@ -110,7 +110,7 @@ def best_runs(runs: DataFrame, metric: str = SELECTION_METRIC) -> DataFrame:
 
 
 def promotion_plan(best: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add to ``best_runs`` the ``action`` (none, create, keep, update) and the ``version`` after."""
+    """``best_runs`` with the ``action`` (none, create, keep, update) and the ``version`` after."""
     registered = latest_versions(registry.select("name", "version", "run_id")).selectExpr(
         "name as experiment", "version as registered_version", "run_id as registered_run_id"
     )
@@ -123,18 +123,23 @@ def promotion_plan(best: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def new_versions(plan: DataFrame, saved_models: DataFrame) -> DataFrame:
+def new_versions(plan: DataFrame, registry: DataFrame, runs: DataFrame) -> DataFrame:
     """The registry rows that a plan adds.
 
-    Their coefficients come from the row of ``saved_models`` with the same ``run_id``, and are null
+    Their coefficients are those logged with the run, or registered for it before. They are null
     for a run whose model is kept elsewhere.
     """
-    coefficients = saved_models.groupBy("run_id").agg(F.max(F.struct(*_COEFFICIENTS)).alias("model"))
+    coefficients = (
+        registry.unionByName(runs, allowMissingColumns=True)
+        .where("terms is not null")
+        .select("run_id", *_COEFFICIENTS)
+        .dropDuplicates(["run_id"])
+    )
     return (
         plan.where("action in ('create', 'update')")
         .selectExpr("experiment as name", "version", "best_run_id as run_id", "tags")
         .join(coefficients, "run_id", "left")
-        .selectExpr("name", "version", "run_id", "now() as registered_at", "tags", "model.*")
+        .selectExpr("name", "version", "run_id", "now() as registered_at", "tags", *_COEFFICIENTS)
     )
 
 

@@ -54,7 +54,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
             _number("column", _INTEGER, "int").alias("idx_1"),
         )
     )
-    well_formed = all_present(["runoff"]) & F.expr(" and ".join(f"{k} is not null" for k in TILE_KEY))
+    has_key = F.expr("huc is not null and idx_0 is not null and idx_1 is not null")
+    well_formed = all_present(["runoff"]) & has_key
     kind = F.expr(
         "case when huc = '' then 'basins' when idx_0 < 0 then 'rows' when idx_1 < 0 then 'columns'"
         " else 'score' end"
@@ -129,7 +130,9 @@ def answer_requests(
     plain = parsed.where("kind in ('malformed', 'basins')").selectExpr(
         "request_id", "kind as answer", f"if(kind = 'basins', {n_basins:d}L, null) as n_choices"
     )
-    axes = parsed.where("kind in ('rows', 'columns')").selectExpr("request_id", "huc", "kind as axis")
+    axes = parsed.where("kind in ('rows', 'columns')").selectExpr(
+        "request_id", "huc", "kind as axis"
+    )
     extents = salted_join(
         axes, axis_extents(tiles), ["huc", "axis"], "left", spread_by=["request_id"]
     ).selectExpr(

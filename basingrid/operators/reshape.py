@@ -18,7 +18,7 @@ from basingrid.functions.values import present, quoted
 from basingrid.kernels.batches import flatten_layer, split_by_cells, split_layer, tile_sizes
 from basingrid.layers import TILE_FRAME, TILE_KEY, TILE_SIDE
 from basingrid.operators.grid import EXTENT, basin_layout, place_tiles
-from basingrid.schemas import as_arrow, columns_of_type, schema_of
+from basingrid.schemas import as_arrow, schema_of
 
 FILLS_GRID = "n_rows = span_rows and n_cols = span_cols and n_cells = n_rows * n_cols"
 
@@ -27,7 +27,7 @@ _PIECE = "idx_0 int, idx_1 int, piece struct<top: int, left: int, width: int, va
 
 
 def tile_dims(n_rows: str, n_cols: str, shape: tuple[int, int]) -> Column:
-    """The ``dims`` of tile (idx_0, idx_1) in a grid of this size: ``shape``, less at the far edges."""
+    """The ``dims`` of tile (idx_0, idx_1) in a grid of this size: ``shape``, less at the edges."""
     height, width = shape
     return F.expr(
         f"array(int(least({height}, {n_rows} - idx_0 * {height}L)),"
@@ -36,7 +36,10 @@ def tile_dims(n_rows: str, n_cols: str, shape: tuple[int, int]) -> Column:
 
 
 def lay_out_tiles(
-    rows: DataFrame, keep: Sequence[str], layers: Sequence[str], draw: Callable[[Mapping], np.ndarray]
+    rows: DataFrame,
+    keep: Sequence[str],
+    layers: Sequence[str],
+    draw: Callable[[Mapping], np.ndarray],
 ) -> DataFrame:
     """One tile per row: its ``keep`` columns, and the float layers that ``draw`` stacks for it.
 
@@ -50,7 +53,7 @@ def lay_out_tiles(
                 arrays = [split_layer(v, tile_sizes(part), ~np.isfinite(v)) for v in cells]
                 yield pa.record_batch(part.select(keep).columns + arrays, [*keep, *layers])
 
-    return rows.mapInArrow(run, f"{schema_of(rows, keep)}, {columns_of_type(layers, 'array<float>')}")
+    return rows.mapInArrow(run, schema_of(rows, keep, **dict.fromkeys(layers, "array<float>")))
 
 
 def pack_tiles(
@@ -67,9 +70,8 @@ def pack_tiles(
     height, width = shape
     cell = [*TILE_KEY, "slot"]
     grid_size = [F.max(side).alias(side) for side in ("n_rows", "n_cols")]
-    slots = (
-        f"flatten(transform(sequence(0, dims[0] - 1), r -> sequence(r * {width}, r * {width} + dims[1] - 1)))"
-    )
+    row_slots = f"sequence(r * {width}, r * {width} + dims[1] - 1)"
+    slots = f"flatten(transform(sequence(0, dims[0] - 1), r -> {row_slots}))"
     blank = ", ".join(f"null as {quoted(layer)}" for layer in layers)
     gaps = f"transform(array_except({slots}, cells.slot), slot -> struct(slot, {blank}))"
     return (
@@ -92,7 +94,10 @@ def pack_tiles(
         .agg(*grid_size, F.collect_list(F.struct("slot", *layers)).alias("cells"))
         .select(*TILE_KEY, tile_dims("n_rows", "n_cols", shape), "cells")
         .selectExpr(
-            *TILE_KEY, "dims", "bigint(size(cells)) as n_cells", f"sort_array(cells || {gaps}) as cells"
+            *TILE_KEY,
+            "dims",
+            "bigint(size(cells)) as n_cells",
+            f"sort_array(cells || {gaps}) as cells",
         )
         .select(*TILE_KEY, "dims", "n_cells", *(f"cells.{quoted(layer)}" for layer in layers))
     )
@@ -100,7 +105,8 @@ def pack_tiles(
 
 def _row_strips(tiles: DataFrame, layout: DataFrame, layer: str) -> DataFrame:
     """Cut tiles with one entry per cell into their rows, each starting at column ``col0``."""
-    strip = f"struct(row0 + r as cell_row, slice({quoted(layer)}, r * dims[1] + 1, dims[1]) as cells)"
+    cells = f"slice({quoted(layer)}, r * dims[1] + 1, dims[1])"
+    strip = f"struct(row0 + r as cell_row, {cells} as cells)"
     return place_tiles(tiles, layout, "span_cols").selectExpr(
         "huc", "span_cols", "col0", f"inline(transform(sequence(0, dims[0] - 1), r -> {strip}))"
     )
@@ -210,8 +216,9 @@ def retile(
     def paste(tile: Mapping) -> np.ndarray:
         cells = np.full((len(layers), *tile["dims"]), np.nan, np.float32)
         for piece in tile["pieces"]:
-            part = np.frombuffer(piece["values"], np.float32).reshape(len(layers), -1, piece["width"])
-            cells[:, piece["top"] :, piece["left"] :][:, : part.shape[1], : part.shape[2]] = part
+            top, left, across = piece["top"], piece["left"], piece["width"]
+            part = np.frombuffer(piece["values"], np.float32).reshape(len(layers), -1, across)
+            cells[:, top : top + part.shape[1], left : left + across] = part
         return cells
 
     placed = place_tiles(tiles.drop("crs"), basin_layout(tiles, with_extent=True), *_GRID)

@@ -19,7 +19,7 @@ def running_totals(
     size, every range is summed on its own, and only the ranges' totals are accumulated across the
     group. ``order`` must tell a group's rows apart.
     """
-    # Range borders come from a sample, so they are fixed by a checkpoint before they are used twice.
+    # Range borders come from a sample, so a checkpoint fixes them before they are used twice.
     ranged = materialize(
         rows.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id())
     )

@@ -19,8 +19,9 @@ from basingrid.functions.predictions import prediction, probability
 from basingrid.functions.values import all_present
 from basingrid.kernels.batches import flatten_layer, ranges, split_layer, tile_sizes
 from basingrid.kernels.logistic import probabilities
-from basingrid.layers import FLASH_LAYERS, TILE_KEY
+from basingrid.layers import FLASH_LAYERS, THRESHOLD_RUNOFF, TILE_KEY
 from basingrid.models import FloodModel
+from basingrid.operators.features import label_by_runoff
 from basingrid.schemas import schema_of
 from basingrid.workspace import spread
 
@@ -169,13 +170,22 @@ def level_columns(models: Mapping[int, FloodModel]) -> dict[str, FloodModel]:
 
 
 def by_level(scored: DataFrame, models: Mapping[int, FloodModel]) -> DataFrame:
-    """Turn the ``level_columns`` of scored cells into rows of level, probability and prediction."""
+    """Scored cells once per level, with that level's probability, prediction and label.
+
+    They have the ``level_columns`` and the runoff at which they flood.
+    """
     outcomes = [
         F.struct(
             F.lit(level).alias("level"),
             F.col(name).alias("probability"),
             prediction(model.threshold, name).alias("prediction"),
+            label_by_runoff(level).alias("label"),
         )
         for level, (name, model) in zip(sorted(models), level_columns(models).items())
     ]
     return scored.select("*", F.inline(F.array(*outcomes))).drop(*level_columns(models))
+
+
+def score_levels(cells: DataFrame, models: Mapping[int, FloodModel], *keep: str) -> DataFrame:
+    """Usable flash cells scored by every level's model, as ``by_level`` gives them."""
+    return by_level(score_cells(cells, level_columns(models), [*keep, THRESHOLD_RUNOFF]), models)

@@ -83,7 +83,8 @@ class BasinIndex:
             "huc as basin",
             "edges",
         )
-        self._scales, n_edges = self._cells.agg(F.collect_set("scale"), F.sum(F.size("edges"))).first()
+        totals = self._cells.agg(F.collect_set("scale"), F.sum(F.size("edges")))
+        self._scales, n_edges = totals.first()
         self._is_small = (n_edges or 0) <= BROADCAST_EDGES
 
     def locate(self, points: DataFrame) -> DataFrame:

@@ -81,7 +81,11 @@ def _with_inflows(blocks: DataFrame, side: int) -> Patches:
         end, _ = patch.follow(None, {})
         yield _rim_links(patch, end, {"weight": np.zeros_like(delivered)})
         fed = np.flatnonzero(patch.halo & (delivered > 0))
-        yield {"node": patch.nodes(fed), "next": np.full_like(fed, NOWHERE), "weight": delivered[fed]}
+        yield {
+            "node": patch.nodes(fed),
+            "next": np.full_like(fed, NOWHERE),
+            "weight": delivered[fed],
+        }
 
     patches = Patches.from_blocks(blocks, side).stored()
     network = patches.with_neighbours().map(links, "node bigint, next bigint, weight double")
@@ -251,7 +255,9 @@ def catchments(blocks: DataFrame, side: int = TILE_SIDE) -> DataFrame:
     def shares(patch: Patch, row: Mapping) -> Iterator[dict]:
         _, found = to_sink(patch, row["sinks"])
         cells = patch.own[np.argsort(found["sink"][patch.own])]
-        sinks, starts, counts = np.unique(found["sink"][cells], return_index=True, return_counts=True)
+        sinks, starts, counts = np.unique(
+            found["sink"][cells], return_index=True, return_counts=True
+        )
         yield {
             "sink": sinks,
             "n_cells": counts,
@@ -264,7 +270,10 @@ def catchments(blocks: DataFrame, side: int = TILE_SIDE) -> DataFrame:
     sinks = path_ends(patches.with_neighbours().map(links, f"{_LINK}, sink bigint"), ["huc"])
     return (
         patches.attach("sinks", sinks)
-        .map(shares, "sink bigint, n_cells bigint, longest_path double, highest double, lowest double")
+        .map(
+            shares,
+            "sink bigint, n_cells bigint, longest_path double, highest double, lowest double",
+        )
         .groupBy(
             "huc",
             F.expr(f"sink div {ROW_STRIDE} as cell_row"),

@@ -118,7 +118,8 @@ class TrainingSet:
         self._cached: list[DataFrame] = []
         if folds == 1:
             cells = cells.withColumn("fold", F.lit(0))
-        self._cache(cells.select(self._blocks.columns).mapInArrow(self._blocks.pack, "block binary"))
+        columns = cells.select(self._blocks.columns)
+        self._cache(columns.mapInArrow(self._blocks.pack, "block binary"))
         n_rows = self._measure(labels, folds)
 
         cores = cells.sparkSession.sparkContext.defaultParallelism
@@ -160,7 +161,8 @@ class TrainingSet:
         variance = mean_square - mean**2
         self._varies = variance > 1e-12 * mean_square
         self._center = np.append(0, mean[1:])
-        self._spread = np.sqrt(np.where(self._varies, variance * totals[0] / max(totals[0] - 1, 1), 1))
+        sample_variance = variance * totals[0] / max(totals[0] - 1, 1)
+        self._spread = np.sqrt(np.where(self._varies, sample_variance, 1))
         self._class_sizes = dict(zip(labels, totals[2 * width :].reshape(-1, folds, 2)))
         return int(totals[0])
 
@@ -213,7 +215,8 @@ class TrainingSet:
         If a fit's rows have one class only it predicts that class, and without rows it is dry.
         """
         if self._pilot and not any(fit.guess for fit in fits):
-            fits = [fit._replace(guess=guess) for fit, guess in zip(fits, self._pilot.fit_all(fits))]
+            guesses = self._pilot.fit_all(fits)
+            fits = [fit._replace(guess=guess) for fit, guess in zip(fits, guesses)]
         pairs = [(fit, self._descent(fit)) for fit in fits]
         while going := [
             (fit, descent)

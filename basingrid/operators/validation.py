@@ -98,13 +98,19 @@ def check_layers(
         )
         .select("huc", "n_cells", F.inline("layers"))
         .selectExpr(
-            "huc", "layer", "n_cells", "n_cells - n_present as n_missing", "n_zero", "n_low", "n_high"
+            "huc",
+            "layer",
+            "n_cells",
+            "n_cells - n_present as n_missing",
+            "n_zero",
+            "n_low",
+            "n_high",
         )
         .withColumn("severity", F.expr(f"case layer {severity} end"))
     )
 
 
-def judge_tiles(tiles: DataFrame, by: Sequence[str]) -> DataFrame:
+def tile_verdicts(tiles: DataFrame, by: Sequence[str]) -> DataFrame:
     """One ``verdict`` per group of tiles, with its ``n_data`` cells and whether it ``has_origin``.
 
     The verdict is the first that applies of bad_array, missing_values, out_of_range (an error by
@@ -139,7 +145,7 @@ def judge_tiles(tiles: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def is_accepted() -> Column:
-    """Whether a verdict of ``judge_tiles`` lets the tiles pass."""
+    """Whether a verdict of ``tile_verdicts`` lets the tiles pass."""
     return F.col("verdict").isin("warning", "ok")
 
 

@@ -77,6 +77,7 @@ def make_basin_dataset(
     orders: DataFrame | None = None,
     overwrite: bool = False,
     instalments: int = 1,
+    unit_digits: int = 2,
 ) -> DataFrame:
     """Build the terrain feature tiles of the ordered basins from raw elevation, all at once.
 
@@ -84,7 +85,7 @@ def make_basin_dataset(
     the input table. Those that already have feature tiles are skipped unless an order, or the
     flag, says ``overwrite``. The job stores:
 
-    - ``tiles``, where only the basins built are replaced;
+    - ``tiles``, a ``TileStore`` with these ``unit_digits``; only the basins built are replaced;
     - ``unresolved_orders`` with the reason, and ``skipped_basins`` with the action taken instead;
     - ``validation``, a report on the ranges of the new layers.
 
@@ -104,7 +105,7 @@ def make_basin_dataset(
     VersionedTable(spark, f"{output}/skipped_basins").write(plan.where(~is_wanted))
     log.info("Basins that are finished or lack elevation are listed in %s/skipped_basins", output)
 
-    store = TileStore(spark, f"{output}/tiles")
+    store = TileStore(spark, f"{output}/tiles", unit_digits=unit_digits)
     wanted = plan.where(is_wanted).select("huc", "overwrite_ordered_at")
     unbuilt = wanted if overwrite else _not_yet_stored(wanted, store)
     for basins in in_instalments(unbuilt, instalments):

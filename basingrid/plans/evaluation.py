@@ -14,8 +14,7 @@ from basingrid.operators import evaluation, explanations, scoring
 from basingrid.operators.features import label_by_runoff
 from basingrid.operators.grid import complete_cells
 from basingrid.operators.registry import load_level_model, load_level_models, load_model_versions
-from basingrid.plans.features import read_labelled
-from basingrid.plans.training import score_levels
+from basingrid.sources.datasets import read_labelled
 from basingrid.sources.tables import read_table
 from basingrid.sources.versions import VersionedTable
 from basingrid.workspace import output_folder, small_frame
@@ -55,7 +54,7 @@ def evaluate_deployed_models(
     They are stored in ``metrics`` together with the model's name and version.
     """
     models = load_level_models(read_table(spark, data_dir, "model_registry"))
-    scored = score_levels(read_labelled(spark, data_dir, "flash"), models)
+    scored = scoring.score_levels(read_labelled(spark, data_dir, "flash"), models)
     metrics = (
         _model_table(spark, models)
         .join(evaluation.exact_metrics(scored, ["level"]), "level", "left")
@@ -68,7 +67,7 @@ def evaluate_deployed_models(
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each level's F1 at every threshold from 1 to 99 percent, with the best one marked."""
     models = load_level_models(read_table(spark, data_dir, "model_registry"))
-    scored = score_levels(read_labelled(spark, data_dir, "flash"), models)
+    scored = scoring.score_levels(read_labelled(spark, data_dir, "flash"), models)
     return evaluation.threshold_sweep(scored, _model_table(spark, models).select("level"))
 
 
@@ -92,8 +91,7 @@ def regional_auc_approx(
         tiles, scoring.level_columns(models), keep=["region"], carry=[THRESHOLD_RUNOFF]
     )
     scored = scoring.by_level(cells.dropna(subset=[THRESHOLD_RUNOFF]), models)
-    labelled = scored.withColumn("label", label_by_runoff(F.col("level")))
-    return evaluation.estimate_roc_auc(labelled, ["level", "region"], tolerance)
+    return evaluation.estimate_roc_auc(scored, ["level", "region"], tolerance)
 
 
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +119,9 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         scoring.score_cells(read_labelled(spark, data_dir, "flash"), columns, [THRESHOLD_RUNOFF])
         .selectExpr(f"array({', '.join(outcomes)}) as outcomes")
         .select(F.inline("outcomes"))
-        .select("level", "version", "tp", "fp", "fn", *evaluation.rates("f1"), "n_fixed", "n_broken")
+        .select(
+            "level", "version", "tp", "fp", "fn", *evaluation.rates("f1"), "n_fixed", "n_broken"
+        )
     )
 
 

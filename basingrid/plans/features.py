@@ -19,6 +19,7 @@ from basingrid.layers import (
 from basingrid.models import monomials, term_name
 from basingrid.operators import features
 from basingrid.operators.grid import expand_tiles, explode_tiles
+from basingrid.sources.datasets import read_labelled
 from basingrid.sources.tables import read_table
 from basingrid.sources.versions import VersionedTable
 from basingrid.workspace import output_folder, small_frame
@@ -38,15 +39,6 @@ __all__ = [
 ]
 
 
-def read_labelled(
-    spark: SparkSession, data_dir: str, flood_type: str, runoff: float = DEFAULT_LEVEL
-) -> DataFrame:
-    """The usable rows of a flood type's training table, with an integer ``label``."""
-    features.feature_names(flood_type)
-    cells = read_table(spark, data_dir, f"{flood_type}_cells")
-    return features.labelled_cells(cells, flood_type, runoff)
-
-
 def basin_flood_summary(spark: SparkSession, data_dir: str, *, years: float = 10) -> DataFrame:
     """The share of each basin that floods more often than once in ``years``, and how wet it is."""
     cells = explode_tiles(read_table(spark, data_dir, "terrain_tiles"), TILE_LAYERS, ["huc"])

@@ -57,8 +57,9 @@ def storm_return_periods(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("pmp").isNull(), "no_curve")
         .otherwise("ok")
     )
+    curves = _curves(spark, data_dir)
     return (
-        join_facts(storms.distinct(), _curves(spark, data_dir), ["huc"], "left", spread_by=["storm_id"])
+        join_facts(storms.distinct(), curves, ["huc"], "left", spread_by=["storm_id"])
         .withColumn("status", status)
         .select(
             "storm_id",

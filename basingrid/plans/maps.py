@@ -65,25 +65,29 @@ def score_all_basins(
     output: str | None = None,
     *,
     prefix: str = MODEL_PREFIX,
+    tiles: str | None = None,
+    registry: str | None = None,
     overwrite: bool = False,
     instalments: int = 1,
+    unit_digits: int = 2,
 ) -> DataFrame:
     """Store probability and prediction tiles for every tile and runoff level in ``flood_maps``.
 
     Basins that already have a level's map from its current model are skipped, unless
     ``overwrite`` is set. A long run can commit its basins in several ``instalments``, so that a
-    stop loses only the one in progress.
+    stop loses only the one in progress. ``tiles`` and ``registry`` give other locations for those
+    tables, and ``unit_digits`` is that of the ``TileStore``.
     """
-    models = load_level_models(read_table(spark, data_dir, "model_registry"), prefix)
+    models = load_level_models(read_table(spark, data_dir, "model_registry", registry), prefix)
     versions = {level: model.version for level, model in models.items()}
     output = output_folder(spark, output, "score_all_basins")
-    store = TileStore(spark, f"{output}/flood_maps", variants=["level"])
-    tiles = read_table(spark, data_dir, "terrain_tiles")
+    store = TileStore(spark, f"{output}/flood_maps", ["level"], unit_digits)
+    unscored = read_table(spark, data_dir, "terrain_tiles", tiles)
     resuming = store.exists() and not overwrite
     if resuming:
-        tiles = _still_to_score(tiles, store.read(), versions)
+        unscored = _still_to_score(unscored, store.read(), versions)
 
-    for due in in_instalments(tiles, instalments):
+    for due in in_instalments(unscored, instalments):
         if not (resuming and due.isEmpty()):
             scored = scoring.score_tiles(
                 due, models, (*TILE_KEY, *TILE_FRAME), arrays=("probability", "prediction")
@@ -104,9 +108,8 @@ def mosaic_flood_raster(
     model = load_level_model(read_table(spark, data_dir, "model_registry"), level)
     tiles = read_table(spark, data_dir, "terrain_tiles")
     output = output_folder(spark, output, "mosaic_flood_raster")
-    layout = VersionedTable(spark, f"{output}/rasters").write(
-        basin_layout(tiles, with_extent=True).where("stride_rows is not null").drop("n_rows", "n_cols")
-    )
+    placeable = basin_layout(tiles, with_extent=True).where("stride_rows is not null")
+    layout = VersionedTable(spark, f"{output}/rasters").write(placeable.drop("n_rows", "n_cols"))
     scored = scoring.score_tiles(tiles, {level: model}, (*TILE_KEY, "dims"))
     flooded = F.size(F.filter("probability", lambda chance: chance > model.threshold))
     rows = reshape.mosaic(scored, layout, "probability")
@@ -122,8 +125,9 @@ def storm_flood_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     models = load_level_models(read_table(spark, data_dir, "model_registry"))
     counts = ("n_scored", "n_flooded", "expected_flooded")
+    tiles = read_table(spark, data_dir, "terrain_tiles")
     extents = (
-        scoring.score_tiles(read_table(spark, data_dir, "terrain_tiles"), models, ["huc"], arrays=())
+        scoring.score_tiles(tiles, models, ["huc"], arrays=())
         .groupBy("huc", "level")
         .agg(*(F.sum(name).alias(name) for name in counts))
         .where("n_scored > 0")
@@ -236,7 +240,9 @@ def render_flood_overlay(
     model = load_level_model(read_table(spark, data_dir, "model_registry"), level)
     tiles = read_table(spark, data_dir, "terrain_tiles")
     pixels = display.warp_to_lonlat(tiles, FLASH_LAYERS, step).where(all_present(FLASH_LAYERS))
-    scored = materialize(scoring.apply_model(pixels, model).select("huc", "gx", "gy", "probability"))
+    scored = materialize(
+        scoring.apply_model(pixels, model).select("huc", "gx", "gy", "probability")
+    )
 
     output = output_folder(spark, output, "render_flood_overlay")
     VersionedTable(spark, f"{output}/bounds").write(map_bounds(tiles))

@@ -12,7 +12,7 @@ from basingrid.operators import changes as change_log
 from basingrid.operators.features import is_usable
 from basingrid.operators.joins import join_facts
 from basingrid.operators.profiles import summarize_tiles
-from basingrid.operators.validation import is_accepted, judge_tiles
+from basingrid.operators.validation import is_accepted, tile_verdicts
 from basingrid.sources.datasets import DATASET_NAMES, DatasetCatalog
 from basingrid.sources.tables import SCHEMAS, read_as_stored, read_table, require_types
 from basingrid.sources.tile_store import TileStore, cluster_by_basin
@@ -33,11 +33,13 @@ _DATASET_SUMMARY = (
 )
 
 
-def publish_tile_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def publish_tile_table(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, unit_digits: int = 2
+) -> DataFrame:
     """Store the sound basins in ``tiles`` and the others, with their status, in ``quarantine``.
 
     Basins move whole and unchanged. Those published again replace their earlier tiles, and all
-    others in the store stay. Returns a summary of every input tile as read back.
+    others in the ``TileStore`` stay. Returns a summary of every input tile as read back.
     """
     require_types(read_as_stored(spark, data_dir, "terrain_tiles"), SCHEMAS["terrain_tiles"])
     tiles = read_table(spark, data_dir, "terrain_tiles")
@@ -46,14 +48,14 @@ def publish_tile_table(spark: SparkSession, data_dir: str, output: str | None =
         .when(is_accepted(), "published")
         .otherwise(F.col("verdict"))
     )
-    statuses = judge_tiles(tiles, ["huc"]).select("huc", status.alias("status"))
+    statuses = tile_verdicts(tiles, ["huc"]).select("huc", status.alias("status"))
     judged = join_facts(tiles, statuses, ["huc"], "inner", spread_by=TILE_KEY)
 
     output = output_folder(spark, output, "publish_tile_table")
     rejected = VersionedTable(spark, f"{output}/quarantine").write(
         judged.where("status != 'published'")
     )
-    published = TileStore(spark, f"{output}/tiles").upsert(
+    published = TileStore(spark, f"{output}/tiles", unit_digits=unit_digits).upsert(
         cluster_by_basin(judged.where("status = 'published'").drop("status"))
     )
     stored = published.withColumn("status", F.lit("published")).select(*rejected.columns)
@@ -110,7 +112,7 @@ def tile_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _describe_versions(catalog: DatasetCatalog, flood_type: str) -> DataFrame:
-    """Count every version in one pass over the latest, since each version extends the one before."""
+    """Count every version in one pass over the latest, since each extends the one before."""
     latest = catalog.load(flood_type)
     # Both windows see one row per version.
     of_basin = Window.partitionBy("huc").orderBy("version")
@@ -126,7 +128,10 @@ def _describe_versions(catalog: DatasetCatalog, flood_type: str) -> DataFrame:
             "version",
             F.lit(latest.tags["flood_type"]).alias("flood_type"),
             (F.col("version") == latest.version).alias("is_latest"),
-            *(F.sum(name).over(so_far).alias(name) for name in ("n_records", "n_usable", "n_basins")),
+            *(
+                F.sum(name).over(so_far).alias(name)
+                for name in ("n_records", "n_usable", "n_basins")
+            ),
         )
     )
 

@@ -1,4 +1,4 @@
-"""Jobs that judge the feature data before it is stored or trained on."""
+"""Jobs that check the feature data before it is stored or trained on."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from basingrid.layers import FLASH_LAYERS, RIVERINE_FEATURES, THRESHOLD_RUNOFF, TILE_LAYERS
 from basingrid.operators import profiles, validation
-from basingrid.sources.tables import columns_of_type, read_as_stored, read_table, require_types
+from basingrid.schemas import columns_of_type
+from basingrid.sources.tables import read_as_stored, read_table, require_types
 from basingrid.sources.versions import VersionedTable
 from basingrid.workspace import materialize, output_folder, union_all
 

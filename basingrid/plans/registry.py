@@ -58,9 +58,11 @@ def register_best_runs(
     *,
     name_contains: str = MODEL_PREFIX,
     metric: str = SELECTION_METRIC,
+    experiments: str | None = None,
 ) -> DataFrame:
     """Register each matching experiment's best run, unless its latest version already is that run.
 
+    The runs are those of the input table, or of the training jobs whose output is ``experiments``.
     The registry, with all earlier versions, is kept in ``registry`` and starts from the input
     table. It changes in one step, so a restart never registers a version twice.
     """
@@ -68,10 +70,13 @@ def register_best_runs(
     stored = VersionedTable(spark, f"{output}/registry")
     is_new = not stored.exists()
     registry = read_table(spark, data_dir, "model_registry") if is_new else stored.read()
-    runs = read_table(spark, data_dir, "training_runs")
+    if experiments:
+        runs = ExperimentStore(spark, experiments).runs.read()
+    else:
+        runs = read_table(spark, data_dir, "training_runs")
     best = registries.best_runs(runs.where(F.col("experiment").contains(name_contains)), metric)
     plan = materialize(registries.promotion_plan(best, registry))
-    added = registries.new_versions(plan, registry)
+    added = registries.new_versions(plan, registry, runs)
     if is_new or not added.isEmpty():
         stored.write(registry.unionByName(added))
     return plan.selectExpr("experiment", "best_run_id", "score as f1", "action", "version")
@@ -139,10 +144,8 @@ def retrain_and_register(
 
     registry = read_table(spark, data_dir, "model_registry")
     plan = materialize(registries.promotion_plan(registries.best_runs(runs), registry))
-    new_models = store.models.read().join(new_runs.selectExpr("experiment as name", "run_id"), "name")
-    known_models = registry.unionByName(new_models, allowMissingColumns=True)
     VersionedTable(spark, f"{output}/registry").write_once(
-        lambda: registry.unionByName(registries.new_versions(plan, known_models))
+        lambda: registry.unionByName(registries.new_versions(plan, registry, new_runs))
     )
 
     f1 = entry_value("metrics", SELECTION_METRIC).alias("f1")

@@ -1,15 +1,17 @@
-"""Jobs that choose which features and polynomial terms the classifiers are trained on."""
+"""Jobs that choose which features and polynomial terms the classifiers are trained on.
+
+They read the input table, or the latest version in the catalog at ``datasets`` if that is given.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basingrid.layers import FLASH_LAYERS
 from basingrid.models import monomials, term_name
 from basingrid.operators.features import feature_names, split_name
 from basingrid.operators.selection import fit_path, path_table, select_terms
 from basingrid.operators.training import TrainingSet
-from basingrid.plans.features import read_labelled
+from basingrid.sources.datasets import read_training_data
 from basingrid.sources.experiments import ExperimentStore
 from basingrid.workspace import output_folder, small_frame
 
@@ -30,17 +32,33 @@ def selection_name(flood_type: str, degree: int) -> str:
     return f"{flood_type}_degree_{degree}"
 
 
-def run_selection(
+def regularization_path(
+    spark: SparkSession, data_dir: str, *, flood_type: str = "flash", datasets: str | None = None
+) -> DataFrame:
+    """How each feature's standardized coefficient shrinks as the penalty grows."""
+    cells, _ = read_training_data(spark, data_dir, flood_type, datasets)
+    with TrainingSet(cells, monomials(feature_names(flood_type), 1)) as rows:
+        return path_table(spark, fit_path(rows))
+
+
+def select_polynomial_terms(
     spark: SparkSession,
     data_dir: str,
-    output: str | None,
-    flood_type: str,
-    degree: int,
-    count: int,
-    seed: int,
+    output: str | None = None,
+    *,
+    flood_type: str = "riverine",
+    degree: int = 3,
+    count: int = 30,
+    seed: int = 1,
+    datasets: str | None = None,
 ) -> DataFrame:
-    """Select about ``count`` terms on the training split, and store the traces and the choice."""
-    train = read_labelled(spark, data_dir, flood_type).where(split_name(seed) == "train")
+    """Pick about ``count`` products of the features by a two-pass search for the penalty.
+
+    Returns every term with its coefficient at the chosen penalty. The traces and the selected
+    terms are stored with the seed under ``selections``, for training to use the same split.
+    """
+    cells, _ = read_training_data(spark, data_dir, flood_type, datasets)
+    train = cells.where(split_name(seed) == "train")
     selection = select_terms(train, monomials(feature_names(flood_type), degree), count)
     store = ExperimentStore(spark, output_folder(spark, output, "selection"))
     store.save_selection(selection_name(flood_type, degree), selection, seed)
@@ -58,12 +76,6 @@ def run_selection(
     return small_frame(spark, rows, _CHOICE)
 
 
-def regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each flash feature's standardized coefficient shrinks as the penalty grows."""
-    with TrainingSet(read_labelled(spark, data_dir, "flash"), monomials(FLASH_LAYERS, 1)) as rows:
-        return path_table(spark, fit_path(rows))
-
-
 def select_features(
     spark: SparkSession,
     data_dir: str,
@@ -72,32 +84,32 @@ def select_features(
     flood_type: str = "flash",
     count: int = 7,
     seed: int = 1,
+    datasets: str | None = None,
 ) -> DataFrame:
-    """Pick a flood type's most useful features by a two-pass search for the penalty.
-
-    Returns every feature with its coefficient at the chosen penalty. The traces and the selected
-    names are stored with the seed under ``selections``, for training to use the same split.
-    """
-    choice = run_selection(spark, data_dir, output, flood_type, 1, count, seed)
+    """Pick a flood type's most useful features: ``select_polynomial_terms`` without products."""
+    choice = select_polynomial_terms(
+        spark,
+        data_dir,
+        output,
+        flood_type=flood_type,
+        degree=1,
+        count=count,
+        seed=seed,
+        datasets=datasets,
+    )
     return choice.withColumnRenamed("term", "feature").drop("degree")
 
 
 def select_features_riverine(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, count: int = 4, seed: int = 1
-) -> DataFrame:
-    """``select_features`` for river floods, which by default keeps four of the eight features."""
-    return select_features(spark, data_dir, output, flood_type="riverine", count=count, seed=seed)
-
-
-def select_polynomial_terms(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     *,
-    flood_type: str = "riverine",
-    degree: int = 3,
-    count: int = 30,
+    count: int = 4,
     seed: int = 1,
+    datasets: str | None = None,
 ) -> DataFrame:
-    """Expand the features to a degree, then pick terms as ``select_features`` picks features."""
-    return run_selection(spark, data_dir, output, flood_type, degree, count, seed).drop("ordinal")
+    """``select_features`` for river floods, which by default keeps four of the eight features."""
+    return select_features(
+        spark, data_dir, output, flood_type="riverine", count=count, seed=seed, datasets=datasets
+    )

@@ -10,8 +10,7 @@ from basingrid.layers import FLASH_LAYERS, TILE_FRAME, TILE_KEY
 from basingrid.operators import requests
 from basingrid.operators.grid import list_basins, lookup_tiles
 from basingrid.operators.registry import MODEL_PREFIX, load_level_models
-from basingrid.sources.tables import SCHEMAS, read_table
-from basingrid.sources.tile_store import TileStore
+from basingrid.sources.tables import read_table
 from basingrid.sources.versions import VersionedTable
 from basingrid.workspace import materialize, output_folder
 
@@ -26,19 +25,11 @@ __all__ = [
 SKETCH_BITS = 14
 
 
-def read_tiles(spark: SparkSession, data_dir: str, location: str | None) -> DataFrame:
-    """The tiles at a location, which is a tile store or plain Parquet; by default the input table."""
-    if location is None:
-        return read_table(spark, data_dir, "terrain_tiles")
-    store = TileStore(spark, location)
-    if store.exists():
-        return store.read()
-    return spark.read.schema(SCHEMAS["terrain_tiles"]).parquet(location)
-
-
-def route_requests(spark: SparkSession, data_dir: str, *, prefix: str = MODEL_PREFIX) -> DataFrame:
+def route_requests(
+    spark: SparkSession, data_dir: str, *, prefix: str = MODEL_PREFIX, registry: str | None = None
+) -> DataFrame:
     """Each request with its typed fields, its kind of answer and the model for its runoff."""
-    models = load_level_models(read_table(spark, data_dir, "model_registry"), prefix)
+    models = load_level_models(read_table(spark, data_dir, "model_registry", registry), prefix)
     parsed = requests.distinct_requests(read_table(spark, data_dir, "score_requests"))
     return requests.route_to_models(parsed, models).selectExpr(
         "request_id",
@@ -58,7 +49,8 @@ def lookup_requested_tiles(
 ) -> DataFrame:
     """The model inputs of every tile that a request names: the working set of the scorer."""
     parsed = requests.parse_requests(read_table(spark, data_dir, "score_requests"))
-    found = lookup_tiles(read_tiles(spark, data_dir, tiles), parsed.where("kind = 'score'"))
+    tile_table = read_table(spark, data_dir, "terrain_tiles", tiles)
+    found = lookup_tiles(tile_table, parsed.where("kind = 'score'"))
     return found.select(*TILE_KEY, *TILE_FRAME, *FLASH_LAYERS)
 
 
@@ -69,15 +61,16 @@ def answer_score_requests(
     *,
     prefix: str = MODEL_PREFIX,
     tiles: str | None = None,
+    registry: str | None = None,
 ) -> DataFrame:
     """Answer every request with a tile's scores, the number of basins, or a basin's extent.
 
-    Models are named ``<prefix>_<level>_0``, and ``tiles`` is the location of the tile table. The
-    job stores ``responses`` as JSON, ``basin_list`` once for all who asked for it, and
-    ``malformed_requests`` with their bodies.
+    Models are named ``<prefix>_<level>_0``; ``tiles`` and ``registry`` give other locations for
+    those tables. The job stores ``responses`` as JSON, ``basin_list`` once for all who asked for
+    it, and ``malformed_requests`` with their bodies.
     """
-    models = load_level_models(read_table(spark, data_dir, "model_registry"), prefix)
-    tile_table = read_tiles(spark, data_dir, tiles)
+    models = load_level_models(read_table(spark, data_dir, "model_registry", registry), prefix)
+    tile_table = read_table(spark, data_dir, "terrain_tiles", tiles)
     parsed = materialize(requests.distinct_requests(read_table(spark, data_dir, "score_requests")))
 
     output = output_folder(spark, output, "answer_score_requests")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basingrid.functions.values import region
 from basingrid.layers import DEFAULT_LEVEL, FLASH_LAYERS
@@ -79,13 +78,18 @@ def export_sites_geojson(
 
 
 def export_basin_boundaries(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, overwrite: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    overwrite: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Write each ordered basin's boundary in its wanted system to ``boundaries.geojson``.
 
     The source boundaries are kept by region in ``source_boundaries``. Existing output is kept
-    unless ``overwrite`` is set. Returns the status of every ordered code and system, with the rings
-    as read back from the GeoJSON.
+    unless ``overwrite`` is set. Returns the status of every ordered code and system, with the
+    rings as read back from the GeoJSON; ``strict`` fails instead if any cannot be exported.
     """
     output = output_folder(spark, output, "export_basin_boundaries")
     basins = read_table(spark, data_dir, "basins")
@@ -97,6 +101,8 @@ def export_basin_boundaries(
     wanted = materialize(
         orders.ordered_boundaries(read_table(spark, data_dir, "build_orders"), source)
     )
+    if strict and (refused := wanted.where("status != 'exported'").first()):
+        raise ValueError(f"Cannot export {refused.huc!r} in {refused.srid!r}: {refused.status}")
     exported = wanted.where("status = 'exported'").select("huc", "name", "srid", "rings")
     written = write_table(exported, f"{output}/boundaries.geojson", POLYGON, overwrite)
     return wanted.drop("name", "rings").join(written.drop("name"), ["huc", "srid"], "left")

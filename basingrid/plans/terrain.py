@@ -39,7 +39,9 @@ _HYDRAULIC_INPUTS = [
 
 def mask_elevation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each block's elevation and land cover, null where its quality mask marks them untrusted."""
-    return blocks.mask_blocks(read_table(spark, data_dir, "dem_blocks"), ["elevation", "land_cover"])
+    return blocks.mask_blocks(
+        read_table(spark, data_dir, "dem_blocks"), ["elevation", "land_cover"]
+    )
 
 
 def clip_dem_to_boundary(spark: SparkSession, data_dir: str) -> DataFrame:

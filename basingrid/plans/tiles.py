@@ -106,9 +106,15 @@ def pack_cells_to_tiles(spark: SparkSession, data_dir: str, *, side: int = TILE_
 
 
 def retile_basins(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, side: int = TILE_SIDE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    side: int = TILE_SIDE,
+    unit_digits: int = 2,
 ) -> DataFrame:
     """Rewrite basins of mixed tile sizes into standard tiles, stored by basin in ``tiles``."""
     tiles = reshape.retile(read_table(spark, data_dir, "terrain_tiles"), TILE_LAYERS, (side, side))
-    store = TileStore(spark, f"{output_folder(spark, output, 'retile_basins')}/tiles")
+    output = output_folder(spark, output, "retile_basins")
+    store = TileStore(spark, f"{output}/tiles", unit_digits=unit_digits)
     return store.upsert(tiles).select(*TILE_KEY, *TILE_FRAME, *TILE_LAYERS)

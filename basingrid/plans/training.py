@@ -1,5 +1,6 @@
 """Jobs that train, tune, save and log flood classifiers.
 
+They read the input table, or the latest version in the catalog at ``datasets`` if that is given.
 Under ``output`` they keep an ``ExperimentStore``: ``models``, ``runs`` and ``selections``.
 """
 
@@ -13,15 +14,15 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basingrid.layers import DEFAULT_LEVEL, FLASH_LAYERS, THRESHOLD_RUNOFF
+from basingrid.layers import DEFAULT_LEVEL, FLASH_LAYERS
 from basingrid.models import FloodModel, monomials
 from basingrid.operators.evaluation import binned_metrics
 from basingrid.operators.features import fold_number, label_by_runoff, split_name
 from basingrid.operators.registry import MODEL_PREFIX, model_name
-from basingrid.operators.scoring import apply_model, by_level, level_columns, score_cells
+from basingrid.operators.scoring import apply_model, score_levels
 from basingrid.operators.training import Fit, Settings, TrainingSet, cross_validate
-from basingrid.plans.features import read_labelled
-from basingrid.plans.selection import run_selection, selection_name
+from basingrid.plans.selection import select_polynomial_terms, selection_name
+from basingrid.sources.datasets import read_training_data
 from basingrid.sources.experiments import ExperimentStore, Run, StoredSelection
 from basingrid.sources.versions import VersionedTable
 from basingrid.workspace import output_folder, small_frame
@@ -36,8 +37,14 @@ __all__ = [
 LEVELS = (1, 2, 3, 4, 5, 6)
 RIVERINE_EXPERIMENT = f"{MODEL_PREFIX}_Riverine"
 
+_GRID = (
+    "setting int, degree int, reg_param double, elastic_net double, mean_f1 double, is_best boolean"
+)
 
-def fit_levels(cells: DataFrame, levels: Sequence[int], settings: Settings) -> dict[int, FloodModel]:
+
+def fit_levels(
+    cells: DataFrame, levels: Sequence[int], settings: Settings
+) -> dict[int, FloodModel]:
     """One model per runoff level, all from the same scans of the training split."""
     labels = {f"label_{level}": label_by_runoff(level) for level in levels}
     train = cells.where("split = 'train'").withColumns(labels)
@@ -45,12 +52,6 @@ def fit_levels(cells: DataFrame, levels: Sequence[int], settings: Settings) -> d
         return dict(zip(levels, rows.fit_all([Fit(settings, label) for label in labels])))
 
 
-def score_levels(cells: DataFrame, models: Mapping[int, FloodModel], *keep: str) -> DataFrame:
-    """Usable flash cells once per level, with that level's label, probability and prediction."""
-    scored = score_cells(cells, level_columns(models), [*keep, THRESHOLD_RUNOFF])
-    return by_level(scored, models).withColumn("label", label_by_runoff(F.col("level")))
-
-
 def level_runs(
     cells: DataFrame,
     models: Mapping[int, FloodModel],
@@ -63,20 +64,19 @@ def level_runs(
     return [
         Run(
             model_name(level),
+            model,
             settings,
-            {row.split: row for row in metrics if row.level == level},
             started_at,
-            {"runoff": float(level), **tags},
+            {**tags, "runoff": float(level)},
+            {row.split: row for row in metrics if row.level == level},
         )
-        for level in models
+        for level, model in models.items()
     ]
 
 
-def _save_and_log(
-    store: ExperimentStore, cells: DataFrame, model: FloodModel, run: Run
-) -> DataFrame:
-    """Save a model, score the cells with it as reloaded, and log the run with their metrics."""
-    store.save_models({run.experiment: model})
+def _save_and_log(store: ExperimentStore, cells: DataFrame, run: Run) -> DataFrame:
+    """Save a run's model, score the cells with it as reloaded, and log the run with its metrics."""
+    store.save_models({run.experiment: run.model})
     model = store.load_models()[run.experiment]
     scored = apply_model(cells, model, [*model.layers, "label"])
     metrics = {row.split: row for row in binned_metrics(scored, ["split"]).collect()}
@@ -85,12 +85,12 @@ def _save_and_log(
 
 
 def _riverine_selection(
-    spark: SparkSession, data_dir: str, output: str, degree: int, count: int, seed: int
+    spark: SparkSession, data_dir: str, output: str, degree: int, **options: object
 ) -> StoredSelection:
     """The selection stored under ``output``, which is made first if there is none."""
     store, name = ExperimentStore(spark, output), selection_name("riverine", degree)
     if not store.has_selection(name):
-        run_selection(spark, data_dir, output, "riverine", degree, count, seed)
+        select_polynomial_terms(spark, data_dir, output, degree=degree, **options)
     return store.load_selection(name)
 
 
@@ -107,6 +107,7 @@ def train_runoff_models(
     threshold: float = 0.5,
     tolerance: float = 1e-6,
     seed: int = 1,
+    datasets: str | None = None,
 ) -> DataFrame:
     """Train, save and log one flash-flood classifier per runoff level.
 
@@ -114,20 +115,27 @@ def train_runoff_models(
     """
     started_at = datetime.now(UTC)
     settings = Settings(degree, reg_param, elastic_net, standardize, threshold, tolerance)
-    cells = read_labelled(spark, data_dir, "flash").withColumn("split", split_name(seed))
+    cells, tags = read_training_data(spark, data_dir, "flash", datasets)
+    cells = cells.withColumn("split", split_name(seed))
     store = ExperimentStore(spark, output_folder(spark, output, "train_runoff_models"))
     fitted = fit_levels(cells, levels, settings)
     store.save_models({model_name(level): model for level, model in fitted.items()})
 
     saved = store.load_models()
     models = {level: saved[model_name(level)] for level in levels}
-    store.log_runs(level_runs(cells, models, settings, started_at, {"seed": seed}))
+    store.log_runs(level_runs(cells, models, settings, started_at, {**tags, "seed": seed}))
     held_out = score_levels(cells.where("split = 'test'"), models, "huc", "pos")
     return held_out.select("level", "huc", "pos", "label", "probability", "prediction")
 
 
 def train_riverine_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, count: int = 4, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    count: int = 4,
+    seed: int = 1,
+    datasets: str | None = None,
 ) -> DataFrame:
     """Train the river-flood classifier, unpenalised, on the selected features and the same split.
 
@@ -136,14 +144,16 @@ def train_riverine_model(
     """
     started_at = datetime.now(UTC)
     output = output_folder(spark, output, "train_riverine_model")
-    terms, seed = _riverine_selection(spark, data_dir, output, 1, count, seed)
-    cells = read_labelled(spark, data_dir, "riverine").withColumn("split", split_name(seed))
-    settings = Settings()
+    terms, seed = _riverine_selection(
+        spark, data_dir, output, degree=1, count=count, seed=seed, datasets=datasets
+    )
+    cells, tags = read_training_data(spark, data_dir, "riverine", datasets)
+    cells, settings = cells.withColumn("split", split_name(seed)), Settings()
     with TrainingSet(cells.where("split = 'train'"), terms) as rows:
         model = rows.fit(settings)
 
-    run = Run(RIVERINE_EXPERIMENT, settings, {}, started_at, {"seed": seed})
-    scored = _save_and_log(ExperimentStore(spark, output), cells, model, run)
+    run = Run(RIVERINE_EXPERIMENT, model, settings, started_at, {**tags, "seed": seed})
+    scored = _save_and_log(ExperimentStore(spark, output), cells, run)
     return VersionedTable(spark, f"{output}/predictions").write(
         scored.select("huc", "pos", "label", "split", "probability", "prediction")
     )
@@ -159,6 +169,7 @@ def train_on_selected_terms(
     reg_params: Sequence[float] = (0.001, 0.01),
     folds: int = 3,
     seed: int = 1,
+    datasets: str | None = None,
 ) -> DataFrame:
     """Train the river-flood classifier on the selected polynomial terms, tuning only its penalty.
 
@@ -167,17 +178,19 @@ def train_on_selected_terms(
     """
     started_at = datetime.now(UTC)
     output = output_folder(spark, output, "train_on_selected_terms")
-    terms, seed = _riverine_selection(spark, data_dir, output, degree, count, seed)
-    cells = read_labelled(spark, data_dir, "riverine").withColumn("split", split_name(seed))
-    train = cells.where("split = 'train'").withColumn("fold", fold_number(folds, seed))
+    terms, seed = _riverine_selection(
+        spark, data_dir, output, degree, count=count, seed=seed, datasets=datasets
+    )
+    cells, tags = read_training_data(spark, data_dir, "riverine", datasets)
+    cells = cells.withColumns({"split": split_name(seed), "fold": fold_number(folds, seed)})
     grid = [Settings(degree, reg_param) for reg_param in reg_params]
-    scores, models = zip(*cross_validate(train, terms, grid, folds))
-    _, best, model = max(zip(scores, grid, models), key=lambda candidate: candidate[0])
+    scores, models = zip(*cross_validate(cells.where("split = 'train'"), terms, grid, folds))
+    best = scores.index(max(scores))
 
-    tags = {"seed": seed, "selected_terms": len(terms)}
-    run = Run(f"{RIVERINE_EXPERIMENT}_terms", best, {}, started_at, tags)
-    scored = _save_and_log(ExperimentStore(spark, output), cells, model, run)
-    return scored.withColumn("reg_param", F.lit(float(best.reg_param))).select(
+    tags = {**tags, "seed": seed, "selected_terms": len(terms)}
+    run = Run(f"{RIVERINE_EXPERIMENT}_terms", models[best], grid[best], started_at, tags)
+    scored = _save_and_log(ExperimentStore(spark, output), cells, run)
+    return scored.withColumn("reg_param", F.lit(float(run.settings.reg_param))).select(
         "huc", "pos", "label", "split", "reg_param", "probability", "prediction"
     )
 
@@ -193,24 +206,25 @@ def tune_classifier(
     elastic_nets: Sequence[float] = (0.0, 0.8),
     folds: int = 3,
     seed: int = 1,
+    datasets: str | None = None,
 ) -> DataFrame:
     """Compare settings of the flash-flood classifier by cross-validated F1.
 
-    The best is refitted on the whole training split, saved, and logged with its held-out metrics.
+    The best, as fitted on the whole training split, is saved and logged with its held-out metrics.
     """
     started_at = datetime.now(UTC)
-    cells = read_labelled(spark, data_dir, "flash", level).withColumn("split", split_name(seed))
-    train = cells.where("split = 'train'").withColumn("fold", fold_number(folds, seed))
+    cells, tags = read_training_data(spark, data_dir, "flash", datasets, level)
+    cells = cells.withColumns({"split": split_name(seed), "fold": fold_number(folds, seed)})
     grid = [Settings(*values) for values in product(degrees, reg_params, elastic_nets)]
-    scores, models = zip(*cross_validate(train, monomials(FLASH_LAYERS, max(degrees)), grid, folds))
+    terms = monomials(FLASH_LAYERS, max(degrees))
+    scores, models = zip(*cross_validate(cells.where("split = 'train'"), terms, grid, folds))
     best = scores.index(max(scores))
 
     store = ExperimentStore(spark, output_folder(spark, output, "tune_classifier"))
-    run = Run(model_name(level), grid[best], {}, started_at, {"runoff": float(level), "seed": seed})
-    _save_and_log(store, cells, models[best], run)
+    tags = {**tags, "seed": seed, "runoff": float(level)}
+    _save_and_log(store, cells, Run(model_name(level), models[best], grid[best], started_at, tags))
     rows = [
         {"setting": number, **vars(settings), "mean_f1": score, "is_best": number == best}
         for number, (settings, score) in enumerate(zip(grid, scores))
     ]
-    schema = "setting int, degree int, reg_param double, elastic_net double, mean_f1 double"
-    return small_frame(spark, rows, f"{schema}, is_best boolean")
+    return small_frame(spark, rows, _GRID)

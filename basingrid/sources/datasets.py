@@ -8,6 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from basingrid.layers import DEFAULT_LEVEL
+from basingrid.operators.features import labelled_cells
+from basingrid.sources.tables import read_table
 from basingrid.sources.versions import LATEST, VersionedTable
 from basingrid.workspace import collect_bounded, small_frame, union_all
 
@@ -54,7 +57,9 @@ class DatasetCatalog:
         rows = collect_bounded(self._catalog.read(), MAX_VERSIONS, "dataset versions")
         return sorted(rows, key=lambda row: (row.name, row.version))
 
-    def publish(self, tables: Mapping[str, DataFrame], tags: Mapping[str, str] | None = None) -> None:
+    def publish(
+        self, tables: Mapping[str, DataFrame], tags: Mapping[str, str] | None = None
+    ) -> None:
         """Publish, for each flood type, the versions above the latest that is already listed."""
         listed, added = self.entries(), []
         for flood_type, rows in tables.items():
@@ -69,8 +74,8 @@ class DatasetCatalog:
             batch = batches.versions()[-1]
             entry = {"name": name, "batch": batch, "location": batches.location(batch)}
             for (version,) in new:
-                own_tags = {"flood_type": flood_type, "dataset_version": str(version), **(tags or {})}
-                added.append({**entry, "version": version, "tags": own_tags})
+                standard = {"flood_type": flood_type, "dataset_version": str(version)}
+                added.append({**entry, "version": version, "tags": {**standard, **(tags or {})}})
         if added:
             rows = [*(entry.asDict() for entry in listed), *added]
             self._catalog.write(small_frame(self._spark, rows, _CATALOG))
@@ -85,3 +90,25 @@ class DatasetCatalog:
         batches = {entry.batch for entry in entries.values() if entry.version <= number}
         rows = union_all(map(self._batches(name).read, sorted(batches)))
         return Dataset(rows.where(F.col("since_version") <= number), number, entries[number].tags)
+
+
+def read_labelled(
+    spark: SparkSession, data_dir: str, flood_type: str, runoff: float = DEFAULT_LEVEL
+) -> DataFrame:
+    """The usable rows of a flood type's input table, with an integer ``label``."""
+    table = dataset_name(flood_type).replace("_data", "_cells")
+    return labelled_cells(read_table(spark, data_dir, table), flood_type, runoff)
+
+
+def read_training_data(
+    spark: SparkSession,
+    data_dir: str,
+    flood_type: str,
+    catalog: str | None,
+    runoff: float = DEFAULT_LEVEL,
+) -> tuple[DataFrame, dict[str, str]]:
+    """Labelled rows and their tags: the latest version in a catalog, or else the input table."""
+    if catalog is None:
+        return read_labelled(spark, data_dir, flood_type, runoff), {"flood_type": flood_type}
+    rows, _, tags = DatasetCatalog(spark, catalog).load(flood_type)
+    return labelled_cells(rows, flood_type, runoff), tags

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
@@ -42,6 +43,9 @@ METRICS = {
     "False negative rate": ("test", "fnr"),
 }
 
+_RUN_LOG = f"{SCHEMAS['training_runs']}, {COEFFICIENTS}"
+_CHOICE = "seed bigint, terms array<struct<ordinal: int, name: string, factors: array<string>>>"
+
 
 class StoredSelection(NamedTuple):
     """Selected terms, and the seed of the split that they were selected on."""
@@ -55,13 +59,14 @@ class Run:
     """One finished training run. ``metrics`` holds a row of metrics for each split."""
 
     experiment: str
+    model: FloodModel
     settings: Settings
-    metrics: Mapping[str, Row]
     started_at: datetime
-    tags: Mapping[str, object] = field(default_factory=dict)
+    tags: Mapping[str, object]
+    metrics: Mapping[str, Row] = field(default_factory=dict)
 
     def as_log_row(self, run_id: int) -> dict:
-        """The run as a row of the run log. An undefined F1 is logged as 0."""
+        """The run as a row of the run log, with its coefficients. An undefined F1 counts as 0."""
         metrics = {
             name: self.metrics[split][column] if split in self.metrics else None
             for name, (split, column) in METRICS.items()
@@ -77,6 +82,7 @@ class Run:
             "metrics": [{"name": name, "value": value} for name, value in metrics.items()],
             "params": [{"name": name, "value": str(value)} for name, value in params.items()],
             "tags": [{"name": name, "value": str(value)} for name, value in self.tags.items()],
+            **asdict(self.model),
         }
 
 
@@ -103,8 +109,7 @@ class ExperimentStore:
             for ordinal, term in enumerate(selection.chosen.model.terms)
             if term.weight != 0
         ]
-        schema = "seed bigint, terms array<struct<ordinal: int, name: string, factors: array<string>>>"
-        choice = small_frame(self._spark, [{"seed": seed, "terms": terms}], schema)
+        choice = small_frame(self._spark, [{"seed": seed, "terms": terms}], _CHOICE)
         self._selection(name, "choice").write(choice)
 
     def has_selection(self, name: str) -> bool:
@@ -127,7 +132,11 @@ class ExperimentStore:
         return {row.name: FloodModel.from_row(row) for row in rows}
 
     def log_runs(self, runs: Sequence[Run]) -> DataFrame:
-        """Append runs to the log, numbered after all that it holds, and return their rows."""
+        """Append runs to the log, numbered after all that it holds, and return their rows.
+
+        A new log starts at the current time in microseconds, to stay clear of other logs' numbers.
+        """
         last_id = self.runs.read().agg(F.max("run_id")).first()[0] if self.runs.exists() else None
-        rows = [run.as_log_row(run_id) for run_id, run in enumerate(runs, (last_id or 0) + 1)]
-        return self.runs.write(small_frame(self._spark, rows, SCHEMAS["training_runs"]))
+        first_id = time.time_ns() // 1000 if last_id is None else last_id + 1
+        rows = [run.as_log_row(run_id) for run_id, run in enumerate(runs, first_id)]
+        return self.runs.write(small_frame(self._spark, rows, _RUN_LOG))

@@ -53,7 +53,7 @@ class Folder:
 
 
 def count_row_groups(spark: SparkSession, path: str) -> tuple[int, int]:
-    """A Parquet file's number of row groups, each of which only one task can read, and its bytes."""
+    """A Parquet file's row groups, each of which only one task can read, and its size in bytes."""
     location = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(path))
     file = _java(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(
         location, spark._jsc.hadoopConfiguration()

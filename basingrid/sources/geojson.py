@@ -1,4 +1,4 @@
-"""Points and boundaries as GeoJSON with one feature per line, which any number of tasks can write."""
+"""Points and boundaries as GeoJSON with one feature per line, so that many tasks can write it."""
 
 from __future__ import annotations
 
@@ -51,5 +51,6 @@ def write_table(
         return VersionedTable(spark, path).write_once(lambda: rows, overwrite)
     if path.endswith(".geojson"):
         table = VersionedTable(spark, path, "json")
-        return from_features(table.write_once(lambda: to_features(rows, geometry), overwrite), geometry)
+        features = table.write_once(lambda: to_features(rows, geometry), overwrite)
+        return from_features(features, geometry)
     raise ValueError(f"Expected a path that ends in .geojson or .parquet, not {path!r}")

@@ -16,9 +16,9 @@ def from_mllib(fitted: PipelineModel) -> FloodModel:
     binary logistic regression, in this order.
     """
     stages = list(fitted.stages)
+    kinds = (VectorAssembler, PolynomialExpansion, StandardScalerModel, LogisticRegressionModel)
     assembler, expansion, scaler, regression = (
-        stages.pop(0) if stages and isinstance(stages[0], kind) else None
-        for kind in (VectorAssembler, PolynomialExpansion, StandardScalerModel, LogisticRegressionModel)
+        stages.pop(0) if stages and isinstance(stages[0], kind) else None for kind in kinds
     )
     if stages or assembler is None or regression is None:
         raise ValueError(f"Cannot convert the stages {[type(s).__name__ for s in fitted.stages]}")

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from basingrid.layers import FLASH_LAYERS, RIVERINE_FEATURES, THRESHOLD_RUNOFF, TILE_LAYERS
 from basingrid.schemas import columns_of_type
+from basingrid.sources.tile_store import TileStore
+from basingrid.sources.versions import VersionedTable
 
 _TILE = (
     "huc string, idx_0 int, idx_1 int, dims array<int>, lat array<double>, lon array<double>, "
@@ -67,9 +69,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, location: str | None = None
+) -> DataFrame:
+    """A table under its declared schema.
+
+    ``location`` replaces its usual place, with plain Parquet or with a table that a job stored,
+    such as published tiles or the updated registry.
+    """
+    if location:
+        stored = (TileStore if name == "terrain_tiles" else VersionedTable)(spark, location)
+        if stored.exists():
+            return stored.read()
+    return spark.read.schema(SCHEMAS[name]).parquet(location or table_path(data_dir, name))
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -53,7 +53,8 @@ def add_to_tally(table: UpsertTable, rows: DataFrame, version: int, **merged: Co
     """
 
     def totals(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*table.keys).agg(*(value.alias(name) for name, value in merged.items()))
+        aggregates = (value.alias(name) for name, value in merged.items())
+        return parts.groupBy(*table.keys).agg(*aggregates)
 
     fresh = totals(rows)
     if (before := table.read_before(version)) is not None:

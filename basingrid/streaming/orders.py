@@ -46,7 +46,9 @@ def stream_build_queue(
         contributions = (
             join_facts(found, finished, ["huc"], "left", spread_by=["order_id"])
             .where("overwrite or finished is null")
-            .selectExpr("huc", "1L as n_orders", "order_id as first_order_id", "placed_at as queued_at")
+            .selectExpr(
+                "huc", "1L as n_orders", "order_id as first_order_id", "placed_at as queued_at"
+            )
         )
         add_to_tally(
             queue,

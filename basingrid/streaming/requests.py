@@ -32,19 +32,24 @@ def stream_score_requests(
     output: str | None = None,
     *,
     prefix: str = MODEL_PREFIX,
+    tiles: str | None = None,
+    registry: str | None = None,
     files_per_batch: int | None = None,
     keep_running: bool = False,
 ) -> DataFrame:
-    """Answer each score request once in ``responses``; unreadable ones go to ``malformed_requests``."""
-    models = load_level_models(read_table(spark, data_dir, "model_registry"), prefix)
-    tiles = read_table(spark, data_dir, "terrain_tiles")
+    """Answer each score request once in ``responses``, and set ``malformed_requests`` aside.
+
+    ``tiles`` and ``registry`` give other locations for those tables, which are read at the start.
+    """
+    models = load_level_models(read_table(spark, data_dir, "model_registry", registry), prefix)
+    tile_table = read_table(spark, data_dir, "terrain_tiles", tiles)
     output = output_folder(spark, output, "stream_score_requests")
     responses = AppendTable(spark, f"{output}/responses")
     quarantine = AppendTable(spark, f"{output}/malformed_requests")
 
     def answer(requests: DataFrame, version: int) -> None:
         quarantine.write(malformed_requests(requests), version)
-        responses.write(answer_tiles(requests, tiles, models, ["probability"]), version)
+        responses.write(answer_tiles(requests, tile_table, models, ["probability"]), version)
 
     arriving = _new_requests(spark, data_dir, files_per_batch)
     run_batches(arriving, output, answer, keep_running)

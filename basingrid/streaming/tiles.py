@@ -9,7 +9,7 @@ from basingrid.operators.changes import as_version_zero, live_tiles, newer_chang
 from basingrid.operators.joins import join_facts
 from basingrid.operators.registry import load_level_model
 from basingrid.operators.scoring import score_tiles
-from basingrid.operators.validation import is_accepted, judge_tiles
+from basingrid.operators.validation import is_accepted, tile_verdicts
 from basingrid.sources.tables import read_table, stream_table
 from basingrid.sources.versions import AppendTable, UpsertTable
 from basingrid.streaming.batches import current_rows, first_arrivals, run_batches
@@ -28,7 +28,7 @@ def stream_tile_validation(
     files_per_batch: int | None = None,
     keep_running: bool = False,
 ) -> DataFrame:
-    """Judge each put once, in ``verdicts``, before it can reach the store.
+    """Check each put once, in ``verdicts``, before it can reach the store.
 
     Sound puts and all deletes pass on to ``accepted``; the other puts go to ``quarantine``.
     """
@@ -38,7 +38,7 @@ def stream_tile_validation(
     )
 
     def validate(changes: DataFrame, version: int) -> None:
-        judged = judge_tiles(changes.where("op = 'put'"), ["change_id", "huc"]).drop("has_origin")
+        judged = tile_verdicts(changes.where("op = 'put'"), ["change_id", "huc"]).drop("has_origin")
         judged = verdicts.write(judged.withColumn("accepted", is_accepted()), version)
         broken = judged.where("not accepted").select("change_id", "verdict")
         sorted_out = join_facts(changes, broken, ["change_id"], "left", spread_by=["change_id"])

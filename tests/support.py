@@ -79,7 +79,8 @@ def _standardized_terms(model, cells):
 
 def chances(model, cells):
     """A model's probabilities for a pandas frame, straight from the definition."""
-    margins = model.intercept + [term.weight for term in model.terms] @ _standardized_terms(model, cells)
+    weights = [term.weight for term in model.terms]
+    margins = model.intercept + weights @ _standardized_terms(model, cells)
     return np.exp(-np.logaddexp(0, -margins))
 
 
@@ -110,7 +111,7 @@ def query_tables(sql, data_dir):
 
 
 def _sorted(table):
-    """Rows in the order of their exact columns, then of their floats, then of their first entries."""
+    """Rows ordered by their exact columns, then their floats, then their lists' first entries."""
     exact, inexact, lists = [], [], []
     for column in table.columns:
         if pa.types.is_floating(column.type):
@@ -118,7 +119,9 @@ def _sorted(table):
         elif not pa.types.is_list(column.type):
             exact.append(column)
         elif pa.types.is_floating(column.type.value_type):
-            firsts = [values[0] if values else None for values in pc.list_slice(column, 0, 1).to_pylist()]
+            firsts = [
+                values[0] if values else None for values in pc.list_slice(column, 0, 1).to_pylist()
+            ]
             lists.append(pa.array(firsts, pa.float32()))
     keys = pa.table({str(place): key for place, key in enumerate(exact + inexact + lists)})
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))

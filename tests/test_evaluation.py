@@ -36,13 +36,18 @@ def test_tiles_and_cells_score_alike_and_incomplete_cells_keep_their_place(spark
         ("b", 0, 0, [None] * 4, [None] * 4),
     ]
     by_cell = scoring.apply_model(grid.explode_tiles(tiles, FLASH_LAYERS), model).dropna()
-    assert rows_of(by_cell, "local_pos", "probability", "prediction") == [(0, 0.5, 0), (2, chance, 1)]
+    assert rows_of(by_cell, "local_pos", "probability", "prediction") == [
+        (0, 0.5, 0),
+        (2, chance, 1),
+    ]
 
 
 @pytest.mark.parametrize("metrics", [evaluation.exact_metrics, evaluation.binned_metrics])
 def test_metrics_of_six_cells_by_hand_and_of_a_single_class(spark, metrics):
     pairs = [(0.9, 1), (0.8, 0), (0.8, 1), (0.4, 1), (0.3, 0), (0.1, 0)]
-    both, dry = rows_of(metrics(scored(spark, ("both", pairs), ("dry", [(0.0, 0), (1.0, 0)])), ["model"]))
+    both, dry = rows_of(
+        metrics(scored(spark, ("both", pairs), ("dry", [(0.0, 0), (1.0, 0)])), ["model"])
+    )
     assert both[1:5] == (2, 1, 2, 1)
     assert both[5:] == pytest.approx((2 / 3, 1 / 3, 1 / 3, 2 / 3, 2 / 3, 2 / 3, 5 / 6, 61 / 72))
     assert dry[1:] == (0, 1, 1, 0, None, None, 0.5, 0.5, 0, 0, None, None)
@@ -55,7 +60,9 @@ def test_exact_areas_do_not_depend_on_the_ranges(spark, monkeypatch):
     cells = scored(spark, ("m", zip(chances, rng.random(3000) < chances)))
     measured = evaluation.exact_metrics(cells.repartition(5), ["model"]).first()
     for name, area in {"areaUnderROC": measured.roc_auc, "areaUnderPR": measured.pr_auc}.items():
-        mllib = BinaryClassificationEvaluator(rawPredictionCol="probability", metricName=name, numBins=0)
+        mllib = BinaryClassificationEvaluator(
+            rawPredictionCol="probability", metricName=name, numBins=0
+        )
         assert area == pytest.approx(mllib.evaluate(cells), rel=1e-12)
 
 
@@ -83,7 +90,9 @@ def test_a_probability_on_a_threshold_is_not_above_it(spark):
     cells = scored(spark, ("m", [(percent / 100, 1) for percent in range(101)]))
     sweep = evaluation.threshold_sweep(cells, frame(spark, [("m",), ("unused",)], "model string"))
     assert rows_of(sweep, "model", "percent", "tp", "is_best") == [
-        (name, k, (100 - k) * (name == "m"), k == 1) for name in ("m", "unused") for k in range(1, 100)
+        (name, k, (100 - k) * (name == "m"), k == 1)
+        for name in ("m", "unused")
+        for k in range(1, 100)
     ]
 
 

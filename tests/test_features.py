@@ -10,6 +10,7 @@ from basingrid.layers import RIVERINE_FEATURES
 from basingrid.models import monomials, term_name
 from basingrid.operators import features
 from basingrid.plans import features as jobs
+from basingrid.sources.datasets import read_labelled
 from basingrid.sources.versions import VersionedTable
 from tests.support import frame, rows_of
 
@@ -47,7 +48,17 @@ def test_terms_are_named_in_the_order_of_the_expansion(spark):
     names = [term_name(factors) for factors in monomials("abc", 2)]
     assert names == ["a", "a*a", "b", "a*b", "b*b", "c", "a*c", "b*c", "c*c"]
     cells = frame(spark, [(2, 3, 5)], "a float, b float, c float")
-    assert features.add_polynomial_terms(cells, "abc", 2).first().terms == [2, 4, 3, 6, 9, 5, 10, 15, 25]
+    assert features.add_polynomial_terms(cells, "abc", 2).first().terms == [
+        2,
+        4,
+        3,
+        6,
+        9,
+        5,
+        10,
+        15,
+        25,
+    ]
     assert len(monomials(RIVERINE_FEATURES, 3)) == 164
 
 
@@ -97,6 +108,6 @@ def test_correlations_stay_accurate_far_from_zero(spark):
 
 def test_the_saved_scaler_scales_other_rows_alike(spark, tiny_dir, output):
     whole = jobs.standardize_features(spark, tiny_dir, output).where("label = 1")
-    flooded = jobs.read_labelled(spark, tiny_dir, "riverine").where("label = 1")
+    flooded = read_labelled(spark, tiny_dir, "riverine").where("label = 1")
     alone = features.standardize(flooded, VersionedTable(spark, f"{output}/scaler").read())
     assert rows_of(alone, "pos", "features") == rows_of(whole, "pos", "features")

@@ -33,7 +33,9 @@ def plain_cdf(depth, mu, sigma, shape):
 
 
 def plain_loss(periods, depths, pmp, atom_prob, *parameters):
-    exceedance = (1 - atom_prob) * (1 - plain_cdf(depths, *parameters) / plain_cdf(pmp, *parameters))
+    exceedance = (1 - atom_prob) * (
+        1 - plain_cdf(depths, *parameters) / plain_cdf(pmp, *parameters)
+    )
     with np.errstate(all="ignore"):
         return (((periods - 1 / exceedance) / periods) ** 2).sum(axis=-1)
 
@@ -96,7 +98,9 @@ def test_quantile_inverts_the_cdf_and_density_is_its_slope(spark, shape):
     tested, step = curve(shape), 1e-6
     (depth,) = values(spark, tested.quantile(F.lit(0.9)))
     slope = (tested.cdf(F.lit(depth + step)) - tested.cdf(F.lit(depth - step))) / (2 * step)
-    cdf, density, slope = values(spark, tested.cdf(F.lit(depth)), tested.density(F.lit(depth)), slope)
+    cdf, density, slope = values(
+        spark, tested.cdf(F.lit(depth)), tested.density(F.lit(depth)), slope
+    )
     assert (cdf, density) == pytest.approx((0.9, slope), rel=1e-8)
 
 
@@ -176,7 +180,9 @@ def test_basins_without_a_fit_are_listed_with_the_reason(spark, tmp_path, output
 
 def test_every_basin_of_the_table_gets_its_best_fit(spark, data_dir):
     points = frequency.frequency_points(read_table(spark, data_dir, "depth_frequencies")).toPandas()
-    fitted = fit_frequency_curves(spark, data_dir).join(read_table(spark, data_dir, "basins"), "huc")
+    fitted = fit_frequency_curves(spark, data_dir).join(
+        read_table(spark, data_dir, "basins"), "huc"
+    )
     rows = fitted.where("loss is not null").collect()
     assert len(rows) > 40
     for row in rows:

@@ -52,7 +52,10 @@ def test_a_tile_has_exactly_its_cells_whatever_its_array_holds(spark, stored, ex
     tiles = frame(spark, [tile("a", twi=stored)], "terrain_tiles")
     cells = grid.explode_tiles(tiles, ["twi", "heatmap_pluvial"])
     assert rows_of(cells, "local_pos", "twi") == list(enumerate(expected))
-    assert rows_of(reshape.layer_matrix(tiles, "twi")) == [("a", 0, expected[:2]), ("a", 1, expected[2:])]
+    assert rows_of(reshape.layer_matrix(tiles, "twi")) == [
+        ("a", 0, expected[:2]),
+        ("a", 1, expected[2:]),
+    ]
     assert reshape.retile(tiles, ["twi"]).first().twi == expected
 
 
@@ -65,7 +68,15 @@ def test_packing_then_expanding_returns_the_cells(spark, shape):
 
 
 def test_packing_takes_the_greatest_value_of_the_newest_rows_and_fills_gaps(spark):
-    values = [(0, 9.0, 1), (0, 2.0, 2), (0, 3.0, 2), (0, nan, 2), (2, 5.0, 1), (2, None, 2), (3, 7.0, 1)]
+    values = [
+        (0, 9.0, 1),
+        (0, 2.0, 2),
+        (0, 3.0, 2),
+        (0, nan, 2),
+        (2, 5.0, 1),
+        (2, None, 2),
+        (3, 7.0, 1),
+    ]
     schema = "huc string, n_rows bigint, n_cols bigint, pos bigint, v float, since int"
     cells = frame(spark, [("a", 2, 2, *row) for row in values], schema)
     packed = reshape.pack_tiles(cells, ["v"], version="since")

@@ -19,7 +19,8 @@ def plan_of(spark, tiny_dir, capsys):
 
 
 @pytest.mark.parametrize(
-    "job", ["list_basins", "basin_grid_dims", "basin_axis_extents", "basin_map_bounds", "tile_origins"]
+    "job",
+    ["list_basins", "basin_grid_dims", "basin_axis_extents", "basin_map_bounds", "tile_origins"],
 )
 def test_metadata_jobs_read_no_layer(plan_of, job):
     assert "array<float>" not in plan_of(job)
@@ -43,7 +44,9 @@ def test_cell_jobs_neither_shuffle_nor_leave_the_jvm(plan_of, job):
     assert not re.search(r"\bExchange|Python|Arrow|Pandas", plan_of(job))
 
 
-@pytest.mark.parametrize("job", ["design_flood_maps", "annual_flood_chance", "lookup_requested_tiles"])
+@pytest.mark.parametrize(
+    "job", ["design_flood_maps", "annual_flood_chance", "lookup_requested_tiles"]
+)
 def test_tiles_are_scored_where_they_are_read(plan_of, job):
     assert not re.search(r"\bExchange", plan_of(job))
 

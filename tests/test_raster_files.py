@@ -20,7 +20,9 @@ def encode(chunk, predictor):
         whole = chunk.view(chunk.dtype.str.replace("f", "i"))
         return np.diff(whole, prepend=0).astype(whole.dtype).tobytes()
     if predictor == 3:
-        octets = chunk.astype(chunk.dtype.newbyteorder(">")).view(np.uint8).reshape(*chunk.shape, -1)
+        octets = chunk.astype(
+            chunk.dtype.newbyteorder(">")
+        ).view(np.uint8).reshape(*chunk.shape, -1)
         planes = octets.transpose(0, 2, 1).reshape(len(chunk), -1)
         return np.diff(planes, prepend=0).astype(np.uint8).tobytes()
     return chunk.tobytes()
@@ -39,7 +41,11 @@ def geotiff(raster, dtype="<f4", tiled=False, big=False, compression=1, predicto
     sizes = list(map(len, chunks))
     offsets = np.cumsum([16, *sizes[:-1]]).tolist()
 
-    layout = {322: [16], 323: [16], 324: offsets, 325: sizes} if tiled else {273: offsets, 278: [8], 279: sizes}
+    layout = {322: [16], 323: [16], 324: offsets, 325: sizes} if tiled else {
+        273: offsets,
+        278: [8],
+        279: sizes,
+    }
     fields = {tag: ("I", values) for tag, values in {256: [width], 257: [height], **layout}.items()}
     fields |= {
         258: ("H", [cells.itemsize * 8]),
@@ -99,7 +105,9 @@ def test_every_layout_reads_back_the_same_raster(spark, tmp_path):
         np.testing.assert_array_equal(raster, np.where(RASTER == NO_DATA, np.nan, RASTER))
 
 
-@pytest.mark.parametrize("content", [b"made up: not a raster", geotiff(RASTER, compression=7)], ids=["text", "jpeg"])
+@pytest.mark.parametrize(
+    "content", [b"made up: not a raster", geotiff(RASTER, compression=7)], ids=["text", "jpeg"]
+)
 def test_an_unreadable_file_is_named_in_the_error(spark, tmp_path, content):
     (tmp_path / "huc_01.tif").write_bytes(content)
     with pytest.raises(PythonException, match="Cannot read .*huc_01.tif"):

@@ -28,7 +28,10 @@ def test_best_runs_are_registered_once_and_earlier_versions_stay(spark, tmp_path
         run(3, "Inundation_2_0", 0.5),
         run(5, "Inundation_2_0", 0.1, 0.8),
         run(6, "New Inundation", 0.2),
-        *(run(7 + n, "Inundation_dry", *scores) for n, scores in enumerate([[0], [nan], [inf], []])),
+        *(
+            run(7 + n, "Inundation_dry", *scores)
+            for n, scores in enumerate([[0], [nan], [inf], []])
+        ),
         run(11, "inundation", 0.7),
     ]
     models = [registered("Inundation_1_0", run_id=1), registered("Inundation_2_0", 9, run_id=5)]
@@ -39,7 +42,10 @@ def test_best_runs_are_registered_once_and_earlier_versions_stay(spark, tmp_path
         ("Inundation_dry", None, None, "none", None),
         ("New Inundation", 6, 0.2, "create", 1),
     ]
-    assert set(rows_of(registry.register_best_runs(spark, data, output), "action")) == {("keep",), ("none",)}
+    assert set(rows_of(registry.register_best_runs(spark, data, output), "action")) == {
+        ("keep",),
+        ("none",),
+    }
 
     stored = VersionedTable(spark, f"{output}/registry")
     assert stored.versions() == [0]
@@ -54,9 +60,17 @@ def test_best_runs_are_registered_once_and_earlier_versions_stay(spark, tmp_path
 
 
 def test_look_alike_names_serve_no_level_and_gaps_are_reported(spark, tmp_path, output):
-    names = ["Inundation_2_0", "Inundation_5_0", "Inundation_03_0", "Inundation_4_0\n", "A Riverine"]
+    names = [
+        "Inundation_2_0",
+        "Inundation_5_0",
+        "Inundation_03_0",
+        "Inundation_4_0\n",
+        "A Riverine",
+    ]
     tags = ["2.0", "5", "1e1", "4\n", "1"]
     models = [registered(n, tags=[{"name": "runoff", "value": t}]) for n, t in zip(names, tags)]
-    listed = registry.deployable_models(spark, write_tables(tmp_path, model_registry=models), output)
+    listed = registry.deployable_models(
+        spark, write_tables(tmp_path, model_registry=models), output
+    )
     assert rows_of(listed, "level", "runoff") == [(2, 2), (5, 5), (None, None), (None, None)]
     assert rows_of(VersionedTable(spark, f"{output}/missing_levels").read()) == [(1, 1), (3, 4)]

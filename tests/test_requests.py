@@ -52,7 +52,10 @@ def test_anything_else_is_malformed(spark):
         body().lower(),
         '{"Inputs": 7}',
         '{"Inputs": [1]}',
-        *(body(runoff=text) for text in ("NaN", '"NaN"', "1e999", '"heavy"', "true", "null", '"3f"')),
+        *(
+            body(runoff=text)
+            for text in ("NaN", '"NaN"', "1e999", '"heavy"', "true", "null", '"3f"')
+        ),
         *(body(huc=text) for text in ("71200040505", "null", "true", '["007"]', "{}")),
         *(body(row=text) for text in ("1.0", "1e1", '"1.5"', "2147483648", '""', "[1]", "false")),
         *(body()[:length] for length in range(len(body()))),
@@ -62,8 +65,14 @@ def test_anything_else_is_malformed(spark):
 
 def test_runoff_is_rounded_half_to_even_and_no_other_model_stands_in(spark, tmp_path):
     runoffs = ["2.5", "3.5", "0.4", "3", "-2", "1e300"]
-    models = [registered("Inundation_2_0", 9), registered("Inundation_2_0", 10), registered("Inundation_4_0")]
-    data = write_tables(tmp_path, score_requests=as_requests(map(body, runoffs)), model_registry=models)
+    models = [
+        registered("Inundation_2_0", 9),
+        registered("Inundation_2_0", 10),
+        registered("Inundation_4_0"),
+    ]
+    data = write_tables(
+        tmp_path, score_requests=as_requests(map(body, runoffs)), model_registry=models
+    )
     routes = rows_of(serving.route_requests(spark, data), "request_id", "level", "model_version")
     assert [route[1:] for route in routes] == [(2, 10), (4, 1), *[(None, None)] * 4]
 
@@ -78,7 +87,9 @@ def test_requests_are_answered_from_a_published_store(spark, tmp_path, output):
         model_registry=[registered("Trial_2_0")],
     )
     publishing.publish_tile_table(spark, data, output)
-    answers = serving.answer_score_requests(spark, data, output, prefix="Trial", tiles=f"{output}/tiles")
+    answers = serving.answer_score_requests(
+        spark, data, output, prefix="Trial", tiles=f"{output}/tiles"
+    )
     assert rows_of(answers, "request_id", "answer", "n_choices", "prediction") == [
         (0, "score", None, [0, 1]),
         (1, "basins", 1, None),

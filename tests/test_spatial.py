@@ -59,7 +59,9 @@ def test_points_in_holes_notches_overlaps_and_on_borders(spark, tmp_path, either
     ]
     placed = point_orders(point for point, *_ in cases)
     data = write_tables(tmp_path, basins=basins, build_orders=placed + placed[:2])
-    assert rows_of(sites.locate_sites(spark, data)) == [(n, *case[1:]) for n, case in enumerate(cases)]
+    assert rows_of(sites.locate_sites(spark, data)) == [
+        (n, *case[1:]) for n, case in enumerate(cases)
+    ]
     with pytest.raises(ValueError, match="has no basin"):
         sites.locate_sites(spark, data, strict=True)
 
@@ -83,7 +85,10 @@ def test_a_site_on_a_tile_border_belongs_to_the_tile_east_and_south_of_it(spark,
     points = [(4, -2), (3.999, -3), (5, -4), (6, -3), (3, -5)]
     placed = point_orders(points, huc="a") + [{"order_id": 5, "huc": "b", "lon": 4, "lat": -2}]
     sampled = spatial.sample_tiles(
-        frame(spark, placed, "build_orders"), frame(spark, tiles, "terrain_tiles"), ["twi"], "order_id"
+        frame(spark, placed, "build_orders"),
+        frame(spark, tiles, "terrain_tiles"),
+        ["twi"],
+        "order_id",
     )
     cells = [(1, 2, 0, 1), (1, 1, 3, None), (2, 2, 1, 2), *[(None,) * 4] * 3]
     assert [row[2:] for row in rows_of(sampled)] == cells
@@ -127,6 +132,8 @@ def test_boundaries_are_written_as_geojson_polygons(spark, tmp_path, output):
         basins=[basin(code, [(0, 0), (1, 0), (0, 1)], name=name), basin("020301030803")],
         build_orders=[{"order_id": 1, "huc": code}, {"order_id": 2, "huc": "020301030803"}],
     )
+    with pytest.raises(ValueError, match="no_boundary"):
+        sites.export_basin_boundaries(spark, data, output, strict=True)
     statuses = rows_of(sites.export_basin_boundaries(spark, data, output), "status")
     assert statuses == [("exported",), ("no_boundary",)]
     assert written_features(spark, f"{output}/boundaries.geojson") == [
@@ -139,7 +146,10 @@ def test_boundaries_are_written_as_geojson_polygons(spark, tmp_path, output):
 
 
 def test_exported_sites_are_kept_unless_overwrite_is_set(spark, tmp_path, output, caplog):
-    placed = [*point_orders([(0, 0), (0, 90)], srid="3857"), {"order_id": 2, "lon": 5, "srid": "4326"}]
+    placed = [
+        *point_orders([(0, 0), (0, 90)], srid="3857"),
+        {"order_id": 2, "lon": 5, "srid": "4326"},
+    ]
     first = write_tables(tmp_path / "first", build_orders=placed)
     second = write_tables(tmp_path / "second", build_orders=point_orders([(-58.66, -34.58)]))
     assert rows_of(sites.export_sites_geojson(spark, first, output)) == [(0, "3857", 0, 0)]

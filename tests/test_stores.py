@@ -62,22 +62,36 @@ def test_upserts_replace_whole_keys_and_are_compacted(spark, output, monkeypatch
 
 @pytest.mark.parametrize("digits", [2, 12])
 def test_one_basin_or_tile_is_read_alone(spark, output, digits):
-    rows = [tile("010000000001"), tile("010000000001", 0, 1, fill=2), tile("010000000002"), tile("")]
+    rows = [
+        tile("010000000001"),
+        tile("010000000001", 0, 1, fill=2),
+        tile("010000000002"),
+        tile(""),
+    ]
     TileStore(spark, output, unit_digits=digits).upsert(frame(spark, rows, "terrain_tiles"))
     store = TileStore(spark, output)
-    assert rows_of(store.read_tile("010000000001", 0, 1), "huc", "twi") == [("010000000001", [2] * 4)]
-    assert [store.read_basin(huc).count() for huc in ("010000000001", "10000000001", "")] == [2, 0, 1]
+    assert rows_of(store.read_tile("010000000001", 0, 1), "huc", "twi") == [
+        ("010000000001", [2] * 4)
+    ]
+    assert [
+        store.read_basin(huc).count() for huc in ("010000000001", "10000000001", "")
+    ] == [2, 0, 1]
 
 
 def test_publishing_replaces_only_the_basins_published_again(spark, tmp_path, output):
     first = [tile("01"), tile("01", 0, 1), tile("02"), tile("03")]
     second = [tile("01", fill=0.5), tile("02", twi=[1]), tile("04", 1, 1)]
     for name, tiles in {"first": first, "second": second, "again": second}.items():
-        publishing.publish_tile_table(spark, write_tables(tmp_path / name, terrain_tiles=tiles), output)
+        publishing.publish_tile_table(
+            spark, write_tables(tmp_path / name, terrain_tiles=tiles), output
+        )
     stored = TileStore(spark, f"{output}/tiles").read()
     assert rows_of(stored, "huc", "twi") == [("01", [0.5] * 4), ("02", [1] * 4), ("03", [1] * 4)]
     rejected = VersionedTable(spark, f"{output}/quarantine").read()
-    assert rows_of(rejected, "huc", "status", "twi") == [("02", "bad_array", [1]), ("04", "no_origin", [1] * 4)]
+    assert rows_of(rejected, "huc", "status", "twi") == [
+        ("02", "bad_array", [1]),
+        ("04", "no_origin", [1] * 4),
+    ]
 
 
 def test_merging_applies_each_change_once_and_a_late_put_revives_nothing(spark, tmp_path, output):
@@ -140,7 +154,9 @@ def test_scoring_resumes_with_the_unfinished_basins_and_follows_new_models(
     assert 0 < before[0].count() == 12 - after[0].count()
 
     maps.score_all_basins(spark, data, output)
-    add_file(data, "model_registry", arrow_table([registered("Inundation_2_0", 2)], "model_registry"))
+    add_file(
+        data, "model_registry", arrow_table([registered("Inundation_2_0", 2)], "model_registry")
+    )
     current = maps.score_all_basins(spark, data, output)
     assert rows_of(current, "level", "model_version") == [(1, 1)] * 6 + [(2, 2)] * 6
     assert maps.score_all_basins(spark, data, output, overwrite=True).count() == 12
@@ -170,7 +186,9 @@ def test_a_restarted_build_redoes_nothing_until_a_new_order_says_so(
     committed = stop_after(monkeypatch, 2)
     first, again = (rows_of(builds.make_basin_dataset(spark, two_slopes, output)) for _ in range(2))
     assert first == again and len(first) == 2 and len(committed) == 1
-    assert rows_of(VersionedTable(spark, f"{output}/unresolved_orders").read(), "order_id") == [(3,)]
+    assert rows_of(
+        VersionedTable(spark, f"{output}/unresolved_orders").read(), "order_id"
+    ) == [(3,)]
     assert VersionedTable(spark, f"{output}/validation").read().count() == 2 * 7
 
     order = dict(order_id=4, placed_at=datetime(2024, 2, 1, tzinfo=UTC), huc="01", overwrite=True)
@@ -181,7 +199,11 @@ def test_a_restarted_build_redoes_nothing_until_a_new_order_says_so(
 
 @pytest.mark.parametrize(
     ("order", "built"),
-    [({"point": (0.5, 0.5)}, ["01"]), ({"huc": "02"}, []), ({"huc": "02", "overwrite": True}, ["02"])],
+    [
+        ({"point": (0.5, 0.5)}, ["01"]),
+        ({"huc": "02"}, []),
+        ({"huc": "02", "overwrite": True}, ["02"]),
+    ],
 )
 def test_one_basin_is_built_by_point_or_by_code(spark, two_slopes, output, order, built):
     tiles = builds.make_basin_dataset(spark, two_slopes, output, **order)

@@ -61,12 +61,18 @@ def test_late_and_repeated_rows_and_a_restart_change_nothing(
     assert_matches_statement(result, job, data_dir)
 
     if job == "stream_score_requests":
-        assert ids_in(spark, output, "malformed_requests").isdisjoint(ids_in(spark, output, "responses"))
+        assert ids_in(spark, output, "malformed_requests").isdisjoint(
+            ids_in(spark, output, "responses")
+        )
     elif job == "stream_storm_alerts":
-        assert len(ids_in(spark, output, "alerts")) == sum(row.n_10_year for row in result.collect())
+        assert len(ids_in(spark, output, "alerts")) == sum(
+            row.n_10_year for row in result.collect()
+        )
     elif job == "stream_build_queue":
         invalid = "SELECT order_id FROM build_orders WHERE huc IS NOT NULL AND lon IS NOT NULL"
-        assert ids_in(spark, output, "unresolved_orders") > set(query_tables(invalid, data)[0].to_pylist())
+        assert ids_in(spark, output, "unresolved_orders") > set(
+            query_tables(invalid, data)[0].to_pylist()
+        )
     elif job == "stream_tile_validation":
         rejected = {row.change_id for row in result.where("not accepted").collect()}
         assert ids_in(spark, output, "quarantine") == rejected

@@ -86,7 +86,9 @@ def valley():
     """A winding valley with ties, pits, a lake below sea level, and voids."""
     rng = np.random.default_rng(3)
     rows, cols = np.indices((31, 18))
-    raster = np.rint(1.5 * rows + 2 * np.abs(cols - 9 - 4 * np.sin(rows / 3)) + rng.normal(size=rows.shape))
+    raster = np.rint(
+        1.5 * rows + 2 * np.abs(cols - 9 - 4 * np.sin(rows / 3)) + rng.normal(size=rows.shape)
+    )
     raster[rng.random(raster.shape) < 0.02] = np.nan
     raster[8:13, 3:12] = -4
     return raster
@@ -108,7 +110,8 @@ def test_a_three_by_three_slope_by_hand(spark):
     raster = np.array([[9, 8, 9], [7, 5, 7], [6, 2, 6.0]])
     layers = ["accumulation", "twi", *terrain.stream_layer_names({"n": 4})]
     cells = terrain.terrain_cells(frame(spark, as_blocks(raster), "dem_blocks"), layers, {"n": 4})
-    corner, flank, foot = (1, 3.565449, 4, 14.142136, 3), (1, 3.342306, 5, 14.142136, 8), (1, 3.218876, 4, 10, 8)
+    corner, flank = (1, 3.565449, 4, 14.142136, 3), (1, 3.342306, 5, 14.142136, 8)
+    foot = (1, 3.218876, 4, 10, 8)
     middle = [(1, 3.506558, 3, 10, 3), (4, 4.892852, 0, 0, 0), (9, None, 0, 0, 0)]
     sides = [corner, flank, foot]
     assert_cells(cells, {(r, c): (middle if c == 1 else sides)[r] for r, c in np.ndindex(3, 3)})
@@ -131,7 +134,9 @@ def test_flow_direction_does_not_depend_on_the_patches(blocks, valley, side):
 @pytest.mark.parametrize("side", [1, 6])
 def test_accumulation_crosses_patches(blocks, valley, side):
     walked = Walked(valley)
-    expected = {cell: (total, cell not in walked.flow) for cell, total in walked.accumulation.items()}
+    expected = {
+        cell: (total, cell not in walked.flow) for cell, total in walked.accumulation.items()
+    }
     assert_cells(terrain.flow_accumulation(blocks, side), expected)
 
 

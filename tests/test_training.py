@@ -10,7 +10,13 @@ from basingrid.models import FloodModel, Term, monomials
 from basingrid.operators import sums, training
 from basingrid.operators.scoring import apply_model
 from basingrid.operators.selection import PENALTIES, Step, search_penalty, select_terms
-from basingrid.operators.training import Fit, Settings, TrainingSet, cross_validate, train_classifier
+from basingrid.operators.training import (
+    Fit,
+    Settings,
+    TrainingSet,
+    cross_validate,
+    train_classifier,
+)
 from basingrid.sources.mllib import from_mllib, load_mllib_model
 from tests.support import assert_is_optimal, chances, frame
 
@@ -31,7 +37,9 @@ def mllib_fit(cells, settings):
     stages = [
         VectorAssembler(inputCols=list("abc"), outputCol="raw"),
         PolynomialExpansion(degree=settings.degree, inputCol="raw", outputCol="terms"),
-        StandardScaler(withMean=True, withStd=settings.standardize, inputCol="terms", outputCol="features"),
+        StandardScaler(
+            withMean=True, withStd=settings.standardize, inputCol="terms", outputCol="features"
+        ),
         LogisticRegression(
             regParam=settings.reg_param,
             elasticNetParam=settings.elastic_net,
@@ -45,7 +53,13 @@ def mllib_fit(cells, settings):
 
 
 def test_every_fit_of_a_family_reaches_its_own_optimum(cells):
-    grid = [Settings(3, 0.0), Settings(3, 0.002), Settings(3, 0.02, 1), Settings(3, 0.1, 0), Settings(3, 9)]
+    grid = [
+        Settings(3, 0.0),
+        Settings(3, 0.002),
+        Settings(3, 0.02, 1),
+        Settings(3, 0.1, 0),
+        Settings(3, 9),
+    ]
     with TrainingSet(cells, monomials("abc", 3)) as rows:
         models = rows.fit_all([Fit(settings) for settings in grid])
     for settings, model in zip(grid, models):
@@ -57,7 +71,10 @@ def test_a_first_guess_does_not_change_the_optimum(cells, monkeypatch):
     monkeypatch.setattr(training, "PILOT_ROWS", 100)
     absurd = FloodModel(40, (Term(("b",), 0, 1, -3),))
     with TrainingSet(cells, monomials("abc", 2)) as rows:
-        models = [rows.fit(Settings(2, 0.002)), *rows.fit_all([Fit(Settings(2, 0.002), guess=absurd)])]
+        models = [
+            rows.fit(Settings(2, 0.002)),
+            *rows.fit_all([Fit(Settings(2, 0.002), guess=absurd)]),
+        ]
     for model in models:
         assert_is_optimal(model, cells.toPandas(), 0.002)
 
@@ -99,7 +116,9 @@ def test_cross_validation_judges_each_fold_by_a_fit_without_it(cells):
         held_out = cells.where(f"fold = {fold}").toPandas()
         said = chances(model, held_out) > 0.3
         scores.append(2 * (said & held_out.label).sum() / (said.sum() + held_out.label.sum()))
-    (f1, refit), (hopeless, _) = cross_validate(cells, monomials("abc", 2), [settings, Settings(2, 9)], 3)
+    (f1, refit), (hopeless, _) = cross_validate(
+        cells, monomials("abc", 2), [settings, Settings(2, 9)], 3
+    )
     assert (f1, hopeless) == pytest.approx((np.mean(scores), 0))
     assert [term.factors for term in refit.active_terms] == [("a",), ("b",), ("c",)]
 

@@ -8,8 +8,8 @@ from basingrid.models import FloodModel, Term
 from basingrid.operators.features import split_name
 from basingrid.operators.registry import load_level_models
 from basingrid.operators.training import train_classifier
-from basingrid.plans import registry, selection, training
-from basingrid.plans.features import read_labelled
+from basingrid.plans import maps, publishing, registry, selection, training
+from basingrid.sources.datasets import read_labelled
 from basingrid.sources.experiments import METRICS, ExperimentStore
 from basingrid.sources.versions import VersionedTable
 from tests.support import assert_is_optimal, chances, roc_area, rows_of, write_tables
@@ -25,7 +25,8 @@ def test_every_step_of_the_path_is_an_optimum(spark, data_dir):
     cells = read_labelled(spark, data_dir, "flash").toPandas()
     path = selection.regularization_path(spark, data_dir).toPandas()
     assert len(path) == 81
-    for (penalty, intercept, n_nonzero), step in path.groupby(["reg_param", "intercept", "n_nonzero"]):
+    steps = path.groupby(["reg_param", "intercept", "n_nonzero"])
+    for (penalty, intercept, n_nonzero), step in steps:
         terms = [
             Term((name,), cells[name].mean(), cells[name].std(), weight)
             for name, weight in zip(step.feature, step.coefficient)
@@ -106,6 +107,18 @@ def test_tuning_saves_the_best_setting_refitted_on_the_training_split(spark, dat
     assert_is_optimal(model, train, best.reg_param, best.elastic_net)
 
 
+def test_models_go_from_a_published_dataset_through_the_registry_to_maps(spark, tiny_dir, output):
+    publishing.publish_dataset_versions(spark, tiny_dir, output)
+    training.train_runoff_models(spark, tiny_dir, output, levels=[7], degree=1, datasets=output)
+    plan = registry.register_best_runs(spark, tiny_dir, output, experiments=output)
+    assert rows_of(plan, "experiment", "action") == [("Inundation_7_0", "create")]
+
+    added = VersionedTable(spark, f"{output}/registry").read().where("name = 'Inundation_7_0'")
+    assert dict(added.first().tags)["dataset_version"] == "4"
+    scored = maps.score_all_basins(spark, tiny_dir, output, registry=f"{output}/registry")
+    assert not scored.where("level = 7 and n_flooded > 0").isEmpty()
+
+
 def test_retraining_goes_on_after_a_stop_and_registers_usable_models(
     spark, data_dir, tmp_path, output, monkeypatch
 ):

@@ -39,7 +39,7 @@ def test_every_rule_fires_just_past_its_limit(spark):
     ]
     tiles = frame(spark, rows, "terrain_tiles")
     severities = {row[:2]: row.severity for row in validation.check_layers(tiles).collect()}
-    verdicts = dict(rows_of(validation.judge_tiles(tiles, ["huc"]), "huc", "verdict"))
+    verdicts = dict(rows_of(validation.tile_verdicts(tiles, ["huc"]), "huc", "verdict"))
     assert [
         (layer, start, severities[str(number), layer], verdicts[str(number)])
         for number, (layer, start, *_) in enumerate(CASES)
@@ -47,7 +47,9 @@ def test_every_rule_fires_just_past_its_limit(spark):
 
 
 def test_buffer_cells_are_not_holes(spark):
-    tiles = frame(spark, [tile("a", **dict.fromkeys(TILE_LAYERS, [1, None, nan, 1]))], "terrain_tiles")
+    tiles = frame(
+        spark, [tile("a", **dict.fromkeys(TILE_LAYERS, [1, None, nan, 1]))], "terrain_tiles"
+    )
     assert set(rows_of(validation.check_layers(tiles), "n_cells", "severity")) == {(2, "ok")}
 
 
