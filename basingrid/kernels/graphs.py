@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -50,28 +51,50 @@ def _lowest_per_pair(edges: Edges, n_nodes: int) -> Edges:
     return Edges(a[kept], b[kept], edges.height[order[kept]])
 
 
-def spill(edges: Edges, pinned: np.ndarray) -> tuple[np.ndarray, np.ndarray, Edges]:
-    """Let every node overflow until it reaches a pinned one.
+def _merges(edges: Edges, pinned: np.ndarray) -> Iterator[tuple[Edges, np.ndarray, Edges]]:
+    """Merge all free nodes across their lowest edge, again and again, as in Boruvka's algorithm.
 
-    Returns the pinned node that each node spills to, the height it must fill to on the way, and
-    the edges that remain between pinned nodes. As in Boruvka's algorithm, all free nodes merge
-    across their lowest edge at once, which at least halves their number in each pass.
+    Each pass at least halves their number. It yields each free node's lowest edge, the node that
+    every node has merged into, and the edges that are left.
     """
-    nodes = np.arange(pinned.size)
-    outlet, level = nodes, np.full(nodes.size, -np.inf)
+    edges = _lowest_per_pair(edges, pinned.size)
     while True:
-        a, b, height = edges = _lowest_per_pair(edges, nodes.size)
-        lowest = np.full(nodes.size, a.size)
+        a, b, height = edges
+        lowest = np.full(pinned.size, a.size)
         np.minimum.at(lowest, a, np.arange(a.size))
         np.minimum.at(lowest, b, np.arange(a.size))
         free = np.flatnonzero((lowest < a.size) & ~pinned)
         if not free.size:
-            return outlet, level, edges
-        chosen = lowest[free]
-        successor, sill = np.full(nodes.size, -1), np.full(nodes.size, -np.inf)
-        successor[free], sill[free] = a[chosen] + b[chosen] - free, height[chosen]
-        facing = (successor[successor[free]] == free) & (free < successor[free])
-        successor[free[facing]] = -1
+            return
+        chosen = Edges(free, a[lowest[free]] + b[lowest[free]] - free, height[lowest[free]])
+        successor = np.full(pinned.size, -1)
+        successor[free] = chosen.b
+        successor[free[(successor[chosen.b] == free) & (free < chosen.b)]] = -1
         merged, _ = trace(successor)
+        edges = _lowest_per_pair(Edges(merged[a], merged[b], height), pinned.size)
+        yield chosen, merged, edges
+
+
+def spill(edges: Edges, pinned: np.ndarray) -> tuple[np.ndarray, np.ndarray, Edges]:
+    """Let every node overflow until it reaches a pinned one.
+
+    Returns the pinned node that each node spills to, the height it must fill to on the way, and
+    the edges that remain between pinned nodes.
+    """
+    outlet, level, remaining = np.arange(pinned.size), np.full(pinned.size, -np.inf), edges
+    for chosen, merged, remaining in _merges(edges, pinned):
+        sill = np.full(pinned.size, -np.inf)
+        sill[chosen.a] = chosen.height
         outlet, level = merged[outlet], np.maximum(level, sill[outlet])
-        edges = Edges(merged[a], merged[b], height)
+    return outlet, level, remaining
+
+
+def spanning_edges(edges: Edges) -> Edges:
+    """Fewer edges than nodes, which still connect every two nodes at the same water level."""
+    nodes, ends = np.unique([edges.a, edges.b], return_inverse=True)
+    passes = _merges(Edges(*ends.reshape(2, -1), edges.height), np.zeros(nodes.size, bool))
+    chosen = [lowest for lowest, _, _ in passes]
+    if not chosen:
+        return edges
+    a, b, height = _lowest_per_pair(Edges(*map(np.concatenate, zip(*chosen))), nodes.size)
+    return Edges(nodes[a], nodes[b], height)

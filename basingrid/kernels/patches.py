@@ -78,14 +78,14 @@ class Patch:
         rows, columns = np.divmod(np.asarray(nodes, np.int64), ROW_STRIDE)
         return (rows - self.top) * self.width + columns - self.left
 
-    def _around(self, values: np.ndarray) -> np.ndarray:
-        """The values of the eight neighbours of every own cell."""
-        return values[self.own[:, None] + self._shifts]
-
     @cached_property
     def rim(self) -> np.ndarray:
         """The own cells that touch ground of another patch."""
-        return self.own[self._around(self.halo).any(axis=1)] if self.halo.any() else self.own[:0]
+        outermost = np.zeros(self.elevation.size, bool)
+        outermost[self.own] = True
+        outermost.reshape(self.height, self.width)[2:-2, 2:-2] = False
+        cells = np.flatnonzero(outermost)
+        return cells[self.halo[cells[:, None] + self._shifts].any(axis=1)]
 
     @cached_property
     def flow(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,9 +94,12 @@ class Patch:
         Sinks, and all cells that are not own, have no receiver and a slope of NaN.
         """
         steps = self.cell_size * np.array([math.sqrt(r * r + c * c) for r, c in NEIGHBOURS])
-        slopes = np.fmax((self.elevation[self.own, None] - self._around(self.elevation)) / steps, 0)
-        way = slopes.argmax(axis=1)
-        steepest = slopes[np.arange(way.size), way]
+        height = self.elevation[self.own]
+        steepest, way = np.zeros(height.size), np.zeros(height.size, np.int8)
+        for direction, (shift, distance) in enumerate(zip(self._shifts, steps)):
+            drop = (height - self.elevation[self.own + shift]) / distance
+            way[drop > steepest] = direction
+            np.fmax(steepest, drop, out=steepest)
         drains = steepest > 0
         cells, way = self.own[drains], way[drains]
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basingrid.functions.coordinates import MERCATOR
+from basingrid.kernels.graphs import spanning_edges
 from basingrid.kernels.patches import ROW_STRIDE, Patch
 from basingrid.layers import TILE_FRAME, TILE_KEY, TILE_SIDE
 from basingrid.operators.joins import join_facts
@@ -291,7 +292,7 @@ def fill_depressions(blocks: DataFrame, side: int = TILE_SIDE) -> DataFrame:
     """Per ground cell, the lowest level at which its water can leave the basin's ground."""
 
     def passes(patch: Patch, _: Mapping) -> Iterator[dict]:
-        a, b, height = patch.overflow()[2]
+        a, b, height = spanning_edges(patch.overflow()[2])
         nodes = np.append(patch.nodes(np.arange(patch.elevation.size)), NOWHERE)
         yield {"node": nodes[a], "next": nodes[b], "height": height}
 

@@ -6,13 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+READER_BATCH_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
+RASTER_ROWS_PER_BATCH = 16
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A full tile is 3 MB, so the default batch of 4,096 rows would not fit in a task's memory.
-    "spark.sql.parquet.columnarReaderBatchSize": "128",
     # The JVM interprets longer methods; past this size Spark splits generated code instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column triples the time to build a wide plan.
@@ -24,6 +25,16 @@ SETTINGS = {
 }
 
 
+def allow_raster_rows(spark: SparkSession) -> None:
+    """Have Parquet read in small batches, unless the session has chosen a size of its own.
+
+    A full tile is 3 MB, so Spark's default of 4,096 rows runs executors out of memory. The setting
+    exists only per session, but costs narrow tables nothing that can be measured.
+    """
+    if spark.conf.get(READER_BATCH_SETTING, None) is None:
+        spark.conf.set(READER_BATCH_SETTING, RASTER_ROWS_PER_BATCH)
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from basingrid.layers import FLASH_LAYERS, RIVERINE_FEATURES, THRESHOLD_RUNOFF, TILE_LAYERS
 from basingrid.schemas import columns_of_type
+from basingrid.session import allow_raster_rows
 from basingrid.sources.tile_store import TileStore
 from basingrid.sources.versions import VersionedTable
 
@@ -63,6 +64,14 @@ SCHEMAS = {
     ),
 }
 
+RASTER_TABLES = ("terrain_tiles", "tile_changes", "dem_blocks")
+
+
+def _session_for(spark: SparkSession, name: str) -> SparkSession:
+    if name in RASTER_TABLES:
+        allow_raster_rows(spark)
+    return spark
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies."""
@@ -81,12 +90,13 @@ def read_table(
         stored = (TileStore if name == "terrain_tiles" else VersionedTable)(spark, location)
         if stored.exists():
             return stored.read()
-    return spark.read.schema(SCHEMAS[name]).parquet(location or table_path(data_dir, name))
+    reader = _session_for(spark, name).read.schema(SCHEMAS[name])
+    return reader.parquet(location or table_path(data_dir, name))
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under the schema of its files, for checks on their types."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return _session_for(spark, name).read.parquet(table_path(data_dir, name))
 
 
 def require_types(frame: DataFrame, schema: str) -> None:
@@ -105,7 +115,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table as a stream of the files that arrive in it, under its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = _session_for(spark, name).readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source wants a folder or a pattern; the braces let it take a single file too.

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basingrid.operators.joins import join_facts
+from basingrid.session import allow_raster_rows
 from basingrid.sources.files import Folder
 from basingrid.workspace import union_all
 
@@ -45,14 +46,19 @@ class _Write(NamedTuple):
     folder: str
 
 
-def _write_options(rows: DataFrame) -> dict[str, str]:
-    """Ask for the marker, and spare raster layers the dictionaries and statistics of Parquet."""
-    layers = [name for name, kind in rows.dtypes if kind in ("array<float>", "array<double>")]
-    extras = ("enable.dictionary", "column.statistics.enabled", "size.statistics.enabled")
-    return {
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-        **{f"parquet.{extra}#{name}.list.element": "false" for name in layers for extra in extras},
-    }
+def _raster_layers(schema: StructType) -> list[str]:
+    kinds = ("array<float>", "array<double>")
+    return [field.name for field in schema if field.dataType.simpleString() in kinds]
+
+
+def _write_options(schema: StructType) -> dict[str, str]:
+    """Ask for the marker, and fit Parquet to rows that may be megabytes of distinct numbers."""
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    for layer in _raster_layers(schema):
+        options |= {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "16"}
+        for extra in ("enable.dictionary", "column.statistics.enabled", "size.statistics.enabled"):
+            options[f"parquet.{extra}#{layer}.list.element"] = "false"
+    return options
 
 
 class VersionedTable:
@@ -92,8 +98,13 @@ class VersionedTable:
 
     def _load(self, *writes: _Write) -> DataFrame:
         schema = json.loads(self._root.read_text(f"{writes[0].folder}/{_SCHEMA_FILE}"))
-        folders = [f"{self.path}/{write.folder}" for write in writes]
-        return self.spark.read.load(folders, self._format, StructType.fromJson(schema))
+        return self._scan([write.folder for write in writes], StructType.fromJson(schema))
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if _raster_layers(schema):
+            allow_raster_rows(self.spark)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.load(paths, self._format, schema)
 
     def _save(
         self, rows: DataFrame, version: int | None, partition_by: Sequence[str], is_whole: bool
@@ -104,10 +115,10 @@ class VersionedTable:
         folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}{'' if is_whole else '-upsert'}"
         # The stored schema keeps leading zeros in partition values, and empty tables readable.
         self._root.create_text(f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
-        rows.write.options(**_write_options(rows)).save(
+        rows.write.options(**_write_options(rows.schema)).save(
             f"{self.path}/{folder}", self._format, "append", list(partition_by) or None
         )
-        return self.spark.read.load(f"{self.path}/{folder}", self._format, rows.schema)
+        return self._scan([folder], rows.schema)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
