@@ -49,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder of the input tables")
+        command.add_argument("data_dir", help="the folder of the input tables or files")
         command.add_argument("--save", metavar="PATH", help="a new Parquet folder for the result")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if option := _OPTIONS.get(parameter.annotation.removesuffix(" | None")):
@@ -61,10 +61,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save its result or show its first rows."""
     options = vars(build_parser().parse_args(arguments))
-    job, save = options.pop("job"), options.pop("save")
+    job, data_dir, save = (options.pop(name) for name in ("job", "data_dir", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("basingrid").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    result = job(build_session(), data_dir, **options)
     if save:
         result.write.parquet(save)
     else:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +49,16 @@ def split_layer(cells: np.ndarray, sizes: np.ndarray, missing: np.ndarray) -> pa
     return pa.ListArray.from_arrays(offsets, pa.array(cells, mask=missing))
 
 
+def tile_columns(layers: Sequence[str], tiles: Sequence[np.ndarray]) -> dict[str, pa.ListArray]:
+    """One column per layer, from each tile's stacked layers, with null for missing values."""
+    flat = [tile.reshape(len(layers), -1) for tile in tiles]
+    sizes = np.array([tile.shape[1] for tile in flat])
+    return {
+        layer: split_layer(cells, sizes, ~np.isfinite(cells))
+        for layer, cells in zip(layers, np.hstack(flat))
+    }
+
+
 def basin_batches(
     parts: Iterable[tuple[str, Mapping[str, np.ndarray]]], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:

@@ -33,12 +33,43 @@ TAGS = {
 }
 FIELD_TYPES = {1: "B", 2: "s", 3: "H", 4: "I", 12: "d", 16: "Q"}
 SAMPLE_KINDS = {1: "u", 2: "i", 3: "f"}
-UNCOMPRESSED, DEFLATE, OLD_DEFLATE = 1, 8, 32946
+UNCOMPRESSED, LZW, DEFLATE, OLD_DEFLATE = 1, 5, 8, 32946
+LZW_CLEAR, LZW_END = 256, 257
 NO_PREDICTOR, HORIZONTAL_PREDICTOR, FLOAT_PREDICTOR = 1, 2, 3
 RASTER_TYPE_KEY, GEOGRAPHIC_KEY, PROJECTED_KEY = 1025, 2048, 3072
 PIXEL_IS_POINT = 2
 
 
+def _unpack_lzw(data: bytes) -> bytes:
+    """TIFF's LZW: codes of 9 to 12 bits, high bits first, which widen one code early."""
+    table = [bytes([value]) for value in range(256)] + [b"", b""]
+    output, previous, bits, n_bits = [], b"", 0, 0
+    for byte in data:
+        bits, n_bits = bits << 8 | byte, n_bits + 8
+        if n_bits < (width := min((len(table) + 1).bit_length(), 12)):
+            continue
+        n_bits -= width
+        code, bits = divmod(bits, 1 << n_bits)
+        if code == LZW_END:
+            break
+        if code == LZW_CLEAR:
+            table, previous = table[: LZW_END + 1], b""
+            continue
+        entry = table[code] if code < len(table) else previous + previous[:1]
+        if previous:
+            table.append(previous + entry[:1])
+        output.append(previous := entry)
+    return b"".join(output)
+
+
+UNPACKERS = {
+    UNCOMPRESSED: bytes,
+    LZW: _unpack_lzw,
+    DEFLATE: zlib.decompress,
+    OLD_DEFLATE: zlib.decompress,
+}
+
+
 def _read_tags(file: pa.NativeFile) -> tuple[str, dict[str, tuple]]:
     """The byte order, and the known tags of the first image."""
     head = file.read_at(16, 0)
@@ -70,8 +101,8 @@ def list_chunks(file: pa.NativeFile) -> Iterator[dict[str, Any]]:
     order, tags = _read_tags(file)
     first = {name: values[0] for name, values in tags.items()}
     compression = first.get("compression", UNCOMPRESSED)
-    if first.get("bands", 1) != 1 or compression not in (UNCOMPRESSED, DEFLATE, OLD_DEFLATE):
-        raise ValueError("only single-band rasters, plain or deflated, can be read")
+    if first.get("bands", 1) != 1 or compression not in UNPACKERS:
+        raise ValueError("only single-band rasters, plain, LZW or deflated, can be read")
     if not {"scale", "tiepoint", "geokeys"} <= tags.keys():
         raise ValueError("the raster is not placed on a north-up grid")
 
@@ -86,7 +117,7 @@ def list_chunks(file: pa.NativeFile) -> Iterator[dict[str, Any]]:
         "cell_height": y_step,
         "nodata": float(first["nodata"].rstrip(b"\0")) if "nodata" in first else None,
         "dtype": f"{order}{SAMPLE_KINDS[first.get('sample_format', 1)]}{first['bits'] // 8}",
-        "deflated": compression != UNCOMPRESSED,
+        "compression": compression,
         "predictor": first.get("predictor", NO_PREDICTOR),
         "stored_width": chunk_width,
     }
@@ -107,7 +138,7 @@ def list_chunks(file: pa.NativeFile) -> Iterator[dict[str, Any]]:
 def decode_chunk(data: bytes, chunk: Mapping[str, Any]) -> np.ndarray:
     """The row-major floats of one chunk from ``list_chunks``, with NaN for no data."""
     dtype, height, width = np.dtype(chunk["dtype"]), chunk["height"], chunk["stored_width"]
-    data = zlib.decompress(data) if chunk["deflated"] else data
+    data = UNPACKERS[chunk["compression"]](data)
     rows = np.frombuffer(data, np.uint8, height * width * dtype.itemsize).reshape(height, -1)
     if chunk["predictor"] == FLOAT_PREDICTOR:
         planes = rows.cumsum(axis=1, dtype=np.uint8).reshape(height, dtype.itemsize, width)

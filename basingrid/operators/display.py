@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +13,22 @@ from basingrid.functions.values import present, quoted
 from basingrid.layers import TILE_KEY
 from basingrid.operators.grid import explode_tiles
 from basingrid.operators.joins import join_facts
+from basingrid.workspace import spread
 
 Ramp = Sequence[tuple[int, int, int, int]]
 
 PIXELS_PER_DEGREE = 3600
 CHANNELS = ("red", "green", "blue", "alpha")
-BLUE_TO_YELLOW: Ramp = tuple((i, i, 255 - i, 255) for i in range(256))
+
+
+def gradient(stops: Mapping[float, tuple[int, int, int]], size: int = 256) -> Ramp:
+    """An opaque ramp through (red, green, blue) colours at rising places from 0 to 1."""
+    places = np.linspace(0, 1, size)
+    channels = [np.interp(places, list(stops), levels) for levels in zip(*stops.values())]
+    return tuple((*colour, 255) for colour in np.rint(channels).astype(int).T.tolist())
+
+
+BLUE_TO_YELLOW = gradient({0: (0, 0, 255), 1: (255, 255, 0)})
 
 
 def _with_pixels(tiles: DataFrame, per_degree: int) -> DataFrame:
@@ -90,7 +101,7 @@ def warp_to_lonlat(
     tile emits its own pixels, so no value is shuffled, and those that ``step`` thins out are never
     made.
     """
-    tiles = _with_pixels(tiles, per_degree)
+    tiles = _with_pixels(spread(tiles, *TILE_KEY), per_degree)
     if step > 1:
         tiles = _thin(tiles, step)
     names = [quoted(layer) for layer in layers]

@@ -27,9 +27,10 @@ RATES = {
     "f1": "try_divide(2 * tp, 2 * tp + fp + fn)",
 }
 
-# Estimates put the log-odds between -LOG_ODDS_LIMIT and LOG_ODDS_LIMIT into bins this wide.
+# Estimates put the log-odds into bins this wide. Chances closer to 0 or 1 than SMALLEST_CHANCE are
+# not told apart, which leaves about 12,000 bins.
 BIN_WIDTH = 1 / 128
-LOG_ODDS_LIMIT = 50
+SMALLEST_CHANCE = 1e-20
 
 _PAIRS = "double(sum(wet)) * sum(dry)"
 _BINNED_ROC = f"try_divide(sum(dry * (hits - wet / 2)), {_PAIRS})"
@@ -52,11 +53,8 @@ def confusion(scored: DataFrame, by: Sequence[str | Column]) -> DataFrame:
 
 def _score_bin() -> Column:
     """A bin number that rises with the probability, and is as fine near 0 and 1 as in between."""
-    log_odds = (
-        f"greatest(ln(probability), -{LOG_ODDS_LIMIT})"
-        f" - greatest(ln(1 - probability), -{LOG_ODDS_LIMIT})"
-    )
-    return F.expr(f"floor(({log_odds}) / {BIN_WIDTH}D) as score")
+    odds = f"(probability + {SMALLEST_CHANCE}) / (1 - probability + {SMALLEST_CHANCE})"
+    return F.expr(f"floor(ln({odds}) / {BIN_WIDTH}D) as score")
 
 
 def _with_rates(areas: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -73,7 +71,7 @@ def exact_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _from_top_bin(by: Sequence[str]) -> WindowSpec:
-    """A window over a group's bins, of which there are at most 2 * LOG_ODDS_LIMIT / BIN_WIDTH."""
+    """A window over a group's bins, whose number does not grow with the cells."""
     return Window.partitionBy(*by).orderBy(F.desc("score"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from basingrid.functions.predictions import margin, margin_at, probability, shapley_value
 from basingrid.models import FloodModel
 from basingrid.operators.features import feature_means
+from basingrid.workspace import spread
 
 
 def _attributions(model: FloodModel, means: Mapping[str, float]) -> Column:
@@ -41,15 +42,17 @@ def feature_importance(
         F.struct(
             F.expr(f"{level} as level"),
             F.expr(f"{ordinal} as ordinal"),
-            F.avg(F.abs(shapley_value(model, layer, means))).alias("importance"),
+            F.sum(F.abs(shapley_value(model, layer, means))).alias("total"),
         )
         for level, model in models.items()
         for ordinal, layer in enumerate(layers)
     ]
     ranking = Window.partitionBy("level").orderBy(F.desc("importance"), "ordinal")
     return (
-        cells.agg(F.array(*rows).alias("rows"))
-        .select(F.inline("rows"))
+        spread(cells.select(*layers))
+        .agg(F.array(*rows).alias("rows"), F.count("*").alias("n_cells"))
+        .select(F.inline("rows"), "n_cells")
+        .withColumn("importance", F.try_divide("total", "n_cells"))
         .select(
             "level",
             F.lit(list(layers))[F.col("ordinal")].alias("feature"),

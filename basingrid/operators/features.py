@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from basingrid.functions.values import all_present, any_present, quoted, sql_double, sql_product
 from basingrid.layers import DEFAULT_LEVEL, FLASH_LAYERS, RIVERINE_FEATURES, THRESHOLD_RUNOFF
 from basingrid.operators.grid import expand_tiles
-from basingrid.workspace import collect_bounded
+from basingrid.workspace import collect_bounded, spread
 
 CELL_KEY = ("huc", "pos")
 TEST_SHARE = 0.05
@@ -109,7 +109,7 @@ def add_polynomial_terms(cells: DataFrame, features: Sequence[str], degree: int)
     """Add ``terms``, the array of all products of present features in ``monomials`` order."""
     raw = array_to_vector(F.array(*features).cast("array<double>"))
     expansion = PolynomialExpansion(degree=degree, inputCol="_raw", outputCol="terms")
-    expanded = expansion.transform(cells.withColumn("_raw", raw))
+    expanded = expansion.transform(spread(cells).withColumn("_raw", raw))
     return expanded.withColumn("terms", vector_to_array("terms")).drop("_raw")
 
 

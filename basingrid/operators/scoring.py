@@ -161,7 +161,7 @@ def score_cells(
             yield pa.record_batch([*batch.select(keep).columns, *chances], [*keep, *models])
 
     schema = schema_of(cells, keep, **dict.fromkeys(models, "double"))
-    return cells.select(*_once(*keep, *layers)).mapInArrow(run, schema)
+    return spread(cells.select(*_once(*keep, *layers))).mapInArrow(run, schema)
 
 
 def level_columns(models: Mapping[int, FloodModel]) -> dict[str, FloodModel]:

@@ -15,18 +15,20 @@ from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basingrid.functions.coordinates import MERCATOR
+from basingrid.kernels.batches import split_by_cells, tile_columns, tile_sizes
 from basingrid.kernels.graphs import spanning_edges
 from basingrid.kernels.patches import ROW_STRIDE, Patch
 from basingrid.layers import TILE_FRAME, TILE_KEY, TILE_SIDE
 from basingrid.operators.joins import join_facts
 from basingrid.operators.networks import NOWHERE, path_ends, spill_levels, upstream_totals
 from basingrid.operators.patches import Patches
-from basingrid.operators.reshape import lay_out_tiles, tile_dims
-from basingrid.schemas import columns_of_type
+from basingrid.operators.tiling import tile_dims, tile_edges
+from basingrid.schemas import columns_of_type, schema_of
 
 # The accumulation, in cells, at which a stream of each network begins.
 STREAM_THRESHOLDS = {"local": 25, "nonlocal": 250}
@@ -207,14 +209,8 @@ def _tile_frames(blocks: DataFrame, side: int, keep: Sequence[str]) -> DataFrame
         .withColumn("idx_0", F.expr(f"explode(sequence(0, int((n_rows - 1) div {side})))"))
         .withColumn("idx_1", F.expr(f"explode(sequence(0, int((n_cols - 1) div {side})))"))
         .select("*", tile_dims("n_rows", "n_cols", (side, side)))
-        .selectExpr(
-            *TILE_KEY,
-            "dims",
-            f"transform(array(dims[0], 0), r -> north - (idx_0 * {side}L + r) * cell_size) as lat",
-            f"transform(array(0, dims[1]), c -> west + (idx_1 * {side}L + c) * cell_size) as lon",
-            f"'{MERCATOR}' as crs",
-            *keep,
-        )
+        .select(*TILE_KEY, "dims", *tile_edges((side, side), "cell_size", "cell_size"), *keep)
+        .withColumn("crs", F.lit(MERCATOR))
     )
 
 
@@ -230,6 +226,7 @@ def terrain_tiles(
     columns that are equal in all blocks of a basin and pass on to its tiles.
     """
     layers = ["twi", *stream_layer_names(networks)]
+    described = [*TILE_KEY, *TILE_FRAME, *keep]
 
     def draw(row: Mapping) -> np.ndarray:
         tile = np.full((len(layers), *row["dims"]), np.nan, np.float32)
@@ -239,9 +236,16 @@ def terrain_tiles(
             tile[:, rows % side, cols % side] = [values[layer][patch.own] for layer in layers]
         return tile
 
+    def draw_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in split_by_cells(batch, tile_sizes(batch) * len(layers)):
+                arrays = tile_columns(layers, [draw(row) for row in part.to_pylist()])
+                yield pa.record_batch({**{name: part[name] for name in described}, **arrays})
+
     patches = _with_streams(blocks, networks, side).rows
     framed = _tile_frames(blocks, side, keep).join(patches.hint("merge"), list(TILE_KEY), "left")
-    return lay_out_tiles(framed, [*TILE_KEY, *TILE_FRAME, *keep], layers, draw)
+    schema = schema_of(framed, described, **dict.fromkeys(layers, "array<float>"))
+    return framed.mapInArrow(draw_all, schema)
 
 
 def catchments(blocks: DataFrame, side: int = TILE_SIDE) -> DataFrame:

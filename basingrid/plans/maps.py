@@ -12,7 +12,7 @@ from basingrid.functions.extremes import CERTAINTY_GAP, GevCurve
 from basingrid.functions.values import all_present, sql_double
 from basingrid.layers import DEFAULT_LEVEL, FLASH_LAYERS, TILE_FRAME, TILE_KEY
 from basingrid.models import FloodModel
-from basingrid.operators import display, reshape, scoring
+from basingrid.operators import display, mosaics, scoring
 from basingrid.operators.frequency import basin_curves, is_measured
 from basingrid.operators.grid import basin_layout, map_bounds
 from basingrid.operators.joins import join_facts
@@ -112,7 +112,7 @@ def mosaic_flood_raster(
     layout = VersionedTable(spark, f"{output}/rasters").write(placeable.drop("n_rows", "n_cols"))
     scored = scoring.score_tiles(tiles, {level: model}, (*TILE_KEY, "dims"))
     flooded = F.size(F.filter("probability", lambda chance: chance > model.threshold))
-    rows = reshape.mosaic(scored, layout, "probability")
+    rows = mosaics.mosaic(scored, layout, "probability")
     return VersionedTable(spark, f"{output}/raster_rows").write(
         rows.withColumn("n_flooded", flooded.cast("bigint")).sortWithinPartitions("huc", "cell_row")
     )

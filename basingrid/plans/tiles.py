@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basingrid.layers import FLASH_LAYERS, TILE_FRAME, TILE_KEY, TILE_LAYERS, TILE_SIDE
-from basingrid.operators import grid, reshape
+from basingrid.operators import grid, mosaics, tiling
 from basingrid.operators.features import drop_buffer
 from basingrid.sources.tables import read_table
 from basingrid.sources.tile_store import TileStore
@@ -95,14 +95,14 @@ def layer_matrix_rows(
     """
     tiles = read_table(spark, data_dir, "terrain_tiles")
     output = output_folder(spark, output, "layer_matrix_rows")
-    VersionedTable(spark, f"{output}/ragged_basins").write(reshape.ragged_basins(tiles))
-    return reshape.layer_matrix(tiles, layer)
+    VersionedTable(spark, f"{output}/ragged_basins").write(mosaics.ragged_basins(tiles))
+    return mosaics.layer_matrix(tiles, layer)
 
 
 def pack_cells_to_tiles(spark: SparkSession, data_dir: str, *, side: int = TILE_SIDE) -> DataFrame:
     """The flash training cells as tiles. Where a cell has several rows, its newest values count."""
     cells = read_table(spark, data_dir, "flash_cells")
-    return reshape.pack_tiles(cells, FLASH_LAYERS, (side, side), version="since_version")
+    return tiling.pack_tiles(cells, FLASH_LAYERS, (side, side), version="since_version")
 
 
 def retile_basins(
@@ -114,7 +114,7 @@ def retile_basins(
     unit_digits: int = 2,
 ) -> DataFrame:
     """Rewrite basins of mixed tile sizes into standard tiles, stored by basin in ``tiles``."""
-    tiles = reshape.retile(read_table(spark, data_dir, "terrain_tiles"), TILE_LAYERS, (side, side))
+    tiles = tiling.retile(read_table(spark, data_dir, "terrain_tiles"), TILE_LAYERS, (side, side))
     output = output_folder(spark, output, "retile_basins")
     store = TileStore(spark, f"{output}/tiles", unit_digits=unit_digits)
     return store.upsert(tiles).select(*TILE_KEY, *TILE_FRAME, *TILE_LAYERS)

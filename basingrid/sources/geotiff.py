@@ -27,7 +27,7 @@ BYTES_PER_STRETCH = 4_000_000
 _CHUNKS = (
     "huc string, path string, offset bigint, size bigint, west double, north double, height int, "
     "width int, stored_width int, cell_size double, cell_height double, crs string, nodata double, "
-    "dtype string, deflated boolean, predictor int"
+    "dtype string, compression int, predictor int"
 )
 _BLOCK = (
     "huc string, row_off int, col_off int, height int, width int, west double, north double, "

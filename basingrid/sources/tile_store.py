@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +19,12 @@ def cluster_by_basin(tiles: DataFrame) -> DataFrame:
     return tiles.repartition("huc", *(F.expr(f"{i} div {ZONE_SIDE}") for i in ("idx_0", "idx_1")))
 
 
-def in_instalments(rows: DataFrame, count: int) -> Iterator[DataFrame]:
+def in_instalments(rows: DataFrame, count: int) -> list[DataFrame]:
     """Split rows into parts of whole basins, for a long job to commit one after another."""
     if count < 1:
         raise ValueError(f"Expected at least one instalment, not {count}")
     part = F.pmod(F.xxhash64("huc"), F.lit(count))
-    return (rows.where(part == number) for number in range(count))
+    return [rows] if count == 1 else [rows.where(part == number) for number in range(count)]
 
 
 class TileStore(UpsertTable):

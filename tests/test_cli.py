@@ -13,7 +13,7 @@ def test_every_keyword_of_a_job_is_an_option(name, capsys):
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args([name, "--help"])
     usage = capsys.readouterr().out
-    keywords = set(inspect.signature(cli.jobs()[name]).parameters) - {"spark", "data_dir", "orders"}
+    keywords = set(list(inspect.signature(cli.jobs()[name]).parameters)[2:]) - {"orders"}
     assert all(f"--{keyword.replace('_', '-')}" in usage for keyword in keywords)
 
 

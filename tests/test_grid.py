@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from basingrid.functions.arrays import mask_layer
-from basingrid.operators import display, grid, reshape
+from basingrid.operators import display, grid, mosaics, tiling
 from tests.support import frame, rows_of, tile
 
 
@@ -52,18 +52,18 @@ def test_a_tile_has_exactly_its_cells_whatever_its_array_holds(spark, stored, ex
     tiles = frame(spark, [tile("a", twi=stored)], "terrain_tiles")
     cells = grid.explode_tiles(tiles, ["twi", "heatmap_pluvial"])
     assert rows_of(cells, "local_pos", "twi") == list(enumerate(expected))
-    assert rows_of(reshape.layer_matrix(tiles, "twi")) == [
+    assert rows_of(mosaics.layer_matrix(tiles, "twi")) == [
         ("a", 0, expected[:2]),
         ("a", 1, expected[2:]),
     ]
-    assert reshape.retile(tiles, ["twi"]).first().twi == expected
+    assert tiling.retile(tiles, ["twi"]).first().twi == expected
 
 
 @pytest.mark.parametrize("shape", [(1, 1), (2, 3), (4, 2), (256, 256)])
 def test_packing_then_expanding_returns_the_cells(spark, shape):
     cells = [("a", 5, 7, pos, float(pos) if pos % 4 else None) for pos in range(35)]
     schema = "huc string, n_rows bigint, n_cols bigint, pos bigint, v float"
-    tiles = reshape.pack_tiles(frame(spark, cells[::-1], schema), ["v"], shape)
+    tiles = tiling.pack_tiles(frame(spark, cells[::-1], schema), ["v"], shape)
     assert rows_of(grid.expand_tiles(tiles, ["v"]), "huc", "n_rows", "n_cols", "pos", "v") == cells
 
 
@@ -79,29 +79,29 @@ def test_packing_takes_the_greatest_value_of_the_newest_rows_and_fills_gaps(spar
     ]
     schema = "huc string, n_rows bigint, n_cols bigint, pos bigint, v float, since int"
     cells = frame(spark, [("a", 2, 2, *row) for row in values], schema)
-    packed = reshape.pack_tiles(cells, ["v"], version="since")
+    packed = tiling.pack_tiles(cells, ["v"], version="since")
     assert rows_of(packed) == [("a", 0, 0, [2, 2], 3, [3, None, None, 7])]
 
 
 @pytest.mark.parametrize("shape", [(1, 2), (2, 4), (3, 1)])
 def test_retiling_keeps_every_value_in_its_place_on_the_map(short_edges, shape):
     before = grid.cell_coordinates(short_edges, ["twi"])
-    after = grid.cell_coordinates(reshape.retile(short_edges, ["twi"], shape), ["twi"])
+    after = grid.cell_coordinates(tiling.retile(short_edges, ["twi"], shape), ["twi"])
     columns = ("twi", "longitude", "latitude")
     np.testing.assert_allclose(rows_of(after, *columns), rows_of(before, *columns), 1e-12)
 
 
 def test_a_basin_with_a_hole_cannot_be_a_matrix(short_edges):
     holed = short_edges.where("idx_0 + idx_1 < 2")
-    assert reshape.layer_matrix(holed, "twi").isEmpty()
-    assert rows_of(reshape.ragged_basins(holed)) == [("007", "absent_tiles")]
-    assert reshape.ragged_basins(short_edges).isEmpty()
+    assert mosaics.layer_matrix(holed, "twi").isEmpty()
+    assert rows_of(mosaics.ragged_basins(holed)) == [("007", "absent_tiles")]
+    assert mosaics.ragged_basins(short_edges).isEmpty()
 
 
 def test_a_mosaic_has_rows_and_columns_where_tiles_are_absent(spark):
     places = [(0, 0, 1), (0, 2, 2), (2, 1, 3)]
     tiles = frame(spark, [tile("a", i, k, (1, 2), fill) for i, k, fill in places], "terrain_tiles")
-    assert rows_of(reshape.mosaic(tiles, grid.basin_layout(tiles), "twi"), "cell_row", "twi") == [
+    assert rows_of(mosaics.mosaic(tiles, grid.basin_layout(tiles), "twi"), "cell_row", "twi") == [
         (0, [1, 1, None, None, 2, 2]),
         (1, [None] * 6),
         (2, [None, None, 3, 3, None, None]),

@@ -8,6 +8,9 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
+from basingrid.kernels.tiff import LZW, UNPACKERS
+from basingrid.operators.terrain import flow_accumulation
+from basingrid.plans.files import ingest_raster_files
 from basingrid.sources.geotiff import basin_files, read_rasters
 from tests.support import rows_of
 
@@ -28,6 +31,23 @@ def encode(chunk, predictor):
     return chunk.tobytes()
 
 
+def lzw(data):
+    """The encoder of the TIFF standard, section 13."""
+    singles = {bytes([value]): value for value in range(256)}
+    table, width, word, bits = dict(singles), 9, b"", f"{256:09b}"
+    for letter in [*(bytes([value]) for value in data), None]:
+        if letter and word + letter in table:
+            word += letter
+            continue
+        bits += f"{table[word]:0{width}b}"
+        table[letter and word + letter], word = len(table) + 2, letter
+        if len(table) + 2 == 4094:
+            table, width, bits = dict(singles), 9, bits + f"{256:012b}"
+        width += len(table) + 2 in (512, 1024, 2048)
+    bits += f"{257:0{width}b}"
+    return np.packbits(list(map(int, bits))).tobytes()
+
+
 def geotiff(raster, dtype="<f4", tiled=False, big=False, compression=1, predictor=1, north=900):
     """A GeoTIFF of 10-metre cells, in strips of 8 rows or in tiles of 16 by 16."""
     order, cells, (height, width) = dtype[0], raster.astype(dtype), raster.shape
@@ -37,7 +57,7 @@ def geotiff(raster, dtype="<f4", tiled=False, big=False, compression=1, predicto
         corners = product(range(0, height, 16), range(0, width, 16))
         chunks = [padded[row : row + 16, col : col + 16].copy() for row, col in corners]
     chunks = [encode(chunk, predictor) for chunk in chunks]
-    chunks = chunks if compression == 1 else list(map(zlib.compress, chunks))
+    chunks = list(map({1: bytes, 5: lzw}.get(compression, zlib.compress), chunks))
     sizes = list(map(len, chunks))
     offsets = np.cumsum([16, *sizes[:-1]]).tolist()
 
@@ -82,6 +102,22 @@ def test_only_files_of_exactly_that_extension_in_the_folder_itself_are_listed(sp
     ]
 
 
+def test_lzw_reads_the_example_of_the_standard_and_long_runs_of_codes():
+    unpack = UNPACKERS[LZW]
+    codes = "".join(f"{code:09b}" for code in (256, 7, 258, 8, 8, 258, 6, 6, 257))
+    assert list(unpack(np.packbits(list(map(int, codes))).tobytes())) == [7, 7, 7, 8, 8, 7, 7, 6, 6]
+    data = np.random.default_rng(0).integers(0, 6, 60_000, np.uint8).tobytes()
+    assert unpack(lzw(data)) == data
+
+
+def test_ingested_blocks_are_what_the_terrain_jobs_read(spark, tmp_path, output):
+    (tmp_path / "rasters").mkdir()
+    (tmp_path / "rasters" / "huc_01.tif").write_bytes(geotiff(np.array([[3, 2, 1, NO_DATA]])))
+    blocks = ingest_raster_files(spark, str(tmp_path / "rasters"), output)
+    assert rows_of(blocks, "elevation", "quality") == [([3, 2, 1, None], [1, 1, 1, 0])]
+    assert rows_of(flow_accumulation(blocks), "accumulation") == [(1,), (2,), (3,)]
+
+
 def test_every_layout_reads_back_the_same_raster(spark, tmp_path):
     files = {
         "01": geotiff(RASTER),
@@ -89,6 +125,7 @@ def test_every_layout_reads_back_the_same_raster(spark, tmp_path):
         "03": geotiff(RASTER, "<f4", tiled=True, compression=8, predictor=3),
         "04": geotiff(RASTER, ">i2", compression=8, predictor=2),
         "05": geotiff(RASTER, "<i4", tiled=True, big=True, compression=32946),
+        "07": geotiff(RASTER, "<f4", tiled=True, compression=5, predictor=3),
         "06_north sheet": geotiff(RASTER[:12]),
         "06_south sheet": geotiff(RASTER[12:], north=780),
     }
