@@ -11,6 +11,11 @@ ROWS_PER_BATCH = 65_536
 VALUES_PER_BATCH = 4_000_000
 
 
+def columns_of(rows: pa.RecordBatch | pa.Table, names: Sequence[str]) -> dict[str, pa.Array]:
+    """Some columns by name, to pass on unchanged beside new ones."""
+    return {name: rows[name] for name in names}
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indexes ``start, start + 1, ...`` of several ranges, one range after another."""
     before = np.cumsum(lengths) - lengths

@@ -9,6 +9,7 @@ it. The draw decides only where the work is done, never the result.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -16,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basingrid.kernels.batches import columns_of
 from basingrid.operators.joins import salted_join
-from basingrid.schemas import schema_of
+from basingrid.schemas import columns_of_type, schema_of
 from basingrid.workspace import materialize
 
 # The mean number of tallied scores in a range, which one task sorts. Rather than have more than
@@ -26,107 +28,112 @@ SCORES_PER_RANGE = 250_000
 PREFERRED_RANGES = 50_000
 MAX_GROWTH = 64
 
+# Up to this many cuts, 40 MB, are broadcast.
+BROADCAST_CUTS = 5_000_000
+
 _BATCHES_PER_TALLY = 100
+_CELL = ("probability", "label", "prediction")
 _TALLY = np.dtype([("score", "f8"), ("wet", "i4"), ("dry", "i4")])
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per group and stretch of rows: its classes counted by score, and the scores drawn as cuts."""
+def _count_by_score(probability: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """A tally: the flooded and the dry cells at each distinct score, lowest score first."""
+    scores, n_cells = np.unique(probability, return_counts=True)
+    wet = np.bincount(scores.searchsorted(probability[label == 1]), minlength=scores.size)
+    return np.rec.fromarrays([scores, wet, n_cells - wet], dtype=_TALLY)
+
+
+def _tally(by: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per group and stretch of rows: its tally, the scores drawn as cuts, and its positives."""
     for stretch in batched(batches, _BATCHES_PER_TALLY):
-        table = pa.Table.from_batches(stretch)
-        by, values = table.column_names[:-3], table.column_names[-3:]
-        groups = table.group_by(by, use_threads=False).aggregate([(v, "list") for v in values])
-        for group in groups.to_batches(1):
-            score, label, said = (group[f"{v}_list"].flatten().to_numpy() for v in values)
-            scores, n_cells = np.unique(score, return_counts=True)
-            tally = np.empty(scores.size, _TALLY)
-            tally["score"] = scores
-            tally["wet"] = np.bincount(
-                scores.searchsorted(score[label == 1]), minlength=scores.size
-            )
-            tally["dry"] = n_cells - tally["wet"]
-            cuts = scores[np.random.default_rng().random(scores.size) * SCORES_PER_RANGE < 1]
-            tp = int(np.count_nonzero(said & label))
-            columns = [[tally.tobytes()], [cuts], [tp], [int(said.sum()) - tp]]
-            yield pa.record_batch(
-                group.select(by).columns + columns, [*by, "tally", "cuts", "tp", "fp"]
-            )
-
-
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grouped = pa.Table.from_batches(stretch).group_by(by, use_threads=False)
+        for group in grouped.aggregate([(name, "list") for name in _CELL]).to_batches(1):
+            chance, label, said = (group[f"{name}_list"].flatten().to_numpy() for name in _CELL)
+            tally = _count_by_score(chance, label)
+            is_cut = np.random.default_rng().random(tally.size) < 1 / SCORES_PER_RANGE
+            columns = {
+                "tally": [tally.tobytes()],
+                "cuts": [tally["score"][is_cut]],
+                "tp": [np.count_nonzero(said[label == 1])],
+                "fp": [np.count_nonzero(said[label == 0])],
+            }
+            yield pa.record_batch({**columns_of(group, by), **columns})
+
+
+def _split(by: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut each tally into the ranges of its group, which are numbered from the lowest scores."""
     for batch in batches:
-        keys = batch.drop_columns(["tally", "cuts"])
         for row, (packed, cuts) in enumerate(zip(batch["tally"], batch["cuts"])):
             tally = np.frombuffer(packed.as_buffer(), _TALLY)
             places = cuts.values.to_numpy().searchsorted(tally["score"])
             ranges, starts = np.unique(places, return_index=True)
-            pieces = [piece.tobytes() for piece in np.split(tally, starts[1:])]
-            sizes = [
-                np.add.reduceat(tally[side], starts, dtype=np.int64) for side in ("wet", "dry")
-            ]
-            columns = [*keys.take(np.full(ranges.size, row)).columns, ranges, pieces, *sizes]
-            yield pa.record_batch(columns, [*keys.schema.names, "range", "tally", "wet", "dry"])
+            keys = batch.select(by).take(np.full(ranges.size, row))
+            columns = {
+                "range": ranges,
+                "tally": [piece.tobytes() for piece in np.split(tally, starts[1:])],
+                "wet": np.add.reduceat(tally["wet"], starts, dtype=np.int64),
+                "dry": np.add.reduceat(tally["dry"], starts, dtype=np.int64),
+            }
+            yield pa.record_batch({**columns_of(keys, by), **columns})
 
 
-def _sum_range(pieces):
+def _sum_range(by: list[str], pieces: pa.Table) -> pa.Table:
     """A range's share of both areas, before they are divided by the class sizes."""
     tally = np.frombuffer(b"".join(pieces["tally"].to_pylist()), _TALLY)
     _, rank = np.unique(-tally["score"], return_inverse=True)
     wet, dry = np.bincount(rank, tally["wet"]), np.bincount(rank, tally["dry"])
+    # Entry 0 is the point just above the range, and entry k the point at its k-th highest score.
     hits = pieces["wet_above"][0].as_py() + np.append(0, wet.cumsum())
     alarms = hits + pieces["dry_above"][0].as_py() + np.append(0, dry.cumsum())
     precision = hits / np.maximum(alarms, 1)
     if alarms[0] == 0:
         precision[0] = precision[1]
-    keys = pieces.drop_columns(["range", "tally", "wet_above", "dry_above"]).slice(0, 1)
     sums = {
-        "wet": wet.sum(),
-        "dry": dry.sum(),
-        "roc": dry @ (hits[1:] + hits[:-1]) / 2,
-        "pr": wet @ (precision[1:] + precision[:-1]) / 2,
+        "wet": [wet.sum()],
+        "dry": [dry.sum()],
+        "roc": [dry @ (hits[1:] + hits[:-1]) / 2],
+        "pr": [wet @ (precision[1:] + precision[:-1]) / 2],
     }
-    return pa.table(
-        [*keys.columns, *([value] for value in sums.values())], [*keys.column_names, *sums]
-    )
+    return pa.table({**columns_of(pieces[:1], by), **sums})
+
+
+def _with_cuts(tallies: DataFrame, by: list[str]) -> DataFrame:
+    """Each tally with the sorted ``cuts`` of its whole group."""
+    n_drawn = tallies.agg(F.sum(F.size("cuts"))).first()[0] or 0
+    growth = min(n_drawn // PREFERRED_RANGES + 1, MAX_GROWTH)
+    kept = F.filter("cuts", lambda cut: F.xxhash64(cut) % growth == 0) if growth > 1 else "cuts"
+    cuts = tallies.groupBy(*by).agg(F.sort_array(F.flatten(F.collect_list(kept))).alias("cuts"))
+    tallies = tallies.select(*by, "tally")
+    if n_drawn <= BROADCAST_CUTS * growth:
+        return tallies.join(F.broadcast(cuts), by)
+    return salted_join(tallies, cuts, by, "inner", spread_by=["tally"])
 
 
 def rank_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, ``tp``, ``fp``, ``tn`` and ``fn``, and the areas ``roc_auc`` and ``pr_auc``."""
-    by = list(by)
-    keys = schema_of(scored, by)
+    by, keys = list(by), schema_of(scored, by)
     tallies = materialize(
-        scored.select(*by, "probability", "label", "prediction").mapInArrow(
-            _tally, f"{keys}, tally binary, cuts array<double>, tp bigint, fp bigint"
+        scored.select(*by, *_CELL).mapInArrow(
+            partial(_tally, by), f"{keys}, tally binary, cuts array<double>, tp bigint, fp bigint"
         )
     )
-    n_cuts = tallies.agg(F.sum(F.size("cuts"))).first()[0] or 0
-    growth = min(n_cuts // PREFERRED_RANGES + 1, MAX_GROWTH)
-    kept_cuts = f"filter(cuts, cut -> pmod(xxhash64(cut), {growth}) = 0)"
-    groups = tallies.groupBy(*by).agg(
-        F.expr(f"sort_array(flatten(collect_list({kept_cuts}))) as cuts"),
-        F.expr("sum(tp) as tp"),
-        F.expr("sum(fp) as fp"),
-    )
-    with_cuts = salted_join(
-        tallies.select(*by, "tally"), groups.select(*by, "cuts"), by, "inner", spread_by=["tally"]
-    )
-    pieces = materialize(
-        with_cuts.mapInArrow(_split, f"{keys}, range bigint, tally binary, wet bigint, dry bigint")
+    pieces = _with_cuts(tallies, by).mapInArrow(
+        partial(_split, by), f"{keys}, range bigint, tally binary, wet bigint, dry bigint"
     )
     # The window sees one row per range.
     from_top = Window.partitionBy(*by).orderBy(F.desc("range"))
     above = pieces.groupBy(*by, "range").agg(
         *((F.sum(F.sum(s)).over(from_top) - F.sum(s)).alias(f"{s}_above") for s in ("wet", "dry"))
     )
+    positives = tallies.groupBy(*by).agg(F.sum("tp").alias("tp"), F.sum("fp").alias("fp"))
+    sums = ("wet", "dry", "roc", "pr")
     return (
-        pieces.drop("wet", "dry")
-        .join(above.hint("shuffle_hash"), [*by, "range"])
+        pieces.join(above.hint("shuffle_hash"), [*by, "range"])
         .groupBy(*by, "range")
-        .applyInArrow(_sum_range, f"{keys}, wet double, dry double, roc double, pr double")
+        .applyInArrow(lambda one: _sum_range(by, one), f"{keys}, {columns_of_type(sums, 'double')}")
         .groupBy(*by)
-        .agg(*(F.sum(name).alias(name) for name in ("wet", "dry", "roc", "pr")))
-        .join(groups, by)
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .join(positives, by)
         .selectExpr(
             *by,
             "tp",

@@ -130,15 +130,16 @@ def new_versions(plan: DataFrame, registry: DataFrame, runs: DataFrame) -> DataF
     for a run whose model is kept elsewhere.
     """
     coefficients = (
-        registry.unionByName(runs, allowMissingColumns=True)
+        runs.withColumnRenamed("experiment", "name")
+        .unionByName(registry, allowMissingColumns=True)
         .where("terms is not null")
-        .select("run_id", *_COEFFICIENTS)
-        .dropDuplicates(["run_id"])
+        .select("name", "run_id", *_COEFFICIENTS)
+        .dropDuplicates(["name", "run_id"])
     )
     return (
         plan.where("action in ('create', 'update')")
         .selectExpr("experiment as name", "version", "best_run_id as run_id", "tags")
-        .join(coefficients, "run_id", "left")
+        .join(coefficients, ["name", "run_id"], "left")
         .selectExpr("name", "version", "run_id", "now() as registered_at", "tags", *_COEFFICIENTS)
     )
 

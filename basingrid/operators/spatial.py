@@ -42,6 +42,34 @@ def _grid_line(degrees: str) -> str:
     return f"floor(({degrees}) * pow(4, scale))"
 
 
+def _edges_by_band(basins: DataFrame) -> DataFrame:
+    """Per basin and row of its grid, the edges that reach the row and how far they extend."""
+    side = (
+        f"greatest(sqrt(x_span * y_span * {EDGES_PER_CELL} / size(points)),"
+        " (x_span + y_span) / size(points))"
+    )
+    scale = f"least(greatest(int(rint(-log(4, {side}))), {MIN_SCALE}), {MAX_SCALE})"
+    bands = f"sequence({_grid_line('edge.y0')}, {_grid_line('edge.y1')})"
+    return (
+        basins.selectExpr("huc", "rings", "flatten(rings) as points")
+        .where("size(points) > 0")
+        .selectExpr(
+            "*",
+            "array_max(points.x) - array_min(points.x) as x_span",
+            "array_max(points.y) - array_min(points.y) as y_span",
+        )
+        .selectExpr("huc", "rings", f"{scale} as scale")
+        .select("huc", "scale", F.explode(ring_edges("rings")).alias("edge"))
+        .selectExpr("*", f"explode({bands}) as band")
+        .groupBy("huc", "scale", "band")
+        .agg(
+            F.collect_list("edge").alias("edges"),
+            F.expr("min(least(edge.x0, edge.x1)) as west"),
+            F.expr("max(greatest(edge.x0, edge.x1)) as east"),
+        )
+    )
+
+
 class BasinIndex:
     """Basin boundaries cut into grid cells, so that finding a point's basin is an equi-join.
 
@@ -50,32 +78,7 @@ class BasinIndex:
     """
 
     def __init__(self, basins: DataFrame) -> None:
-        side = (
-            f"greatest(sqrt(x_span * y_span * {EDGES_PER_CELL} / size(points)),"
-            " (x_span + y_span) / size(points))"
-        )
-        scale = f"least(greatest(int(rint(-log(4, {side}))), {MIN_SCALE}), {MAX_SCALE})"
-        bands = (
-            basins.selectExpr("huc", "rings", "flatten(rings) as points")
-            .where("size(points) > 0")
-            .selectExpr(
-                "*",
-                "array_max(points.x) - array_min(points.x) as x_span",
-                "array_max(points.y) - array_min(points.y) as y_span",
-            )
-            .selectExpr("huc", "rings", f"{scale} as scale")
-            .select("huc", "scale", F.explode(ring_edges("rings")).alias("edge"))
-            .selectExpr(
-                "*", f"explode(sequence({_grid_line('edge.y0')}, {_grid_line('edge.y1')})) as band"
-            )
-            .groupBy("huc", "scale", "band")
-            .agg(
-                F.collect_list("edge").alias("edges"),
-                F.expr("min(least(edge.x0, edge.x1)) as west"),
-                F.expr("max(greatest(edge.x0, edge.x1)) as east"),
-            )
-        )
-        bands = materialize(bands)
+        bands = materialize(_edges_by_band(basins))
         self._cells = bands.selectExpr(
             "scale",
             "band",
@@ -112,40 +115,45 @@ class BasinIndex:
         )
 
 
-def sample_tiles(sites: DataFrame, tiles: DataFrame, layers: Sequence[str], key: str) -> DataFrame:
-    """Per site (``key``, ``huc``, ``lon``, ``lat``), its cell in that basin and the cell's layers.
+def _guess_tiles(sites: DataFrame, tiles: DataFrame, key: str) -> DataFrame:
+    """Each site's ``x`` and ``y`` in its basin's crs, with the tile that arithmetic puts it in.
 
-    A cell includes its west and north edges. ``idx_0``, ``idx_1``, ``local_pos`` and the layers
-    are null where the basin has no tile at the site.
+    Near a border it gets the tiles on both sides, for their stored edges to decide.
     """
+
+    def step(near_edge: str, far_edge: str, index: str) -> Column:
+        spacing = f"try_divide(max({near_edge}) - min({near_edge}), max({index}) - min({index}))"
+        return F.expr(f"coalesce({spacing}, max(abs({far_edge} - {near_edge})))")
+
+    def near(first: str, steps: str) -> Column:
+        low, high = (f"{first} + floor({steps} {sign} 1e-3D)" for sign in "-+")
+        return F.expr(f"explode_outer(sequence(try_cast({low} as int), try_cast({high} as int)))")
+
     grids = tiles.groupBy("huc").agg(
         F.expr("min(crs) as crs"),
         F.expr("min(idx_0) as first_idx_0"),
         F.expr("min(idx_1) as first_idx_1"),
         F.expr("max(lat[1]) as north"),
         F.expr("min(lon[0]) as west"),
-        F.expr(
-            "coalesce(try_divide(max(lat[1]) - min(lat[1]), max(idx_0) - min(idx_0)),"
-            " max(lat[1] - lat[0])) as y_step"
-        ),
-        F.expr(
-            "coalesce(try_divide(max(lon[0]) - min(lon[0]), max(idx_1) - min(idx_1)),"
-            " max(lon[1] - lon[0])) as x_step"
-        ),
+        step("lat[1]", "lat[0]", "idx_0").alias("y_step"),
+        step("lon[0]", "lon[1]", "idx_1").alias("x_step"),
     )
-
-    def near(first: str, steps: str) -> Column:
-        """The tile index by arithmetic; at a border both, for the tiles' own edges to decide."""
-        low, high = (f"{first} + floor({steps} {sign} 1e-3D)" for sign in "-+")
-        return F.expr(f"explode_outer(sequence(try_cast({low} as int), try_cast({high} as int)))")
-
-    guesses = materialize(
+    return (
         join_facts(sites, grids, ["huc"], "left", spread_by=[key])
         .withColumns({"x": from_longitude(F.col("lon")), "y": from_latitude(F.col("lat"))})
         .withColumn("idx_0", near("first_idx_0", "(north - y) / y_step"))
         .withColumn("idx_1", near("first_idx_1", "(x - west) / x_step"))
         .select(key, *TILE_KEY, "x", "y")
     )
+
+
+def sample_tiles(sites: DataFrame, tiles: DataFrame, layers: Sequence[str], key: str) -> DataFrame:
+    """Per site (``key``, ``huc``, ``lon``, ``lat``), its cell in that basin and the cell's layers.
+
+    A cell includes its west and north edges. ``idx_0``, ``idx_1``, ``local_pos`` and the layers
+    are null where the basin has no tile at the site.
+    """
+    guesses = materialize(_guess_tiles(sites, tiles, key))
     if fits_broadcast(guesses):
         pairs = tiles.join(F.broadcast(guesses), list(TILE_KEY))
     else:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basingrid.functions.coordinates import MERCATOR
-from basingrid.kernels.batches import split_by_cells, tile_columns, tile_sizes
+from basingrid.kernels.batches import columns_of, split_by_cells, tile_columns, tile_sizes
 from basingrid.kernels.graphs import spanning_edges
 from basingrid.kernels.patches import ROW_STRIDE, Patch
 from basingrid.layers import TILE_FRAME, TILE_KEY, TILE_SIDE
@@ -240,7 +240,7 @@ def terrain_tiles(
         for batch in batches:
             for part in split_by_cells(batch, tile_sizes(batch) * len(layers)):
                 arrays = tile_columns(layers, [draw(row) for row in part.to_pylist()])
-                yield pa.record_batch({**{name: part[name] for name in described}, **arrays})
+                yield pa.record_batch({**columns_of(part, described), **arrays})
 
     patches = _with_streams(blocks, networks, side).rows
     framed = _tile_frames(blocks, side, keep).join(patches.hint("merge"), list(TILE_KEY), "left")

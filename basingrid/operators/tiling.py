@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basingrid.functions.values import present
-from basingrid.kernels.batches import flatten_layer, tile_columns, tile_sizes
+from basingrid.kernels.batches import columns_of, flatten_layer, tile_columns, tile_sizes
 from basingrid.layers import TILE_FRAME, TILE_KEY, TILE_SIDE
 from basingrid.operators.grid import EXTENT, basin_layout, place_tiles
 from basingrid.schemas import as_arrow, schema_of
@@ -64,7 +64,7 @@ def pack_tiles(
         values[:, filled] = [newest_first[layer].to_numpy()[newest] for layer in layers]
         return pa.table(
             {
-                **{name: tile[name][:1] for name in TILE_KEY},
+                **columns_of(tile[:1], TILE_KEY),
                 "dims": pa.array([dims], pa.list_(pa.int32())),
                 "n_cells": [filled.size],
                 **tile_columns(layers, [values]),
@@ -142,7 +142,7 @@ def retile(tiles: DataFrame, layers: Sequence[str], shape: Shape = STANDARD_SHAP
         for top, left, width, packed in zip(*pieces.select(rectangle).to_pydict().values()):
             part = np.frombuffer(packed, np.float32).reshape(len(layers), -1, width)
             values[:, top : top + part.shape[1], left : left + width] = part
-        frame = {name: pieces[name][:1] for name in described}
+        frame = columns_of(pieces[:1], described)
         return pa.table({**frame, **tile_columns(layers, [values])}).cast(tile_schema)
 
     placed = place_tiles(tiles.drop("crs"), basin_layout(tiles, with_extent=True), *_BASIN_GRID)

@@ -49,14 +49,14 @@ def publish_tile_table(
         .otherwise(F.col("verdict"))
     )
     statuses = tile_verdicts(tiles, ["huc"]).select("huc", status.alias("status"))
-    judged = join_facts(tiles, statuses, ["huc"], "inner", spread_by=TILE_KEY)
+    rated = join_facts(tiles, statuses, ["huc"], "inner", spread_by=TILE_KEY)
 
     output = output_folder(spark, output, "publish_tile_table")
     rejected = VersionedTable(spark, f"{output}/quarantine").write(
-        judged.where("status != 'published'")
+        rated.where("status != 'published'")
     )
     published = TileStore(spark, f"{output}/tiles", unit_digits=unit_digits).upsert(
-        cluster_by_basin(judged.where("status = 'published'").drop("status"))
+        cluster_by_basin(rated.where("status = 'published'").drop("status"))
     )
     stored = published.withColumn("status", F.lit("published")).select(*rejected.columns)
     described = (*TILE_KEY, "status", "dims", "crs")
@@ -114,7 +114,8 @@ def tile_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def _describe_versions(catalog: DatasetCatalog, flood_type: str) -> DataFrame:
     """Count every version in one pass over the latest, since each extends the one before."""
     latest = catalog.load(flood_type)
-    # Both windows see one row per version.
+    counts = ("n_records", "n_usable", "n_basins")
+    # A basin counts in the first version that has it. Both windows see one row per version.
     of_basin = Window.partitionBy("huc").orderBy("version")
     so_far = Window.partitionBy("dataset").orderBy("version")
     return (
@@ -122,16 +123,13 @@ def _describe_versions(catalog: DatasetCatalog, flood_type: str) -> DataFrame:
         .agg(F.count("*").alias("n_records"), F.count_if(is_usable(flood_type)).alias("n_usable"))
         .withColumn("n_basins", (F.row_number().over(of_basin) == 1).cast("int"))
         .groupBy(F.lit(DATASET_NAMES[flood_type]).alias("dataset"), "version")
-        .agg(*(F.sum(name).alias(name) for name in ("n_records", "n_usable", "n_basins")))
+        .agg(*(F.sum(name).alias(name) for name in counts))
         .select(
             "dataset",
             "version",
             F.lit(latest.tags["flood_type"]).alias("flood_type"),
             (F.col("version") == latest.version).alias("is_latest"),
-            *(
-                F.sum(name).over(so_far).alias(name)
-                for name in ("n_records", "n_usable", "n_basins")
-            ),
+            *(F.sum(name).over(so_far).alias(name) for name in counts),
         )
     )
 

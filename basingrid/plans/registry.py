@@ -19,7 +19,7 @@ from basingrid.operators.training import Settings
 from basingrid.plans.training import LEVELS, fit_levels, level_runs
 from basingrid.sources.experiments import ExperimentStore
 from basingrid.sources.tables import read_table
-from basingrid.sources.versions import Snapshot, VersionedTable
+from basingrid.sources.versions import VersionedTable
 from basingrid.workspace import materialize, output_folder
 
 __all__ = ["deployable_models", "overfit_runs", "register_best_runs", "retrain_and_register"]
@@ -51,6 +51,12 @@ def overfit_runs(spark: SparkSession, data_dir: str, *, max_gap: float = 0.03) -
     return registries.overfit_report(read_table(spark, data_dir, "training_runs"), max_gap)
 
 
+def _stored_registry(spark: SparkSession, data_dir: str, output: str) -> VersionedTable:
+    """The registry kept under an output folder, whose version 0 is the input table."""
+    registry = read_table(spark, data_dir, "model_registry")
+    return VersionedTable(spark, f"{output}/registry", version_zero=registry)
+
+
 def register_best_runs(
     spark: SparkSession,
     data_dir: str,
@@ -66,10 +72,8 @@ def register_best_runs(
     The registry, with all earlier versions, is kept in ``registry`` and starts from the input
     table. It changes in one step, so a restart never registers a version twice.
     """
-    output = output_folder(spark, output, "register_best_runs")
-    stored = VersionedTable(spark, f"{output}/registry")
-    is_new = not stored.exists()
-    registry = read_table(spark, data_dir, "model_registry") if is_new else stored.read()
+    stored = _stored_registry(spark, data_dir, output_folder(spark, output, "register_best_runs"))
+    registry = stored.read()
     if experiments:
         runs = ExperimentStore(spark, experiments).runs.read()
     else:
@@ -77,23 +81,19 @@ def register_best_runs(
     best = registries.best_runs(runs.where(F.col("experiment").contains(name_contains)), metric)
     plan = materialize(registries.promotion_plan(best, registry))
     added = registries.new_versions(plan, registry, runs)
-    if is_new or not added.isEmpty():
+    if not (stored.exists() and added.isEmpty()):
         stored.write(registry.unionByName(added))
     return plan.selectExpr("experiment", "best_run_id", "score as f1", "action", "version")
 
 
-def _training_cells(spark: SparkSession, data_dir: str, output: str, seed: int) -> Snapshot:
-    """The usable cells of the latest tiles, stored under the number of the tile version read."""
-    table = VersionedTable(spark, f"{output}/training_cells")
-    if not table.exists():
-        layers = (*FLASH_LAYERS, THRESHOLD_RUNOFF)
-        tiles = read_table(spark, data_dir, "terrain_tiles").select(*TILE_KEY, "dims", *layers)
-        changes = read_table(spark, data_dir, "tile_changes")
-        version = change_log.latest_version(changes)
-        cells = complete_cells(change_log.snapshot(tiles, changes, version), layers)
-        tags = {"split": split_name(seed, (*TILE_KEY, "local_pos")), "tile_version": F.lit(version)}
-        table.write(cells.withColumns(tags), version)
-    return table.snapshot()
+def _training_cells(tiles: DataFrame, changes: DataFrame, version: int, seed: int) -> DataFrame:
+    """The usable cells of the tile table at a version, tagged with it and with their split."""
+    layers = (*FLASH_LAYERS, THRESHOLD_RUNOFF)
+    current = change_log.snapshot(tiles.select(*TILE_KEY, "dims", *layers), changes, version)
+    split = split_name(seed, (*TILE_KEY, "local_pos"))
+    return complete_cells(current, layers).withColumns(
+        {"split": split, "tile_version": F.lit(version)}
+    )
 
 
 def _class_counts(cells: DataFrame, levels: Sequence[int]) -> DataFrame:
@@ -120,33 +120,42 @@ def retrain_and_register(
     """Retrain every runoff level on the latest tiles, log the runs, and register the best ones.
 
     The stages store ``training_cells``, ``models``, ``runs`` and ``registry``. Started again with
-    the same ``output``, the job goes on after the last stage that finished.
+    the same ``output``, the job goes on after the last stage that finished; once the tiles have a
+    new version, it trains anew and adds to the same log and registry.
     """
     started_at = datetime.now(UTC)
     output = output_folder(spark, output, "retrain_and_register")
     store, settings = ExperimentStore(spark, output), Settings()
     names = {level: model_name(level) for level in levels}
-
-    cells, tile_version = _training_cells(spark, data_dir, output, seed)
-    if not store.models.exists():
+    changes = read_table(spark, data_dir, "tile_changes")
+    tile_version = change_log.latest_version(changes)
+    # All stages write under this version. Version 0 is the log and the registry as they were found.
+    edition = tile_version + 1
+
+    training_cells = VersionedTable(spark, f"{output}/training_cells")
+    if edition not in training_cells.versions():
+        tiles = read_table(spark, data_dir, "terrain_tiles")
+        training_cells.write(_training_cells(tiles, changes, tile_version, seed), edition)
+    cells = training_cells.read(edition)
+
+    if edition not in store.models.versions():
         fitted = fit_levels(cells, levels, settings)
-        store.save_models({names[level]: model for level, model in fitted.items()})
+        store.save_models({names[level]: model for level, model in fitted.items()}, edition)
 
-    # Version 0 of the log is the history as it was found, and version 1 adds the new runs.
     store.runs.write_once(lambda: read_table(spark, data_dir, "training_runs"))
-    if store.runs.versions() == [0]:
-        saved = store.load_models()
+    if edition not in store.runs.versions():
+        saved = store.load_models(edition)
         models = {level: saved[name] for level, name in names.items()}
         tags = {"tile_version": tile_version, "seed": seed}
-        store.log_runs(level_runs(cells, models, settings, started_at, tags))
-    new_runs = store.runs.added(1)
-    runs = store.runs.read(1).where(F.col("experiment").isin(*names.values()))
+        store.log_runs(level_runs(cells, models, settings, started_at, tags), edition)
+    new_runs = store.runs.added(edition)
+    runs = store.runs.read(edition).where(F.col("experiment").isin(*names.values()))
 
-    registry = read_table(spark, data_dir, "model_registry")
+    stored = _stored_registry(spark, data_dir, output)
+    registry = stored.read_before(edition)
     plan = materialize(registries.promotion_plan(registries.best_runs(runs), registry))
-    VersionedTable(spark, f"{output}/registry").write_once(
-        lambda: registry.unionByName(registries.new_versions(plan, registry, new_runs))
-    )
+    if edition not in stored.versions():
+        stored.write(registry.unionByName(registries.new_versions(plan, registry, runs)), edition)
 
     f1 = entry_value("metrics", SELECTION_METRIC).alias("f1")
     return (

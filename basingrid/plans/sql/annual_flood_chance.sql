@@ -1,5 +1,6 @@
 -- uses: cell_scores, curve_values
-SELECT c.huc, idx_0, idx_1, local_pos, onset_level, if(exceedance < 1e-9, 0, exceedance) AS annual_chance,
+SELECT c.huc, idx_0, idx_1, local_pos, onset_level,
+       if(exceedance < 1e-9, 0, exceedance) AS annual_chance,
        coalesce(last_dry < onset_level, true) AS consistent
 FROM (SELECT huc, idx_0, idx_1, local_pos, min(level) FILTER (says_wet) AS onset_level,
              max(level) FILTER (NOT says_wet) AS last_dry

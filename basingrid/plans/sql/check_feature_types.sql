@@ -5,7 +5,8 @@ WITH numbers AS (
     SELECT 'riverine_cells', column_name, v FROM riverine_cells
     UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS('twi|local$')))
 )
-SELECT dataset, column_name, 'float' AS expected_type, 'float' AS stored_type, count(*) AS n_checked,
+SELECT dataset, column_name, 'float' AS expected_type, 'float' AS stored_type,
+       count(*) AS n_checked,
        count(*) - count(v) AS n_null, count(*) FILTER (NOT isfinite(v)) AS n_invalid,
        if(n_invalid > 0, 'warning', 'ok') AS severity
 FROM numbers GROUP BY dataset, column_name

@@ -6,7 +6,8 @@ WITH centres AS (
 ), crossed AS (
     SELECT huc, row_off, col_off, p, count(*) % 2 = 1 AS is_inside
     FROM centres JOIN edges USING (huc)
-    WHERE s.y <= lat AND lat < n.y AND s.x + (lat - s.y) * (n.x - s.x) / (n.y - s.y) > lon GROUP BY ALL
+    WHERE s.y <= lat AND lat < n.y AND s.x + (lat - s.y) * (n.x - s.x) / (n.y - s.y) > lon
+    GROUP BY ALL
 )
 SELECT huc, row_off, col_off, (count(*) FILTER (is_inside))::INT AS n_inside,
        list(if(is_inside AND is_ground, z::FLOAT, NULL) ORDER BY p) AS elevation

@@ -7,10 +7,13 @@ WITH ranked AS (
     FROM flash_scores WHERE is_usable WINDOW from_top AS (PARTITION BY level ORDER BY chance DESC)
 ), trapezoids AS (
     SELECT level, (r - lag(r, 1, 0) OVER w) * (p + coalesce(lag(p) OVER w, p)) / 2 AS area
-    FROM (SELECT DISTINCT level, chance, p, r FROM ranked) WINDOW w AS (PARTITION BY level ORDER BY chance DESC)
+    FROM (SELECT DISTINCT level, chance, p, r FROM ranked)
+    WINDOW w AS (PARTITION BY level ORDER BY chance DESC)
 ), counts AS (
-    SELECT level, count(*) FILTER (says_wet AND is_wet) AS tp, count(*) FILTER (says_wet AND NOT is_wet) AS fp,
-           count(*) FILTER (NOT says_wet AND NOT is_wet) AS tn, count(*) FILTER (NOT says_wet AND is_wet) AS fn,
+    SELECT level, count(*) FILTER (says_wet AND is_wet) AS tp,
+           count(*) FILTER (says_wet AND NOT is_wet) AS fp,
+           count(*) FILTER (NOT says_wet AND NOT is_wet) AS tn,
+           count(*) FILTER (NOT says_wet AND is_wet) AS fn,
            avg(mid_rank) FILTER (is_wet) AS wet_rank
     FROM ranked GROUP BY level
 )

@@ -6,7 +6,8 @@ WITH scored AS (
     FROM (SELECT place, avg(inputs[place]) AS mean FROM scored, layer_names GROUP BY place)
 ), misses AS (
     SELECT *, if(is_wet, 1, -1) AS sign,
-           row_number() OVER (PARTITION BY is_wet ORDER BY sign * margin, huc, idx_0, idx_1, local_pos) AS miss_rank
+           row_number() OVER (PARTITION BY is_wet ORDER BY sign * margin, huc, idx_0, idx_1,
+               local_pos) AS miss_rank
     FROM scored WHERE is_wet <> says_wet QUALIFY miss_rank <= 100
 ), shares AS (
     SELECT *, if(a = place, slope * (inputs[a] ^ a_power - means[a] ^ a_power), 0) AS change,

@@ -1,4 +1,5 @@
 -- uses: sites
 SELECT order_id,
-       CASE WHEN NOT is_possible THEN 'bad_point' WHEN huc IS NULL THEN 'outside' ELSE 'found' END AS status, huc
+       CASE WHEN NOT is_possible THEN 'bad_point' WHEN huc IS NULL THEN 'outside'
+           ELSE 'found' END AS status, huc
 FROM sites

@@ -1,15 +1,19 @@
-WITH newest AS (
-    SELECT huc, n_rows, n_cols, pos,
+WITH placed AS (
+    SELECT *, pos // n_cols AS cell_row, pos % n_cols AS cell_col FROM flash_cells
+), newest AS (
+    SELECT huc, cell_row, cell_col, true AS has_row,
            max(if(isfinite(COLUMNS('twi|local$')), COLUMNS('twi|local$'), NULL))
-    FROM (FROM flash_cells QUALIFY since_version = max(since_version) OVER (PARTITION BY huc, pos))
-    GROUP BY huc, n_rows, n_cols, pos
+    FROM (FROM placed
+          QUALIFY since_version = max(since_version) OVER (PARTITION BY huc, cell_row, cell_col))
+    GROUP BY huc, cell_row, cell_col
 ), tiles AS (
-    SELECT DISTINCT huc, n_cols, (pos // n_cols // 256)::INT AS idx_0, (pos % n_cols // 256)::INT AS idx_1,
-           [least(256, n_rows - 256 * idx_0), least(256, n_cols - 256 * idx_1)]::INT[] AS dims
-    FROM newest
+    SELECT huc, (cell_row // 256)::INT AS idx_0, (cell_col // 256)::INT AS idx_1,
+           [least(256, max(n_rows) - 256 * idx_0),
+            least(256, max(n_cols) - 256 * idx_1)]::INT[] AS dims
+    FROM placed GROUP BY huc, idx_0, idx_1
 ), slots AS (
-    SELECT *, (idx_0 * 256 + p // dims[2]) * n_cols + idx_1 * 256 + p % dims[2] AS pos
+    SELECT *, idx_0 * 256 + p // dims[2] AS cell_row, idx_1 * 256 + p % dims[2] AS cell_col
     FROM (SELECT *, unnest(range(dims[1] * dims[2])) AS p FROM tiles)
 )
-SELECT huc, idx_0, idx_1, dims, count(n_rows) AS n_cells, list(COLUMNS('twi|local$') ORDER BY p)
-FROM slots LEFT JOIN newest USING (huc, pos) GROUP BY huc, idx_0, idx_1, dims
+SELECT huc, idx_0, idx_1, dims, count(has_row) AS n_cells, list(COLUMNS('twi|local$') ORDER BY p)
+FROM slots LEFT JOIN newest USING (huc, cell_row, cell_col) GROUP BY huc, idx_0, idx_1, dims

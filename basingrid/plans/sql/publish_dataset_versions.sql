@@ -5,6 +5,8 @@ WITH records AS (
 )
 SELECT flood_type || '_data' AS dataset, version, flood_type,
        version = max(version) OVER (PARTITION BY flood_type) AS is_latest,
-       count(*) AS n_records, count(*) FILTER (is_usable) AS n_usable, count(DISTINCT huc) AS n_basins
-FROM records JOIN (SELECT DISTINCT flood_type, since_version AS version FROM records) USING (flood_type)
+       count(*) AS n_records, count(*) FILTER (is_usable) AS n_usable,
+       count(DISTINCT huc) AS n_basins
+FROM records JOIN (SELECT DISTINCT flood_type, since_version AS version FROM records)
+    USING (flood_type)
 WHERE since_version <= version GROUP BY flood_type, version

@@ -10,6 +10,7 @@ WITH runs AS (
 SELECT best.*,
        CASE WHEN f1 IS NULL THEN 'none' WHEN latest IS NULL THEN 'create'
             WHEN latest_run = best_run_id THEN 'keep' ELSE 'update' END AS action,
-       CASE action WHEN 'create' THEN 1 WHEN 'keep' THEN latest WHEN 'update' THEN latest + 1 END AS version
+       CASE action WHEN 'create' THEN 1 WHEN 'keep' THEN latest WHEN 'update' THEN latest + 1 END
+           AS version
 FROM best LEFT JOIN (SELECT name, max(version) AS latest, arg_max(run_id, version) AS latest_run
                      FROM model_registry GROUP BY name) ON name = experiment

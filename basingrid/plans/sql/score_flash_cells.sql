@@ -1,2 +1,3 @@
 -- uses: flash_scores
-SELECT huc, pos, chance AS probability, says_wet::INT AS prediction FROM flash_scores WHERE level = 4
+SELECT huc, pos, chance AS probability, says_wet::INT AS prediction FROM flash_scores
+WHERE level = 4

@@ -6,7 +6,9 @@ WITH shares AS (
     FROM flash_rows, flash_means, term_players WHERE is_complete
 )
 SELECT row_id, level, layer, place,
-       coalesce(sum(change * (2 * b_in * c_in + b_in * c_out + b_out * c_in + 2 * b_out * c_out) / 6), 0) AS phi
-FROM (SELECT row_id, level, layer, place FROM flash_rows, level_models, layer_names WHERE is_complete)
+       coalesce(sum(change * (2 * b_in * c_in + b_in * c_out + b_out * c_in + 2 * b_out * c_out)
+           / 6), 0) AS phi
+FROM (SELECT row_id, level, layer, place FROM flash_rows, level_models, layer_names
+    WHERE is_complete)
 LEFT JOIN shares USING (row_id, level, place)
 GROUP BY ALL

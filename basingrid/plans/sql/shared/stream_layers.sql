@@ -2,7 +2,8 @@
 WITH reached AS (
     SELECT source, threshold,
            arg_min({z: z, length: length, accumulation: accumulation, slope: slope}, length) AS s
-    FROM paths JOIN drained USING (id) JOIN (VALUES (25), (250)) AS t(threshold) ON accumulation >= threshold
+    FROM paths JOIN drained USING (id) JOIN (VALUES (25), (250)) AS t(threshold)
+        ON accumulation >= threshold
     GROUP BY ALL
 )
 SELECT d.*, l.s AS stream_local, n.s AS stream_nonlocal,

@@ -6,7 +6,8 @@ WITH raw AS (
     FROM tile_versions WHERE op = 'put'
 ), clean AS (
     SELECT change_id, huc, idx_0, idx_1, dims, lat, lon, crs, local_pos,
-           if(isfinite(COLUMNS('twi|local$|heatmap|runoff')), COLUMNS('twi|local$|heatmap|runoff'), NULL)
+           if(isfinite(COLUMNS('twi|local$|heatmap|runoff')), COLUMNS('twi|local$|heatmap|runoff'),
+               NULL)
     FROM raw WHERE local_pos IS NOT NULL
 )
 SELECT *,

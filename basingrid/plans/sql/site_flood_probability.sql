@@ -9,7 +9,8 @@ WITH hits AS (
     WHERE t.lon[1] <= x AND x < t.lon[2] AND t.lat[1] < y AND y <= t.lat[2]
 )
 SELECT order_id, huc,
-       CASE WHEN local_pos IS NULL THEN 'no_tile' WHEN chance IS NULL THEN 'no_data' ELSE 'scored' END AS status,
+       CASE WHEN local_pos IS NULL THEN 'no_tile' WHEN chance IS NULL THEN 'no_data'
+           ELSE 'scored' END AS status,
        idx_0, idx_1, local_pos, chance AS probability, says_wet::INT AS prediction
 FROM sites LEFT JOIN hits USING (order_id, huc)
 LEFT JOIN (FROM cell_scores WHERE level = 4) USING (huc, idx_0, idx_1, local_pos)

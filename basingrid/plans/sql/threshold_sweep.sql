@@ -1,5 +1,6 @@
 -- uses: flash_scores
-SELECT *, row_number() OVER (PARTITION BY level ORDER BY f1 DESC NULLS LAST, "percent") = 1 AS is_best
+SELECT *, row_number() OVER (PARTITION BY level ORDER BY f1 DESC NULLS LAST, "percent") = 1
+    AS is_best
 FROM (SELECT level, k::INT AS "percent",
              count(*) FILTER (chance > k / 100 AND is_wet) AS tp,
              count(*) FILTER (chance > k / 100 AND NOT is_wet) AS fp,

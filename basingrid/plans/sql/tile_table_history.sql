@@ -1,6 +1,7 @@
 -- uses: tile_versions
 WITH steps AS (
-    SELECT *, lag(op, 1, 'delete') OVER (PARTITION BY huc, idx_0, idx_1 ORDER BY version) = 'put' AS existed
+    SELECT *, lag(op, 1, 'delete') OVER (PARTITION BY huc, idx_0, idx_1 ORDER BY version) = 'put'
+        AS existed
     FROM (SELECT huc, idx_0, idx_1, version, last(op ORDER BY change_id) AS op,
                  max(committed_at) AS committed_at FROM tile_versions GROUP BY ALL)
 ), versions AS (

@@ -16,7 +16,7 @@ from basingrid.operators.registry import MAX_MODELS
 from basingrid.operators.selection import Selection, path_table
 from basingrid.operators.training import Settings
 from basingrid.sources.tables import COEFFICIENTS, SCHEMAS
-from basingrid.sources.versions import AppendTable, UpsertTable, VersionedTable
+from basingrid.sources.versions import LATEST, AppendTable, UpsertTable, VersionedTable
 from basingrid.workspace import collect_bounded, small_frame, union_all
 
 # The names under which hyperparameters are logged.
@@ -121,17 +121,17 @@ class ExperimentStore:
         seed, terms = self._selection(name, "choice").read().first()
         return StoredSelection([tuple(term.factors) for term in terms], seed)
 
-    def save_models(self, models: Mapping[str, FloodModel]) -> None:
+    def save_models(self, models: Mapping[str, FloodModel], version: int | None = None) -> None:
         """Store models by name, in the same columns as the registry."""
         rows = [{**asdict(model), "name": name} for name, model in models.items()]
-        self.models.upsert(small_frame(self._spark, rows, f"name string, {COEFFICIENTS}"))
+        self.models.upsert(small_frame(self._spark, rows, f"name string, {COEFFICIENTS}"), version)
 
-    def load_models(self) -> dict[str, FloodModel]:
-        """The latest stored model of every name."""
-        rows = collect_bounded(self.models.read(), MAX_MODELS, "saved models")
+    def load_models(self, version: int | str = LATEST) -> dict[str, FloodModel]:
+        """The stored model of every name."""
+        rows = collect_bounded(self.models.read(version), MAX_MODELS, "saved models")
         return {row.name: FloodModel.from_row(row) for row in rows}
 
-    def log_runs(self, runs: Sequence[Run]) -> DataFrame:
+    def log_runs(self, runs: Sequence[Run], version: int | None = None) -> DataFrame:
         """Append runs to the log, numbered after all that it holds, and return their rows.
 
         A new log starts at the current time in microseconds, to stay clear of other logs' numbers.
@@ -139,4 +139,4 @@ class ExperimentStore:
         last_id = self.runs.read().agg(F.max("run_id")).first()[0] if self.runs.exists() else None
         first_id = time.time_ns() // 1000 if last_id is None else last_id + 1
         rows = [run.as_log_row(run_id) for run_id, run in enumerate(runs, first_id)]
-        return self.runs.write(small_frame(self._spark, rows, _RUN_LOG))
+        return self.runs.write(small_frame(self._spark, rows, _RUN_LOG), version)

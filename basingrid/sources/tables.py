@@ -84,12 +84,14 @@ def read_table(
     """A table under its declared schema.
 
     ``location`` replaces its usual place, with plain Parquet or with a table that a job stored,
-    such as published tiles or the updated registry.
+    such as published or merged tiles or the updated registry.
     """
     if location:
-        stored = (TileStore if name == "terrain_tiles" else VersionedTable)(spark, location)
+        is_tiles = name == "terrain_tiles"
+        stored = (TileStore if is_tiles else VersionedTable)(spark, location)
         if stored.exists():
-            return stored.read()
+            rows = stored.read()
+            return rows.where("op = 'put'") if "op" in rows.columns and is_tiles else rows
     reader = _session_for(spark, name).read.schema(SCHEMAS[name])
     return reader.parquet(location or table_path(data_dir, name))
 

@@ -148,6 +148,10 @@ class VersionedTable:
         """The rows of ``snapshot``."""
         return self.snapshot(version).rows
 
+    def read_before(self, version: int) -> DataFrame | None:
+        """The table as it stood before a version, so that a repeated step ignores its own work."""
+        return next(map(self._rows_at, self._finished(version - 1)), self._version_zero)
+
     def write(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
@@ -222,10 +226,6 @@ class UpsertTable(VersionedTable):
         """The current rows of the keys that meet a condition, without looking at the others."""
         return self._rows_at(self._resolve(LATEST), condition)
 
-    def read_before(self, version: int) -> DataFrame | None:
-        """The table as it stood before a version, so that a repeated step ignores its own work."""
-        return next(map(self._rows_at, self._finished(version - 1)), None)
-
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Replace or add the keys in ``rows``, and return those rows as read back."""
         earlier = self._in_force(math.inf if version is None else version - 1)

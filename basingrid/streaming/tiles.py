@@ -38,9 +38,11 @@ def stream_tile_validation(
     )
 
     def validate(changes: DataFrame, version: int) -> None:
-        judged = tile_verdicts(changes.where("op = 'put'"), ["change_id", "huc"]).drop("has_origin")
-        judged = verdicts.write(judged.withColumn("accepted", is_accepted()), version)
-        broken = judged.where("not accepted").select("change_id", "verdict")
+        checked = tile_verdicts(
+            changes.where("op = 'put'"), ["change_id", "huc"]
+        ).drop("has_origin")
+        checked = verdicts.write(checked.withColumn("accepted", is_accepted()), version)
+        broken = checked.where("not accepted").select("change_id", "verdict")
         sorted_out = join_facts(changes, broken, ["change_id"], "left", spread_by=["change_id"])
         quarantine.write(sorted_out.where("verdict is not null"), version)
         accepted.write(sorted_out.where("verdict is null").drop("verdict"), version)

@@ -48,7 +48,7 @@ def test_best_runs_are_registered_once_and_earlier_versions_stay(spark, tmp_path
     }
 
     stored = VersionedTable(spark, f"{output}/registry")
-    assert stored.versions() == [0]
+    assert stored.versions() == [1]
     assert rows_of(stored.read(), "run_id", "version", "tags.value") == [
         (1, 1, None),
         (3, 10, ["3"]),

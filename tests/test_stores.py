@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from basingrid.plans import builds, maps, publishing
 from basingrid.sources.datasets import DatasetCatalog
 from basingrid.sources.geojson import write_table
+from basingrid.sources.tables import read_table
 from basingrid.sources.tile_store import TileStore
 from basingrid.sources.versions import AppendTable, UpsertTable, VersionedTable
 from basingrid.workspace import shared_folder
@@ -106,6 +107,7 @@ def test_merging_applies_each_change_once_and_a_late_put_revives_nothing(spark,
     table = publishing.tile_versions(spark, data, output)
     assert merged() == merged() == [("b", 7), ("c", 1)]
     assert table.versions() == [3]
+    assert read_table(spark, data, "terrain_tiles", f"{output}/tiles").count() == 2
 
     late = [change(11, 2, "put", "a"), change(12, 2, "put", "c")]
     add_file(data, "tile_changes", arrow_table(late, "tile_changes"))

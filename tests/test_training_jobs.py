@@ -12,7 +12,16 @@ from basingrid.plans import maps, publishing, registry, selection, training
 from basingrid.sources.datasets import read_labelled
 from basingrid.sources.experiments import METRICS, ExperimentStore
 from basingrid.sources.versions import VersionedTable
-from tests.support import assert_is_optimal, chances, roc_area, rows_of, write_tables
+from tests.support import (
+    add_file,
+    arrow_table,
+    assert_is_optimal,
+    chances,
+    roc_area,
+    rows_of,
+    tile,
+    write_tables,
+)
 
 pytestmark = pytest.mark.filterwarnings("ignore:No penalty leaves")
 
@@ -144,3 +153,12 @@ def test_retraining_goes_on_after_a_stop_and_registers_usable_models(
     said, wet = chances(model, test) > 0.5, test.threshold_runoff < 6
     f1 = 2 * (said & wet).sum() / (said.sum() + wet.sum())
     assert first[1][1:4] == (len(cells), (cells.threshold_runoff < 6).sum(), pytest.approx(f1))
+
+    monkeypatch.undo()
+    newer = tile("new", change_id=10**6, version=99, op="put")
+    add_file(data, "tile_changes", arrow_table([newer], "tile_changes"))
+    assert registry.retrain_and_register(
+        spark, data, output, levels=[6]
+    ).first()[1] == len(cells) + 4
+    assert ExperimentStore(spark, output).runs.read().count() == 4
+    assert stored.exceptAll(VersionedTable(spark, f"{output}/registry").read()).isEmpty()
