@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basingrid.functions.arrays import mask_layer
 from basingrid.functions.coordinates import mercator_latitude, mercator_longitude
 from basingrid.functions.polygons import crossings, is_inside, ring_edges
-from basingrid.functions.values import sql_is_finite
+from basingrid.functions.values import quoted, sql_is_finite
 from basingrid.layers import BLOCK_KEY, VOID_ELEVATION
 from basingrid.operators.joins import salted_join
 
@@ -28,6 +28,23 @@ def distinct_blocks(blocks: DataFrame, *columns: str) -> DataFrame:
     return blocks.select(*BLOCK_KEY, *columns).dropDuplicates(list(BLOCK_KEY))
 
 
+def blocks_as_tiles(blocks: DataFrame, layers: Sequence[str]) -> DataFrame:
+    """Blocks read from raster files, with the frame of tiles so that they can be mapped and warped.
+
+    Their offsets serve as indexes: they tell the tiles apart, but follow no stride.
+    """
+    return blocks.selectExpr(
+        "huc",
+        "row_off as idx_0",
+        "col_off as idx_1",
+        "array(height, width) as dims",
+        "array(north - height * cell_height, north) as lat",
+        "array(west, west + width * cell_size) as lon",
+        "crs",
+        *map(quoted, layers),
+    )
+
+
 def mask_blocks(blocks: DataFrame, layers: Sequence[str], mask: str = "quality") -> DataFrame:
     """Each block's layers with null where the mask is 0, and the number of such cells."""
     return distinct_blocks(blocks, mask, *layers).select(

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basingrid.operators import display
+from basingrid.operators.blocks import blocks_as_tiles
 from basingrid.sources.geotiff import basin_files, read_rasters
+from basingrid.sources.overlays import write_overlay
 from basingrid.sources.versions import VersionedTable
-from basingrid.workspace import output_folder
+from basingrid.workspace import materialize, output_folder
 
-__all__ = ["ingest_raster_files", "result_file_manifest"]
+__all__ = ["ingest_raster_files", "render_raster_files", "result_file_manifest"]
 
 
 def result_file_manifest(spark: SparkSession, folder: str, *, extension: str = ".tif") -> DataFrame:
@@ -29,3 +32,24 @@ def ingest_raster_files(
     blocks = read_rasters(spark, folder, extension).withColumn("quality", quality)
     output = output_folder(spark, output, "ingest_raster_files")
     return VersionedTable(spark, f"{output}/blocks").write(blocks)
+
+
+def render_raster_files(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    *,
+    extension: str = ".tif",
+    ramp: display.Ramp = display.BLUE_TO_YELLOW,
+    opacity: float = 0.7,
+    step: int = 4,
+) -> DataFrame:
+    """Each basin's GeoTIFF as a web overlay: reprojected, thinned out, masked and coloured.
+
+    Stores the RGBA values in ``pixels``, and each basin's bounds and centre in ``bounds``.
+    """
+    blocks = read_rasters(spark, folder, extension, layer="value")
+    tiles = materialize(blocks_as_tiles(blocks, ["value"]))
+    pixels = display.warp_to_lonlat(tiles, ["value"], step).dropna(subset=["value"])
+    output = output_folder(spark, output, "render_raster_files")
+    return write_overlay(pixels, "value", tiles, output, ramp, opacity)

@@ -14,13 +14,14 @@ from basingrid.layers import DEFAULT_LEVEL, FLASH_LAYERS, TILE_FRAME, TILE_KEY
 from basingrid.models import FloodModel
 from basingrid.operators import display, mosaics, scoring
 from basingrid.operators.frequency import basin_curves, is_measured
-from basingrid.operators.grid import basin_layout, map_bounds
+from basingrid.operators.grid import basin_layout
 from basingrid.operators.joins import join_facts
 from basingrid.operators.registry import MODEL_PREFIX, load_level_model, load_level_models
+from basingrid.sources.overlays import write_overlay
 from basingrid.sources.tables import read_table
 from basingrid.sources.tile_store import TileStore, in_instalments
 from basingrid.sources.versions import VersionedTable
-from basingrid.workspace import materialize, output_folder
+from basingrid.workspace import output_folder
 
 __all__ = [
     "annual_flood_chance",
@@ -240,11 +241,6 @@ def render_flood_overlay(
     model = load_level_model(read_table(spark, data_dir, "model_registry"), level)
     tiles = read_table(spark, data_dir, "terrain_tiles")
     pixels = display.warp_to_lonlat(tiles, FLASH_LAYERS, step).where(all_present(FLASH_LAYERS))
-    scored = materialize(
-        scoring.apply_model(pixels, model).select("huc", "gx", "gy", "probability")
-    )
-
+    scored = scoring.apply_model(pixels, model).select("huc", "gx", "gy", "probability")
     output = output_folder(spark, output, "render_flood_overlay")
-    VersionedTable(spark, f"{output}/bounds").write(map_bounds(tiles))
-    coloured = display.colorize_pixels(scored, "probability", ramp, opacity)
-    return VersionedTable(spark, f"{output}/pixels").write(coloured).drop(*display.CHANNELS)
+    return write_overlay(scored, "probability", tiles, output, ramp, opacity)

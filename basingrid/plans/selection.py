@@ -6,6 +6,7 @@ They read the input table, or the latest version in the catalog at ``datasets``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basingrid.models import monomials, term_name
 from basingrid.operators.features import feature_names, split_name
@@ -22,9 +23,7 @@ __all__ = [
     "select_polynomial_terms",
 ]
 
-_CHOICE = (
-    "term string, ordinal int, degree int, reg_param double, coefficient double, selected boolean"
-)
+_CHOICE = "term string, degree int, reg_param double, coefficient double, selected boolean"
 
 
 def selection_name(flood_type: str, degree: int) -> str:
@@ -65,13 +64,12 @@ def select_polynomial_terms(
     rows = [
         {
             "term": term_name(term.factors),
-            "ordinal": ordinal,
             "degree": len(term.factors),
             "reg_param": selection.chosen.penalty,
             "coefficient": term.weight,
             "selected": term.weight != 0,
         }
-        for ordinal, term in enumerate(selection.chosen.model.terms)
+        for term in selection.chosen.model.terms
     ]
     return small_frame(spark, rows, _CHOICE)
 
@@ -97,7 +95,14 @@ def select_features(
         seed=seed,
         datasets=datasets,
     )
-    return choice.withColumnRenamed("term", "feature").drop("degree")
+    place = F.array_position(F.lit(list(feature_names(flood_type))), F.col("term"))
+    return choice.select(
+        F.col("term").alias("feature"),
+        (place - 1).cast("int").alias("ordinal"),
+        "reg_param",
+        "coefficient",
+        "selected",
+    )
 
 
 def select_features_riverine(

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets Spark drop a checkpoint of its own once no DataFrame needs it, as long streams require.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM interprets longer methods; past this size Spark splits generated code instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column triples the time to build a wide plan.

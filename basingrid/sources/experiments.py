@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -66,12 +67,17 @@ class Run:
     metrics: Mapping[str, Row] = field(default_factory=dict)
 
     def as_log_row(self, run_id: int) -> dict:
-        """The run as a row of the run log, with its coefficients. An undefined F1 counts as 0."""
+        """The run as a row of the run log, with its coefficients.
+
+        F1 counts as 0 where it is undefined or the model saw one class only, so that such a run is
+        never the best.
+        """
         metrics = {
             name: self.metrics[split][column] if split in self.metrics else None
             for name, (split, column) in METRICS.items()
         }
-        metrics["F1 score"] = metrics["F1 score"] or 0.0
+        if metrics["F1 score"] is None or math.isinf(self.model.intercept):
+            metrics["F1 score"] = 0.0
         params = {name: getattr(self.settings, setting) for name, setting in PARAMETERS.items()}
         return {
             "run_id": run_id,

@@ -10,7 +10,7 @@ from pyspark.errors import PythonException
 
 from basingrid.kernels.tiff import LZW, UNPACKERS
 from basingrid.operators.terrain import flow_accumulation
-from basingrid.plans.files import ingest_raster_files
+from basingrid.plans.files import ingest_raster_files, render_raster_files
 from basingrid.sources.geotiff import basin_files, read_rasters
 from tests.support import rows_of
 
@@ -118,6 +118,19 @@ def test_ingested_blocks_are_what_the_terrain_jobs_read(spark, tmp_path, output)
     assert rows_of(flow_accumulation(blocks), "accumulation") == [(1,), (2,), (3,)]
 
 
+def test_an_overlay_shows_the_cell_under_every_second_pixel(spark, tmp_path):
+    (tmp_path / "huc_01.tif").write_bytes(geotiff(RASTER, tiled=True))
+    angles = np.radians((np.arange(60) + 0.5) / 3600)
+    cols = (6378137 * angles - 500) // 10
+    rows = (900 - 6378137 * np.arcsinh(np.tan(angles))) // 10
+    across = np.flatnonzero((cols >= 0) & (cols < 20))[::2]
+    down = np.flatnonzero((rows >= 0) & (rows < 35))[::-2]
+    expected = [(x, y, RASTER[int(rows[y]), int(cols[x])]) for x, y in product(across, down)]
+    pixels = render_raster_files(spark, str(tmp_path), step=2)
+    assert rows_of(pixels, "gx", "gy", "value") == sorted(expected)
+    assert {(0,), (255,)} < set(rows_of(pixels, "colour_index"))
+
+
 def test_every_layout_reads_back_the_same_raster(spark, tmp_path):
     files = {
         "01": geotiff(RASTER),

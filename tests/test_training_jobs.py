@@ -74,6 +74,7 @@ def test_the_riverine_model_uses_the_stored_selection_and_its_split(spark, data_
 
 def test_selected_terms_rank_cells_as_well_as_all_features(spark, data_dir, output):
     terms = selection.select_polynomial_terms(spark, data_dir, output).toPandas()
+    assert list(terms) == ["term", "degree", "reg_param", "coefficient", "selected"]
     assert len(terms) == 164 and 20 <= terms.selected.sum() <= 40
     predicted = training.train_on_selected_terms(spark, data_dir, output).toPandas()
 
