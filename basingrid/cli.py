@@ -11,6 +11,7 @@ import inspect
 import json
 import logging
 import pkgutil
+import reprlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -48,13 +49,15 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of the input tables or files")
         command.add_argument("--save", metavar="PATH", help="a new Parquet folder for the result")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if option := _OPTIONS.get(parameter.annotation.removesuffix(" | None")):
                 flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, default=argparse.SUPPRESS, **option)
+                default = f"default: {reprlib.repr(parameter.default)}"
+                command.add_argument(flag, default=argparse.SUPPRESS, help=default, **option)
     return parser
 
 

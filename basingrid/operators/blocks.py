@@ -100,7 +100,7 @@ def clip_to_boundary(blocks: DataFrame, basins: DataFrame) -> DataFrame:
     ground = f"zip_with(elevation, quality, (z, q) -> if({_sql_is_ground('z', 'q')}, z, null))"
     return (
         distinct_blocks(blocks, *columns)
-        .join(_edges_beside(blocks, basins), list(BLOCK_KEY), "left")
+        .join(_edges_beside(blocks, basins).hint("merge"), list(BLOCK_KEY), "left")
         .withColumn("longitudes", F.transform(F.expr("sequence(0, width - 1)"), _column_longitude))
         .withColumn(
             "inside",

@@ -17,7 +17,7 @@ from basingrid.functions.arrays import TILE_CELLS
 from basingrid.functions.coordinates import to_latitude, to_longitude
 from basingrid.functions.values import all_present, present, quoted
 from basingrid.layers import TILE_KEY
-from basingrid.operators.joins import join_facts
+from basingrid.operators.joins import fetch, join_facts
 from basingrid.workspace import spread
 
 IS_ORIGIN = "idx_0 = 0 and idx_1 = 0"
@@ -225,5 +225,4 @@ def lookup_tile(tiles: DataFrame, huc: str, row: int, column: int) -> DataFrame:
 
 def lookup_tiles(tiles: DataFrame, wanted: DataFrame) -> DataFrame:
     """The tiles whose key occurs in ``wanted``, each once however often it is asked for."""
-    keys = wanted.select(*TILE_KEY).distinct()
-    return join_facts(tiles, keys, TILE_KEY, "left_semi", spread_by=TILE_KEY)
+    return fetch(tiles, wanted.select(*TILE_KEY).distinct(), TILE_KEY, spread_by=TILE_KEY)

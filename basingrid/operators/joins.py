@@ -13,6 +13,9 @@ from basingrid.workspace import materialize
 # Narrow tables of up to this many rows, some tens of megabytes, are broadcast.
 BROADCAST_ROWS = 500_000
 
+# Lookups of up to this many rows are also pushed into the scan.
+FILTER_ROWS = 200
+
 # A key gets one salt for every ROWS_PER_SALT of its rows. Only the MAX_HOT_KEYS largest keys are
 # salted; any other holds less than 1 / MAX_HOT_KEYS of the rows and is joined as it is.
 ROWS_PER_SALT = 256
@@ -26,12 +29,19 @@ def fits_broadcast(narrow: DataFrame) -> bool:
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, *, spread_by: Sequence[str]
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str,
+    *,
+    spread_by: Sequence[str],
+    strategy: str = "merge",
 ) -> DataFrame:
     """An inner or left equi-join that splits the hot keys of ``rows`` over many tasks.
 
     The salt is a hash of the ``spread_by`` columns, so a retried task sends every row where it
-    went before. Only the rows of ``other`` that match a hot key are copied, once per salt.
+    went before. Only the rows of ``other`` that match a hot key are copied, once per salt. The
+    ``strategy`` hint keeps Spark from broadcasting a side whose size it can only guess.
     """
     on = list(on)
     hot_keys = F.broadcast(
@@ -51,7 +61,8 @@ def salted_join(
     copied = other.join(hot_keys, on, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    return spread.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    spread, copied = spread.drop("_salts"), copied.drop("_salts").hint(strategy)
+    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 def join_facts(
@@ -63,7 +74,28 @@ def join_facts(
     table is not shuffled at all; otherwise the join is salted. ``how`` is ``inner``, ``left``,
     ``left_semi`` or ``left_anti``.
     """
-    facts = materialize(facts)
+    return _join_materialized(rows, materialize(facts), on, how, spread_by)
+
+
+def _join_materialized(
+    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]
+) -> DataFrame:
     if fits_broadcast(facts):
         return rows.join(F.broadcast(facts), list(on), how)
-    return salted_join(rows, facts, on, how, spread_by=spread_by)
+    return salted_join(rows, facts, on, how, spread_by=spread_by, strategy="shuffle_hash")
+
+
+def fetch(
+    rows: DataFrame, wanted: DataFrame, on: Sequence[str], *, spread_by: Sequence[str]
+) -> DataFrame:
+    """The inner ``join_facts``, for when ``wanted`` may name only a sliver of the basins.
+
+    A short list also becomes a filter on ``huc``, which reaches the scan, so that one order or a
+    small batch of requests skips the row groups of all other basins.
+    """
+    wanted = materialize(wanted)
+    head = wanted.select("huc").take(FILTER_ROWS + 1)
+    if len(head) > FILTER_ROWS:
+        return _join_materialized(rows, wanted, on, "inner", spread_by)
+    of_basins = rows.where(F.col("huc").isin({row.huc for row in head}))
+    return of_basins.join(F.broadcast(wanted), list(on))

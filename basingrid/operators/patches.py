@@ -115,4 +115,4 @@ class Patches:
             .agg(F.collect_list(F.struct(*fields)).alias("rim"))
             .select(*TILE_KEY, F.struct(*(F.col("rim")[f].alias(f) for f in fields)).alias(name))
         )
-        return replace(self, rows=self.rows.join(per_patch, list(TILE_KEY), "left"))
+        return replace(self, rows=self.rows.join(per_patch.hint("merge"), list(TILE_KEY), "left"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from basingrid.functions.values import all_present, entry_value
@@ -37,22 +37,33 @@ def latest_versions(registry: DataFrame) -> DataFrame:
     return registry.groupBy("name").agg(latest).select("name", "latest.*")
 
 
+def _runoff_models(registry: DataFrame, prefix: str) -> DataFrame:
+    leveled = registry.select(model_level(prefix).alias("level"), "name", "version", *_COEFFICIENTS)
+    return leveled.where("level is not null")
+
+
+def _in_order(rows: list[Row], prefix: str) -> list[Row]:
+    if not rows:
+        raise LookupError(f"No model is registered under a name like {model_name(1, prefix)}")
+    return sorted(rows, key=lambda row: (row.level, row.version))
+
+
 def load_model_versions(
     registry: DataFrame, prefix: str = MODEL_PREFIX
 ) -> dict[tuple[int, int], FloodModel]:
     """Every registered runoff model by level and version, in that order."""
-    leveled = registry.select(model_level(prefix).alias("level"), "name", "version", *_COEFFICIENTS)
-    rows = collect_bounded(leveled.where("level is not null"), MAX_MODELS, "runoff models")
-    if not rows:
-        raise LookupError(f"No model is registered under a name like {model_name(1, prefix)}")
-    rows.sort(key=lambda row: (row.level, row.version))
-    return {(row.level, row.version): FloodModel.from_row(row) for row in rows}
+    rows = collect_bounded(_runoff_models(registry, prefix), MAX_MODELS, "runoff models")
+    return {(row.level, row.version): FloodModel.from_row(row) for row in _in_order(rows, prefix)}
 
 
 def load_level_models(registry: DataFrame, prefix: str = MODEL_PREFIX) -> dict[int, FloodModel]:
     """The model in force for each runoff level, lowest level first."""
-    latest = load_model_versions(latest_versions(registry), prefix)
-    return {level: model for (level, _), model in latest.items()}
+    models = _runoff_models(registry, prefix)
+    # A short history is cheaper to fetch than to aggregate.
+    if len(rows := models.take(MAX_MODELS + 1)) > MAX_MODELS:
+        rows = collect_bounded(latest_versions(models), MAX_MODELS, "runoff levels")
+    latest = {row.level: row for row in _in_order(rows, prefix)}
+    return {level: FloodModel.from_row(row) for level, row in latest.items()}
 
 
 def load_level_model(registry: DataFrame, level: int, prefix: str = MODEL_PREFIX) -> FloodModel:

@@ -15,7 +15,7 @@ from basingrid.functions.values import all_present
 from basingrid.layers import TILE_KEY
 from basingrid.models import FloodModel
 from basingrid.operators.grid import axis_extents
-from basingrid.operators.joins import join_facts, salted_join
+from basingrid.operators.joins import fetch, salted_join
 from basingrid.operators.scoring import of_level, score_tiles, served_level
 
 # Numbers are read as text since they may come quoted. The code is read as a variant, which
@@ -104,15 +104,12 @@ def answer_tiles(
     )
     wanted = asked.dropna().groupBy(*TILE_KEY).agg(F.collect_set("level").alias("levels"))
     scored = score_tiles(
-        join_facts(tiles, wanted, TILE_KEY, "inner", spread_by=TILE_KEY),
+        fetch(tiles, wanted, TILE_KEY, spread_by=TILE_KEY),
         models,
         keep=(*TILE_KEY, "dims"),
         arrays=arrays,
     )
-    # The hint rules out a broadcast, since Spark cannot estimate the size of the scores.
-    answers = salted_join(
-        asked, scored.hint("merge"), [*TILE_KEY, "level"], "left", spread_by=["request_id"]
-    )
+    answers = salted_join(asked, scored, [*TILE_KEY, "level"], "left", spread_by=["request_id"])
     return answers.selectExpr(
         "request_id",
         "case when level is null then 'no_model' when dims is null then 'no_tile'"

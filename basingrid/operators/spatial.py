@@ -105,8 +105,7 @@ class BasinIndex:
         if self._is_small:
             candidates = probes.join(F.broadcast(self._cells), cell, "left")
         else:
-            cells = self._cells.hint("shuffle_hash")
-            candidates = salted_join(probes, cells, cell, "left", spread_by=columns)
+            candidates = salted_join(probes, self._cells, cell, "left", spread_by=columns)
         inside = is_inside(crossings("edges", F.col("lat")), F.col("lon"))
         return (
             candidates.select(*columns, F.when(inside, F.col("basin")).alias("basin"))

@@ -35,7 +35,7 @@ MAX_TERMS = 1_000
 MIN_VALUES_PER_TASK = 500_000
 
 # Fits on ten times this many rows or more take their first guess from a draw of this size. They
-# still run to the optimum of all rows, but need only three or four scans of them.
+# still run to the optimum of all rows, but need fewer scans of them.
 PILOT_ROWS = 200_000
 
 _ROWS_PER_BLOCK = 2_500
@@ -184,10 +184,16 @@ class TrainingSet:
 
     def _advance(self, going: Sequence[tuple[Fit, Descent]]) -> None:
         """Move each descent one step on, from one pass over the rows."""
+        # Fits that differ only in their penalty start at the same point, and share its sums.
+        alike: dict[tuple, list[Descent]] = {}
+        for fit, descent in going:
+            point = (descent.coefficients.tobytes(), descent.watched.tobytes())
+            alike.setdefault((fit.label, fit.held_out_fold, point), []).append(descent)
+        leaders = [descents[0] for descents in alike.values()]
         blocks, center, scale = self._blocks, self._center[:, None], 1 / self._spread[:, None]
-        targets = [(fit.label, fit.held_out_fold) for fit, _ in going]
-        coefficients = np.array([descent.coefficients for _, descent in going])
-        watched = [descent.watched for _, descent in going]
+        targets = [(label, fold) for label, fold, _ in alike]
+        coefficients = np.array([descent.coefficients for descent in leaders])
+        watched = [descent.watched for descent in leaders]
 
         def sums(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
             for columns, terms in blocks.unpack(batch):
@@ -197,9 +203,10 @@ class TrainingSet:
                 used = columns["fold"] != np.array([[fold] for _, fold in targets], float)
                 yield log_loss_sums(terms, labels, used, coefficients, watched)
 
-        ends = np.cumsum([descent.n_sums for _, descent in going])
-        for (_, descent), totals in zip(going, np.split(self._sum(sums, ends[-1]), ends)):
-            descent.advance(totals)
+        ends = np.cumsum([descent.n_sums for descent in leaders])
+        for descents, totals in zip(alike.values(), np.split(self._sum(sums, ends[-1]), ends)):
+            for descent in descents:
+                descent.advance(totals)
 
     def _model(self, settings: Settings, descent: Descent) -> FloodModel:
         if not descent.done:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basingrid.layers import BLOCK_KEY, TILE_FRAME, TILE_KEY
-from basingrid.operators.joins import join_facts
+from basingrid.operators.joins import fetch
 from basingrid.operators.orders import plan_builds, resolve_orders, unresolved_orders
 from basingrid.operators.spatial import BasinIndex
 from basingrid.operators.terrain import stream_layer_names, terrain_tiles
@@ -103,17 +103,19 @@ def make_basin_dataset(
     output = output_folder(spark, output, "make_basin_dataset")
     VersionedTable(spark, f"{output}/unresolved_orders").write(unresolved_orders(resolved))
     VersionedTable(spark, f"{output}/skipped_basins").write(plan.where(~is_wanted))
-    log.info("Basins that are finished or lack elevation are listed in %s/skipped_basins", output)
+    if log.isEnabledFor(logging.INFO):
+        actions = dict(plan.groupBy("action").count().collect())
+        log.info("Basins by action: %s. Those left out are in %s/skipped_basins", actions, output)
 
     store = TileStore(spark, f"{output}/tiles", unit_digits=unit_digits)
     wanted = plan.where(is_wanted).select("huc", "overwrite_ordered_at")
     unbuilt = wanted if overwrite else _not_yet_stored(wanted, store)
     for basins in in_instalments(unbuilt, instalments):
         if not (store.exists() and basins.isEmpty()):
-            elevation = join_facts(blocks, basins, ["huc"], "inner", spread_by=BLOCK_KEY)
+            elevation = fetch(blocks, basins, ["huc"], spread_by=BLOCK_KEY)
             store.upsert(terrain_tiles(elevation, keep=["overwrite_ordered_at"]))
 
     layers = ["twi", *stream_layer_names()]
-    tiles = join_facts(store.read(), wanted.select("huc"), ["huc"], "left_semi", spread_by=TILE_KEY)
+    tiles = fetch(store.read(), wanted.select("huc"), ["huc"], spread_by=TILE_KEY)
     VersionedTable(spark, f"{output}/validation").write(check_layers(tiles, layers, layers))
     return tiles.select(*TILE_KEY, *TILE_FRAME, *layers)

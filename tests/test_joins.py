@@ -37,7 +37,7 @@ def test_the_broadcast_limit_is_checked_against_the_rows(facts, limit, fits, mon
 def test_hot_and_null_keys_are_spread_over_all_tasks(spark, skewed, facts):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        joined = joins.salted_join(skewed, facts.hint("merge"), ["huc"], "left", spread_by=["id"])
+        joined = joins.salted_join(skewed, facts, ["huc"], "left", spread_by=["id"])
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -55,6 +55,10 @@ def test_the_worst_misses_are_limited_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 100, Partial", plan_of("explain_worst_misses"))
 
 
+def test_a_few_requests_become_a_filter_on_the_tile_scan(plan_of):
+    assert re.search(r"PushedFilters: \[In\(huc, ", plan_of("lookup_requested_tiles"))
+
+
 def test_a_tile_lookup_prunes_folders_and_reaches_the_files(spark, tiny_dir, output, plan_of):
     store = TileStore(spark, output)
     store.upsert(read_table(spark, tiny_dir, "terrain_tiles"))

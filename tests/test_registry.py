@@ -4,10 +4,10 @@ from math import inf, nan
 
 import pytest
 
-from basingrid.operators.registry import load_level_model
+from basingrid.operators.registry import load_level_model, load_level_models
 from basingrid.plans import registry
 from basingrid.sources.versions import VersionedTable
-from tests.support import registered, rows_of, write_tables
+from tests.support import frame, registered, rows_of, write_tables
 
 
 def run(run_id, experiment, *scores, status="Completed"):
@@ -59,6 +59,13 @@ def test_best_runs_are_registered_once_and_earlier_versions_stay(spark, tmp_path
         load_level_model(stored.read(), 2)
 
 
+@pytest.mark.parametrize("n_versions", [11, 1500])
+def test_the_highest_version_is_in_force_however_long_the_history(spark, n_versions):
+    history = [registered("Inundation_4_0", version) for version in range(n_versions, 0, -1)]
+    models = load_level_models(frame(spark, history, "model_registry"))
+    assert {level: model.version for level, model in models.items()} == {4: n_versions}
+
+
 def test_look_alike_names_serve_no_level_and_gaps_are_reported(spark, tmp_path, output):
     names = [
         "Inundation_2_0",
