@@ -2,7 +2,7 @@
 
 The columns ``by`` name a network, and nodes are numbered within it. A network of at most
 ``TASK_ROWS`` rows is solved in one task. Larger ones are solved by joins, which double the reach
-of every row in each pass and checkpoint the result, so no task ever holds a large network and
+of every row in each pass and store the result, so no task ever holds a large network and
 the number of passes grows only with the logarithm of the longest river.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from basingrid.kernels.graphs import Edges, accumulate, spill, trace
 from basingrid.operators.joins import join_facts, salted_join
-from basingrid.workspace import materialize
+from basingrid.workspace import materialize, materialize_table
 
 TASK_ROWS = 2_000_000
 
@@ -79,7 +79,7 @@ def _totals_in_task(group: pa.Table) -> dict:
 
 def _totals_by_joins(links: DataFrame, by: list[str]) -> DataFrame:
     while True:
-        nodes = materialize(
+        nodes = materialize_table(
             links.groupBy(*by, "node").agg(
                 F.max("next").alias("next"), F.sum("weight").alias("weight")
             )
@@ -120,7 +120,7 @@ def path_ends(links: DataFrame, by: Sequence[str]) -> DataFrame:
                 *keys, "start as node", "next", "walked + length as length", *facts
             )
             arrived = rows.where(F.col("next") == NOWHERE)
-            rows = materialize(arrived.unionByName(moved).hint("rebalance"))
+            rows = materialize_table(arrived.unionByName(moved).hint("rebalance"))
         return rows.drop("next")
 
     return _solve(links, list(by), ["node", "length", *facts], in_task, by_joins)
@@ -146,7 +146,7 @@ def _spill_by_joins(passes: DataFrame, by: list[str]) -> DataFrame:
     That network has at most half the nodes, so it soon fits a task.
     """
     node, pair = [*by, "node"], ["node", "next"]
-    lowest = materialize(
+    lowest = materialize_table(
         passes.selectExpr(*by, "stack(2, node, next, next, node) as (node, next)", "height")
         .where(F.col("node") != NOWHERE)
         .groupBy(*node)
@@ -161,12 +161,12 @@ def _spill_by_joins(passes: DataFrame, by: list[str]) -> DataFrame:
         "0D as length",
         f"if(next = {NOWHERE}, next, node) as pool",
     )
-    pools = materialize(path_ends(links, by).select(*node, "pool"))
+    pools = materialize_table(path_ends(links, by).select(*node, "pool"))
     for _ in pair:
         passes = salted_join(passes, pools, node, "left", spread_by=pair).selectExpr(
             *by, "next as node", f"coalesce(pool, {NOWHERE}) as next", "height"
         )
-    between_pools = (
+    between_pools = materialize_table(
         passes.where("node != next")
         .selectExpr(*by, "greatest(node, next) as node", "least(node, next) as next", "height")
         .groupBy(*by, *pair)

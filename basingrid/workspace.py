@@ -45,6 +45,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_table(frame: DataFrame) -> DataFrame:
+    """``materialize`` by way of Parquet, for the passes of a loop of self-joins.
+
+    A checkpoint keeps Spark's estimate of its size, which every self-join squares, until the
+    planner spends its time multiplying numbers of millions of digits. Files have a real size.
+    """
+    spark = frame.sparkSession
+    path = output_folder(spark, None, "pass")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def parallelism(spark: SparkSession) -> int:
     """A number of tasks that occupies the cluster, for work that is heavy for its size in bytes."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

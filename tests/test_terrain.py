@@ -208,3 +208,13 @@ def test_flood_indexes_fall_with_height_and_rise_with_rarer_flows(spark, tiny_di
     assert cells.riverinefloodindex_100_local.corr(height) < -0.5
     gain = (cells.riverinefloodindex_500_local - cells.riverinefloodindex_100_local).dropna()
     assert len(gain) > 500 and (gain > 0).all()
+
+
+def test_a_long_river_takes_few_passes_of_joins(spark, monkeypatch):
+    passes, store = [], networks.materialize_table
+    monkeypatch.setattr(networks, "TASK_ROWS", 20)
+    monkeypatch.setattr(networks, "materialize_table", lambda rows: passes.append(1) or store(rows))
+    river = spark.range(500).selectExpr("'a' as huc", "id as node", "id - 1 as next", "1D weight")
+    totals = networks.upstream_totals(river, ["huc"])
+    assert rows_of(totals, "node", "total") == [(node, 500 - node) for node in range(500)]
+    assert len(passes) == 10
