@@ -35,6 +35,19 @@ def split_by_cells(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.Reco
     return (batch.slice(start, count) for start, count in zip(starts, counts))
 
 
+def stretches(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """Consecutive batches joined into tables of about this many rows."""
+    pending, total = [], 0
+    for batch in batches:
+        pending.append(batch)
+        total += batch.num_rows
+        if total >= n_rows:
+            yield pa.Table.from_batches(pending)
+            pending, total = [], 0
+    if total:
+        yield pa.Table.from_batches(pending)
+
+
 def flatten_layer(layer: pa.ListArray, sizes: np.ndarray) -> np.ndarray:
     """The cells of several tiles in one array, cut or padded with NaN to each tile's size."""
     lengths = layer.value_lengths().fill_null(0).to_numpy()

@@ -6,13 +6,17 @@ with a count per score or per bin, and no window ever sorts a group's cells.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from basingrid.functions.values import sql_double
+from basingrid.layers import THRESHOLD_RUNOFF
+from basingrid.models import FloodModel
 from basingrid.operators.joins import join_facts
 from basingrid.operators.ranking import rank_scores
+from basingrid.operators.scoring import score_cells
 from basingrid.workspace import materialize
 
 COUNTS = ("tp", "fp", "tn", "fn")
@@ -161,3 +165,31 @@ def threshold_sweep(scored: DataFrame, groups: DataFrame) -> DataFrame:
         .select("*", *rates("f1"))
         .withColumn("is_best", F.row_number().over(whole.orderBy(F.desc("f1"), "percent")) == 1)
     )
+
+
+def compare_versions(cells: DataFrame, versions: Mapping[tuple[int, int], FloodModel]) -> DataFrame:
+    """Per (level, version), its outcomes on usable flash cells, all from one pass.
+
+    ``n_fixed`` and ``n_broken`` count the cells that it gets right and wrong where the level's
+    previous version did the opposite; they are null for the first version.
+    """
+    columns, outcomes, previous = {}, [], {}
+    for (level, version), model in sorted(versions.items()):
+        name = f"model_{len(columns)}"
+        wet, said = f"({THRESHOLD_RUNOFF} < {level})", f"({name} > {sql_double(model.threshold)})"
+        fixed = broken = "bigint(null)"
+        if level in previous:
+            fixed = f"count_if({said} = {wet} and {previous[level]} != {wet})"
+            broken = f"count_if({said} != {wet} and {previous[level]} = {wet})"
+        columns[name], previous[level] = model, said
+        outcomes.append(
+            f"struct({level} as level, {version} as version, count_if({said} and {wet}) as tp,"
+            f" count_if({said} and not {wet}) as fp, count_if({wet} and not {said}) as fn,"
+            f" {fixed} as n_fixed, {broken} as n_broken)"
+        )
+    return (
+        score_cells(cells, columns, [THRESHOLD_RUNOFF])
+        .selectExpr(f"array({', '.join(outcomes)}) as outcomes")
+        .select(F.inline("outcomes"))
+        .select("level", "version", "tp", "fp", "fn", *rates("f1"), "n_fixed", "n_broken")
+    )

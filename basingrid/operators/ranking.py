@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basingrid.kernels.batches import columns_of
+from basingrid.kernels.batches import columns_of, stretches
 from basingrid.operators.joins import salted_join
 from basingrid.schemas import columns_of_type, schema_of
 from basingrid.workspace import materialize
@@ -31,7 +30,7 @@ MAX_GROWTH = 64
 # Up to this many cuts, 40 MB, are broadcast.
 BROADCAST_CUTS = 5_000_000
 
-_BATCHES_PER_TALLY = 100
+_ROWS_PER_TALLY = 1_000_000
 _CELL = ("probability", "label", "prediction")
 _TALLY = np.dtype([("score", "f8"), ("wet", "i4"), ("dry", "i4")])
 
@@ -45,8 +44,8 @@ def _count_by_score(probability: np.ndarray, label: np.ndarray) -> np.ndarray:
 
 def _tally(by: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per group and stretch of rows: its tally, the scores drawn as cuts, and its positives."""
-    for stretch in batched(batches, _BATCHES_PER_TALLY):
-        grouped = pa.Table.from_batches(stretch).group_by(by, use_threads=False)
+    for stretch in stretches(batches, _ROWS_PER_TALLY):
+        grouped = stretch.group_by(by, use_threads=False)
         for group in grouped.aggregate([(name, "list") for name in _CELL]).to_batches(1):
             chance, label, said = (group[f"{name}_list"].flatten().to_numpy() for name in _CELL)
             tally = _count_by_score(chance, label)

@@ -8,6 +8,9 @@ several models at once, whose generated code grows too long for the JVM to compi
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -169,6 +172,17 @@ def level_columns(models: Mapping[int, FloodModel]) -> dict[str, FloodModel]:
     return {f"level_{level}": models[level] for level in sorted(models)}
 
 
+def flood_onsets(scored: DataFrame, models: Mapping[int, FloodModel]) -> DataFrame:
+    """From the ``level_columns``, add the lowest level that floods each cell as ``onset_level``.
+
+    A cell is ``consistent`` if all higher levels flood it too.
+    """
+    floods = [F.col(name) > model.threshold for name, model in level_columns(models).items()]
+    onset = F.coalesce(*(F.when(wet, level) for level, wet in zip(sorted(models), floods)))
+    stays_wet = reduce(and_, (~lower | higher for lower, higher in pairwise(floods)), F.lit(True))
+    return scored.withColumns({"onset_level": onset, "consistent": stays_wet})
+
+
 def by_level(scored: DataFrame, models: Mapping[int, FloodModel]) -> DataFrame:
     """Scored cells once per level, with that level's probability, prediction and label.
 

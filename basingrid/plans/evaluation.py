@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from basingrid.functions.values import all_present, region, sql_double
+from basingrid.functions.values import all_present, region
 from basingrid.layers import DEFAULT_LEVEL, FLASH_LAYERS, THRESHOLD_RUNOFF, TILE_KEY
 from basingrid.models import FloodModel
 from basingrid.operators import evaluation, explanations, scoring
@@ -101,28 +100,7 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     that only the older one does. All versions are scored in one pass.
     """
     versions = load_model_versions(read_table(spark, data_dir, "model_registry"))
-    columns, outcomes, last_prediction = {}, [], {}
-    for (level, version), model in versions.items():
-        columns[name := f"model_{len(columns)}"] = model
-        wet, now = f"({THRESHOLD_RUNOFF} < {level})", f"({name} > {sql_double(model.threshold)})"
-        fixed = broken = "bigint(null)"
-        if before := last_prediction.get(level):
-            fixed = f"count_if({now} = {wet} and {before} != {wet})"
-            broken = f"count_if({now} != {wet} and {before} = {wet})"
-        last_prediction[level] = now
-        outcomes.append(
-            f"struct({level} as level, {version} as version, count_if({now} and {wet}) as tp,"
-            f" count_if({now} and not {wet}) as fp, count_if({wet} and not {now}) as fn,"
-            f" {fixed} as n_fixed, {broken} as n_broken)"
-        )
-    return (
-        scoring.score_cells(read_labelled(spark, data_dir, "flash"), columns, [THRESHOLD_RUNOFF])
-        .selectExpr(f"array({', '.join(outcomes)}) as outcomes")
-        .select(F.inline("outcomes"))
-        .select(
-            "level", "version", "tp", "fp", "fn", *evaluation.rates("f1"), "n_fixed", "n_broken"
-        )
-    )
+    return evaluation.compare_versions(read_labelled(spark, data_dir, "flash"), versions)
 
 
 def shap_local(spark: SparkSession, data_dir: str, *, level: int = DEFAULT_LEVEL) -> DataFrame:

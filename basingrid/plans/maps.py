@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basingrid.functions.extremes import CERTAINTY_GAP, GevCurve
-from basingrid.functions.values import all_present, sql_double
+from basingrid.functions.values import all_present
 from basingrid.layers import DEFAULT_LEVEL, FLASH_LAYERS, TILE_FRAME, TILE_KEY
-from basingrid.models import FloodModel
 from basingrid.operators import display, mosaics, scoring
 from basingrid.operators.frequency import basin_curves, is_measured
 from basingrid.operators.grid import basin_layout
@@ -143,38 +141,24 @@ def storm_flood_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     return flooded.select("storm_id", "huc", "level", *counts)
 
 
-def _flood_onsets(cells: DataFrame, models: Mapping[int, FloodModel]) -> DataFrame:
-    """Add the lowest level that floods each cell, and whether all higher levels flood it too."""
-    floods = [
-        f"({name} > {sql_double(model.threshold)})"
-        for name, model in scoring.level_columns(models).items()
-    ]
-    first = " ".join(f"when {wet} then {level}" for level, wet in zip(sorted(models), floods))
-    stays_wet = ["true", *(f"{lower} <= {higher}" for lower, higher in pairwise(floods))]
-    return cells.selectExpr(
-        "*", f"case {first} end as onset_level", f"{' and '.join(stays_wet)} as consistent"
-    )
-
-
 def annual_flood_chance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete cell's yearly flood chance: that of the least runoff predicted to flood it."""
     models = load_level_models(read_table(spark, data_dir, "model_registry"))
-    chances = F.transform(F.lit(list(models)), GevCurve.of_basin().exceedance)
-    basins = basin_curves(read_table(spark, data_dir, "basins")).select(
-        "huc", F.map_from_arrays(F.lit(list(models)), chances).alias("chances")
-    )
+    chances = F.transform(F.lit(list(models)), GevCurve.of_basin().exceedance).alias("chances")
+    basins = basin_curves(read_table(spark, data_dir, "basins")).select("huc", chances)
     tiles = read_table(spark, data_dir, "terrain_tiles")
     cells = scoring.score_tile_cells(
         join_facts(tiles, basins, ["huc"], "left", spread_by=TILE_KEY),
         scoring.level_columns(models),
         keep=(*TILE_KEY, "chances"),
     )
-    chance = "chances[onset_level]"
-    return _flood_onsets(cells, models).selectExpr(
+    places = {level: place for place, level in enumerate(models)}
+    chance = F.get("chances", scoring.of_level(places, "onset_level"))
+    return scoring.flood_onsets(cells, models).select(
         *TILE_KEY,
         "local_pos",
         "onset_level",
-        f"if({chance} < {sql_double(CERTAINTY_GAP)}, 0, {chance}) as annual_chance",
+        F.when(chance < CERTAINTY_GAP, 0.0).otherwise(chance).alias("annual_chance"),
         "consistent",
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,32 +38,34 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
-        stream = self._files.open(self._root.suffix(f"/{name}"))
-        try:
+        with closing(self._files.open(self._root.suffix(f"/{name}"))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file, failing if it exists."""
-        stream = self._files.create(self._root.suffix(f"/{name}"), False)
-        try:
+        with closing(self._files.create(self._root.suffix(f"/{name}"), False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-
-
-def count_row_groups(spark: SparkSession, path: str) -> tuple[int, int]:
-    """A Parquet file's row groups, each of which only one task can read, and its size in bytes."""
-    location = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(path))
-    file = _java(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(
-        location, spark._jsc.hadoopConfiguration()
-    )
-    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
-    try:
-        return reader.getRowGroups().size(), file.getLength()
-    finally:
-        reader.close()
+
+
+def measure_input(frame: DataFrame, max_files: int) -> tuple[int, int] | None:
+    """The row groups and bytes of the Parquet files under a frame, or None if they are too many.
+
+    Only one task can read a row group, however small the splits are.
+    """
+    spark, paths = frame.sparkSession, frame._jdf.inputFiles()
+    if len(paths) > max_files:
+        return None
+    n_groups = n_bytes = 0
+    for path in filter(lambda name: name.endswith(".parquet"), paths):
+        location = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(path))
+        file = _java(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(
+            location, spark._jsc.hadoopConfiguration()
+        )
+        reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
+        with closing(reader):
+            n_groups += reader.getRowGroups().size()
+        n_bytes += file.getLength()
+    return n_groups, n_bytes
 
 
 def list_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:

@@ -96,9 +96,12 @@ class VersionedTable:
             raise LookupError(f"{self.path} has no finished version {version!r}")
         return write
 
+    def _schema(self, write: _Write) -> StructType:
+        text = self._root.read_text(f"{write.folder}/{_SCHEMA_FILE}")
+        return StructType.fromJson(json.loads(text))
+
     def _load(self, *writes: _Write) -> DataFrame:
-        schema = json.loads(self._root.read_text(f"{writes[0].folder}/{_SCHEMA_FILE}"))
-        return self._scan([write.folder for write in writes], StructType.fromJson(schema))
+        return self._scan([write.folder for write in writes], self._schema(writes[0]))
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if _raster_layers(schema):
@@ -109,9 +112,11 @@ class VersionedTable:
     def _save(
         self, rows: DataFrame, version: int | None, partition_by: Sequence[str], is_whole: bool
     ) -> DataFrame:
+        newest = next(self._finished(), None)
+        if newest and not is_whole and set(rows.columns) != set(self._schema(newest).names):
+            raise ValueError(f"{self.path} has other columns than {rows.columns}")
         if version is None:
-            first = 0 if self._version_zero is None else 1
-            version = next((write.version + 1 for write in self._finished()), first)
+            version = newest.version + 1 if newest else int(self._version_zero is not None)
         folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}{'' if is_whole else '-upsert'}"
         # The stored schema keeps leading zeros in partition values, and empty tables readable.
         self._root.create_text(f"{folder}/{_SCHEMA_FILE}", rows.schema.json())

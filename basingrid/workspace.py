@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from basingrid.schemas import as_arrow
-from basingrid.sources.files import count_row_groups
+from basingrid.sources.files import measure_input
 
 MIN_BYTES_PER_TASK = 2_000_000
 MAX_FILES_TO_INSPECT = 16
@@ -69,13 +69,9 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     This pays before work that costs far more than a shuffle. Large tables and tiny ones are left
     as they are.
     """
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = [] if frame.isStreaming else frame.inputFiles()
-    if not 0 < len(files) <= min(cores // 4, MAX_FILES_TO_INSPECT):
-        return frame
-    parts = [count_row_groups(spark, file) for file in files if file.endswith(".parquet")]
-    n_groups, n_bytes = sum(groups for groups, _ in parts), sum(size for _, size in parts)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    measured = not frame.isStreaming and measure_input(frame, min(cores // 4, MAX_FILES_TO_INSPECT))
+    n_groups, n_bytes = measured or (0, 0)
     tasks = min(cores, n_bytes // MIN_BYTES_PER_TASK)
     return frame.repartition(tasks, *keys) if tasks >= 4 * n_groups > 0 else frame
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from basingrid import workspace
 from basingrid.cli import jobs
 from basingrid.sources.tables import read_table
 from basingrid.sources.tile_store import TileStore
@@ -55,6 +56,18 @@ def test_the_worst_misses_are_limited_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 100, Partial", plan_of("explain_worst_misses"))
 
 
+def test_only_a_table_in_too_few_row_groups_is_spread(spark, data_dir, output, monkeypatch):
+    if spark.sparkContext.defaultParallelism < 4:
+        pytest.skip("Spreading needs cores to spread over")
+    cells = read_table(spark, data_dir, "flash_cells")
+    assert workspace.spread(cells) is cells
+    monkeypatch.setattr(workspace, "MIN_BYTES_PER_TASK", 1000)
+    assert workspace.spread(cells).rdd.getNumPartitions() >= 4
+    cells.repartition(64).write.parquet(output)
+    in_many_files = spark.read.parquet(output)
+    assert workspace.spread(in_many_files) is in_many_files
+
+
 def test_a_few_requests_become_a_filter_on_the_tile_scan(plan_of):
     assert re.search(r"PushedFilters: \[In\(huc, ", plan_of("lookup_requested_tiles"))
 

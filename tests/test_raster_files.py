@@ -156,9 +156,10 @@ def test_every_layout_reads_back_the_same_raster(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "content", [b"made up: not a raster", geotiff(RASTER, compression=7)], ids=["text", "jpeg"]
+    "content", [b"this is not a raster", geotiff(RASTER, compression=7)], ids=["text", "jpeg"]
 )
 def test_an_unreadable_file_is_named_in_the_error(spark, tmp_path, content):
+    # Both files are made up and deliberately unreadable.
     (tmp_path / "huc_01.tif").write_bytes(content)
     with pytest.raises(PythonException, match="Cannot read .*huc_01.tif"):
         read_rasters(spark, str(tmp_path))

@@ -59,6 +59,8 @@ def test_upserts_replace_whole_keys_and_are_compacted(spark, output, monkeypatch
     assert rows_of(table.read()) == [("a", 2), ("b", 4), ("c", 3)]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
     assert rows_of(table.read_before(2)) == [("a", 2), ("b", 0)]
+    with pytest.raises(ValueError, match="other columns"):
+        table.upsert(frame(spark, [("a",)], "huc string"))
 
 
 @pytest.mark.parametrize("digits", [2, 12])
