@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basingrid.layers import TILE_KEY
 from basingrid.sources.versions import UpsertTable
+from basingrid.workspace import union_all
 
 # A basin is clustered in zones of this many tiles a side, so that a large one takes many tasks.
 ZONE_SIDE = 8
@@ -52,6 +53,10 @@ class TileStore(UpsertTable):
         in_order = filed.sortWithinPartitions(*folders, *TILE_KEY)
         return super()._save(in_order, version, folders, is_whole)
 
+    def _load_upserts(self, writes: Sequence) -> DataFrame:
+        # Spark cannot read several partitioned folders in one scan.
+        return union_all(UpsertTable._load_upserts(self, [write]) for write in writes)
+
     def read_basin(self, huc: str) -> DataFrame:
         """The current tiles of one basin."""
         in_unit = F.lit(huc).startswith(F.coalesce("unit", F.lit("")))

@@ -23,7 +23,6 @@ from pyspark.sql.types import StructType
 from basingrid.operators.joins import join_facts
 from basingrid.session import allow_raster_rows
 from basingrid.sources.files import Folder
-from basingrid.workspace import union_all
 
 log = logging.getLogger(__name__)
 
@@ -217,15 +216,22 @@ class UpsertTable(VersionedTable):
                 break
         return writes
 
+    def _load_upserts(self, writes: Sequence[_Write]) -> DataFrame:
+        """The rows of several upserts, from one scan, each with its ``_version``."""
+        version = F.regexp_extract("_metadata.file_path", f".*/{_FOLDER_NAME.pattern}/", 1)
+        return self._load(*writes).withColumn("_version", version.cast("bigint"))
+
     def _rows_at(self, write: _Write, of_keys: Column | str = "true") -> DataFrame:
-        layers = [self._load(part).where(of_keys) for part in self._in_force(write.version)]
-        if len(layers) == 1:
-            return layers[0]
-        # Only the keys of the later layers are aggregated, as the first is usually far larger.
-        aged = [rows.withColumn("_layer", F.lit(place)) for place, rows in enumerate(layers)]
-        newest = union_all(aged[1:]).groupBy(*self.keys).agg(F.max("_layer").alias("_newest"))
-        rows = join_facts(union_all(aged), newest, self.keys, "left", spread_by=self._row_id)
-        return rows.where("_layer = coalesce(_newest, 0)").select(*layers[0].columns)
+        first, *later = self._in_force(write.version)
+        base = self._load(first).where(of_keys)
+        if not later:
+            return base
+        # Only the keys of the later writes are aggregated, as the first is usually far larger.
+        upserts = self._load_upserts(later).where(of_keys)
+        newest = upserts.groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
+        rows = base.unionByName(upserts, allowMissingColumns=True)
+        rows = join_facts(rows, newest, self.keys, "left", spread_by=self._row_id)
+        return rows.where("_version <=> _newest").select(*base.columns)
 
     def read_keys(self, condition: Column) -> DataFrame:
         """The current rows of the keys that meet a condition, without looking at the others."""
