@@ -21,6 +21,7 @@ from basingrid.workspace import collect_bounded, materialize, parallelism, small
 # A basin with up to this many points is fitted within one task.
 TASK_POINTS = 1_000
 MAX_LARGE_BASINS = 10_000
+BASINS_PER_TASK = 100
 
 _POINTS_PER_CALL = 4_096
 _FIT = (
@@ -173,8 +174,9 @@ def fit_frequency_curves(points: DataFrame, basins: DataFrame, min_points: int =
     )
     points = join_facts(points, facts, ["huc"], "inner", spread_by=["return_period"])
     is_large = F.col("n_points") > TASK_POINTS
-    # The fit costs far more than its few bytes suggest, so it gets every core.
-    small = points.where(~is_large).repartition(parallelism(points.sparkSession), "huc")
+    # The fit costs far more than its few bytes suggest, so tasks are sized by basins.
+    tasks = min(facts.count() // BASINS_PER_TASK + 1, parallelism(points.sparkSession))
+    small = points.where(~is_large).repartition(tasks, "huc")
     fitted = _as_lists(small).mapInPandas(_fit_in_tasks, _FIT)
     large = collect_bounded(facts.where(is_large), MAX_LARGE_BASINS, "basins with so many points")
     return fitted.unionByName(_fit_across_tasks(points.where(is_large), large)) if large else fitted

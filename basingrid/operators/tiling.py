@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import product
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched, groupby, product
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ STANDARD_SHAPE = (TILE_SIDE, TILE_SIDE)
 
 _BASIN_GRID = ("span_rows", "span_cols", *EXTENT)
 _PIECE = "idx_0 int, idx_1 int, top int, left int, width int, values binary"
+_RECTANGLE = ("top", "left", "width", "values")
+_TILES_PER_BATCH = 16
 
 
 def tile_dims(n_rows: str, n_cols: str, shape: Shape) -> Column:
@@ -114,13 +117,22 @@ def _cut_tile(values: np.ndarray, row0: int, col0: int, shape: Shape) -> Iterato
         yield {**place, "values": part.tobytes()}
 
 
+def _paste_tile(pieces: Sequence[Mapping], n_layers: int) -> np.ndarray:
+    """A new tile's stacked layers, with NaN where no piece covers it."""
+    values = np.full((n_layers, *pieces[0]["dims"]), np.nan, np.float32)
+    for top, left, width, packed in map(itemgetter(*_RECTANGLE), pieces):
+        part = np.frombuffer(packed, np.float32).reshape(n_layers, -1, width)
+        values[:, top : top + part.shape[1], left : left + width] = part
+    return values
+
+
 def retile(tiles: DataFrame, layers: Sequence[str], shape: Shape = STANDARD_SHAPE) -> DataFrame:
     """Cut basins into tiles of another shape; every value keeps its place on the map.
 
     Values move in one shuffle, as packed rectangles and not cell by cell.
     """
     basin, described = ["huc", *_BASIN_GRID], [*TILE_KEY, *TILE_FRAME]
-    piece_schema, rectangle = as_arrow(_PIECE), ["top", "left", "width", "values"]
+    piece_schema = as_arrow(_PIECE)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,13 +149,13 @@ def retile(tiles: DataFrame, layers: Sequence[str], shape: Shape = STANDARD_SHAP
             columns += pa.RecordBatch.from_pylist(pieces, piece_schema).columns
             yield pa.record_batch(columns, basin + piece_schema.names)
 
-    def paste(pieces):
-        values = np.full((len(layers), *pieces["dims"][0].as_py()), np.nan, np.float32)
-        for top, left, width, packed in zip(*pieces.select(rectangle).to_pydict().values()):
-            part = np.frombuffer(packed, np.float32).reshape(len(layers), -1, width)
-            values[:, top : top + part.shape[1], left : left + width] = part
-        frame = columns_of(pieces[:1], described)
-        return pa.table({**frame, **tile_columns(layers, [values])}).cast(tile_schema)
+    def paste(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        by_tile = (list(pieces) for _, pieces in groupby(rows, itemgetter(*TILE_KEY)))
+        for part in batched(by_tile, _TILES_PER_BATCH):
+            frames = pa.RecordBatch.from_pylist([pieces[0] for pieces in part], frame_schema)
+            arrays = tile_columns(layers, [_paste_tile(pieces, len(layers)) for pieces in part])
+            yield pa.record_batch({**columns_of(frames, described), **arrays})
 
     placed = place_tiles(tiles.drop("crs"), basin_layout(tiles, with_extent=True), *_BASIN_GRID)
     edges = tile_edges(shape, "(north - south) / span_rows", "(east - west) / span_cols")
@@ -151,8 +163,8 @@ def retile(tiles: DataFrame, layers: Sequence[str], shape: Shape = STANDARD_SHAP
         placed.select(*basin, "row0", "col0", "dims", *layers)
         .mapInArrow(cut, f"{schema_of(placed, basin)}, {_PIECE}")
         .select("*", tile_dims("span_rows", "span_cols", shape))
-        .select(*TILE_KEY, "dims", *edges, "crs", *rectangle)
+        .select(*TILE_KEY, "dims", *edges, "crs", *_RECTANGLE)
     )
+    frame_schema = as_arrow(schema_of(pieces, described))
     schema = schema_of(pieces, described, **dict.fromkeys(layers, "array<float>"))
-    tile_schema = as_arrow(schema)
-    return pieces.groupBy(*TILE_KEY).applyInArrow(paste, schema)
+    return pieces.repartition(*TILE_KEY).sortWithinPartitions(*TILE_KEY).mapInArrow(paste, schema)
