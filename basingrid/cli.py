@@ -12,13 +12,15 @@ import json
 import logging
 import pkgutil
 import reprlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from basingrid import plans, streaming
 from basingrid.session import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _OPTIONS = {
     "bool": {"action": argparse.BooleanOptionalAction},
     "int": {"type": int},
@@ -31,7 +33,7 @@ _OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> Jobs:
     """Every job by name: what the modules of ``plans`` and ``streaming`` list in ``__all__``."""
     modules = [
         importlib.import_module(found.name)
@@ -41,11 +43,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return {name: getattr(m, name) for m in modules for name in getattr(m, "__all__", ())}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser("basingrid", description="Run a flood-mapping job on Spark.")
+def build_parser(available: Jobs | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per available job, by default the flood-mapping ``jobs``."""
+    parser = argparse.ArgumentParser("basingrid", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((available or jobs()).items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -61,9 +63,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, available: Jobs | None = None) -> None:
     """Run one job, and save its result or show its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(available).parse_args(arguments))
     job, data_dir, save = (options.pop(name) for name in ("job", "data_dir", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("basingrid").setLevel(logging.INFO)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from basingrid.functions.values import quoted
 from basingrid.workspace import materialize
 
-# Narrow tables of up to this many rows, some tens of megabytes, are broadcast.
+# Tables within both bounds are broadcast.
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32_000_000
 
 # Lookups of up to this many rows are also pushed into the scan.
 FILTER_ROWS = 200
@@ -23,9 +24,19 @@ MAX_SALTS = 4096
 MAX_HOT_KEYS = 4096
 
 
-def fits_broadcast(narrow: DataFrame) -> bool:
-    """Whether a materialized table of short rows has at most ``BROADCAST_ROWS`` of them."""
-    return narrow.select().offset(BROADCAST_ROWS).isEmpty()
+def fits_broadcast(facts: DataFrame) -> bool:
+    """Whether a materialized table is within ``BROADCAST_ROWS`` and ``BROADCAST_BYTES``.
+
+    A value counts as eight bytes, and one that may be long as its text on top.
+    """
+    lengths = [
+        f"zeroifnull(octet_length(string({quoted(name)})))"
+        for name, kind in facts.dtypes
+        if kind.startswith(("string", "binary", "array", "map", "struct"))
+    ]
+    size = " + ".join([f"{8 * len(facts.columns)}L", *lengths])
+    n_rows, n_bytes = facts.selectExpr("count(*)", f"zeroifnull(sum({size}))").first()
+    return n_rows <= BROADCAST_ROWS and n_bytes <= BROADCAST_BYTES
 
 
 def salted_join(

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 from contextlib import closing
+from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +50,12 @@ class Folder:
             stream.write(bytearray(text.encode()))
 
 
+def open_file(path: str) -> pa.NativeFile:
+    """Open a file that Spark has listed, for a task to read byte ranges of it."""
+    files, location = pyarrow.fs.FileSystem.from_uri(quote(path.replace("s3a:", "s3:"), ":/@"))
+    return files.open_input_file(location)
+
+
 def measure_input(frame: DataFrame, max_files: int) -> tuple[int, int] | None:
     """The row groups and bytes of the Parquet files under a frame, or None if they are too many.
 

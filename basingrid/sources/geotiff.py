@@ -5,11 +5,9 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 from itertools import batched, groupby
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from basingrid.kernels.batches import ROWS_PER_BATCH, split_by_cells, split_laye
 from basingrid.kernels.tiff import decode_chunk, list_chunks
 from basingrid.operators.joins import join_facts
 from basingrid.schemas import as_arrow
-from basingrid.sources.files import list_files
+from basingrid.sources.files import list_files, open_file
 from basingrid.workspace import materialize
 
 # The cells that one task decodes, and the stretch of a file that it reads in one go.
@@ -43,17 +41,12 @@ def basin_files(spark: SparkSession, folder: str, extension: str = ".tif") -> Da
     )
 
 
-def _open(path: str) -> pa.NativeFile:
-    files, location = pyarrow.fs.FileSystem.from_uri(quote(path.replace("s3a:", "s3:"), ":/@"))
-    return files.open_input_file(location)
-
-
 def _chunks(files: DataFrame) -> DataFrame:
     schema = as_arrow(_CHUNKS)
 
     def of_file(huc: str, path: str) -> Iterator[dict]:
         try:
-            with _open(path) as file:
+            with open_file(path) as file:
                 yield from ({"huc": huc, "path": path, **chunk} for chunk in list_chunks(file))
         except (ValueError, KeyError, struct.error) as error:
             raise ValueError(f"Cannot read {path}: {error}") from error
@@ -83,7 +76,7 @@ def read_rasters(
     def decode(chunk_rows: pa.RecordBatch) -> pa.RecordBatch:
         blocks = []
         for path, rows in groupby(chunk_rows.to_pylist(), key=lambda row: row["path"]):
-            with _open(path) as file:
+            with open_file(path) as file:
                 blocks += [decode_chunk(file.read_at(r["size"], r["offset"]), r) for r in rows]
         cells, sizes = np.concatenate(blocks), np.array([block.size for block in blocks])
         values = split_layer(cells, sizes, ~np.isfinite(cells))
