@@ -75,7 +75,7 @@ class FactorisationMachine:
         """Each row's log-odds, and its sum per factor."""
         sums = np.array([x.times(factor) for factor in self.factors])
         squares = x._replace(values=x.values**2).times((self.factors**2).sum(axis=0))
-        return self.bias + x.times(self.weights) + ((sums**2).sum(axis=0) - squares) / 2, sums
+        return self.bias + x.times(self.weights) + (sum(sums**2) - squares) / 2, sums
 
     def gradients(self, x: SparseRows, labels: np.ndarray, penalty: float) -> list[np.ndarray]:
         """The slopes of the penalised mean log-loss by bias, weights and factors."""

@@ -16,6 +16,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basingrid.functions.values import quoted
+from basingrid.llm.expressions import unpack_row, whole_row
 from basingrid.llm.learning import labelled_sample
 from basingrid.llm.text_statistics import COUNTS, MEASURES, describe_texts
 from basingrid.llm.texts import map_slices, text_or_empty
@@ -169,6 +171,5 @@ def judge_quality(
 
 def drop_rejected(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns unchanged."""
-    packed = docs.select("text", F.struct(*map(quoted, docs.drop("text").columns)).alias("others"))
-    kept = judge_quality(packed, rules).where("kept")
-    return kept.select("text", "others.*").select(*map(quoted, docs.columns))
+    judged = judge_quality(docs.select("text", whole_row(docs.drop("text"))), rules)
+    return unpack_row(judged.where("kept"), "text").select(*map(quoted, docs.columns))

@@ -97,8 +97,8 @@ def _places_in_grid(grid: int, segments: range, segment_bits: int, reach: int) -
     """
     mask = 2**segment_bits - 1
     counts = {
-        1 << axis * segment_bits: f"bit_count(fingerprint >> {segment * segment_bits} & {mask})"
-        for axis, segment in enumerate(segments)
+        1 << axis * segment_bits: f"bit_count(shiftright(fingerprint, {n * segment_bits}) & {mask})"
+        for axis, n in enumerate(segments)
     }
     cell = " + ".join(f"{step}L * {count}" for step, count in counts.items())
     steps = [f"if({count} < {segment_bits}, {step}L, null)" for step, count in counts.items()]
