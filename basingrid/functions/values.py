@@ -23,6 +23,12 @@ def sql_double(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def sql_text(value: str) -> str:
+    """A SQL constant for exactly this text, whatever quotes or escapes it holds."""
+    is_plain = value.isascii() and value.isalnum()
+    return f"'{value}'" if is_plain else f"string(X'{value.encode().hex()}')"
+
+
 def sql_is_finite(value: str) -> str:
     """SQL that is true for a present number. Spark orders NaN above infinity."""
     return f"abs({value}) < float('inf')"

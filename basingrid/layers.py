@@ -36,6 +36,8 @@ TILE_KEY = ("huc", "idx_0", "idx_1")
 TILE_FRAME = ("dims", "lat", "lon", "crs")
 TILE_SIDE = 256
 
+GRID_KEY = ("huc", "cell_row", "cell_col")
+
 BLOCK_KEY = ("huc", "row_off", "col_off")
 VOID_ELEVATION = -9999.0
 

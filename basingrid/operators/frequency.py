@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -12,17 +13,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basingrid.functions.extremes import GevCurve
-from basingrid.functions.values import all_present
+from basingrid.functions.values import all_present, quoted
 from basingrid.kernels.curves import HIGH, LOW, START, Points, fit_curves
 from basingrid.operators.joins import join_facts
 from basingrid.operators.sums import sum_vectors
-from basingrid.workspace import collect_bounded, materialize, parallelism, small_frame
+from basingrid.workspace import gather, materialize, parallelism, small_frame
 
 # A basin with up to this many points is fitted within one task.
 TASK_POINTS = 1_000
-MAX_LARGE_BASINS = 10_000
 BASINS_PER_TASK = 100
 
+# Larger basins are summed across tasks, so many at a time, which bounds the size of the sums.
+LARGE_BASINS_PER_SEARCH = 100
+
 _POINTS_PER_CALL = 4_096
 _FIT = (
     "huc string, n_points int, mu double, sigma double, shape double, loss double, "
@@ -52,7 +55,7 @@ def is_measured() -> Column:
 
 def from_wide_table(depths: DataFrame) -> DataFrame:
     """Frequencies from a table with ``return_period`` and one column of depths per basin code."""
-    numbers = depths.select(*(F.col(name).cast("double") for name in depths.columns))
+    numbers = depths.select(*(F.col(quoted(name)).try_cast("double") for name in depths.columns))
     return numbers.unpivot("return_period", None, "huc", "depth")
 
 
@@ -139,9 +142,9 @@ def _fit_in_tasks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _fit_across_tasks(points: DataFrame, basins: Sequence) -> DataFrame:
     """The same search for basins too large for a task; each step is a sum over their points."""
     salt = F.expr(f"pmod(xxhash64(return_period), ceil(n_points / {TASK_POINTS})) as salt")
-    chunks = materialize(_as_lists(points, salt))
-    n_partitions = chunks.rdd.getNumPartitions()
     numbers = {basin.huc: number for number, basin in enumerate(basins)}
+    chunks = materialize(_as_lists(points.where(F.col("huc").isin(*numbers)), salt))
+    n_partitions = chunks.rdd.getNumPartitions()
 
     def moments(basin: np.ndarray, curves: np.ndarray, with_slopes: bool) -> np.ndarray:
         shape = (len(curves), 4, 4) if with_slopes else (len(curves), 1, 1)
@@ -178,8 +181,17 @@ def fit_frequency_curves(points: DataFrame, basins: DataFrame, min_points: int =
     tasks = min(facts.count() // BASINS_PER_TASK + 1, parallelism(points.sparkSession))
     small = points.where(~is_large).repartition(tasks, "huc")
     fitted = _as_lists(small).mapInPandas(_fit_in_tasks, _FIT)
-    large = collect_bounded(facts.where(is_large), MAX_LARGE_BASINS, "basins with so many points")
-    return fitted.unionByName(_fit_across_tasks(points.where(is_large), large)) if large else fitted
+    searches = batched(facts.where(is_large).toLocalIterator(), LARGE_BASINS_PER_SEARCH)
+    return gather([fitted, *(_fit_across_tasks(points, large) for large in searches)])
+
+
+def with_fitted_curves(basins: DataFrame, parameters: DataFrame) -> DataFrame:
+    """The basins with the result of ``fit_frequency_curves`` in place of their stored curves.
+
+    A basin that was not fitted has no curve; its older one does not stand in.
+    """
+    fitted = parameters.selectExpr("huc", *(f"{n} as gev_{n}" for n in ("mu", "sigma", "shape")))
+    return join_facts(basins.drop(*fitted.columns[1:]), fitted, ["huc"], "left", spread_by=["huc"])
 
 
 def design_depths(curves: DataFrame, periods: Sequence[int]) -> DataFrame:
@@ -189,6 +201,12 @@ def design_depths(curves: DataFrame, periods: Sequence[int]) -> DataFrame:
     return wanted.select("huc", "return_period", depth.alias("depth"))
 
 
+def design_runoffs(curves: DataFrame, periods: Sequence[int]) -> DataFrame:
+    """The ``design_depths`` with a row per basin, and a column ``runoff_<years>`` per period."""
+    depth = GevCurve.of_basin().design_depth
+    return curves.select("huc", *(depth(F.lit(n)).alias(f"runoff_{n}") for n in periods))
+
+
 def curve_points(curves: DataFrame, count: int = 1000) -> DataFrame:
     """Density and return period at even steps from quantile 1e-100 to quantile 0.999."""
     curve, depth = GevCurve.of_basin(), F.col("depth")

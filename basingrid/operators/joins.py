@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from basingrid.functions.values import quoted
+from basingrid.functions.values import quoted, sql_text
 from basingrid.workspace import materialize
 
 # Tables within both bounds are broadcast.
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 32_000_000
 
-# Lookups of up to this many rows are also pushed into the scan.
-FILTER_ROWS = 200
+# A lookup's scan filter names at most this many areas, in at most this many alternatives. An area
+# is a basin or, if those are too many, a hydrologic unit with the next shorter code.
+FILTER_AREAS = 10_000
+FILTER_TERMS = 32
+_CODE_LENGTHS = (32, 8, 6, 4, 2, 0)
+
+# Stored tables are filed by one of these columns, which hold the first digits of ``huc``.
+_FOLDER_COLUMNS = ("unit", "region")
 
 # A key gets one salt for every ROWS_PER_SALT of its rows. Only the MAX_HOT_KEYS largest keys are
 # salted; any other holds less than 1 / MAX_HOT_KEYS of the rows and is joined as it is.
@@ -85,28 +93,75 @@ def join_facts(
     table is not shuffled at all; otherwise the join is salted. ``how`` is ``inner``, ``left``,
     ``left_semi`` or ``left_anti``.
     """
-    return _join_materialized(rows, materialize(facts), on, how, spread_by)
-
-
-def _join_materialized(
-    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]
-) -> DataFrame:
+    facts = materialize(facts)
     if fits_broadcast(facts):
         return rows.join(F.broadcast(facts), list(on), how)
     return salted_join(rows, facts, on, how, spread_by=spread_by, strategy="shuffle_hash")
 
 
+def _in_folders(rows: DataFrame, codes: Sequence[str], digits: int) -> DataFrame:
+    """Skip the folders whose names begin none of the codes, which are cut to so many digits."""
+    listed = F.lit("".join(f",{code}" for code in codes))
+    for folder in set(_FOLDER_COLUMNS) & set(rows.columns):
+        rows = rows.where(listed.contains(F.expr(f"',' || left(ifnull({folder}, ''), {digits})")))
+    return rows
+
+
+def of_basin(rows: DataFrame, huc: str) -> DataFrame:
+    """The rows of one basin, without reading the folders and row groups of others."""
+    return _in_folders(rows, [huc], len(huc)).where(F.col("huc") == huc)
+
+
+def _sql_covers(areas: Sequence[Row], digits: int, indexes: Sequence[str]) -> str:
+    """SQL that holds in all of some sorted areas, within the range of their wanted indexes."""
+    codes = [sql_text(area.code) for area in areas]
+    if all(len(area.code) < digits for area in areas):
+        terms = [f"huc in ({', '.join(codes)})"]
+    else:
+        terms = [f"huc >= {codes[0]} and (huc <= {codes[-1]} or startswith(huc, {codes[-1]}))"]
+    for name in indexes:
+        ends = [end for area in areas for end in area[name]]
+        terms.append(f"{quoted(name)} >= {min(ends):d} and {quoted(name)} <= {max(ends):d}")
+    return " and ".join(terms)
+
+
+def narrow_scan(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Skip the folders and row groups that cannot hold a wanted key: ``huc``, and any indexes.
+
+    The filter has a bounded size. It gets coarser as more is wanted, and never loses a row.
+    """
+    indexes = [name for name in on if name != "huc"]
+    ranges = [F.array(F.min(name), F.max(name)).alias(name) for name in indexes]
+    for digits in _CODE_LENGTHS:
+        by_area = wanted.dropna(subset=list(on)).groupBy(F.expr(f"left(huc, {digits}) as code"))
+        areas = sorted(by_area.agg(F.count("*"), *ranges).take(FILTER_AREAS + 1))
+        if len(areas) <= FILTER_AREAS:
+            break
+    runs = batched(areas, math.ceil(len(areas) / FILTER_TERMS) or 1)
+    covered = " or ".join(f"({_sql_covers(run, digits, indexes)})" for run in runs)
+    return _in_folders(rows, [area.code for area in areas], digits).where(covered or "false")
+
+
+def _probably_wanted(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows that pass a Bloom filter of the wanted keys, a table of ``BROADCAST_ROWS`` words."""
+    hashed = f"xxhash64({', '.join(map(quoted, on))})"
+    word = F.expr(f"pmod({hashed}, {max(BROADCAST_ROWS, 1)}) as _word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (40, 48, 56))
+    words = F.broadcast(wanted.groupBy(word).agg(F.expr(f"bit_or({bits}) as _bits")))
+    return rows.select("*", word).join(words, "_word").where(f"~_bits & ({bits}) = 0")[rows.columns]
+
+
 def fetch(
     rows: DataFrame, wanted: DataFrame, on: Sequence[str], *, spread_by: Sequence[str]
 ) -> DataFrame:
-    """The inner ``join_facts``, for when ``wanted`` may name only a sliver of the basins.
+    """The inner ``join_facts``, for when ``wanted`` may name only a sliver of a table of basins.
 
-    A short list also becomes a filter on ``huc``, which reaches the scan, so that one order or a
-    small batch of requests skips the row groups of all other basins.
+    The scan is narrowed at any size. Keys that are too many to broadcast still keep most other
+    rows out of the shuffle.
     """
     wanted = materialize(wanted)
-    head = wanted.select("huc").take(FILTER_ROWS + 1)
-    if len(head) > FILTER_ROWS:
-        return _join_materialized(rows, wanted, on, "inner", spread_by)
-    of_basins = rows.where(F.col("huc").isin({row.huc for row in head}))
-    return of_basins.join(F.broadcast(wanted), list(on))
+    rows = narrow_scan(rows, wanted, on)
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), list(on))
+    rows = _probably_wanted(rows, wanted, on)
+    return salted_join(rows, wanted, on, "inner", spread_by=spread_by, strategy="shuffle_hash")

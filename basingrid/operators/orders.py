@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basingrid.functions.coordinates import DEGREES, from_latitude, from_longitude
 from basingrid.functions.values import is_basin_code
-from basingrid.operators.joins import join_facts, salted_join
+from basingrid.operators.joins import fetch, join_facts, salted_join
 from basingrid.operators.spatial import IS_POSSIBLE_POINT, BasinIndex, transform_coordinates
 
 IS_CODE_ORDER = "huc is not null and lon is null and lat is null"
@@ -137,7 +137,9 @@ def ordered_boundaries(orders: DataFrame, basins: DataFrame) -> DataFrame:
         .groupBy("huc", _wanted_srid())
         .agg(F.count_distinct("order_id").alias("n_orders"))
     )
-    known = basins.select("huc", "name", "rings", F.lit(True).alias("known"))
+    codes = wanted.where(is_basin_code()).select("huc").distinct()
+    ordered = fetch(basins, codes, ["huc"], spread_by=["huc"])
+    known = ordered.select("huc", "name", "rings", F.lit(True).alias("known"))
     status = (
         F.when(~is_basin_code(), "bad_code")
         .when(F.col("known").isNull(), "unknown_basin")

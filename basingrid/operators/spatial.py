@@ -11,7 +11,8 @@ from basingrid.functions.coordinates import from_latitude, from_longitude, to_la
 from basingrid.functions.polygons import crossings, is_inside, ring_edges
 from basingrid.functions.values import quoted
 from basingrid.layers import TILE_KEY
-from basingrid.operators.joins import fits_broadcast, join_facts, salted_join
+from basingrid.operators.grid import lookup_tiles
+from basingrid.operators.joins import fits_broadcast, join_facts, narrow_scan, salted_join
 from basingrid.workspace import materialize
 
 IS_POSSIBLE_POINT = "(abs(lon) <= 180 and abs(lat) <= 90) is true"
@@ -154,9 +155,10 @@ def sample_tiles(sites: DataFrame, tiles: DataFrame, layers: Sequence[str], key:
     """
     guesses = materialize(_guess_tiles(sites, tiles, key))
     if fits_broadcast(guesses):
-        pairs = tiles.join(F.broadcast(guesses), list(TILE_KEY))
+        pairs = narrow_scan(tiles, guesses, TILE_KEY).join(F.broadcast(guesses), list(TILE_KEY))
     else:
-        pairs = salted_join(guesses, tiles, TILE_KEY, "inner", spread_by=[key])
+        with_sites = lookup_tiles(tiles, guesses)
+        pairs = salted_join(guesses, with_sites, TILE_KEY, "inner", spread_by=[key])
     row = "least(int((lat[1] - y) / (lat[1] - lat[0]) * dims[0]), dims[0] - 1)"
     column = "least(int((x - lon[0]) / (lon[1] - lon[0]) * dims[1]), dims[1] - 1)"
     holds_site = "lon[0] <= x and x < lon[1] and lat[0] < y and y <= lat[1]"

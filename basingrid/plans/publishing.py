@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basingrid.layers import FLASH_LAYERS, TILE_KEY, TILE_LAYERS
@@ -14,10 +14,17 @@ from basingrid.operators.joins import join_facts
 from basingrid.operators.profiles import summarize_tiles
 from basingrid.operators.validation import is_accepted, tile_verdicts
 from basingrid.sources.datasets import DATASET_NAMES, DatasetCatalog
-from basingrid.sources.tables import SCHEMAS, read_as_stored, read_table, require_types
-from basingrid.sources.tile_store import TileStore, cluster_by_basin
-from basingrid.sources.versions import LATEST, VersionedTable
-from basingrid.workspace import materialize, output_folder, small_frame, union_all
+from basingrid.sources.tables import (
+    SCHEMAS,
+    merged_tiles,
+    read_as_stored,
+    read_table,
+    require_types,
+    table_path,
+)
+from basingrid.sources.tile_store import ChangingTiles, Quarantine, TileStore, cluster_by_basin
+from basingrid.sources.versions import LATEST
+from basingrid.workspace import gather, materialize, output_folder, small_frame
 
 __all__ = [
     "merge_tile_changes",
@@ -38,8 +45,10 @@ def publish_tile_table(
 ) -> DataFrame:
     """Store the sound basins in ``tiles`` and the others, with their status, in ``quarantine``.
 
-    Basins move whole and unchanged. Those published again replace their earlier tiles, and all
-    others in the ``TileStore`` stay. Returns a summary of every input tile as read back.
+    Basins move whole and unchanged, and those that the input does not mention stay where they are.
+    A basin that is published leaves the ``Quarantine``. One that is rejected keeps its last sound
+    tiles in the store, on purpose, so that a bad delivery does not stop its scoring. Returns a
+    summary of every input tile as read back.
     """
     require_types(read_as_stored(spark, data_dir, "terrain_tiles"), SCHEMAS["terrain_tiles"])
     tiles = read_table(spark, data_dir, "terrain_tiles")
@@ -52,38 +61,42 @@ def publish_tile_table(
     rated = join_facts(tiles, statuses, ["huc"], "inner", spread_by=TILE_KEY)
 
     output = output_folder(spark, output, "publish_tile_table")
-    rejected = VersionedTable(spark, f"{output}/quarantine").write(
-        rated.where("status != 'published'")
-    )
     published = TileStore(spark, f"{output}/tiles", unit_digits=unit_digits).upsert(
         cluster_by_basin(rated.where("status = 'published'").drop("status"))
     )
+    quarantine = Quarantine(spark, f"{output}/quarantine", unit_digits=unit_digits)
+    held = rated.where("status != 'published'")
+    if quarantine.exists():
+        mended = quarantine.read().select("huc").intersect(published.select("huc"))
+        held = held.unionByName(mended, allowMissingColumns=True)
+    rejected = quarantine.upsert(held).where("status is not null")
     stored = published.withColumn("status", F.lit("published")).select(*rejected.columns)
     described = (*TILE_KEY, "status", "dims", "crs")
     return summarize_tiles(stored.unionByName(rejected), described, TILE_LAYERS).drop("n_complete")
 
 
-def tile_versions(spark: SparkSession, data_dir: str, output: str) -> VersionedTable:
+def tile_versions(spark: SparkSession, data_dir: str, output: str) -> ChangingTiles:
     """The versioned tile table that ``merge_tile_changes`` keeps under its output folder.
 
-    Version 0 is the input table itself, read in place.
+    Version 0 is the input table itself, which is read in place and so must stay.
     """
-    tiles = change_log.as_version_zero(read_table(spark, data_dir, "terrain_tiles"))
-    return VersionedTable(spark, f"{output}/tiles", version_zero=tiles)
+    return merged_tiles(spark, f"{output}/tiles", table_path(data_dir, "terrain_tiles"))
 
 
 def merge_tile_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the change log to the versioned table in ``tiles``, and summarize its latest version.
 
     Changes that the table has not seen make one new version, so a restart or a repeat applies
-    nothing twice. Deleted tiles stay in the table with ``op`` delete and no layers.
+    nothing twice. A version reads as the whole table, but only its changed tiles are written.
+    Deleted tiles stay in the table with ``op`` delete and no layers.
     """
     table = tile_versions(spark, data_dir, output_folder(spark, output, "merge_tile_changes"))
     state, current = table.snapshot()
-    changes = read_table(spark, data_dir, "tile_changes").select(*state.columns)
+    changes = read_table(spark, data_dir, "tile_changes").drop("committed_at")
     unseen = materialize(change_log.newer_changes(changes, state))
     if newest := change_log.latest_version(unseen):
-        state = table.write(change_log.apply_changes(state, unseen), max(newest, current + 1))
+        table.upsert(unseen, max(newest, current + 1))
+        state = table.read()
     described = (*TILE_KEY, "version", "change_id", "dims", "crs")
     return summarize_tiles(change_log.live_tiles(state), described, FLASH_LAYERS).drop("n_data")
 
@@ -111,27 +124,21 @@ def tile_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_log.history(tiles, read_table(spark, data_dir, "tile_changes"))
 
 
-def _describe_versions(catalog: DatasetCatalog, flood_type: str) -> DataFrame:
-    """Count every version in one pass over the latest, since each extends the one before."""
-    latest = catalog.load(flood_type)
-    counts = ("n_records", "n_usable", "n_basins")
-    # A basin counts in the first version that has it. Both windows see one row per version.
-    of_basin = Window.partitionBy("huc").orderBy("version")
-    so_far = Window.partitionBy("dataset").orderBy("version")
-    return (
-        latest.rows.groupBy("huc", F.col("since_version").alias("version"))
-        .agg(F.count("*").alias("n_records"), F.count_if(is_usable(flood_type)).alias("n_usable"))
-        .withColumn("n_basins", (F.row_number().over(of_basin) == 1).cast("int"))
-        .groupBy(F.lit(DATASET_NAMES[flood_type]).alias("dataset"), "version")
-        .agg(*(F.sum(name).alias(name) for name in counts))
-        .select(
-            "dataset",
-            "version",
-            F.lit(latest.tags["flood_type"]).alias("flood_type"),
-            (F.col("version") == latest.version).alias("is_latest"),
-            *(F.sum(name).over(so_far).alias(name) for name in counts),
+def _describe_versions(catalog: DatasetCatalog, flood_type: str) -> Iterator[DataFrame]:
+    """Load every version of a dataset by name, and count what it holds."""
+    versions = list(catalog.versions(flood_type))
+    latest = catalog.load(flood_type, LATEST).version if versions else None
+    for version in versions:
+        loaded = catalog.load(flood_type, version)
+        yield loaded.rows.agg(
+            F.lit(DATASET_NAMES[flood_type]).alias("dataset"),
+            F.lit(loaded.version).alias("version"),
+            F.lit(loaded.tags["flood_type"]).alias("flood_type"),
+            F.lit(loaded.version == latest).alias("is_latest"),
+            F.count("*").alias("n_records"),
+            F.count_if(is_usable(flood_type)).alias("n_usable"),
+            F.count_distinct("huc").alias("n_basins"),
         )
-    )
 
 
 def publish_dataset_versions(
@@ -143,6 +150,5 @@ def publish_dataset_versions(
     """
     catalog = DatasetCatalog(spark, output_folder(spark, output, "publish_dataset_versions"))
     catalog.publish({kind: read_table(spark, data_dir, f"{kind}_cells") for kind in DATASET_NAMES})
-    published = sorted({entry.tags["flood_type"] for entry in catalog.entries()})
-    described = [_describe_versions(catalog, flood_type) for flood_type in published]
-    return union_all(described or [small_frame(spark, [], _DATASET_SUMMARY)])
+    described = (row for kind in DATASET_NAMES for row in _describe_versions(catalog, kind))
+    return gather([small_frame(spark, [], _DATASET_SUMMARY), *described])

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basingrid.layers import DEFAULT_LEVEL
 from basingrid.operators.features import labelled_cells
 from basingrid.sources.tables import read_table
 from basingrid.sources.versions import LATEST, VersionedTable
-from basingrid.workspace import collect_bounded, small_frame, union_all
+from basingrid.workspace import materialize, small_frame, union_all
 
 DATASET_NAMES = {"flash": "flash_data", "riverine": "riverine_data"}
 
-MAX_VERSIONS = 100_000
-
 _CATALOG = "name string, version int, batch int, location string, tags map<string, string>"
 
 
@@ -50,46 +48,56 @@ class DatasetCatalog:
     def _batches(self, name: str) -> VersionedTable:
         return VersionedTable(self._spark, f"{self._path}/{name}")
 
-    def entries(self) -> list[Row]:
-        """The catalog's rows, by name and version."""
-        if not self._catalog.exists():
-            return []
-        rows = collect_bounded(self._catalog.read(), MAX_VERSIONS, "dataset versions")
-        return sorted(rows, key=lambda row: (row.name, row.version))
+    def entries(self) -> DataFrame:
+        """The catalog: a row per name and version."""
+        is_started = self._catalog.exists()
+        return self._catalog.read() if is_started else small_frame(self._spark, [], _CATALOG)
+
+    def _entries_of(self, flood_type: str) -> DataFrame:
+        return self.entries().where(F.col("name") == dataset_name(flood_type))
+
+    def versions(self, flood_type: str) -> Iterator[int]:
+        """The versions of a flood type's dataset, in no order."""
+        return (row.version for row in self._entries_of(flood_type).toLocalIterator())
 
     def publish(
         self, tables: Mapping[str, DataFrame], tags: Mapping[str, str] | None = None
     ) -> None:
         """Publish, for each flood type, the versions above the latest that is already listed."""
-        listed, added = self.entries(), []
+        added = []
         for flood_type, rows in tables.items():
-            name = dataset_name(flood_type)
-            if known := [entry.version for entry in listed if entry.name == name]:
-                rows = rows.where(F.col("since_version") > max(known))
-            new = collect_bounded(rows.select("since_version").distinct(), MAX_VERSIONS, "versions")
-            if not new:
+            if (known := self._entries_of(flood_type).agg(F.max("version")).first()[0]) is not None:
+                rows = rows.where(F.col("since_version") > known)
+            new = materialize(rows.selectExpr("since_version as version").distinct())
+            if new.isEmpty():
                 continue
-            batches = self._batches(name)
+            batches = self._batches(dataset_name(flood_type))
             batches.write(rows, partition_by=["since_version"])
-            batch = batches.versions()[-1]
-            entry = {"name": name, "batch": batch, "location": batches.location(batch)}
-            for (version,) in new:
-                standard = {"flood_type": flood_type, "dataset_version": str(version)}
-                added.append({**entry, "version": version, "tags": {**standard, **(tags or {})}})
+            batch = batches.snapshot().version
+            version = F.col("version").cast("string")
+            tagged = {"flood_type": flood_type, "dataset_version": version, **(tags or {})}
+            entry = {
+                "name": F.lit(dataset_name(flood_type)),
+                "batch": F.lit(batch),
+                "location": F.lit(batches.location(batch)),
+                "tags": F.create_map(*(F.lit(item) for tag in tagged.items() for item in tag)),
+            }
+            added.append(new.withColumns(entry))
         if added:
-            rows = [*(entry.asDict() for entry in listed), *added]
-            self._catalog.write(small_frame(self._spark, rows, _CATALOG))
+            self._catalog.write(union_all([self.entries(), *added]).hint("rebalance"))
 
     def load(self, flood_type: str, version: int | str = LATEST) -> Dataset:
         """A version of a flood type's dataset, with the version that was resolved and its tags."""
-        name = dataset_name(flood_type)
-        entries = {entry.version: entry for entry in self.entries() if entry.name == name}
-        number = max(entries, default=None) if version == LATEST else int(version)
-        if number not in entries:
+        name, entries = dataset_name(flood_type), self._entries_of(flood_type)
+        if version != LATEST:
+            entries = entries.where(F.col("version") <= int(version))
+        number, tags, batches = entries.selectExpr(
+            "max(version)", "max_by(tags, version)", "sort_array(collect_set(batch))"
+        ).first()
+        if number is None or version not in (LATEST, number, str(number)):
             raise LookupError(f"Dataset {name} has no version {version!r}")
-        batches = {entry.batch for entry in entries.values() if entry.version <= number}
-        rows = union_all(map(self._batches(name).read, sorted(batches)))
-        return Dataset(rows.where(F.col("since_version") <= number), number, entries[number].tags)
+        rows = union_all(map(self._batches(name).read, batches))
+        return Dataset(rows.where(F.col("since_version") <= number), number, tags)
 
 
 def read_labelled(

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from contextlib import closing
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -11,6 +13,8 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_FILES_PER_BATCH = 10_000
+
 
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
@@ -50,44 +54,35 @@ class Folder:
             stream.write(bytearray(text.encode()))
 
 
+def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    return pyarrow.fs.FileSystem.from_uri(quote(path.replace("s3a:", "s3:"), ":/@"))
+
+
 def open_file(path: str) -> pa.NativeFile:
-    """Open a file that Spark has listed, for a task to read byte ranges of it."""
-    files, location = pyarrow.fs.FileSystem.from_uri(quote(path.replace("s3a:", "s3:"), ":/@"))
+    """Open a file that has been listed, for a task to read byte ranges of it."""
+    files, location = _locate(path)
     return files.open_input_file(location)
 
 
-def measure_input(frame: DataFrame, max_files: int) -> tuple[int, int] | None:
-    """The row groups and bytes of the Parquet files under a frame, or None if they are too many.
+def list_files(spark: SparkSession, folder: str, extension: str | None = None) -> DataFrame:
+    """The files directly in a folder, or those whose last extension is exactly this one.
 
-    Only one task can read a row group, however small the splits are.
-    """
-    spark, paths = frame.sparkSession, frame._jdf.inputFiles()
-    if len(paths) > max_files:
-        return None
-    n_groups = n_bytes = 0
-    for path in filter(lambda name: name.endswith(".parquet"), paths):
-        location = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(path))
-        file = _java(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(
-            location, spark._jsc.hadoopConfiguration()
-        )
-        reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
-        with closing(reader):
-            n_groups += reader.getRowGroups().size()
-        n_bytes += file.getLength()
-    return n_groups, n_bytes
-
-
-def list_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """The files directly in a folder whose last extension is exactly this one, such as ``.tif``.
-
-    Gives ``file_name`` and ``path`` without opening any file. As in all of Spark's file sources,
-    empty files and names that start with ``_`` or ``.`` are not seen.
+    Gives ``file_name`` and ``path``. An executor asks for the names of that one level, so no file
+    is opened and no subfolder is entered.
     """
-    if not re.fullmatch(r"\.\w+", extension):
+    if extension is not None and not re.fullmatch(r"\.\w+", extension):
         raise ValueError(f"Expected a single extension such as '.tif', not {extension!r}")
-    # A recursive lookup keeps Spark from taking subfolders for partitions; the filter drops them.
-    files = spark.read.load(
-        folder, "binaryFile", pathGlobFilter=f"*{extension}", recursiveFileLookup=True
-    ).select(F.substring_index("path", "/", -1).alias("file_name"), "path")
-    inside = F.concat(F.lit(f"{Folder(spark, folder).uri()}/"), "file_name")
-    return files.where(F.col("path") == inside)
+    uri = Folder(spark, folder).uri()
+
+    def names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, location = _locate(uri)
+        entries = files.get_file_info(pyarrow.fs.FileSelector(location, recursive=False))
+        for part in batched((e.base_name for e in entries if e.is_file), _FILES_PER_BATCH):
+            yield pa.record_batch({"file_name": list(part)})
+
+    return (
+        spark.range(0, 1, numPartitions=1)
+        .mapInArrow(names, "file_name string")
+        .where(F.col("file_name").endswith(extension or ""))
+        .withColumn("path", F.concat(F.lit(f"{uri}/"), "file_name"))
+    )

@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from basingrid.layers import FLASH_LAYERS, RIVERINE_FEATURES, THRESHOLD_RUNOFF, TILE_LAYERS
+from basingrid.operators import changes as change_log
+from basingrid.operators.frequency import from_wide_table, with_fitted_curves
+from basingrid.operators.joins import of_basin
 from basingrid.schemas import columns_of_type
 from basingrid.session import allow_raster_rows
-from basingrid.sources.tile_store import TileStore
-from basingrid.sources.versions import VersionedTable
+from basingrid.sources.files import Folder
+from basingrid.sources.tile_store import ChangingTiles, TileStore
+from basingrid.sources.versions import LATEST, Snapshot, VersionedTable
 
 _TILE = (
     "huc string, idx_0 int, idx_1 int, dims array<int>, lat array<double>, lon array<double>, "
@@ -62,9 +66,14 @@ SCHEMAS = {
         "name string, version int, run_id bigint, registered_at timestamp, "
         f"tags {_TEXT_ENTRIES}, {COEFFICIENTS}"
     ),
+    "run_models": f"run_id bigint, {COEFFICIENTS}",
+    "raster_files": "file_id bigint, file_name string, content binary",
 }
 
-RASTER_TABLES = ("terrain_tiles", "tile_changes", "dem_blocks")
+RASTER_TABLES = ("terrain_tiles", "tile_changes", "dem_blocks", "raster_files")
+
+# The file in which a table of merged tiles notes where its version 0 lies.
+_ORIGIN_FILE = "_origin"
 
 
 def _session_for(spark: SparkSession, name: str) -> SparkSession:
@@ -78,22 +87,92 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _read_parquet(spark: SparkSession, name: str, path: str) -> DataFrame:
+    return _session_for(spark, name).read.schema(SCHEMAS[name]).parquet(path)
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds a table that jobs can do without."""
+    return Folder(spark, data_dir).has(f"{name}.parquet")
+
+
+def merged_tiles(spark: SparkSession, path: str, origin: str | None = None) -> ChangingTiles:
+    """A tile table that stores only its changes, on top of plain Parquet that is read in place.
+
+    A new table notes that ``origin``, so that its readers need only the path.
+    """
+    folder = Folder(spark, path)
+    if origin and not folder.has(_ORIGIN_FILE):
+        folder.create_text(_ORIGIN_FILE, Folder(spark, origin).uri())
+    tiles = _read_parquet(spark, "terrain_tiles", folder.read_text(_ORIGIN_FILE))
+    return ChangingTiles(spark, path, version_zero=change_log.as_version_zero(tiles))
+
+
+def tile_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    version: int | str | None = None,
+) -> Snapshot:
+    """The tile table at a version, and the version that was read.
+
+    A ``location`` holds tiles that a job stored, by default read at their latest version, or plain
+    Parquet. Without one, the versions are those of the change log over the input table, and the
+    default is that table itself.
+    """
+    if location and Folder(spark, location).has(_ORIGIN_FILE):
+        state, read = merged_tiles(spark, location).snapshot(LATEST if version is None else version)
+        return Snapshot(change_log.live_tiles(state), read)
+    if location and (store := TileStore(spark, location)).exists():
+        return store.snapshot(LATEST if version is None else version)
+    tiles = _read_parquet(spark, "terrain_tiles", location or table_path(data_dir, "terrain_tiles"))
+    if version in (None, 0, "0") or (location and version == LATEST):
+        return Snapshot(tiles, 0)
+    if location:
+        raise LookupError(f"{location} is plain Parquet and has no version {version!r}")
+    changes = read_table(spark, data_dir, "tile_changes")
+    read = change_log.latest_version(changes) if version == LATEST else int(version)
+    return Snapshot(change_log.snapshot(tiles, changes, read), read)
+
+
+def read_tiles(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    version: int | str | None = None,
+    huc: str | None = None,
+) -> DataFrame:
+    """The rows of ``tile_snapshot``, or only those of one basin."""
+    tiles = tile_snapshot(spark, data_dir, location, version).rows
+    return tiles if huc is None else of_basin(tiles, huc)
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, location: str | None = None
 ) -> DataFrame:
     """A table under its declared schema.
 
     ``location`` replaces its usual place, with plain Parquet or with a table that a job stored,
-    such as published or merged tiles or the updated registry.
+    such as published or merged tiles, ingested blocks or the updated registry.
     """
-    if location:
-        is_tiles = name == "terrain_tiles"
-        stored = (TileStore if is_tiles else VersionedTable)(spark, location)
-        if stored.exists():
-            rows = stored.read()
-            return rows.where("op = 'put'") if "op" in rows.columns and is_tiles else rows
-    reader = _session_for(spark, name).read.schema(SCHEMAS[name])
-    return reader.parquet(location or table_path(data_dir, name))
+    if name == "terrain_tiles":
+        return read_tiles(spark, data_dir, location)
+    if location and (stored := VersionedTable(spark, location)).exists():
+        return stored.read()
+    return _read_parquet(spark, name, location or table_path(data_dir, name))
+
+
+def read_basins(spark: SparkSession, data_dir: str, curves: str | None = None) -> DataFrame:
+    """The basins, with any fitted parameters at ``curves`` in place of their own."""
+    basins = read_table(spark, data_dir, "basins")
+    return with_fitted_curves(basins, VersionedTable(spark, curves).read()) if curves else basins
+
+
+def read_depths(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The published depths. Parquet at a ``location`` may also have one column per basin."""
+    if location and "huc" not in (stored := spark.read.parquet(location)).columns:
+        return from_wide_table(stored)
+    return read_table(spark, data_dir, "depth_frequencies", location)
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -7,25 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basingrid.layers import TILE_KEY
+from basingrid.layers import GRID_KEY, TILE_KEY
 from basingrid.sources.versions import UpsertTable
 from basingrid.workspace import union_all
 
 # A basin is clustered in zones of this many tiles a side, so that a large one takes many tasks.
 ZONE_SIDE = 8
 
+BASINS_PER_INSTALMENT = 5_000
+
 
 def cluster_by_basin(tiles: DataFrame) -> DataFrame:
     """Bring each basin's tiles together, so that they are stored in as few files as possible."""
     return tiles.repartition("huc", *(F.expr(f"{i} div {ZONE_SIDE}") for i in ("idx_0", "idx_1")))
 
 
-def in_instalments(rows: DataFrame, count: int) -> list[DataFrame]:
-    """Split rows into parts of whole basins, for a long job to commit one after another."""
+def in_instalments(basins: DataFrame, count: int | None = None) -> list[DataFrame]:
+    """Split a row per basin into parts, for a long job to commit one after another.
+
+    A part has whole subregions, so that it reads few folders. By default there are as many parts
+    as keep them near ``BASINS_PER_INSTALMENT``.
+    """
+    if count is None:
+        count = basins.count() // BASINS_PER_INSTALMENT + 1
     if count < 1:
         raise ValueError(f"Expected at least one instalment, not {count}")
-    part = F.pmod(F.xxhash64("huc"), F.lit(count))
-    return [rows] if count == 1 else [rows.where(part == number) for number in range(count)]
+    part = F.pmod(F.xxhash64(F.substring("huc", 1, 4)), F.lit(count))
+    return [basins] if count == 1 else [basins.where(part == number) for number in range(count)]
 
 
 class TileStore(UpsertTable):
@@ -38,30 +46,66 @@ class TileStore(UpsertTable):
     runoff level, for whose every value a basin is stored separately.
     """
 
+    _REPLACED_BY: Sequence[str] = ("huc",)
+    _ORDER: Sequence[str] = TILE_KEY
+
     def __init__(
-        self, spark: SparkSession, path: str, variants: Sequence[str] = (), unit_digits: int = 2
+        self,
+        spark: SparkSession,
+        path: str,
+        variants: Sequence[str] = (),
+        unit_digits: int = 2,
+        version_zero: DataFrame | None = None,
     ) -> None:
-        super().__init__(spark, path, keys=[*variants, "huc"], row_id=TILE_KEY)
         self._folders = [*variants, "unit"]
         self._unit_digits = unit_digits
+        base = None if version_zero is None else self._filed(version_zero)
+        super().__init__(spark, path, [*variants, *self._REPLACED_BY], self._ORDER, base)
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("unit", F.substring("huc", 1, self._unit_digits))
 
     def _save(
-        self, rows: DataFrame, version: int | None, partition_by: Sequence[str], is_whole: bool
-    ) -> DataFrame:
+        self, rows: DataFrame, version: int, partition_by: Sequence[str] = (), suffix: str = ""
+    ):
         folders = [*partition_by, *self._folders]
-        filed = rows.withColumn("unit", F.substring("huc", 1, self._unit_digits))
-        in_order = filed.sortWithinPartitions(*folders, *TILE_KEY)
-        return super()._save(in_order, version, folders, is_whole)
+        in_order = self._filed(rows).sortWithinPartitions(*folders, *self._ORDER)
+        return super()._save(in_order, version, folders, suffix)
+
+    def _extend(self, rows: DataFrame, version: int | None, suffix: str) -> DataFrame:
+        return super()._extend(self._filed(rows), version, suffix)
 
     def _load_upserts(self, writes: Sequence) -> DataFrame:
         # Spark cannot read several partitioned folders in one scan.
         return union_all(UpsertTable._load_upserts(self, [write]) for write in writes)
 
     def read_basin(self, huc: str) -> DataFrame:
-        """The current tiles of one basin."""
+        """The current rows of one basin."""
         in_unit = F.lit(huc).startswith(F.coalesce("unit", F.lit("")))
         return self.read_keys(in_unit & (F.col("huc") == huc))
 
     def read_tile(self, huc: str, row: int, column: int) -> DataFrame:
         """One current tile."""
         return self.read_basin(huc).where((F.col("idx_0") == row) & (F.col("idx_1") == column))
+
+
+class ChangingTiles(TileStore):
+    """A ``TileStore`` in which ``upsert`` replaces single tiles."""
+
+    _REPLACED_BY = TILE_KEY
+
+
+class CellStore(TileStore):
+    """A ``TileStore`` for tables with one row per cell of a basin's grid."""
+
+    _ORDER = GRID_KEY
+
+
+class Quarantine(TileStore):
+    """The tiles of rejected basins with their ``status``. A row without one releases its basin."""
+
+    def _rows_at(self, write) -> DataFrame:
+        return super()._rows_at(write).where("status is not null")
+
+    def read_basin(self, huc: str) -> DataFrame:
+        return super().read_basin(huc).where("status is not null")

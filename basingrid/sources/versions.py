@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 
 LATEST = "latest"
 
-_FOLDER_NAME = re.compile(r"v(\d+)-[0-9a-f]+(-upsert)?")
+_FOLDER_NAME = re.compile(r"v(\d+)-[0-9a-f]+(-upsert|-from(\d+))?")
 _SCHEMA_FILE = "_schema.json"
 
 
@@ -40,8 +40,10 @@ class Snapshot(NamedTuple):
 
 
 class _Write(NamedTuple):
+    """A folder with the effect of the versions from ``first`` on. From 0, that is a whole table."""
+
+    first: int
     version: int
-    is_whole: bool
     folder: str
 
 
@@ -66,6 +68,8 @@ class VersionedTable:
     ``version_zero`` lets existing data serve as the first version without being copied.
     """
 
+    _WRITES_ARE_WHOLE = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -79,13 +83,23 @@ class VersionedTable:
         self._version_zero = version_zero
         self._root = Folder(spark, self.path)
 
-    def _finished(self, up_to: float = math.inf) -> Iterator[_Write]:
-        """One finished write per version, newest first, and a whole one if there is a choice."""
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._root.names("v*")))
-        writes = sorted((_Write(int(m[1]), m[2] is None, m[0]) for m in matches), reverse=True)
-        for write in writes:
-            if write.version <= up_to and self._root.has(f"{write.folder}/_SUCCESS"):
-                up_to = write.version - 1
+    def _parse(self, name: re.Match) -> _Write:
+        is_whole = self._WRITES_ARE_WHOLE and not name[2]
+        return _Write(0 if is_whole else int(name[3] or name[1]), int(name[1]), name[0])
+
+    def _started(self) -> list[_Write]:
+        """All writes, newest first, and of one version's the one that reaches back furthest."""
+        names = filter(None, map(_FOLDER_NAME.fullmatch, self._root.names("v*")))
+        return sorted(map(self._parse, names), key=lambda write: (-write.version, write))
+
+    def _is_finished(self, write: _Write) -> bool:
+        return self._root.has(f"{write.folder}/_SUCCESS")
+
+    def _finished(self, up_to: float = math.inf, skip_covered: bool = False) -> Iterator[_Write]:
+        """One finished write per version, newest first."""
+        for write in self._started():
+            if write.version <= up_to and self._is_finished(write):
+                up_to = (write.first if skip_covered else write.version) - 1
                 yield write
 
     def _resolve(self, version: int | str) -> _Write:
@@ -108,21 +122,20 @@ class VersionedTable:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.load(paths, self._format, schema)
 
-    def _save(
-        self, rows: DataFrame, version: int | None, partition_by: Sequence[str], is_whole: bool
-    ) -> DataFrame:
+    def _next_version(self) -> int:
         newest = next(self._finished(), None)
-        if newest and not is_whole and set(rows.columns) != set(self._schema(newest).names):
-            raise ValueError(f"{self.path} has other columns than {rows.columns}")
-        if version is None:
-            version = newest.version + 1 if newest else int(self._version_zero is not None)
-        folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}{'' if is_whole else '-upsert'}"
+        return newest.version + 1 if newest else int(self._version_zero is not None)
+
+    def _save(
+        self, rows: DataFrame, version: int, partition_by: Sequence[str] = (), suffix: str = ""
+    ) -> _Write:
+        folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}{suffix}"
         # The stored schema keeps leading zeros in partition values, and empty tables readable.
         self._root.create_text(f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
         rows.write.options(**_write_options(rows.schema)).save(
             f"{self.path}/{folder}", self._format, "append", list(partition_by) or None
         )
-        return self._scan([folder], rows.schema)
+        return self._parse(_FOLDER_NAME.fullmatch(folder))
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -163,7 +176,8 @@ class VersionedTable:
 
         Repeating a write under the same version changes nothing.
         """
-        return self._save(rows, version, partition_by, is_whole=True)
+        version = self._next_version() if version is None else version
+        return self._load(self._save(rows, version, partition_by))
 
     def write_once(
         self,
@@ -178,18 +192,77 @@ class VersionedTable:
         return self.write(build(), partition_by=partition_by)
 
 
-class AppendTable(VersionedTable):
-    """A table whose versions add up, such as the output of a stream, one batch per version."""
+class _IncrementalTable(VersionedTable):
+    """A table that is read from several writes, the more recent of which are merged now and then.
+
+    A merge leaves out the first write and any that spans far more versions than the rest. So its
+    cost follows the recent changes, and a row is rewritten a logarithmic number of times.
+    """
+
+    # When readers need more writes than this, the next write first merges some.
+    MAX_PARTS = 32
+
+    # The parts of the version that was written last, which spare a stream from listing folders.
+    _last_parts: Sequence[_Write] = ()
+
+    def _parts(self, up_to: float) -> list[_Write]:
+        """The writes that make up the table as of a version, oldest first."""
+        if self._last_parts and self._last_parts[-1].version == up_to:
+            return list(self._last_parts)
+        return list(self._finished(up_to, skip_covered=True))[::-1]
+
+    def _combine(self, parts: Sequence[_Write], base: DataFrame | None) -> DataFrame:
+        raise NotImplementedError
 
     def _rows_at(self, write: _Write) -> DataFrame:
-        return self._load(*self._finished(write.version))
+        return self.read_before(write.version + 1)
+
+    def read_before(self, version: int) -> DataFrame | None:
+        parts = self._parts(version - 1)
+        base = self._version_zero if not parts or parts[0].first > 0 else None
+        return self._combine(parts, base) if parts else base
+
+    def _merge_recent(self, parts: list[_Write]) -> list[_Write]:
+        start, last = len(parts) - 2, parts[-1].version
+        while start > 1 and last - parts[start - 1].first < 3 * (last - parts[start].first + 1):
+            start -= 1
+        rows = self._combine(parts[start:], None)
+        return [*parts[:start], self._save(rows, last, suffix=f"-from{parts[start].first}")]
+
+    def _extend(self, rows: DataFrame, version: int | None, suffix: str) -> DataFrame:
+        version = self._next_version() if version is None else version
+        parts = self._parts(version - 1)
+        if len(parts) > self.MAX_PARTS:
+            parts = self._merge_recent(parts)
+        if parts and set(rows.columns) != set(self._schema(parts[-1]).names):
+            raise ValueError(f"{self.path} has other columns than {rows.columns}")
+        self._last_parts = [*parts, self._save(rows, version, suffix=suffix)]
+        return self._load(self._last_parts[-1])
+
+
+class AppendTable(_IncrementalTable):
+    """A table whose versions add up, such as the output of a stream, one batch per version."""
+
+    _WRITES_ARE_WHOLE = False
+
+    def _combine(self, parts: Sequence[_Write], base: DataFrame | None) -> DataFrame:
+        return self._load(*parts) if base is None else base.unionByName(self._load(*parts))
+
+    def write(
+        self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add rows as the given version, or as the next, and return them as read back."""
+        if partition_by:
+            raise ValueError("Appended rows cannot be partitioned")
+        return self._extend(rows, version, "")
 
     def added(self, version: int) -> DataFrame:
         """Only the rows that one version added."""
-        return self._load(self._resolve(version))
+        own = (write for write in self._started() if write.first == write.version == version)
+        return self._load(next(filter(self._is_finished, own), None) or self._resolve(version))
 
 
-class UpsertTable(VersionedTable):
+class UpsertTable(_IncrementalTable):
     """A table whose versions may hold only the keys that changed.
 
     Readers take all rows of a key from the newest version that has the key, so an upsert costs
@@ -197,37 +270,33 @@ class UpsertTable(VersionedTable):
     of one key apart, where a key has several.
     """
 
-    # After this many upserts in a row, the next one first compacts the table.
-    MAX_UPSERTS = 32
-
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], row_id: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        row_id: Sequence[str] = (),
+        version_zero: DataFrame | None = None,
     ) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, version_zero=version_zero)
         self.keys = list(keys)
         self._row_id = list(row_id or keys)
 
-    def _in_force(self, up_to: float) -> list[_Write]:
-        """The last whole table up to a version, then the upserts that followed it."""
-        writes = []
-        for write in self._finished(up_to):
-            writes.insert(0, write)
-            if write.is_whole:
-                break
-        return writes
-
     def _load_upserts(self, writes: Sequence[_Write]) -> DataFrame:
         """The rows of several upserts, from one scan, each with its ``_version``."""
         version = F.regexp_extract("_metadata.file_path", f".*/{_FOLDER_NAME.pattern}/", 1)
         return self._load(*writes).withColumn("_version", version.cast("bigint"))
 
-    def _rows_at(self, write: _Write, of_keys: Column | str = "true") -> DataFrame:
-        first, *later = self._in_force(write.version)
-        base = self._load(first).where(of_keys)
-        if not later:
+    def _combine(
+        self, parts: Sequence[_Write], base: DataFrame | None, of_keys: Column | str = "true"
+    ) -> DataFrame:
+        if base is None:
+            base, parts = self._load(parts[0]), parts[1:]
+        base = base.where(of_keys)
+        if not parts:
             return base
         # Only the keys of the later writes are aggregated, as the first is usually far larger.
-        upserts = self._load_upserts(later).where(of_keys)
+        upserts = self._load_upserts(parts).where(of_keys)
         newest = upserts.groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
         rows = base.unionByName(upserts, allowMissingColumns=True)
         rows = join_facts(rows, newest, self.keys, "left", spread_by=self._row_id)
@@ -235,15 +304,20 @@ class UpsertTable(VersionedTable):
 
     def read_keys(self, condition: Column) -> DataFrame:
         """The current rows of the keys that meet a condition, without looking at the others."""
-        return self._rows_at(self._resolve(LATEST), condition)
+        if not (parts := self._parts(math.inf)):
+            return self.read().where(condition)
+        return self._combine(parts, self._version_zero if parts[0].first else None, condition)
+
+    def write(
+        self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        self._last_parts = ()
+        return super().write(rows, version, partition_by)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Replace or add the keys in ``rows``, and return those rows as read back."""
-        earlier = self._in_force(math.inf if version is None else version - 1)
-        if len(earlier) > self.MAX_UPSERTS:
-            self.compact(earlier[-1].version)
-        return self._save(rows, version, (), is_whole=False)
+        return self._extend(rows, version, "-upsert")
 
     def compact(self, version: int | str = LATEST) -> None:
-        """Store a version once more as a whole table, so that readers skip what came before."""
+        """Store a version once more as a whole table, which pays once most keys have changed."""
         self.write(*self.snapshot(version))

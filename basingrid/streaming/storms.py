@@ -9,7 +9,7 @@ from basingrid.functions.extremes import GevCurve
 from basingrid.functions.values import utc_day
 from basingrid.operators.frequency import basin_curves, is_measured
 from basingrid.operators.joins import join_facts
-from basingrid.sources.tables import read_table, stream_table
+from basingrid.sources.tables import read_basins, stream_table
 from basingrid.sources.versions import AppendTable, UpsertTable
 from basingrid.streaming.batches import add_to_tally, current_rows, first_arrivals, run_batches
 from basingrid.workspace import output_folder
@@ -27,11 +27,12 @@ def stream_storm_alerts(
     data_dir: str,
     output: str | None = None,
     *,
+    fitted_curves: str | None = None,
     files_per_batch: int | None = None,
     keep_running: bool = False,
 ) -> DataFrame:
     """Add each storm of ten years or rarer to ``alerts``, and tally all in ``storm_years``."""
-    curves = basin_curves(read_table(spark, data_dir, "basins"))
+    curves = basin_curves(read_basins(spark, data_dir, fitted_curves))
     exceedance = GevCurve.of_basin().exceedance(F.col("runoff")).alias("exceedance")
     output = output_folder(spark, output, "stream_storm_alerts")
     alerts = AppendTable(spark, f"{output}/alerts")

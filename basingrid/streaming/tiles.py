@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basingrid.layers import DEFAULT_LEVEL, FLASH_LAYERS, TILE_FRAME, TILE_KEY
 from basingrid.operators.changes import as_version_zero, live_tiles, newer_changes
@@ -11,7 +12,8 @@ from basingrid.operators.registry import load_level_model
 from basingrid.operators.scoring import score_tiles
 from basingrid.operators.validation import is_accepted, tile_verdicts
 from basingrid.sources.tables import read_table, stream_table
-from basingrid.sources.versions import AppendTable, UpsertTable
+from basingrid.sources.tile_store import ChangingTiles
+from basingrid.sources.versions import AppendTable
 from basingrid.streaming.batches import current_rows, first_arrivals, run_batches
 from basingrid.workspace import output_folder
 
@@ -65,17 +67,28 @@ def stream_tile_rescoring(
 
     The map starts from the whole tile table. It remembers each tile's deciding change, deletes
     included, so repeated and outdated changes do nothing and the stream itself needs no state.
+    One map never mixes models: once another is in force, the job asks for a new ``output``.
     """
-    models = {level: load_level_model(read_table(spark, data_dir, "model_registry"), level)}
+    model = load_level_model(read_table(spark, data_dir, "model_registry"), level)
     output = output_folder(spark, output, "stream_tile_rescoring")
-    flood_map = UpsertTable(spark, f"{output}/flood_map", TILE_KEY)
+    flood_map = ChangingTiles(spark, f"{output}/flood_map")
     kept = (*TILE_KEY, "version", "change_id", "op", *TILE_FRAME)
-    tiles = read_table(spark, data_dir, "terrain_tiles")
-    flood_map.write_once(lambda: score_tiles(as_version_zero(tiles), models, kept))
+
+    def score(tiles: DataFrame) -> DataFrame:
+        scored = score_tiles(tiles, {level: model}, kept)
+        return scored.withColumn("model_version", F.lit(model.version))
 
     def rescore(changes: DataFrame, version: int) -> None:
-        deciding = newer_changes(changes, flood_map.read_before(version))
-        flood_map.upsert(score_tiles(deciding, models, kept), version)
+        flood_map.upsert(score(newer_changes(changes, flood_map.read_before(version))), version)
+
+    if not flood_map.exists():
+        flood_map.write(score(as_version_zero(read_table(spark, data_dir, "terrain_tiles"))))
+    elif used := flood_map.read().select("level", "model_version").first():
+        if tuple(used) != (level, model.version):
+            raise ValueError(
+                f"{flood_map.path} was scored by version {used.model_version} of level "
+                f"{used.level}; version {model.version} of level {level} needs a new output"
+            )
 
     arriving = stream_table(spark, data_dir, "tile_changes", files_per_batch)
     run_batches(arriving.select(*kept, *FLASH_LAYERS), output, rescore, keep_running)

@@ -6,16 +6,17 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import batched
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from basingrid.schemas import as_arrow
-from basingrid.sources.files import measure_input
 
-MIN_BYTES_PER_TASK = 2_000_000
-MAX_FILES_TO_INSPECT = 16
+# A table that Spark reads in fewer splits is too small for ``spread`` to pay.
+MIN_SPLITS = 3
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,16 +65,17 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a table that is stored in too few row groups to occupy them.
+    """Give every core a share of a table that is one small file, which may be one row group.
 
-    This pays before work that costs far more than a shuffle. Large tables and tiny ones are left
-    as they are.
+    This pays before work that costs far more than a shuffle. Tables of several files, large files
+    and tiny ones are left as they are.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    measured = not frame.isStreaming and measure_input(frame, min(cores // 4, MAX_FILES_TO_INSPECT))
-    n_groups, n_bytes = measured or (0, 0)
-    tasks = min(cores, n_bytes // MIN_BYTES_PER_TASK)
-    return frame.repartition(tasks, *keys) if tasks >= 4 * n_groups > 0 else frame
+    spark, files = frame.sparkSession, [] if frame.isStreaming else frame.inputFiles()
+    if len(files) != 1:
+        return frame
+    cores = spark.sparkContext.defaultParallelism
+    n_splits = spark.read.text(unquote(files[0])).rdd.getNumPartitions()
+    return frame.repartition(cores, *keys) if MIN_SPLITS <= n_splits <= cores else frame
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
@@ -92,3 +94,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames with the same columns."""
     return reduce(DataFrame.unionByName, frames)
+
+
+def gather(frames: Iterable[DataFrame], fan_in: int = 32) -> DataFrame:
+    """``union_all`` for any number of frames, stored in groups so that no plan grows with them."""
+    frames = list(frames)
+    while len(frames) > fan_in:
+        frames = [materialize(union_all(group)) for group in batched(frames, fan_in)]
+    return union_all(frames)

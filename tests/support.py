@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from basingrid.layers import TILE_LAYERS
 from basingrid.schemas import as_arrow
 from basingrid.sources.tables import SCHEMAS, table_path
+from basingrid.sources.versions import VersionedTable
 from basingrid.statements import statement
 
 
@@ -69,7 +70,7 @@ def tile(huc, idx_0=0, idx_1=0, dims=(2, 2), fill=1.0, stride=None, **columns):
 def registered(name, version=1, **columns):
     """A registry row for a model whose margin is the cell's twi."""
     terms = [{"factors": ["twi"], "center": 0, "spread": 1, "weight": 1}]
-    return dict(name=name, version=version, intercept=0, threshold=0.5, terms=terms, **columns)
+    return dict(name=name, version=version, intercept=0, threshold=0.5, terms=terms) | columns
 
 
 def _standardized_terms(model, cells):
@@ -100,6 +101,20 @@ def roc_area(scores, labels):
     return (np.sign(scores[labels, None] - scores[~labels]).mean() + 1) / 2
 
 
+def pr_area(scores, labels):
+    """The trapezoids under precision by recall, with a point at every distinct score."""
+    scores, labels = np.asarray(scores), np.asarray(labels, bool)
+    alarms = scores >= np.unique(scores)[::-1, None]
+    hits = (alarms & labels).sum(axis=1)
+    precision, recall = hits / alarms.sum(axis=1), hits / labels.sum()
+    return np.trapezoid([precision[0], *precision], [0, *recall])
+
+
+def stored(spark, output, name):
+    """The latest version of a table that a job wrote whole."""
+    return VersionedTable(spark, f"{output}/{name}").read()
+
+
 def query_tables(sql, data_dir):
     """Run DuckDB SQL over a data folder's tables."""
     with duckdb.connect() as database:

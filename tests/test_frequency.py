@@ -155,8 +155,9 @@ def test_the_fit_finds_the_best_curve_through_disorderly_points(spark):
 def test_a_basin_too_large_for_a_task_gets_the_same_fit(spark, monkeypatch):
     periods = np.geomspace(2, 500, 40)
     noisy = planted_depths(periods) * np.random.default_rng(1).lognormal(0, 0.01, 40)
-    depths = {"large": noisy, "small": noisy[:8]}
+    depths = {"large": noisy, "also large": noisy[:12], "small": noisy[:8]}
     expected = fit(spark, depths, periods)
+    monkeypatch.setattr(frequency, "LARGE_BASINS_PER_SEARCH", 1)
     monkeypatch.setattr(frequency, "TASK_POINTS", 10)
     fitted = fit(spark, depths, periods)
     assert fitted.keys() == expected.keys()

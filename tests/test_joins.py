@@ -49,3 +49,25 @@ def test_running_totals_equal_those_of_a_plain_window(skewed):
     expected = rows.withColumn("total", F.sum("id").over(Window.partitionBy("huc").orderBy("id")))
     totals = running_totals(rows, ["huc"], F.col("id"), {"total": F.col("id")})
     assert rows_of(totals, "id", "total") == rows_of(expected, "id", "total")
+
+
+def test_a_few_long_texts_are_too_much_to_broadcast(facts, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
+    assert joins.fits_broadcast(facts)
+    assert not joins.fits_broadcast(facts.withColumn("huc", F.repeat("huc", 100)))
+
+
+@pytest.mark.parametrize(("areas", "broadcast_rows"), [(99, 99), (5, 99), (1, 3)])
+def test_a_lookup_loses_no_row_however_coarse_its_filter(spark, monkeypatch, areas, broadcast_rows):
+    limits = {"FILTER_AREAS": areas, "FILTER_TERMS": 3, "BROADCAST_ROWS": broadcast_rows}
+    for name, limit in limits.items():
+        monkeypatch.setattr(joins, name, limit)
+    # The odd codes are made up to look like hostile requests.
+    codes = ["", "0", "' or 1=1 --", "\\", "${env:HOME}", "é😀", "9" * 50, "9" * 51]
+    codes += [f"{region:02d}{basin:010d}" for region in range(4) for basin in range(9)]
+    keys = [(huc, index) for huc in codes for index in range(3)]
+    schema = "huc string, idx_0 int"
+    rows = frame(spark, keys, schema).selectExpr("*", "left(huc, 2) as unit")
+    wanted = frame(spark, [*keys[::4], (None, 0), ("0", None), ("absent", 1)], schema)
+    found = joins.fetch(rows, wanted, ["huc", "idx_0"], spread_by=["idx_0"])
+    assert rows_of(found, "huc", "idx_0") == sorted(keys[::4])

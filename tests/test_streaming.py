@@ -10,7 +10,15 @@ from pyspark.errors import StreamingQueryException
 from basingrid.cli import jobs
 from basingrid.sources.tables import table_path
 from basingrid.sources.versions import AppendTable, VersionedTable
-from tests.support import add_file, assert_matches_statement, query_tables, write_tables
+from tests.support import (
+    add_file,
+    arrow_table,
+    assert_matches_statement,
+    query_tables,
+    registered,
+    tile,
+    write_tables,
+)
 
 # Each stream's input, and the table that it writes last in a batch.
 STREAMS = {
@@ -82,3 +90,12 @@ def test_late_and_repeated_rows_and_a_restart_change_nothing(
 def test_a_stream_that_nothing_has_reached_has_no_rows(spark, tmp_path, output):
     Path(table_path(str(tmp_path), "score_requests")).mkdir()
     assert jobs()["stream_request_traffic"](spark, str(tmp_path), output).collect() == []
+
+
+def test_a_flood_map_is_not_continued_with_another_model(spark, tmp_path, output):
+    models = [registered("Inundation_4_0", version) for version in (1, 2)]
+    data = write_tables(tmp_path, terrain_tiles=[tile("a")], model_registry=models[:1])
+    assert jobs()["stream_tile_rescoring"](spark, data, output).count() == 1
+    add_file(data, "model_registry", arrow_table(models[1:], "model_registry"))
+    with pytest.raises(ValueError, match="scored by version 1"):
+        jobs()["stream_tile_rescoring"](spark, data, output)
