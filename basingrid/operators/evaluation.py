@@ -6,7 +6,8 @@ with a count per score or per bin, and no window ever sorts a group's cells.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from basingrid.models import FloodModel
 from basingrid.operators.joins import join_facts
 from basingrid.operators.ranking import rank_scores
 from basingrid.operators.scoring import score_cells
-from basingrid.workspace import materialize
+from basingrid.workspace import gather, materialize, small_frame
 
 COUNTS = ("tp", "fp", "tn", "fn")
 
@@ -36,6 +37,8 @@ RATES = {
 BIN_WIDTH = 1 / 128
 SMALLEST_CHANCE = 1e-20
 
+MODELS_PER_PASS = 128
+
 _PAIRS = "double(sum(wet)) * sum(dry)"
 _BINNED_ROC = f"try_divide(sum(dry * (hits - wet / 2)), {_PAIRS})"
 
@@ -61,17 +64,13 @@ def _score_bin() -> Column:
     return F.expr(f"floor(ln({odds}) / {BIN_WIDTH}D) as score")
 
 
-def _with_rates(areas: DataFrame, by: Sequence[str]) -> DataFrame:
-    return areas.select(*by, *COUNTS, *rates(*RATES), "roc_auc", "pr_auc")
-
-
 def exact_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, the ``COUNTS``, the ``RATES``, and the areas ``roc_auc`` and ``pr_auc``.
 
     The areas use every distinct probability, and are null unless both classes occur. The
     precision-recall curve starts at recall 0 with the precision of the highest score.
     """
-    return _with_rates(rank_scores(scored, by), by)
+    return rank_scores(scored, by).select(*by, *COUNTS, *rates(*RATES), "roc_auc", "pr_auc")
 
 
 def _from_top_bin(by: Sequence[str]) -> WindowSpec:
@@ -79,28 +78,6 @@ def _from_top_bin(by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(F.desc("score"))
 
 
-def binned_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """As ``exact_metrics``, but for the areas nearly equal probabilities count as tied.
-
-    The counts stay exact, and only a histogram is shuffled instead of every score.
-    """
-    previous = "coalesce(try_divide(hits - wet, alarms - wet - dry), hits / alarms)"
-    trapezoids = f"sum(wet * (hits / alarms + {previous}) / 2)"
-    areas = (
-        confusion(scored, [*by, _score_bin()])
-        .selectExpr("*", "tp + fn as wet", "fp + tn as dry")
-        .withColumn("hits", F.sum("wet").over(_from_top_bin(by)))
-        .withColumn("alarms", F.sum(F.expr("wet + dry")).over(_from_top_bin(by)))
-        .groupBy(*by)
-        .agg(
-            F.expr(f"{_BINNED_ROC} as roc_auc"),
-            F.expr(f"if(sum(dry) > 0, try_divide({trapezoids}, sum(wet)), null) as pr_auc"),
-            *(F.sum(name).alias(name) for name in COUNTS),
-        )
-    )
-    return _with_rates(areas, by)
-
-
 def estimate_roc_auc(scored: DataFrame, by: Sequence[str], tolerance: float) -> DataFrame:
     """Per group, ``n_flooded``, ``n_dry`` and a ``roc_auc`` that is off by at most the tolerance.
 
@@ -167,29 +144,53 @@ def threshold_sweep(scored: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def compare_versions(cells: DataFrame, versions: Mapping[tuple[int, int], FloodModel]) -> DataFrame:
-    """Per (level, version), its outcomes on usable flash cells, all from one pass.
-
-    ``n_fixed`` and ``n_broken`` count the cells that it gets right and wrong where the level's
-    previous version did the opposite; they are null for the first version.
-    """
-    columns, outcomes, previous = {}, [], {}
-    for (level, version), model in sorted(versions.items()):
-        name = f"model_{len(columns)}"
-        wet, said = f"({THRESHOLD_RUNOFF} < {level})", f"({name} > {sql_double(model.threshold)})"
-        fixed = broken = "bigint(null)"
-        if level in previous:
-            fixed = f"count_if({said} = {wet} and {previous[level]} != {wet})"
-            broken = f"count_if({said} != {wet} and {previous[level]} = {wet})"
-        columns[name], previous[level] = model, said
+def _compare_in_one_pass(cells: DataFrame, versions: Sequence[tuple[int, FloodModel]]) -> DataFrame:
+    """The outcomes of some versions, each against the one before it if that has its level."""
+    models, outcomes, previous = {}, [], {}
+    for place, (level, model) in enumerate(versions):
+        models[f"model_{place}"] = model
+        said = f"model_{place} > {sql_double(model.threshold)}"
         outcomes.append(
-            f"struct({level} as level, {version} as version, count_if({said} and {wet}) as tp,"
-            f" count_if({said} and not {wet}) as fp, count_if({wet} and not {said}) as fn,"
-            f" {fixed} as n_fixed, {broken} as n_broken)"
+            f"struct({place} as place, {level} as level, {model.version} as version,"
+            f" {said} as said, {previous.get(level, 'boolean(null)')} as said_before)"
         )
+        previous[level] = said
+    judged = (
+        score_cells(cells, models, [THRESHOLD_RUNOFF])
+        .selectExpr(THRESHOLD_RUNOFF, f"inline(array({', '.join(outcomes)}))")
+        .withColumn("wet", F.expr(f"{THRESHOLD_RUNOFF} < level"))
+    )
+    # These rows count for nothing, but keep every version in the result if there are no cells.
+    levels = [level for level, _ in versions]
+    listed = [
+        dict(place=place, level=level, version=model.version, follows=level in levels[:place])
+        for place, (level, model) in enumerate(versions)
+    ]
+    schema = "place int, level int, version int, follows boolean"
     return (
-        score_cells(cells, columns, [THRESHOLD_RUNOFF])
-        .selectExpr(f"array({', '.join(outcomes)}) as outcomes")
-        .select(F.inline("outcomes"))
-        .select("level", "version", "tp", "fp", "fn", *rates("f1"), "n_fixed", "n_broken")
+        judged.unionByName(small_frame(cells.sparkSession, listed, schema), True)
+        .groupBy("place", "level", "version")
+        .agg(
+            F.expr("count_if(said and wet) as tp"),
+            F.expr("count_if(said and not wet) as fp"),
+            F.expr("count_if(wet and not said) as fn"),
+            F.expr("if(any(follows), count_if(said = wet and said_before != wet), null) n_fixed"),
+            F.expr("if(any(follows), count_if(said != wet and said_before = wet), null) n_broken"),
+        )
     )
+
+
+def compare_versions(cells: DataFrame, versions: Iterable[tuple[int, FloodModel]]) -> DataFrame:
+    """The outcomes on usable flash cells of each (level, model), given by level and version.
+
+    ``n_fixed`` and ``n_broken`` count the cells that it gets right and wrong where the level's
+    previous version did the opposite; they are null for the first version. One pass over the cells
+    serves ``MODELS_PER_PASS`` versions, and there may be any number of passes.
+    """
+    passes, carried = [], ()
+    for batch in batched(versions, MODELS_PER_PASS):
+        outcomes = _compare_in_one_pass(cells, carried + batch)
+        passes.append(outcomes.where(F.col("place") >= len(carried)))
+        carried = batch[-1:]
+    counts = ("level", "version", "tp", "fp", "fn")
+    return gather(passes).select(*counts, *rates("f1"), "n_fixed", "n_broken")

@@ -17,7 +17,6 @@ from basingrid.workspace import collect_bounded, spread
 
 CELL_KEY = ("huc", "pos")
 TEST_SHARE = 0.05
-MAX_FEATURES = 10_000
 
 
 def label_by_return_period(years: float, heatmap: str = "heatmap_pluvial") -> Column:
@@ -159,13 +158,16 @@ def fit_scaler(cells: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def standardize(cells: DataFrame, scaler: DataFrame) -> DataFrame:
-    """Add ``features``, the centred and scaled values. A feature that never varied gives 0."""
+def standardize(cells: DataFrame, scaler: DataFrame, max_features: int = 10_000) -> DataFrame:
+    """Add ``features``, the centred and scaled values. A feature that never varied gives 0.
+
+    The scaler becomes part of the plan, so one with more than ``max_features`` rows is refused.
+    """
     scaled = [
         f"({quoted(row.feature)} - {sql_double(row.mean)}) / {sql_double(row.deviation)}"
         if row.deviation
         else "0D"
-        for row in collect_bounded(scaler.orderBy("ordinal"), MAX_FEATURES, "features")
+        for row in collect_bounded(scaler.orderBy("ordinal"), max_features, "features")
     ]
     return cells.withColumn("features", F.expr(f"array({', '.join(scaled)})"))
 

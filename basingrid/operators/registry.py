@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 import re
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basingrid.functions.values import all_present, entry_value
 from basingrid.models import FloodModel
-from basingrid.workspace import collect_bounded
+from basingrid.operators.joins import join_facts
+
+log = logging.getLogger(__name__)
 
 MODEL_PREFIX = "Inundation"
 SELECTION_METRIC = "F1 score"
 
-# Models are handed to every task, so no more than this many are ever loaded.
-MAX_MODELS = 1_000
+# A history up to this long is cheaper to fetch than to aggregate.
+_SHORT_HISTORY = 1_000
 
 _COEFFICIENTS = ("intercept", "threshold", "terms")
 
@@ -42,28 +46,42 @@ def _runoff_models(registry: DataFrame, prefix: str) -> DataFrame:
     return leveled.where("level is not null")
 
 
-def _in_order(rows: list[Row], prefix: str) -> list[Row]:
-    if not rows:
-        raise LookupError(f"No model is registered under a name like {model_name(1, prefix)}")
-    return sorted(rows, key=lambda row: (row.level, row.version))
+def _no_models(prefix: str) -> LookupError:
+    return LookupError(f"No model that can score is registered like {model_name(1, prefix)}")
 
 
 def load_model_versions(
     registry: DataFrame, prefix: str = MODEL_PREFIX
-) -> dict[tuple[int, int], FloodModel]:
-    """Every registered runoff model by level and version, in that order."""
-    rows = collect_bounded(_runoff_models(registry, prefix), MAX_MODELS, "runoff models")
-    return {(row.level, row.version): FloodModel.from_row(row) for row in _in_order(rows, prefix)}
+) -> Iterator[tuple[int, FloodModel]]:
+    """Every runoff model that was registered with coefficients, by level and then version."""
+    models = _runoff_models(registry, prefix).where("terms is not null")
+    if models.isEmpty():
+        raise _no_models(prefix)
+    rows = models.orderBy("level", "version").toLocalIterator()
+    return ((row.level, FloodModel.from_row(row)) for row in rows)
 
 
-def load_level_models(registry: DataFrame, prefix: str = MODEL_PREFIX) -> dict[int, FloodModel]:
-    """The model in force for each runoff level, lowest level first."""
+def models_in_force(registry: DataFrame, prefix: str = MODEL_PREFIX) -> dict[int, FloodModel]:
+    """The highest version of each runoff level, lowest level first.
+
+    If that version was registered without coefficients, its level has no model. An older version
+    never stands in, and the other levels are not affected.
+    """
     models = _runoff_models(registry, prefix)
-    # A short history is cheaper to fetch than to aggregate.
-    if len(rows := models.take(MAX_MODELS + 1)) > MAX_MODELS:
-        rows = collect_bounded(latest_versions(models), MAX_MODELS, "runoff levels")
-    latest = {row.level: row for row in _in_order(rows, prefix)}
-    return {level: FloodModel.from_row(row) for level, row in latest.items()}
+    if len(rows := models.take(_SHORT_HISTORY + 1)) > _SHORT_HISTORY:
+        rows = latest_versions(models).collect()
+    latest = {row.level: row for row in sorted(rows, key=lambda row: (row.level, row.version))}
+    for row in latest.values():
+        if row.terms is None:
+            log.warning("Version %d of %s has no saved model to score with", row.version, row.name)
+    return {n: FloodModel.from_row(row) for n, row in latest.items() if row.terms is not None}
+
+
+def load_level_models(registry: DataFrame, prefix: str = MODEL_PREFIX) -> dict[int, FloodModel]:
+    """The ``models_in_force``, for jobs that need at least one."""
+    if not (models := models_in_force(registry, prefix)):
+        raise _no_models(prefix)
+    return models
 
 
 def load_level_model(registry: DataFrame, level: int, prefix: str = MODEL_PREFIX) -> FloodModel:
@@ -134,27 +152,28 @@ def promotion_plan(best: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def new_versions(plan: DataFrame, registry: DataFrame, runs: DataFrame) -> DataFrame:
-    """The registry rows that a plan adds.
+def new_versions(plan: DataFrame, saved: DataFrame) -> DataFrame:
+    """The registry rows that a plan adds, with the coefficients that ``saved`` has for their run.
 
-    Their coefficients are those logged with the run, or registered for it before. They are null
-    for a run whose model is kept elsewhere.
+    A run without any is registered all the same, with nulls, since it is the best.
     """
-    coefficients = (
-        runs.withColumnRenamed("experiment", "name")
-        .unionByName(registry, allowMissingColumns=True)
-        .where("terms is not null")
-        .select("name", "run_id", *_COEFFICIENTS)
-        .dropDuplicates(["name", "run_id"])
+    added = plan.where("action in ('create', 'update')").selectExpr(
+        "experiment as name", "version", "best_run_id as run_id", "tags"
     )
-    return (
-        plan.where("action in ('create', 'update')")
-        .selectExpr("experiment as name", "version", "best_run_id as run_id", "tags")
-        .join(coefficients, ["name", "run_id"], "left")
-        .selectExpr("name", "version", "run_id", "now() as registered_at", "tags", *_COEFFICIENTS)
+    with_model = saved.where("terms is not null").select("run_id", *_COEFFICIENTS)
+    coefficients = join_facts(
+        with_model, added.select("run_id"), ["run_id"], "left_semi", spread_by=["run_id"]
+    )
+    return added.join(coefficients.dropDuplicates(["run_id"]), "run_id", "left").selectExpr(
+        "name", "version", "run_id", "now() as registered_at", "tags", *_COEFFICIENTS
     )
 
 
+def versions_without_model(registry: DataFrame) -> DataFrame:
+    """The versions that cannot score, because no model of their run was saved."""
+    return registry.where("terms is null").select("name", "version", "run_id")
+
+
 def overfit_report(runs: DataFrame, max_gap: float = 0.03) -> DataFrame:
     """Per experiment and degree, how far its completed runs' train ROC area exceeds the test's."""
     degree = F.coalesce(entry_value("params", "poly_expansion_degree"), F.lit("unknown"))

@@ -39,13 +39,16 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     The kind is the first that applies of malformed, basins, rows, columns and score. The four
     fields are null for a malformed request, which alone keeps its body. No body can fail the job.
     """
-    # The parser would ignore text after the body's value; inside a list it has to read on.
-    listed = F.concat(F.lit("["), "body", F.lit(", null]"))
+    # The parser would ignore text after the body's value. In a list it has to read on to a last
+    # element, and no body can forge that element, since it would have to hold its own hash.
+    proof = F.md5("body")
+    listed = F.concat(F.lit("["), "body", F.lit(', {"Inputs": {"row": "'), proof, F.lit('"}}]'))
+    is_whole = (F.size("parsed") == 2) & (F.get("parsed", 1)["Inputs"]["row"] == proof)
     parsed = F.from_json(listed, f"array<{REQUEST_SCHEMA}>", _STRICT_JSON)
     # Exploding one element keeps the optimizer from parsing again for every use of a field.
     typed = (
         requests.withColumn("parsed", F.explode(F.array(parsed)))
-        .withColumn("inputs", F.expr("if(size(parsed) = 2, get(parsed, 0).Inputs, null)"))
+        .withColumn("inputs", F.when(is_whole, F.get("parsed", 0)["Inputs"]))
         .select(
             *requests.columns,
             _number("runoff", _NUMBER, "double").alias("runoff"),

@@ -28,16 +28,9 @@ from basingrid.operators.sums import Summands, sum_vectors
 
 log = logging.getLogger(__name__)
 
-# The curvature has one entry per pair of terms, which limits their number.
-MAX_TERMS = 1_000
-
 # Every step of a fit is a job, so a small table is better served by few, fuller tasks.
 MIN_VALUES_PER_TASK = 500_000
 
-# Fits on ten times this many rows or more take their first guess from a draw of this size. They
-# still run to the optimum of all rows, but need fewer scans of them.
-PILOT_ROWS = 200_000
-
 _ROWS_PER_BLOCK = 2_500
 
 
@@ -100,6 +93,10 @@ class TrainingSet:
 
     Only the raw features are cached; the terms are multiplied out on each scan. With several
     ``folds``, the column ``fold`` numbers them from 0. Leaving the context releases the cache.
+
+    Every task sums a curvature with an entry per pair of terms, so more than ``max_terms`` are
+    refused. From ten times ``pilot_rows`` on, fits take their first guess from a draw of that size,
+    or never if it is None. They still run to the optimum of all rows, but in fewer scans.
     """
 
     def __init__(
@@ -108,9 +105,12 @@ class TrainingSet:
         terms: Sequence[Factors],
         labels: Sequence[str] = ("label",),
         folds: int = 1,
+        *,
+        max_terms: int = 1_000,
+        pilot_rows: int | None = 200_000,
     ) -> None:
-        if len(terms) > MAX_TERMS:
-            raise ValueError(f"Cannot fit {len(terms)} terms; select at most {MAX_TERMS} first")
+        if len(terms) > max_terms:
+            raise ValueError(f"Cannot fit {len(terms)} terms; select at most {max_terms} first")
         features = list(dict.fromkeys(feature for factors in terms for feature in factors))
         dtype = "f4" if all(dict(cells.dtypes)[name] == "float" for name in features) else "f8"
         self.degree = max(map(len, terms), default=1)
@@ -120,15 +120,16 @@ class TrainingSet:
             cells = cells.withColumn("fold", F.lit(0))
         columns = cells.select(self._blocks.columns)
         self._cache(columns.mapInArrow(self._blocks.pack, "block binary"))
-        n_rows = self._measure(labels, folds)
+        self.n_rows = n_rows = self._measure(labels, folds)
 
         cores = cells.sparkSession.sparkContext.defaultParallelism
         tasks = min(n_rows * len(terms) // MIN_VALUES_PER_TASK, cores)
         if tasks > 1 and self._n_partitions <= cores:
             self._cache(self._cached[-1].repartition(tasks))
         self._pilot = None
-        if n_rows >= 10 * PILOT_ROWS:
-            self._pilot = TrainingSet(cells.sample(PILOT_ROWS / n_rows, 0), terms, labels, folds)
+        if pilot_rows and n_rows >= 10 * pilot_rows:
+            drawn, bounds = cells.sample(pilot_rows / n_rows, 0), {"max_terms": max_terms}
+            self._pilot = TrainingSet(drawn, terms, labels, folds, pilot_rows=None, **bounds)
 
     def __enter__(self) -> Self:
         return self

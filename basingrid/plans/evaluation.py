@@ -97,7 +97,7 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered version of each level's model, against the version before it.
 
     ``n_fixed`` counts the cells that only the newer version gets right, and ``n_broken`` those
-    that only the older one does. All versions are scored in one pass.
+    that only the older one does. Many versions share one pass over the cells.
     """
     versions = load_model_versions(read_table(spark, data_dir, "model_registry"))
     return evaluation.compare_versions(read_labelled(spark, data_dir, "flash"), versions)

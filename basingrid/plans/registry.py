@@ -18,9 +18,10 @@ from basingrid.operators.registry import MODEL_PREFIX, SELECTION_METRIC, model_n
 from basingrid.operators.training import Settings
 from basingrid.plans.training import LEVELS, fit_levels, level_runs
 from basingrid.sources.experiments import ExperimentStore
-from basingrid.sources.tables import read_table
+from basingrid.sources.mllib import load_run_pipelines
+from basingrid.sources.tables import SCHEMAS, has_table, read_table
 from basingrid.sources.versions import VersionedTable
-from basingrid.workspace import materialize, output_folder
+from basingrid.workspace import materialize, output_folder, small_frame
 
 __all__ = ["deployable_models", "overfit_runs", "register_best_runs", "retrain_and_register"]
 
@@ -51,12 +52,28 @@ def overfit_runs(spark: SparkSession, data_dir: str, *, max_gap: float = 0.03) -
     return registries.overfit_report(read_table(spark, data_dir, "training_runs"), max_gap)
 
 
-def _stored_registry(spark: SparkSession, data_dir: str, output: str) -> VersionedTable:
+def stored_registry(spark: SparkSession, data_dir: str, output: str) -> VersionedTable:
     """The registry kept under an output folder, whose version 0 is the input table."""
     registry = read_table(spark, data_dir, "model_registry")
     return VersionedTable(spark, f"{output}/registry", version_zero=registry)
 
 
+def _saved_models(
+    spark: SparkSession, data_dir: str, runs: DataFrame, location: str | None = None
+) -> DataFrame:
+    """Coefficients by run: those in a table of saved models, and those logged with the runs."""
+    if location or has_table(spark, data_dir, "run_models"):
+        saved = read_table(spark, data_dir, "run_models", location)
+    else:
+        saved = small_frame(spark, [], SCHEMAS["run_models"])
+    return saved.unionByName(runs.select(*saved.columns)) if "terms" in runs.columns else saved
+
+
+def _report_missing_models(registry: DataFrame, output: str) -> None:
+    report = VersionedTable(registry.sparkSession, f"{output}/versions_without_model")
+    report.write(registries.versions_without_model(registry))
+
+
 def register_best_runs(
     spark: SparkSession,
     data_dir: str,
@@ -65,14 +82,21 @@ def register_best_runs(
     name_contains: str = MODEL_PREFIX,
     metric: str = SELECTION_METRIC,
     experiments: str | None = None,
+    models: str | None = None,
+    pipelines: str | None = None,
 ) -> DataFrame:
     """Register each matching experiment's best run, unless its latest version already is that run.
 
     The runs are those of the input table, or of the training jobs whose output is ``experiments``.
+    Their models come from the table ``run_models``, from such a table at ``models``, or from MLlib
+    pipelines saved as ``<pipelines>/<run_id>``. A best run without a model is still registered,
+    and listed in ``versions_without_model``; only its own level then stops scoring.
+
     The registry, with all earlier versions, is kept in ``registry`` and starts from the input
     table. It changes in one step, so a restart never registers a version twice.
     """
-    stored = _stored_registry(spark, data_dir, output_folder(spark, output, "register_best_runs"))
+    output = output_folder(spark, output, "register_best_runs")
+    stored = stored_registry(spark, data_dir, output)
     registry = stored.read()
     if experiments:
         runs = ExperimentStore(spark, experiments).runs.read()
@@ -80,9 +104,15 @@ def register_best_runs(
         runs = read_table(spark, data_dir, "training_runs")
     best = registries.best_runs(runs.where(F.col("experiment").contains(name_contains)), metric)
     plan = materialize(registries.promotion_plan(best, registry))
-    added = registries.new_versions(plan, registry, runs)
-    if not (stored.exists() and added.isEmpty()):
-        stored.write(registry.unionByName(added))
+    promoted = plan.where("action in ('create', 'update')")
+    if not (stored.exists() and promoted.isEmpty()):
+        if pipelines:
+            run_ids = (row.best_run_id for row in promoted.toLocalIterator())
+            saved = load_run_pipelines(spark, pipelines, run_ids)
+        else:
+            saved = _saved_models(spark, data_dir, runs, models)
+        registry = stored.write(registry.unionByName(registries.new_versions(plan, saved)))
+    _report_missing_models(registry, output)
     return plan.selectExpr("experiment", "best_run_id", "score as f1", "action", "version")
 
 
@@ -121,7 +151,8 @@ def retrain_and_register(
 
     The stages store ``training_cells``, ``models``, ``runs`` and ``registry``. Started again with
     the same ``output``, the job goes on after the last stage that finished; once the tiles have a
-    new version, it trains anew and adds to the same log and registry.
+    new version, it trains anew and adds to the same log and registry. If an older run wins, its
+    model comes from ``run_models``, or else it is listed in ``versions_without_model``.
     """
     started_at = datetime.now(UTC)
     output = output_folder(spark, output, "retrain_and_register")
@@ -142,20 +173,22 @@ def retrain_and_register(
         fitted = fit_levels(cells, levels, settings)
         store.save_models({names[level]: model for level, model in fitted.items()}, edition)
 
-    store.runs.write_once(lambda: read_table(spark, data_dir, "training_runs"))
+    store.start_log(read_table(spark, data_dir, "training_runs"))
     if edition not in store.runs.versions():
-        saved = store.load_models(edition)
+        saved = store.load_models(edition, names.values())
         models = {level: saved[name] for level, name in names.items()}
         tags = {"tile_version": tile_version, "seed": seed}
         store.log_runs(level_runs(cells, models, settings, started_at, tags), edition)
     new_runs = store.runs.added(edition)
     runs = store.runs.read(edition).where(F.col("experiment").isin(*names.values()))
 
-    stored = _stored_registry(spark, data_dir, output)
+    stored = stored_registry(spark, data_dir, output)
     registry = stored.read_before(edition)
     plan = materialize(registries.promotion_plan(registries.best_runs(runs), registry))
     if edition not in stored.versions():
-        stored.write(registry.unionByName(registries.new_versions(plan, registry, runs)), edition)
+        added = registries.new_versions(plan, _saved_models(spark, data_dir, runs))
+        stored.write(registry.unionByName(added), edition)
+    _report_missing_models(stored.read(edition), output)
 
     f1 = entry_value("metrics", SELECTION_METRIC).alias("f1")
     return (

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from basingrid.layers import DEFAULT_LEVEL, FLASH_LAYERS
 from basingrid.models import FloodModel, monomials
-from basingrid.operators.evaluation import binned_metrics
+from basingrid.operators.evaluation import exact_metrics
 from basingrid.operators.features import fold_number, label_by_runoff, split_name
 from basingrid.operators.registry import MODEL_PREFIX, model_name
 from basingrid.operators.scoring import apply_model, score_levels
@@ -60,7 +60,7 @@ def level_runs(
     tags: Mapping[str, object],
 ) -> list[Run]:
     """The run of each level's model, with the metrics of all levels and splits from one pass."""
-    metrics = binned_metrics(score_levels(cells, models, "split"), ["level", "split"]).collect()
+    metrics = exact_metrics(score_levels(cells, models, "split"), ["level", "split"]).collect()
     return [
         Run(
             model_name(level),
@@ -76,10 +76,9 @@ def level_runs(
 
 def _save_and_log(store: ExperimentStore, cells: DataFrame, run: Run) -> DataFrame:
     """Save a run's model, score the cells with it as reloaded, and log the run with its metrics."""
-    store.save_models({run.experiment: run.model})
-    model = store.load_models()[run.experiment]
+    model = store.save_and_reload(run.experiment, run.model)
     scored = apply_model(cells, model, [*model.layers, "label"])
-    metrics = {row.split: row for row in binned_metrics(scored, ["split"]).collect()}
+    metrics = {row.split: row for row in exact_metrics(scored, ["split"]).collect()}
     store.log_runs([replace(run, metrics=metrics)])
     return scored
 
@@ -121,7 +120,7 @@ def train_runoff_models(
     fitted = fit_levels(cells, levels, settings)
     store.save_models({model_name(level): model for level, model in fitted.items()})
 
-    saved = store.load_models()
+    saved = store.load_models(names=map(model_name, levels))
     models = {level: saved[model_name(level)] for level in levels}
     store.log_runs(level_runs(cells, models, settings, started_at, {**tags, "seed": seed}))
     held_out = score_levels(cells.where("split = 'test'"), models, "huc", "pos")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from basingrid.models import Factors, FloodModel, term_name
-from basingrid.operators.registry import MAX_MODELS
 from basingrid.operators.selection import Selection, path_table
 from basingrid.operators.training import Settings
 from basingrid.sources.tables import COEFFICIENTS, SCHEMAS
 from basingrid.sources.versions import LATEST, AppendTable, UpsertTable, VersionedTable
-from basingrid.workspace import collect_bounded, small_frame, union_all
+from basingrid.workspace import small_frame, union_all
 
 # The names under which hyperparameters are logged.
 PARAMETERS = {
@@ -132,10 +131,23 @@ class ExperimentStore:
         rows = [{**asdict(model), "name": name} for name, model in models.items()]
         self.models.upsert(small_frame(self._spark, rows, f"name string, {COEFFICIENTS}"), version)
 
-    def load_models(self, version: int | str = LATEST) -> dict[str, FloodModel]:
-        """The stored model of every name."""
-        rows = collect_bounded(self.models.read(version), MAX_MODELS, "saved models")
-        return {row.name: FloodModel.from_row(row) for row in rows}
+    def load_models(
+        self, version: int | str = LATEST, names: Iterable[str] | None = None
+    ) -> dict[str, FloodModel]:
+        """The stored model of each of the names, by default of all."""
+        rows = self.models.read(version)
+        rows = rows if names is None else rows.where(F.col("name").isin(*names))
+        return {row.name: FloodModel.from_row(row) for row in rows.collect()}
+
+    def save_and_reload(self, name: str, model: FloodModel) -> FloodModel:
+        """Store one model, and give it as a later job would read it."""
+        self.save_models({name: model})
+        return self.load_models(names=[name])[name]
+
+    def start_log(self, earlier_runs: DataFrame) -> None:
+        """Begin the log with runs that were logged elsewhere, unless it has begun already."""
+        no_runs = small_frame(self._spark, [], _RUN_LOG)
+        self.runs.write_once(lambda: no_runs.unionByName(earlier_runs, allowMissingColumns=True))
 
     def log_runs(self, runs: Sequence[Run], version: int | None = None) -> DataFrame:
         """Append runs to the log, numbered after all that it holds, and return their rows.

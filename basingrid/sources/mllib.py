@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import asdict
+from itertools import batched
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import PolynomialExpansion, StandardScalerModel, VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
 
 from basingrid.models import FloodModel, Term, monomials
+from basingrid.sources.files import Folder
+from basingrid.sources.tables import SCHEMAS
+from basingrid.workspace import gather, small_frame
+
+_MODELS_PER_FRAME = 1_000
 
 
 def from_mllib(fitted: PipelineModel) -> FloodModel:
@@ -38,3 +48,18 @@ def from_mllib(fitted: PipelineModel) -> FloodModel:
 def load_mllib_model(path: str) -> FloodModel:
     """Load a saved ``PipelineModel`` as a flood model."""
     return from_mllib(PipelineModel.load(path))
+
+
+def load_run_pipelines(spark: SparkSession, folder: str, run_ids: Iterable[int]) -> DataFrame:
+    """The pipelines saved as ``<folder>/<run_id>``, as a table of coefficients by run.
+
+    Runs without such a folder have no row.
+    """
+    saved, schema = Folder(spark, folder), SCHEMAS["run_models"]
+    rows = (
+        {"run_id": run_id, **asdict(load_mllib_model(f"{folder}/{run_id}"))}
+        for run_id in run_ids
+        if saved.has(str(run_id))
+    )
+    parts = [(), *batched(rows, _MODELS_PER_FRAME)]
+    return gather(small_frame(spark, part, schema) for part in parts)

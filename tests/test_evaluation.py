@@ -42,12 +42,10 @@ def test_tiles_and_cells_score_alike_and_incomplete_cells_keep_their_place(spark
     ]
 
 
-@pytest.mark.parametrize("metrics", [evaluation.exact_metrics, evaluation.binned_metrics])
-def test_metrics_of_six_cells_by_hand_and_of_a_single_class(spark, metrics):
+def test_metrics_of_six_cells_by_hand_and_of_a_single_class(spark):
     pairs = [(0.9, 1), (0.8, 0), (0.8, 1), (0.4, 1), (0.3, 0), (0.1, 0)]
-    both, dry = rows_of(
-        metrics(scored(spark, ("both", pairs), ("dry", [(0.0, 0), (1.0, 0)])), ["model"])
-    )
+    cells = scored(spark, ("both", pairs), ("dry", [(0.0, 0), (1.0, 0)]))
+    both, dry = rows_of(evaluation.exact_metrics(cells, ["model"]))
     assert both[1:5] == (2, 1, 2, 1)
     assert both[5:] == pytest.approx((2 / 3, 1 / 3, 1 / 3, 2 / 3, 2 / 3, 2 / 3, 5 / 6, 61 / 72))
     assert dry[1:] == (0, 1, 1, 0, None, None, 0.5, 0.5, 0, 0, None, None)

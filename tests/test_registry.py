@@ -4,8 +4,8 @@ from math import inf, nan
 
 import pytest
 
-from basingrid.operators.registry import load_level_model, load_level_models
-from basingrid.plans import registry
+from basingrid.operators.registry import latest_versions, load_level_models, model_level
+from basingrid.plans import maps, registry, serving
 from basingrid.sources.versions import VersionedTable
 from tests.support import frame, registered, rows_of, write_tables
 
@@ -55,8 +55,21 @@ def test_best_runs_are_registered_once_and_earlier_versions_stay(spark, tmp_path
         (5, 9, None),
         (6, 1, ["6"]),
     ]
-    with pytest.raises(ValueError, match="without coefficients"):
-        load_level_model(stored.read(), 2)
+    assert list(load_level_models(stored.read())) == [1]
+    lacking = VersionedTable(spark, f"{output}/versions_without_model").read()
+    assert rows_of(lacking) == [("Inundation_2_0", 10, 3), ("New Inundation", 1, 6)]
+
+
+@pytest.mark.parametrize("job", [registry.register_best_runs, registry.retrain_and_register])
+def test_the_scorers_work_from_a_written_registry(spark, data_dir, output, job):
+    job(spark, data_dir, output)
+    written = f"{output}/registry"
+    in_force = latest_versions(VersionedTable(spark, written).read()).where("terms is not null")
+    expected = rows_of(in_force.select(model_level().alias("level"), "version").dropna())
+    scored = maps.score_all_basins(spark, data_dir, registry=written)
+    assert rows_of(scored.select("level", "model_version").distinct()) == expected
+    answers = serving.answer_score_requests(spark, data_dir, registry=written)
+    assert len(expected) > 4 and not answers.where("answer = 'score'").isEmpty()
 
 
 @pytest.mark.parametrize("n_versions", [11, 1500])

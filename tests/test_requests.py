@@ -47,6 +47,9 @@ def test_anything_else_is_malformed(spark):
         "[]",
         f"[{body()}]",
         body() + " and more",
+        body() + ", null] junk",
+        body() + ",{}]",
+        body() + ', {"Inputs": {"row": "0"}}]',
         body() + "," + body(),
         body().replace('"', "'"),
         body().lower(),

@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import PolynomialExpansion, StandardScaler, VectorAssembler
 
 from basingrid.models import FloodModel, Term, monomials
-from basingrid.operators import sums, training
+from basingrid.operators import sums
 from basingrid.operators.scoring import apply_model
 from basingrid.operators.selection import PENALTIES, Step, search_penalty, select_terms
 from basingrid.operators.training import (
@@ -67,10 +67,9 @@ def test_every_fit_of_a_family_reaches_its_own_optimum(cells):
     assert not models[-1].active_terms
 
 
-def test_a_first_guess_does_not_change_the_optimum(cells, monkeypatch):
-    monkeypatch.setattr(training, "PILOT_ROWS", 100)
+def test_a_first_guess_does_not_change_the_optimum(cells):
     absurd = FloodModel(40, (Term(("b",), 0, 1, -3),))
-    with TrainingSet(cells, monomials("abc", 2)) as rows:
+    with TrainingSet(cells, monomials("abc", 2), pilot_rows=100) as rows:
         models = [
             rows.fit(Settings(2, 0.002)),
             *rows.fit_all([Fit(Settings(2, 0.002), guess=absurd)]),

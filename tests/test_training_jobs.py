@@ -17,6 +17,7 @@ from tests.support import (
     arrow_table,
     assert_is_optimal,
     chances,
+    pr_area,
     roc_area,
     rows_of,
     tile,
@@ -99,7 +100,12 @@ def test_each_runoff_level_gets_a_saved_model_and_a_logged_run(spark, data_dir,
         assert_is_optimal(models[name], train, 0.001)
         metrics = dict(runs[name].metrics)
         assert metrics.keys() == METRICS.keys()
-        assert metrics["Test AUC"] == pytest.approx(roc_area(own.probability, own.label), abs=0.002)
+        areas = {
+            "Test AUC": roc_area(own.probability, own.label),
+            "Train AUC": roc_area(chances(models[name], train), train.label),
+            "PR AUC": pr_area(own.probability, own.label),
+        }
+        assert {area: metrics[area] for area in areas} == pytest.approx(areas, abs=1e-9)
         assert metrics["Test AUC"] > 0.85
         assert dict(runs[name].tags)["runoff"] == f"{level}.0"
         assert dict(runs[name].params)["poly_expansion_degree"] == "2"
