@@ -21,7 +21,7 @@ def probabilities(models: Sequence[FloodModel], layers: Mapping[str, np.ndarray]
         for term in model.active_terms:
             users.setdefault(term.factors, []).append((place, term.slope))
 
-    margins = np.repeat([[model.offset] for model in models], n_cells, axis=1)
+    margins = np.repeat(np.array([model.offset for model in models])[:, None], n_cells, axis=1)
     for start in range(0, n_cells, _CHUNK):
         chunk = slice(start, start + _CHUNK)
         values = {name: layer[chunk].astype(np.float64) for name, layer in layers.items()}

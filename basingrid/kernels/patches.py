@@ -87,8 +87,13 @@ class Patch:
         cells = np.flatnonzero(outermost)
         return cells[self.halo[cells[:, None] + self._shifts].any(axis=1)]
 
-    @cached_property
+    @property
     def flow(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where water runs: by the ``descent``, so that it ends in pits and on flats."""
+        return self.descent
+
+    @cached_property
+    def descent(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each own cell's steepest strictly lower neighbour, the step's length, and its slope.
 
         Sinks, and all cells that are not own, have no receiver and a slope of NaN.

@@ -10,6 +10,8 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 
+from basingrid.kernels.lzw import unpack_lzw
+
 # Tag numbers of the TIFF 6.0 and GeoTIFF standards, and GDAL's tag for the no-data value.
 TAGS = {
     256: "width",
@@ -34,42 +36,27 @@ TAGS = {
 FIELD_TYPES = {1: "B", 2: "s", 3: "H", 4: "I", 12: "d", 16: "Q"}
 SAMPLE_KINDS = {1: "u", 2: "i", 3: "f"}
 UNCOMPRESSED, LZW, DEFLATE, OLD_DEFLATE = 1, 5, 8, 32946
-LZW_CLEAR, LZW_END = 256, 257
 NO_PREDICTOR, HORIZONTAL_PREDICTOR, FLOAT_PREDICTOR = 1, 2, 3
 RASTER_TYPE_KEY, GEOGRAPHIC_KEY, PROJECTED_KEY = 1025, 2048, 3072
 PIXEL_IS_POINT = 2
 
-
-def _unpack_lzw(data: bytes) -> bytes:
-    """TIFF's LZW: codes of 9 to 12 bits, high bits first, which widen one code early."""
-    table = [bytes([value]) for value in range(256)] + [b"", b""]
-    output, previous, bits, n_bits = [], b"", 0, 0
-    for byte in data:
-        bits, n_bits = bits << 8 | byte, n_bits + 8
-        if n_bits < (width := min((len(table) + 1).bit_length(), 12)):
-            continue
-        n_bits -= width
-        code, bits = divmod(bits, 1 << n_bits)
-        if code == LZW_END:
-            break
-        if code == LZW_CLEAR:
-            table, previous = table[: LZW_END + 1], b""
-            continue
-        entry = table[code] if code < len(table) else previous + previous[:1]
-        if previous:
-            table.append(previous + entry[:1])
-        output.append(previous := entry)
-    return b"".join(output)
-
+# What reading raises on a file that is cut off, damaged or no TIFF at all.
+DAMAGE = (ValueError, LookupError, TypeError, OverflowError, struct.error, zlib.error)
 
 UNPACKERS = {
     UNCOMPRESSED: bytes,
-    LZW: _unpack_lzw,
+    LZW: unpack_lzw,
     DEFLATE: zlib.decompress,
     OLD_DEFLATE: zlib.decompress,
 }
 
 
+def _read(file: pa.NativeFile, size: int, offset: int) -> bytes:
+    if offset + size > file.size():
+        raise ValueError("the file is cut off")
+    return file.read_at(size, offset)
+
+
 def _read_tags(file: pa.NativeFile) -> tuple[str, dict[str, tuple]]:
     """The byte order, and the known tags of the first image."""
     head = file.read_at(16, 0)
@@ -80,11 +67,11 @@ def _read_tags(file: pa.NativeFile) -> tuple[str, dict[str, tuple]]:
     word, size, counter = ("I", 4, "H") if version == 42 else ("Q", 8, "Q")
 
     def unpack(layout: str, offset: int) -> tuple:
-        return struct.unpack(order + layout, file.read_at(struct.calcsize(order + layout), offset))
+        return struct.unpack(order + layout, _read(file, struct.calcsize(order + layout), offset))
 
     (directory,) = unpack(word, size)
     (n_entries,) = unpack(counter, directory)
-    entries = file.read_at(n_entries * (4 + 2 * size), directory + struct.calcsize(counter))
+    entries = _read(file, n_entries * (4 + 2 * size), directory + struct.calcsize(counter))
     tags = {}
     for tag, kind, count, value in struct.iter_unpack(f"{order}HH{word}{size}s", entries):
         if tag in TAGS:
@@ -107,12 +94,14 @@ def list_chunks(file: pa.NativeFile) -> Iterator[dict[str, Any]]:
         raise ValueError("the raster is not placed on a north-up grid")
 
     keys = dict(zip(tags["geokeys"][4::4], tags["geokeys"][7::4]))
+    if not (code := keys.get(PROJECTED_KEY) or keys.get(GEOGRAPHIC_KEY)):
+        raise ValueError("the raster names no coordinate system")
     (x_step, y_step, _), (column, row, _, x, y, *_) = tags["scale"], tags["tiepoint"]
     shift = 0.5 if keys.get(RASTER_TYPE_KEY) == PIXEL_IS_POINT else 0.0
     height, width = first["height"], first["width"]
     chunk_height, chunk_width = first.get("chunk_height", height), first.get("chunk_width", width)
     encoding = {
-        "crs": f"EPSG:{keys.get(PROJECTED_KEY) or keys[GEOGRAPHIC_KEY]}",
+        "crs": f"EPSG:{code}",
         "cell_size": x_step,
         "cell_height": y_step,
         "nodata": float(first["nodata"].rstrip(b"\0")) if "nodata" in first else None,
@@ -123,21 +112,24 @@ def list_chunks(file: pa.NativeFile) -> Iterator[dict[str, Any]]:
     }
     corners = ((r, c) for r in range(0, height, chunk_height) for c in range(0, width, chunk_width))
     for (top, left), offset, size in zip(corners, tags["offsets"], tags["sizes"], strict=True):
-        if size:
-            yield {
-                "west": x + (left - column - shift) * x_step,
-                "north": y - (top - row - shift) * y_step,
-                "height": min(chunk_height, height - top),
-                "width": min(chunk_width, width - left),
-                "offset": offset,
-                "size": size,
-                **encoding,
-            }
+        if offset + size > file.size():
+            raise ValueError("the file is cut off")
+        yield {
+            "west": x + (left - column - shift) * x_step,
+            "north": y - (top - row - shift) * y_step,
+            "height": min(chunk_height, height - top),
+            "width": min(chunk_width, width - left),
+            "offset": offset,
+            "size": size,
+            **encoding,
+        }
 
 
 def decode_chunk(data: bytes, chunk: Mapping[str, Any]) -> np.ndarray:
     """The row-major floats of one chunk from ``list_chunks``, with NaN for no data."""
     dtype, height, width = np.dtype(chunk["dtype"]), chunk["height"], chunk["stored_width"]
+    if not data:
+        return np.full(height * chunk["width"], np.nan, np.float32)
     data = UNPACKERS[chunk["compression"]](data)
     rows = np.frombuffer(data, np.uint8, height * width * dtype.itemsize).reshape(height, -1)
     if chunk["predictor"] == FLOAT_PREDICTOR:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basingrid.functions.arrays import mask_layer
-from basingrid.functions.coordinates import mercator_latitude, mercator_longitude
+from basingrid.functions.coordinates import MERCATOR, mercator_latitude, mercator_longitude
 from basingrid.functions.polygons import crossings, is_inside, ring_edges
 from basingrid.functions.values import quoted, sql_is_finite
 from basingrid.layers import BLOCK_KEY, VOID_ELEVATION
@@ -23,6 +23,18 @@ def _sql_is_ground(elevation: str, quality: str) -> str:
     return f"{is_measured} and not {quality} <=> 0"
 
 
+def in_metres(blocks: DataFrame) -> DataFrame:
+    """The blocks in EPSG:3857, as all are in a table without ``crs``. Degrees give no slopes."""
+    return blocks.where(F.col("crs") == MERCATOR) if "crs" in blocks.columns else blocks
+
+
+def basins_in_other_systems(blocks: DataFrame) -> DataFrame:
+    """The basins that ``in_metres`` leaves out, with their ``crs`` and that ``reason``."""
+    named = blocks if "crs" in blocks.columns else blocks.withColumn("crs", F.lit(MERCATOR))
+    others = named.where(~F.col("crs").eqNullSafe(MERCATOR))
+    return others.selectExpr("huc", "crs", "'other_crs' as reason").distinct()
+
+
 def distinct_blocks(blocks: DataFrame, *columns: str) -> DataFrame:
     """The key and the named columns of each block, once however often it was delivered."""
     return blocks.select(*BLOCK_KEY, *columns).dropDuplicates(list(BLOCK_KEY))

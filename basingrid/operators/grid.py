@@ -142,16 +142,31 @@ def expand_tiles(tiles: DataFrame, layers: Sequence[str]) -> DataFrame:
     )
 
 
-def decimate(cells: DataFrame, layers: Sequence[str], step: int = 4) -> DataFrame:
-    """Every ``step``-th row and column of expanded cells as a smaller grid, without averaging."""
-    return cells.where(f"cell_row % {step:d} = 0 and cell_col % {step:d} = 0").selectExpr(
-        "huc",
-        f"cell_row div {step} as small_row",
-        f"cell_col div {step} as small_col",
-        f"(n_rows + {step - 1}) div {step} as small_rows",
-        f"(n_cols + {step - 1}) div {step} as small_cols",
-        "small_row * small_cols + small_col as pos",
-        *map(quoted, layers),
+def decimate(tiles: DataFrame, layers: Sequence[str], step: int = 4) -> DataFrame:
+    """Every ``step``-th row and column of each basin as a smaller grid, without averaging.
+
+    Only the cells that stay are taken out of their tiles.
+    """
+
+    def kept(first: str, size: str, name: str) -> str:
+        start, stop = (f"({first} + {more} + {step - 1}) div {step:d}" for more in (0, size))
+        return f"explode(array_remove(sequence({start}, {stop}), {stop})) as {name}"
+
+    offset = f"int((small_row * {step} - row0) * dims[1] + small_col * {step} - col0)"
+    return (
+        place_tiles(tiles, basin_layout(tiles), "n_rows", "n_cols")
+        .selectExpr("*", kept("row0", "dims[0]", "small_row"))
+        .selectExpr("*", kept("col0", "dims[1]", "small_col"))
+        .selectExpr(
+            "huc",
+            "small_row",
+            "small_col",
+            f"(n_rows + {step - 1}) div {step} as small_rows",
+            f"(n_cols + {step - 1}) div {step} as small_cols",
+            "small_row * small_cols + small_col as pos",
+            *(f"get({name}, {offset}) as {name}" for name in map(quoted, layers)),
+        )
+        .withColumns({layer: present(layer) for layer in layers})
     )
 
 

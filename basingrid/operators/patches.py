@@ -12,12 +12,14 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basingrid.kernels.batches import basin_batches, flatten_layer
 from basingrid.kernels.patches import ROW_STRIDE, Patch, cut_block
 from basingrid.layers import TILE_KEY, TILE_SIDE, VOID_ELEVATION
+from basingrid.operators.blocks import in_metres
+from basingrid.operators.joins import fits_broadcast, join_facts
 from basingrid.schemas import as_arrow
 from basingrid.workspace import materialize
 
@@ -36,13 +38,15 @@ class Patches:
 
     rows: DataFrame
     side: int
+    kind: type[Patch] = Patch
 
     @classmethod
     def from_blocks(cls, blocks: DataFrame, side: int = TILE_SIDE) -> Patches:
         """Regroup the ground cells of elevation blocks, in one shuffle of four bytes per cell.
 
         A cell is ground if its elevation is present, is not the void value, and is not masked by a
-        quality of 0. Copies of a block are merged before the shuffle.
+        quality of 0. Copies of a block are merged before the shuffle. Only blocks that are
+        ``in_metres`` take part.
         """
         schema = as_arrow(_PIECES)
         placement = ["huc", "cell_size", "row_off", "col_off", "height", "width"]
@@ -70,7 +74,8 @@ class Patches:
         inside = f"p.top < {bottom} and p.bottom > {top} and p.left < {right} and p.right > {left}"
         in_halo = f"p.top < {top} or p.bottom > {bottom} or p.left < {left} or p.right > {right}"
         rows = (
-            blocks.select(*placement, "elevation", "quality")
+            in_metres(blocks)
+            .select(*placement, "elevation", "quality")
             .mapInArrow(cut, _PIECES)
             .groupBy(*TILE_KEY)
             .agg(F.min("cell_size").alias("cell_size"), F.collect_set("piece").alias("pieces"))
@@ -90,29 +95,42 @@ class Patches:
     def map(self, compute: PatchFunction, columns: str) -> DataFrame:
         """The rows that ``compute`` yields for all patches: ``huc``, then ``columns``."""
         schema = f"huc string, {columns}"
-        arrow_schema, side = as_arrow(schema), self.side
+        arrow_schema, side, kind = as_arrow(schema), self.side, self.kind
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = (
                 (row["huc"], part)
                 for batch in batches
                 for row in batch.to_pylist()
-                for part in compute(Patch(row, side), row)
+                for part in compute(kind(row, side), row)
             )
             return basin_batches(parts, arrow_schema)
 
         return self.rows.mapInArrow(run, schema)
 
+    def _key_of_node(self) -> list[Column]:
+        return [
+            F.col("huc"),
+            F.expr(f"int(node div {ROW_STRIDE} div {self.side}) as idx_0"),
+            F.expr(f"int(node % {ROW_STRIDE} div {self.side}) as idx_1"),
+        ]
+
+    def holding(self, nodes: DataFrame) -> Patches:
+        """The patches that own one of these nodes."""
+        keys = nodes.select(*self._key_of_node()).distinct()
+        rows = join_facts(self.rows, keys, TILE_KEY, "left_semi", spread_by=TILE_KEY)
+        return replace(self, rows=rows)
+
     def attach(self, name: str, rim_values: DataFrame) -> Patches:
-        """Hand each patch the rows about its own rim nodes, as a struct of parallel arrays."""
+        """Hand each patch the rows about its own rim nodes, as a struct of parallel arrays.
+
+        Only those values are stored, so further passes need no second copy of the elevation.
+        """
         fields = [column for column in rim_values.columns if column != "huc"]
-        per_patch = (
-            rim_values.groupBy(
-                "huc",
-                F.expr(f"int(node div {ROW_STRIDE} div {self.side}) as idx_0"),
-                F.expr(f"int(node % {ROW_STRIDE} div {self.side}) as idx_1"),
-            )
+        per_patch = materialize(
+            rim_values.groupBy(*self._key_of_node())
             .agg(F.collect_list(F.struct(*fields)).alias("rim"))
             .select(*TILE_KEY, F.struct(*(F.col("rim")[f].alias(f) for f in fields)).alias(name))
         )
-        return replace(self, rows=self.rows.join(per_patch.hint("merge"), list(TILE_KEY), "left"))
+        per_patch = per_patch.hint("broadcast" if fits_broadcast(per_patch) else "merge")
+        return replace(self, rows=self.rows.join(per_patch, list(TILE_KEY), "left"))

@@ -7,6 +7,7 @@ several models at once, whose generated code grows too long for the JVM to compi
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import pairwise
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from basingrid.functions.predictions import prediction, probability
 from basingrid.functions.values import all_present
-from basingrid.kernels.batches import flatten_layer, ranges, split_layer, tile_sizes
+from basingrid.kernels.batches import columns_of, flatten_layer, ranges, split_layer, tile_sizes
 from basingrid.kernels.logistic import probabilities
 from basingrid.layers import FLASH_LAYERS, THRESHOLD_RUNOFF, TILE_KEY
 from basingrid.models import FloodModel
@@ -45,11 +46,31 @@ def _complete_cells(
     return sizes, complete, {name: layer[complete] for name, layer in values.items()}
 
 
+def _checksums(sizes: np.ndarray, complete: np.ndarray, values: Mapping) -> np.ndarray:
+    """Per tile, a CRC of all that its scores depend on: its complete cells and their values."""
+    cells, ends = np.column_stack(list(values.values())), np.cumsum(sizes)[:-1]
+    tiles = zip(np.split(complete, ends), np.split(cells, np.cumsum(complete)[ends - 1]))
+    return np.array([zlib.crc32(own, zlib.crc32(mask)) for mask, own in tiles], np.int64)
+
+
+def tile_checksums(
+    tiles: DataFrame, keep: Sequence[str] = TILE_KEY, layers: Sequence[str] = FLASH_LAYERS
+) -> DataFrame:
+    """The ``keep`` columns and the ``checksum`` that ``score_tiles`` would give each tile."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            checksums = pa.array(_checksums(*_complete_cells(batch, layers)))
+            yield batch.select(keep).append_column("checksum", checksums)
+
+    inputs = tiles.select(*_once(*keep, "dims", *layers))
+    return inputs.mapInArrow(run, schema_of(tiles, keep, checksum="bigint"))
+
+
 def of_level(values: Mapping[int, float], level: Column | str = "level") -> Column:
     """Look a level up in a few constants, such as its model's threshold; null if it has none."""
-    return F.create_map(*(F.lit(item) for pair in values.items() for item in pair))[
-        F.col(level) if isinstance(level, str) else level
-    ]
+    table = F.create_map(*(F.lit(item) for pair in values.items() for item in pair))
+    return F.try_element_at(table, level) if values else F.lit(None)
 
 
 def served_level(runoff: Column | str, models: Mapping[int, FloodModel]) -> Column:
@@ -74,6 +95,7 @@ def score_tiles(
     keep: Sequence[str] = TILE_KEY,
     arrays: Sequence[str] = ("probability",),
     layers: Sequence[str] = FLASH_LAYERS,
+    with_checksum: bool = False,
 ) -> DataFrame:
     """One row per tile and level; a ``levels`` array column narrows the levels for each tile.
 
@@ -87,12 +109,14 @@ def score_tiles(
         "n_flooded": "bigint",
         "expected_flooded": "double",
         **{name: _ARRAY_TYPES[name] for name in arrays},
+        **({"checksum": "bigint"} if with_checksum else {}),
     }
     narrowed = ["levels"] if "levels" in tiles.columns else []
 
     def score(batch: pa.RecordBatch, levels: Sequence[int]) -> Iterator[pa.RecordBatch]:
         sizes, complete, values = _complete_cells(batch, layers)
         starts = np.cumsum(sizes) - sizes
+        checksums = [_checksums(sizes, complete, values)] if with_checksum else []
         for level, chances in zip(levels, probabilities([models[k] for k in levels], values)):
             chance = np.zeros(complete.size)
             chance[complete] = chances
@@ -104,6 +128,7 @@ def score_tiles(
                 np.add.reduceat(flooded, starts, dtype=np.int64),
                 np.add.reduceat(chance, starts),
                 *(split_layer(cells[name], sizes, ~complete) for name in arrays),
+                *checksums,
             ]
             yield pa.record_batch(batch.select(keep).columns + columns, [*keep, *added])
 
@@ -151,6 +176,25 @@ def score_tile_cells(
     return inputs.mapInArrow(run, schema_of(tiles, keep, **added))
 
 
+def count_changes(
+    tiles: DataFrame, pairs: Mapping[int, tuple[FloodModel, FloodModel]], keep: Sequence[str]
+) -> DataFrame:
+    """Per tile and level, ``n_changed``: the complete cells on which two models disagree."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, complete, values = _complete_cells(batch, FLASH_LAYERS)
+            owners = np.repeat(np.arange(sizes.size), sizes)[complete]
+            for level, pair in pairs.items():
+                old, new = (p > m.threshold for m, p in zip(pair, probabilities(pair, values)))
+                counts = np.bincount(owners[old != new], minlength=sizes.size)
+                added = {"level": np.full(sizes.size, level, np.int32), "n_changed": counts}
+                yield pa.record_batch(columns_of(batch, keep) | added)
+
+    inputs = spread(tiles, *TILE_KEY).select(*_once(*keep, "dims", *FLASH_LAYERS))
+    return inputs.mapInArrow(run, schema_of(tiles, keep, level="int", n_changed="bigint"))
+
+
 def score_cells(
     cells: DataFrame, models: Mapping[str, FloodModel], keep: Sequence[str]
 ) -> DataFrame:

@@ -11,6 +11,7 @@ three steps, after Barnes (2016, 2017):
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
 
@@ -21,11 +22,12 @@ from pyspark.sql import functions as F
 
 from basingrid.functions.coordinates import MERCATOR
 from basingrid.kernels.batches import columns_of, split_by_cells, tile_columns, tile_sizes
-from basingrid.kernels.graphs import spanning_edges
+from basingrid.kernels.hydraulics import ROUGHNESS, Banks
 from basingrid.kernels.patches import ROW_STRIDE, Patch
 from basingrid.layers import TILE_FRAME, TILE_KEY, TILE_SIDE
+from basingrid.operators.blocks import in_metres
 from basingrid.operators.joins import join_facts
-from basingrid.operators.networks import NOWHERE, path_ends, spill_levels, upstream_totals
+from basingrid.operators.networks import NOWHERE, path_ends, upstream_totals
 from basingrid.operators.patches import Patches
 from basingrid.operators.tiling import tile_dims, tile_edges
 from basingrid.schemas import columns_of_type, schema_of
@@ -46,7 +48,8 @@ def stream_layer_names(networks: Mapping[str, int] = STREAM_THRESHOLDS) -> list[
     return [f"{measure}_{network}" for network in networks for measure in STREAM_MEASURES]
 
 
-def _own_cells(patch: Patch, **columns: np.ndarray) -> dict[str, np.ndarray]:
+def own_cells(patch: Patch, **columns: np.ndarray) -> dict[str, np.ndarray]:
+    """The row, column and given values of each of a patch's own cells."""
     rows, cols = patch.position(patch.own)
     return {"cell_row": rows, "cell_col": cols, **{n: v[patch.own] for n, v in columns.items()}}
 
@@ -67,7 +70,7 @@ def flow_direction(blocks: DataFrame, side: int = TILE_SIDE) -> DataFrame:
     def directions(patch: Patch, _: Mapping) -> Iterator[dict]:
         receiver, _, slope = patch.flow
         to_row, to_col = patch.position(receiver)
-        yield _own_cells(patch, to_row=to_row, to_col=to_col, slope=slope)
+        yield own_cells(patch, to_row=to_row, to_col=to_col, slope=slope)
 
     cells = Patches.from_blocks(blocks, side).map(
         directions, f"{_POSITION}, to_row bigint, to_col bigint, slope double"
@@ -76,8 +79,8 @@ def flow_direction(blocks: DataFrame, side: int = TILE_SIDE) -> DataFrame:
     return cells.withColumns({name: F.when(drains, F.col(name)) for name in ("to_row", "to_col")})
 
 
-def _with_inflows(blocks: DataFrame, side: int) -> Patches:
-    """Patches with ``inflows``: how many cells of other patches drain into each rim cell."""
+def with_inflows(patches: Patches) -> Patches:
+    """Stored patches with ``inflows``: how many cells of other patches drain into each rim cell."""
 
     def links(patch: Patch, _: Mapping) -> Iterator[dict]:
         delivered = patch.accumulation()
@@ -90,18 +93,21 @@ def _with_inflows(blocks: DataFrame, side: int) -> Patches:
             "weight": delivered[fed],
         }
 
-    patches = Patches.from_blocks(blocks, side).stored()
     network = patches.with_neighbours().map(links, "node bigint, next bigint, weight double")
     totals = upstream_totals(network.where(f"next != {NOWHERE} or weight > 0"), ["huc"])
     return patches.attach("inflows", totals.where("total > 0"))
 
 
+def _with_inflows(blocks: DataFrame, side: int) -> Patches:
+    return with_inflows(Patches.from_blocks(blocks, side).stored())
+
+
 def flow_accumulation(blocks: DataFrame, side: int = TILE_SIDE) -> DataFrame:
     """Per ground cell, the number of cells that drain through it, itself included."""
 
     def totals(patch: Patch, row: Mapping) -> Iterator[dict]:
         accumulation = patch.accumulation(row["inflows"]).astype(np.int64)
-        yield _own_cells(patch, accumulation=accumulation, is_sink=patch.flow[0] < 0)
+        yield own_cells(patch, accumulation=accumulation, is_sink=patch.flow[0] < 0)
 
     columns = f"{_POSITION}, accumulation bigint, is_sink boolean"
     return _with_inflows(blocks, side).map(totals, columns)
@@ -115,7 +121,7 @@ def wetness_index(blocks: DataFrame, side: int = TILE_SIDE) -> DataFrame:
     """Per ground cell, ln(accumulation * cell size / slope) (Beven and Kirkby 1979)."""
 
     def wetness(patch: Patch, row: Mapping) -> Iterator[dict]:
-        yield _own_cells(patch, twi=_wetness(patch, patch.accumulation(row["inflows"])))
+        yield own_cells(patch, twi=_wetness(patch, patch.accumulation(row["inflows"])))
 
     return _with_inflows(blocks, side).map(wetness, f"{_POSITION}, twi double")
 
@@ -144,73 +150,90 @@ def _with_streams(blocks: DataFrame, networks: Mapping[str, int], side: int) ->
             found = _rim_links(patch, *_to_stream(patch, accumulation, threshold))
             yield {"threshold": np.full(patch.rim.size, threshold), **found}
 
-    patches = _with_inflows(blocks, side).stored()
+    patches = _with_inflows(blocks, side)
     network = patches.with_neighbours().map(
         links, f"threshold bigint, {_LINK}, elevation double, accumulation double, slope double"
     )
     return patches.attach("streams", path_ends(network, ["huc", "threshold"]))
 
 
-def _layers(patch: Patch, row: Mapping[str, Any], networks: Mapping[str, int]) -> dict:
+def _layers(
+    patch: Patch,
+    row: Mapping[str, Any],
+    names: Sequence[str],
+    networks: Mapping[str, int],
+    roughness: float,
+) -> dict[str, np.ndarray]:
     accumulation = patch.accumulation(row["inflows"])
-    layers = {
-        "cell_size": np.full_like(accumulation, patch.cell_size),
-        "accumulation": accumulation,
-        "twi": _wetness(patch, accumulation),
-    }
+    layers = {"accumulation": accumulation, "twi": _wetness(patch, accumulation)}
     for network, threshold in networks.items():
         _, stream = _to_stream(patch, accumulation, threshold, row["streams"])
-        layers[f"finalelevationstream_{network}"] = patch.elevation - stream["elevation"]
-        layers[f"distancestream_{network}"] = np.where(
-            np.isnan(stream["elevation"]), np.nan, stream["length"]
+        height = patch.elevation - stream["elevation"]
+        distance = np.where(np.isnan(stream["elevation"]), np.nan, stream["length"])
+        measures = (height, distance, stream["accumulation"] - accumulation)
+        layers |= {f"{name}_{network}": values for name, values in zip(STREAM_MEASURES, measures)}
+        banks = Banks(
+            height, distance, stream["accumulation"], stream["slope"], patch.cell_size, roughness
         )
-        layers[f"finalcontribarea_{network}"] = stream["accumulation"] - accumulation
-        layers[f"streamslope_{network}"] = stream["slope"]
-    return layers
+        for name in names:
+            if name == f"geofloodindex_{network}":
+                layers[name] = banks.geomorphic_flood_index()
+            elif riverine := re.fullmatch(rf"riverinefloodindex_(\d+)_{network}", name):
+                layers[name] = banks.riverine_flood_index(row[f"runoff_{riverine[1]}"])
+    return {name: layers[name] for name in names}
 
 
 def terrain_cells(
     blocks: DataFrame,
-    layers: list[str],
+    layers: Sequence[str],
     networks: Mapping[str, int] = STREAM_THRESHOLDS,
     side: int = TILE_SIDE,
-    basin_facts: DataFrame | None = None,
+    *,
+    runoffs: DataFrame | None = None,
+    roughness: float = ROUGHNESS,
 ) -> DataFrame:
     """Per ground cell, the chosen terrain layers as doubles, null where one is undefined.
 
-    There are ``cell_size``, ``accumulation``, ``twi``, those of ``stream_layer_names``, and for
-    each network ``streamslope_<network>``, the slope at the cell's stream cell. The numbers in
-    ``basin_facts``, one row per ``huc``, are joined to the patches and repeated for their cells.
+    There are ``accumulation``, ``twi``, those of ``stream_layer_names``, and for each network
+    ``geofloodindex_<network>`` and ``riverinefloodindex_<years>_<network>``. The last needs
+    ``runoffs``, with a row per ``huc`` and its design depth in ``runoff_<years>``.
     """
-    patches, repeated = _with_streams(blocks, networks, side), []
-    if basin_facts is not None:
-        rows = join_facts(patches.rows, basin_facts, ["huc"], "left", spread_by=TILE_KEY)
-        patches, repeated = Patches(rows, side), basin_facts.drop("huc").columns
+    patches = _with_streams(blocks, networks, side)
+    if runoffs is not None:
+        rows = join_facts(patches.rows, runoffs, ["huc"], "left", spread_by=TILE_KEY)
+        patches = Patches(rows, side)
 
     def cells(patch: Patch, row: Mapping) -> Iterator[dict]:
-        values = _layers(patch, row, networks)
-        facts = {name: np.full(patch.own.size, row[name], np.float64) for name in repeated}
-        yield _own_cells(patch, **{layer: values[layer] for layer in layers}) | facts
+        yield own_cells(patch, **_layers(patch, row, layers, networks, roughness))
 
-    return patches.map(cells, f"{_POSITION}, {columns_of_type([*layers, *repeated], 'double')}")
+    return patches.map(cells, f"{_POSITION}, {columns_of_type(layers, 'double')}")
 
 
-def _tile_frames(blocks: DataFrame, side: int, keep: Sequence[str]) -> DataFrame:
-    """The key, size and extent of every tile from cell (0,0) to a basin's last block."""
+def raster_extents(blocks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each basin's grid from cell (0,0) to its last block: its size, corner, cell size and crs."""
     return (
-        blocks.groupBy("huc", *keep)
+        in_metres(blocks)
+        .groupBy("huc", *keep)
         .agg(
             F.expr("max(bigint(row_off) + height) as n_rows"),
             F.expr("max(bigint(col_off) + width) as n_cols"),
             F.expr("min(west - col_off * cell_size) as west"),
             F.expr("max(north + row_off * cell_size) as north"),
             F.expr("min(cell_size) as cell_size"),
+            F.lit(MERCATOR).alias("crs"),
         )
+    )
+
+
+def _tile_frames(blocks: DataFrame, side: int, keep: Sequence[str]) -> DataFrame:
+    """The key, size and extent of every tile of the ``raster_extents``."""
+    edges = tile_edges((side, side), "cell_size", "cell_size")
+    return (
+        raster_extents(blocks, keep)
         .withColumn("idx_0", F.expr(f"explode(sequence(0, int((n_rows - 1) div {side})))"))
         .withColumn("idx_1", F.expr(f"explode(sequence(0, int((n_cols - 1) div {side})))"))
         .select("*", tile_dims("n_rows", "n_cols", (side, side)))
-        .select(*TILE_KEY, "dims", *tile_edges((side, side), "cell_size", "cell_size"), *keep)
-        .withColumn("crs", F.lit(MERCATOR))
+        .select(*TILE_KEY, "dims", *edges, "crs", *keep)
     )
 
 
@@ -219,20 +242,25 @@ def terrain_tiles(
     networks: Mapping[str, int] = STREAM_THRESHOLDS,
     side: int = TILE_SIDE,
     keep: Sequence[str] = (),
+    *,
+    layers: Sequence[str] = (),
+    roughness: float = ROUGHNESS,
 ) -> DataFrame:
-    """The wetness index and the stream layers as tiles that cover each basin's whole grid.
+    """Terrain layers as float tiles that cover each basin's whole grid.
 
-    Patches and tiles coincide, so the layers are laid out where they are computed. ``keep`` names
-    columns that are equal in all blocks of a basin and pass on to its tiles.
+    By default they are the wetness index and the stream layers. Patches and tiles coincide, so the
+    layers are laid out where they are computed. ``keep`` names columns that are equal in all blocks
+    of a basin and pass on to its tiles.
     """
-    layers = ["twi", *stream_layer_names(networks)]
+    layers = layers or ["twi", *stream_layer_names(networks)]
     described = [*TILE_KEY, *TILE_FRAME, *keep]
 
     def draw(row: Mapping) -> np.ndarray:
         tile = np.full((len(layers), *row["dims"]), np.nan, np.float32)
         if row["pieces"]:
             patch = Patch(row, side)
-            values, (rows, cols) = _layers(patch, row, networks), patch.position(patch.own)
+            values = _layers(patch, row, layers, networks, roughness)
+            rows, cols = patch.position(patch.own)
             tile[:, rows % side, cols % side] = [values[layer][patch.own] for layer in layers]
         return tile
 
@@ -290,26 +318,3 @@ def catchments(blocks: DataFrame, side: int = TILE_SIDE) -> DataFrame:
             F.expr("max(highest) - min(lowest) as relief"),
         )
     )
-
-
-def fill_depressions(blocks: DataFrame, side: int = TILE_SIDE) -> DataFrame:
-    """Per ground cell, the lowest level at which its water can leave the basin's ground."""
-
-    def passes(patch: Patch, _: Mapping) -> Iterator[dict]:
-        a, b, height = spanning_edges(patch.overflow()[2])
-        nodes = np.append(patch.nodes(np.arange(patch.elevation.size)), NOWHERE)
-        yield {"node": nodes[a], "next": nodes[b], "height": height}
-
-    def fill(patch: Patch, row: Mapping) -> Iterator[dict]:
-        outlet, level, _ = patch.overflow()
-        rim_level = np.full(level.size, -np.inf)
-        if row["levels"]:
-            rim_level[patch.cells(row["levels"]["node"])] = row["levels"]["level"]
-        filled = np.maximum(np.maximum(level, rim_level[outlet])[:-1], patch.elevation)
-        yield _own_cells(patch, filled=filled, fill_depth=filled - patch.elevation)
-
-    patches = Patches.from_blocks(blocks, side).stored()
-    network = patches.with_neighbours().map(passes, "node bigint, next bigint, height double")
-    return patches.attach("levels", spill_levels(network, ["huc"])).map(
-        fill, f"{_POSITION}, filled double, fill_depth double"
-    )

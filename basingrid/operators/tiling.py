@@ -15,6 +15,7 @@ from basingrid.functions.values import present
 from basingrid.kernels.batches import columns_of, flatten_layer, tile_columns, tile_sizes
 from basingrid.layers import TILE_FRAME, TILE_KEY, TILE_SIDE
 from basingrid.operators.grid import EXTENT, basin_layout, place_tiles
+from basingrid.operators.joins import join_facts
 from basingrid.schemas import as_arrow, schema_of
 
 Shape = tuple[int, int]
@@ -54,12 +55,13 @@ def pack_tiles(
     """Cells (``huc``, ``n_rows``, ``n_cols``, ``pos``) as float tiles, null where a value lacks.
 
     Of several rows for one cell, only those with the highest ``version`` count, and each layer
-    takes their greatest present value. ``n_cells`` counts a tile's distinct cells.
+    takes their greatest present value. ``n_cells`` counts a tile's distinct cells. If a basin's
+    rows disagree on its size, each is placed by its own, and the grid has the greatest.
     """
     height, width = shape
 
     def pack(tile):
-        dims = [int(tile[side].to_numpy().max()) for side in ("height", "width")]
+        dims = [tile[side][0].as_py() for side in ("height", "width")]
         newest_first = tile.sort_by([("version", "descending")])
         offsets = newest_first["row"].to_numpy() * dims[1] + newest_first["column"].to_numpy()
         filled, newest = np.unique(offsets, return_index=True)
@@ -74,13 +76,15 @@ def pack_tiles(
             }
         )
 
-    located = cells.selectExpr(
+    grids = cells.groupBy("huc").agg(F.expr("max(n_rows) as _rows"), F.expr("max(n_cols) as _cols"))
+    sized = join_facts(cells, grids, ["huc"], "inner", spread_by=["pos"])
+    located = sized.selectExpr(
         "*",
         f"int(pos div n_cols div {height}) as idx_0",
         f"int(pos % n_cols div {width}) as idx_1",
     ).select(
         *TILE_KEY,
-        tile_dims("n_rows", "n_cols", shape),
+        tile_dims("_rows", "_cols", shape),
         F.expr(f"int(pos div n_cols % {height}) as row"),
         F.expr(f"int(pos % n_cols % {width}) as column"),
         (F.col(version) if version else F.lit(0)).alias("version"),

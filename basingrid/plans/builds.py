@@ -1,4 +1,4 @@
-"""Jobs that turn orders into stored terrain feature tiles."""
+"""Jobs that turn orders and raw elevation into stored terrain feature tiles."""
 
 from __future__ import annotations
 
@@ -9,18 +9,23 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basingrid.layers import BLOCK_KEY, TILE_FRAME, TILE_KEY
+from basingrid.kernels.hydraulics import ROUGHNESS, index_formula
+from basingrid.layers import BLOCK_KEY, FLASH_LAYERS, TILE_FRAME, TILE_KEY
+from basingrid.operators.blocks import basins_in_other_systems, in_metres
 from basingrid.operators.joins import fetch
 from basingrid.operators.orders import plan_builds, resolve_orders, unresolved_orders
 from basingrid.operators.spatial import BasinIndex
 from basingrid.operators.terrain import stream_layer_names, terrain_tiles
 from basingrid.operators.validation import check_layers
+from basingrid.plans.files import report_skipped_files
+from basingrid.sources.files import list_files
+from basingrid.sources.geotiff import NAME_PATTERN, read_rasters
 from basingrid.sources.tables import SCHEMAS, read_table
 from basingrid.sources.tile_store import TileStore, in_instalments
 from basingrid.sources.versions import VersionedTable
 from basingrid.workspace import materialize, output_folder, small_frame
 
-__all__ = ["make_basin_dataset", "pending_basins"]
+__all__ = ["audit_raster_files", "build_tiles_from_rasters", "make_basin_dataset", "pending_basins"]
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +72,15 @@ def _not_yet_stored(wanted: DataFrame, store: TileStore) -> DataFrame:
     )
 
 
+def _validated_tiles(
+    store: TileStore, basins: DataFrame, layers: Sequence[str], output: str
+) -> DataFrame:
+    """The stored tiles of some basins, after a report on their ranges is written."""
+    tiles = fetch(store.read(), basins.select("huc"), ["huc"], spread_by=TILE_KEY)
+    VersionedTable(store.spark, f"{output}/validation").write(check_layers(tiles, layers, layers))
+    return tiles.select(*TILE_KEY, *TILE_FRAME, *layers)
+
+
 def make_basin_dataset(
     spark: SparkSession,
     data_dir: str,
@@ -76,7 +90,7 @@ def make_basin_dataset(
     point: Sequence[float] | None = None,
     orders: DataFrame | None = None,
     overwrite: bool = False,
-    instalments: int = 1,
+    instalments: int | None = None,
     unit_digits: int = 2,
 ) -> DataFrame:
     """Build the terrain feature tiles of the ordered basins from raw elevation, all at once.
@@ -89,8 +103,9 @@ def make_basin_dataset(
     - ``unresolved_orders`` with the reason, and ``skipped_basins`` with the action taken instead;
     - ``validation``, a report on the ranges of the new layers.
 
-    Started again, it builds only what ``tiles`` lacks, unless the flag is set. A long run can
-    commit its basins in several ``instalments``, so that a stop loses only the one in progress.
+    Started again, it builds only what ``tiles`` lacks, unless the flag is set. It commits its
+    basins in ``instalments`` of whole subregions, by default of some thousand basins each, so that
+    a stop loses only the one in progress.
     """
     chosen = _chosen_orders(spark, data_dir, huc, point, orders)
     if overwrite:
@@ -116,6 +131,86 @@ def make_basin_dataset(
             store.upsert(terrain_tiles(elevation, keep=["overwrite_ordered_at"]))
 
     layers = ["twi", *stream_layer_names()]
-    tiles = fetch(store.read(), wanted.select("huc"), ["huc"], spread_by=TILE_KEY)
-    VersionedTable(spark, f"{output}/validation").write(check_layers(tiles, layers, layers))
-    return tiles.select(*TILE_KEY, *TILE_FRAME, *layers)
+    return _validated_tiles(store, wanted, layers, output)
+
+
+def store_model_inputs(
+    blocks: DataFrame,
+    output: str,
+    *,
+    overwrite: bool,
+    roughness: float = ROUGHNESS,
+    instalments: int | None = None,
+    unit_digits: int = 2,
+) -> DataFrame:
+    """Derive the nine model inputs of every basin in the blocks, and give its tiles as read back.
+
+    Stores ``tiles``, tagged with their ``index_formula``, the ``validation`` report, and in
+    ``skipped_basins`` those that are not in EPSG:3857. Basins that the store holds under the same
+    formula are not built again, unless ``overwrite`` is set; all others in it stay as they are.
+    """
+    spark, formula = blocks.sparkSession, index_formula(roughness)
+    VersionedTable(spark, f"{output}/skipped_basins").write(basins_in_other_systems(blocks))
+    store = TileStore(spark, f"{output}/tiles", unit_digits=unit_digits)
+    unbuilt = wanted = materialize(in_metres(blocks).select("huc").distinct())
+    if store.exists() and not overwrite:
+        built = store.read().where(F.col("index_formula") == formula).select("huc").distinct()
+        unbuilt = materialize(wanted.join(built, "huc", "left_anti"))
+    for basins in in_instalments(unbuilt, instalments):
+        if not (store.exists() and basins.isEmpty()):
+            elevation = fetch(blocks, basins, ["huc"], spread_by=BLOCK_KEY)
+            tiles = terrain_tiles(elevation, layers=FLASH_LAYERS, roughness=roughness)
+            store.upsert(tiles.withColumn("index_formula", F.lit(formula)))
+    return _validated_tiles(store, wanted, FLASH_LAYERS, output)
+
+
+def audit_raster_files(
+    spark: SparkSession, data_dir: str, *, name_pattern: str = NAME_PATTERN
+) -> DataFrame:
+    """Which downloaded files are sheets of a basin, and why each of the others cannot be used."""
+    files = read_table(spark, data_dir, "raster_files")
+    return read_rasters(files, name_pattern=name_pattern).files
+
+
+def build_tiles_from_rasters(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    folder: str | None = None,
+    files: str | None = None,
+    blocks: str | None = None,
+    name_pattern: str = NAME_PATTERN,
+    roughness: float = ROUGHNESS,
+    instalments: int | None = None,
+    unit_digits: int = 2,
+) -> DataFrame:
+    """Turn elevation GeoTIFFs into tiles that are ready for scoring, joining each basin's sheets.
+
+    The rasters are those in a ``folder``, in a table of ``files`` (by default the input table), or
+    ``blocks`` that were ingested earlier. Only the basins built are replaced in ``tiles``. Beside
+    ``validation`` and ``skipped_basins``, a job that reads files stores ``skipped_files``, and in
+    ``incomplete_basins`` those that it built although one of their files was unreadable.
+    """
+    if sum(given is not None for given in (folder, files, blocks)) > 1:
+        raise ValueError("Give a folder, a table of files or ingested blocks, but only one of them")
+    output = output_folder(spark, output, "build_tiles_from_rasters")
+    options = {"roughness": roughness, "instalments": instalments, "unit_digits": unit_digits}
+    if blocks:
+        elevation = read_table(spark, data_dir, "dem_blocks", blocks)
+        return store_model_inputs(elevation, output, overwrite=True, **options)
+
+    if folder:
+        listed = list_files(spark, folder)
+    else:
+        listed = read_table(spark, data_dir, "raster_files", files)
+    rasters = read_rasters(listed, name_pattern=name_pattern)
+    unreadable = report_skipped_files(rasters, output).where("status = 'unreadable'")
+    elevation = rasters.blocks.withColumn("quality", F.lit(None).cast("array<int>"))
+    tiles = store_model_inputs(elevation, output, overwrite=True, **options)
+    VersionedTable(spark, f"{output}/incomplete_basins").write(
+        unreadable.groupBy("huc")
+        .agg(F.count("*").alias("n_unreadable"))
+        .join(tiles.select("huc").distinct(), "huc")
+    )
+    return tiles

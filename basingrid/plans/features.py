@@ -1,4 +1,7 @@
-"""Jobs that turn tiles and cells into labelled, scaled and split training data."""
+"""Jobs that turn tiles and cells into labelled, scaled and split training data.
+
+``tiles`` is another location of the tile table, and ``version`` a number or ``latest``.
+"""
 
 from __future__ import annotations
 
@@ -20,7 +23,7 @@ from basingrid.models import monomials, term_name
 from basingrid.operators import features
 from basingrid.operators.grid import expand_tiles, explode_tiles
 from basingrid.sources.datasets import read_labelled
-from basingrid.sources.tables import read_table
+from basingrid.sources.tables import read_table, read_tiles
 from basingrid.sources.versions import VersionedTable
 from basingrid.workspace import output_folder, small_frame
 
@@ -68,26 +71,41 @@ def label_by_return_period(
 
 
 def build_feature_table(
-    spark: SparkSession, data_dir: str, *, heatmap: str = "heatmap_pluvial"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    heatmap: str = "heatmap_pluvial",
+    tiles: str | None = None,
+    version: str | None = None,
 ) -> DataFrame:
     """Placed cells that hold data, with the nine layers, their 36 interactions and 9 squares."""
-    return features.build_features(read_table(spark, data_dir, "terrain_tiles"), heatmap=heatmap)
+    return features.build_features(read_tiles(spark, data_dir, tiles, version), heatmap=heatmap)
 
 
 def build_features_full_grid(
-    spark: SparkSession, data_dir: str, *, heatmap: str = "heatmap_pluvial"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    heatmap: str = "heatmap_pluvial",
+    tiles: str | None = None,
+    version: str | None = None,
 ) -> DataFrame:
     """The feature table with its empty cells kept, so that predictions can be reshaped to a map."""
-    tiles = read_table(spark, data_dir, "terrain_tiles")
-    return features.build_features(tiles, heatmap=heatmap, keep_buffer=True)
+    table = read_tiles(spark, data_dir, tiles, version)
+    return features.build_features(table, heatmap=heatmap, keep_buffer=True)
 
 
 def buffer_cells(
-    spark: SparkSession, data_dir: str, *, heatmap: str = "heatmap_pluvial"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    heatmap: str = "heatmap_pluvial",
+    tiles: str | None = None,
+    version: str | None = None,
 ) -> DataFrame:
     """The placed cells that the feature table leaves out because they hold no data."""
     layers = (*FLASH_LAYERS, heatmap)
-    cells = expand_tiles(read_table(spark, data_dir, "terrain_tiles"), layers)
+    cells = expand_tiles(read_tiles(spark, data_dir, tiles, version), layers)
     return features.only_buffer(cells, layers).select("huc", "cell_row", "cell_col", "pos")
 
 

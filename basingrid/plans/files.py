@@ -1,4 +1,8 @@
-"""Jobs on a folder of per-basin raster files, which they take in place of the input tables."""
+"""Jobs on a folder of per-basin raster files, which they take in place of the input tables.
+
+``name_pattern`` is a regular expression whose first group finds the basin code in a file's name.
+Jobs that read the rasters store every file that they do not use, and why, in ``skipped_files``.
+"""
 
 from __future__ import annotations
 
@@ -6,31 +10,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basingrid.operators import display
-from basingrid.operators.blocks import blocks_as_tiles
-from basingrid.sources.geotiff import basin_files, read_rasters
+from basingrid.operators.blocks import basins_in_other_systems, blocks_as_tiles
+from basingrid.sources import geotiff
+from basingrid.sources.files import list_files
+from basingrid.sources.geotiff import NAME_PATTERN, Rasters
 from basingrid.sources.overlays import write_overlay
 from basingrid.sources.versions import VersionedTable
-from basingrid.workspace import materialize, output_folder
+from basingrid.workspace import output_folder
 
 __all__ = ["ingest_raster_files", "render_raster_files", "result_file_manifest"]
 
 
-def result_file_manifest(spark: SparkSession, folder: str, *, extension: str = ".tif") -> DataFrame:
+def report_skipped_files(rasters: Rasters, output: str) -> DataFrame:
+    """Store the files that are no sheets, and return them as read back."""
+    table = VersionedTable(rasters.files.sparkSession, f"{output}/skipped_files")
+    return table.write(rasters.files.where(F.col("status") != geotiff.SHEET))
+
+
+def result_file_manifest(
+    spark: SparkSession, folder: str, *, extension: str = ".tif", name_pattern: str = NAME_PATTERN
+) -> DataFrame:
     """The files of one type directly in a folder, with the basin that each is named for."""
-    return basin_files(spark, folder, extension)
+    return geotiff.basin_files(spark, folder, extension, name_pattern)
 
 
 def ingest_raster_files(
-    spark: SparkSession, folder: str, output: str | None = None, *, extension: str = ".tif"
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    *,
+    extension: str = ".tif",
+    name_pattern: str = NAME_PATTERN,
 ) -> DataFrame:
     """Read a folder of elevation GeoTIFFs into ``blocks``, in the form that terrain jobs read.
 
     Each block keeps its file's coordinate system and no-data value. Cells without data are null and
-    have a quality of 0.
+    have a quality of 0. Terrain jobs use only the blocks in EPSG:3857, so the basins in other
+    systems are listed in ``skipped_basins``.
     """
-    quality = F.transform("elevation", lambda value: value.isNotNull().cast("int"))
-    blocks = read_rasters(spark, folder, extension).withColumn("quality", quality)
+    rasters = geotiff.read_rasters(list_files(spark, folder), extension, name_pattern=name_pattern)
     output = output_folder(spark, output, "ingest_raster_files")
+    report_skipped_files(rasters, output)
+    VersionedTable(spark, f"{output}/skipped_basins").write(basins_in_other_systems(rasters.blocks))
+    quality = F.transform("elevation", lambda value: value.isNotNull().cast("int"))
+    blocks = rasters.blocks.withColumn("quality", quality)
     return VersionedTable(spark, f"{output}/blocks").write(blocks)
 
 
@@ -39,17 +62,23 @@ def render_raster_files(
     folder: str,
     output: str | None = None,
     *,
+    huc: str | None = None,
     extension: str = ".tif",
+    name_pattern: str = NAME_PATTERN,
     ramp: display.Ramp = display.BLUE_TO_YELLOW,
     opacity: float = 0.7,
     step: int = 4,
 ) -> DataFrame:
     """Each basin's GeoTIFF as a web overlay: reprojected, thinned out, masked and coloured.
 
-    Stores the RGBA values in ``pixels``, and each basin's bounds and centre in ``bounds``.
+    Stores the RGBA values in ``pixels``, and each basin's bounds and centre in ``bounds``. Given a
+    ``huc``, it opens only that basin's files.
     """
-    blocks = read_rasters(spark, folder, extension, layer="value")
-    tiles = materialize(blocks_as_tiles(blocks, ["value"]))
-    pixels = display.warp_to_lonlat(tiles, ["value"], step).dropna(subset=["value"])
+    files = geotiff.with_basin_code(list_files(spark, folder), name_pattern)
+    files = files if huc is None else files.where(F.col("huc") == huc)
+    rasters = geotiff.read_rasters(files, extension, "value", name_pattern)
     output = output_folder(spark, output, "render_raster_files")
+    report_skipped_files(rasters, output)
+    tiles = blocks_as_tiles(rasters.blocks, ["value"])
+    pixels = display.warp_to_lonlat(tiles, ["value"], step).dropna(subset=["value"])
     return write_overlay(pixels, "value", tiles, output, ramp, opacity)

@@ -1,19 +1,27 @@
-"""Jobs on each basin's frequency curve, which says how rare a depth of runoff is."""
+"""Jobs on each basin's frequency curve, which says how rare a depth of runoff is.
+
+The curves are those in the basin table. Given ``curves``, the location of the ``parameters`` that
+``fit_frequency_curves`` stored, jobs use those instead. ``depths`` is another location of the
+published depths, with a row per basin and period or with a column per basin.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basingrid.functions.extremes import GevCurve, lognormal_normalizer
 from basingrid.functions.values import all_present
+from basingrid.layers import TILE_KEY
 from basingrid.operators import frequency
-from basingrid.operators.joins import join_facts
-from basingrid.sources.tables import read_table
+from basingrid.operators.joins import fetch, join_facts
+from basingrid.operators.registry import load_level_models
+from basingrid.operators.scoring import score_tiles, served_level
+from basingrid.sources.tables import read_basins, read_depths, read_table
 from basingrid.sources.versions import VersionedTable
-from basingrid.workspace import output_folder
+from basingrid.workspace import materialize, output_folder
 
 __all__ = [
     "design_depths",
@@ -21,6 +29,7 @@ __all__ = [
     "frequency_curve_points",
     "gev_curve_loss",
     "gev_start_values",
+    "refit_design_floods",
     "storm_return_periods",
     "truncation_constants",
 ]
@@ -28,18 +37,20 @@ __all__ = [
 DESIGN_PERIODS = (2, 5, 10, 25, 50, 100, 200, 500, 1000)
 
 
-def _curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    return frequency.basin_curves(read_table(spark, data_dir, "basins"))
+def _curves(spark: SparkSession, data_dir: str, fitted: str | None) -> DataFrame:
+    return frequency.basin_curves(read_basins(spark, data_dir, fitted))
 
 
-def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return frequency.frequency_points(read_table(spark, data_dir, "depth_frequencies"))
+def _points(spark: SparkSession, data_dir: str, depths: str | None) -> DataFrame:
+    return frequency.frequency_points(read_depths(spark, data_dir, depths))
 
 
-def truncation_constants(spark: SparkSession, data_dir: str) -> DataFrame:
+def truncation_constants(
+    spark: SparkSession, data_dir: str, *, curves: str | None = None
+) -> DataFrame:
     """The factors that rescale each basin's two curves when they are cut off at its pmp."""
     lognormal = ("ln_mu", "ln_sd", "pmp")
-    return read_table(spark, data_dir, "basins").select(
+    return read_basins(spark, data_dir, curves).select(
         "huc",
         F.when(frequency.has_curve(), GevCurve.of_basin().normalizer()).alias("gev_constant"),
         F.when(all_present(lognormal), lognormal_normalizer(*map(F.col, lognormal))).alias(
@@ -48,7 +59,9 @@ def truncation_constants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def storm_return_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def storm_return_periods(
+    spark: SparkSession, data_dir: str, *, curves: str | None = None
+) -> DataFrame:
     """How rare each storm was in its basin, or the status no_runoff or no_curve."""
     storms = read_table(spark, data_dir, "storm_runoffs").select("storm_id", "huc", "runoff")
     curve, runoff, is_ok = GevCurve.of_basin(), F.col("runoff"), F.col("status") == "ok"
@@ -57,9 +70,9 @@ def storm_return_periods(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("pmp").isNull(), "no_curve")
         .otherwise("ok")
     )
-    curves = _curves(spark, data_dir)
+    basins = _curves(spark, data_dir, curves)
     return (
-        join_facts(storms.distinct(), curves, ["huc"], "left", spread_by=["storm_id"])
+        join_facts(storms.distinct(), basins, ["huc"], "left", spread_by=["storm_id"])
         .withColumn("status", status)
         .select(
             "storm_id",
@@ -72,29 +85,37 @@ def storm_return_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def design_depths(
-    spark: SparkSession, data_dir: str, *, periods: Sequence[int] = DESIGN_PERIODS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    periods: Sequence[int] = DESIGN_PERIODS,
+    curves: str | None = None,
 ) -> DataFrame:
     """The depth of runoff that each basin should expect once in each of the periods."""
-    return frequency.design_depths(_curves(spark, data_dir), periods)
+    return frequency.design_depths(_curves(spark, data_dir, curves), periods)
 
 
-def frequency_curve_points(spark: SparkSession, data_dir: str, *, count: int = 1000) -> DataFrame:
+def frequency_curve_points(
+    spark: SparkSession, data_dir: str, *, count: int = 1000, curves: str | None = None
+) -> DataFrame:
     """Each basin's density and return period at evenly spaced depths, for plotting."""
-    return frequency.curve_points(_curves(spark, data_dir), count)
+    return frequency.curve_points(_curves(spark, data_dir, curves), count)
 
 
-def gev_start_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def gev_start_values(spark: SparkSession, data_dir: str, *, depths: str | None = None) -> DataFrame:
     """Each basin's weighted mean depth, and the start and bounds of its curve's location."""
-    return frequency.start_values(_points(spark, data_dir))
+    return frequency.start_values(_points(spark, data_dir, depths))
 
 
-def gev_curve_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def gev_curve_loss(
+    spark: SparkSession, data_dir: str, *, curves: str | None = None, depths: str | None = None
+) -> DataFrame:
     """How badly each basin's stored curve fits its published depths."""
-    return frequency.curve_loss(_points(spark, data_dir), _curves(spark, data_dir))
+    return frequency.curve_loss(_points(spark, data_dir, depths), _curves(spark, data_dir, curves))
 
 
 def fit_frequency_curves(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, *, depths: str | None = None
 ) -> DataFrame:
     """Fit each basin's truncated extreme-value curve to its published depths.
 
@@ -104,7 +125,7 @@ def fit_frequency_curves(
     basins = read_table(spark, data_dir, "basins")
     output = output_folder(spark, output, "fit_frequency_curves")
     fitted = VersionedTable(spark, f"{output}/parameters").write(
-        frequency.fit_frequency_curves(_points(spark, data_dir), basins)
+        frequency.fit_frequency_curves(_points(spark, data_dir, depths), basins)
     )
     reason = (
         F.when(~frequency.has_limits(), "no_limits")
@@ -116,3 +137,60 @@ def fit_frequency_curves(
         unfitted.select("huc", reason.alias("reason"))
     )
     return fitted
+
+
+def refit_design_floods(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    depths: str | None = None,
+    periods: Sequence[int] = DESIGN_PERIODS,
+    tiles: str | None = None,
+    registry: str | None = None,
+) -> DataFrame:
+    """Refit every basin's curve, and show how its design floods move against the older study.
+
+    Stores what ``fit_frequency_curves`` does. Per fitted basin and period it gives the depth under
+    the stored parameters, the runoff level that serves it and the cells that this level floods,
+    then the same under the basin's older curve. A basin is scored once for each level it needs.
+    """
+    models = load_level_models(read_table(spark, data_dir, "model_registry", registry))
+    output = output_folder(spark, output, "refit_design_floods")
+    fit_frequency_curves(spark, data_dir, output, depths=depths)
+
+    def designs_under(fitted: str | None) -> DataFrame:
+        by_period = F.transform(F.lit(list(periods)), GevCurve.of_basin().design_depth)
+        served = F.transform("depths", lambda depth: served_level(depth, models))
+        curves = _curves(spark, data_dir, fitted)
+        return curves.withColumn("depths", by_period).withColumn("served", served)
+
+    old = designs_under(None).selectExpr("huc", "depths as old_depths", "served as old_served")
+    designs = materialize(designs_under(f"{output}/parameters").join(old, "huc", "left"))
+    needed = "array_distinct(array_compact(served || coalesce(old_served, array()))) as levels"
+    wanted = designs.selectExpr("huc", needed).where("size(levels) > 0")
+    basin_tiles = read_table(spark, data_dir, "terrain_tiles", tiles)
+    floods = (
+        score_tiles(fetch(basin_tiles, wanted, ["huc"], spread_by=TILE_KEY), models, ["huc"], ())
+        .groupBy("huc", "level")
+        .agg(F.sum("n_flooded").alias("n_flooded"))
+        .groupBy("huc")
+        .agg(F.expr("map_from_entries(collect_list(struct(level, n_flooded))) as floods"))
+    )
+
+    def flooded(level: str) -> Column:
+        return F.expr(f"if({level} is null, null, zeroifnull(try_element_at(floods, {level})))")
+
+    columns = dict(depth="depths", level="served", old_depth="old_depths", old_level="old_served")
+    return (
+        designs.join(floods, "huc", "left")
+        .select("*", F.posexplode(F.lit(list(periods))).alias("place", "return_period"))
+        .withColumns({name: F.get(values, "place") for name, values in columns.items()})
+        .select(
+            "huc",
+            "return_period",
+            *(F.col(f"gev_{name}").alias(name) for name in ("mu", "sigma", "shape")),
+            *("depth", "level", flooded("level").alias("n_flooded")),
+            *("old_depth", "old_level", flooded("old_level").alias("old_flooded")),
+        )
+    )

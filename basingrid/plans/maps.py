@@ -1,23 +1,26 @@
-"""Jobs that make flood maps from the registered models, and prepare maps for display."""
+"""Jobs that make flood maps from the registered models, and prepare maps for display.
+
+``curves`` is the location of fitted frequency curves to use in place of the basins' own.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basingrid.functions.extremes import CERTAINTY_GAP, GevCurve
 from basingrid.functions.values import all_present
-from basingrid.layers import DEFAULT_LEVEL, FLASH_LAYERS, TILE_FRAME, TILE_KEY
+from basingrid.layers import DEFAULT_LEVEL, FLASH_LAYERS, TILE_KEY
 from basingrid.operators import display, mosaics, scoring
 from basingrid.operators.frequency import basin_curves, is_measured
 from basingrid.operators.grid import basin_layout
 from basingrid.operators.joins import join_facts
 from basingrid.operators.registry import MODEL_PREFIX, load_level_model, load_level_models
+from basingrid.sources.flood_maps import FloodMaps
 from basingrid.sources.overlays import write_overlay
-from basingrid.sources.tables import read_table
-from basingrid.sources.tile_store import TileStore, in_instalments
+from basingrid.sources.tables import read_basins, read_table, read_tiles
 from basingrid.sources.versions import VersionedTable
 from basingrid.workspace import output_folder
 
@@ -43,21 +46,6 @@ def score_flash_cells(
     return scored.select("huc", "pos", "probability", "prediction")
 
 
-def _still_to_score(tiles: DataFrame, maps: DataFrame, versions: Mapping[int, int]) -> DataFrame:
-    """Tiles with the ``levels`` at which their basin has no map from the current model yet."""
-    finished = (
-        maps.where(F.col("model_version") == scoring.of_level(versions))
-        .groupBy("huc")
-        .agg(F.collect_set("level").alias("finished"))
-    )
-    levels = F.array_except(F.lit(list(versions)), F.coalesce("finished", F.array()))
-    return (
-        join_facts(tiles, finished, ["huc"], "left", spread_by=TILE_KEY)
-        .withColumn("levels", levels)
-        .where("size(levels) > 0")
-    )
-
-
 def score_all_basins(
     spark: SparkSession,
     data_dir: str,
@@ -72,27 +60,15 @@ def score_all_basins(
 ) -> DataFrame:
     """Store probability and prediction tiles for every tile and runoff level in ``flood_maps``.
 
-    Basins that already have a level's map from its current model are skipped, unless
+    A basin's map is kept if it was scored from the same tiles by the level's current model, unless
     ``overwrite`` is set. A long run can commit its basins in several ``instalments``, so that a
     stop loses only the one in progress. ``tiles`` and ``registry`` give other locations for those
     tables, and ``unit_digits`` is that of the ``TileStore``.
     """
     models = load_level_models(read_table(spark, data_dir, "model_registry", registry), prefix)
-    versions = {level: model.version for level, model in models.items()}
     output = output_folder(spark, output, "score_all_basins")
-    store = TileStore(spark, f"{output}/flood_maps", ["level"], unit_digits)
-    unscored = read_table(spark, data_dir, "terrain_tiles", tiles)
-    resuming = store.exists() and not overwrite
-    if resuming:
-        unscored = _still_to_score(unscored, store.read(), versions)
-
-    for due in in_instalments(unscored, instalments):
-        if not (resuming and due.isEmpty()):
-            scored = scoring.score_tiles(
-                due, models, (*TILE_KEY, *TILE_FRAME), arrays=("probability", "prediction")
-            )
-            store.upsert(scored.withColumn("model_version", scoring.of_level(versions)))
-    return store.read().select(
+    store = FloodMaps(spark, f"{output}/flood_maps", unit_digits)
+    return store.refresh(read_tiles(spark, data_dir, tiles), models, overwrite, instalments).select(
         *TILE_KEY, "level", "model_version", "dims", "probability", "n_scored", "n_flooded"
     )
 
@@ -141,11 +117,13 @@ def storm_flood_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     return flooded.select("storm_id", "huc", "level", *counts)
 
 
-def annual_flood_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_flood_chance(
+    spark: SparkSession, data_dir: str, *, curves: str | None = None
+) -> DataFrame:
     """Each complete cell's yearly flood chance: that of the least runoff predicted to flood it."""
     models = load_level_models(read_table(spark, data_dir, "model_registry"))
     chances = F.transform(F.lit(list(models)), GevCurve.of_basin().exceedance).alias("chances")
-    basins = basin_curves(read_table(spark, data_dir, "basins")).select("huc", chances)
+    basins = basin_curves(read_basins(spark, data_dir, curves)).select("huc", chances)
     tiles = read_table(spark, data_dir, "terrain_tiles")
     cells = scoring.score_tile_cells(
         join_facts(tiles, basins, ["huc"], "left", spread_by=TILE_KEY),
@@ -164,7 +142,11 @@ def annual_flood_chance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def design_flood_maps(
-    spark: SparkSession, data_dir: str, *, periods: Sequence[int] = (10, 100)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    periods: Sequence[int] = (10, 100),
+    curves: str | None = None,
 ) -> DataFrame:
     """Each tile's flood at each return period, from its basin's curve and that depth's model."""
     models = load_level_models(read_table(spark, data_dir, "model_registry"))
@@ -174,7 +156,7 @@ def design_flood_maps(
         level = scoring.served_level(depth, models)
         return F.struct(years.alias("return_period"), depth.alias("depth"), level.alias("level"))
 
-    designs = basin_curves(read_table(spark, data_dir, "basins")).select(
+    designs = basin_curves(read_basins(spark, data_dir, curves)).select(
         "huc", F.transform(F.lit(list(periods)), design).alias("designs")
     )
     designs = designs.withColumn("levels", F.array_distinct(F.array_compact("designs.level")))
@@ -212,6 +194,8 @@ def render_flood_overlay(
     data_dir: str,
     output: str | None = None,
     *,
+    huc: str | None = None,
+    tiles: str | None = None,
     level: int = DEFAULT_LEVEL,
     ramp: display.Ramp = display.BLUE_TO_YELLOW,
     opacity: float = 0.7,
@@ -220,11 +204,12 @@ def render_flood_overlay(
     """Each basin's flood map as a web overlay: reprojected, thinned out, masked and coloured.
 
     Only the pixels that remain after thinning are scored. Stores their RGBA values in ``pixels``,
-    and each basin's bounds and centre in degrees in ``bounds``.
+    and each basin's bounds and centre in degrees in ``bounds``. Given a ``huc``, it reads only that
+    basin of the table, or of the one at ``tiles``.
     """
     model = load_level_model(read_table(spark, data_dir, "model_registry"), level)
-    tiles = read_table(spark, data_dir, "terrain_tiles")
-    pixels = display.warp_to_lonlat(tiles, FLASH_LAYERS, step).where(all_present(FLASH_LAYERS))
+    shown = read_tiles(spark, data_dir, tiles, huc=huc)
+    pixels = display.warp_to_lonlat(shown, FLASH_LAYERS, step).where(all_present(FLASH_LAYERS))
     scored = scoring.apply_model(pixels, model).select("huc", "gx", "gy", "probability")
     output = output_folder(spark, output, "render_flood_overlay")
-    return write_overlay(scored, "probability", tiles, output, ramp, opacity)
+    return write_overlay(scored, "probability", shown, output, ramp, opacity)

@@ -1,5 +1,7 @@
 WITH placed AS (
-    SELECT *, pos // n_cols AS cell_row, pos % n_cols AS cell_col FROM flash_cells
+    SELECT *, pos // n_cols AS cell_row, pos % n_cols AS cell_col,
+           max(n_rows) OVER basin AS grid_rows, max(n_cols) OVER basin AS grid_cols
+    FROM flash_cells WINDOW basin AS (PARTITION BY huc)
 ), newest AS (
     SELECT huc, cell_row, cell_col, true AS has_row,
            max(if(isfinite(COLUMNS('twi|local$')), COLUMNS('twi|local$'), NULL))
@@ -8,8 +10,8 @@ WITH placed AS (
     GROUP BY huc, cell_row, cell_col
 ), tiles AS (
     SELECT huc, (cell_row // 256)::INT AS idx_0, (cell_col // 256)::INT AS idx_1,
-           [least(256, max(n_rows) - 256 * idx_0),
-            least(256, max(n_cols) - 256 * idx_1)]::INT[] AS dims
+           [least(256, max(grid_rows) - 256 * idx_0),
+            least(256, max(grid_cols) - 256 * idx_1)]::INT[] AS dims
     FROM placed GROUP BY huc, idx_0, idx_1
 ), slots AS (
     SELECT *, idx_0 * 256 + p // dims[2] AS cell_row, idx_1 * 256 + p % dims[2] AS cell_col

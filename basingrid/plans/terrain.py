@@ -1,21 +1,25 @@
-"""Jobs that derive terrain features from raw elevation."""
+"""Jobs that derive terrain features from raw elevation.
+
+Where a job takes ``blocks``, that is another location of the elevation, such as the blocks that
+``ingest_raster_files`` stored. Only blocks in EPSG:3857 are used.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from basingrid.functions import hydraulics
-from basingrid.functions.extremes import GevCurve
-from basingrid.operators import blocks, terrain
-from basingrid.operators.frequency import basin_curves
+from basingrid.kernels.hydraulics import ROUGHNESS
+from basingrid.operators import blocks as preparation
+from basingrid.operators import conditioning, terrain
+from basingrid.operators.frequency import basin_curves, design_runoffs
 from basingrid.operators.terrain import STREAM_THRESHOLDS
-from basingrid.sources.tables import read_table
+from basingrid.sources.tables import read_basins, read_table
 
 __all__ = [
     "clip_dem_to_boundary",
+    "conditioned_flow_accumulation",
     "drainage_catchments",
     "fill_depressions",
     "flow_accumulation",
@@ -28,62 +32,67 @@ __all__ = [
     "wetness_index",
 ]
 
-_CELL = ("huc", "cell_row", "cell_col")
-_HYDRAULIC_INPUTS = [
-    "cell_size",
-    "accumulation",
-    *terrain.stream_layer_names(),
-    *(f"streamslope_{network}" for network in STREAM_THRESHOLDS),
-]
-
 
 def mask_elevation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each block's elevation and land cover, null where its quality mask marks them untrusted."""
-    return blocks.mask_blocks(
-        read_table(spark, data_dir, "dem_blocks"), ["elevation", "land_cover"]
-    )
+    blocks = read_table(spark, data_dir, "dem_blocks")
+    return preparation.mask_blocks(blocks, ["elevation", "land_cover"])
 
 
-def clip_dem_to_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
+def clip_dem_to_boundary(
+    spark: SparkSession, data_dir: str, *, blocks: str | None = None
+) -> DataFrame:
     """Each block's elevation, blanked outside its basin's boundary."""
-    basins = read_table(spark, data_dir, "basins")
-    return blocks.clip_to_boundary(read_table(spark, data_dir, "dem_blocks"), basins)
+    elevation = preparation.in_metres(read_table(spark, data_dir, "dem_blocks", blocks))
+    return preparation.clip_to_boundary(elevation, read_table(spark, data_dir, "basins"))
 
 
 def land_cover_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each basin's land cover classes with their area, share and mean elevation."""
-    return blocks.land_cover_shares(read_table(spark, data_dir, "dem_blocks"))
+    return preparation.land_cover_shares(read_table(spark, data_dir, "dem_blocks"))
 
 
-def fill_depressions(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_depressions(spark: SparkSession, data_dir: str, *, blocks: str | None = None) -> DataFrame:
     """Elevation with every pit raised to its spill level, and the depth of the fill."""
-    return terrain.fill_depressions(read_table(spark, data_dir, "dem_blocks"))
+    return conditioning.fill_depressions(read_table(spark, data_dir, "dem_blocks", blocks))
 
 
-def flow_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_direction(spark: SparkSession, data_dir: str, *, blocks: str | None = None) -> DataFrame:
     """Where water runs from each ground cell, and how steeply."""
-    return terrain.flow_direction(read_table(spark, data_dir, "dem_blocks"))
+    return terrain.flow_direction(read_table(spark, data_dir, "dem_blocks", blocks))
 
 
-def flow_accumulation(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_accumulation(
+    spark: SparkSession, data_dir: str, *, blocks: str | None = None
+) -> DataFrame:
     """How many cells drain through each ground cell, over whole basins."""
-    return terrain.flow_accumulation(read_table(spark, data_dir, "dem_blocks"))
+    return terrain.flow_accumulation(read_table(spark, data_dir, "dem_blocks", blocks))
 
 
-def wetness_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def conditioned_flow_accumulation(
+    spark: SparkSession, data_dir: str, *, blocks: str | None = None
+) -> DataFrame:
+    """Drainage over filled elevation and across flats, so that streams do not end at pits."""
+    return conditioning.conditioned_flow(read_table(spark, data_dir, "dem_blocks", blocks))
+
+
+def wetness_index(spark: SparkSession, data_dir: str, *, blocks: str | None = None) -> DataFrame:
     """The topographic wetness index of each ground cell, null at sinks."""
-    return terrain.wetness_index(read_table(spark, data_dir, "dem_blocks"))
+    return terrain.wetness_index(read_table(spark, data_dir, "dem_blocks", blocks))
 
 
-def drainage_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
+def drainage_catchments(
+    spark: SparkSession, data_dir: str, *, blocks: str | None = None
+) -> DataFrame:
     """The area that drains to each outlet or pit, with its longest watercourse and its relief."""
-    return terrain.catchments(read_table(spark, data_dir, "dem_blocks"))
+    return terrain.catchments(read_table(spark, data_dir, "dem_blocks", blocks))
 
 
 def stream_relative_layers(
     spark: SparkSession,
     data_dir: str,
     *,
+    blocks: str | None = None,
     local_cells: int = STREAM_THRESHOLDS["local"],
     nonlocal_cells: int = STREAM_THRESHOLDS["nonlocal"],
 ) -> DataFrame:
@@ -92,44 +101,34 @@ def stream_relative_layers(
     A local stream begins where ``local_cells`` drain through a cell, and a nonlocal one likewise.
     """
     networks = {"local": local_cells, "nonlocal": nonlocal_cells}
-    elevation = read_table(spark, data_dir, "dem_blocks")
+    elevation = read_table(spark, data_dir, "dem_blocks", blocks)
     return terrain.terrain_cells(elevation, terrain.stream_layer_names(networks), networks)
 
 
 def geomorphic_flood_index(
-    spark: SparkSession, data_dir: str, *, roughness: float = hydraulics.ROUGHNESS
+    spark: SparkSession, data_dir: str, *, blocks: str | None = None, roughness: float = ROUGHNESS
 ) -> DataFrame:
     """Each ground cell's local and nonlocal flash-flood index: how little runoff reaches it."""
-    cells = terrain.terrain_cells(read_table(spark, data_dir, "dem_blocks"), _HYDRAULIC_INPUTS)
-    indexes = [
-        hydraulics.geomorphic_flood_index(network, roughness).alias(f"geofloodindex_{network}")
-        for network in STREAM_THRESHOLDS
-    ]
-    return cells.select(*_CELL, *indexes)
+    indexes = [f"geofloodindex_{network}" for network in STREAM_THRESHOLDS]
+    elevation = read_table(spark, data_dir, "dem_blocks", blocks)
+    return terrain.terrain_cells(elevation, indexes, roughness=roughness)
 
 
 def riverine_flood_index(
     spark: SparkSession,
     data_dir: str,
     *,
+    blocks: str | None = None,
+    curves: str | None = None,
     periods: Sequence[int] = (100, 500),
-    roughness: float = hydraulics.ROUGHNESS,
+    roughness: float = ROUGHNESS,
 ) -> DataFrame:
     """Each ground cell's local and nonlocal river-flood index for the flow of each return period.
 
-    The flow comes from the basin's frequency curve; without a curve the index is null.
+    The flow comes from the basin's frequency curve, or from the fitted one at ``curves``; without
+    a curve the index is null.
     """
-    curve = GevCurve.of_basin()
-    runoffs = basin_curves(read_table(spark, data_dir, "basins")).select(
-        "huc", *(curve.design_depth(F.lit(years)).alias(f"runoff_{years}") for years in periods)
-    )
-    elevation = read_table(spark, data_dir, "dem_blocks")
-    cells = terrain.terrain_cells(elevation, _HYDRAULIC_INPUTS, basin_facts=runoffs)
-    indexes = [
-        hydraulics.riverine_flood_index(network, F.col(f"runoff_{years}"), roughness).alias(
-            f"riverinefloodindex_{years}_{network}"
-        )
-        for years in periods
-        for network in STREAM_THRESHOLDS
-    ]
-    return cells.select(*_CELL, *indexes)
+    runoffs = design_runoffs(basin_curves(read_basins(spark, data_dir, curves)), periods)
+    indexes = [f"riverinefloodindex_{years}_{n}" for years in periods for n in STREAM_THRESHOLDS]
+    elevation = read_table(spark, data_dir, "dem_blocks", blocks)
+    return terrain.terrain_cells(elevation, indexes, runoffs=runoffs, roughness=roughness)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basingrid.layers import FLASH_LAYERS, TILE_FRAME, TILE_KEY, TILE_LAYERS, TILE_SIDE
 from basingrid.operators import grid, mosaics, tiling
 from basingrid.operators.features import drop_buffer
-from basingrid.sources.tables import read_table
+from basingrid.sources.tables import read_table, read_tiles
 from basingrid.sources.tile_store import TileStore
 from basingrid.sources.versions import VersionedTable
 from basingrid.workspace import output_folder
@@ -59,15 +59,23 @@ def explode_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.explode_tiles(read_table(spark, data_dir, "terrain_tiles"), FLASH_LAYERS)
 
 
-def expand_tiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def expand_tiles(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    tiles: str | None = None,
+    version: str | None = None,
+) -> DataFrame:
     """One row per cell, with its position in its basin and all twelve layers.
 
-    Basins that lack tile (0,0) cannot be placed, and are reported in ``unplaced_basins``.
+    ``tiles`` is another location of the table, and ``version`` a number or ``latest``. Basins that
+    lack tile (0,0) cannot be placed, and are reported in ``unplaced_basins``.
     """
-    tiles = read_table(spark, data_dir, "terrain_tiles")
+    table = read_tiles(spark, data_dir, tiles, version)
     output = output_folder(spark, output, "expand_tiles")
-    VersionedTable(spark, f"{output}/unplaced_basins").write(grid.unplaced_basins(tiles))
-    return grid.expand_tiles(tiles, TILE_LAYERS)
+    VersionedTable(spark, f"{output}/unplaced_basins").write(grid.unplaced_basins(table))
+    return grid.expand_tiles(table, [layer for layer in TILE_LAYERS if layer in table.columns])
 
 
 def cell_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,21 +90,27 @@ def decimate_grid(
     spark: SparkSession, data_dir: str, *, layer: str = "twi", step: int = 4
 ) -> DataFrame:
     """Every ``step``-th row and column of each basin's grid, for a quick look."""
-    cells = grid.expand_tiles(read_table(spark, data_dir, "terrain_tiles"), [layer])
-    return grid.decimate(cells, [layer], step)
+    return grid.decimate(read_table(spark, data_dir, "terrain_tiles"), [layer], step)
 
 
 def layer_matrix_rows(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, layer: str = "twi"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    layer: str = "twi",
+    huc: str | None = None,
+    tiles: str | None = None,
 ) -> DataFrame:
     """One layer of each basin as a matrix, one array per grid row.
 
-    Basins whose tiles do not fill their grid are reported in ``ragged_basins`` instead.
+    Basins whose tiles do not fill their grid are reported in ``ragged_basins`` instead. Given a
+    ``huc``, it reads only that basin of the table, or of the one at ``tiles``.
     """
-    tiles = read_table(spark, data_dir, "terrain_tiles")
+    table = read_tiles(spark, data_dir, tiles, huc=huc)
     output = output_folder(spark, output, "layer_matrix_rows")
-    VersionedTable(spark, f"{output}/ragged_basins").write(mosaics.ragged_basins(tiles))
-    return mosaics.layer_matrix(tiles, layer)
+    VersionedTable(spark, f"{output}/ragged_basins").write(mosaics.ragged_basins(table))
+    return mosaics.layer_matrix(table, layer)
 
 
 def pack_cells_to_tiles(spark: SparkSession, data_dir: str, *, side: int = TILE_SIDE) -> DataFrame:

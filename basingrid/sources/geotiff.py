@@ -1,100 +1,181 @@
-"""Per-basin result and raster files, named ``huc_<code>.tif`` or ``huc_<code>_<sheet>.tif``."""
+"""Per-basin GeoTIFF rasters, from a folder or from a table of downloaded files.
+
+Files are rows with a ``file_name`` and either a ``path`` or their ``content``. No file can fail a
+job or vanish: each is either a sheet of its basin, or reported with the reason why it is not.
+"""
 
 from __future__ import annotations
 
-import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from itertools import batched, groupby
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basingrid.kernels.batches import ROWS_PER_BATCH, split_by_cells, split_layer
-from basingrid.kernels.tiff import decode_chunk, list_chunks
+from basingrid.kernels.batches import split_by_cells, split_layer
+from basingrid.kernels.tiff import DAMAGE, decode_chunk, list_chunks
 from basingrid.operators.joins import join_facts
 from basingrid.schemas import as_arrow
+from basingrid.session import allow_raster_rows
 from basingrid.sources.files import list_files, open_file
-from basingrid.workspace import materialize
+from basingrid.workspace import materialize, materialize_table, parallelism
+
+# Where a file's name holds the basin code: in the first run of exactly twelve digits.
+NAME_PATTERN = "(?<![0-9])([0-9]{12})(?![0-9])"
 
-# The cells that one task decodes, and the stretch of a file that it reads in one go.
-CELLS_PER_TASK = 32_000_000
+# The status of a file that is used.
+SHEET = "sheet"
+
+# The stretch of a file that one task decodes in one go.
 BYTES_PER_STRETCH = 4_000_000
+_CHUNKS_PER_BATCH = 256
 
-_CHUNKS = (
-    "huc string, path string, offset bigint, size bigint, west double, north double, height int, "
-    "width int, stored_width int, cell_size double, cell_height double, crs string, nodata double, "
-    "dtype string, compression int, predictor int"
-)
 _BLOCK = (
-    "huc string, row_off int, col_off int, height int, width int, west double, north double, "
+    "file_name string, problem string, height int, width int, west double, north double, "
     "cell_size double, cell_height double, crs string, nodata double"
 )
+_CHUNK = (
+    f"{_BLOCK}, path string, offset bigint, size bigint, data binary, stored_width int, "
+    "dtype string, compression int, predictor int"
+)
+
 
+class Rasters(NamedTuple):
+    """The ``blocks`` of all sheets, and the ``files`` with their ``status`` and any ``problem``."""
 
-def basin_files(spark: SparkSession, folder: str, extension: str = ".tif") -> DataFrame:
+    blocks: DataFrame
+    files: DataFrame
+
+
+def with_basin_code(files: DataFrame, name_pattern: str = NAME_PATTERN) -> DataFrame:
+    """Add ``huc``, the first group of the pattern in the file's name, or null."""
+    code = F.regexp_extract("file_name", name_pattern, 1)
+    return files.withColumn("huc", F.nullif(code, F.lit("")))
+
+
+def basin_files(
+    spark: SparkSession, folder: str, extension: str = ".tif", name_pattern: str = NAME_PATTERN
+) -> DataFrame:
     """The files of one type directly in a folder, with the basin code in their name, or null."""
-    code = F.regexp_extract("file_name", r"\Ahuc_([0-9]+)[._]", 1)
-    return list_files(spark, folder, extension).select(
-        "file_name", F.nullif(code, F.lit("")).alias("huc"), "path"
-    )
+    files = with_basin_code(list_files(spark, folder, extension), name_pattern)
+    return files.select("file_name", "huc", "path")
 
 
-def _chunks(files: DataFrame) -> DataFrame:
-    schema = as_arrow(_CHUNKS)
+def _chunks_of(row: Mapping[str, Any]) -> list[dict]:
+    """A file's strips or tiles, with their bytes if it has no path, or else its problem."""
+    name, path, content = row["file_name"], row.get("path"), row.get("content") or b""
+    try:
+        with open_file(path) if path else pa.BufferReader(content) as file:
+            chunks = list(list_chunks(file))
+    except DAMAGE as error:
+        return [{"file_name": name, "problem": str(error), "height": 0, "width": 0}]
+    for chunk in chunks:
+        data = content[chunk["offset"] : chunk["offset"] + chunk["size"]]
+        chunk.update(file_name=name, path=path, data=data)
+    return chunks
 
-    def of_file(huc: str, path: str) -> Iterator[dict]:
-        try:
-            with open_file(path) as file:
-                yield from ({"huc": huc, "path": path, **chunk} for chunk in list_chunks(file))
-        except (ValueError, KeyError, struct.error) as error:
-            raise ValueError(f"Cannot read {path}: {error}") from error
 
-    def read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (chunk for batch in batches for row in batch.to_pylist() for chunk in of_file(**row))
-        return (pa.RecordBatch.from_pylist(part, schema) for part in batched(rows, ROWS_PER_BATCH))
+def _read_headers(files: DataFrame) -> DataFrame:
+    schema = as_arrow(_CHUNK)
 
-    return files.select("huc", "path").mapInArrow(read_headers, _CHUNKS)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = (c for batch in batches for row in batch.to_pylist() for c in _chunks_of(row))
+        for part in batched(chunks, _CHUNKS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(part, schema)
 
+    return files.mapInArrow(read, _CHUNK)
 
-def read_rasters(
-    spark: SparkSession, folder: str, extension: str = ".tif", layer: str = "elevation"
-) -> DataFrame:
-    """A folder of single-band GeoTIFFs as a block table, with null for the no-data value.
 
-    Every strip or tile of a file becomes a block. Tasks first read only the headers, and the
-    blocks are then fetched by byte range all over the cluster, so a large file is not one task's
-    work. A basin may come in several sheets on one grid; offsets count from its north-west corner.
-    """
-    chunks = materialize(_chunks(basin_files(spark, folder, extension).where("huc is not null")))
-    corners = chunks.groupBy("huc").agg(F.min("west").alias("x0"), F.max("north").alias("y0"))
-    n_cells = chunks.agg(F.expr("sum(bigint(height) * width)")).first()[0] or 0
-    tasks = max(n_cells // CELLS_PER_TASK, spark.sparkContext.defaultParallelism)
-    described = as_arrow(_BLOCK).names
+def _with_data(chunks: list[dict]) -> Iterator[dict]:
+    for path, of_file in groupby(chunks, key=lambda chunk: chunk["path"]):
+        if path is None:
+            yield from of_file
+            continue
+        with open_file(path) as file:
+            yield from ({**c, "data": file.read_at(c["size"], c["offset"])} for c in of_file)
+
 
-    def decode(chunk_rows: pa.RecordBatch) -> pa.RecordBatch:
-        blocks = []
-        for path, rows in groupby(chunk_rows.to_pylist(), key=lambda row: row["path"]):
-            with open_file(path) as file:
-                blocks += [decode_chunk(file.read_at(r["size"], r["offset"]), r) for r in rows]
-        cells, sizes = np.concatenate(blocks), np.array([block.size for block in blocks])
-        values = split_layer(cells, sizes, ~np.isfinite(cells))
-        return chunk_rows.select(described).append_column(layer, values)
+def _cells_of(chunk: Mapping[str, Any]) -> tuple[np.ndarray, str | None]:
+    try:
+        if chunk["problem"] is None:
+            return decode_chunk(chunk["data"], chunk), None
+        return np.zeros(0, np.float32), chunk["problem"]
+    except DAMAGE as error:
+        return np.zeros(0, np.float32), str(error)
+
+
+def _decode(files: DataFrame, layer: str) -> DataFrame:
+    """A block per strip or tile. They are dealt out first, so no task decodes a large file."""
+    described = as_arrow(_BLOCK).names
 
-    def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch["height"].to_numpy().astype(np.int64) * batch["width"].to_numpy()
-            yield from map(decode, split_by_cells(batch, sizes))
-
-    return (
-        join_facts(chunks, corners, ["huc"], "inner", spread_by=["path", "offset"])
-        .selectExpr(
-            "* except (x0, y0)",
-            "int(rint((y0 - north) / cell_height)) as row_off",
-            "int(rint((west - x0) / cell_size)) as col_off",
-        )
-        .repartition(tasks, "path", F.expr(f"offset div {BYTES_PER_STRETCH}"))
-        .sortWithinPartitions("path", "offset")
-        .mapInArrow(read_blocks, f"{_BLOCK}, {layer} array<float>")
+            for part in split_by_cells(batch, sizes):
+                blocks, problems = zip(*map(_cells_of, _with_data(part.to_pylist())))
+                cells, lengths = np.concatenate(blocks), np.array([*map(len, blocks)])
+                placed = part.select(described)
+                placed = placed.set_column(1, "problem", pa.array(problems, pa.string()))
+                yield placed.append_column(layer, split_layer(cells, lengths, ~np.isfinite(cells)))
+
+    stretch = ("file_name", F.expr(f"offset div {BYTES_PER_STRETCH}"))
+    if "content" in files.columns:
+        chunks = _read_headers(files.select("file_name", "content")).repartition(*stretch)
+    else:
+        # Paths are too few bytes for Spark to see how much work they are.
+        tasks = parallelism(files.sparkSession)
+        chunks = _read_headers(files.select("file_name", "path").repartition(tasks, "file_name"))
+        chunks = chunks.repartition(tasks, *stretch)
+    in_order = chunks.sortWithinPartitions("file_name", "offset")
+    return in_order.mapInArrow(decode, f"{_BLOCK}, {layer} array<float>")
+
+
+def read_rasters(
+    files: DataFrame,
+    extension: str = ".tif",
+    layer: str = "elevation",
+    name_pattern: str = NAME_PATTERN,
+) -> Rasters:
+    """Single-band GeoTIFFs as a block table, with null for the no-data value.
+
+    A basin may come in several sheets on one grid; offsets count from their north-west corner.
+    The other files have the status other_type, no_basin_code, unreadable, or duplicate if they
+    cover the same ground as a sheet with a lower ``file_id`` or name.
+    """
+    files = with_basin_code(files, name_pattern)
+    has_type = F.col("file_name").endswith(extension)
+    allow_raster_rows(files.sparkSession)
+    blocks = materialize_table(_decode(files.where(has_type & F.col("huc").isNotNull()), layer))
+    outcomes = blocks.groupBy("file_name").agg(
+        F.expr("min(problem) as problem"),
+        F.expr("struct(min(crs) crs, min(west) x0, max(north) y0, sum(height * width) n) ground"),
+    )
+    ids = [name for name in ("file_id", "file_name") if name in files.columns]
+    read = materialize(files.select(*ids, "huc").join(outcomes, "file_name", "left"))
+    sheets = (
+        read.where("ground is not null and problem is null")
+        .groupBy("huc", "ground")
+        .agg(F.min(F.struct(*ids))["file_name"].alias("file_name"))
+    )
+    corners = sheets.groupBy("huc").agg(F.expr("min(ground.x0) x0"), F.expr("max(ground.y0) y0"))
+    sheets = materialize(sheets.join(corners, "huc").drop("ground"))
+
+    placed = join_facts(blocks, sheets, ["file_name"], "inner", spread_by=["west", "north"])
+    placed = placed.selectExpr(
+        "huc",
+        "int(rint((y0 - north) / cell_height)) as row_off",
+        "int(rint((west - x0) / cell_size)) as col_off",
+        "* except (huc, file_name, problem, x0, y0)",
+    )
+    status = (
+        F.when(~has_type, "other_type")
+        .when(F.col("huc").isNull(), "no_basin_code")
+        .when(F.col("x0").isNotNull(), SHEET)
+        .when(F.expr("ground is null or problem is not null"), "unreadable")
+        .otherwise("duplicate")
     )
+    report = read.join(sheets.drop("huc"), "file_name", "left")
+    return Rasters(placed, report.select(*ids, "huc", status.alias("status"), "problem"))

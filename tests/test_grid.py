@@ -83,6 +83,15 @@ def test_packing_takes_the_greatest_value_of_the_newest_rows_and_fills_gaps(spar
     assert rows_of(packed) == [("a", 0, 0, [2, 2], 3, [3, None, None, 7])]
 
 
+def test_a_basin_whose_rows_disagree_on_its_size_has_the_greatest(spark):
+    schema = "huc string, n_rows bigint, n_cols bigint, pos bigint, v float"
+    cells = frame(spark, [("a", 1, 3, 2, 7.0), ("a", 2, 4, 4, 8.0)], schema)
+    assert rows_of(tiling.pack_tiles(cells, ["v"], (2, 2)), "idx_1", "dims", "v") == [
+        (0, [2, 2], [None, None, 8, None]),
+        (1, [2, 2], [7, None, None, None]),
+    ]
+
+
 @pytest.mark.parametrize("shape", [(1, 2), (2, 4), (3, 1)])
 def test_retiling_keeps_every_value_in_its_place_on_the_map(short_edges, shape):
     before = grid.cell_coordinates(short_edges, ["twi"])
@@ -109,7 +118,7 @@ def test_a_mosaic_has_rows_and_columns_where_tiles_are_absent(spark):
 
 
 def test_decimation_counts_over_the_basin_and_not_within_tiles(short_edges):
-    small = grid.decimate(grid.expand_tiles(short_edges, ["twi"]), ["twi"], step=2)
+    small = grid.decimate(short_edges, ["twi"], step=2)
     assert rows_of(small, "pos", "twi") == list(enumerate([0, 2, 4, 10, 12, 14]))
     assert set(rows_of(small, "small_rows", "small_cols")) == {(2, 3)}
 

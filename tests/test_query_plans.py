@@ -1,13 +1,18 @@
 """The shapes of physical plans that the jobs rely on at scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from basingrid import workspace
 from basingrid.cli import jobs
+from basingrid.operators import joins
+from basingrid.operators.grid import lookup_tiles
+from basingrid.operators.spatial import sample_tiles
 from basingrid.sources.tables import read_table
 from basingrid.sources.tile_store import TileStore
+from tests.support import frame, rows_of, tile
 
 
 @pytest.fixture
@@ -56,20 +61,60 @@ def test_the_worst_misses_are_limited_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 100, Partial", plan_of("explain_worst_misses"))
 
 
-def test_only_a_table_in_too_few_row_groups_is_spread(spark, data_dir, output, monkeypatch):
+def test_only_a_table_in_one_file_of_some_size_is_spread(spark, data_dir, output, monkeypatch):
     if spark.sparkContext.defaultParallelism < 4:
         pytest.skip("Spreading needs cores to spread over")
     cells = read_table(spark, data_dir, "flash_cells")
     assert workspace.spread(cells) is cells
-    monkeypatch.setattr(workspace, "MIN_BYTES_PER_TASK", 1000)
+    monkeypatch.setattr(workspace, "MIN_SPLITS", 1)
     assert workspace.spread(cells).rdd.getNumPartitions() >= 4
     cells.repartition(64).write.parquet(output)
     in_many_files = spark.read.parquet(output)
     assert workspace.spread(in_many_files) is in_many_files
 
 
-def test_a_few_requests_become_a_filter_on_the_tile_scan(plan_of):
-    assert re.search(r"PushedFilters: \[In\(huc, ", plan_of("lookup_requested_tiles"))
+def test_requests_become_a_filter_on_the_tile_scan(plan_of):
+    assert re.search(r"PushedFilters: \[.*\(huc,.*\(idx_1,", plan_of("lookup_requested_tiles"))
+
+
+@pytest.fixture(scope="module")
+def two_regions(spark, tmp_path_factory):
+    """A store whose second region would fail any job that read it."""
+    store = TileStore(spark, str(tmp_path_factory.mktemp("store")))
+    tiles = [tile("010000000007", 0, column) for column in range(9)] + [tile("020000000007")]
+    store.upsert(frame(spark, tiles, "terrain_tiles"))
+    for file in Path(store.path).glob("*/unit=02/*.parquet"):
+        file.write_text("Deliberately not Parquet.")
+    return store
+
+
+@pytest.mark.parametrize("n_requests", [5, 5_000, 25_000])
+def test_any_number_of_requests_reads_only_their_regions(spark, two_regions, plan_of, n_requests):
+    wanted = spark.range(5, 5 + n_requests).selectExpr(
+        "format_string('01%010d', id) as huc", "0 as idx_0", "3 as idx_1"
+    )
+    found = lookup_tiles(two_regions.read(), wanted)
+    assert rows_of(found, "huc", "idx_1") == [("010000000007", 3)]
+    plan = plan_of(found)
+    assert re.search(r"PartitionFilters: \[Contains\(", plan)
+    assert re.search(r"PushedFilters: .*Equal\w+\(idx_0,0\).*Equal\w+\(idx_1,3\)", plan)
+
+
+@pytest.mark.parametrize("job", ["layer_matrix_rows", "render_flood_overlay"])
+def test_one_basin_is_shown_without_reading_other_regions(spark, tiny_dir, two_regions, job):
+    shown = jobs()[job](spark, tiny_dir, huc="010000000007", tiles=two_regions.path)
+    assert set(rows_of(shown, "huc")) == {("010000000007",)}
+
+
+def test_sites_too_many_to_broadcast_still_pick_their_tiles_before_the_shuffle(
+    spark, plan_of, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    sites = spark.range(99).selectExpr("id", "'a' as huc", "-89.9995D as lon", "39.9995D as lat")
+    tiles = frame(spark, [tile("a", 0, column) for column in range(9)], "terrain_tiles")
+    sampled = sample_tiles(sites, workspace.materialize(tiles), ["twi"], "id")
+    assert re.search(r"Exchange[^\n]*\n(.*\n){1,6}?.*BroadcastHashJoin Inner", plan_of(sampled))
+    assert rows_of(sampled, "idx_1", "twi") == [(0, 1)] * 99
 
 
 def test_a_tile_lookup_prunes_folders_and_reaches_the_files(spark, tiny_dir, output, plan_of):

@@ -6,14 +6,18 @@ from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
 
-from basingrid.kernels.tiff import LZW, UNPACKERS
-from basingrid.operators.terrain import flow_accumulation
+from basingrid.kernels.lzw import unpack_lzw
+from basingrid.layers import FLASH_LAYERS
+from basingrid.plans import builds, maps, terrain
 from basingrid.plans.files import ingest_raster_files, render_raster_files
+from basingrid.sources.files import list_files
 from basingrid.sources.geotiff import basin_files, read_rasters
-from tests.support import rows_of
+from basingrid.sources.tile_store import TileStore
+from tests.support import frame, registered, rows_of, stored, write_tables
 
+BASIN, OTHER_BASIN = "070802081007", "010100310101"
+SHORT_NAMES = "^huc_([0-9]+)"
 RASTER = np.arange(35 * 20).reshape(35, 20) * 7 % 501 - 99
 NO_DATA = -99
 
@@ -48,7 +52,9 @@ def lzw(data):
     return np.packbits(list(map(int, bits))).tobytes()
 
 
-def geotiff(raster, dtype="<f4", tiled=False, big=False, compression=1, predictor=1, north=900):
+def geotiff(
+    raster, dtype="<f4", tiled=False, big=False, compression=1, predictor=1, north=900, epsg=3857
+):
     """A GeoTIFF of 10-metre cells, in strips of 8 rows or in tiles of 16 by 16."""
     order, cells, (height, width) = dtype[0], raster.astype(dtype), raster.shape
     chunks = [cells[row : row + 8] for row in range(0, height, 8)]
@@ -74,7 +80,7 @@ def geotiff(raster, dtype="<f4", tiled=False, big=False, compression=1, predicto
         339: ("H", ["uif".index(cells.dtype.kind) + 1]),
         33550: ("d", [10, 10, 0]),
         33922: ("d", [0, 0, 0, 500, north, 0]),
-        34735: ("H", [1, 1, 0, 1, 3072, 0, 1, 3857]),
+        34735: ("H", [1, 1, 0, 1, 3072, 0, 1, epsg]),
         42113: ("B", list(b"%d\0" % NO_DATA)),
     }
     word, size = ("Q", 8) if big else ("I", 4)
@@ -92,41 +98,59 @@ def geotiff(raster, dtype="<f4", tiled=False, big=False, compression=1, predicto
 
 def test_only_files_of_exactly_that_extension_in_the_folder_itself_are_listed(spark, tmp_path):
     folder = tmp_path / "flood maps"
-    decoys = ["huc_2.TIF", "huc_3.tiff", "huc_4.tif.aux", "old/huc_5.tif", "year=1/huc_6.tif"]
+    decoys = ["huc_2.TIF", "huc_3.tiff", "huc_4.tif.aux", "old/huc_5.tif", "a.tif/huc_6.tif"]
     for name in ["huc_007.tif", "legend.tif", *decoys]:
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_text("stand-in")
-    assert rows_of(basin_files(spark, str(folder), ".tif")) == [
+    # A search of the subfolders would never end.
+    (folder / "old" / "again").symlink_to(folder)
+    assert rows_of(basin_files(spark, str(folder), ".tif", SHORT_NAMES)) == [
         ("huc_007.tif", "007", f"file:{folder}/huc_007.tif"),
         ("legend.tif", None, f"file:{folder}/legend.tif"),
     ]
 
 
-def test_lzw_reads_the_example_of_the_standard_and_long_runs_of_codes():
-    unpack = UNPACKERS[LZW]
-    codes = "".join(f"{code:09b}" for code in (256, 7, 258, 8, 8, 258, 6, 6, 257))
-    assert list(unpack(np.packbits(list(map(int, codes))).tobytes())) == [7, 7, 7, 8, 8, 7, 7, 6, 6]
-    data = np.random.default_rng(0).integers(0, 6, 60_000, np.uint8).tobytes()
-    assert unpack(lzw(data)) == data
+def test_lzw_reads_the_example_of_the_standard_and_refuses_unknown_codes():
+    def packed(*codes):
+        return np.packbits([int(bit) for code in codes for bit in f"{code:09b}"]).tobytes()
+
+    assert list(
+        unpack_lzw(packed(256, 7, 258, 8, 8, 258, 6, 6, 257))
+    ) == [7, 7, 7, 8, 8, 7, 7, 6, 6]
+    with pytest.raises(ValueError, match="damaged"):
+        unpack_lzw(packed(256, 7, 259, 257))
+
+
+@pytest.mark.parametrize("n_values", [1, 6, 256])
+def test_lzw_reads_runs_of_codes_of_every_length(n_values):
+    data = np.random.default_rng(0).integers(0, n_values, 60_000, np.uint8).tobytes()
+    for length in (1, *range(250, 260), *range(765, 775), len(data)):
+        assert unpack_lzw(lzw(data[:length])) == data[:length]
 
 
 def test_ingested_blocks_are_what_the_terrain_jobs_read(spark, tmp_path, output):
-    (tmp_path / "rasters").mkdir()
-    (tmp_path / "rasters" / "huc_01.tif").write_bytes(geotiff(np.array([[3, 2, 1, NO_DATA]])))
-    blocks = ingest_raster_files(spark, str(tmp_path / "rasters"), output)
-    assert rows_of(blocks, "elevation", "quality") == [([3, 2, 1, None], [1, 1, 1, 0])]
-    assert rows_of(flow_accumulation(blocks), "accumulation") == [(1,), (2,), (3,)]
+    slope = np.array([[3, 2, 1, NO_DATA]])
+    (tmp_path / f"{BASIN}.tif").write_bytes(geotiff(slope))
+    (tmp_path / f"{OTHER_BASIN}.tif").write_bytes(geotiff(slope, epsg=4326))
+    (tmp_path / "legend.tif").write_bytes(geotiff(slope))
+    blocks = ingest_raster_files(spark, str(tmp_path), output)
+    assert rows_of(blocks, "elevation", "quality") == [([3, 2, 1, None], [1, 1, 1, 0])] * 2
+    assert rows_of(stored(spark, output, "skipped_files"), "file_name") == [("legend.tif",)]
+    assert rows_of(stored(spark, output, "skipped_basins"), "huc") == [(OTHER_BASIN,)]
+    drained = terrain.flow_accumulation(spark, "unused", blocks=f"{output}/blocks")
+    assert rows_of(drained, "huc", "accumulation") == [(BASIN, 1), (BASIN, 2), (BASIN, 3)]
 
 
 def test_an_overlay_shows_the_cell_under_every_second_pixel(spark, tmp_path):
-    (tmp_path / "huc_01.tif").write_bytes(geotiff(RASTER, tiled=True))
+    for huc in (BASIN, OTHER_BASIN):
+        (tmp_path / f"huc_{huc}.tif").write_bytes(geotiff(RASTER, tiled=True))
     angles = np.radians((np.arange(60) + 0.5) / 3600)
     cols = (6378137 * angles - 500) // 10
     rows = (900 - 6378137 * np.arcsinh(np.tan(angles))) // 10
     across = np.flatnonzero((cols >= 0) & (cols < 20))[::2]
     down = np.flatnonzero((rows >= 0) & (rows < 35))[::-2]
     expected = [(x, y, RASTER[int(rows[y]), int(cols[x])]) for x, y in product(across, down)]
-    pixels = render_raster_files(spark, str(tmp_path), step=2)
+    pixels = render_raster_files(spark, str(tmp_path), huc=BASIN, step=2)
     assert rows_of(pixels, "gx", "gy", "value") == sorted(expected)
     assert {(0,), (255,)} < set(rows_of(pixels, "colour_index"))
 
@@ -146,7 +170,8 @@ def test_every_layout_reads_back_the_same_raster(spark, tmp_path):
         (tmp_path / f"huc_{name}.tif").write_bytes(content)
 
     rasters = {name[:2]: np.zeros(RASTER.shape) for name in files}
-    for block in read_rasters(spark, str(tmp_path)).collect():
+    read = read_rasters(list_files(spark, str(tmp_path)), name_pattern=SHORT_NAMES)
+    for block in read.blocks.collect():
         assert (block.crs, block.nodata, block.cell_size) == ("EPSG:3857", NO_DATA, 10)
         assert (block.west, block.north) == (500 + 10 * block.col_off, 900 - 10 * block.row_off)
         window = rasters[block.huc][block.row_off :, block.col_off :][: block.height, : block.width]
@@ -155,11 +180,52 @@ def test_every_layout_reads_back_the_same_raster(spark, tmp_path):
         np.testing.assert_array_equal(raster, np.where(RASTER == NO_DATA, np.nan, RASTER))
 
 
-@pytest.mark.parametrize(
-    "content", [b"this is not a raster", geotiff(RASTER, compression=7)], ids=["text", "jpeg"]
-)
-def test_an_unreadable_file_is_named_in_the_error(spark, tmp_path, content):
-    # Both files are made up and deliberately unreadable.
-    (tmp_path / "huc_01.tif").write_bytes(content)
-    with pytest.raises(PythonException, match="Cannot read .*huc_01.tif"):
-        read_rasters(spark, str(tmp_path))
+def downloads(files):
+    return [(file_id, *file) for file_id, file in enumerate(files.items())]
+
+
+def test_every_file_is_a_sheet_or_says_why_not(spark):
+    # All but the sheet are made up and deliberately broken or misnamed.
+    sound, packed = geotiff(RASTER), geotiff(RASTER, compression=8)
+    cases = {
+        f"{BASIN}_damaged.tif": (packed[:30] + bytes(20) + packed[50:], "unreadable"),
+        f"relevé 2024 {BASIN}.v2.tif": (sound, "sheet"),
+        f"{BASIN} (1).tif": (sound, "duplicate"),
+        f"{BASIN}.TIF": (sound, "other_type"),
+        f"{BASIN}01.tif": (sound, "no_basin_code"),
+        f"{BASIN}_empty.tif": (b"", "unreadable"),
+        f"{BASIN}_page.tif": (b"<html>Service unavailable</html>", "unreadable"),
+        f"{BASIN}_cut.tif": (sound[:-40], "unreadable"),
+        f"{BASIN}_jpeg.tif": (geotiff(RASTER, compression=7), "unreadable"),
+        f"{BASIN}_nowhere.tif": (geotiff(RASTER, epsg=0), "unreadable"),
+    }
+    files = downloads({name: content for name, (content, _) in cases.items()})
+    rasters = read_rasters(frame(spark, files, "raster_files"))
+    statuses = dict(rows_of(rasters.files, "file_name", "status"))
+    assert statuses == {name: status for name, (_, status) in cases.items()}
+    assert rows_of(rasters.blocks, "row_off") == [(row,) for row in range(0, len(RASTER), 8)]
+
+
+def test_sheets_in_any_layout_become_the_same_scorable_tiles(spark, tmp_path, output):
+    rows, cols = np.indices((30, 11))
+    valley = 99 - rows + 3 * abs(cols - 5)
+    files = {
+        f"{BASIN}_north.tif": geotiff(valley[:12], ">i2", compression=5, predictor=2),
+        f"{BASIN}_south.tif": geotiff(valley[12:], tiled=True, compression=8, north=780),
+        f"{BASIN}_east.tif": b"",
+        "020000000000.tif": geotiff(valley, epsg=4326),
+    }
+    models = [registered("Inundation_4_0")]
+    data = write_tables(tmp_path, raster_files=downloads(files), model_registry=models)
+    (joined,) = builds.build_tiles_from_rasters(spark, data, output).collect()
+    assert joined[:7] == (BASIN, 0, 0, [30, 11], [600, 900], [500, 610], "EPSG:3857")
+    assert rows_of(stored(spark, output, "incomplete_basins")) == [(BASIN, 1)]
+    assert rows_of(stored(spark, output, "skipped_basins"), "reason") == [("other_crs",)]
+    assert stored(spark, output, "validation").count() == len(FLASH_LAYERS)
+
+    (tmp_path / f"{OTHER_BASIN}.tif").write_bytes(geotiff(valley))
+    (whole,) = builds.build_tiles_from_rasters(spark, data, output, folder=data).collect()
+    assert whole[1:] == joined[1:]
+    assert TileStore(spark, f"{output}/tiles").read().where("index_formula != ''").count() == 2
+    scored = maps.score_all_basins(spark, data, tiles=f"{output}/tiles")
+    assert rows_of(scored, "n_scored") == [(valley.size - 1,)] * 2

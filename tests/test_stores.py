@@ -9,9 +9,10 @@ from pyspark.errors import PySparkException
 
 from basingrid.plans import builds, maps, publishing
 from basingrid.sources.datasets import DatasetCatalog
+from basingrid.sources.files import Folder
 from basingrid.sources.geojson import write_table
-from basingrid.sources.tables import read_table
-from basingrid.sources.tile_store import TileStore
+from basingrid.sources.tables import read_table, read_tiles
+from basingrid.sources.tile_store import Quarantine, TileStore
 from basingrid.sources.versions import AppendTable, UpsertTable, VersionedTable
 from basingrid.workspace import shared_folder
 from tests.support import add_file, arrow_table, frame, registered, rows_of, tile, write_tables
@@ -51,13 +52,35 @@ def test_a_version_appended_twice_counts_once(spark, output):
     assert rows_of(table.read()) == [("a", 1), ("a", 2)]
 
 
-def test_upserts_replace_whole_keys_and_are_compacted(spark, output, monkeypatch):
-    monkeypatch.setattr(UpsertTable, "MAX_UPSERTS", 2)
+def folders_read(rows):
+    return len({Path(file).parent for file in rows.inputFiles()})
+
+
+def test_a_long_stream_of_appends_lists_its_folder_once_and_reads_few_parts(
+    spark, output, monkeypatch
+):
+    listings, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda *given: listings.append(1) or names(*given))
+    monkeypatch.setattr(AppendTable, "MAX_PARTS", 3)
+    table = AppendTable(spark, output)
+    for version in range(1, 11):
+        table.write(frame(spark, [("a", version)], PAIRS), version)
+    assert len(listings) == 1
+    assert rows_of(table.read(), "v") == [(version,) for version in range(1, 11)]
+    assert folders_read(AppendTable(spark, output).read()) <= 4
+    assert (table.read(3).count(), rows_of(table.added(4))) == (3, [("a", 4)])
+
+
+def test_upserts_replace_whole_keys_and_only_recent_ones_are_merged(spark, output, monkeypatch):
+    monkeypatch.setattr(UpsertTable, "MAX_PARTS", 2)
     table = UpsertTable(spark, output, ["huc"], row_id=["v"])
     for rows in ([("a", 0), ("a", 1), ("b", 0)], [("a", 2)], [("c", 3)], [("b", 4)]):
         table.upsert(frame(spark, rows, PAIRS))
     assert rows_of(table.read()) == [("a", 2), ("b", 4), ("c", 3)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert rows_of(spark.read.parquet(f"{output}/*-from1")) == [("a", 2), ("c", 3)]
+    assert folders_read(table.read()) == 3
+    table.compact()
+    assert (table.read().count(), folders_read(table.read())) == (3, 1)
     assert rows_of(table.read_before(2)) == [("a", 2), ("b", 0)]
     with pytest.raises(ValueError, match="other columns"):
         table.upsert(frame(spark, [("a",)], "huc string"))
@@ -82,18 +105,20 @@ def test_one_basin_or_tile_is_read_alone(spark, output, digits):
 
 
 def test_publishing_replaces_only_the_basins_published_again(spark, tmp_path, output):
-    first = [tile("01"), tile("01", 0, 1), tile("02"), tile("03")]
-    second = [tile("01", fill=0.5), tile("02", twi=[1]), tile("04", 1, 1)]
+    first = [tile("01"), tile("01", 0, 1), tile("02"), tile("03"), tile("08", 1), tile("09", 1)]
+    second = [tile("01", fill=0.5), tile("02", twi=[1]), tile("04", 1, 1), tile("08", fill=2)]
     for name, tiles in {"first": first, "second": second, "again": second}.items():
         publishing.publish_tile_table(
             spark, write_tables(tmp_path / name, terrain_tiles=tiles), output
         )
     stored = TileStore(spark, f"{output}/tiles").read()
-    assert rows_of(stored, "huc", "twi") == [("01", [0.5] * 4), ("02", [1] * 4), ("03", [1] * 4)]
-    rejected = VersionedTable(spark, f"{output}/quarantine").read()
+    wetness = {"01": 0.5, "02": 1, "03": 1, "08": 2}
+    assert rows_of(stored, "huc", "twi") == [(huc, [twi] * 4) for huc, twi in wetness.items()]
+    rejected = Quarantine(spark, f"{output}/quarantine").read()
     assert rows_of(rejected, "huc", "status", "twi") == [
         ("02", "bad_array", [1]),
         ("04", "no_origin", [1] * 4),
+        ("09", "no_origin", [1] * 4),
     ]
 
 
@@ -118,12 +143,24 @@ def test_merging_applies_each_change_once_and_a_late_put_revives_nothing(spark,
     assert rows_of(table.read(3), "huc", "version") == [("a", 3), ("b", 2), ("c", 0)]
 
 
+def test_one_changed_tile_writes_one_tile_and_every_version_reads_whole(spark, tmp_path, output):
+    tiles = [tile("0101"), tile("0101", 0, 1), tile("0202")]
+    change = tile("0101", 0, 1, fill=5, change_id=1, version=4, op="put")
+    data = write_tables(tmp_path, terrain_tiles=tiles, tile_changes=[change])
+    publishing.merge_tile_changes(spark, data, output)
+    (written,) = Path(output).glob("tiles/*/unit=*")
+    assert (written.name, spark.read.parquet(str(written)).count()) == ("unit=01", 1)
+    for version, wetness in {0: [1, 1, 1], 4: [1, 5, 1], "latest": [1, 5, 1]}.items():
+        read = read_tiles(spark, "no other table is needed", f"{output}/tiles", version)
+        assert [twi[0] for *_, twi in rows_of(read, "huc", "idx_1", "twi")] == wetness
+
+
 def test_datasets_load_by_flood_type_and_version(spark, output):
     rows = [("01", 1), ("01", 1), ("02", 3), ("03", 7)]
     catalog = DatasetCatalog(spark, output)
     for published in (rows[:3], rows[:3], rows):
         catalog.publish({"flash": frame(spark, published, "huc string, since_version int")})
-    assert [(entry.version, entry.batch) for entry in catalog.entries()] == [(1, 0), (3, 0), (7, 1)]
+    assert rows_of(catalog.entries(), "version", "batch") == [(1, 0), (3, 0), (7, 1)]
     assert [rows_of(catalog.load("flash", v).rows) for v in (1, 3, 7)] == [rows[:2], rows[:3], rows]
     assert catalog.load("flash")[1:] == (7, {"flood_type": "flash", "dataset_version": "7"})
     with pytest.raises(LookupError):
@@ -132,6 +169,16 @@ def test_datasets_load_by_flood_type_and_version(spark, output):
         catalog.load("coastal")
 
 
+def test_every_published_version_is_loaded_by_name(spark, tmp_path, monkeypatch):
+    loaded, load = [], DatasetCatalog.load
+    monkeypatch.setattr(DatasetCatalog, "load", lambda *how: loaded.append(how[1:]) or load(*how))
+    cells = [{"huc": huc, "since_version": since} for huc, since in (("a", 2), ("a", 5), ("b", 5))]
+    summary = publishing.publish_dataset_versions(spark, write_tables(tmp_path, flash_cells=cells))
+    counts = rows_of(summary, "version", "is_latest", "n_records", "n_basins")
+    assert counts == [(2, False, 1, 1), (5, True, 3, 2)]
+    assert set(loaded) == {("flash", 2), ("flash", 5), ("flash", "latest")}
+
+
 def stop_after(monkeypatch, n_commits):
     """Let a tile store take so many commits and fail the next; returns the rows committed."""
     committed, upsert = [], TileStore.upsert
@@ -167,6 +214,24 @@ def test_scoring_resumes_with_the_unfinished_basins_and_follows_new_models(
     assert [rows.count() for rows in after[1:]] == [6, 12]
 
 
+def test_a_basin_is_scored_again_when_a_tile_is_added_changed_or_removed(
+    spark, tmp_path, output, monkeypatch
+):
+    def score(name, tiles):
+        models = [registered("Inundation_4_0")]
+        data = write_tables(tmp_path / name, terrain_tiles=tiles, model_registry=models)
+        return rows_of(maps.score_all_basins(spark, data, output), "huc", "idx_1", "n_flooded")
+
+    kept = [tile("same"), tile("added"), tile("less")]
+    score("old", [*kept, tile("moved", twi=[1, None, 1, 1]), tile("less", 0, 1), tile("gone")])
+    committed = stop_after(monkeypatch, 1)
+    now = score("new", [*kept, tile("moved", twi=[None, 1, 1, 1]), tile("added", 0, 1, fill=0)])
+    assert now == [
+        ("added", 0, 4), ("added", 1, 0), ("less", 0, 4), ("moved", 0, 3), ("same", 0, 4)
+    ]
+    assert set(rows_of(committed[0], "huc")) == {("added",), ("less",), ("moved",)}
+
+
 @pytest.fixture
 def two_slopes(tmp_path):
     """Two basins with elevation, the second of which already has tiles, and orders for both."""

@@ -7,10 +7,9 @@ from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from basingrid.functions import hydraulics
-from basingrid.operators import grid, networks, terrain
+from basingrid.kernels.hydraulics import Banks
+from basingrid.operators import conditioning, grid, networks, terrain
 from basingrid.plans import terrain as jobs
 from tests.support import frame, rows_of
 
@@ -75,6 +74,24 @@ class Walked:
                     heapq.heappush(queue, (max(level, self.z[other]), other))
         return {cell: (level, level - self.z[cell]) for cell, level in levels.items()}
 
+    def conditioned(self):
+        """Replace the elevation by its fill, and let flats drain by the fewest steps."""
+        surface = np.full(np.max(list(self.z), axis=0) + 1, np.nan)
+        for cell, (level, _) in self.filled().items():
+            surface[cell] = level
+        filled = Walked(surface)
+        level_with = {
+            c: [n for n in self.neighbours(c) if surface[n] == surface[c]] for c in self.z
+        }
+        steps = {c: 0 for c in self.z if c in filled.flow or len(self.neighbours(c)) < 8}
+        for cell in (queue := list(steps)):
+            reached = [other for other in level_with[cell] if other not in steps]
+            steps |= dict.fromkeys(reached, steps[cell] + 1)
+            queue += reached
+        filled.flow |= {c: (min(level_with[c], key=steps.get), 0) for c in self.z if steps[c]}
+        total = Counter(cell for start in self.z for cell, _ in filled.path(start))
+        return {c: (surface[c], *filled.flow.get(c, [(None, None)])[0], total[c]) for c in self.z}
+
 
 def assert_cells(result, expected):
     actual = {(row[1], row[2]): row[3:] for row in result.collect()}
@@ -154,10 +171,29 @@ def test_depressions_fill_to_their_spill_level(spark, either_solver):
     rng = np.random.default_rng(4)
     craters = rng.integers(0, 30, (22, 19)) + np.pad(np.zeros((18, 15)), 2, constant_values=6)
     craters[rng.random(craters.shape) < 0.005] = np.nan
-    filled = terrain.fill_depressions(frame(spark, as_blocks(craters), "dem_blocks"), side=6)
+    filled = conditioning.fill_depressions(frame(spark, as_blocks(craters), "dem_blocks"), side=6)
     assert_cells(filled, Walked(craters).filled())
 
 
+@pytest.mark.parametrize("side", [5, 256])
+def test_water_crosses_filled_lakes_by_the_shortest_way_round_their_islands(spark, side):
+    rng = np.random.default_rng(6)
+    lakes = np.pad(rng.choice([0.0, 1, 2, 7, 9], (13, 11)), 1, constant_values=8)
+    lakes[0, 2], lakes[4, 1:9], lakes[13, 11] = 5, 9, np.nan
+    lakes[12:, 10], lakes[12, 11] = 8, 8
+    twice = frame(spark, [*as_blocks(lakes)] * 2, "dem_blocks")
+    expected = Walked(lakes).conditioned()
+    assert_cells(conditioning.conditioned_flow(twice, side), expected)
+    assert sum(total for _, row, _, total in expected.values() if row is None) == len(expected)
+
+
+def test_blocks_in_degrees_are_not_taken_for_metres(spark):
+    rows = [*as_blocks(np.array([[2.0, 1]]), "metres"), *as_blocks(np.array([[2.0, 1]]), "degrees")]
+    crs = "if(huc = 'metres', 'EPSG:3857', 'EPSG:4326') as crs"
+    tiles = terrain.terrain_tiles(frame(spark, rows, "dem_blocks").selectExpr("*", crs))
+    assert rows_of(tiles, "huc") == [("metres",)]
+
+
 def test_basins_on_the_same_ground_do_not_mix(spark, valley, monkeypatch):
     monkeypatch.setattr(networks, "TASK_ROWS", 60)
     both = frame(spark, [*as_blocks(valley), *as_blocks(-valley[:12, :4], "b")], "dem_blocks")
@@ -178,23 +214,17 @@ def test_terrain_tiles_cover_the_grid_even_where_blocks_are_absent(blocks):
     tiles.unpersist()
 
 
-def test_flood_indexes_follow_mannings_formula(spark):
-    schema = (
-        "finalelevationstream_n double, distancestream_n double, finalcontribarea_n double, "
-        "streamslope_n double, accumulation double, cell_size double"
-    )
-    rows = [(0, 0, 0, None, 100, 10), (30, 40, 99, 0.01, 1, 10), (None, None, None, None, 1, 10)]
-    on_stream, on_bank, lost = rows_of(
-        frame(spark, rows, schema),
-        "finalelevationstream_n",
-        hydraulics.geomorphic_flood_index("n"),
-        hydraulics.riverine_flood_index("n", F.lit(8.0)),
-    )
+def test_flood_indexes_follow_mannings_formula():
+    cells = np.array([(0, 0, 100, math.nan), (30, 40, 100, 0.01), [math.nan] * 4])
+    banks = Banks(*cells.T, cell_size=10)
+    on_stream, on_bank, lost = zip(banks.geomorphic_flood_index(), banks.riverine_flood_index(8))
     capacity = 1200 * (1200 / 100) ** (2 / 3) * 0.1 / 0.05
     depth = (8 * 0.0254 * 10_000 / 86_400 * 0.05 / (10 * 0.1)) ** (3 / 5)
-    assert on_bank[1:] == pytest.approx((math.log(10_000 / capacity), math.log(depth / 30)))
-    assert on_stream[1] > on_bank[1] and on_stream[2] > on_bank[2]
-    assert lost == (None, None, None)
+    assert on_bank == pytest.approx((math.log(10_000 / capacity), math.log(depth / 30)))
+    assert on_stream[0] > on_bank[0] and on_stream[1] > on_bank[1]
+    assert np.isnan(
+        [*lost, *banks.riverine_flood_index(None), *banks.riverine_flood_index(0)]
+    ).all()
 
 
 def test_flood_indexes_fall_with_height_and_rise_with_rarer_flows(spark, tiny_dir):
