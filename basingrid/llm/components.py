@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,10 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basingrid.kernels.batches import stretches
 from basingrid.operators.joins import join_facts
+from basingrid.schemas import columns_of_type
 from basingrid.workspace import materialize_table
 
-# What is left of a graph is finished in a task once it has no more links than this.
+# About as many links as a task holds at a time.
 TASK_LINKS = 500_000
 
 
@@ -29,11 +32,23 @@ def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[is_leaf], nodes[parents][is_leaf]
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        links = pa.Table.from_batches(batches)
-        nodes, roots = stars(links["a"].to_numpy(), links["b"].to_numpy())
-        yield pa.record_batch({"node": nodes, "root": roots})
+def _merges(links: DataFrame, task_links: int, seed: int) -> DataFrame:
+    """For every linked node, the first in a random order of those that some task connects it to."""
+    # An odd factor permutes the 64-bit numbers, and its inverse gives the nodes back.
+    odd = random.Random(seed).getrandbits(64) | 1
+    factor, inverse = np.array([odd, pow(odd, -1, 1 << 64)], np.uint64).view(np.int64)
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in stretches(batches, task_links):
+            for start in range(0, len(stretch), task_links):
+                ends = stretch.slice(start, task_links).columns
+                leaves, firsts = stars(*(end.to_numpy() * factor for end in ends))
+                nodes, ranks = (np.append(ranks, np.unique(firsts)) for ranks in (leaves, firsts))
+                yield pa.record_batch([nodes * inverse, ranks * inverse, ranks], names)
+
+    names = ["node", "root", "rank"]
+    proposed = links.mapInArrow(propose, columns_of_type(names, "bigint"))
+    return proposed.groupBy("node").agg(F.min_by("root", "rank").alias("root"))
 
 
 def _rename(rows: DataFrame, column: str, roots: DataFrame, spread_by: str) -> DataFrame:
@@ -46,27 +61,22 @@ def _rename(rows: DataFrame, column: str, roots: DataFrame, spread_by: str) -> D
 def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """``(node, root)`` for ``links(a, b)``, where the root is one node of the component.
 
-    A node without a row is its own root. While the graph is large, every node merges into the
-    neighbour that a hash puts first. This shrinks it by a constant factor however long its paths
-    are (Lacki and others, 2018), and a hub's links are combined before they are shuffled.
+    Every node that is linked to another has a row. In each pass, tasks connect the links that they
+    hold, and every node merges into the first, in a random order, that it is connected to. This
+    shrinks the graph by at least a constant factor however long its paths are (Lacki and others,
+    2018), and a hub's links are combined before they are shuffled.
     """
     merges = []
     links = materialize_table(links.where("a != b").select("a", "b"))
-    while links.count() > task_links:
-        first = F.expr(f"if(xxhash64({len(merges)}, a) < xxhash64({len(merges)}, b), a, b)")
-        merged = materialize_table(
-            links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("root"))
-            .groupBy("node")
-            .agg(F.min_by("root", F.xxhash64(F.lit(len(merges)), "root")).alias("root"))
-        )
-        merges.append(merged)
+    while not links.isEmpty():
+        merges.append(merged := materialize_table(_merges(links, task_links, len(merges))))
         links = materialize_table(
             _rename(_rename(links, "a", merged, "b"), "b", merged, "a")
             .where("a != b")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
-    roots = links.coalesce(1).mapInArrow(_finish, "node bigint, root bigint")
+    roots = merges.pop() if merges else links.toDF("node", "root")
     for merged in reversed(merges):
         roots = _rename(merged, "root", roots, "node")
     return roots.select("node", "root")

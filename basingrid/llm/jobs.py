@@ -69,7 +69,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     """One column of the ``labels`` table, as ``(doc_id, label)``."""
-    return read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.select("doc_id", F.col(column).alias("label"))
 
 
 def load_vocabulary(rank_file: str | None = None) -> bpe.Vocabulary:

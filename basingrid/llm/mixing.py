@@ -131,8 +131,8 @@ def _last_draws(sizes: DataFrame, plan: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
     def spent_before(order: str) -> Column:
-        earlier = Window.partitionBy("path").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.zeroifnull(F.sum("n_tokens").over(earlier))
+        in_order = Window.partitionBy("path").orderBy(order)
+        return F.sum("n_tokens").over(in_order) - F.col("n_tokens")
 
     last_parts = (
         drawn.groupBy("path", "rest", "part")
@@ -176,4 +176,6 @@ def mix_sources(docs: DataFrame, recipe: Recipe, epoch: str | None = "epoch") ->
     copies = join_facts(rows, cuts, ["path"], "inner", spread_by=["doc_id"]).select(
         "row", F.posexplode(F.array_repeat(F.lit(0), n_copies))
     )
-    return unpack_row(copies.withColumnRenamed("pos", epoch), epoch) if epoch else unpack_row(copies)
+    if epoch is None:
+        return unpack_row(copies)
+    return unpack_row(copies.withColumnRenamed("pos", epoch), epoch)

@@ -39,9 +39,11 @@ class BoostedTrees:
         return self.leaves[trees, nodes - n_leaves].sum(axis=1)
 
     def margin(self, x: Column) -> Column:
-        """The log-odds for an array of features. The trees are constants, so the plan stays small."""
+        """The log-odds for an array of features. Trees as constants keep the plan small."""
         n_trees, n_leaves = self.leaves.shape
-        features, thresholds = (literal_array(a.flat, "int") for a in (self.features, self.thresholds))
+        features, thresholds = (
+            literal_array(a.flat, "int") for a in (self.features, self.thresholds)
+        )
         leaves = literal_array(self.leaves.flat, "double")
 
         def add_tree(total: Column, root: Column) -> Column:
@@ -112,4 +114,6 @@ def calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 def threshold_for(chances: np.ndarray, labels: np.ndarray, precision: float) -> float:
     """The lowest threshold, from a half up, above which the examples have this precision."""
     cuts = np.unique(np.append(chances[chances > 0.5], 0.5))
-    return float(next(c for c in cuts if labels[chances > c].sum() >= precision * (chances > c).sum()))
+    return float(
+        next(c for c in cuts if labels[chances > c].sum() >= precision * (chances > c).sum())
+    )

@@ -106,7 +106,9 @@ LOOSE = (
         rf"[a-z0-9-]++(?:{_DOT}[a-z0-9-]++){{1,8}}+",
         _like(r"(?i)\W(?:com|org|net|edu|gov|info|io|uk|de|fr|es)$"),
     ),
-    Generator("ip", "[0-9]", rf"(?<![0-9])[0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}}(?![0-9])", _is_ip),
+    Generator(
+        "ip", "[0-9]", rf"(?<![0-9])[0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}}(?![0-9])", _is_ip
+    ),
     Generator(
         "ip",
         "[0-9]",
@@ -116,8 +118,8 @@ LOOSE = (
     Generator(
         "card",
         "[0-9]",
-        r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ .-])(?:[0-9]{6}\1[0-9]{5}|(?:[0-9]{4}\1){2}[0-9]{4}))"
-        r"(?![0-9])",
+        r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ .-])"
+        r"(?:[0-9]{6}\1[0-9]{5}|(?:[0-9]{4}\1){2}[0-9]{4}))(?![0-9])",
         _passes_luhn,
     ),
     Generator(
@@ -171,7 +173,9 @@ def _matches(text: Column, generator: Generator) -> Column:
 def propose(text: Column, generators: Sequence[Generator]) -> Column:
     """The matches of all generators, in code points from 0 with the end left out."""
     found = (
-        F.when(text.rlike(needs), F.concat(*(_matches(text, g) for g in group))).otherwise(_nothing())
+        F.when(
+            text.rlike(needs), F.concat(*(_matches(text, g) for g in group))
+        ).otherwise(_nothing())
         for needs, group in itertools.groupby(generators, lambda generator: generator.needs)
     )
     return F.concat(*found)
@@ -185,7 +189,9 @@ def wide(text: Column) -> Column:
 def part_of(wide_text: Column, start: Column, end: Column) -> Column:
     """The code points of a ``wide`` text from ``start`` up to ``end``."""
     # The decoder takes away one byte order mark, which must not be one of the text's own.
-    marked = F.concat(F.lit(b"\0\0\xfe\xff"), F.substring(wide_text, 4 * start + 1, 4 * (end - start)))
+    marked = F.concat(
+        F.lit(b"\0\0\xfe\xff"), F.substring(wide_text, 4 * start + 1, 4 * (end - start))
+    )
     return F.decode(marked, "UTF-32")
 
 

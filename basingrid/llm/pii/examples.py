@@ -84,6 +84,8 @@ LOOK_ALIKES = (
     "{word}-{word}-{word}-{word}-####",
     "/{word}/##########/{hex32}",
 )
+_FILLER = " {word}" * 3
+_TAILS = (" ", f",{_FILLER} ", f".{_FILLER}\n", *[f"{_FILLER} "] * 3)
 _ALPHABETS = {
     "hex": string.hexdigits[:16],
     "upper": string.ascii_uppercase,
@@ -143,7 +145,7 @@ def _snippet(random: Random) -> dict:
         value = _fill(layout, random)
         if kind:
             spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
-        tail = random.choice((" ", ", {word} {word} {word} ", ". {word} {word} {word}\n") + (" {word}" * 3 + " ",) * 3)
+        tail = random.choice(_TAILS)
         text += value + '"' * lead.endswith('"') + _fill(tail, random)
     return {"text": text, "spans": spans}
 

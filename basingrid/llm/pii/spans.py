@@ -20,7 +20,7 @@ SPANS = "array<struct<kind: string, start: int, end: int, certain: boolean, prob
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Trees, the line that calibrates their margin, and the probability that each kind must pass."""
+    """Trees, the line that calibrates their margin, and the probability each kind must pass."""
 
     trees: BoostedTrees
     scale: float
@@ -56,9 +56,13 @@ def fit_span_model(
     """
     is_true = F.exists("spans", lambda s: F.struct(*_place(s)) == F.struct("kind", "start", "end"))
     examples = materialize(
-        annotated.select("spans", F.xxhash64(_text()).alias("id"), F.inline_outer(candidates(_text())))
+        annotated.select(
+            "spans", F.xxhash64(_text()).alias("id"), F.inline_outer(candidates(_text()))
+        )
         .where("kind is not null")
-        .withColumns({"label": F.coalesce(is_true, F.lit(False)), "held_out": F.pmod("id", F.lit(3)) == 0})
+        .withColumns(
+            {"label": F.coalesce(is_true, F.lit(False)), "held_out": F.pmod("id", F.lit(3)) == 0}
+        )
         .drop("spans")
     )
     rows = draw_rows(examples, max_candidates, "id", "kind", "start", "end").collect()
@@ -71,13 +75,17 @@ def fit_span_model(
     margins, labels, kinds = trees.margins(x[held_out]), labels[held_out], kinds[held_out]
     scale, shift = calibrate(margins, labels)
     chances = sigmoid(scale * margins + shift)
-    thresholds = {k: threshold_for(chances[kinds == k], labels[kinds == k], precision) for k in KINDS}
+    thresholds = {
+        k: threshold_for(chances[kinds == k], labels[kinds == k], precision) for k in KINDS
+    }
     return SpanModel(trees, scale, shift, thresholds)
 
 
 def _sort_by(spans: Column, *keys) -> Column:
     """The spans in the order of some functions of a span."""
-    keyed = F.transform(spans, lambda span: F.struct(*(key(span) for key in keys), span.alias("span")))
+    keyed = F.transform(
+        spans, lambda span: F.struct(*(key(span) for key in keys), span.alias("span"))
+    )
     return F.sort_array(keyed).getField("span")
 
 

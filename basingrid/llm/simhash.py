@@ -225,7 +225,7 @@ def near_duplicate_groups(
         prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     )
     roots = connected_components(link_fingerprints(points, max_distance))
-    members = roots.selectExpr("explode(array(node, root)) as fingerprint", "root").distinct()
+    members = roots.withColumnRenamed("node", "fingerprint")
     grouped = materialize(
         join_facts(points, members, ["fingerprint"], "left", spread_by=["first"])
         .where("n > 1 or root is not null")

@@ -9,7 +9,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,15 +22,18 @@ SLICE_BYTES = 1 << 19
 # What a row counts as at least, so that a slice of short texts has a bounded number of rows.
 ROW_BYTES = 128
 
-_WITHOUT_PUNCTUATION = np.arange(256, dtype=np.uint8)
-_WITHOUT_PUNCTUATION[list(string.punctuation.encode())] = ord(" ")
+TERM_HASH_BITS = 40
+
+# Per ASCII character, and once more for all others, whether it can be part of a term.
+_IS_IN_TERM = np.array([chr(n) not in string.whitespace + string.punctuation for n in range(129)])
+_HASH_BASE = 0x9E3779B97F4A7C15
 
 Kernel = Callable[..., Mapping[str, np.ndarray | pa.Array]]
 
 
 def text_or_empty(name: str = "text") -> Column:
-    """A text column in which null is the empty text."""
-    return F.coalesce(F.col(quoted(name)), F.lit(""))
+    """A text column in which null is the empty text, and bytes that are no UTF-8 are U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(quoted(name)), F.lit("")))
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -80,12 +82,6 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def from_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
-    """The inverse of ``utf8_bytes``, as a string or binary array."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
-
-
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All runs of characters other than ASCII white space, in order, and the text of each."""
     parts = pc.ascii_split_whitespace(texts)
@@ -94,20 +90,36 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return (words, owners) if is_word.all() else (words.filter(is_word), owners[is_word])
 
 
-def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct terms as (text, 64-bit hash, occurrences), ordered by text and hash.
+def _span_hashes(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The polynomial hash of many spans of one array, from a single running sum."""
+    bases = (_HASH_BASE, pow(_HASH_BASE, -1, 1 << 64))
+    powers, inverses = (np.full(len(letters), base, np.uint64).cumprod() for base in bases)
+    sums = np.append(np.uint64(0), np.cumsum((letters + 1) * powers))
+    hashes = (sums[ends] - sums[starts]) * inverses[starts]
+    return (hashes ^ hashes >> np.uint64(29)) * np.uint64(_HASH_BASE)
+
+
+def hashed_terms(
+    texts: pa.Array, stem_lengths: Sequence[int] = ()
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct terms as (text, hash, occurrences), ordered by text and hash.
 
-    A term is a case-folded run of characters other than ASCII white space and punctuation.
+    A term is a case-folded run of characters other than ASCII white space and punctuation. The
+    beginnings of longer runs, at each of the ``stem_lengths``, are terms of their own.
     """
-    data, offsets = utf8_bytes(texts)
-    words, owners = split_words(from_bytes(_WITHOUT_PUNCTUATION.take(data), offsets, pa.string()))
-    coded = words.dictionary_encode()
-    spellings = coded.dictionary.to_numpy(zero_copy_only=False)
-    folded = map(str.encode, map(str.casefold, spellings))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, folded), np.uint64, len(spellings))
-    hashes, terms = np.unique(hashes.view(np.int64), return_inverse=True)
-    pairs, counts = np.unique(owners << 32 | terms[coded.indices.to_numpy()], return_counts=True)
-    return pairs >> 32, hashes[pairs & 0xFFFFFFFF], counts
+    folded = [f"{text.casefold()} " for text in texts.to_pylist()]
+    letters = np.frombuffer("".join(folded).encode("utf-32-le"), "<u4")
+    edges = np.flatnonzero(np.diff(_IS_IN_TERM.take(letters, mode="clip"), prepend=False))
+    starts, ends = edges[::2], edges[1::2]
+    stems = [starts[ends - starts > length] for length in stem_lengths]
+    firsts = np.concatenate([starts, *stems])
+    lasts = np.concatenate([ends, *map(np.add, stems, stem_lengths)])
+    hashes = _span_hashes(letters, firsts, lasts)
+    hashes[len(starts) :] = ~hashes[len(starts) :]
+    hashes = (hashes >> np.uint64(64 - TERM_HASH_BITS)).astype(np.int64)
+    owners = np.cumsum([*map(len, folded)]).searchsorted(firsts, "right")
+    pairs, counts = np.unique(owners << TERM_HASH_BITS | hashes, return_counts=True)
+    return pairs >> TERM_HASH_BITS, pairs & (1 << TERM_HASH_BITS) - 1, counts
 
 
 class SparseRows(NamedTuple):

@@ -3,8 +3,9 @@
     P(grade > k) = sigmoid(w . x - threshold_k),   threshold_0 < threshold_1 < ...
 
 One weight vector serves all thresholds, so the chances of the grades cannot contradict each other.
-``x`` holds ``1 + ln(occurrences)`` for the terms that a text contains. Weights are never negative,
-so padding an insult with harmless text does not hide it.
+``x`` holds ``1 + ln(occurrences)`` for the words that a text contains and for their stems, by which
+an insult is known in forms that no labelled text had. Weights are never negative, so padding an
+insult with harmless text does not hide it.
 """
 
 from __future__ import annotations
@@ -14,27 +15,29 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basingrid.llm.learning import Adam, labelled_sample, sigmoid
 from basingrid.llm.texts import SparseRows, hashed_terms, map_slices, text_or_empty
-from basingrid.workspace import materialize
+from basingrid.workspace import materialize_table
 
+STEM_LENGTHS = (4, 5, 6, 7)
 MIN_THRESHOLD_GAP = 1e-3
-_TERM_COUNTS = "columns array<bigint>, values array<float>"
+_TERMS = "columns array<bigint>"
 
 
 def _term_counts(texts: pa.Array) -> SparseRows:
-    owners, hashes, counts = hashed_terms(texts)
+    owners, hashes, counts = hashed_terms(texts, STEM_LENGTHS)
     return SparseRows(len(texts), owners, hashes, 1 + np.log(counts))
 
 
 def _restrict(x: SparseRows, terms: np.ndarray) -> SparseRows:
     """Only the entries of the given sorted term hashes, each in the column of its place there."""
-    known = np.isin(x.columns, terms) if len(terms) else np.zeros(len(x.rows), bool)
-    columns = np.searchsorted(terms, x.columns[known])
-    return SparseRows(x.n_rows, x.rows[known], columns, x.values[known])
+    places = pc.index_in(x.columns, pa.array(terms, pa.int64())).fill_null(-1).to_numpy()
+    known = places >= 0
+    return SparseRows(x.n_rows, x.rows[known], places[known].astype(np.int64), x.values[known])
 
 
 @dataclass(frozen=True)
@@ -84,8 +87,11 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     misses = total - hits
     evidence = hits * F.log(hits / total / prior)
     evidence += F.zeroifnull(misses * F.log(misses / total / (1 - prior)))
+    counted = map_slices(
+        examples, lambda t: _term_counts(t).to_lists(), [F.col("text")], _TERMS, keep=["label"]
+    )
     best = (
-        examples.select("label", F.explode("columns").alias("term"))
+        counted.select("label", F.explode("columns").alias("term"))
         .groupBy("term")
         .agg(F.count_if(is_toxic).alias("hits"), F.count("*").alias("total"))
         .where((hits > 1) & (hits > prior * total))
@@ -117,27 +123,23 @@ def fit_toxicity(
     no term tells the classes apart, as without labels, the model finds everything harmless.
     """
     sample = labelled_sample(docs, labels, max_labelled)
-    keys = ["doc_id", "label"]
-    examples = materialize(
-        map_slices(
-            sample, lambda t: _term_counts(t).to_lists(), [text_or_empty()], _TERM_COUNTS, keep=keys
-        )
-    )
+    examples = materialize_table(sample.select("doc_id", "label", text_or_empty().alias("text")))
     terms = _telling_terms(examples, max_terms)
     if not len(terms):
         return OrdinalModel(terms, np.zeros(0), np.array([np.inf]))
 
     restricted = map_slices(
         examples,
-        lambda *lists: _restrict(SparseRows.from_lists(*lists), terms).to_lists(),
-        [F.col("columns"), F.col("values")],
-        _TERM_COUNTS,
+        lambda texts: _restrict(_term_counts(texts), terms).to_lists(),
+        [F.col("text")],
+        "columns array<int>, values array<float>",
+        keep=["doc_id", "label"],
     )
     table = restricted.toArrow().sort_by("doc_id")
     x = SparseRows.from_lists(table["columns"].combine_chunks(), table["values"].combine_chunks())
     grades = table["label"].to_numpy().clip(0)
     weights, thresholds = fit_cumulative_link(x, grades, len(terms), penalty)
-    if grades.max() == 1 < derived_grades:
+    if grades.max() == 1 < derived_grades and weights.any():
         # The second fit sees only the terms that the first needed to tell the classes apart.
         grades = _split_into_grades(x.times(weights), grades > 0, derived_grades)
         x, terms = _restrict(x, np.flatnonzero(weights)), terms[weights > 0]

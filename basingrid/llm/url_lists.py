@@ -76,7 +76,9 @@ def validity_intervals(entries: DataFrame, era_days: float = 30) -> DataFrame:
         .agg(F.min("valid_from").alias("era"))
         .withColumn("next_era", F.lead("era").over(Window.partitionBy(*_RULE).orderBy("era")))
     )
-    following = F.lead("valid_from").over(Window.partitionBy(*_RULE, "stretch").orderBy("valid_from"))
+    following = F.lead("valid_from").over(
+        Window.partitionBy(*_RULE, "stretch").orderBy("valid_from")
+    )
     return (
         changes.join(eras.hint("merge"), [*_RULE, "stretch"])
         .withColumn("valid_to", F.least(following, "next_era", "entry.expires_at"))
@@ -86,7 +88,7 @@ def validity_intervals(entries: DataFrame, era_days: float = 30) -> DataFrame:
 
 
 def _lookups(captures: DataFrame, max_labels: int, max_segments: int) -> DataFrame:
-    """Every ``key`` under which a capture could be listed, down to the depth of the deepest rule."""
+    """Every ``key`` under which a capture could be listed, as deep as the deepest rule."""
     return (
         captures.withColumns(_labels_and_segments("url"))
         .where("size(labels) > 0 and fetched_at is not null")
@@ -138,7 +140,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame, era_days: float = 30
         .groupBy(*_CAPTURE)
         .agg(F.max(precedence).alias("verdict"))
     )
-    rows = captures.select(*_CAPTURE, whole_row(captures))
-    judged = join_facts(rows, verdicts, _CAPTURE, "left", spread_by=["row"])
+    # A row is hashed as text, since Spark hashes no maps.
+    rows = captures.select(*_CAPTURE, whole_row(captures)).selectExpr("*", "hash(string(row)) mark")
+    judged = join_facts(rows, verdicts, _CAPTURE, "left", spread_by=["mark"])
     judged = judged.select("row", "verdict.*").fillna({"blocked": False})
     return unpack_row(judged, "blocked", "rule", "list_name", "listed_at")

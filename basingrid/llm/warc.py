@@ -62,7 +62,8 @@ def warc_records(pages: DataFrame, fetched_at: Column, min_revisit_bytes: int =
     included. Null html is an empty payload, and a null URL is ``about:blank``.
     """
     escaped = F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A")
-    in_utc = F.convert_timezone(None, F.lit("UTC"), F.coalesce(fetched_at, F.timestamp_seconds(F.lit(0))))
+    instant = F.coalesce(fetched_at, F.timestamp_seconds(F.lit(0)))
+    in_utc = F.convert_timezone(None, F.lit("UTC"), instant)
     rows = pages.select(
         "page_id",
         F.coalesce(escaped, F.lit("about:blank")).alias("url"),
@@ -78,7 +79,9 @@ def warc_records(pages: DataFrame, fetched_at: Column, min_revisit_bytes: int =
     )
     revisits = F.expr("(page_id > original) is true")
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.octet_length("payload")}
-    block = F.concat(_lines("HTTP/1.1 200 OK", http), F.when(revisits, "").otherwise(F.col("payload")))
+    block = F.concat(
+        _lines("HTTP/1.1 200 OK", http), F.when(revisits, "").otherwise(F.col("payload"))
+    )
     fields = {
         "WARC-Type": F.when(revisits, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id("page_id"),
@@ -139,7 +142,7 @@ class _Split:
         return fields, header.end(), header.end() + int(length) + len(_BLANK_LINE)
 
     def _inflate(self, offset: int) -> tuple[bytes, int | None]:
-        """The content of the gzip member at an offset and its end, which is None if it is broken."""
+        """The content of the gzip member at an offset and its end, or None if it is broken."""
         inflater, parts = zlib.decompressobj(zlib.MAX_WBITS + 16), []
         try:
             while not inflater.eof and (piece := self._read(offset, 1 << 14)):

@@ -39,7 +39,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row its token ids, and the hash of what they decode to as proof of the round trip."""
+    """Give each row its token ids, and the hash of what they decode to, as proof."""
     vocabulary = jobs.load_vocabulary()
     encoded = bpe.encode(docs, vocabulary, ["doc_id", "lang", "source"])
     return bpe.decode(encoded, vocabulary).select(

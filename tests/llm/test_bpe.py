@@ -62,13 +62,17 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, expected_ids, shard_byt
     docs = documents(spark, texts).withColumn("token_ids", F.lit("theirs"))
     encoded = bpe.encode(docs.union(docs), vocabulary, shard_bytes=shard_bytes)
     result = rows_of(bpe.decode(encoded, vocabulary), "doc_id", "token_ids", "decoded")
-    expected = [(n, expected_ids(text or ""), (text or "").encode()) for n, text in enumerate(texts)]
+    expected = [
+        (n, expected_ids(text or ""), (text or "").encode()) for n, text in enumerate(texts)
+    ]
     assert result[::2] == result[1::2] == expected
 
 
 def test_unknown_ids_decode_to_null_and_no_rows_to_no_rows(spark, vocabulary):
     lists = [None, [], [64], [64, None], [-1], [50_256]]
-    decoded = bpe.decode(frame(spark, list(enumerate(lists)), "n int, token_ids array<int>"), vocabulary)
+    decoded = bpe.decode(
+        frame(spark, list(enumerate(lists)), "n int, token_ids array<int>"), vocabulary
+    )
     assert rows_of(decoded, "n", "decoded") == list(enumerate([b"", b"", b"a", None, None, None]))
     assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).isEmpty()
 

@@ -29,7 +29,9 @@ PLAIN = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
     "card": (r"[0-9]([ -]?[0-9])+", lambda value: is_card(re.findall("[0-9]", value))),
-    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= len(re.findall("[0-9]", value)) <= 15),
+    "phone": (
+        r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= len(re.findall("[0-9]", value)) <= 15
+    ),
 }
 
 
@@ -54,7 +56,9 @@ def spans_of(spark, model, texts):
 
 
 def test_certain_spans_are_those_of_the_plain_patterns(spark, model):
-    pieces = ["a@b.c", "_d", "@", ".", " ", "-", "+1", "(555)", "255", "256", "007", "1.2", "😀é", "\n"]
+    pieces = [
+        "a@b.c", "_d", "@", ".", " ", "-", "+1", "(555)", "255", "256", "007", "1.2", "😀é", "\n"
+    ]
     pieces += ["4111111111111111", "4111 1111-1111 1111", "+44 20 7946 0000", "192.0.2.1", "0"]
     draw = random.Random(0)
     texts = [*ODD_TEXTS[:-2], "a@b.c_d@e.f", "0000255.0.00.1", "4111111111111111@a.b"]
@@ -100,7 +104,9 @@ def test_personal_data_is_replaced_and_look_alikes_stay(spark, model):
 
 
 def test_very_long_runs_and_very_many_spans_are_handled_whole(spark, model):
-    runs = ["7" * 300_000, "7 " * 150_000, "1." * 30_000, "a" * 300_000 + " @", "+1" + "(" * 300_000]
+    runs = [
+        "7" * 300_000, "7 " * 150_000, "1." * 30_000, "a" * 300_000 + " @", "+1" + "(" * 300_000
+    ]
     texts = ["a@" + "b." * 100_000 + "c", "é a@b.c " * 30_000, *runs]
     found = spans_of(spark, model, texts)
     assert [sum(span.certain for span in spans) for spans in found] == [1, 30_000, 0, 0, 7500, 0, 0]
@@ -138,7 +144,9 @@ def test_calibration_recovers_the_true_odds_and_thresholds_meet_the_precision():
     labels = random.random(len(margins)) < sigmoid(0.5 * margins - 1)
     assert calibrate(margins, labels) == pytest.approx((0.5, -1), abs=0.05)
     chances, truth = np.array([0.2, 0.6, 0.7, 0.8, 0.9]), np.array([1, 0, 0, 1, 1], bool)
-    assert [threshold_for(chances, truth, precision) for precision in (0.5, 0.6, 1)] == [0.5, 0.6, 0.7]
+    assert [
+        threshold_for(chances, truth, precision) for precision in (0.5, 0.6, 1)
+    ] == [0.5, 0.6, 0.7]
 
 
 def test_the_job_reports_every_document(spark, data_dir):

@@ -30,7 +30,9 @@ def test_every_stage_does_its_part_and_a_second_run_redoes_nothing(spark, data_d
     assert not unique.where(EMAIL).isEmpty()
     assert redacted.where(f"{EMAIL} or n_chars != length(text)").isEmpty()
     assert mixed.subtract(redacted).isEmpty() and not redacted.subtract(mixed).isEmpty()
-    hashes = [(n, hashlib.sha256(t.encode()).hexdigest()) for n, t in rows_of(mixed, "doc_id", "text")]
+    hashes = [
+        (n, hashlib.sha256(t.encode()).hexdigest()) for n, t in rows_of(mixed, "doc_id", "text")
+    ]
     assert rows_of(tokens, "doc_id", "decoded_sha256") == hashes
 
     assert corpus_pipeline.run(spark, data_dir, output).count() == len(hashes)

@@ -25,7 +25,9 @@ def machine_and_rows():
 def test_the_sum_of_squares_equals_the_sum_over_all_pairs(machine_and_rows):
     machine, dense, x = machine_and_rows
     pairs = np.einsum("ni,ij,nj->n", dense, np.triu(machine.factors.T @ machine.factors, 1), dense)
-    np.testing.assert_allclose(machine.margins(x)[0], machine.bias + dense @ machine.weights + pairs)
+    np.testing.assert_allclose(
+        machine.margins(x)[0], machine.bias + dense @ machine.weights + pairs
+    )
 
 
 def test_gradients_are_the_slopes_of_the_loss(machine_and_rows):
@@ -69,7 +71,9 @@ def test_without_labels_everything_is_a_tie(spark):
     assert rows_of(score_quality(docs, model), "score", "predicted") == [(0.5, 1)] * 2
 
 
-def test_held_out_documents_are_scored_well_and_their_labels_play_no_part(spark, data_dir, tmp_path):
+def test_held_out_documents_are_scored_well_and_their_labels_play_no_part(
+    spark, data_dir, tmp_path
+):
     scored = by_id(jobs.score_document_quality(spark, data_dir))
     assert all(row.held_out == (zlib.crc32(b"%d" % key) % 3 == 1) for key, row in scored.items())
     labels = stored_rows(data_dir, "labels")

@@ -79,7 +79,9 @@ def test_covering_finds_a_planted_concept_despite_wrong_labels():
 
 
 def test_the_first_rule_that_holds_is_the_reason(spark):
-    shouts, long_words = Condition("capital_share", True, 0.5), Condition("mean_word_length", True, 1)
+    shouts, long_words = Condition("capital_share", True, 0.5), Condition(
+        "mean_word_length", True, 1
+    )
     rules = DecisionList(((shouts, Condition("digit_share", False, 1e-05)), (long_words,)))
     judged = judge_quality(documents(spark, [prose(50).upper(), prose(50)]), rules)
     assert rows_of(judged, "doc_id", "rejected_by") == [
@@ -124,6 +126,8 @@ def test_rules_learned_on_some_labels_hold_for_the_others(spark, data_dir):
 
 def test_the_job_reports_every_document(spark, data_dir):
     judged = by_id(jobs.apply_quality_rules(spark, data_dir))
-    expected = {row["doc_id"]: plain_counts(row["text"]) for row in stored_rows(data_dir, "documents")}
+    expected = {
+        row["doc_id"]: plain_counts(row["text"]) for row in stored_rows(data_dir, "documents")
+    }
     assert {key: tuple(row[name] for name in COUNTS) for key, row in judged.items()} == expected
     assert any(not row.kept and not row.base_failed for row in judged.values())

@@ -61,7 +61,9 @@ def test_fingerprints_follow_their_definition(spark, length):
 @pytest.mark.parametrize("segment_bits", [2, 4, 8])
 def test_manhattan_distance_is_that_of_the_counts_and_never_above_hamming(segment_bits):
     a, b = np.random.default_rng(0).integers(-(2**63), 2**63, (2, 500))
-    bits = [np.unpackbits(x.view(np.uint8)).reshape(500, -1, segment_bits).astype(int) for x in (a, b)]
+    bits = [
+        np.unpackbits(x.view(np.uint8)).reshape(500, -1, segment_bits).astype(int) for x in (a, b)
+    ]
     distances = simhash.manhattan_distance(a, b, segment_bits)
     assert distances.tolist() == abs((bits[0] - bits[1]).sum(axis=2)).sum(axis=1).tolist()
     assert np.all(distances <= (bits[0] != bits[1]).sum(axis=(1, 2)))
@@ -89,7 +91,9 @@ def test_a_dense_group_gives_far_fewer_links_than_pairs(spark):
 def test_components_of_a_long_path_a_hub_and_pairs(spark, task_links):
     path = np.random.default_rng(0).permutation(200).tolist()
     links = [*zip(path, path[1:]), *((-1, n) for n in range(300, 400)), (7, 7), (500, 501)] * 2
-    roots = dict(rows_of(connected_components(frame(spark, links, "a bigint, b bigint"), task_links)))
+    roots = dict(
+        rows_of(connected_components(frame(spark, links, "a bigint, b bigint"), task_links))
+    )
     nodes = {node for link in links for node in link}
     assert len({roots.get(node, node) for node in nodes}) == 3
     assert lowest_reachable(nodes, roots.items()) == lowest_reachable(nodes, links)

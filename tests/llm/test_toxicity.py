@@ -1,11 +1,16 @@
 """Ordinal regression on planted grades, and on labelled documents that it has not seen."""
 
+import re
+import string
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from basingrid.llm import jobs
-from basingrid.llm.texts import SparseRows
+from basingrid.llm.texts import SparseRows, hashed_terms
 from basingrid.llm.toxicity import fit_cumulative_link, fit_toxicity, score_toxicity
 from tests.llm.samples import LABELS, ODD_TEXTS, by_id, documents, prose
 from tests.support import frame, rows_of
@@ -38,11 +43,42 @@ def test_thresholds_stay_in_order_when_a_grade_has_no_example():
 
 def test_new_texts_get_the_grade_of_their_insult_in_any_spelling(spark, graded_model):
     texts = [f"{prose(60, 999)},{insult.upper()}!!" for insult in INSULTS]
-    rows = [row for _, row in sorted(by_id(score_toxicity(documents(spark, texts), graded_model)).items())]
+    rows = [row for _, row in sorted(
+        by_id(score_toxicity(documents(spark, texts), graded_model)).items()
+    )]
     assert [(row.toxic, row.grade) for row in rows] == [(grade > 0, grade) for grade in range(4)]
     assert [row.expected_severity for row in rows] == pytest.approx(range(4), abs=0.2)
 
 
+def test_an_insult_is_known_in_forms_that_no_example_had(spark):
+    endings = ["ed", "ing", "er", "ish", "y"]
+    texts = [f"{prose(30, n)} {f'snarl{endings[n % 5]}' * (n % 2)}" for n in range(100)]
+    docs = documents(spark, texts)
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "doc_id % 2 as label"))
+    scored = score_toxicity(documents(spark, ["you Snarlface", "a sneeze"]), model)
+    assert rows_of(scored, "doc_id", "toxic") == [(0, True), (1, False)]
+
+
+def test_terms_and_stems_are_counted_as_plain_splitting_counts_them():
+    texts = [text or "" for text in (*ODD_TEXTS, "Straße, STRASSE! stra strand-stra", prose(900))]
+    owners, hashes, counts = hashed_terms(pa.array(texts), (4, 6))
+    distinct = set()
+    for number, text in enumerate(texts):
+        words = re.findall(
+            f"[^{re.escape(string.whitespace + string.punctuation)}]+", text.casefold()
+        )
+        terms = Counter(words + [f"{w[:n]}-" for w in words for n in (4, 6) if len(w) > n])
+        assert sorted(counts[owners == number]) == sorted(terms.values())
+        distinct |= terms.keys()
+    assert len(set(hashes)) == len(distinct)
+
+
+def test_bytes_that_are_no_text_do_not_hide_an_insult(spark, graded_model):
+    # Deliberately invalid UTF-8, as crawls contain it.
+    docs = spark.sql("select 1L as doc_id, string(X'FFC3') || ' vileblight' as text")
+    assert rows_of(score_toxicity(docs, graded_model, ["doc_id"]), "grade") == [(3,)]
+
+
 def test_odd_rows_are_harmless_but_the_end_of_a_long_text_counts(spark, graded_model):
     docs = documents(spark, [*ODD_TEXTS, f"{prose(100_000)} vileblight"])
     scored = score_toxicity(docs.union(docs).withColumn("toxic", F.lit("theirs")), graded_model)
@@ -54,7 +90,9 @@ def test_yes_or_no_labels_are_split_into_grades_by_their_evidence(spark):
     texts = [" ".join([prose(30, n), *INSULTS[1 : 1 + n % 4] * (n % 4)]) for n in range(200)]
     docs = documents(spark, texts)
     model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 4 > 0) as label"))
-    assert rows_of(score_toxicity(docs, model), "doc_id", "grade") == [(n, n % 4) for n in range(200)]
+    assert rows_of(
+        score_toxicity(docs, model), "doc_id", "grade"
+    ) == [(n, n % 4) for n in range(200)]
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, None), (None, 1)], [(0, 1), (1, 1)]])

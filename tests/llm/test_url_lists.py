@@ -11,7 +11,9 @@ from basingrid.operators import joins
 from tests.llm.samples import assert_runs_no_python
 from tests.support import frame, rows_of
 
-ENTRIES = "list_name string, pattern string, action string, effective_at timestamp, expires_at timestamp"
+ENTRIES = (
+    "list_name string, pattern string, action string, effective_at timestamp, expires_at timestamp"
+)
 
 
 def day(number):
@@ -47,7 +49,9 @@ def test_entries_become_intervals(spark):
         ("a", "example.com", "block", None, None),
     ]
     intervals = validity_intervals(listed(spark, entries))
-    assert rows_of(intervals, "list_name", "key", day_of("valid_from"), day_of("valid_to"), "action") == [
+    assert rows_of(
+        intervals, "list_name", "key", day_of("valid_from"), day_of("valid_to"), "action"
+    ) == [
         ("", "example.com/x", 15, None, "block"),
         ("a", "example.com", 10, 20, "block"),
         ("a", "example.com", 100, 150, "block"),
@@ -107,7 +111,9 @@ def replayed(url, time, entries):
 def test_random_histories_match_a_replay(spark, monkeypatch, era_days, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     draw = random.Random(era_days)
-    urls = [host + path for host in ("a.example", "w.a.example", "b.example") for path in ("", "/p")]
+    urls = [
+        host + path for host in ("a.example", "w.a.example", "b.example") for path in ("", "/p")
+    ]
     actions = ("block", "allow", "remove")
     entries = [
         (draw.choice("xy"), draw.choice(urls), draw.choice(actions), n, draw.choice([None, n + 9]))
