@@ -61,12 +61,15 @@ def stored_registry(spark: SparkSession, data_dir: str, output: str) -> Versione
 def _saved_models(
     spark: SparkSession, data_dir: str, runs: DataFrame, location: str | None = None
 ) -> DataFrame:
-    """Coefficients by run: those in a table of saved models, and those logged with the runs."""
+    """Coefficients by run: those logged with it, or else those in a table of saved models."""
     if location or has_table(spark, data_dir, "run_models"):
         saved = read_table(spark, data_dir, "run_models", location)
     else:
         saved = small_frame(spark, [], SCHEMAS["run_models"])
-    return saved.unionByName(runs.select(*saved.columns)) if "terms" in runs.columns else saved
+    if "terms" not in runs.columns:
+        return saved
+    logged = runs.where("terms is not null").select(*saved.columns)
+    return logged.unionByName(saved.join(logged, "run_id", "left_anti"))
 
 
 def _report_missing_models(registry: DataFrame, output: str) -> None:
