@@ -24,6 +24,7 @@ from basingrid.llm.texts import SparseRows, hashed_terms, map_slices, text_or_em
 from basingrid.workspace import materialize_table
 
 STEM_LENGTHS = (4, 5, 6, 7)
+THINNED_COPIES = 2
 MIN_THRESHOLD_GAP = 1e-3
 _TERMS = "columns array<bigint>"
 
@@ -55,9 +56,13 @@ class OrdinalModel:
 
 
 def fit_cumulative_link(
-    x: SparseRows, grades: np.ndarray, n_columns: int, penalty: float, n_steps: int = 600
+    x: SparseRows,
+    grades: np.ndarray,
+    n_columns: int,
+    penalty: float | np.ndarray,
+    n_steps: int = 600,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds that minimise log-loss plus ``penalty`` times the weights' sum."""
+    """The weights and thresholds that minimise log-loss plus each weight times its ``penalty``."""
     # The first threshold and the gaps to each next one, whose lower bound keeps them in order.
     gaps = np.ones(max(grades.max(initial=0), 1))
     weights = np.zeros(n_columns)
@@ -77,12 +82,12 @@ def fit_cumulative_link(
     return weights, np.cumsum(gaps)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms whose excess in toxic documents has the highest likelihood ratio, sorted."""
+def _telling_terms(examples: DataFrame, max_terms: int) -> list[tuple[int, float]]:
+    """The terms whose excess in toxic documents has the highest log-likelihood ratio, with it."""
     is_toxic = F.col("label") > 0
     prior = examples.agg(F.avg(is_toxic.cast("int"))).first()[0]
     if prior in (None, 0, 1):
-        return np.zeros(0, np.int64)
+        return []
     hits, total = F.col("hits"), F.col("total")
     misses = total - hits
     evidence = hits * F.log(hits / total / prior)
@@ -95,14 +100,29 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         .groupBy("term")
         .agg(F.count_if(is_toxic).alias("hits"), F.count("*").alias("total"))
         .where((hits > 1) & (hits > prior * total))
-        .orderBy(evidence.desc(), "term")
+        .select("term", evidence.alias("evidence"))
+        .where("evidence > 0")
     )
-    return np.sort(np.array([row.term for row in best.take(max_terms)], np.int64))
+    return sorted(best.orderBy(F.desc("evidence"), "term").take(max_terms))
+
+
+def _with_thinned_copies(x: SparseRows) -> SparseRows:
+    """The rows, then ``THINNED_COPIES`` of them that each lack a random half of their terms.
+
+    Insults come in company, so a plain fit leans on the commonest and finds the others harmless
+    when they stand alone. This dropout (Wager and others, 2013) makes each carry its own weight.
+    """
+    kept = np.random.default_rng(1).random((1 + THINNED_COPIES, len(x.rows))) < 0.5
+    kept[0] = True
+    copies, entries = kept.nonzero()
+    rows = x.rows[entries] + copies * x.n_rows
+    return SparseRows(len(kept) * x.n_rows, rows, x.columns[entries], x.values[entries])
 
 
 def _split_into_grades(evidence: np.ndarray, is_toxic: np.ndarray, n_grades: int) -> np.ndarray:
-    """Grades from 1 up for equal shares of the toxic documents, by their evidence."""
-    cuts = np.quantile(evidence[is_toxic], np.arange(1, n_grades) / n_grades)
+    """Grades from 1 up by evidence, cut so that the whole toxic documents share them equally."""
+    whole = slice(len(evidence) // (1 + THINNED_COPIES))
+    cuts = np.quantile(evidence[whole][is_toxic[whole]], np.arange(1, n_grades) / n_grades)
     return is_toxic * (1 + np.searchsorted(np.unique(cuts), evidence))
 
 
@@ -111,7 +131,7 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     derived_grades: int = 3,
-    penalty: float = 0.2,
+    penalty: float = 6.0,
     max_terms: int = 2_000,
     max_labelled: int = 20_000,
 ) -> OrdinalModel:
@@ -119,15 +139,16 @@ def fit_toxicity(
 
     Labels that are only 0 or 1 say nothing of severity. Their toxic documents are then ranked by
     how much toxic vocabulary a first fit finds in them, and split into ``derived_grades`` grades.
-    The fit uses at most ``max_labelled`` documents and their ``max_terms`` most telling terms. If
+    The fit uses at most ``max_labelled`` documents and their ``max_terms`` most telling terms. A
+    term's weight costs ``penalty`` divided by how telling it is (an adaptive lasso, Zou 2006). If
     no term tells the classes apart, as without labels, the model finds everything harmless.
     """
     sample = labelled_sample(docs, labels, max_labelled)
     examples = materialize_table(sample.select("doc_id", "label", text_or_empty().alias("text")))
-    terms = _telling_terms(examples, max_terms)
-    if not len(terms):
-        return OrdinalModel(terms, np.zeros(0), np.array([np.inf]))
+    if not (telling := _telling_terms(examples, max_terms)):
+        return OrdinalModel(np.zeros(0, np.int64), np.zeros(0), np.array([np.inf]))
 
+    terms, evidence = map(np.array, zip(*telling))
     restricted = map_slices(
         examples,
         lambda texts: _restrict(_term_counts(texts), terms).to_lists(),
@@ -137,13 +158,17 @@ def fit_toxicity(
     )
     table = restricted.toArrow().sort_by("doc_id")
     x = SparseRows.from_lists(table["columns"].combine_chunks(), table["values"].combine_chunks())
-    grades = table["label"].to_numpy().clip(0)
-    weights, thresholds = fit_cumulative_link(x, grades, len(terms), penalty)
-    if grades.max() == 1 < derived_grades and weights.any():
-        # The second fit sees only the terms that the first needed to tell the classes apart.
+    grades, costs = table["label"].to_numpy().clip(0), penalty / evidence
+    if grades.max() == 1:
+        # Only a yes or no, unlike a grade, still holds for a thinned copy.
+        x = _with_thinned_copies(x)
+        grades = np.resize(grades, x.n_rows)
+        weights, _ = fit_cumulative_link(x, grades, len(terms), costs)
         grades = _split_into_grades(x.times(weights), grades > 0, derived_grades)
-        x, terms = _restrict(x, np.flatnonzero(weights)), terms[weights > 0]
-        weights, thresholds = fit_cumulative_link(x, grades, len(terms), penalty)
+        # The second fit sees only the terms that the first needed to tell the classes apart.
+        needed = np.flatnonzero(weights)
+        x, terms, costs = _restrict(x, needed), terms[needed], costs[needed]
+    weights, thresholds = fit_cumulative_link(x, grades, len(terms), costs)
     return OrdinalModel(terms[weights > 0], weights[weights > 0], thresholds)
 
 
