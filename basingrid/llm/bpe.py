@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import base64
 import heapq
-import itertools
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -20,15 +18,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basingrid.llm.pretokenize import SPLIT_PATTERN, split_texts
 from basingrid.llm.texts import map_slices, text_or_empty, utf8_bytes
 
-# The usual split of byte-level vocabularies: contractions, letters, digits, other marks, blanks.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
 # No token (between words, or merged into its left neighbour), or no merge for a pair.
 NONE = -1
 
@@ -89,12 +84,15 @@ class _Replay:
         self.merge_at = np.full_like(self.tokens, NONE)
         self.postings: dict[int, list[np.ndarray]] = {}
         self.queue: list[int] = []
+        # At first every pair is two bytes or spans a separator, which a small table can answer.
+        symbols = np.append(vocabulary.byte_ids, NONE)
+        first_merges = vocabulary.merge(symbols[:, None], symbols)
+        spelled = np.insert(data.astype(np.int16), offsets, 256)
         for part in np.array_split(positions[:-1], len(positions) // 250_000 + 1):
-            self._index(part)
+            self._index(part, first_merges[spelled[part], spelled[part + 1]])
 
-    def _index(self, positions: np.ndarray) -> None:
-        """File the pairs that now start at these positions; outdated entries are skipped later."""
-        ranks = self.vocabulary.merge(self.tokens[positions], self.tokens[self.after[positions]])
+    def _index(self, positions: np.ndarray, ranks: np.ndarray) -> None:
+        """File the merges that now start at these positions; outdated entries are skipped later."""
         self.merge_at[positions] = ranks
         entries = np.sort((ranks.astype(np.int64) << 32 | positions)[ranks != NONE])
         if not len(entries):
@@ -125,7 +123,9 @@ class _Replay:
         preceding = self.before[lefts]
         # A position that precedes one merge may itself be the merge before it.
         others = preceding[1:][preceding[1:] != lefts[:-1]]
-        self._index(np.concatenate([lefts, preceding[:1], others]))
+        touched = np.concatenate([lefts, preceding[:1], others])
+        pairs = self.tokens.take(touched), self.tokens.take(self.after.take(touched))
+        self._index(touched, self.vocabulary.merge(*pairs))
 
     def run(self) -> pa.ListArray:
         """Apply every merge that occurs, lowest rank first, and give each word's tokens."""
@@ -141,20 +141,12 @@ def encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     return _Replay(words, vocabulary).run()
 
 
-def _distinct_words(texts: pa.Array, pattern: str) -> tuple[pa.Array, list[np.ndarray]]:
-    """The distinct matches of the pattern, and each text as places in that list."""
-    split = regex.compile(pattern).findall
-    places = defaultdict(itertools.count().__next__)
-    spelled = [np.fromiter(map(places.__getitem__, split(t.as_py())), np.int32) for t in texts]
-    return pa.array(list(places), pa.string()), spelled
-
-
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The token ids of each text of a shard."""
-    words, spelled = _distinct_words(texts, vocabulary.pattern)
-    tokens = encode_words(words, vocabulary).take(np.concatenate(spelled))
-    first_words = np.cumsum([0, *map(len, spelled)])
-    return pa.ListArray.from_arrays(tokens.offsets.take(first_words), tokens.values)
+    split = split_texts(texts, vocabulary.pattern)
+    words = split.values.dictionary_encode()
+    tokens = encode_words(words.dictionary, vocabulary).take(words.indices)
+    return pa.ListArray.from_arrays(tokens.offsets.take(split.offsets), tokens.values)
 
 
 def encode(

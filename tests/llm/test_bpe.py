@@ -5,12 +5,14 @@ import os
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from basingrid.llm import bpe, jobs
+from basingrid.llm.pretokenize import SPLIT_PATTERN, split_texts
 from tests.llm.samples import ODD_TEXTS, documents, prose, stored_rows
 from tests.support import frame, rows_of
 
@@ -42,6 +44,14 @@ def test_replay_gives_the_ids_of_the_library(vocabulary, expected_ids, texts):
     assert encoded.to_pylist() == list(map(expected_ids, texts))
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.text("'strevmldS 1.\n\u2003\x1cé") | st.text()))
+def test_texts_are_split_as_the_pattern_splits_them(texts):
+    expected = [regex.findall(SPLIT_PATTERN, text) for text in texts]
+    for pattern in (SPLIT_PATTERN, f"(?:{SPLIT_PATTERN})"):
+        assert split_texts(pa.array(["x", *texts])[1:], pattern).to_pylist() == expected
+
+
 @pytest.mark.parametrize("name", [jobs.RANK_FILE, "byte_bpe_multi_50k.tiktoken"])
 def test_every_token_is_what_its_bytes_merge_into(name):
     vocabulary = bpe.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], name))
