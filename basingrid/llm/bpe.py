@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basingrid.llm.pretokenize import SPLIT_PATTERN, split_texts
-from basingrid.llm.texts import map_slices, text_or_empty, utf8_bytes
+from basingrid.llm.texts import SLICE_BYTES, map_slices, slices, text_or_empty, utf8_bytes
 
 # No token (between words, or merged into its left neighbour), or no merge for a pair.
 NONE = -1
@@ -143,7 +143,8 @@ def encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The token ids of each text of a shard."""
-    split = split_texts(texts, vocabulary.pattern)
+    parts = slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+    split = pa.concat_arrays([split_texts(texts[part], vocabulary.pattern) for part in parts])
     words = split.values.dictionary_encode()
     tokens = encode_words(words.dictionary, vocabulary).take(words.indices)
     return pa.ListArray.from_arrays(tokens.offsets.take(split.offsets), tokens.values)
