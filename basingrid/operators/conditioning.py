@@ -18,7 +18,7 @@ from basingrid.layers import TILE_SIDE
 from basingrid.operators.networks import NOWHERE, spill_levels
 from basingrid.operators.patches import Patches
 from basingrid.operators.terrain import own_cells, with_inflows
-from basingrid.workspace import materialize_table
+from basingrid.workspace import LoopState
 
 _CELL = "cell_row bigint, cell_col bigint, filled double"
 _PLACE = ("row_off", "col_off", "height", "width")
@@ -88,12 +88,13 @@ def _with_shores(patches: Patches) -> Patches:
         return some.map(lambda patch, _: [patch.shores()], "node long, source long, steps double")
 
     bordering = patches.with_neighbours()
-    news = shores = materialize_table(shores_of(bordering))
+    state = LoopState()
+    news = shores = state.advance(shores_of(bordering))
     lakeside = bordering.holding(shores.where("steps > 0").selectExpr("huc", "source as node"))
     lakeside = lakeside.stored()
     while not news.isEmpty():
         told = shores_of(lakeside.holding(news).attach("shores", shores))
-        merged = materialize_table(
+        merged = state.advance(
             told.unionByName(shores.selectExpr("*", "steps as known"), allowMissingColumns=True)
             .groupBy("huc", "node", "source")
             .agg(F.min("steps").alias("steps"), F.min("known").alias("known"))

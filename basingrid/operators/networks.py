@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from basingrid.kernels.graphs import Edges, accumulate, spill, trace
 from basingrid.operators.joins import join_facts, salted_join
-from basingrid.workspace import materialize, materialize_table
+from basingrid.workspace import LoopState, materialize, materialize_table
 
 TASK_ROWS = 2_000_000
 
@@ -78,8 +78,9 @@ def _totals_in_task(group: pa.Table) -> dict:
 
 
 def _totals_by_joins(links: DataFrame, by: list[str]) -> DataFrame:
+    state = LoopState()
     while True:
-        nodes = materialize_table(
+        nodes = state.advance(
             links.groupBy(*by, "node").agg(
                 F.max("next").alias("next"), F.sum("weight").alias("weight")
             )
@@ -113,6 +114,7 @@ def path_ends(links: DataFrame, by: Sequence[str]) -> DataFrame:
         return {"node": group["node"], "length": distance + length[end], **at_end}
 
     def by_joins(rows: DataFrame, keys: list[str]) -> DataFrame:
+        state = LoopState()
         while not (moving := rows.where(F.col("next") != NOWHERE)).isEmpty():
             walkers = moving.selectExpr(*keys, "node as start", "next as node", "length as walked")
             moved = salted_join(walkers, rows, [*keys, "node"], "inner", spread_by=["start"])
@@ -120,7 +122,7 @@ def path_ends(links: DataFrame, by: Sequence[str]) -> DataFrame:
                 *keys, "start as node", "next", "walked + length as length", *facts
             )
             arrived = rows.where(F.col("next") == NOWHERE)
-            rows = materialize_table(arrived.unionByName(moved).hint("rebalance"))
+            rows = state.advance(arrived.unionByName(moved).hint("rebalance"))
         return rows.drop("next")
 
     return _solve(links, list(by), ["node", "length", *facts], in_task, by_joins)

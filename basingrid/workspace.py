@@ -52,10 +52,35 @@ def materialize_table(frame: DataFrame) -> DataFrame:
     A checkpoint keeps Spark's estimate of its size, which every self-join squares, until the
     planner spends its time multiplying numbers of millions of digits. Files have a real size.
     """
+    return _write_to_new_folder(frame)[0]
+
+
+def _write_to_new_folder(frame: DataFrame) -> tuple[DataFrame, str]:
+    """The frame as read back, and its folder. The write fails unless it creates that folder."""
     spark = frame.sparkSession
     path = output_folder(spark, None, "pass")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    frame.write.parquet(path, "errorifexists")
+    return spark.read.schema(frame.schema).parquet(path), path
+
+
+class LoopState:
+    """The table that a loop rewrites in every pass. Only its latest copy stays on storage."""
+
+    def __init__(self) -> None:
+        self._own_folder: str | None = None
+
+    def advance(self, frame: DataFrame) -> DataFrame:
+        """``materialize_table``, after which the frame of the call before can no longer be read.
+
+        That copy is removed only once the new one is whole, so lost tasks can always be run again.
+        """
+        superseded = self._own_folder
+        stored, self._own_folder = _write_to_new_folder(frame)
+        if superseded:
+            spark = frame.sparkSession
+            path = spark._jvm.org.apache.hadoop.fs.Path(superseded)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        return stored
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -11,6 +11,7 @@ import pytest
 from basingrid.kernels.hydraulics import Banks
 from basingrid.operators import conditioning, grid, networks, terrain
 from basingrid.plans import terrain as jobs
+from basingrid.workspace import LoopState
 from tests.support import frame, rows_of
 
 CELL_SIZE = 10.0
@@ -241,9 +242,9 @@ def test_flood_indexes_fall_with_height_and_rise_with_rarer_flows(spark, tiny_di
 
 
 def test_a_long_river_takes_few_passes_of_joins(spark, monkeypatch):
-    passes, store = [], networks.materialize_table
+    passes, store = [], LoopState.advance
     monkeypatch.setattr(networks, "TASK_ROWS", 20)
-    monkeypatch.setattr(networks, "materialize_table", lambda rows: passes.append(1) or store(rows))
+    monkeypatch.setattr(LoopState, "advance", lambda *given: passes.append(1) or store(*given))
     river = spark.range(500).selectExpr("'a' as huc", "id as node", "id - 1 as next", "1D weight")
     totals = networks.upstream_totals(river, ["huc"])
     assert rows_of(totals, "node", "total") == [(node, 500 - node) for node in range(500)]
