@@ -27,6 +27,9 @@ SCORES_PER_RANGE = 250_000
 PREFERRED_RANGES = 50_000
 MAX_GROWTH = 64
 
+# Ranges that are still too many are reached in steps, each of which cuts a range into this many.
+SUBRANGES = 1_000
+
 # Up to this many cuts, 40 MB, are broadcast.
 BROADCAST_CUTS = 5_000_000
 
@@ -34,6 +37,9 @@ _ROWS_PER_TALLY = 1_000_000
 _CELL = ("probability", "label", "prediction")
 _TALLY = np.dtype([("score", "f8"), ("wet", "i4"), ("dry", "i4")])
 
+# A tally of the scores above ``range``, up to the next range, and those of them that were drawn.
+_PIECE = "range double, tally binary, drawn array<double>"
+
 
 def _count_by_score(probability: np.ndarray, label: np.ndarray) -> np.ndarray:
     """A tally: the flooded and the dry cells at each distinct score, lowest score first."""
@@ -51,8 +57,9 @@ def _tally(by: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             tally = _count_by_score(chance, label)
             is_cut = np.random.default_rng().random(tally.size) < 1 / SCORES_PER_RANGE
             columns = {
+                "range": [-np.inf],
                 "tally": [tally.tobytes()],
-                "cuts": [tally["score"][is_cut]],
+                "drawn": [tally["score"][is_cut]],
                 "tp": [np.count_nonzero(said[label == 1])],
                 "fp": [np.count_nonzero(said[label == 0])],
             }
@@ -60,16 +67,18 @@ def _tally(by: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _split(by: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut each tally into the ranges of its group, which are numbered from the lowest scores."""
+    """Divide each piece at the ``cuts`` of its range."""
     for batch in batches:
-        for row, (packed, cuts) in enumerate(zip(batch["tally"], batch["cuts"])):
+        for row, packed in enumerate(batch["tally"]):
             tally = np.frombuffer(packed.as_buffer(), _TALLY)
-            places = cuts.values.to_numpy().searchsorted(tally["score"])
-            ranges, starts = np.unique(places, return_index=True)
+            cuts, drawn = (batch[name][row].values.to_numpy() for name in ("cuts", "drawn"))
+            ranges, starts = np.unique(cuts.searchsorted(tally["score"]), return_index=True)
+            offsets = np.append(drawn.searchsorted(tally["score"][starts]), drawn.size)
             keys = batch.select(by).take(np.full(ranges.size, row))
             columns = {
-                "range": ranges,
+                "range": np.append(batch["range"][row].as_py(), cuts)[ranges],
                 "tally": [piece.tobytes() for piece in np.split(tally, starts[1:])],
+                "drawn": pa.ListArray.from_arrays(offsets.astype(np.int32), drawn),
                 "wet": np.add.reduceat(tally["wet"], starts, dtype=np.int64),
                 "dry": np.add.reduceat(tally["dry"], starts, dtype=np.int64),
             }
@@ -96,16 +105,30 @@ def _sum_range(by: list[str], pieces: pa.Table) -> pa.Table:
     return pa.table({**columns_of(pieces[:1], by), **sums})
 
 
-def _with_cuts(tallies: DataFrame, by: list[str]) -> DataFrame:
-    """Each tally with the sorted ``cuts`` of its whole group."""
-    n_drawn = tallies.agg(F.sum(F.size("cuts"))).first()[0] or 0
-    growth = min(n_drawn // PREFERRED_RANGES + 1, MAX_GROWTH)
-    kept = F.filter("cuts", lambda cut: F.xxhash64(cut) % growth == 0) if growth > 1 else "cuts"
-    cuts = tallies.groupBy(*by).agg(F.sort_array(F.flatten(F.collect_list(kept))).alias("cuts"))
-    tallies = tallies.select(*by, "tally")
-    if n_drawn <= BROADCAST_CUTS * growth:
-        return tallies.join(F.broadcast(cuts), by)
-    return salted_join(tallies, cuts, by, "inner", spread_by=["tally"])
+def _with_cuts(pieces: DataFrame, by: list[str], stride: int, broadcast: bool) -> DataFrame:
+    """Each piece with the sorted ``cuts`` of its range: one in ``stride`` of the scores drawn."""
+    on = [*by, "range"]
+    kept = F.filter("drawn", lambda score: F.xxhash64(score) % stride == 0)
+    cuts = pieces.groupBy(*on).agg(F.sort_array(F.flatten(F.collect_list(kept))).alias("cuts"))
+    pieces = pieces.select(*on, "tally", "drawn")
+    if broadcast:
+        return pieces.join(F.broadcast(cuts), on)
+    return salted_join(pieces, cuts, on, "inner", spread_by=["tally"])
+
+
+def _in_ranges(tallies: DataFrame, by: list[str]) -> DataFrame:
+    """The tallies' pieces, cut from coarse to fine so that no row of cuts grows with the data."""
+    n_tallies, n_drawn = tallies.selectExpr("count(*)", "zeroifnull(sum(size(drawn)))").first()
+    schema = f"{schema_of(tallies, by)}, {_PIECE}, wet bigint, dry bigint"
+
+    def cut_at(stride: int) -> DataFrame:
+        n_cuts = n_drawn // stride
+        coarse = tallies if n_cuts <= PREFERRED_RANGES else materialize(cut_at(stride * SUBRANGES))
+        # A group without cuts has a row too, and there are no more groups than tallies.
+        with_cuts = _with_cuts(coarse, by, stride, n_tallies + n_cuts <= BROADCAST_CUTS)
+        return with_cuts.mapInArrow(partial(_split, by), schema)
+
+    return cut_at(min(n_drawn // PREFERRED_RANGES + 1, MAX_GROWTH))
 
 
 def rank_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -113,12 +136,10 @@ def rank_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     by, keys = list(by), schema_of(scored, by)
     tallies = materialize(
         scored.select(*by, *_CELL).mapInArrow(
-            partial(_tally, by), f"{keys}, tally binary, cuts array<double>, tp bigint, fp bigint"
+            partial(_tally, by), f"{keys}, {_PIECE}, tp bigint, fp bigint"
         )
     )
-    pieces = _with_cuts(tallies, by).mapInArrow(
-        partial(_split, by), f"{keys}, range bigint, tally binary, wet bigint, dry bigint"
-    )
+    pieces = _in_ranges(tallies, by)
     # The window sees one row per range.
     from_top = Window.partitionBy(*by).orderBy(F.desc("range"))
     above = pieces.groupBy(*by, "range").agg(

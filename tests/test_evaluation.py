@@ -64,6 +64,28 @@ def test_exact_areas_do_not_depend_on_the_ranges(spark, monkeypatch):
         assert area == pytest.approx(mllib.evaluate(cells), rel=1e-12)
 
 
+@pytest.mark.parametrize("broadcast_cuts", [5_000, 0])
+def test_very_many_ranges_are_cut_in_steps_with_short_rows(spark, monkeypatch, broadcast_cuts):
+    limits = {"SCORES_PER_RANGE": 1, "PREFERRED_RANGES": 70, "MAX_GROWTH": 1, "SUBRANGES": 6}
+    for name, limit in (limits | {"BROADCAST_CUTS": broadcast_cuts}).items():
+        monkeypatch.setattr(ranking, name, limit)
+    longest, with_cuts = [], ranking._with_cuts
+
+    def watched(*given):
+        pieces = with_cuts(*given)
+        longest.append(pieces.selectExpr("max(size(cuts))").first()[0])
+        return pieces
+
+    monkeypatch.setattr(ranking, "_with_cuts", watched)
+    rng = np.random.default_rng(0)
+    chances = np.append(rng.random(400), [0.0, 0.25, 1.0] * 50)
+    wet = rng.random(chances.size) < chances
+    cells = scored(spark, ("m", zip(chances, wet)), ("tiny", [(0.1, 0), (0.9, 1)]))
+    areas = rows_of(ranking.rank_scores(cells.repartition(3), ["model"]), "model", "roc_auc")
+    assert areas == [("m", pytest.approx(roc_area(chances, wet), rel=1e-12)), ("tiny", 1)]
+    assert len(longest) == 2 and max(longest) < 110
+
+
 def test_scores_too_close_for_the_bins_are_ranked_exactly(spark):
     close = [(0.3 + n * 1e-9, n >= 7) for n in range(10)]
     cells = scored(spark, ("close", close), ("wide", [(0.1, 1), (0.9, 0)]))
