@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
+from functools import lru_cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, NumericType, StructType
 
 READER_BATCH_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
 RASTER_ROWS_PER_BATCH = 16
@@ -27,14 +31,44 @@ SETTINGS = {
 }
 
 
-def allow_raster_rows(spark: SparkSession) -> None:
-    """Have Parquet read in small batches, unless the session has chosen a size of its own.
+def holds_rasters(schema: StructType) -> bool:
+    """Whether a row may be megabytes, because it has bytes or an array of numbers."""
+    return any(
+        isinstance(kind, BinaryType)
+        or (isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType))
+        for kind in (field.dataType for field in schema)
+    )
 
-    A full tile is 3 MB, so Spark's default of 4,096 rows runs executors out of memory. The setting
-    exists only per session, but costs narrow tables nothing that can be measured.
+
+@lru_cache(maxsize=8)
+def _raster_session(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    """A sibling of a session that has its ``settings``, and reads Parquet in small batches."""
+    sibling = spark.newSession()
+    for name, value in settings - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    sibling.conf.set(READER_BATCH_SETTING, RASTER_ROWS_PER_BATCH)
+    return sibling
+
+
+def scan(
+    spark: SparkSession, read: Callable[[SparkSession], DataFrame], *, raster_rows: bool
+) -> DataFrame:
+    """What ``read`` reads; ``raster_rows`` in small batches, unless the session sets a size itself.
+
+    A full tile is 3 MB, so Spark's default of 4,096 rows runs executors out of memory, while small
+    batches make narrow tables four times slower. The size exists only per session, but a scan keeps
+    that of the session that made it. So a sibling makes this one, and hands it over as a view.
     """
-    if spark.conf.get(READER_BATCH_SETTING, None) is None:
-        spark.conf.set(READER_BATCH_SETTING, RASTER_ROWS_PER_BATCH)
+    if not raster_rows or READER_BATCH_SETTING in (settings := spark.conf.getAll):
+        return read(spark)
+    rows = read(_raster_session(spark, frozenset(settings.items())))
+    view = f"scan_{uuid.uuid4().hex}"
+    # Dropping a view uncaches every frame that equals it. With this column, none does.
+    rows.withColumn(view, F.lit(view)).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").drop(view)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def build_session(

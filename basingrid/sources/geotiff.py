@@ -19,7 +19,6 @@ from basingrid.kernels.batches import split_by_cells, split_layer
 from basingrid.kernels.tiff import DAMAGE, decode_chunk, list_chunks
 from basingrid.operators.joins import join_facts
 from basingrid.schemas import as_arrow
-from basingrid.session import allow_raster_rows
 from basingrid.sources.files import list_files, open_file
 from basingrid.workspace import materialize, materialize_table, parallelism
 
@@ -147,7 +146,6 @@ def read_rasters(
     """
     files = with_basin_code(files, name_pattern)
     has_type = F.col("file_name").endswith(extension)
-    allow_raster_rows(files.sparkSession)
     blocks = materialize_table(_decode(files.where(has_type & F.col("huc").isNotNull()), layer))
     outcomes = blocks.groupBy("file_name").agg(
         F.expr("min(problem) as problem"),

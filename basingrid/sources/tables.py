@@ -14,7 +14,7 @@ from basingrid.operators import changes as change_log
 from basingrid.operators.frequency import from_wide_table, with_fitted_curves
 from basingrid.operators.joins import of_basin
 from basingrid.schemas import columns_of_type
-from basingrid.session import allow_raster_rows
+from basingrid.session import scan
 from basingrid.sources.files import Folder
 from basingrid.sources.tile_store import ChangingTiles, TileStore
 from basingrid.sources.versions import LATEST, Snapshot, VersionedTable
@@ -76,19 +76,17 @@ RASTER_TABLES = ("terrain_tiles", "tile_changes", "dem_blocks", "raster_files")
 _ORIGIN_FILE = "_origin"
 
 
-def _session_for(spark: SparkSession, name: str) -> SparkSession:
-    if name in RASTER_TABLES:
-        allow_raster_rows(spark)
-    return spark
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def _read_parquet(spark: SparkSession, name: str, path: str) -> DataFrame:
-    return _session_for(spark, name).read.schema(SCHEMAS[name]).parquet(path)
+    return scan(
+        spark,
+        lambda session: session.read.schema(SCHEMAS[name]).parquet(path),
+        raster_rows=name in RASTER_TABLES,
+    )
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -177,7 +175,11 @@ def read_depths(spark: SparkSession, data_dir: str, location: str | None = None)
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under the schema of its files, for checks on their types."""
-    return _session_for(spark, name).read.parquet(table_path(data_dir, name))
+    return scan(
+        spark,
+        lambda session: session.read.parquet(table_path(data_dir, name)),
+        raster_rows=name in RASTER_TABLES,
+    )
 
 
 def require_types(frame: DataFrame, schema: str) -> None:
@@ -196,8 +198,12 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table as a stream of the files that arrive in it, under its declared schema."""
-    reader = _session_for(spark, name).readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source wants a folder or a pattern; the braces let it take a single file too.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+
+    def read(session: SparkSession) -> DataFrame:
+        reader = session.readStream.schema(SCHEMAS[name])
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # The file source wants a folder or a pattern; the braces let it take a single file too.
+        return reader.parquet(table_path(data_dir, "{" + name + "}"))
+
+    return scan(spark, read, raster_rows=name in RASTER_TABLES)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basingrid.operators.joins import join_facts
-from basingrid.session import allow_raster_rows
+from basingrid.session import holds_rasters, scan
 from basingrid.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -113,14 +113,17 @@ class VersionedTable:
         text = self._root.read_text(f"{write.folder}/{_SCHEMA_FILE}")
         return StructType.fromJson(json.loads(text))
 
-    def _load(self, *writes: _Write) -> DataFrame:
-        return self._scan([write.folder for write in writes], self._schema(writes[0]))
+    def _load(self, *writes: _Write, **from_files: Column) -> DataFrame:
+        return self._scan([write.folder for write in writes], self._schema(writes[0]), **from_files)
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if _raster_layers(schema):
-            allow_raster_rows(self.spark)
+    def _scan(self, folders: Sequence[str], schema: StructType, **from_files: Column) -> DataFrame:
+        """The rows, and any columns made of ``_metadata``, which only the scan itself can see."""
         paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, self._format, schema)
+        return scan(
+            self.spark,
+            lambda session: session.read.load(paths, self._format, schema).withColumns(from_files),
+            raster_rows=holds_rasters(schema),
+        )
 
     def _next_version(self) -> int:
         newest = next(self._finished(), None)
@@ -285,7 +288,7 @@ class UpsertTable(_IncrementalTable):
     def _load_upserts(self, writes: Sequence[_Write]) -> DataFrame:
         """The rows of several upserts, from one scan, each with its ``_version``."""
         version = F.regexp_extract("_metadata.file_path", f".*/{_FOLDER_NAME.pattern}/", 1)
-        return self._load(*writes).withColumn("_version", version.cast("bigint"))
+        return self._load(*writes, _version=version.cast("bigint"))
 
     def _combine(
         self, parts: Sequence[_Write], base: DataFrame | None, of_keys: Column | str = "true"

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from basingrid.schemas import as_arrow
+from basingrid.session import holds_rasters, scan
 
 # A table that Spark reads in fewer splits is too small for ``spread`` to pay.
 MIN_SPLITS = 3
@@ -60,7 +61,12 @@ def _write_to_new_folder(frame: DataFrame) -> tuple[DataFrame, str]:
     spark = frame.sparkSession
     path = output_folder(spark, None, "pass")
     frame.write.parquet(path, "errorifexists")
-    return spark.read.schema(frame.schema).parquet(path), path
+    stored = scan(
+        spark,
+        lambda session: session.read.schema(frame.schema).parquet(path),
+        raster_rows=holds_rasters(frame.schema),
+    )
+    return stored, path
 
 
 class LoopState:
