@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from basingrid.kernels.batches import stretches
 from basingrid.operators.joins import join_facts
 from basingrid.schemas import columns_of_type
-from basingrid.workspace import materialize_table
+from basingrid.workspace import LoopState, materialize_table
 
 # About as many links as a task holds at a time.
 TASK_LINKS = 500_000
@@ -66,11 +66,11 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
     shrinks the graph by at least a constant factor however long its paths are (Lacki and others,
     2018), and a hub's links are combined before they are shuffled.
     """
-    merges = []
-    links = materialize_table(links.where("a != b").select("a", "b"))
+    merges, remaining = [], LoopState()
+    links = remaining.advance(links.where("a != b").select("a", "b"))
     while not links.isEmpty():
         merges.append(merged := materialize_table(_merges(links, task_links, len(merges))))
-        links = materialize_table(
+        links = remaining.advance(
             _rename(_rename(links, "a", merged, "b"), "b", merged, "a")
             .where("a != b")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))

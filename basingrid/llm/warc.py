@@ -22,7 +22,7 @@ from basingrid.llm.texts import text_or_empty
 from basingrid.operators.joins import join_facts
 from basingrid.schemas import as_arrow
 from basingrid.sources.files import open_file
-from basingrid.workspace import materialize, materialize_table, parallelism
+from basingrid.workspace import LoopState, materialize, parallelism
 
 SPLIT_BYTES = 8 << 20
 SPLITS_PER_TASK = 16
@@ -229,7 +229,7 @@ def _reachable(origins: DataFrame, links: DataFrame) -> DataFrame:
 
     Each pass adds what one jump from the places so far reaches, then doubles every jump.
     """
-    place = ["path", "offset"]
+    place, hop = ["path", "offset"], ["path", "origin", "offset"]
 
     def follow(places: DataFrame, jumps: DataFrame) -> DataFrame:
         moved = places.join(jumps.hint("shuffle_hash"), place)
@@ -237,12 +237,12 @@ def _reachable(origins: DataFrame, links: DataFrame) -> DataFrame:
 
     leaving = materialize(links.where("exit is not null").drop("successor"))
     gates = leaving.select("path", F.col("exit").alias("offset")).distinct().union(origins)
-    reached = origins
-    jumps = materialize_table(leaving.join(gates.hint("shuffle_hash"), place, "left_semi"))
+    reached, stored_places, stored_jumps = origins, LoopState(), LoopState()
+    jumps = stored_jumps.advance(leaving.join(gates.hint("shuffle_hash"), place, "left_semi"))
     while not jumps.isEmpty():
-        reached = materialize_table(reached.unionByName(follow(reached, jumps)))
-        doubled = follow(jumps.toDF("path", "origin", "offset"), jumps)
-        jumps = materialize_table(doubled.select("path", "origin", "offset").toDF(*jumps.columns))
+        reached = stored_places.advance(reached.unionByName(follow(reached, jumps)))
+        doubled = follow(jumps.toDF(*hop), jumps)
+        jumps = stored_jumps.advance(doubled.select(*hop).toDF(*jumps.columns))
     return reached
 
 
