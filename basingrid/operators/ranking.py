@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,12 +51,13 @@ def _count_by_score(probability: np.ndarray, label: np.ndarray) -> np.ndarray:
 
 def _tally(by: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per group and stretch of rows: its tally, the scores drawn as cuts, and its positives."""
+    random = np.random.default_rng(TaskContext.get().partitionId())
     for stretch in stretches(batches, _ROWS_PER_TALLY):
         grouped = stretch.group_by(by, use_threads=False)
         for group in grouped.aggregate([(name, "list") for name in _CELL]).to_batches(1):
             chance, label, said = (group[f"{name}_list"].flatten().to_numpy() for name in _CELL)
             tally = _count_by_score(chance, label)
-            is_cut = np.random.default_rng().random(tally.size) < 1 / SCORES_PER_RANGE
+            is_cut = random.random(tally.size) < 1 / SCORES_PER_RANGE
             columns = {
                 "range": [-np.inf],
                 "tally": [tally.tobytes()],
