@@ -10,7 +10,7 @@ insult with harmless text does not hide it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +26,8 @@ from basingrid.workspace import materialize_table
 STEM_LENGTHS = (4, 5, 6, 7)
 THINNED_COPIES = 2
 MIN_THRESHOLD_GAP = 1e-3
+_FIRST_ADMITTED = 256
+_TEXTS_PER_BLOCK = 256
 _TERMS = "columns array<bigint>"
 
 
@@ -55,6 +57,16 @@ class OrdinalModel:
         return sigmoid(margins[:, None] - self.thresholds)
 
 
+def _edge_slopes(
+    margins: np.ndarray, grades: np.ndarray, thresholds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The slope of each row's log-loss in the threshold below its grade, and in the one above."""
+    edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
+    lower, upper = edges[grades], edges[grades + 1]
+    narrowness = np.exp(lower - upper) / -np.expm1(lower - upper)
+    return sigmoid(lower - margins) + narrowness, -sigmoid(margins - upper) - narrowness
+
+
 def fit_cumulative_link(
     x: SparseRows,
     grades: np.ndarray,
@@ -68,13 +80,9 @@ def fit_cumulative_link(
     weights = np.zeros(n_columns)
     optimizer = Adam([weights, gaps])
     for rate in np.linspace(0.2, 0.001, n_steps):
-        margins, edges = x.times(weights), np.concatenate([[-np.inf], np.cumsum(gaps), [np.inf]])
-        lower, upper = edges[grades], edges[grades + 1]
-        narrowness = np.exp(lower - upper) / -np.expm1(lower - upper)
-        by_lower = sigmoid(lower - margins) + narrowness
-        by_upper = -sigmoid(margins - upper) - narrowness
-        by_edge = np.bincount(grades, by_lower, len(edges))
-        by_edge = by_edge + np.bincount(grades + 1, by_upper, len(edges))
+        by_lower, by_upper = _edge_slopes(x.times(weights), grades, np.cumsum(gaps))
+        by_edge = np.bincount(grades, by_lower, len(gaps) + 2)
+        by_edge = by_edge + np.bincount(grades + 1, by_upper, len(gaps) + 2)
         by_weight = penalty - x.transposed_times(by_lower + by_upper, n_columns)
         optimizer.step([by_weight, np.cumsum(by_edge[-2:0:-1])[::-1]], rate)
         np.maximum(weights, 0, out=weights)
@@ -82,12 +90,59 @@ def fit_cumulative_link(
     return weights, np.cumsum(gaps)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[tuple[int, float]]:
-    """The terms whose excess in toxic documents has the highest log-likelihood ratio, with it."""
+def fit_working_set(
+    blocks: Callable[[], Iterable[SparseRows]], grades: np.ndarray, costs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """``fit_cumulative_link`` for a wide matrix, whose entries ``blocks`` gives a part at a time.
+
+    Most weights stay 0, so the steps are taken on a working set of columns. After each fit, every
+    other column is tested for whether a weight would gain more than it costs. The strongest such
+    columns are admitted, and the fit is repeated until none is left, however many that takes.
+    """
+    working, weights = np.zeros(0, np.int64), np.zeros(len(costs))
+    while True:
+        x = _gather_columns(blocks(), working)
+        weights[working], thresholds = fit_cumulative_link(x, grades, len(working), costs[working])
+        slopes = np.add(*_edge_slopes(x.times(weights[working]), grades, thresholds))
+        gains = sum(block.transposed_times(slopes, len(costs)) for block in blocks())
+        waiting = np.setdiff1d(np.flatnonzero(gains > costs), working)
+        if not len(waiting):
+            return weights, thresholds
+        waiting = waiting[np.argsort(costs[waiting] / gains[waiting], kind="stable")]
+        working = np.union1d(working, waiting[: max(_FIRST_ADMITTED, len(working))])
+
+
+def _gather_columns(blocks: Iterable[SparseRows], columns: np.ndarray) -> SparseRows:
+    """``_restrict`` for a matrix that comes in blocks."""
+    n_rows, *parts = zip(*(_restrict(block, columns) for block in blocks))
+    rows, places, values = map(np.concatenate, parts)
+    order = np.argsort(rows, kind="stable")
+    return SparseRows(n_rows[0], rows[order], places[order], values[order])
+
+
+def _distinct_examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
+    """At most ``max_labelled`` different texts, each with the commonest label of its copies."""
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    first_id, lowest_label = (F.min(name).alias(name) for name in ("doc_id", "label"))
+    # Copies are merged before the draw, so that they take no places from other texts.
+    merged = (
+        texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+        .distinct()
+        .join(labels.groupBy("doc_id").agg(lowest_label).hint("merge"), "doc_id")
+        .groupBy("digest")
+        .agg(first_id, F.mode("label", deterministic=True).alias("label"))
+    )
+    sample = labelled_sample(texts, materialize_table(merged.drop("digest")), max_labelled)
+    # An id that was drawn may stand on several rows.
+    return materialize_table(sample.groupBy("text").agg(first_id, lowest_label))
+
+
+def _telling_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All terms with an excess in toxic documents, sorted, and the log-likelihood ratio of each."""
     is_toxic = F.col("label") > 0
     prior = examples.agg(F.avg(is_toxic.cast("int"))).first()[0]
     if prior in (None, 0, 1):
-        return []
+        return np.zeros(0, np.int64), np.zeros(0)
     hits, total = F.col("hits"), F.col("total")
     misses = total - hits
     evidence = hits * F.log(hits / total / prior)
@@ -95,30 +150,42 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[tuple[int, float
     counted = map_slices(
         examples, lambda t: _term_counts(t).to_lists(), [F.col("text")], _TERMS, keep=["label"]
     )
-    best = (
+    telling = (
         counted.select("label", F.explode("columns").alias("term"))
         .groupBy("term")
         .agg(F.count_if(is_toxic).alias("hits"), F.count("*").alias("total"))
-        .where((hits > 1) & (hits > prior * total))
+        .where(hits > prior * total)
         .select("term", evidence.alias("evidence"))
         .where("evidence > 0")
+        .toArrow()
+        .sort_by("term")
     )
-    return sorted(best.orderBy(F.desc("evidence"), "term").take(max_terms))
+    return telling["term"].to_numpy(), telling["evidence"].to_numpy()
 
 
-def _with_thinned_copies(x: SparseRows) -> SparseRows:
+def _with_thinned_copies(x: SparseRows, random: np.random.Generator) -> SparseRows:
     """The rows, then ``THINNED_COPIES`` of them that each lack a random half of their terms.
 
     Insults come in company, so a plain fit leans on the commonest and finds the others harmless
     when they stand alone. This dropout (Wager and others, 2013) makes each carry its own weight.
     """
-    kept = np.random.default_rng(1).random((1 + THINNED_COPIES, len(x.rows))) < 0.5
+    kept = random.random((1 + THINNED_COPIES, len(x.rows))) < 0.5
     kept[0] = True
     copies, entries = kept.nonzero()
     rows = x.rows[entries] + copies * x.n_rows
     return SparseRows(len(kept) * x.n_rows, rows, x.columns[entries], x.values[entries])
 
 
+def _blocks(table: pa.Table, thinned: bool) -> Iterator[SparseRows]:
+    """The matrix of a table's ``columns`` and ``values`` in parts, the same in every call."""
+    random = np.random.default_rng(1)
+    for start in range(0, len(table), _TEXTS_PER_BLOCK):
+        lists = table.slice(start, _TEXTS_PER_BLOCK).select(["columns", "values"]).columns
+        x = SparseRows.from_lists(*(column.combine_chunks() for column in lists))
+        x = x._replace(n_rows=len(table), rows=x.rows + start)
+        yield _with_thinned_copies(x, random) if thinned else x
+
+
 def _split_into_grades(evidence: np.ndarray, is_toxic: np.ndarray, n_grades: int) -> np.ndarray:
     """Grades from 1 up by evidence, cut so that the whole toxic documents share them equally."""
     whole = slice(len(evidence) // (1 + THINNED_COPIES))
@@ -132,23 +199,22 @@ def fit_toxicity(
     *,
     derived_grades: int = 3,
     penalty: float = 6.0,
-    max_terms: int = 2_000,
     max_labelled: int = 20_000,
 ) -> OrdinalModel:
     """Fit the grades of ``labels(doc_id, label)``: 0 is harmless, and 1, 2, ... ever more severe.
 
     Labels that are only 0 or 1 say nothing of severity. Their toxic documents are then ranked by
     how much toxic vocabulary a first fit finds in them, and split into ``derived_grades`` grades.
-    The fit uses at most ``max_labelled`` documents and their ``max_terms`` most telling terms. A
-    term's weight costs ``penalty`` divided by how telling it is (an adaptive lasso, Zou 2006). If
-    no term tells the classes apart, as without labels, the model finds everything harmless.
+    The fit uses at most ``max_labelled`` different texts, each once however often it was copied,
+    and every term that is commoner in the toxic ones. A term's weight costs ``penalty`` divided by
+    how telling it is (an adaptive lasso, Zou 2006), and that alone selects the terms. If no term
+    tells the classes apart, as without labels, the model finds everything harmless.
     """
-    sample = labelled_sample(docs, labels, max_labelled)
-    examples = materialize_table(sample.select("doc_id", "label", text_or_empty().alias("text")))
-    if not (telling := _telling_terms(examples, max_terms)):
+    examples = _distinct_examples(docs, labels, max_labelled)
+    terms, evidence = _telling_terms(examples)
+    if not len(terms):
         return OrdinalModel(np.zeros(0, np.int64), np.zeros(0), np.array([np.inf]))
 
-    terms, evidence = map(np.array, zip(*telling))
     restricted = map_slices(
         examples,
         lambda texts: _restrict(_term_counts(texts), terms).to_lists(),
@@ -157,18 +223,17 @@ def fit_toxicity(
         keep=["doc_id", "label"],
     )
     table = restricted.toArrow().sort_by("doc_id")
-    x = SparseRows.from_lists(table["columns"].combine_chunks(), table["values"].combine_chunks())
     grades, costs = table["label"].to_numpy().clip(0), penalty / evidence
-    if grades.max() == 1:
-        # Only a yes or no, unlike a grade, still holds for a thinned copy.
-        x = _with_thinned_copies(x)
-        grades = np.resize(grades, x.n_rows)
-        weights, _ = fit_cumulative_link(x, grades, len(terms), costs)
-        grades = _split_into_grades(x.times(weights), grades > 0, derived_grades)
+    # Only a yes or no, unlike a grade, still holds for a thinned copy.
+    if is_yes_or_no := grades.max() == 1:
+        grades = np.tile(grades, 1 + THINNED_COPIES)
+    weights, thresholds = fit_working_set(lambda: _blocks(table, is_yes_or_no), grades, costs)
+    if is_yes_or_no:
         # The second fit sees only the terms that the first needed to tell the classes apart.
         needed = np.flatnonzero(weights)
-        x, terms, costs = _restrict(x, needed), terms[needed], costs[needed]
-    weights, thresholds = fit_cumulative_link(x, grades, len(terms), costs)
+        x, terms = _gather_columns(_blocks(table, thinned=True), needed), terms[needed]
+        grades = _split_into_grades(x.times(weights[needed]), grades > 0, derived_grades)
+        weights, thresholds = fit_cumulative_link(x, grades, len(terms), costs[needed])
     return OrdinalModel(terms[weights > 0], weights[weights > 0], thresholds)
 
 

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from basingrid.llm import jobs
 from basingrid.llm.texts import SparseRows, hashed_terms
-from basingrid.llm.toxicity import fit_cumulative_link, fit_toxicity, score_toxicity
+from basingrid.llm.toxicity import (
+    fit_cumulative_link,
+    fit_toxicity,
+    fit_working_set,
+    score_toxicity,
+)
 from tests.llm.samples import LABELS, ODD_TEXTS, by_id, documents, prose
 from tests.support import frame, rows_of
 
@@ -41,6 +46,62 @@ def test_thresholds_stay_in_order_when_a_grade_has_no_example():
     assert len(thresholds) == 3 and np.all(np.diff(thresholds) > 0) and weights[0] > thresholds[-1]
 
 
+def test_the_working_set_grows_until_it_gives_the_fit_of_all_columns():
+    random = np.random.default_rng(0)
+    dense = random.random((6_000, 900)) < 0.01
+    margins = dense @ np.repeat([2.0, 0.0], [600, 300]) + random.logistic(size=len(dense))
+    grades, costs = np.searchsorted([10, 14], margins), np.full(900, 1.0)
+    x = SparseRows(len(dense), *dense.nonzero(), np.ones(dense.sum()))
+    halves = [SparseRows(x.n_rows, *(part[n::2] for part in x[1:])) for n in range(2)]
+    weights, thresholds = fit_working_set(lambda: halves, grades, costs)
+    expected = np.concatenate(fit_cumulative_link(x, grades, 900, costs))
+    assert np.count_nonzero(weights) > 550
+    np.testing.assert_allclose(np.concatenate([weights, thresholds]), expected, atol=0.05)
+
+
+def made_up_words(count, seed):
+    letters = np.random.default_rng(seed).choice(list(string.ascii_lowercase), (count, 9))
+    return ["".join(word) for word in letters]
+
+
+def fit_texts(spark, toxic, harmless, **options):
+    docs = documents(spark, [*toxic, *harmless])
+    labels = docs.selectExpr("doc_id", f"int(doc_id < {len(toxic)}) as label")
+    return fit_toxicity(docs, labels, **options)
+
+
+def share_flagged(model, texts):
+    return np.mean(model.exceedance(pa.array(texts))[:, 0] > 0.5)
+
+
+def test_copies_of_one_long_toxic_text_do_not_crowd_out_other_insults(spark):
+    insults, long_text = made_up_words(10, 0), " ".join([*made_up_words(900, 1), "vileblight"])
+    copies = [long_text] * 150 + [f"{long_text} {prose(3, n)}" for n in range(150)]
+    others = [f"{prose(30, n)} {insults[n % 10]}" for n in range(150)]
+    model = fit_texts(spark, copies + others, [prose(30, n) for n in range(150, 600)])
+    unseen = [prose(30, n) for n in range(1000, 1010)]
+    assert share_flagged(model, [long_text, *map(" ".join, zip(unseen, insults))]) == 1
+    assert share_flagged(model, unseen) == 0
+
+
+def test_insults_with_thousands_of_terms_between_them_are_all_learnt(spark):
+    insults = made_up_words(700, 2)
+    toxic = [f"{insult} {prose(2, n)}" for insult in insults for n in range(4)]
+    harmless = [f"{number} {prose(2, number % 4)}" for number in range(5_600)]
+    model = fit_texts(spark, toxic, harmless)
+    assert (share_flagged(model, insults), share_flagged(model, harmless)) == (1, 0)
+
+
+def test_copies_count_once_and_take_no_places_in_the_sample(spark):
+    texts = [f"{prose(30, n)} {INSULTS[n % 4]}" for n in range(40)]
+    docs = documents(spark, texts + [texts[3]] * 200)
+    labels = docs.selectExpr("doc_id", "if(doc_id <= 40, doc_id % 4, 3) as label")
+    plain = fit_toxicity(docs.where("doc_id < 40"), labels, max_labelled=40)
+    copied = fit_toxicity(docs.union(docs), labels, max_labelled=40)
+    assert len(plain.terms) and list(copied.terms) == list(plain.terms)
+    np.testing.assert_allclose(copied.weights, plain.weights)
+
+
 def test_new_texts_get_the_grade_of_their_insult_in_any_spelling(spark, graded_model):
     texts = [f"{prose(60, 999)},{insult.upper()}!!" for insult in INSULTS]
     rows = [row for _, row in sorted(
