@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from contextlib import closing
@@ -64,20 +65,35 @@ def open_file(path: str) -> pa.NativeFile:
     return files.open_input_file(location)
 
 
+def file_names(folder_uri: str) -> Iterator[str]:
+    """The names of the files directly in a folder, empty and hidden ones included.
+
+    A local or mounted folder is read entry by entry. PyArrow lists any other in one piece.
+    """
+    files, location = _locate(folder_uri)
+    if isinstance(files, pyarrow.fs.LocalFileSystem):
+        with os.scandir(location) as entries:
+            for entry in entries:
+                if entry.is_file(follow_symlinks=False) or files.get_file_info(entry.path).is_file:
+                    yield entry.name
+    else:
+        entries = files.get_file_info(pyarrow.fs.FileSelector(location, recursive=False))
+        yield from (entry.base_name for entry in entries if entry.is_file)
+
+
 def list_files(spark: SparkSession, folder: str, extension: str | None = None) -> DataFrame:
     """The files directly in a folder, or those whose last extension is exactly this one.
 
     Gives ``file_name`` and ``path``. An executor asks for the names of that one level, so no file
-    is opened and no subfolder is entered.
+    is opened and no subfolder is entered. Spark's ``binaryFile`` source would hold the listing in
+    its file index, and leave out empty and hidden files.
     """
     if extension is not None and not re.fullmatch(r"\.\w+", extension):
         raise ValueError(f"Expected a single extension such as '.tif', not {extension!r}")
     uri = Folder(spark, folder).uri()
 
     def names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, location = _locate(uri)
-        entries = files.get_file_info(pyarrow.fs.FileSelector(location, recursive=False))
-        for part in batched((e.base_name for e in entries if e.is_file), _FILES_PER_BATCH):
+        for part in batched(file_names(uri), _FILES_PER_BATCH):
             yield pa.record_batch({"file_name": list(part)})
 
     return (

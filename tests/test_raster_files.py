@@ -1,6 +1,7 @@
 """Listing result files, and reading GeoTIFFs in each layout that the reader supports."""
 
 import struct
+import tracemalloc
 import zlib
 from itertools import product
 
@@ -11,7 +12,7 @@ from basingrid.kernels.lzw import unpack_lzw
 from basingrid.layers import FLASH_LAYERS
 from basingrid.plans import builds, maps, terrain
 from basingrid.plans.files import ingest_raster_files, render_raster_files
-from basingrid.sources.files import list_files
+from basingrid.sources.files import file_names, list_files
 from basingrid.sources.geotiff import basin_files, read_rasters
 from basingrid.sources.tile_store import TileStore
 from tests.support import frame, registered, rows_of, stored, write_tables
@@ -96,6 +97,23 @@ def geotiff(
     return head.ljust(16, b"\0") + data + directory + bytes(size)
 
 
+def test_a_large_folder_is_listed_whole_without_holding_its_names(tmp_path):
+    unseen = {"_hidden.tif", ".hidden.tif", *(f"huc_{n:012d}.tif" for n in range(5_000))}
+    for name in unseen:
+        (tmp_path / name).touch()
+    for link, target in {"link.tif": "_hidden.tif", "loop.tif": "loop.tif", "lost": "none"}.items():
+        (tmp_path / link).symlink_to(target)
+    unseen.add("link.tif")
+    tracemalloc.start()
+    try:
+        for name in file_names(f"file:{tmp_path}"):
+            unseen.remove(name)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert not unseen and peak_bytes < 50_000
+
+
 def test_only_files_of_exactly_that_extension_in_the_folder_itself_are_listed(spark, tmp_path):
     folder = tmp_path / "flood maps"
     decoys = ["huc_2.TIF", "huc_3.tiff", "huc_4.tif.aux", "old/huc_5.tif", "a.tif/huc_6.tif"]
