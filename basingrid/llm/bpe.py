@@ -142,12 +142,18 @@ def encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
-    """The token ids of each text of a shard."""
+    """The token ids of each text of a shard, which is split and assembled a slice at a time."""
     parts = slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
-    split = pa.concat_arrays([split_texts(texts[part], vocabulary.pattern) for part in parts])
-    words = split.values.dictionary_encode()
-    tokens = encode_words(words.dictionary, vocabulary).take(words.indices)
-    return pa.ListArray.from_arrays(tokens.offsets.take(split.offsets), tokens.values)
+    splits = (split_texts(texts[part], vocabulary.pattern) for part in parts)
+    numbered = [(split.offsets, split.values.dictionary_encode()) for split in splits]
+    distinct = pa.concat_arrays([words.dictionary for _, words in numbered]).dictionary_encode()
+    replayed = encode_words(distinct.dictionary, vocabulary)
+    encoded, first = [], 0
+    for offsets, words in numbered:
+        tokens = replayed.take(distinct.indices[first:].take(words.indices))
+        encoded.append(pa.ListArray.from_arrays(tokens.offsets.take(offsets), tokens.values))
+        first += len(words.dictionary)
+    return pa.concat_arrays(encoded)
 
 
 def encode(
@@ -160,7 +166,7 @@ def encode(
     """The ``keep`` columns and the ``token_ids`` of every whole text, without special tokens.
 
     Null and empty texts have no tokens, and repeated rows stay. One replay serves ``shard_bytes``
-    of text and needs about fifteen times that in memory; the ids do not depend on it.
+    of text and needs memory in proportion to that; the ids do not depend on it.
     """
     return map_slices(
         docs,

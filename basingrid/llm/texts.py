@@ -68,6 +68,8 @@ def map_slices(
                 made = kernel(*columns[:n_inputs])
                 results = [pa.array(made[field.name], field.type) for field in types]
                 yield pa.record_batch([*columns[n_inputs:], *results], names)
+            # A worker outlives its task, and would hold Arrow's freed pages while it waits.
+            pa.default_memory_pool().release_unused()
 
     columns = [*inputs, *(F.col(quoted(name)) for name in kept.columns)]
     numbered = rows.select(*(column.alias(f"_{n}") for n, column in enumerate(columns)))

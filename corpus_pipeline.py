@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from basingrid.llm import bpe, jobs, mixing, quality_rules, simhash
 from basingrid.llm.pii.spans import redact_pii
 from basingrid.sources.versions import VersionedTable
-from basingrid.workspace import output_folder
+from basingrid.workspace import materialize, output_folder
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +39,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row its token ids, and the hash of what they decode to, as proof."""
+    """Give each row its token ids, and the hash of what they decode to, as proof.
+
+    The ids are stored before they are decoded, so that a core needs one Python worker and not two.
+    """
     vocabulary = jobs.load_vocabulary()
-    encoded = bpe.encode(docs, vocabulary, ["doc_id", "lang", "source"])
+    encoded = materialize(bpe.encode(docs, vocabulary, ["doc_id", "lang", "source"]))
     return bpe.decode(encoded, vocabulary).select(
         "doc_id", *jobs.round_trip_digests(), "lang", "source", "token_ids"
     )

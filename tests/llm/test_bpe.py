@@ -78,6 +78,13 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, expected_ids, shard_byt
     assert result[::2] == result[1::2] == expected
 
 
+def test_the_slices_of_a_shard_share_one_replay(vocabulary, expected_ids, monkeypatch):
+    monkeypatch.setattr(bpe, "SLICE_BYTES", 8)
+    texts = ["", "one river, two rivers", "two lakes", "", "été 2024", "one river again", ""]
+    encoded = bpe.encode_texts(pa.array(texts), vocabulary)
+    assert encoded.to_pylist() == list(map(expected_ids, texts))
+
+
 def test_unknown_ids_decode_to_null_and_no_rows_to_no_rows(spark, vocabulary):
     lists = [None, [], [64], [64, None], [-1], [50_256]]
     decoded = bpe.decode(

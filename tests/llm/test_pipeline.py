@@ -53,3 +53,13 @@ def test_no_documents_give_no_tokens(spark, tmp_path):
     add_file(tmp_path, "documents", arrow_table([], DOCUMENTS))
     add_file(tmp_path, "labels", arrow_table([], "doc_id bigint, quality int"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_no_task_both_encodes_and_decodes(spark, tiny_dir, capsys):
+    docs = spark.range(3).selectExpr(
+        "id as doc_id", "repeat(' river', id) as text", "'en' as lang", "'web' as source"
+    )
+    encoded = corpus_pipeline.tokenize(spark, docs, tiny_dir)
+    encoded.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert {row.doc_id: row.n_tokens for row in encoded.collect()} == {0: 0, 1: 1, 2: 2}
