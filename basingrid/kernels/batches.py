@@ -10,6 +10,9 @@ import pyarrow as pa
 ROWS_PER_BATCH = 65_536
 VALUES_PER_BATCH = 4_000_000
 
+# One standard tile. Spark sends thousands of tiles at once, and kernels copy them several times.
+CELLS_PER_SLICE = 65_536
+
 
 def columns_of(rows: pa.RecordBatch | pa.Table, names: Sequence[str]) -> dict[str, pa.Array]:
     """Some columns by name, to pass on unchanged beside new ones."""
@@ -27,14 +30,20 @@ def tile_sizes(tiles: pa.RecordBatch) -> np.ndarray:
     return tiles["dims"].flatten().to_numpy().reshape(-1, 2).prod(axis=1)
 
 
-def split_by_cells(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+def split_by_cells(
+    batch: pa.RecordBatch, sizes: np.ndarray, limit: int = VALUES_PER_BATCH
+) -> Iterator[pa.RecordBatch]:
     """Slices of a batch whose rows will each grow to ``sizes`` values, small enough to hold."""
-    _, starts, counts = np.unique(
-        np.cumsum(sizes) // VALUES_PER_BATCH, return_index=True, return_counts=True
-    )
+    _, starts, counts = np.unique(np.cumsum(sizes) // limit, return_index=True, return_counts=True)
     return (batch.slice(start, count) for start, count in zip(starts, counts))
 
 
+def tile_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All tiles in their order, about ``CELLS_PER_SLICE`` cells at a time. No tile is cut."""
+    for batch in batches:
+        yield from split_by_cells(batch, tile_sizes(batch), CELLS_PER_SLICE)
+
+
 def stretches(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
     """Consecutive batches joined into tables of about this many rows."""
     pending, total = [], 0

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import batched, groupby, product
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import groupby, product
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basingrid.functions.values import present
-from basingrid.kernels.batches import columns_of, flatten_layer, tile_columns, tile_sizes
+from basingrid.kernels.batches import (
+    CELLS_PER_SLICE,
+    columns_of,
+    flatten_layer,
+    split_by_cells,
+    tile_columns,
+    tile_sizes,
+    tile_slices,
+)
 from basingrid.layers import TILE_FRAME, TILE_KEY, TILE_SIDE
 from basingrid.operators.grid import EXTENT, basin_layout, place_tiles
 from basingrid.operators.joins import join_facts
@@ -25,7 +34,6 @@ STANDARD_SHAPE = (TILE_SIDE, TILE_SIDE)
 _BASIN_GRID = ("span_rows", "span_cols", *EXTENT)
 _PIECE = "idx_0 int, idx_1 int, top int, left int, width int, values binary"
 _RECTANGLE = ("top", "left", "width", "values")
-_TILES_PER_BATCH = 16
 
 
 def tile_dims(n_rows: str, n_cols: str, shape: Shape) -> Column:
@@ -121,6 +129,28 @@ def _cut_tile(values: np.ndarray, row0: int, col0: int, shape: Shape) -> Iterato
         yield {**place, "values": part.tobytes()}
 
 
+def _piece_rows(batches: Iterable[pa.RecordBatch], n_layers: int) -> Iterator[dict]:
+    """The pieces as Python rows, of which only a slice exists at a time."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["values"]).to_numpy() // (n_layers * np.float32().itemsize)
+        for part in split_by_cells(batch, sizes, CELLS_PER_SLICE):
+            yield from part.to_pylist()
+
+
+def _tiles_to_paste(rows: Iterable[dict]) -> Iterator[list[list[dict]]]:
+    """Sorted pieces by new tile, for as many tiles at a time as fill ``CELLS_PER_SLICE`` cells."""
+    pending, total = [], 0
+    for _, pieces in groupby(rows, itemgetter(*TILE_KEY)):
+        pending.append(list(pieces))
+        height, width = pending[-1][0]["dims"]
+        total += height * width
+        if total >= CELLS_PER_SLICE:
+            yield pending
+            pending, total = [], 0
+    if pending:
+        yield pending
+
+
 def _paste_tile(pieces: Sequence[Mapping], n_layers: int) -> np.ndarray:
     """A new tile's stacked layers, with NaN where no piece covers it."""
     values = np.full((n_layers, *pieces[0]["dims"]), np.nan, np.float32)
@@ -139,7 +169,7 @@ def retile(tiles: DataFrame, layers: Sequence[str], shape: Shape = STANDARD_SHAP
     piece_schema = as_arrow(_PIECE)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tile_slices(batches):
             sizes = tile_sizes(batch)
             cells = np.array([flatten_layer(batch[layer], sizes) for layer in layers], np.float32)
             places = batch.select(["row0", "col0", "dims"]).to_pylist()
@@ -154,9 +184,7 @@ def retile(tiles: DataFrame, layers: Sequence[str], shape: Shape = STANDARD_SHAP
             yield pa.record_batch(columns, basin + piece_schema.names)
 
     def paste(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        by_tile = (list(pieces) for _, pieces in groupby(rows, itemgetter(*TILE_KEY)))
-        for part in batched(by_tile, _TILES_PER_BATCH):
+        for part in _tiles_to_paste(_piece_rows(batches, len(layers))):
             frames = pa.RecordBatch.from_pylist([pieces[0] for pieces in part], frame_schema)
             arrays = tile_columns(layers, [_paste_tile(pieces, len(layers)) for pieces in part])
             yield pa.record_batch({**columns_of(frames, described), **arrays})
