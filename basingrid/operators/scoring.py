@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 
 from basingrid.functions.predictions import prediction, probability
 from basingrid.functions.values import all_present
-from basingrid.kernels.batches import columns_of, flatten_layer, ranges, split_layer, tile_sizes
+from basingrid.kernels.batches import (
+    columns_of,
+    flatten_layer,
+    ranges,
+    split_layer,
+    tile_sizes,
+    tile_slices,
+)
 from basingrid.kernels.logistic import probabilities
 from basingrid.layers import FLASH_LAYERS, THRESHOLD_RUNOFF, TILE_KEY
 from basingrid.models import FloodModel
@@ -59,7 +66,7 @@ def tile_checksums(
     """The ``keep`` columns and the ``checksum`` that ``score_tiles`` would give each tile."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tile_slices(batches):
             checksums = pa.array(_checksums(*_complete_cells(batch, layers)))
             yield batch.select(keep).append_column("checksum", checksums)
 
@@ -133,7 +140,7 @@ def score_tiles(
             yield pa.record_batch(batch.select(keep).columns + columns, [*keep, *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tile_slices(batches):
             if not narrowed:
                 yield from score(batch, list(models))
                 continue

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from basingrid.layers import FLASH_LAYERS
-from basingrid.operators import tiling
-from tests.support import frame, rows_of, tile
+from basingrid.operators import scoring, tiling
+from basingrid.operators.registry import load_level_models
+from tests.support import frame, registered, rows_of, tile
 
 N_TILES, DIMS = 256, (256, 16)
 N_CELLS = DIMS[0] * DIMS[1]
@@ -26,6 +27,13 @@ def tiles(spark):
     return frame(spark, rows, schema).repartition(2).withColumns(layers)
 
 
+@pytest.fixture(scope="module")
+def models(spark):
+    """Level 1 floods the tiles after column 100, and level 2 those after column 90."""
+    rows = [registered("Inundation_1_0"), registered("Inundation_2_0", intercept=10)]
+    return load_level_models(frame(spark, rows, "model_registry"))
+
+
 @pytest.fixture
 def copies(tiles, monkeypatch):
     """Per Arrow step that gets all its rows as one batch: its peak memory, in such batches."""
@@ -50,3 +58,15 @@ def test_retiling_holds_a_few_tiles_at_a_time(tiles, copies):
     assert max(copies) < 0.5
     expected = [(n, [n * 16 + c // 16 - 100 for c in range(256)] * 256) for n in range(16)]
     assert rows_of(retiled, "idx_1", "twi") == expected
+
+
+def test_scores_and_checksums_hold_a_few_tiles_at_a_time(tiles, models, copies):
+    scored = scoring.score_tiles(tiles, models, with_checksum=True)
+    checksums = scoring.tile_checksums(tiles)
+    assert max(copies) < 0.5
+    assert rows_of(scored, "idx_1", "level", "n_flooded", "checksum") == [
+        (n, level, N_CELLS * (n > last_dry), checksum)
+        for n, checksum in rows_of(checksums, "idx_1", "checksum")
+        for level, last_dry in [(1, 100), (2, 90)]
+    ]
+    assert checksums.count() == N_TILES
