@@ -70,3 +70,16 @@ def test_scores_and_checksums_hold_a_few_tiles_at_a_time(tiles, models, copies):
         for level, last_dry in [(1, 100), (2, 90)]
     ]
     assert checksums.count() == N_TILES
+
+
+def test_scoring_chosen_levels_holds_a_few_tiles_at_a_time(tiles, models, copies):
+    choices = [[1], [2, 1], [], [2], [7]]
+    levels = F.get(F.lit(choices), F.col("idx_1") % len(choices))
+    scored = scoring.score_tiles(tiles.withColumn("levels", levels), models)
+    assert max(copies) < 0.25
+    assert rows_of(scored, "idx_1", "level", "n_flooded") == [
+        (n, level, N_CELLS * (n > last_dry))
+        for n in range(N_TILES)
+        for level, last_dry in [(1, 100), (2, 90)]
+        if level in choices[n % len(choices)]
+    ]
