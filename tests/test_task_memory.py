@@ -83,3 +83,9 @@ def test_scoring_chosen_levels_holds_a_few_tiles_at_a_time(tiles, models, copies
         for level, last_dry in [(1, 100), (2, 90)]
         if level in choices[n % len(choices)]
     ]
+
+
+def test_counting_changes_holds_a_few_tiles_at_a_time(tiles, models, copies):
+    changes = scoring.count_changes(tiles, {1: (models[1], models[2])}, ["idx_1"])
+    assert max(copies) < 0.5
+    assert rows_of(changes) == [(n, 1, N_CELLS * (90 < n <= 100)) for n in range(N_TILES)]
