@@ -89,3 +89,13 @@ def test_counting_changes_holds_a_few_tiles_at_a_time(tiles, models, copies):
     changes = scoring.count_changes(tiles, {1: (models[1], models[2])}, ["idx_1"])
     assert max(copies) < 0.5
     assert rows_of(changes) == [(n, 1, N_CELLS * (90 < n <= 100)) for n in range(N_TILES)]
+
+
+def test_scoring_the_cells_of_tiles_holds_a_few_tiles_at_a_time(tiles, models, copies):
+    cells = scoring.score_tile_cells(tiles, scoring.level_columns(models), carry=["twi"])
+    assert max(copies) < 0.5
+    totals = cells.groupBy("idx_1", "twi").agg(
+        F.sum("local_pos"), F.count_if(F.col("level_2") > 0.5)
+    )
+    expected = [(n, n - 100, sum(range(N_CELLS)), N_CELLS * (n > 90)) for n in range(N_TILES)]
+    assert rows_of(totals) == expected
