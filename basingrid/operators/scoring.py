@@ -8,7 +8,7 @@ several models at once, whose generated code grows too long for the JVM to compi
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import pairwise
 from operator import and_
@@ -38,11 +38,40 @@ from basingrid.workspace import spread
 
 _ARRAY_TYPES = {"probability": "array<double>", "prediction": "array<int>"}
 
+# Spark's default batch of 10,000 rows then holds about 5 MB of floats, or two standard tiles.
+_VALUES_PER_ROW = 128
+
+_Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def _once(*names: str) -> list[str]:
     return list(dict.fromkeys(names))
 
 
+def _map_tiles(
+    tiles: DataFrame, columns: Sequence[str], layers: Sequence[str], step: _Step, schema: str
+) -> DataFrame:
+    """``mapInArrow`` over the ``tile_slices`` of some columns and layers, in small Arrow batches.
+
+    Spark fills a batch up to 10,000 rows or 64 MB, and a worker holds two. Both limits belong to
+    the caller's session, so each tile is instead followed by blank rows in proportion to its
+    values. They take up the batch's rows and are dropped on arrival.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return step(tile_slices(batch.filter(batch["_is_tile"]) for batch in batches))
+
+    inputs = tiles.select(*_once(*columns, "dims", *layers), F.lit(True).alias("_is_tile"))
+    # Arrow takes quadratic time over a run of null arrays, so the blank ones are empty instead.
+    blank = [
+        (F.array() if kind.startswith("array") else F.lit(None)).cast(kind).alias(name)
+        for name, kind in inputs.dtypes
+    ]
+    n_values = sum(F.zeroifnull(F.array_size(layer)) for layer in _once(*layers))
+    blanks = F.array_repeat(F.struct(*blank), (n_values / _VALUES_PER_ROW).cast("int"))
+    return inputs.select(F.inline(F.concat(F.array(F.struct("*")), blanks))).mapInArrow(run, schema)
+
+
 def _complete_cells(
     tiles: pa.RecordBatch, layers: Sequence[str]
 ) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
@@ -140,7 +169,7 @@ def score_tiles(
             yield pa.record_batch(batch.select(keep).columns + columns, [*keep, *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tile_slices(batches):
+        for batch in batches:
             if not narrowed:
                 yield from score(batch, list(models))
                 continue
@@ -148,8 +177,8 @@ def score_tiles(
             for level in models.keys() & set(wanted.unique().to_pylist()):
                 yield from score(batch.take(owners.filter(pc.equal(wanted, level))), [level])
 
-    inputs = spread(tiles, *TILE_KEY).select(*_once(*keep, "dims", *narrowed, *layers))
-    return inputs.mapInArrow(run, schema_of(tiles, keep, **added))
+    schema = schema_of(tiles, keep, **added)
+    return _map_tiles(spread(tiles, *TILE_KEY), [*keep, *narrowed], layers, run, schema)
 
 
 def score_tile_cells(

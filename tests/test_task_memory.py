@@ -2,6 +2,7 @@
 
 import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +54,22 @@ def copies(tiles, monkeypatch):
     return found
 
 
+@pytest.fixture
+def batch_megabytes(tiles, monkeypatch):
+    """The size of every batch that Spark sends to an Arrow step."""
+    found, map_in_arrow = [], type(tiles).mapInArrow
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes / 1e6]}) for batch in batches)
+
+    def measured(rows, step, schema):
+        found.extend(row.size for row in map_in_arrow(rows, sizes, "size double").collect())
+        return map_in_arrow(rows, step, schema)
+
+    monkeypatch.setattr(type(tiles), "mapInArrow", measured)
+    return found
+
+
 def test_retiling_holds_a_few_tiles_at_a_time(tiles, copies):
     retiled = tiling.retile(tiles, FLASH_LAYERS)
     assert max(copies) < 0.5
@@ -99,3 +116,33 @@ def test_scoring_the_cells_of_tiles_holds_a_few_tiles_at_a_time(tiles, models, c
     )
     expected = [(n, n - 100, sum(range(N_CELLS)), N_CELLS * (n > 90)) for n in range(N_TILES)]
     assert rows_of(totals) == expected
+
+
+@pytest.mark.parametrize("side, n_tiles", [(8, 8192), (256, 8)])
+def test_tiles_of_any_size_are_sent_for_scoring_in_small_batches(
+    spark, models, batch_megabytes, side, n_tiles
+):
+    settings = spark.conf.getAll
+    values = F.array_repeat(F.expr("float(id % 2)"), side * side)
+    tiles = spark.range(n_tiles, numPartitions=1).withColumns(
+        {"dims": F.lit([side, side]), "levels": F.lit([1]), **dict.fromkeys(FLASH_LAYERS, values)}
+    )
+    scored = scoring.score_tiles(tiles, models, ["id"])
+    assert max(batch_megabytes) < 10
+    assert rows_of(scored, "id", "n_flooded") == [(n, n % 2 * side * side) for n in range(n_tiles)]
+    assert spark.conf.getAll == settings
+
+
+def test_small_batches_neither_lose_nor_add_tiles(spark, models):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    rows = [
+        tile("01", 0, 0, (16, 16)),
+        tile("01", 0, 1, (16, 16), twi=None),
+        tile("01", 0, 2, (16, 16), twi=[1.0]),
+        tile("01", 0, 3, **dict.fromkeys(FLASH_LAYERS)),
+        *[tile(None, 0, 4)] * 2,
+    ]
+    scored = scoring.score_tiles(frame(session, rows, "terrain_tiles"), {1: models[1]})
+    expected = [(0, 256), (1, 0), (2, 1), (3, 0), (4, 4), (4, 4)]
+    assert rows_of(scored, "idx_1", "n_scored") == expected
