@@ -95,12 +95,11 @@ def tile_checksums(
     """The ``keep`` columns and the ``checksum`` that ``score_tiles`` would give each tile."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tile_slices(batches):
+        for batch in batches:
             checksums = pa.array(_checksums(*_complete_cells(batch, layers)))
             yield batch.select(keep).append_column("checksum", checksums)
 
-    inputs = tiles.select(*_once(*keep, "dims", *layers))
-    return inputs.mapInArrow(run, schema_of(tiles, keep, checksum="bigint"))
+    return _map_tiles(tiles, keep, layers, run, schema_of(tiles, keep, checksum="bigint"))
 
 
 def of_level(values: Mapping[int, float], level: Column | str = "level") -> Column:
@@ -196,7 +195,7 @@ def score_tile_cells(
     added = {"local_pos": "int", **dict.fromkeys(carry, "float"), **dict.fromkeys(models, "double")}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tile_slices(batches):
+        for batch in batches:
             sizes, complete, values = _complete_cells(batch, layers)
             owners = np.repeat(np.arange(sizes.size), sizes)[complete]
             carried = [flatten_layer(batch[name], sizes)[complete] for name in carry]
@@ -208,8 +207,8 @@ def score_tile_cells(
             ]
             yield pa.record_batch(columns, [*keep, *added])
 
-    inputs = spread(tiles, *TILE_KEY).select(*_once(*keep, "dims", *carry, *layers))
-    return inputs.mapInArrow(run, schema_of(tiles, keep, **added))
+    schema = schema_of(tiles, keep, **added)
+    return _map_tiles(spread(tiles, *TILE_KEY), keep, [*carry, *layers], run, schema)
 
 
 def count_changes(
@@ -218,7 +217,7 @@ def count_changes(
     """Per tile and level, ``n_changed``: the complete cells on which two models disagree."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tile_slices(batches):
+        for batch in batches:
             sizes, complete, values = _complete_cells(batch, FLASH_LAYERS)
             owners = np.repeat(np.arange(sizes.size), sizes)[complete]
             for level, pair in pairs.items():
@@ -227,8 +226,8 @@ def count_changes(
                 added = {"level": np.full(sizes.size, level, np.int32), "n_changed": counts}
                 yield pa.record_batch(columns_of(batch, keep) | added)
 
-    inputs = spread(tiles, *TILE_KEY).select(*_once(*keep, "dims", *FLASH_LAYERS))
-    return inputs.mapInArrow(run, schema_of(tiles, keep, level="int", n_changed="bigint"))
+    schema = schema_of(tiles, keep, level="int", n_changed="bigint")
+    return _map_tiles(spread(tiles, *TILE_KEY), keep, FLASH_LAYERS, run, schema)
 
 
 def score_cells(

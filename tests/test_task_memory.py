@@ -146,3 +146,17 @@ def test_small_batches_neither_lose_nor_add_tiles(spark, models):
     scored = scoring.score_tiles(frame(session, rows, "terrain_tiles"), {1: models[1]})
     expected = [(0, 256), (1, 0), (2, 1), (3, 0), (4, 4), (4, 4)]
     assert rows_of(scored, "idx_1", "n_scored") == expected
+
+
+def test_tiles_are_compared_and_checksummed_in_small_batches(tiles, models, batch_megabytes):
+    changes = scoring.count_changes(tiles, {1: (models[1], models[2])}, ["idx_1"])
+    checksums = scoring.tile_checksums(tiles)
+    assert max(batch_megabytes) < 10
+    assert rows_of(changes) == [(n, 1, N_CELLS * (90 < n <= 100)) for n in range(N_TILES)]
+    assert rows_of(checksums, "idx_1") == [(n,) for n in range(N_TILES)]
+
+
+def test_the_cells_of_tiles_are_scored_in_small_batches(tiles, models, batch_megabytes):
+    cells = scoring.score_tile_cells(tiles, scoring.level_columns(models), carry=["twi"])
+    assert max(batch_megabytes) < 10
+    assert rows_of(cells.groupBy("twi").count()) == [(n - 100, N_CELLS) for n in range(N_TILES)]
