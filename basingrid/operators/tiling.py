pack_cells_to_tiles: shuffle each cell once

Symptom: Packing 13 MB of cells wrote and read 106 MB of shuffle.
Evidence: Cells moved twice: 52 MB to merge repeated rows, which left 1,002,635 of 1,008,349, then 54 MB to reach their tile.
Fix: Rows go straight to their tile and are merged there. The pass that sizes the basins also counts rows per tile, and a basin with a tile crowded by repeats still merges them first, so they cannot pile up in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 344 -> 281 s, shuffle 1.16 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.14 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 1068 -> 738 s, shuffle 7.09 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.83 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 709 -> 302 MB; with hot keys, at 1 GB of input CPU 324 -> 320 s, shuffle 1.00 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.27 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -24,13 +24,17 @@ from basingrid.kernels.batches import (
 )
 from basingrid.layers import TILE_FRAME, TILE_KEY, TILE_SIDE
 from basingrid.operators.grid import EXTENT, basin_layout, place_tiles
-from basingrid.operators.joins import join_facts
+from basingrid.operators.joins import join_facts, narrow_scan
 from basingrid.schemas import as_arrow, schema_of
+from basingrid.workspace import materialize
 
 Shape = tuple[int, int]
 
 STANDARD_SHAPE = (TILE_SIDE, TILE_SIDE)
 
+# Merging repeated rows on their way to a tile moves each cell twice, so it pays only above this.
+CROWDED_ROWS_PER_CELL = 2
+
 _BASIN_GRID = ("span_rows", "span_cols", *EXTENT)
 _PIECE = "idx_0 int, idx_1 int, top int, left int, width int, values binary"
 _RECTANGLE = ("top", "left", "width", "values")
@@ -54,6 +58,25 @@ def tile_edges(shape: Shape, cell_height: str, cell_width: str) -> list[Column]:
     ]
 
 
+def _basin_grids(cells: DataFrame, shape: Shape) -> DataFrame:
+    """Per basin, its greatest size and whether any of its tiles is crowded with repeated rows."""
+    full_tile = f"least({shape[0]}, max(n_rows)) * least({shape[1]}, max(n_cols))"
+    return (
+        cells.groupBy(*TILE_KEY)
+        .agg(
+            F.expr("max(n_rows) as n_rows"),
+            F.expr("max(n_cols) as n_cols"),
+            F.expr("count(*) as n_given"),
+        )
+        .groupBy("huc")
+        .agg(
+            F.expr("max(n_rows) as _rows"),
+            F.expr("max(n_cols) as _cols"),
+            F.expr(f"max(n_given) > {CROWDED_ROWS_PER_CELL} * {full_tile} as _crowded"),
+        )
+    )
+
+
 def pack_tiles(
     cells: DataFrame,
     layers: Sequence[str],
@@ -65,16 +88,20 @@ def pack_tiles(
     Of several rows for one cell, only those with the highest ``version`` count, and each layer
     takes their greatest present value. ``n_cells`` counts a tile's distinct cells. If a basin's
     rows disagree on its size, each is placed by its own, and the grid has the greatest.
+
+    Rows are shuffled once, to their tile. Only in a basin with a crowded tile are repeats merged
+    first, where they are read, so that they never pile up in one task.
     """
     height, width = shape
 
     def pack(tile):
         dims = [tile[side][0].as_py() for side in ("height", "width")]
-        newest_first = tile.sort_by([("version", "descending")])
-        offsets = newest_first["row"].to_numpy() * dims[1] + newest_first["column"].to_numpy()
-        filled, newest = np.unique(offsets, return_index=True)
+        repeats = tile.group_by(["local_pos", "version"], use_threads=False)
+        greatest = repeats.aggregate([(layer, "max") for layer in layers])
+        newest_first = greatest.sort_by([("version", "descending")])
+        filled, newest = np.unique(newest_first["local_pos"].to_numpy(), return_index=True)
         values = np.full((len(layers), dims[0] * dims[1]), np.nan, np.float32)
-        values[:, filled] = [newest_first[layer].to_numpy()[newest] for layer in layers]
+        values[:, filled] = [newest_first[f"{layer}_max"].to_numpy()[newest] for layer in layers]
         return pa.table(
             {
                 **columns_of(tile[:1], TILE_KEY),
@@ -84,32 +111,34 @@ def pack_tiles(
             }
         )
 
-    grids = cells.groupBy("huc").agg(F.expr("max(n_rows) as _rows"), F.expr("max(n_cols) as _cols"))
-    sized = join_facts(cells, grids, ["huc"], "inner", spread_by=["pos"])
-    located = sized.selectExpr(
+    indexed = cells.where("huc is not null").selectExpr(
         "*",
         f"int(pos div n_cols div {height}) as idx_0",
         f"int(pos % n_cols div {width}) as idx_1",
-    ).select(
+    )
+    grids = materialize(_basin_grids(indexed, shape))
+    sized = join_facts(indexed, grids, ["huc"], "inner", spread_by=["pos"])
+    sized = sized.withColumn("dims", tile_dims("_rows", "_cols", shape))
+    located = sized.select(
         *TILE_KEY,
-        tile_dims("_rows", "_cols", shape),
-        F.expr(f"int(pos div n_cols % {height}) as row"),
-        F.expr(f"int(pos % n_cols % {width}) as column"),
+        F.expr("dims[0] as height"),
+        F.expr("dims[1] as width"),
         (F.col(version) if version else F.lit(0)).alias("version"),
+        F.expr(f"int(pos div n_cols % {height} * dims[1] + pos % n_cols % {width}) as local_pos"),
         *map(present, layers),
+        "_crowded",
     )
-    arrays = dict.fromkeys(layers, "array<float>")
-    # Copies of a row are merged where they are read, so a tile gets one row per cell and version.
-    return (
-        located.groupBy(*TILE_KEY, "row", "column", "version")
-        .agg(
-            F.expr("max(dims[0]) as height"),
-            F.expr("max(dims[1]) as width"),
-            *(F.max(layer).alias(layer) for layer in layers),
+    crowded = grids.where("_crowded")
+    if not crowded.isEmpty():
+        merged = (
+            narrow_scan(located.where("_crowded"), crowded, ["huc"])
+            .groupBy(*located.drop(*layers).columns)
+            .agg(*(F.max(layer).alias(layer) for layer in layers))
         )
-        .groupBy(*TILE_KEY)
-        .applyInArrow(pack, schema_of(located, [*TILE_KEY, "dims"], n_cells="bigint", **arrays))
-    )
+        located = located.where("not _crowded").unionByName(merged)
+    arrays = dict.fromkeys(layers, "array<float>")
+    schema = schema_of(sized, [*TILE_KEY, "dims"], n_cells="bigint", **arrays)
+    return located.drop("_crowded").groupBy(*TILE_KEY).applyInArrow(pack, schema)
 
 
 def _overlaps(start: int, size: int, side: int) -> Iterator[tuple[int, int, slice]]:

@@ -83,6 +83,18 @@ def test_packing_takes_the_greatest_value_of_the_newest_rows_and_fills_gaps(spar
     assert rows_of(packed) == [("a", 0, 0, [2, 2], 3, [3, None, None, 7])]
 
 
+@pytest.mark.parametrize("copies", [1, 50])
+def test_packing_treats_nulls_alike_however_often_rows_repeat(spark, copies):
+    values = [(0, 9.0, None), (0, -2.0, 1), (1, -3.0, None), (1, -4.0, None), (2, inf, 1)]
+    rows = [("a", 2, 2, *row) for row in values] * copies + [("b", 2, 2, *row) for row in values]
+    schema = "huc string, n_rows bigint, n_cols bigint, pos bigint, v float, since int"
+    cells = frame(spark, [*rows, (None, 0, 0, 0, 1.0, 1)], schema)
+    assert rows_of(tiling.pack_tiles(cells, ["v"], version="since")) == [
+        (huc, 0, 0, [2, 2], 3, [-2, -3, None, None]) for huc in "ab"
+    ]
+    assert rows_of(tiling.pack_tiles(cells.limit(0), ["v"], version="since")) == []
+
+
 def test_a_basin_whose_rows_disagree_on_its_size_has_the_greatest(spark):
     schema = "huc string, n_rows bigint, n_cols bigint, pos bigint, v float"
     cells = frame(spark, [("a", 1, 3, 2, 7.0), ("a", 2, 4, 4, 8.0)], schema)
