stream_build_queue: index boundaries without shuffling their edges

Symptom: Half of the job's shuffle was spent on the index of basin boundaries, before any order was read.
Evidence: Each boundary was exploded into edges and regrouped by basin and band of latitude: 5.1 of 10.5 MB, for 2 MB of basins.
Fix: A boundary is one row, so its edges are sorted into bands where they are read. Bands are regrouped only if a basin code occurs twice. Every job that locates points shares this index.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 621 -> 551 s, shuffle 0.66 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 1012 -> 938 s, shuffle 3.81 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.42 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 1 GB of input CPU 646 -> 692 s, shuffle 0.66 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -43,6 +43,24 @@ def _grid_line(degrees: str) -> str:
     return f"floor(({degrees}) * pow(4, scale))"
 
 
+def _split_into_bands(boundaries: DataFrame) -> DataFrame:
+    """A row for each ``band`` that a boundary's ``edges`` reach, with only the edges that do.
+
+    A boundary is one row, so sorting its edges by band groups them without a shuffle.
+    """
+    bands = f"sequence({_grid_line('edge.y0')}, {_grid_line('edge.y1')})"
+    reached = f"flatten(transform(edges, edge -> transform({bands}, band -> struct(band, edge))))"
+    band_changes = "get(reached, i).band is distinct from get(reached, i - 1).band"
+    run = "slice(reached, cuts[n] + 1, next_cut - cuts[n])"
+    runs = f"transform(slice(cuts, 2, size(cuts)), (next_cut, n) -> {run})"
+    return (
+        boundaries.selectExpr("huc", "scale", f"sort_array({reached}) as reached")
+        .selectExpr("*", f"filter(sequence(0, size(reached)), i -> {band_changes}) as cuts")
+        .selectExpr("huc", "scale", f"explode({runs}) as run")
+        .selectExpr("huc", "scale", "run[0].band as band", "run.edge as edges")
+    )
+
+
 def _edges_by_band(basins: DataFrame) -> DataFrame:
     """Per basin and row of its grid, the edges that reach the row and how far they extend."""
     side = (
@@ -50,8 +68,7 @@ def _edges_by_band(basins: DataFrame) -> DataFrame:
         " (x_span + y_span) / size(points))"
     )
     scale = f"least(greatest(int(rint(-log(4, {side}))), {MIN_SCALE}), {MAX_SCALE})"
-    bands = f"sequence({_grid_line('edge.y0')}, {_grid_line('edge.y1')})"
-    return (
+    bands = _split_into_bands(
         basins.selectExpr("huc", "rings", "flatten(rings) as points")
         .where("size(points) > 0")
         .selectExpr(
@@ -60,14 +77,14 @@ def _edges_by_band(basins: DataFrame) -> DataFrame:
             "array_max(points.y) - array_min(points.y) as y_span",
         )
         .selectExpr("huc", "rings", f"{scale} as scale")
-        .select("huc", "scale", F.explode(ring_edges("rings")).alias("edge"))
-        .selectExpr("*", f"explode({bands}) as band")
-        .groupBy("huc", "scale", "band")
-        .agg(
-            F.collect_list("edge").alias("edges"),
-            F.expr("min(least(edge.x0, edge.x1)) as west"),
-            F.expr("max(greatest(edge.x0, edge.x1)) as east"),
-        )
+        .select("huc", "scale", ring_edges("rings").alias("edges"))
+    )
+    # Rows that share a code form one boundary.
+    if not basins.groupBy("huc").count().where("count > 1").isEmpty():
+        edges = F.flatten(F.collect_list("edges")).alias("edges")
+        bands = bands.groupBy("huc", "scale", "band").agg(edges)
+    return bands.selectExpr(
+        "*", "array_min(edges.x0 || edges.x1) as west", "array_max(edges.x0 || edges.x1) as east"
     )
 
 

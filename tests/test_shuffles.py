@@ -3,10 +3,11 @@
 import uuid
 from typing import NamedTuple
 
+import numpy as np
 import pytest
 
-from basingrid.operators import tiling
-from tests.support import rows_of
+from basingrid.operators import spatial, tiling
+from tests.support import frame, rows_of
 
 
 class Shuffled(NamedTuple):
@@ -60,3 +61,14 @@ def test_a_much_repeated_cell_is_merged_before_it_moves(spark, measure):
     packed, shuffled = measure(lambda: rows_of(tiling.pack_tiles(cells, ["v"]), "n_cells", "v"))
     assert packed == [(1, [49_999] + [None] * 9_999), (10_000, list(range(10_000)))]
     assert shuffled.n_rows < 10_100
+
+
+def round_basin(huc, centre, radius, n_edges):
+    ring = centre + radius * np.exp(2j * np.pi * (np.arange(n_edges + 1) % n_edges) / n_edges)
+    return {"huc": huc, "rings": [[{"x": z.real, "y": z.imag} for z in ring]]}
+
+
+def test_indexing_boundaries_moves_no_edges(spark, measure):
+    basins = frame(spark, [round_basin(f"{n}", 3 * n, 1, 5_000) for n in range(4)], "basins")
+    _, shuffled = measure(lambda: spatial.BasinIndex(basins))
+    assert shuffled.n_bytes < 5_000

@@ -66,6 +66,26 @@ def test_points_in_holes_notches_overlaps_and_on_borders(spark, tmp_path, either
         sites.locate_sites(spark, data, strict=True)
 
 
+def test_odd_boundaries_and_repeated_codes_and_ids(spark, either_join):
+    basins = [
+        basin("plain", box(10, 0, 14, 4)),
+        basin(None, box(20, 0, 24, 4)),
+        basin("level", [(30, 1), (31, 1), (32, 1)]),
+        basin("no rings"),
+    ]
+    in_two_rows = [basin("holed", box(0, 0, 4, 4)), basin("holed", box(0.5, 0.5, 3.5, 3.5))]
+    points = [(1, 0.2, 2), (1, 2, 2), (2, 21, 1), (3, 31, 1), (None, 11, 1), (None, 11, 1)]
+    points = frame(spark, points, "id int, lon double, lat double")
+
+    def located(rows):
+        index = spatial.BasinIndex(frame(spark, rows, "basins"))
+        return [row[-1] for row in rows_of(index.locate(points))]
+
+    assert located(basins) == [None, None, None, None, "plain"]
+    assert located(basins + in_two_rows) == ["holed", None, None, None, "plain"]
+    assert located([]) == [None] * 5
+
+
 def test_an_intricate_boundary_agrees_with_counting_all_its_edges(spark, tmp_path):
     rng = np.random.default_rng(0)
     star = rng.uniform(0.2, 1, 3000) * np.exp(1j * np.linspace(0, 6.28, 3000))
