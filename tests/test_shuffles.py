@@ -72,3 +72,14 @@ def test_indexing_boundaries_moves_no_edges(spark, measure):
     basins = frame(spark, [round_basin(f"{n}", 3 * n, 1, 5_000) for n in range(4)], "basins")
     _, shuffled = measure(lambda: spatial.BasinIndex(basins))
     assert shuffled.n_bytes < 5_000
+
+
+def test_a_point_moves_once_for_basins_of_similar_sizes(spark, measure, monkeypatch):
+    monkeypatch.setattr(spatial, "BROADCAST_EDGES", 0)
+    basins = [round_basin(f"{n}", 10 * n, radius, 32) for n, radius in enumerate([1, 1, 4, 0.25])]
+    index = spatial.BasinIndex(frame(spark, basins, "basins"))
+    points = spark.range(5_000).selectExpr("id", "id / 10000 as lon", "0.1D as lat")
+    located, shuffled = measure(lambda: rows_of(index.locate(points), "huc"))
+    assert located == [("0",)] * 5_000
+    # Once to drop copies, once to meet the boundaries and once to choose the lowest code.
+    assert shuffled.n_rows < 3.2 * 5_000

@@ -97,6 +97,21 @@ def test_an_intricate_boundary_agrees_with_counting_all_its_edges(spark, tmp_pat
     assert_matches_statement(sites.locate_sites(spark, data), "locate_sites", data)
 
 
+def test_basins_of_all_sizes_agree_with_counting_all_their_edges(spark, tmp_path, either_join):
+    rng = np.random.default_rng(0)
+    star = rng.uniform(0.5, 1, 60) * np.exp(1j * np.linspace(0, 6.2, 60))
+    sizes = 4.0 ** np.arange(-5, 4)
+    rings = [list(zip(size * star.real, size * star.imag)) for size in sizes]
+    # Sixteenths put many of the points on the borders of cells and zones.
+    points = np.vstack([size * rng.integers(-16, 17, (60, 2)) / 16 for size in sizes])
+    data = write_tables(
+        tmp_path,
+        basins=[basin(f"{n}", ring) for n, ring in enumerate(rings)],
+        build_orders=point_orders(points),
+    )
+    assert_matches_statement(sites.locate_sites(spark, data), "locate_sites", data)
+
+
 def test_a_site_on_a_tile_border_belongs_to_the_tile_east_and_south_of_it(spark, either_join):
     tiles = [
         tile("a", i, k, lon=[2 * k, 2 * k + 2], lat=[-2 * i - 2, -2 * i], twi=[1, 2, 3])
