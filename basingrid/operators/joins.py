site_flood_probability: shuffle the sites' cells, not whole tiles

Symptom: With too many sites to broadcast, the job shuffled more than its whole input: 792 MB for a million sites and 188,610 tiles.
Evidence: Every tile with a site moved with all nine arrays, though a site needs one value of each. The join of sites and tiles read 578 MB.
Fix: Each site's cell is found from the tiles' edges alone. A Bloom filter of fixed size then drops the other cells at the scan, and an exact join follows. Whole tiles still move if sites are dense, outnumber what the filter can hold, or tiles repeat.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 452 -> 431 s, shuffle 1.13 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.37 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 172 -> 114 MB; at 6 GB of input CPU 1217 -> 940 s, shuffle 10.21 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.26 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 289 -> 357 MB; with hot keys, at 1 GB of input CPU 479 -> 425 s, shuffle 1.13 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.37 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 172 -> 114 MB.

@@ -142,7 +142,7 @@ def narrow_scan(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFr
     return _in_folders(rows, [area.code for area in areas], digits).where(covered or "false")
 
 
-def _probably_wanted(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+def probably_wanted(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows that pass a Bloom filter of the wanted keys, a table of ``BROADCAST_ROWS`` words."""
     hashed = f"xxhash64({', '.join(map(quoted, on))})"
     word = F.expr(f"pmod({hashed}, {max(BROADCAST_ROWS, 1)}) as _word")
@@ -163,5 +163,5 @@ def fetch(
     rows = narrow_scan(rows, wanted, on)
     if fits_broadcast(wanted):
         return rows.join(F.broadcast(wanted), list(on))
-    rows = _probably_wanted(rows, wanted, on)
+    rows = probably_wanted(rows, wanted, on)
     return salted_join(rows, wanted, on, "inner", spread_by=spread_by, strategy="shuffle_hash")

@@ -7,12 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basingrid.functions.arrays import TILE_CELLS
 from basingrid.functions.coordinates import from_latitude, from_longitude, to_latitude, to_longitude
 from basingrid.functions.polygons import crossings, is_inside, ring_edges
 from basingrid.functions.values import quoted
 from basingrid.layers import TILE_KEY
 from basingrid.operators.grid import lookup_tiles
-from basingrid.operators.joins import fits_broadcast, join_facts, narrow_scan, salted_join
+from basingrid.operators.joins import (
+    fits_broadcast,
+    join_facts,
+    narrow_scan,
+    probably_wanted,
+    salted_join,
+)
 from basingrid.workspace import materialize
 
 IS_POSSIBLE_POINT = "(abs(lon) <= 180 and abs(lat) <= 90) is true"
@@ -30,6 +37,13 @@ _ZONE = ("zone_scale", "zone_row", "zone_column")
 # An index whose cells list up to this many edges, about 50 MB at most, is broadcast.
 BROADCAST_EDGES = 1_000_000
 
+# A cell that moves alone costs about as much as this many that move within their tile's arrays.
+MIN_CELLS_PER_SITE = 4
+# With more sites than this, the Bloom filter of their cells has under two bits for each.
+MAX_FILTERED_SITES = 16_000_000
+
+_CELL_KEY = (*TILE_KEY, "local_pos")
+
 
 def transform_coordinates(
     points: DataFrame, x: str, y: str, source: Column, target: Column
@@ -193,31 +207,68 @@ def _guess_tiles(sites: DataFrame, tiles: DataFrame, key: str) -> DataFrame:
     )
 
 
-def sample_tiles(sites: DataFrame, tiles: DataFrame, layers: Sequence[str], key: str) -> DataFrame:
-    """Per site (``key``, ``huc``, ``lon``, ``lat``), its cell in that basin and the cell's layers.
-
-    A cell includes its west and north edges. ``idx_0``, ``idx_1``, ``local_pos`` and the layers
-    are null where the basin has no tile at the site.
-    """
-    guesses = materialize(_guess_tiles(sites, tiles, key))
-    if fits_broadcast(guesses):
-        pairs = narrow_scan(tiles, guesses, TILE_KEY).join(F.broadcast(guesses), list(TILE_KEY))
-    else:
-        with_sites = lookup_tiles(tiles, guesses)
-        pairs = salted_join(guesses, with_sites, TILE_KEY, "inner", spread_by=[key])
+def _pick_cells(pairs: DataFrame, guesses: DataFrame, layers: Sequence[str], key: str) -> DataFrame:
+    """Each guessed site once, with its cell and layers in the paired tile that holds it, if any."""
     row = "least(int((lat[1] - y) / (lat[1] - lat[0]) * dims[0]), dims[0] - 1)"
     column = "least(int((x - lon[0]) / (lon[1] - lon[0]) * dims[1]), dims[1] - 1)"
     holds_site = "lon[0] <= x and x < lon[1] and lat[0] < y and y <= lat[1]"
-    values = ", ".join(f"get({name}, local_pos) as {name}" for name in map(quoted, layers))
+    values = "".join(f", get({name}, local_pos) as {name}" for name in map(quoted, layers))
     return (
         pairs.withColumn("local_pos", F.expr(f"if({holds_site}, {row} * dims[1] + {column}, null)"))
         .selectExpr(
             key,
             "huc",
-            f"if(local_pos is null, null, struct(idx_0, idx_1, local_pos, {values})) as cell",
+            f"if(local_pos is null, null, struct(idx_0, idx_1, local_pos{values})) as cell",
         )
         .unionByName(guesses.select(key, "huc"), allowMissingColumns=True)
         .groupBy(key, "huc")
         .agg(F.max("cell").alias("cell"))
         .select(key, "huc", "cell.*")
     )
+
+
+def _needs_few_cells(guesses: DataFrame, frames: DataFrame) -> bool:
+    """Whether the sites' cells should move instead of their tiles. Repeated tiles stay whole."""
+    n_cells, are_distinct = frames.agg(
+        F.expr(f"zeroifnull(sum({TILE_CELLS}))"), F.count("*") == F.count_distinct(*TILE_KEY)
+    ).first()
+    return are_distinct and guesses.count() <= min(n_cells / MIN_CELLS_PER_SITE, MAX_FILTERED_SITES)
+
+
+def _add_layers(places: DataFrame, tiles: DataFrame, layers: Sequence[str], key: str) -> DataFrame:
+    """Each site's place with the layers of that cell. Other cells are dropped as they are read."""
+    names = [quoted(layer) for layer in layers]
+    cells = (
+        tiles.selectExpr(*TILE_KEY, *(f"coalesce({name}, array()) as {name}" for name in names))
+        .select(*TILE_KEY, F.posexplode(F.arrays_zip(*names)).alias("local_pos", "cell"))
+        .select(*_CELL_KEY, "cell.*")
+    )
+    in_cell, tileless = places.where("local_pos is not null"), places.where("local_pos is null")
+    wanted = probably_wanted(cells, in_cell, _CELL_KEY)
+    return (
+        salted_join(in_cell, wanted, _CELL_KEY, "left", spread_by=[key])
+        .select(key, *_CELL_KEY, *names)
+        .unionByName(tileless, allowMissingColumns=True)
+    )
+
+
+def sample_tiles(sites: DataFrame, tiles: DataFrame, layers: Sequence[str], key: str) -> DataFrame:
+    """Per site (``key``, ``huc``, ``lon``, ``lat``), its cell in that basin and the cell's layers.
+
+    A cell includes its west and north edges. ``idx_0``, ``idx_1``, ``local_pos`` and the layers
+    are null where the basin has no tile at the site.
+    """
+    guesses = materialize(_guess_tiles(sites, tiles, key))
+    if fits_broadcast(guesses):
+        pairs = narrow_scan(tiles, guesses, TILE_KEY).join(F.broadcast(guesses), list(TILE_KEY))
+        return _pick_cells(pairs, guesses, layers, key)
+    with_sites = lookup_tiles(tiles, guesses)
+    frames = materialize(with_sites.select(*TILE_KEY, "dims", "lat", "lon"))
+    if not _needs_few_cells(guesses, frames):
+        pairs = salted_join(guesses, with_sites, TILE_KEY, "inner", spread_by=[key])
+        return _pick_cells(pairs, guesses, layers, key)
+    # The tiles' edges alone tell each site's cell, so their arrays need not be shuffled.
+    pairs = salted_join(guesses, frames, TILE_KEY, "inner", spread_by=[key])
+    places = materialize(_pick_cells(pairs, guesses, (), key))
+    nearby = probably_wanted(narrow_scan(tiles, frames, TILE_KEY), frames, TILE_KEY)
+    return _add_layers(places, nearby, layers, key)

@@ -6,8 +6,8 @@ from typing import NamedTuple
 import numpy as np
 import pytest
 
-from basingrid.operators import spatial, tiling
-from tests.support import frame, rows_of
+from basingrid.operators import joins, spatial, tiling
+from tests.support import frame, rows_of, tile
 
 
 class Shuffled(NamedTuple):
@@ -83,3 +83,20 @@ def test_a_point_moves_once_for_basins_of_similar_sizes(spark, measure, monkeypa
     assert located == [("0",)] * 5_000
     # Once to drop copies, once to meet the boundaries and once to choose the lowest code.
     assert shuffled.n_rows < 3.2 * 5_000
+
+
+@pytest.mark.parametrize("n_tiles", [10, 50])
+def test_sites_too_many_to_broadcast_move_only_their_cells(spark, measure, monkeypatch, n_tiles):
+    # The keys of 10 tiles can still be broadcast, and those of 50 cannot.
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 40)
+    layers = np.random.default_rng(0).random((n_tiles, 10_000), np.float32)
+    tiles = [tile("a", 0, k, (100, 100), twi=twi) for k, twi in enumerate(layers)]
+    tiles = frame(spark, tiles, "terrain_tiles")
+    sites = spark.range(100).selectExpr(
+        "id", "'a' as huc", f"-89.9975D + id % {n_tiles} / 10 as lon", "39.9985D as lat"
+    )
+    sampled, shuffled = measure(
+        lambda: rows_of(spatial.sample_tiles(sites, tiles, ["twi"], "id"), "id", "twi")
+    )
+    assert sampled == [(n, layers[n % n_tiles, 102]) for n in range(100)]
+    assert shuffled.n_bytes < layers.nbytes / 4

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from math import nan
+from math import inf, nan
 from pathlib import Path
 
 import numpy as np
@@ -129,6 +129,45 @@ def test_a_site_on_a_tile_border_belongs_to_the_tile_east_and_south_of_it(spark,
     assert [row[2:] for row in rows_of(sampled)] == cells
 
 
+@pytest.mark.parametrize(("copies", "filtered_sites"), [(1, 1_000), (2, 1_000), (1, 0)])
+def test_odd_sites_and_tiles_are_sampled_alike_by_cell_and_by_tile(
+    spark, monkeypatch, copies, filtered_sites
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 4)
+    monkeypatch.setattr(spatial, "MAX_FILTERED_SITES", filtered_sites)
+    tiles = [
+        tile("a", 0, k, (10, 10), lon=[10 * k, 10 * k + 10], lat=[0, 10], twi=twi)
+        for k, twi in enumerate([[inf, 1, 2], [7], None])
+    ]
+    cases = [
+        ((1, "a", 0.5, 9.5), (0, 0, 0, inf)),
+        ((2, "a", 2.5, 9.5), (0, 0, 2, 2)),
+        ((3, "a", 5.5, 8.5), (0, 0, 15, None)),
+        ((4, "a", 10, 10), (0, 1, 0, 7)),
+        ((5, "a", 21.5, 9.5), (0, 2, 1, None)),
+        ((6, "a", 31, 5), (None,) * 4),
+        ((7, "a", None, 5), (None,) * 4),
+        ((8, None, 1, 5), (None,) * 4),
+        ((None, "a", 1.5, 9.5), (0, 0, 1, 1)),
+    ]
+    repeated_ids = [(1, "a", 0.5, 9.5), (2, "a", 1.5, 9.5), (2, "a", 50, 50)]
+    placed = [site for site, _ in cases] + repeated_ids
+    sampled = spatial.sample_tiles(
+        frame(spark, placed, "id int, huc string, lon double, lat double"),
+        frame(spark, tiles * copies, "terrain_tiles"),
+        ["twi"],
+        "id",
+    )
+    assert sampled.columns == ["id", "huc", "idx_0", "idx_1", "local_pos", "twi"]
+    assert rows_of(sampled) == [(*site[:2], *cell) for site, cell in cases]
+
+
+def test_sites_scored_cell_by_cell_match_the_statement(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 200)
+    scored = sites.site_flood_probability(spark, data_dir)
+    assert_matches_statement(scored, "site_flood_probability", data_dir)
+
+
 def test_orders_that_name_no_basin_say_why(spark):
     basins = frame(spark, [basin("070802081007", box(-92, 41, -91, 42))], "basins")
     cases = [
